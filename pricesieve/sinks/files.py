@@ -1,0 +1,32 @@
+"""The few file system calls that Spark's readers and writers do not offer, on any Hadoop path."""
+
+from __future__ import annotations
+
+from py4j.java_gateway import JavaObject
+from pyspark.sql import SparkSession
+
+
+def locate(spark: SparkSession, path: str) -> tuple[JavaObject, JavaObject]:
+    """The Hadoop file system that holds ``path``, and the path in its terms."""
+    location = spark._jvm.org.apache.hadoop.fs.Path(path)
+    return location.getFileSystem(spark._jsc.hadoopConfiguration()), location
+
+
+def exists(spark: SparkSession, path: str) -> bool:
+    """Whether there is a file or folder at ``path``."""
+    system, location = locate(spark, path)
+    return system.exists(location)
+
+
+def children(spark: SparkSession, folder: str) -> list[str]:
+    """The names in a folder; none if it does not exist."""
+    system, location = locate(spark, folder)
+    if not system.exists(location):
+        return []
+    return sorted(entry.getPath().getName() for entry in system.listStatus(location))
+
+
+def touch(spark: SparkSession, path: str) -> None:
+    """Create an empty marker file."""
+    system, location = locate(spark, path)
+    system.createNewFile(location)

@@ -1,0 +1,133 @@
+"""Partitioned Parquet tables that take new loads in, touching only the partitions a load names.
+
+The tables stay plain Parquet that any tool can read. Each has one writer at a time.
+"""
+
+from __future__ import annotations
+
+from collections.abc import Callable, Sequence
+from typing import NamedTuple
+
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
+
+from pricesieve.functions.times import month_label, utc_date
+from pricesieve.scratch import checkpoint
+from pricesieve.sinks import files
+from pricesieve.sinks.parquet import empty_partition, read_table, replace_partitions
+from pricesieve.sinks.staging import StagedCopy, finish_staged_copies
+
+
+class Partitioning(NamedTuple):
+    """The name of a table's partition column, and how a row's key gives its value."""
+
+    name: str
+    value: Column
+
+
+def by_column(name: str) -> Partitioning:
+    """By one of the table's own text columns, whose values must be plain words."""
+    return Partitioning(name, F.col(name))
+
+
+def by_month(date_column: str) -> Partitioning:
+    """For series, whose loads mostly concern the latest dates."""
+    return Partitioning("month", month_label(date_column))
+
+
+def by_day(timestamp_column: str) -> Partitioning:
+    """For logs, whose loads cover a day or two."""
+    return Partitioning("day", utc_date(timestamp_column).cast("string"))
+
+
+def by_hash(key_column: str, buckets: int = 8) -> Partitioning:
+    """For tables with about a row per instrument. A large bucket is written as many files."""
+    return Partitioning("bucket", F.pmod(F.xxhash64(key_column), F.lit(buckets)).cast("string"))
+
+
+class KeyedTable:
+    """A table with one row per value of ``keys``. Every change to it can safely be made again."""
+
+    def __init__(
+        self, spark: SparkSession, path: str, schema: str, keys: Sequence[str], partitioning: Partitioning
+    ) -> None:
+        self.spark = spark
+        self.path = path
+        self.keys = list(keys)
+        self.partitioning = partitioning
+        self._schema = StructType.fromDDL(schema)
+        self.columns = list(self._schema.names)
+        if partitioning.name not in self.columns:
+            self._schema.add(partitioning.name, "string")
+
+    def read(self, partitions: Sequence[str] | None = None) -> DataFrame:
+        """The rows of the given partitions, or of all. A rewrite that was cut short is finished first."""
+        finish_staged_copies(self.spark, self.path, self._install)
+        rows = read_table(self.spark, self.path, self._schema)
+        if partitions is not None:
+            rows = rows.where(F.col(self.partitioning.name).isin(*partitions))
+        return rows.select(*self.columns)
+
+    def partitions_of(self, rows: DataFrame) -> list[str]:
+        """The partitions that ``rows`` belong to: a list bounded by the calendar or the bucket count."""
+        return [value for (value,) in rows.select(self.partitioning.value).distinct().collect()]
+
+    def insert(self, rows: DataFrame) -> None:
+        """Add the rows whose key is not stored yet."""
+        if not self.is_new():
+            rows = checkpoint(rows)
+            rows = rows.join(self.read(self.partitions_of(rows)), self.keys, "left_anti")
+        self._laid_out(rows).write.mode("append").partitionBy(self.partitioning.name).parquet(self.path)
+
+    def upsert(self, rows: DataFrame, delete: DataFrame | None = None) -> None:
+        """Put ``rows`` in place of the stored rows with their keys, and drop the keys in ``delete``."""
+        changes = rows.select(*self.columns, F.lit(True).alias("_stays"))
+        if delete is not None:
+            gone = delete.select(*self.keys, F.lit(False).alias("_stays"))
+            changes = changes.unionByName(gone, allowMissingColumns=True)
+
+        def apply(stored: DataFrame, changes: DataFrame) -> DataFrame:
+            return stored.join(changes, self.keys, "left_anti").unionByName(changes.where("_stays").drop("_stays"))
+
+        if self.is_new():
+            self._create(rows)
+        else:
+            self._rewrite(changes, apply)
+
+    def merge(self, rows: DataFrame, reduce: Callable[[DataFrame], DataFrame]) -> None:
+        """Take in rows with distinct keys; ``reduce`` makes one row of a stored and a new one."""
+        if self.is_new():
+            self._create(rows)
+        else:
+            self._rewrite(rows.select(*self.columns), lambda stored, new: reduce(stored.unionByName(new)))
+
+    def is_new(self) -> bool:
+        """Whether nothing has ever been written."""
+        return not files.exists(self.spark, self.path)
+
+    def _laid_out(self, rows: DataFrame) -> DataFrame:
+        """Rebalancing gives a small partition one file and spreads a large one over many tasks."""
+        name, value = self.partitioning
+        return rows.select(*self.columns).withColumn(name, value).hint("rebalance", name)
+
+    def _create(self, rows: DataFrame) -> None:
+        replace_partitions(self._laid_out(rows), self.path, [self.partitioning.name])
+
+    def _rewrite(self, changes: DataFrame, apply: Callable[[DataFrame, DataFrame], DataFrame]) -> None:
+        name = self.partitioning.name
+        changes = checkpoint(changes)
+        touched = self.partitions_of(changes)
+        if not touched:
+            return
+        rewritten = self._laid_out(apply(self.read(touched), changes))
+        staged = StagedCopy(self.spark, self.path)
+        rewritten.write.partitionBy(name).parquet(staged.rows_path)
+        filled = set(files.children(self.spark, staged.rows_path))
+        staged.install(self._install)
+        for value in touched:
+            if f"{name}={value}" not in filled:
+                empty_partition(self.spark, self.path, self._schema, **{name: value})
+
+    def _install(self, rows_path: str) -> None:
+        replace_partitions(read_table(self.spark, rows_path, self._schema), self.path, [self.partitioning.name])

@@ -1,0 +1,47 @@
+"""A complete copy of the partitions being rewritten, kept until the table holds them.
+
+Spark replaces a partition by dropping it and moving the new one in, so a stop between the two loses
+rows that exist nowhere else. With the copy at hand, the next run simply installs it again.
+"""
+
+from __future__ import annotations
+
+import uuid
+from collections.abc import Callable
+
+from pyspark.sql import SparkSession
+
+from pricesieve.sinks import files
+
+# Readers of the table skip a folder whose name starts with an underscore.
+_STAGING = "_staging"
+_READY = "READY"
+_INSTALLED = "INSTALLED"
+
+
+class StagedCopy:
+    """A new, uniquely named folder. Write to ``rows_path``, then call ``install``."""
+
+    def __init__(self, spark: SparkSession, table_path: str) -> None:
+        self._spark = spark
+        self._folder = f"{table_path}/{_STAGING}/{uuid.uuid4().hex}"
+        self.rows_path = f"{self._folder}/rows"
+
+    def install(self, copy_into_table: Callable[[str], None]) -> None:
+        """Declare the copy complete, hand it to the table, and remove the folder made for it."""
+        files.touch(self._spark, f"{self._folder}/{_READY}")
+        copy_into_table(self.rows_path)
+        # The marker goes first, so that a half-removed copy never passes for a complete one.
+        for own_path in (f"{self._folder}/{_READY}", self._folder):
+            system, location = files.locate(self._spark, own_path)
+            system.delete(location, True)
+
+
+def finish_staged_copies(spark: SparkSession, table_path: str, copy_into_table: Callable[[str], None]) -> None:
+    """Install what an earlier run staged and did not see through. Its files are marked and left."""
+    for name in files.children(spark, f"{table_path}/{_STAGING}"):
+        folder = f"{table_path}/{_STAGING}/{name}"
+        markers = files.children(spark, folder)
+        if _READY in markers and _INSTALLED not in markers:
+            copy_into_table(f"{folder}/rows")
+            files.touch(spark, f"{folder}/{_INSTALLED}")
