@@ -20,7 +20,7 @@ from pricesieve.operators.closes import daily_closes, winners
 from pricesieve.operators.growth import STATISTICS, series_stats, stats_for_period
 from pricesieve.operators.history import MIN_CLOSES
 from pricesieve.operators.joins import join_lookup
-from pricesieve.operators.screens import SCREEN_FIELDS, Screen, run_screens, standard_screens
+from pricesieve.operators.screens import SCREEN_FIELDS, Screen, apply_screens, run_screens, standard_screens
 from pricesieve.periods import Period, as_utc, to_micros
 from pricesieve.scratch import checkpoint
 
@@ -76,6 +76,16 @@ def covered_by(reports: Sequence[Report]) -> Column:
     return F.array_contains(F.array(*(report.covers() for report in reports)), True)
 
 
+def setting(reports: Sequence[Report], name: str) -> Column:
+    """One field of the ``Report`` that a row's ``report`` column names."""
+    return F.coalesce(*(F.when(F.col("report") == report.kind, getattr(report, name)) for report in reports))
+
+
+def heading(reports: Sequence[Report]) -> Column:
+    """The heading of a row's edition, such as ``ETF statistics for 2021-09-02 - 2021-11-01``."""
+    return F.concat_ws(" ", setting(reports, "title"), F.lit("for"), "period_from", F.lit("-"), "period_to")
+
+
 def caption(reports: Sequence[Report]) -> Column:
     """The caption of a row's ``report``, ``currency`` and ``screen``, such as ``RUB Max incr``."""
     titles = [
@@ -106,12 +116,15 @@ def report_rows(named_places: DataFrame, reports: Sequence[Report], *leading: st
     return with_period_dates(named_places).withColumn("caption", caption(reports)).select(*leading, *REPORT_COLUMNS)
 
 
+def _labels(report: Report, end: datetime) -> dict[str, Column]:
+    return {"report": F.lit(report.kind), "end": F.lit(to_micros(end)).cast("bigint"), "days": F.lit(report.days)}
+
+
 def single_edition(instruments: DataFrame, candles: DataFrame, report: Report, end: datetime) -> DataFrame:
     """The rows of the edition whose period ends at ``end``."""
-    catalog = clean_catalog(instruments).where(report.covers())
-    stats = stats_for_period(catalog, candles, Period.before(end, report.days)).withColumn("report", F.lit(report.kind))
-    placed = places(stats, [report], by=()).withColumns({"end": F.lit(to_micros(end)), "days": F.lit(report.days)})
-    return report_rows(placed, [report])
+    stats = stats_for_period(clean_catalog(instruments).where(report.covers()), candles, Period.before(end, report.days))
+    placed = apply_screens(stats, report.screens, ["currency"])
+    return report_rows(placed.withColumns(_labels(report, end)), [report])
 
 
 def editions_of_runs(runs: DataFrame, entries: DataFrame, delivered: DataFrame, reports: Sequence[Report]) -> DataFrame:
@@ -127,18 +140,17 @@ def editions_of_runs(runs: DataFrame, entries: DataFrame, delivered: DataFrame,
     run = ("run_id", "report", "end", "days")
     stats = series_stats(winners(in_period, within=run), *run)
 
-    listed = entries.select("run_id", F.col("kind").alias("report"), "figi", "page_id", "pos", "name", "currency")
+    listed = entries.where(covered_by(reports)).withColumnRenamed("kind", "report").drop("fetched_at")
     catalog = first_entries(listed, ["run_id", "report", "figi"], ["page_id", "pos"])
     return report_rows(places(stats.join(catalog, ["run_id", "report", "figi"]), reports, ["run_id"]), reports, "run_id")
 
 
-def _outline(report: Report, end: datetime) -> Iterator[dict[str, str]]:
+def _outline(report: Report) -> Iterator[dict[str, str]]:
     """An edition's messages in order. Currencies get a section only if each has several tables."""
-    period = Period.before(end, report.days)
-    yield {"message_type": "heading", "text": f"{report.title} for {period.start.date()} - {period.end.date()}"}
+    yield {"message_type": "heading"}
     for currency in report.currencies:
         if len(report.screens) > 1:
-            yield {"message_type": "section", "currency": currency, "text": f"Instruments priced in {currency}"}
+            yield {"message_type": "section", "currency": currency}
         for screen in report.screens:
             yield {"message_type": "table", "currency": currency, "screen": screen.screen}
 
@@ -146,8 +158,8 @@ def _outline(report: Report, end: datetime) -> Iterator[dict[str, str]]:
 def messages(rows: DataFrame, report: Report, end: datetime) -> DataFrame:
     """The rows of one edition as the headings and captioned tables to send, numbered by ``seq``."""
     outline = records(
-        ({"seq": seq, **message} for seq, message in enumerate(_outline(report, end), start=1)),
-        "seq bigint, message_type string, currency string, screen string, text string",
+        ({"seq": seq, **message} for seq, message in enumerate(_outline(report), start=1)),
+        "seq bigint, message_type string, currency string, screen string",
     )
     line = F.format_string(
         "%d. %s %s: growth %s, volatility %s, %d closes",
@@ -160,11 +172,15 @@ def messages(rows: DataFrame, report: Report, end: datetime) -> DataFrame:
     )
     # The sizes of its screens bound an edition, so it fits in one row; an empty one still has that row.
     place = F.struct("rank", "currency", "screen", "figi", line.alias("line"))
-    laid_out = rows.agg(F.sort_array(F.collect_list(place)).alias("places")).select(
-        F.lit(report.kind).alias("report"), F.lit(as_utc(end).date()).alias("period_to"), F.inline(outline), "places"
-    )
+    edition = rows.agg(F.sort_array(F.collect_list(place)).alias("places")).withColumns(_labels(report, end))
     is_table = F.col("message_type") == "table"
     own = F.filter("places", lambda row: (row["currency"] == F.col("currency")) & (row["screen"] == F.col("screen")))
+    message = (
+        F.when(is_table, F.concat_ws("\n", caption([report]), own["line"]))
+        .when(F.col("message_type") == "section", F.concat(F.lit("Instruments priced in "), "currency"))
+        .otherwise(heading([report]))
+    )
+    laid_out = with_period_dates(edition).select("*", F.inline(outline))
     return laid_out.select(
         *EDITION,
         "seq",
@@ -173,7 +189,7 @@ def messages(rows: DataFrame, report: Report, end: datetime) -> DataFrame:
         "screen",
         F.when(is_table, caption([report])).alias("caption"),
         F.when(is_table, own["figi"]).alias("figis"),
-        F.coalesce("text", F.concat_ws("\n", caption([report]), own["line"])).alias("message"),
+        message.alias("message"),
     )
 
 

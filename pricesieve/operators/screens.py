@@ -84,9 +84,8 @@ def run_screens(candidates: DataFrame, by: Sequence[str], width: int) -> DataFra
 
 def apply_screens(stats: DataFrame, screens: Sequence[Screen], by: Sequence[str]) -> DataFrame:
     """Run several screens on each group, in one pass over the statistics."""
-    settings = [asdict(screen) for screen in screens]
-    candidates = stats.select("*", F.inline(records(settings, SCREEN_FIELDS)))
-    return run_screens(candidates, [*by, *settings[0]], max(screen.width for screen in screens))
+    candidates = stats.select("*", F.inline(records(map(asdict, screens), SCREEN_FIELDS)))
+    return run_screens(candidates, [*by, "screen"], max(screen.width for screen in screens))
 
 
 def extremes(

@@ -13,7 +13,7 @@ from pricesieve.functions.times import MICROS_PER_DAY, date_of_micros
 from pricesieve.operators.closes import latest_load
 from pricesieve.operators.editions import final_stats
 from pricesieve.operators.ordering import exact_median
-from pricesieve.operators.reports import EDITION, Report, places
+from pricesieve.operators.reports import EDITION, Report, places, setting
 from pricesieve.operators.screens import extremes, volatility_shortlists
 from pricesieve.periods import Period, to_micros
 from pricesieve.scratch import checkpoint
@@ -21,10 +21,6 @@ from pricesieve.scratch import checkpoint
 SCREEN = ("report", "currency", "screen")
 
 
-def _of_report(reports: Sequence[Report], setting: str) -> Column:
-    return F.coalesce(*(F.when(F.col("report") == report.kind, getattr(report, setting)) for report in reports))
-
-
 def rank_changes(first: DataFrame, final: DataFrame) -> DataFrame:
     """The places that differ between two versions of the same editions; a missing place is null."""
     keys = [*EDITION, "currency", "screen", "figi"]
@@ -38,7 +34,7 @@ def turnover(picks: DataFrame, reports: Sequence[Report]) -> DataFrame:
     """Per screen and edition, who ``entered`` and who ``exited`` since the edition due just before."""
     lists = picks.groupBy(*SCREEN, "period_to").agg(F.sort_array(F.collect_list("figi")).alias("figis"))
     in_time = Window.partitionBy(*SCREEN).orderBy("period_to")
-    adjoining = F.datediff("period_to", F.lag("period_to").over(in_time)) == _of_report(reports, "every_days")
+    adjoining = F.datediff("period_to", F.lag("period_to").over(in_time)) == setting(reports, "every_days")
     compared = lists.withColumn("before", F.when(adjoining, F.lag("figis").over(in_time)).otherwise(F.array()))
     return compared.select(
         *EDITION,
@@ -54,7 +50,7 @@ def streaks(picks: DataFrame, reports: Sequence[Report]) -> DataFrame:
     """The unbroken runs of editions in which an instrument holds a place in one screen."""
     appearance = F.row_number().over(Window.partitionBy(*SCREEN, "figi").orderBy("period_to"))
     # Date and count of appearances advance together until an edition is skipped.
-    streak = F.unix_date("period_to") - appearance * _of_report(reports, "every_days")
+    streak = F.unix_date("period_to") - appearance * setting(reports, "every_days")
     runs = picks.withColumn("streak", streak).groupBy(*SCREEN, "figi", "streak")
     return runs.agg(
         F.min("period_to").alias("first_edition"),
@@ -87,7 +83,7 @@ def forward_growth(catalog: DataFrame, candles: DataFrame, reports: Sequence[Rep
     """Per screen and edition, its picks' mean growth afterwards beside the median of their market."""
     past, ahead = _past_and_ahead(catalog, candles, reports, horizon_days)
     market = ["end", "report", "currency"]
-    picks = places(past.where(F.col("days") == _of_report(reports, "days")), reports)
+    picks = places(past.where(F.col("days") == setting(reports, "days")), reports)
     scores = (
         picks.join(ahead, [*market, "figi"], "left")
         .groupBy(*market, "screen")
@@ -129,10 +125,10 @@ def sweep_settings(
         .where(F.col("rank") <= F.col("top_incr"))
     )
     # A group holds at most top_incr picks per edition, few enough for the built-in median.
-    settings = picks.join(ahead, ["end", "report", "currency", "figi"], "left").groupBy(
+    trials = picks.join(ahead, ["end", "report", "currency", "figi"], "left").groupBy(
         "days", "top_std", "top_incr", "currency", F.col("std_side").alias("screen")
     )
-    return settings.agg(
+    return trials.agg(
         F.count_if(F.col("rank") == 1).alias("n_editions"),
         F.count("*").alias("n_picks"),
         F.count("forward").alias("n_scored"),

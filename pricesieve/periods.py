@@ -37,6 +37,9 @@ class Period:
         object.__setattr__(self, "start", self.start and as_utc(self.start))
         object.__setattr__(self, "end", self.end and as_utc(self.end))
 
+    def __str__(self) -> str:
+        return "/".join(bound.isoformat() if bound else "" for bound in (self.start, self.end))
+
     @classmethod
     def before(cls, end: datetime, days: int) -> Period:
         """The ``days`` calendar days that lead up to ``end``."""

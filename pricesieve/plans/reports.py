@@ -71,6 +71,17 @@ def stock_report(spark: SparkSession, data_dir: str, *, end: datetime = STOCK_DU
     return _publish(spark, data_dir, STOCK_REPORT, end, output)
 
 
+def sink_report(spark: SparkSession, data_dir: str, *, as_of: datetime = STOCK_DUE, output: str | None = None) -> DataFrame:
+    """Publish each report's latest edition due by ``as_of``, and return the whole report table.
+
+    This is the one job for a timer to call each morning.
+    """
+    output = output_folder(spark, output)
+    for report in REPORTS:
+        _publish(spark, data_dir, report, report.last_due(as_of), output)
+    return ReportTable(spark, output).read()
+
+
 def recurring_reports(spark: SparkSession, data_dir: str, *, output: str | None = None) -> DataFrame:
     """Backfill every edition of both reports up to the feed's latest arrival, from all candles."""
     catalog, candles = load_market(spark, data_dir)
