@@ -16,9 +16,12 @@ SEASON_SCALE = 10.0
 BAND_SHARE = 0.8
 
 _REWEIGHTINGS = 40
+_NEGLIGIBLE_BEND = 1e-4
+
+# Floors for a series that the model fits exactly: it stays solvable, and rounding stays inside its band.
 _MIN_VARIANCE = 1e-10
 _MIN_RIDGE = 1e-6
-_NEGLIGIBLE_BEND = 1e-4
+_MIN_BAND = 1e-7
 
 
 class _Series:
@@ -50,7 +53,7 @@ class _Series:
         weights, errors = self.explained @ mix, np.abs(self.left_over @ mix)
         used = np.flatnonzero(bends)
         changes = bends[used] * self.scale / self.span
-        band = np.sort(errors)[int(np.ceil(BAND_SHARE * len(errors))) - 1]
+        band = max(np.sort(errors)[int(np.ceil(BAND_SHARE * len(errors))) - 1], _MIN_BAND * self.scale)
         rmse = np.sqrt(np.mean((errors / self.scale) ** 2)) * self.scale
         return weights[0], weights[1] / self.span, self.bend_days[used], changes, weights[2:], band, rmse
 

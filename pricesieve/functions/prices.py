@@ -53,6 +53,15 @@ def growth_aggregates() -> list[Column]:
     ]
 
 
+def deviation_from_sums(count: Column, excess: Column, excess_squared: Column) -> Column:
+    """The sample standard deviation of ratios, from the sums of their distance to 1 and of its square.
+
+    Ratios lie near 1, so this loses next to no precision, and equal closes give exactly 0.
+    """
+    squares = F.greatest(excess_squared - excess * excess / count, F.lit(0.0))
+    return defined(F.sqrt(F.try_divide(squares, count - 1)))
+
+
 def root_mean_square(error: Column) -> Column:
     """The root mean square of a group's non-null errors."""
     return F.sqrt(F.avg(error * error))

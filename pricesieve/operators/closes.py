@@ -33,28 +33,25 @@ def deliveries(candles: DataFrame, period: Period = ALL_TIME) -> DataFrame:
     )
 
 
-def winners(delivered: DataFrame, within: Sequence[str] = (), carry: Sequence[str] = ()) -> DataFrame:
+def winners(
+    delivered: DataFrame, within: Sequence[str] = (), carry: Sequence[str] = (), catalog: DataFrame | None = None
+) -> DataFrame:
     """The winning delivery per instrument, date and value of ``within``.
 
     The ``carry`` columns are the winner's; they decide between deliveries that are otherwise equal.
+    A ``catalog`` keeps only its own instruments. Spark moves that test down to the scan if the catalog
+    is small enough to broadcast; if it is not, the join meets rows that are no longer skewed.
     """
-    keys = ("dt", "figi", *within)
-    best = F.max(F.struct(*PRECEDENCE, *carry)).alias("best")
-    return delivered.groupBy(*keys).agg(best).select("figi", "dt", *within, "best.*")
-
-
-def only_listed(closes: DataFrame, catalog: DataFrame) -> DataFrame:
-    """Keep the closes of catalog instruments.
-
-    Apply it to ``winners``. Spark moves the test down to the scan if the catalog is small enough to
-    broadcast; if it is not, the join meets rows that are no longer skewed.
-    """
-    return closes.join(catalog.select("figi"), "figi", "left_semi")
+    keys = ("figi", "dt", *within)
+    best = delivered.groupBy(*keys).agg(F.max(F.struct(*PRECEDENCE, *carry)).alias("best"))
+    if catalog is not None:
+        best = best.join(catalog.select("figi"), "figi", "left_semi")
+    return best.select(*keys, "best.*")
 
 
 def daily_closes(catalog: DataFrame, candles: DataFrame, period: Period = ALL_TIME) -> DataFrame:
     """``figi, dt, closed`` for the catalog's instruments in a period."""
-    return only_listed(winners(deliveries(candles, period)), catalog).select("figi", "dt", "closed")
+    return winners(deliveries(candles, period), catalog=catalog).select("figi", "dt", "closed")
 
 
 def latest_load(candles: DataFrame) -> datetime:

@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from pricesieve.functions.literals import records
 from pricesieve.functions.times import MICROS_PER_DAY, date_of_micros, floor_div, micros_between, utc_date
-from pricesieve.operators.closes import PRECEDENCE, deliveries, only_listed, winners
+from pricesieve.operators.closes import PRECEDENCE, deliveries, winners
 from pricesieve.operators.growth import series_stats
 from pricesieve.operators.joins import join_lookup
 from pricesieve.operators.many_periods import price_steps, stats_of_steps
@@ -79,7 +79,7 @@ def final_stats(
     narrows them to its rows of ``report, end``.
     """
     delivered = deliveries(candles, period).withColumn("slot", _slot(F.col("time"), reports))
-    finalists = only_listed(winners(delivered, within=["slot"]), catalog.where(covered_by(reports)))
+    finalists = winners(delivered, within=["slot"], catalog=catalog.where(covered_by(reports)))
     length = F.col("days") * MICROS_PER_DAY
     paired = (
         price_steps(finalists)
@@ -117,7 +117,7 @@ def first_known_stats(
     visible = F.unix_micros(F.greatest("time", "loaded_at"))
     rivals = Window.partitionBy("figi", "dt").orderBy(*map(F.desc_nulls_last, PRECEDENCE))
     beaten = F.min(visible).over(rivals.rowsBetween(Window.unboundedPreceding, -1))
-    spans = only_listed(timely, catalog.where(covered_by(reports))).repartition("figi").withColumn("beaten", beaten)
+    spans = timely.repartition("figi").withColumn("beaten", beaten)
 
     opens = visible if after is None else F.greatest(visible, F.lit(to_micros(after)))
     closes = F.least(F.unix_micros("time") + F.col("days") * MICROS_PER_DAY, F.col("beaten"), F.lit(to_micros(until)))

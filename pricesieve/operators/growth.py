@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from pricesieve.functions.prices import defined, growth_aggregates, growth_ratio
+from pricesieve.functions.prices import defined, deviation_from_sums, growth_aggregates, growth_ratio
 from pricesieve.functions.times import month_label
 from pricesieve.operators.closes import daily_closes
 from pricesieve.operators.history import MIN_CLOSES, by_date, whole_series
@@ -51,31 +51,26 @@ def trailing_stats(closes: DataFrame, days: int) -> DataFrame:
     """Statistics of the ``days`` dates that end with each row, where they hold enough closes.
 
     A stretch opens with a ratio of 1 and not with the move into it. So each row holds the move *out*
-    of it, the frame covers the stretch's earlier rows, and the opening 1 is added in closed form.
+    of it and the frame covers the stretch's earlier rows; the opening 1 only adds to the count.
     """
     by_day = Window.partitionBy("figi").orderBy("day")
     earlier = by_day.rangeBetween(1 - days, -1)
-    framed = (
+    moves = (
         closes.withColumn("day", F.unix_date("dt"))
         .withColumn("move", growth_ratio(F.lead("closed").over(by_day), F.col("closed")))
-        .select(
-            "figi",
-            "dt",
-            F.count("move").over(earlier).alias("moves"),
-            F.avg("move").over(earlier).alias("mean"),
-            F.var_pop("move").over(earlier).alias("variance"),
-            F.product("move").over(earlier).alias("product"),
-        )
+        .withColumn("excess", F.col("move") - 1)
     )
-    count = F.col("moves") + 1
-    variance = F.col("variance") + (F.col("mean") - 1) ** 2 / count
-    return framed.where(count >= MIN_CLOSES).select(
-        "figi",
-        "dt",
-        defined(F.sqrt(variance)).alias("std_incr_rate"),
-        defined(F.col("product")).alias("total_incr"),
-        count.alias("count"),
+    sums = moves.withColumns(
+        {
+            "count": F.count("*").over(earlier) + 1,
+            "excess": F.sum("excess").over(earlier),
+            "excess_squared": F.sum(F.col("excess") ** 2).over(earlier),
+            "total_incr": defined(F.product("move").over(earlier)),
+        }
     )
+    volatility = deviation_from_sums(F.col("count"), F.col("excess"), F.col("excess_squared"))
+    stats = sums.where(F.col("count") >= MIN_CLOSES).withColumn("std_incr_rate", volatility)
+    return stats.select("figi", "dt", *STATISTICS)
 
 
 def market_moves(catalog: DataFrame, closes: DataFrame) -> DataFrame:

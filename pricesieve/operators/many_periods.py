@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 
 from pricesieve.functions.prices import growth_aggregates, growth_ratio
 from pricesieve.functions.times import MICROS_PER_DAY, utc_date
-from pricesieve.operators.closes import deliveries, only_listed, winners
+from pricesieve.operators.closes import deliveries, winners
 from pricesieve.operators.growth import MARKET
 from pricesieve.operators.history import MIN_CLOSES
 from pricesieve.operators.joins import join_lookup
@@ -63,7 +63,7 @@ def stats_of_steps(steps: DataFrame, by: Sequence[str]) -> DataFrame:
 
 def lookback_stats(catalog: DataFrame, candles: DataFrame, end: datetime, lookbacks: Sequence[int]) -> DataFrame:
     """Statistics per instrument for each number of ``days`` before ``end``."""
-    closes = only_listed(winners(deliveries(candles, Period.before(end, max(lookbacks)))), catalog)
+    closes = winners(deliveries(candles, Period.before(end, max(lookbacks))), catalog=catalog)
     paired = (
         price_steps(closes)
         .withColumn("days", F.explode(F.lit(sorted(set(lookbacks))).cast("array<bigint>")))

@@ -10,6 +10,7 @@ from pricesieve.functions.times import MICROS_PER_DAY, MICROS_PER_HOUR, floor_di
 from pricesieve.operators.growth import with_ratio
 from pricesieve.operators.history import by_date
 from pricesieve.operators.joins import join_lookup
+from pricesieve.scratch import checkpoint
 
 REVIEW_VERDICTS = ("unknown_instrument", "missing_close", "not_positive")
 
@@ -69,17 +70,22 @@ def corrections(delivered: DataFrame) -> DataFrame:
 
 
 def gaps(history: DataFrame) -> DataFrame:
-    """Successive rows of an instrument with days between them on which its currency's market traded."""
-    market_days = history.select("currency", "dt").distinct()
-    numbered = market_days.withColumn("day_no", F.row_number().over(Window.partitionBy("currency").orderBy("dt")))
-    steps = with_ratio(history).withColumn("last_dt", F.lag("dt").over(by_date())).withColumnRenamed("dt", "next_dt")
+    """Successive rows of an instrument with days between them on which its currency's market traded.
+
+    One pass keeps the steps that skip a date, and collapses all others to their currency and date.
+    Both the market's calendar and the candidates for a gap come from that much smaller table.
+    """
+    steps = with_ratio(history).withColumn("last_dt", F.lag("dt").over(by_date()))
+    skip = F.when(F.datediff("dt", "last_dt") > 1, F.struct("figi", "last_dt", "incr_rate"))
+    traded = checkpoint(steps.select("currency", "dt", skip.alias("skip")).distinct())
+    day_no = F.row_number().over(Window.partitionBy("currency").orderBy("dt")).cast("bigint")
+    calendar = traded.select("currency", "dt").distinct().withColumn("day_no", day_no)
     return (
-        steps.where(F.datediff("next_dt", "last_dt") > 1)
-        .join(numbered.toDF("currency", "last_dt", "last_no"), ["currency", "last_dt"])
-        .join(numbered.toDF("currency", "next_dt", "next_no"), ["currency", "next_dt"])
-        .withColumn("n_missing", (F.col("next_no") - F.col("last_no") - 1).cast("bigint"))
+        traded.select("currency", F.col("dt").alias("next_dt"), "skip.*")
+        .join(calendar.toDF("currency", "last_dt", "last_no"), ["currency", "last_dt"])
+        .join(calendar.toDF("currency", "next_dt", "next_no"), ["currency", "next_dt"])
+        .select("figi", "last_dt", "next_dt", (F.col("next_no") - F.col("last_no") - 1).alias("n_missing"), "incr_rate")
         .where(F.col("n_missing") > 0)
-        .select("figi", "last_dt", "next_dt", "n_missing", "incr_rate")
     )
 
 
@@ -107,7 +113,7 @@ def disagreements(fed: DataFrame, answered: DataFrame, asked_spans: DataFrame) -
     both = fed.select("figi", "dt", delivery.alias("feed")).unionByName(
         answered.select("figi", "dt", delivery.alias("answer")), allowMissingColumns=True
     )
-    days = both.groupBy("dt", "figi").agg(F.max("feed").alias("feed"), F.max("answer").alias("answer"))
+    days = both.groupBy("figi", "dt").agg(F.max("feed").alias("feed"), F.max("answer").alias("answer"))
 
     def bucket(instant: str) -> Column:
         return floor_div(F.unix_micros(instant), _SPAN_BUCKET_MICROS)

@@ -5,6 +5,7 @@ An *edition* is one issue of a report. It is named by ``report`` and ``period_to
 
 from __future__ import annotations
 
+import operator
 from collections.abc import Iterator, Sequence
 from dataclasses import asdict, dataclass
 from datetime import UTC, datetime, timedelta
@@ -73,7 +74,7 @@ REPORTS = (ETF_REPORT, STOCK_REPORT)
 
 def covered_by(reports: Sequence[Report]) -> Column:
     """Whether a catalog row is a candidate for any of the reports."""
-    return F.array_contains(F.array(*(report.covers() for report in reports)), True)
+    return reduce(operator.or_, (report.covers() for report in reports))
 
 
 def setting(reports: Sequence[Report], name: str) -> Column:

@@ -2,7 +2,6 @@
 
 A segment's summary holds its ``n_rows``, ``first_closed`` and ``last_closed``, and of the ratios inside
 it the product ``growth`` and the sums ``excess`` and ``excess_squared`` of their distance from 1.
-Ratios lie near 1, so a variance from these sums loses next to no precision.
 """
 
 from __future__ import annotations
@@ -10,7 +9,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from pricesieve.functions.prices import defined, finite, growth_ratio
+from pricesieve.functions.prices import defined, deviation_from_sums, finite, growth_ratio
 from pricesieve.functions.times import month_label
 from pricesieve.operators.catalog import IDENTITY
 from pricesieve.operators.growth import with_ratio
@@ -22,12 +21,10 @@ from pricesieve.operators.ordering import accumulate_before
 def _joined_statistics() -> list[Column]:
     """Aggregates over segments that know the close before them, ``previous_closed``."""
     seam = growth_ratio(F.col("first_closed"), F.col("previous_closed"))
-    rows = F.sum("n_rows")
     excess = F.sum(F.col("excess") + (seam - 1))
-    squares = F.sum(F.col("excess_squared") + (seam - 1) ** 2)
-    variance = F.try_divide(F.greatest(squares - excess * excess / rows, F.lit(0.0)), rows - 1)
+    excess_squared = F.sum(F.col("excess_squared") + (seam - 1) ** 2)
     return [
-        defined(F.sqrt(variance)).alias("std_incr_rate"),
+        deviation_from_sums(F.sum("n_rows"), excess, excess_squared).alias("std_incr_rate"),
         F.product(F.col("growth") * seam).alias("growth"),
     ]
 

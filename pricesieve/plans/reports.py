@@ -71,7 +71,7 @@ def stock_report(spark: SparkSession, data_dir: str, *, end: datetime = STOCK_DU
     return _publish(spark, data_dir, STOCK_REPORT, end, output)
 
 
-def sink_report(spark: SparkSession, data_dir: str, *, as_of: datetime = STOCK_DUE, output: str | None = None) -> DataFrame:
+def publish_due_reports(spark: SparkSession, data_dir: str, *, as_of: datetime = STOCK_DUE, output: str | None = None) -> DataFrame:
     """Publish each report's latest edition due by ``as_of``, and return the whole report table.
 
     This is the one job for a timer to call each morning.

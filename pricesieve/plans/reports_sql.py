@@ -55,7 +55,7 @@ ETF_REPORT = _editions("SELECT 'etf' AS report, TIMESTAMP '2021-11-01 05:00:00'
 
 STOCK_REPORT = _editions("SELECT 'stock' AS report, TIMESTAMP '2021-11-01 05:30:00' AS period_end")
 
-SINK_REPORT = f"SELECT *, 1::BIGINT AS revision FROM (({ETF_REPORT}) UNION ALL ({STOCK_REPORT}))"
+PUBLISH_DUE_REPORTS = f"SELECT *, 1::BIGINT AS revision FROM (({ETF_REPORT}) UNION ALL ({STOCK_REPORT}))"
 
 RECURRING_REPORTS = _editions(SCHEDULE)
 
@@ -92,7 +92,7 @@ stats AS ({statistics("closes", "run_id, report, period_end, figi, name, currenc
 
 REPORT_EXCLUSIONS = f"""
 WITH {CATALOG}, {FEED},
-picks AS (SELECT figi, count(*) AS n_screens FROM ({SINK_REPORT}) GROUP BY figi),
+picks AS (SELECT figi, count(*) AS n_screens FROM ({PUBLISH_DUE_REPORTS}) GROUP BY figi),
 periods(kind, period_start, period_end) AS (
     VALUES ('etf', TIMESTAMP '2021-09-02 05:00:00', TIMESTAMP '2021-11-01 05:00:00'),
         ('stock', TIMESTAMP '2021-10-27 05:30:00', TIMESTAMP '2021-11-01 05:30:00')),

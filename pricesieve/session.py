@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import threading
 from collections.abc import Iterator, Mapping
 from contextlib import contextmanager
 
@@ -22,6 +23,9 @@ SETTINGS = {
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
 
+# Streams run on threads of their own, which must not restore each other's changes.
+_SETTING_LOCK = threading.RLock()
+
 
 def build_session(master: str | None = None, settings: Mapping[str, str] | None = None) -> SparkSession:
     """Start a session. Without ``master``, the one given to ``spark-submit`` applies."""
@@ -32,9 +36,10 @@ def build_session(master: str | None = None, settings: Mapping[str, str] | None
 @contextmanager
 def session_setting(spark: SparkSession, key: str, value: object) -> Iterator[None]:
     """Change one runtime setting for the length of a ``with`` block."""
-    before = spark.conf.get(key)
-    spark.conf.set(key, str(value))
-    try:
-        yield
-    finally:
-        spark.conf.set(key, before)
+    with _SETTING_LOCK:
+        before = spark.conf.get(key)
+        spark.conf.set(key, str(value))
+        try:
+            yield
+        finally:
+            spark.conf.set(key, before)

@@ -96,7 +96,7 @@ class KeyedTable:
             self._rewrite(changes, apply)
 
     def merge(self, rows: DataFrame, reduce: Callable[[DataFrame], DataFrame]) -> None:
-        """Take in rows with distinct keys; ``reduce`` makes one row of a stored and a new one."""
+        """Take in rows with distinct keys. ``reduce`` settles them with the stored rows of their partitions."""
         if self.is_new():
             self._create(rows)
         else:

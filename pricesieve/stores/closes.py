@@ -42,7 +42,7 @@ class CloseStore:
 
 def _settle(rivals: DataFrame) -> DataFrame:
     best = F.max(F.struct(*PRECEDENCE, (-F.col("last_load")).alias("seniority"))).alias("best")
-    settled = rivals.groupBy("dt", "figi").agg(best, F.min("first_load").alias("first_load"))
+    settled = rivals.groupBy("figi", "dt").agg(best, F.min("first_load").alias("first_load"))
     return settled.select("figi", "dt", "best.*", "first_load").withColumn("last_load", -F.col("seniority"))
 
 

@@ -20,6 +20,11 @@ def run_sql(data_dir, statement):
         return connection.sql(statement).to_arrow_table()
 
 
+def data_files(folder):
+    """The Parquet files under a folder. Every write gives its files new names."""
+    return sorted(Path(folder).rglob("*.parquet"))
+
+
 def as_arrow(result):
     return result.toArrow() if isinstance(result, DataFrame) else result
 

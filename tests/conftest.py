@@ -4,6 +4,7 @@ from pathlib import Path
 import pytest
 
 from pricesieve import build_session
+from pricesieve.session import session_setting
 from tests.made_up import awkward_tables, write_tables
 
 pytest.register_assert_rewrite("tests.comparing")
@@ -35,3 +36,13 @@ def sample_dir():
 @pytest.fixture(scope="session")
 def awkward_dir(spark, tmp_path_factory):
     return write_tables(tmp_path_factory.mktemp("awkward"), **awkward_tables(seed=1))
+
+
+@pytest.fixture
+def many_partitions(spark):
+    """Keep a shuffle's partitions apart and broadcast nothing unasked, as happens with large tables."""
+    with (
+        session_setting(spark, "spark.sql.adaptive.coalescePartitions.enabled", False),
+        session_setting(spark, "spark.sql.autoBroadcastJoinThreshold", -1),
+    ):
+        yield

@@ -1,0 +1,36 @@
+from pathlib import Path
+from unittest.mock import Mock
+
+import pytest
+
+from pricesieve.scratch import checkpoint, output_folder, shared_folder
+
+
+def session_without_a_folder(master):
+    spark = Mock()
+    spark.conf.get.return_value = spark.sparkContext.getCheckpointDir.return_value = None
+    spark.sparkContext.master = master
+    return spark
+
+
+def test_checkpoints_and_default_outputs_go_to_the_configured_folder(spark):
+    configured = Path(spark.conf.get("spark.checkpoint.dir"))
+    before = set(configured.glob("*/rdd-*"))
+    kept = checkpoint(spark.range(3))
+    assert set(configured.glob("*/rdd-*")) - before
+    assert kept.count() == 3
+    assert Path(output_folder(spark, None)).parent == configured
+    assert output_folder(spark, None) != output_folder(spark, None)
+
+
+def test_a_cluster_must_name_its_shared_folder():
+    with pytest.raises(RuntimeError, match="spark.checkpoint.dir"):
+        shared_folder(session_without_a_folder("yarn"))
+
+
+def test_a_local_session_gets_a_folder_of_its_own(tmp_path, monkeypatch):
+    monkeypatch.setattr("tempfile.tempdir", str(tmp_path))
+    spark = session_without_a_folder("local[2]")
+    folder = shared_folder(spark)
+    assert Path(folder).parent == tmp_path
+    spark.sparkContext.setCheckpointDir.assert_called_once_with(folder)
