@@ -3,36 +3,29 @@
 from __future__ import annotations
 
 import argparse
+import importlib
 import inspect
 import typing
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Iterator, Sequence
 from datetime import UTC, date, datetime
 from types import UnionType
 
 from pyspark.sql import DataFrame
 
+from pricesieve import plans
 from pricesieve.periods import Period
-from pricesieve.plans import (
-    forecasts,
-    history,
-    ingestion,
-    peers,
-    quality,
-    reports,
-    screens,
-    stages,
-    statistics,
-    streams,
-    track_record,
-)
 from pricesieve.session import build_session
 
-JOBS: dict[str, Callable[..., DataFrame]] = {
-    name: job
-    for module in (history, statistics, screens, reports, track_record, ingestion, quality, peers, forecasts, streams, stages)
-    for name, job in vars(module).items()
-    if inspect.isfunction(job) and job.__module__ == module.__name__ and not name.startswith("_")
-}
+
+def _find_jobs() -> Iterator[tuple[str, Callable[..., DataFrame]]]:
+    for module_name in plans.__all__:
+        module = importlib.import_module(f"{plans.__name__}.{module_name}")
+        for name, member in vars(module).items():
+            if inspect.isfunction(member) and member.__module__ == module.__name__ and not name.startswith("_"):
+                yield name, member
+
+
+JOBS = dict(_find_jobs())
 
 
 def instant(text: str) -> datetime:

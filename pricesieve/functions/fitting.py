@@ -2,7 +2,9 @@
 
 from __future__ import annotations
 
+import math
 from collections.abc import Sequence
+from typing import NamedTuple
 
 import numpy as np
 
@@ -24,59 +26,91 @@ _MIN_RIDGE = 1e-6
 _MIN_BAND = 1e-7
 
 
+class Model(NamedTuple):
+    """With ``t`` the days since the first point, the trend starts as ``intercept + slope * t``.
+
+    From each of ``bend_days`` on, the slope changes by the matching entry of ``bend_sizes``. ``season``
+    holds the weights of the yearly sines and then of the cosines. ``band`` is the distance from the
+    model within which ``BAND_SHARE`` of the points lie.
+    """
+
+    intercept: float
+    slope: float
+    bend_days: np.ndarray
+    bend_sizes: np.ndarray
+    season: np.ndarray
+    band: float
+    train_rmse: float
+
+
 class _Series:
-    """A series scaled to the unit square, with the line and the season projected out of it."""
+    """One series, with time and price scaled to 1 and reduced to what the search for its bends needs.
+
+    The line and the season are linear in their weights, so they are solved for once, against the closes
+    and against every possible bend. The bends can then be chosen from the small matrix ``moments`` alone.
+    """
 
     def __init__(self, days: np.ndarray, closes: np.ndarray) -> None:
         self.span = float(days[-1] - days[0])
         self.scale = float(np.abs(closes).max()) or 1.0
         time = (days - days[0]) / self.span
         last_row = max(int(len(days) * BEND_RANGE) - 1, 0)
-        rows = np.linspace(0, last_row, min(BENDS, last_row) + 1).round().astype(int)[1:]
-        self.bend_days = days[rows] - days[0]
+        bend_rows = np.linspace(0, last_row, min(BENDS, last_row) + 1).round().astype(int)[1:]
+        self.bend_days = days[bend_rows] - days[0]
 
         # One column per bend, left at zero where a short series has fewer, and the closes last.
         targets = np.zeros((len(days), BENDS + 1))
-        targets[:, : len(rows)] = np.maximum(time[:, None] - time[rows], 0)
+        targets[:, : len(bend_rows)] = np.maximum(time[:, None] - time[bend_rows], 0)
         targets[:, -1] = closes / self.scale
-        angles = np.outer(days, np.arange(1, HARMONICS + 1 if self.span >= SEASON_MIN_DAYS else 1)) * (2 * np.pi / YEAR_DAYS)
+
+        harmonics = HARMONICS if self.span >= SEASON_MIN_DAYS else 0
+        angles = np.outer(days, np.arange(1, harmonics + 1)) * (2 * np.pi / YEAR_DAYS)
         smooth = np.column_stack([np.ones(len(days)), time, np.sin(angles), np.cos(angles)])
-        ridge = np.full(smooth.shape[1], max(targets[:, -1].var() / SEASON_SCALE**2, _MIN_RIDGE))
-        ridge[:2] = 0
-        self.explained = np.linalg.solve(smooth.T @ smooth + np.diag(ridge), smooth.T @ targets)
+        season_penalty = max(targets[:, -1].var() / SEASON_SCALE**2, _MIN_RIDGE)
+        ridge = np.diag([0, 0, *[season_penalty] * (2 * harmonics)])
+
+        self.explained = np.linalg.solve(smooth.T @ smooth + ridge, smooth.T @ targets)
         self.left_over = targets - smooth @ self.explained
-        self.moments = self.left_over.T @ self.left_over + self.explained.T @ (ridge[:, None] * self.explained)
+        self.moments = self.left_over.T @ self.left_over + self.explained.T @ ridge @ self.explained
 
-    def model(self, bends: np.ndarray) -> tuple:
-        """The fitted parameters in units of price and days."""
-        mix = np.append(-bends, 1.0) * self.scale
-        weights, errors = self.explained @ mix, np.abs(self.left_over @ mix)
+    def model(self, bends: np.ndarray) -> Model:
+        """The model that goes with the chosen bends, in units of price and days."""
+        mix = np.append(-bends, 1.0)
+        weights, errors = self.explained @ mix * self.scale, np.abs(self.left_over @ mix)
         used = np.flatnonzero(bends)
-        changes = bends[used] * self.scale / self.span
-        band = max(np.sort(errors)[int(np.ceil(BAND_SHARE * len(errors))) - 1], _MIN_BAND * self.scale)
-        rmse = np.sqrt(np.mean((errors / self.scale) ** 2)) * self.scale
-        return weights[0], weights[1] / self.span, self.bend_days[used], changes, weights[2:], band, rmse
-
-
-def fit_trend_and_season(days: Sequence[np.ndarray], closes: Sequence[np.ndarray], flexibility: np.ndarray) -> list[tuple]:
+        return Model(
+            intercept=weights[0],
+            slope=weights[1] / self.span,
+            bend_days=self.bend_days[used],
+            bend_sizes=bends[used] * self.scale / self.span,
+            season=weights[2:],
+            band=max(np.sort(errors)[math.ceil(BAND_SHARE * len(errors)) - 1], _MIN_BAND) * self.scale,
+            train_rmse=np.sqrt(np.mean(errors**2)) * self.scale,
+        )
+
+
+def fit_trend_and_season(
+    days: Sequence[np.ndarray], closes: Sequence[np.ndarray], flexibility: Sequence[float]
+) -> list[Model]:
     """Fit each series a line with a few bends, plus a yearly Fourier season if it is long enough.
 
     Bends have a Laplace prior of scale ``flexibility``, and the noise level is estimated with them,
-    by reweighted ridge steps (Figueiredo, 2003). All series take the same number of steps, side by
-    side, so a series gets the same model in whatever batch it arrives.
+    by reweighted ridge steps (Figueiredo, 2003). The line itself is not penalized, so no model fits
+    worse than it. All series take the same number of steps, side by side, so a series gets the same
+    model in whatever batch it arrives.
     """
-    series = [_Series(*pair) for pair in zip(days, closes)]
+    series = list(map(_Series, days, closes))
     moments = np.stack([each.moments for each in series])
-    gram, pull, total = moments[:, :-1, :-1], moments[:, :-1, -1:], moments[:, -1:, -1:]
+    gram, cross, total = moments[:, :-1, :-1], moments[:, :-1, -1:], moments[:, -1:, -1:]
     sizes = np.array([len(each) for each in days])[:, None, None]
     prior = np.asarray(flexibility)[:, None, None]
 
-    bends, squares = np.ones_like(pull) * prior, total
+    bends, squared_error = np.ones_like(cross) * prior, total
     for _ in range(_REWEIGHTINGS):
         spread = np.sqrt(np.abs(bends) * (np.abs(bends) > _NEGLIGIBLE_BEND * prior))
-        penalty = np.maximum(squares / sizes, _MIN_VARIANCE) / prior
-        bends = spread * np.linalg.solve(spread * gram * spread.mT + penalty * np.eye(BENDS), spread * pull)
-        squares = total - bends.mT @ (2 * pull - gram @ bends)
+        penalty = np.maximum(squared_error / sizes, _MIN_VARIANCE) / prior
+        bends = spread * np.linalg.solve(spread * gram * spread.mT + penalty * np.eye(BENDS), spread * cross)
+        squared_error = total - bends.mT @ (2 * cross - gram @ bends)
     return [each.model(found[:, 0]) for each, found in zip(series, bends)]
 
 

@@ -9,9 +9,19 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 
+def constant(value: object, data_type: str) -> Column:
+    """A nested Python value as one literal of the given DDL type."""
+    return F.from_json(F.lit(json.dumps(value)), data_type)
+
+
 def records(rows: Iterable[Mapping[str, object]], fields: str) -> Column:
     """A constant array of structs with the given DDL fields; a field that a row lacks is null.
 
     ``F.inline`` of it repeats each row of a frame once per setting, with no join and no shuffle.
     """
-    return F.from_json(F.lit(json.dumps(list(rows), default=str)), f"array<struct<{fields}>>")
+    return constant(list(rows), f"array<struct<{fields}>>")
+
+
+def each_of(numbers: Iterable[int]) -> Column:
+    """A generator that repeats each row of a frame once per distinct number."""
+    return F.explode(constant(sorted(set(numbers)), "array<bigint>"))

@@ -34,6 +34,11 @@ def days_before(instant: Column | str, days: Column | int) -> Column:
     return F.timestamp_micros(F.unix_micros(instant) - F.lit(days) * MICROS_PER_DAY)
 
 
+def month_start(day: Column | str) -> Column:
+    """The first day of a date's month: a cheaper key to group by than its label."""
+    return F.trunc(day, "month")
+
+
 def month_label(day: Column | str) -> Column:
     """A date's month as ``YYYY-MM``."""
     return F.date_format(day, "yyyy-MM")

@@ -1,4 +1,4 @@
-"""Cells in which correlated unit vectors meet, and the comparison of those that have met."""
+"""Cells in which correlated unit vectors meet, and the linking of those that have met."""
 
 from __future__ import annotations
 
@@ -6,55 +6,49 @@ import math
 
 import numpy as np
 
-_SEED = 20211101
+_SEED = 0
+_ROUNDING_SLACK = 1e-12
 
 
-def hashed_cells(vectors: np.ndarray, bits: int, correlation: float, miss_rate: float) -> np.ndarray:
-    """Each vector's cell in each of several tables of random hyperplanes (Charikar, 2002).
+def hashed_cells(vectors: np.ndarray, halvings: int, correlation: float, miss_rate: float) -> np.ndarray:
+    """Each vector's cell in each of several tables of ``halvings`` random hyperplanes (Charikar, 2002).
 
     There are as many tables as it takes for a pair at ``correlation`` to share no cell with a chance
     of only ``miss_rate``. Closer pairs are missed even less.
     """
-    if bits == 0:
-        return np.zeros((len(vectors), 1), dtype=np.int64)
-    together = (1 - math.acos(correlation) / math.pi) ** bits
+    together = (1 - math.acos(correlation) / math.pi) ** halvings
     tables = math.ceil(math.log(miss_rate) / math.log1p(-together)) if together < 1 else 1
-    planes = np.random.default_rng(_SEED).standard_normal((tables, vectors.shape[1], bits))
-    place_values = 1 << np.arange(bits)
-    return np.column_stack([(vectors @ planes[table] > 0) @ place_values | table << bits for table in range(tables)])
+    planes = np.random.default_rng(_SEED).standard_normal((tables, vectors.shape[1], halvings))
+    sides = np.column_stack([(vectors @ table > 0) @ (1 << np.arange(halvings)) for table in planes])
+    return sides + (np.arange(tables) << halvings)
 
 
-def covering_cells(vectors: np.ndarray, bits: int, correlation: float) -> list[np.ndarray]:
+def covering_cells(vectors: np.ndarray, halvings: int, correlation: float) -> list[np.ndarray]:
     """For each vector, cells such that any two vectors with at least ``correlation`` share one.
 
-    Such a pair is at most ``r = sqrt(2 - 2 correlation)`` apart, so its midpoint is within ``r / 2``
-    of both. The cells are the orthants of perpendicular axes, and a vector enters all within ``r / 2``.
+    Such a pair has a squared distance of at most ``2 - 2 correlation``. Each table takes its own set of
+    perpendicular axes, so along those of some table the pair has at most an equal share of that distance.
+    A table's cells are its orthants. A vector enters all that lie within half the share's length, and so
+    both enter the orthant of their midpoint.
     """
-    axes, _ = np.linalg.qr(np.random.default_rng(_SEED).standard_normal((vectors.shape[1], max(bits, 1))))
-    owners = np.arange(len(vectors))
-    cells = np.zeros(len(vectors), dtype=np.int64)
-    budgets = np.full(len(vectors), (1 - correlation) / 2 + 1e-12)
-    for bit, heights in enumerate((vectors @ axes[:, :bits]).T):
-        cells |= (heights[owners] > 0).astype(np.int64) << bit
-        left = budgets - heights[owners] ** 2
+    width = vectors.shape[1]
+    # Vectors spill into neighbouring orthants, so it takes four axes to halve a cell three times.
+    bits = math.ceil(halvings * 4 / 3)
+    tables = min(bits // 3, width // bits) if bits >= 3 else 1
+    axes, _ = np.linalg.qr(np.random.default_rng(_SEED).standard_normal((width, width)))
+    heights = (vectors @ axes[:, : tables * bits]).reshape(len(vectors) * tables, bits)
+
+    owners = np.arange(len(heights))
+    cells = (owners % tables) << bits
+    budgets = np.full(len(heights), (2 - 2 * correlation) / tables / 4 + _ROUNDING_SLACK)
+    for bit, height in enumerate(heights.T):
+        cells |= (height[owners] > 0).astype(np.int64) << bit
+        left = budgets - height[owners] ** 2
         crosses = left >= 0
         owners = np.concatenate([owners, owners[crosses]])
         cells = np.concatenate([cells, cells[crosses] ^ (1 << bit)])
         budgets = np.concatenate([budgets, left[crosses]])
-    return np.split(cells[np.argsort(owners, kind="stable")], np.cumsum(np.bincount(owners))[:-1])
-
-
-def close_pairs(vectors: np.ndarray, first: np.ndarray, second: np.ndarray, correlation: float) -> tuple[np.ndarray, ...]:
-    """Row numbers ``low < high`` and the correlation of the close pairs between two sets of rows.
-
-    The sets are either disjoint or the very same array.
-    """
-    products = vectors[first] @ vectors[second].T
-    rows, columns = np.nonzero(products >= correlation)
-    if first is second:
-        rows, columns = rows[rows < columns], columns[rows < columns]
-    ends = first[rows], second[columns]
-    return np.minimum(*ends), np.maximum(*ends), np.minimum(products[rows, columns], 1.0)
+    return np.split(cells[np.argsort(owners)], np.cumsum(np.bincount(owners // tables))[:-1])
 
 
 def lowest_connected(size: int, low: np.ndarray, high: np.ndarray) -> np.ndarray:

@@ -81,10 +81,11 @@ def final_stats(
     delivered = deliveries(candles, period).withColumn("slot", _slot(F.col("time"), reports))
     finalists = winners(delivered, within=["slot"], catalog=catalog.where(covered_by(reports)))
     length = F.col("days") * MICROS_PER_DAY
+    last_end = F.least(F.col("at") + length, F.lit(to_micros(period.end)))
     paired = (
         price_steps(finalists)
         .join(_members(catalog, reports), "figi")
-        .withColumn("end", F.explode(_dues_between(F.col("at"), F.least(F.col("at") + length, F.lit(to_micros(period.end))))))
+        .withColumn("end", F.explode(_dues_between(F.col("at"), last_end)))
         .withColumn("start", F.col("end") - length)
     )
     if period.start:
@@ -119,9 +120,9 @@ def first_known_stats(
     beaten = F.min(visible).over(rivals.rowsBetween(Window.unboundedPreceding, -1))
     spans = timely.repartition("figi").withColumn("beaten", beaten)
 
-    opens = visible if after is None else F.greatest(visible, F.lit(to_micros(after)))
-    closes = F.least(F.unix_micros("time") + F.col("days") * MICROS_PER_DAY, F.col("beaten"), F.lit(to_micros(until)))
-    paired = spans.join(_members(catalog, reports), "figi").withColumn("end", F.explode(_dues_between(opens, closes)))
+    since = visible if after is None else F.greatest(visible, F.lit(to_micros(after)))
+    expiry = F.least(F.unix_micros("time") + F.col("days") * MICROS_PER_DAY, F.col("beaten"), F.lit(to_micros(until)))
+    paired = spans.join(_members(catalog, reports), "figi").withColumn("end", F.explode(_dues_between(since, expiry)))
     return series_stats(paired, "end", "days", "report", "currency")
 
 
@@ -136,18 +137,18 @@ def unfinished_editions(runs: DataFrame, reports: Sequence[Report]) -> DataFrame
     An attempt is a run started on the edition's date, at or after its due time. The cause is
     ``crashed`` if there was one, and otherwise ``missed``.
     """
-    midnight = floor_div(F.unix_micros("started_at"), MICROS_PER_DAY) * MICROS_PER_DAY
+    started = F.unix_micros("started_at")
+    eve = floor_div(started, MICROS_PER_DAY) * MICROS_PER_DAY - 1
     due = (
-        runs.agg(F.min(midnight).alias("first_day"), F.max(midnight).alias("last_day"))
+        runs.agg(F.min(eve).alias("after"), F.max(eve + MICROS_PER_DAY).alias("until"))
         .select("*", F.inline(_schedules(reports)))
-        .select("report", F.explode(_dues_between(F.col("first_day") - 1, F.col("last_day") + MICROS_PER_DAY - 1)).alias("end"))
+        .select("report", F.explode(_dues_between(F.col("after"), F.col("until"))).alias("end"))
         .withColumn("period_to", date_of_micros(F.col("end")))
     )
-    started = F.unix_micros("started_at")
     days = runs.groupBy("report", utc_date("started_at").alias("period_to")).agg(
         F.max(started).alias("last_start"),
         F.max(F.when(F.col("finished_at").isNotNull(), started)).alias("last_success"),
     )
-    owed = due.join(days, list(EDITION), "left").where(F.col("last_success").isNull() | (F.col("last_success") < F.col("end")))
+    undone = F.col("last_success").isNull() | (F.col("last_success") < F.col("end"))
     cause = F.when(F.col("last_start") >= F.col("end"), "crashed").otherwise("missed")
-    return owed.select(*EDITION, "end", cause.alias("cause"))
+    return due.join(days, list(EDITION), "left").where(undone).select(*EDITION, "end", cause.alias("cause"))

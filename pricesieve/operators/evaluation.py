@@ -9,7 +9,7 @@ from __future__ import annotations
 from collections.abc import Sequence
 from datetime import date
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from pricesieve.functions.prices import root_mean_square
@@ -42,14 +42,36 @@ def held_out_errors(backtested: DataFrame) -> DataFrame:
     return errors.withColumn("beats_naive", F.col("mae") < F.col("naive_mae"))
 
 
+def errors_by_horizon(backtested: DataFrame) -> DataFrame:
+    """Per number of weeks after training, the errors on all instruments' positive test closes.
+
+    The relative errors are estimated medians, since one bad print would swamp a mean.
+    """
+
+    def typical_error(guess: str) -> Column:
+        return F.percentile_approx(F.abs(F.col(guess) / F.col("y") - 1), 0.5)
+
+    inside = F.col("y").between(F.col("yhat_lower"), F.col("yhat_upper"))
+    tested = backtested.where((F.col("split") == "test") & (F.col("y") > 0))
+    return tested.groupBy(F.ceil(F.datediff("ds", "last_ds") / 7).alias("weeks_ahead")).agg(
+        F.count("*").alias("n_closes"),
+        typical_error("yhat").alias("median_error"),
+        typical_error("last_y").alias("naive_median_error"),
+        F.avg(inside.cast("int")).alias("band_coverage"),
+    )
+
+
 def cross_validate(rows: DataFrame, cutoffs: Sequence[date], horizon_days: int, min_train: int) -> DataFrame:
     """Per instrument and cutoff, the relative error on the positive closes of the days that follow."""
-    cut = F.unix_date("cutoff")
+
+    def is_tested(point: Column) -> Column:
+        return (point["day"] - F.unix_date("cutoff")).between(1, horizon_days) & (point["y"] > 0)
+
     trials = (
         gather_points(rows)
         .withColumn("cutoff", F.explode(F.lit(sorted(set(cutoffs)))))
-        .withColumn("held_out", F.filter("points", lambda p: p["day"].between(cut + 1, cut + horizon_days) & (p["y"] > 0)))
-        .withColumn("points", F.filter("points", lambda p: p["day"] <= cut))
+        .withColumn("held_out", F.filter("points", is_tested))
+        .withColumn("points", F.filter("points", lambda point: point["day"] <= F.unix_date("cutoff")))
         .where((F.size("points") >= max(min_train, MIN_POINTS)) & (F.size("held_out") > 0))
         .withColumn("last_y", F.element_at("points.y", -1))
     )
@@ -91,4 +113,5 @@ def tune_flexibility(split: DataFrame, levels: Sequence[float], valid_share: flo
             root_mean_square(F.col("yhat") - F.col("y")).alias("valid_rmse"),
         )
     )
-    return scores.withColumn("chosen", F.row_number().over(Window.partitionBy("figi").orderBy("valid_rmse", "level")) == 1)
+    best_first = Window.partitionBy("figi").orderBy("valid_rmse", "level")
+    return scores.withColumn("chosen", F.row_number().over(best_first) == 1)

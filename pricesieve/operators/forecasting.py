@@ -1,22 +1,20 @@
 """One trend and season model per series, fitted in parallel and evaluated by Spark expressions.
 
-A model is one row. Its trend is ``intercept + slope * t`` with ``t`` the days since ``first_ds``, and
-from each of ``bend_days`` on the slope changes by the matching entry of ``bend_sizes``. ``season`` holds
-the weights of the yearly sines and then of the cosines. ``band`` is the distance from the model
-within which four fifths of the train closes lie.
+A model is one row: the fields of ``functions.fitting.Model``, and the number and dates of its points.
 """
 
 from __future__ import annotations
 
 import math
-from collections.abc import Sequence
+from datetime import date
+from itertools import batched
 from statistics import NormalDist
 
 import pandas as pd
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from pricesieve.functions.fitting import BAND_SHARE, HARMONICS, SEASON_MIN_DAYS, YEAR_DAYS, fit_trend_and_season
+from pricesieve.functions.fitting import BAND_SHARE, HARMONICS, SEASON_MIN_DAYS, YEAR_DAYS, Model, fit_trend_and_season
 
 # The usual prior scale of a bend, with time and price both scaled to 1.
 FLEXIBILITY = 0.05
@@ -24,16 +22,10 @@ FLEXIBILITY = 0.05
 # A line needs two points.
 MIN_POINTS = 2
 
-_PARAMETERS = {
-    "intercept": "double",
-    "slope": "double",
-    "bend_days": "array<int>",
-    "bend_sizes": "array<double>",
-    "season": "array<double>",
-    "band": "double",
-    "train_rmse": "double",
-}
-_PARAMETER_SCHEMA = ", ".join(f"{name} {kind}" for name, kind in _PARAMETERS.items())
+_PARAMETER_SCHEMA = (
+    "intercept double, slope double, bend_days array<int>, bend_sizes array<double>, season array<double>, "
+    "band double, train_rmse double"
+)
 MODEL_SCHEMA = f"figi string, n_train bigint, first_ds date, last_ds date, has_yearly boolean, {_PARAMETER_SCHEMA}"
 
 _SERIES_PER_SOLVE = 128
@@ -55,24 +47,24 @@ def fit_models(series: DataFrame, flexibility: Column | float = FLEXIBILITY) ->
 
     @F.pandas_udf(_PARAMETER_SCHEMA)
     def solve(days: pd.Series, closes: pd.Series, prior: pd.Series) -> pd.DataFrame:
-        usable = days.index[days.map(len) >= MIN_POINTS]
-        fitted = []
-        for start in range(0, len(usable), _SERIES_PER_SOLVE):
-            part = usable[start : start + _SERIES_PER_SOLVE]
-            fitted += fit_trend_and_season(days[part].tolist(), closes[part].tolist(), prior[part].to_numpy())
-        models = dict(zip(usable, fitted))
-        return pd.DataFrame([models.get(row, (None,) * len(_PARAMETERS)) for row in days.index], columns=list(_PARAMETERS))
+        models = dict.fromkeys(days.index, (None,) * len(Model._fields))
+        for rows in map(list, batched(days.index[days.map(len) >= MIN_POINTS], _SERIES_PER_SOLVE)):
+            models.update(zip(rows, fit_trend_and_season(days[rows], closes[rows], prior[rows])))
+        return pd.DataFrame(list(models.values()), columns=Model._fields)
 
+    # The mark keeps the optimizer from copying the fit into a filter and so running it twice.
+    model = solve.asNondeterministic()("points.day", "points.y", F.lit(flexibility))
     first_day, last_day = F.array_min("points.day"), F.array_max("points.day")
-    return series.select(
-        *(name for name in series.columns if name != "points"),
-        F.size("points").cast("bigint").alias("n_train"),
-        F.date_from_unix_date(first_day).alias("first_ds"),
-        F.date_from_unix_date(last_day).alias("last_ds"),
-        F.coalesce(last_day - first_day >= SEASON_MIN_DAYS, F.lit(False)).alias("has_yearly"),
-        # Marked so that the optimizer does not copy the fit into a filter and run it twice.
-        solve.asNondeterministic()("points.day", "points.y", F.lit(flexibility)).alias("model"),
-    ).select("*", "model.*").drop("model")
+    fitted = series.withColumns(
+        {
+            "n_train": F.size("points").cast("bigint"),
+            "first_ds": F.date_from_unix_date(first_day),
+            "last_ds": F.date_from_unix_date(last_day),
+            "has_yearly": F.coalesce(last_day - first_day >= SEASON_MIN_DAYS, F.lit(False)),
+            "model": model,
+        }
+    )
+    return fitted.select("*", "model.*").drop("points", "model")
 
 
 def is_fitted() -> Column:
@@ -114,9 +106,9 @@ def evaluate(rows: DataFrame, ds: Column | str = "ds") -> DataFrame:
     return parts.withColumns(band).drop("half_band")
 
 
-def predict(rows: DataFrame, models: DataFrame, ds: str = "ds", keys: Sequence[str] = ("figi",)) -> DataFrame:
+def predict(rows: DataFrame, models: DataFrame, ds: str = "ds") -> DataFrame:
     """Evaluate each row's model on its date. Rows without a fitted model are dropped."""
-    return evaluate(rows.join(models.where(is_fitted()), list(keys)), ds)
+    return evaluate(rows.join(models.where(is_fitted()), "figi"), ds)
 
 
 def coefficients() -> Column:
@@ -125,6 +117,19 @@ def coefficients() -> Column:
     return F.when(is_fitted(), F.concat(head, F.col("bend_days").cast("array<double>"), "bend_sizes", "season"))
 
 
+def expected_growth(rows: DataFrame, target: date, traded_since: date, min_closes: int) -> DataFrame:
+    """The value on ``target`` of a model fitted to all of a series, and that value over its last close.
+
+    Only series with ``min_closes`` closes are fitted, of which the last is positive and recent enough.
+    """
+    last = F.try_element_at("points", F.lit(-1))
+    alive = (last["y"] > 0) & (last["day"] >= F.unix_date(F.lit(traded_since)))
+    series = gather_points(rows).where(alive & (F.size("points") >= max(min_closes, MIN_POINTS)))
+    outlook = evaluate(fit_models(series.withColumn("last_closed", last["y"])), F.lit(target))
+    growth = F.col("yhat") / F.col("last_closed")
+    return outlook.select("figi", "last_ds", "last_closed", "yhat", growth.alias("expected_incr"))
+
+
 def turning_points(models: DataFrame) -> DataFrame:
     """A row per bend of each model: its date, the trend there, and the slope per day on either side."""
     bends = models.where(is_fitted()).select("*", F.posexplode("bend_days").alias("index", "day"))

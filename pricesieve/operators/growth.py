@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from pricesieve.functions.prices import defined, deviation_from_sums, growth_aggregates, growth_ratio
-from pricesieve.functions.times import month_label
+from pricesieve.functions.times import month_label, month_start
 from pricesieve.operators.closes import daily_closes
 from pricesieve.operators.history import MIN_CLOSES, by_date, whole_series
 from pricesieve.periods import Period
@@ -43,8 +43,8 @@ def stats_for_period(catalog: DataFrame, candles: DataFrame, period: Period) ->
 
 def stats_by_month(catalog: DataFrame, closes: DataFrame) -> DataFrame:
     """Statistics with each calendar month as a period of its own; nothing carries over."""
-    stats = series_stats(closes.withColumn("month", F.trunc("dt", "month")), "month")
-    return stats.join(catalog, "figi").select("figi", month_label("month").alias("month"), "currency", "kind", *STATISTICS)
+    stats = series_stats(closes.withColumn("month", month_start("dt")), "month").join(catalog, "figi")
+    return stats.select("figi", month_label("month").alias("month"), "currency", "kind", *STATISTICS)
 
 
 def trailing_stats(closes: DataFrame, days: int) -> DataFrame:
@@ -73,6 +73,25 @@ def trailing_stats(closes: DataFrame, days: int) -> DataFrame:
     return stats.select("figi", "dt", *STATISTICS)
 
 
+def deepest_falls(closes: DataFrame) -> DataFrame:
+    """Each instrument's largest loss from an earlier high, over its positive closes, if it ever fell.
+
+    Of equally deep falls the earliest counts, and it starts on the last day that the high was held.
+    """
+    so_far = by_date().rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    peaks = closes.where(F.col("closed") > 0).withColumn("peak", F.max(F.struct("closed", "dt")).over(so_far))
+    fall = F.struct((F.col("closed") / F.col("peak.closed")).alias("left"), "dt", "closed", "peak")
+    deepest = peaks.where(F.col("closed") < F.col("peak.closed")).groupBy("figi").agg(F.min(fall).alias("fall"))
+    return deepest.select(
+        "figi",
+        F.col("fall.peak.dt").alias("peak_dt"),
+        F.col("fall.peak.closed").alias("peak_closed"),
+        F.col("fall.dt").alias("trough_dt"),
+        F.col("fall.closed").alias("trough_closed"),
+        (1 - F.col("fall.left")).alias("drawdown"),
+    )
+
+
 def market_moves(catalog: DataFrame, closes: DataFrame) -> DataFrame:
     """``kind, currency, dt, move`` for every step between two successive closes that are both positive."""
     steps = closes.withColumn("previous", F.lag("closed").over(by_date()))
@@ -82,8 +101,9 @@ def market_moves(catalog: DataFrame, closes: DataFrame) -> DataFrame:
 
 def equal_weight_index(moves: DataFrame, base: float = 100.0) -> DataFrame:
     """Each market's geometric mean move per day, compounded from ``base``."""
-    daily = moves.groupBy(*MARKET, "dt").agg(F.count("*").alias("n_instruments"), F.avg(F.log("move")).alias("log_rate"))
-    compounded = F.sum("log_rate").over(Window.partitionBy(*MARKET).orderBy("dt"))
-    return daily.select(
-        *MARKET, "dt", "n_instruments", F.exp("log_rate").alias("mean_rate"), (base * F.exp(compounded)).alias("index_level")
+    daily = moves.groupBy(*MARKET, "dt").agg(
+        F.count("*").alias("n_instruments"), F.avg(F.log("move")).alias("log_rate")
     )
+    compounded = F.sum("log_rate").over(Window.partitionBy(*MARKET).orderBy("dt"))
+    levels = daily.withColumns({"mean_rate": F.exp("log_rate"), "index_level": base * F.exp(compounded)})
+    return levels.drop("log_rate")

@@ -34,7 +34,8 @@ def position(*keys: str) -> Column:
 
 def without_short_series(closes: DataFrame) -> DataFrame:
     """Drop the instruments with too few rows. A row with a null close counts."""
-    return closes.withColumn("_rows", F.count("*").over(whole_series())).where(F.col("_rows") >= MIN_CLOSES).drop("_rows")
+    counted = closes.withColumn("_rows", F.count("*").over(whole_series()))
+    return counted.where(F.col("_rows") >= MIN_CLOSES).drop("_rows")
 
 
 def build_history(catalog: DataFrame, candles: DataFrame, period: Period = ALL_TIME) -> DataFrame:

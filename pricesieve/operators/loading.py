@@ -24,7 +24,8 @@ def cut_into_chunks(rows: DataFrame, start: Column, end: Column) -> DataFrame:
 
     An empty or reversed span, or one with a null bound, has no chunks.
     """
-    numbered = rows.withColumn("chunk_no", F.explode(F.when(start < end, F.sequence(F.lit(0), chunk_count(start, end) - 1))))
+    numbers = F.when(start < end, F.sequence(F.lit(0), chunk_count(start, end) - 1))
+    numbered = rows.withColumn("chunk_no", F.explode(numbers))
     opens = F.unix_micros(start) + F.col("chunk_no") * CHUNK_MICROS
     return numbered.withColumns(
         {"chunk_from": F.timestamp_micros(opens), "chunk_to": F.least(F.timestamp_micros(opens + CHUNK_MICROS), end)}
@@ -40,7 +41,8 @@ def plan_requests(instruments: DataFrame, period: Period, batch_size: int = REQU
     entries = instruments.where(F.col("figi").isNotNull()).select("kind", "catalog_pos", "figi")
     requests = cut_into_chunks(number_rows(entries, ["kind"], ["catalog_pos"], "entry_no"), start, end)
     earlier = (F.col("entry_no") - 1) * chunk_count(start, end) + F.col("chunk_no")
-    return requests.withColumns({"request_no": earlier + 1, "batch_no": floor_div(earlier, batch_size) + 1}).drop("entry_no")
+    numbers = {"request_no": earlier + 1, "batch_no": floor_div(earlier, batch_size) + 1}
+    return requests.withColumns(numbers).drop("entry_no")
 
 
 def merged_spans(chunks: DataFrame, cancels: Column | None = None) -> DataFrame:

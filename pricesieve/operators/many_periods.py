@@ -15,6 +15,7 @@ from datetime import datetime
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from pricesieve.functions.literals import each_of
 from pricesieve.functions.prices import growth_aggregates, growth_ratio
 from pricesieve.functions.times import MICROS_PER_DAY, utc_date
 from pricesieve.operators.closes import deliveries, winners
@@ -66,7 +67,7 @@ def lookback_stats(catalog: DataFrame, candles: DataFrame, end: datetime, lookba
     closes = winners(deliveries(candles, Period.before(end, max(lookbacks))), catalog=catalog)
     paired = (
         price_steps(closes)
-        .withColumn("days", F.explode(F.lit(sorted(set(lookbacks))).cast("array<bigint>")))
+        .withColumn("days", each_of(lookbacks))
         .withColumns({"start": to_micros(end) - F.col("days") * MICROS_PER_DAY, "end": F.lit(to_micros(end))})
     )
     return stats_of_steps(paired, ["days"]).join(catalog.select("figi", *MARKET), "figi")

@@ -14,6 +14,7 @@ from collections.abc import Callable, Mapping, Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from pricesieve.functions.literals import constant
 from pricesieve.scratch import checkpoint
 
 Order = Sequence[Column | str]
@@ -25,11 +26,12 @@ def _sliced(rows: DataFrame, by: Sequence[str], order: Order) -> DataFrame:
     Range bounds come from a sample, so the checkpoint is what makes every reader see the same slices.
     """
     ordered = rows.repartitionByRange(*by, *order).sortWithinPartitions(*by, *order)
-    return checkpoint(ordered.withColumns({"_slice": F.spark_partition_id(), "_serial": F.monotonically_increasing_id()}))
+    marks = {"_slice": F.spark_partition_id(), "_serial": F.monotonically_increasing_id()}
+    return checkpoint(ordered.withColumns(marks))
 
 
 def number_all_rows(rows: DataFrame, order: Order, name: str, start: int = 1) -> DataFrame:
-    """Number a whole frame in ``order``, without gaps."""
+    """Number a whole frame in ``order``, without gaps. Only two numbers per slice are collected."""
     sliced = _sliced(rows, [], order)
     extents = {index: (size, first) for index, size, first in _extents(sliced, []).collect()}
     shifts = []
@@ -37,7 +39,7 @@ def number_all_rows(rows: DataFrame, order: Order, name: str, start: int = 1) ->
         size, first = extents.get(index, (0, 0))
         shifts.append(start - first)
         start += size
-    shift = F.lit(shifts)[F.col("_slice")]
+    shift = constant(shifts, "array<bigint>")[F.col("_slice")]
     return sliced.withColumn(name, F.col("_serial") + shift).drop("_slice", "_serial")
 
 

@@ -5,10 +5,10 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from pricesieve.functions.prices import comparable, finite
+from pricesieve.functions.prices import comparable, defined, finite, growth_aggregates
 from pricesieve.functions.times import MICROS_PER_DAY, MICROS_PER_HOUR, floor_div, micros_between, utc_date
 from pricesieve.operators.growth import with_ratio
-from pricesieve.operators.history import by_date
+from pricesieve.operators.history import MIN_CLOSES, by_date
 from pricesieve.operators.joins import join_lookup
 from pricesieve.scratch import checkpoint
 
@@ -42,9 +42,11 @@ def verdict_counts(graded: DataFrame) -> DataFrame:
         F.struct(F.col("verdict"), F.lit(1).cast("bigint").alias("rows")),
         F.struct(F.lit("repeat").alias("verdict"), (F.col("copies") - 1).alias("rows")),
     )
-    counted = distinct.select(utc_date("loaded_at").alias("load_date"), "figi", F.inline(shares)).where(F.col("rows") > 0)
-    return counted.groupBy("load_date", "verdict").agg(
-        F.sum("rows").alias("n_rows"), F.count_distinct("figi").alias("n_figis")
+    return (
+        distinct.select(utc_date("loaded_at").alias("load_date"), "figi", F.inline(shares))
+        .where(F.col("rows") > 0)
+        .groupBy("load_date", "verdict")
+        .agg(F.sum("rows").alias("n_rows"), F.count_distinct("figi").alias("n_figis"))
     )
 
 
@@ -89,6 +91,10 @@ def gaps(history: DataFrame) -> DataFrame:
     )
 
 
+def _is_jump(ratio: Column, rise: float, fall: float) -> Column:
+    return (comparable(ratio) >= rise) | (comparable(ratio) <= fall)
+
+
 def jumps(closes: DataFrame, rise: float, fall: float) -> DataFrame:
     """Positive closes that are at least ``rise`` or at most ``fall`` times the positive close before.
 
@@ -99,11 +105,25 @@ def jumps(closes: DataFrame, rise: float, fall: float) -> DataFrame:
     )
     ratio = F.col("closed") / F.col("previous_closed")
     reverted = comparable(F.col("next_closed") / F.col("previous_closed")).between(*REVERTED_RANGE)
-    return steps.where((comparable(ratio) >= rise) | (comparable(ratio) <= fall)).select(
+    return steps.where(_is_jump(ratio, rise, fall)).select(
         "figi", "dt", "previous_closed", "closed", ratio.alias("ratio"), reverted.alias("reverted")
     )
 
 
+def stats_without_jumps(closes: DataFrame, rise: float, fall: float) -> DataFrame:
+    """Each instrument's statistics with every jump taken as no move, beside its growth with them."""
+    jump = _is_jump(F.col("raw_rate"), rise, fall)
+    rates = with_ratio(closes).withColumnRenamed("incr_rate", "raw_rate").withColumn("jump", jump)
+    stats = (
+        rates.withColumn("incr_rate", F.when(F.col("jump"), 1.0).otherwise(F.col("raw_rate")))
+        .groupBy("figi")
+        .agg(
+            *growth_aggregates(), F.count_if("jump").alias("n_jumps"), defined(F.product("raw_rate")).alias("raw_incr")
+        )
+    )
+    return stats.where(F.col("count") >= MIN_CLOSES)
+
+
 def disagreements(fed: DataFrame, answered: DataFrame, asked_spans: DataFrame) -> DataFrame:
     """Where the winning closes of two sets of deliveries differ, or only one set has a close.
 

@@ -1,4 +1,4 @@
-"""What the reports are, and how statistics become the rows and messages of an edition.
+"""What the reports are, and how statistics become the rows of an edition.
 
 An *edition* is one issue of a report. It is named by ``report`` and ``period_to``, the date it ends.
 """
@@ -6,7 +6,7 @@ An *edition* is one issue of a report. It is named by ``report`` and ``period_to
 from __future__ import annotations
 
 import operator
-from collections.abc import Iterator, Sequence
+from collections.abc import Sequence
 from dataclasses import asdict, dataclass
 from datetime import UTC, datetime, timedelta
 from functools import reduce
@@ -16,17 +16,16 @@ from pyspark.sql import functions as F
 
 from pricesieve.functions.literals import records
 from pricesieve.functions.times import MICROS_PER_DAY, date_of_micros
-from pricesieve.operators.catalog import clean_catalog, first_entries, grade_entries
-from pricesieve.operators.closes import daily_closes, winners
+from pricesieve.operators.catalog import clean_catalog, first_entries
+from pricesieve.operators.closes import winners
 from pricesieve.operators.growth import STATISTICS, series_stats, stats_for_period
-from pricesieve.operators.history import MIN_CLOSES
 from pricesieve.operators.joins import join_lookup
 from pricesieve.operators.screens import SCREEN_FIELDS, Screen, apply_screens, run_screens, standard_screens
 from pricesieve.periods import Period, as_utc, to_micros
-from pricesieve.scratch import checkpoint
 
 EDITION = ("report", "period_to")
-REPORT_COLUMNS = ("report", "period_from", "period_to", "currency", "screen", "rank", "caption", "figi", "name", *STATISTICS)
+PLACE_COLUMNS = ("currency", "screen", "rank", "caption", "figi", "name", *STATISTICS)
+REPORT_COLUMNS = ("report", "period_from", "period_to", *PLACE_COLUMNS)
 
 
 @dataclass(frozen=True)
@@ -100,7 +99,8 @@ def caption(reports: Sequence[Report]) -> Column:
 def places(stats: DataFrame, reports: Sequence[Report], by: Sequence[str] = ("end",)) -> DataFrame:
     """Run each row's ``report`` on the statistics of its editions, which ``by`` tells apart."""
     screens = [
-        F.when(F.col("report") == report.kind, records(map(asdict, report.screens), SCREEN_FIELDS)) for report in reports
+        F.when(F.col("report") == report.kind, records(map(asdict, report.screens), SCREEN_FIELDS))
+        for report in reports
     ]
     width = max(screen.width for report in reports for screen in report.screens)
     return run_screens(stats.select("*", F.inline(F.coalesce(*screens))), [*by, "report", "currency", "screen"], width)
@@ -117,15 +117,17 @@ def report_rows(named_places: DataFrame, reports: Sequence[Report], *leading: st
     return with_period_dates(named_places).withColumn("caption", caption(reports)).select(*leading, *REPORT_COLUMNS)
 
 
-def _labels(report: Report, end: datetime) -> dict[str, Column]:
+def edition_labels(report: Report, end: datetime) -> dict[str, Column]:
+    """The columns ``report``, ``end`` and ``days`` of one edition, as constants."""
     return {"report": F.lit(report.kind), "end": F.lit(to_micros(end)).cast("bigint"), "days": F.lit(report.days)}
 
 
 def single_edition(instruments: DataFrame, candles: DataFrame, report: Report, end: datetime) -> DataFrame:
     """The rows of the edition whose period ends at ``end``."""
-    stats = stats_for_period(clean_catalog(instruments).where(report.covers()), candles, Period.before(end, report.days))
+    catalog = clean_catalog(instruments).where(report.covers())
+    stats = stats_for_period(catalog, candles, Period.before(end, report.days))
     placed = apply_screens(stats, report.screens, ["currency"])
-    return report_rows(placed.withColumns(_labels(report, end)), [report])
+    return report_rows(placed.withColumns(edition_labels(report, end)), [report])
 
 
 def editions_of_runs(runs: DataFrame, entries: DataFrame, delivered: DataFrame, reports: Sequence[Report]) -> DataFrame:
@@ -143,79 +145,5 @@ def editions_of_runs(runs: DataFrame, entries: DataFrame, delivered: DataFrame,
 
     listed = entries.where(covered_by(reports)).withColumnRenamed("kind", "report").drop("fetched_at")
     catalog = first_entries(listed, ["run_id", "report", "figi"], ["page_id", "pos"])
-    return report_rows(places(stats.join(catalog, ["run_id", "report", "figi"]), reports, ["run_id"]), reports, "run_id")
-
-
-def _outline(report: Report) -> Iterator[dict[str, str]]:
-    """An edition's messages in order. Currencies get a section only if each has several tables."""
-    yield {"message_type": "heading"}
-    for currency in report.currencies:
-        if len(report.screens) > 1:
-            yield {"message_type": "section", "currency": currency}
-        for screen in report.screens:
-            yield {"message_type": "table", "currency": currency, "screen": screen.screen}
-
-
-def messages(rows: DataFrame, report: Report, end: datetime) -> DataFrame:
-    """The rows of one edition as the headings and captioned tables to send, numbered by ``seq``."""
-    outline = records(
-        ({"seq": seq, **message} for seq, message in enumerate(_outline(report), start=1)),
-        "seq bigint, message_type string, currency string, screen string",
-    )
-    line = F.format_string(
-        "%d. %s %s: growth %s, volatility %s, %d closes",
-        "rank",
-        "figi",
-        F.trim(F.regexp_replace("name", r"\s+", " ")),
-        F.coalesce(F.format_number("total_incr", 4), F.lit("undefined")),
-        F.coalesce(F.format_number("std_incr_rate", 4), F.lit("undefined")),
-        "count",
-    )
-    # The sizes of its screens bound an edition, so it fits in one row; an empty one still has that row.
-    place = F.struct("rank", "currency", "screen", "figi", line.alias("line"))
-    edition = rows.agg(F.sort_array(F.collect_list(place)).alias("places")).withColumns(_labels(report, end))
-    is_table = F.col("message_type") == "table"
-    own = F.filter("places", lambda row: (row["currency"] == F.col("currency")) & (row["screen"] == F.col("screen")))
-    message = (
-        F.when(is_table, F.concat_ws("\n", caption([report]), own["line"]))
-        .when(F.col("message_type") == "section", F.concat(F.lit("Instruments priced in "), "currency"))
-        .otherwise(heading([report]))
-    )
-    laid_out = with_period_dates(edition).select("*", F.inline(outline))
-    return laid_out.select(
-        *EDITION,
-        "seq",
-        "message_type",
-        "currency",
-        "screen",
-        F.when(is_table, caption([report])).alias("caption"),
-        F.when(is_table, own["figi"]).alias("figis"),
-        message.alias("message"),
-    )
-
-
-def explain_entries(instruments: DataFrame, candles: DataFrame, reports: Sequence[Report], as_of: datetime) -> DataFrame:
-    """Every catalog entry with the step at which it drops out of its latest edition, or ``picked``."""
-    catalog = clean_catalog(instruments)
-    closes = [
-        daily_closes(catalog.where(report.covers()), candles, Period.before(report.last_due(as_of), report.days))
-        for report in reports
-    ]
-    stats = series_stats(reduce(DataFrame.unionByName, closes), min_closes=1).join(catalog, "figi")
-    stats = checkpoint(stats.select("catalog_pos", "figi", "currency", F.col("kind").alias("report"), *STATISTICS))
-    picks = places(stats.where(F.col("count") >= MIN_CLOSES), reports, by=())
-    outcome = (
-        F.when(F.col("verdict") == "duplicate", "duplicate")
-        .when(F.col("verdict") != "ok", "incomplete")
-        .when(~covered_by(reports), "out_of_scope")
-        .when(F.col("count").isNull(), "no_closes")
-        .when(F.col("count") < MIN_CLOSES, "one_close")
-        .when(F.col("n_screens") > 0, "picked")
-        .otherwise("not_picked")
-    )
-    return (
-        grade_entries(instruments)
-        .join(stats.select("catalog_pos", "count"), "catalog_pos", "left")
-        .join(picks.groupBy("catalog_pos").agg(F.count("*").alias("n_screens")), "catalog_pos", "left")
-        .select("catalog_pos", "figi", "kind", outcome.alias("outcome"), F.zeroifnull("n_screens").alias("n_screens"))
-    )
+    placed = places(stats.join(catalog, ["run_id", "report", "figi"]), reports, ["run_id"])
+    return report_rows(placed, reports, "run_id")

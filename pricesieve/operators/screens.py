@@ -119,7 +119,8 @@ def leaders_by_month(monthly: DataFrame, size: int) -> DataFrame:
     by_month = Window.partitionBy("figi").orderBy("month")
     first_day = F.to_date("month", "yyyy-MM")
     adjoining = F.add_months(F.lag(first_day).over(by_month), 1) == first_day
-    return ranked.withColumn("previous_rank", F.when(adjoining, F.lag("rank").over(by_month))).where(F.col("rank") <= size)
+    previous_rank = F.when(adjoining, F.lag("rank").over(by_month))
+    return ranked.withColumn("previous_rank", previous_rank).where(F.col("rank") <= size)
 
 
 def answer_requests(catalog: DataFrame, candles: DataFrame, requests: DataFrame) -> DataFrame:

@@ -10,7 +10,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from pricesieve.functions.prices import defined, deviation_from_sums, finite, growth_ratio
-from pricesieve.functions.times import month_label
+from pricesieve.functions.times import month_label, month_start
 from pricesieve.operators.catalog import IDENTITY
 from pricesieve.operators.growth import with_ratio
 from pricesieve.operators.history import MIN_CLOSES
@@ -32,7 +32,7 @@ def _joined_statistics() -> list[Column]:
 def month_segments(closes: DataFrame) -> DataFrame:
     """A summary per instrument and month, with the month's ``last_dt``."""
     excess = F.col("incr_rate") - 1
-    months = with_ratio(closes.withColumn("month", F.trunc("dt", "month")), "month").groupBy("figi", "month")
+    months = with_ratio(closes.withColumn("month", month_start("dt")), "month").groupBy("figi", "month")
     return months.agg(
         F.count("*").alias("n_rows"),
         F.min_by("closed", "dt").alias("first_closed"),

@@ -1,31 +1,26 @@
 """Instruments that move alike, found without comparing all pairs of a currency.
 
 An instrument's *profile* is its daily growth ratios, centred and scaled to length 1, so that the dot
-product of two profiles is their Pearson correlation. Profiles are sent to *cells*, of which a currency
-has more the more instruments it has, and are compared only within a cell. A crowded cell is cut into
-*blocks*, and a task compares two blocks at a time, so no task's input grows with the data.
+product of two profiles is their Pearson correlation. Only profiles that share a cell are compared.
 """
 
 from __future__ import annotations
 
-from collections.abc import Callable, Sequence
+from functools import partial
 
 import numpy as np
 import pandas as pd
-from pyspark.sql import Column, DataFrame, GroupedData, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from pricesieve.functions.prices import comparable, growth_aggregates
-from pricesieve.functions.vectors import close_pairs, covering_cells, hashed_cells, lowest_connected
+from pricesieve.functions.vectors import covering_cells, hashed_cells, lowest_connected
+from pricesieve.operators import tiling
 from pricesieve.operators.closes import daily_closes
 from pricesieve.operators.components import connected_components
 from pricesieve.operators.growth import with_ratio
 from pricesieve.operators.joins import join_lookup
 from pricesieve.periods import Period
-from pricesieve.scratch import checkpoint
-
-CELL_ROWS = 512
-BLOCK_ROWS = 2048
 
 # The chance to miss a pair that lies exactly at the threshold.
 MISS_RATE = 0.001
@@ -33,8 +28,6 @@ MISS_RATE = 0.001
 # A series with no more volatility than this is flat and correlates with nothing.
 _FLAT = 1e-9
 
-_CELL = ("currency", "cell")
-
 
 def movement_profiles(catalog: DataFrame, candles: DataFrame, period: Period, min_closes: int) -> DataFrame:
     """``figi, currency, total_incr, profile``, with a value per date of the period; 1 stands for no trade."""
@@ -64,29 +57,30 @@ def _unit_length(values: Column) -> Column:
 
 
 def correlated_pairs(
-    profiles: DataFrame, correlation: float, cell_rows: int = CELL_ROWS, block_rows: int = BLOCK_ROWS
+    profiles: DataFrame, correlation: float, cell_rows: int = tiling.CELL_ROWS, block_rows: int = tiling.BLOCK_ROWS
 ) -> DataFrame:
     """Pairs of one currency with at least ``correlation``. All are verified; about ``MISS_RATE`` are missed."""
 
-    def compare(key: tuple, tile: pd.DataFrame) -> pd.DataFrame:
-        currency, cell, *_ = key
-        tile, low, high, found = _compare(tile, correlation)
+    def new_pairs(tile: pd.DataFrame) -> pd.DataFrame:
+        tile = tile.sort_values("figi")
+        low, high, products = tiling.close_pairs(tile, correlation)
         # A pair may meet in several tables. Only the first reports it, so no pair needs removing later.
         cells = np.stack(tile["cells"])
-        new = np.ones(len(low), dtype=bool)
-        for earlier in cells.T[: cells[0].tolist().index(cell)]:
-            new &= earlier[low] != earlier[high]
+        table = cells[0].tolist().index(tile["cell"].iloc[0])
+        for earlier in cells.T[:table]:
+            unmet = earlier[low] != earlier[high]
+            low, high, products = low[unmet], high[unmet], products[unmet]
         figis = tile["figi"].to_numpy()
-        pairs = {"figi_a": figis[low[new]], "figi_b": figis[high[new]], "correlation": found[new]}
-        return pd.DataFrame(pairs).assign(currency=currency)
+        pairs = pd.DataFrame({"figi_a": figis[low], "figi_b": figis[high], "correlation": products.clip(max=1)})
+        return pairs.assign(currency=tile["currency"].iloc[0])
 
-    placed = _in_cells(profiles, lambda vectors, bits: hashed_cells(vectors, bits, correlation, MISS_RATE), cell_rows)
-    tiles = _tiles(_in_blocks(placed, block_rows), _all_blocks())
-    return tiles.applyInPandas(compare, "currency string, figi_a string, figi_b string, correlation double")
+    placed = tiling.in_cells(profiles, partial(hashed_cells, correlation=correlation, miss_rate=MISS_RATE), cell_rows)
+    tiles = tiling.tiles(tiling.in_blocks(placed, block_rows), tiling.all_blocks(), "cells")
+    return tiles.applyInPandas(new_pairs, "currency string, figi_a string, figi_b string, correlation double")
 
 
 def families(
-    profiles: DataFrame, correlation: float, cell_rows: int = CELL_ROWS, block_rows: int = BLOCK_ROWS
+    profiles: DataFrame, correlation: float, cell_rows: int = tiling.CELL_ROWS, block_rows: int = tiling.BLOCK_ROWS
 ) -> DataFrame:
     """Group profiles that a chain of links with at least ``correlation`` joins. No link is missed.
 
@@ -95,27 +89,25 @@ def families(
     compares the remaining blocks, except those of one clan, whose links could change nothing.
     """
 
-    def link(tile: pd.DataFrame) -> pd.DataFrame:
-        tile, low, high, _ = _compare(tile, correlation)
+    def spanning_links(tile: pd.DataFrame) -> pd.DataFrame:
+        tile = tile.sort_values("figi")
+        low, high, _ = tiling.close_pairs(tile, correlation)
         figis = tile["figi"].to_numpy()
         links = pd.DataFrame({"high": figis, "low": figis[lowest_connected(len(figis), low, high)]})
         return links[links["high"] != links["low"]]
 
     def links_between(blocks: DataFrame, partners: Column) -> DataFrame:
-        return _tiles(blocks, partners).applyInPandas(link, "high string, low string")
+        return tiling.tiles(blocks, partners).applyInPandas(spanning_links, "high string, low string")
 
-    placed = _in_cells(profiles, lambda vectors, bits: covering_cells(vectors, bits, correlation), cell_rows).drop("cells")
-    blocks = _in_blocks(placed, block_rows)
-    neighbours = F.sequence(F.greatest(F.col("block") - 1, F.lit(0)), F.least(F.col("block") + 1, F.col("cell_blocks") - 1))
-    stars = connected_components(links_between(blocks, neighbours))
+    placed = tiling.in_cells(profiles, partial(covering_cells, correlation=correlation), cell_rows)
+    blocks = tiling.in_blocks(placed, block_rows)
+    stars = connected_components(links_between(blocks, tiling.adjoining_blocks()))
 
     crowded = blocks.where(F.col("cell_blocks") > 2).select(*placed.columns)
     if not crowded.isEmpty():
-        clans = _with_family(profiles, stars).where(F.col("family_size") > block_rows)
-        regrouped = crowded.join(clans.select("figi", F.col("family").alias("clan")), "figi", "left")
-        own_blocks = F.sequence("first_block", F.col("first_block") + F.col("blocks") - 1)
-        strangers = F.when(F.col("in_clan"), F.array_except(_all_blocks(), own_blocks)).otherwise(_all_blocks())
-        stars = connected_components(stars.unionByName(links_between(_in_blocks(regrouped, block_rows), strangers)))
+        clans = _with_family(profiles, stars).where(F.col("family_size") > block_rows).select("figi", "family")
+        regrouped = tiling.in_blocks(crowded.join(clans, "figi", "left"), block_rows, F.col("family"))
+        stars = connected_components(stars.unionByName(links_between(regrouped, tiling.blocks_of_strangers())))
 
     is_best = (F.col("figi") == F.col("best")).alias("is_best")
     return _with_family(profiles, stars).select("figi", "currency", "family", "family_size", is_best)
@@ -128,56 +120,3 @@ def _with_family(profiles: DataFrame, stars: DataFrame) -> DataFrame:
     standing = F.struct(F.col("total_incr").isNull(), -comparable("total_incr"), "figi")
     summaries = members.groupBy("family").agg(F.count("*").alias("family_size"), F.min(standing)["figi"].alias("best"))
     return join_lookup(members, summaries, ["family"])
-
-
-def _in_cells(profiles: DataFrame, cells_of: Callable[[np.ndarray, int], Sequence[np.ndarray]], cell_rows: int) -> DataFrame:
-    """A row per profile and ``cell``. A currency is halved until about ``cell_rows`` profiles are left."""
-
-    @F.pandas_udf("array<bigint>")
-    def locate(profile: pd.Series, bits: pd.Series) -> pd.Series:
-        located = [
-            pd.Series(list(cells_of(np.stack(group), width)), index=group.index) for width, group in profile.groupby(bits)
-        ]
-        return pd.concat(located).sort_index()
-
-    halvings = F.greatest(F.ceil(F.log2(F.count("*") / cell_rows)), F.lit(0))
-    sized = join_lookup(profiles, profiles.groupBy("currency").agg(halvings.alias("bits")), ["currency"])
-    located = checkpoint(sized.select("currency", "figi", "profile", locate("profile", "bits").alias("cells")))
-    return located.withColumn("cell", F.explode("cells"))
-
-
-def _in_blocks(placed: DataFrame, block_rows: int) -> DataFrame:
-    """Spread each cell over ``cell_blocks`` blocks. Rows with a ``clan`` get blocks of their own."""
-    clan = F.col("clan") if "clan" in placed.columns else F.lit(None).cast("string")
-    rows = placed.withColumns({"in_clan": clan.isNotNull(), "clan": F.coalesce(clan, F.lit(""))})
-    keys = [*_CELL, "in_clan", "clan"]
-    cell = Window.partitionBy(*_CELL)
-    layout = (
-        rows.groupBy(*keys)
-        .agg(F.ceil(F.count("*") / block_rows).alias("blocks"))
-        .withColumn("first_block", F.sum("blocks").over(cell.orderBy("in_clan", "clan")) - F.col("blocks"))
-        .withColumn("cell_blocks", F.sum("blocks").over(cell))
-    )
-    return join_lookup(rows, layout, keys).withColumn("block", F.col("first_block") + F.pmod(F.xxhash64("figi"), "blocks"))
-
-
-def _all_blocks() -> Column:
-    return F.sequence(F.lit(0), F.col("cell_blocks") - 1)
-
-
-def _tiles(blocks: DataFrame, partners: Column) -> GroupedData:
-    """Group each block with each of its ``partners``, which may include itself."""
-    paired = blocks.withColumn("partner", F.explode(partners)).withColumns(
-        {"low_block": F.least("block", "partner"), "high_block": F.greatest("block", "partner")}
-    )
-    layout_columns = ("partner", "in_clan", "clan", "blocks", "first_block", "cell_blocks")
-    return paired.drop(*layout_columns).groupBy(*_CELL, "low_block", "high_block")
-
-
-def _compare(tile: pd.DataFrame, correlation: float) -> tuple[pd.DataFrame, np.ndarray, np.ndarray, np.ndarray]:
-    """A tile in figi order, and the close pairs within its one block or between its two."""
-    tile = tile.sort_values("figi")
-    first = np.flatnonzero(tile["block"] == tile["low_block"])
-    one_block = tile["low_block"].iloc[0] == tile["high_block"].iloc[0]
-    second = first if one_block else np.flatnonzero(tile["block"] == tile["high_block"])
-    return tile, *close_pairs(np.stack(tile["profile"]), first, second, correlation)

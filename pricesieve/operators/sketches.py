@@ -7,7 +7,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from pricesieve.functions.times import floor_div, month_label
+from pricesieve.functions.times import floor_div, month_label, month_start
 from pricesieve.operators.growth import MARKET
 
 # 2^14 registers give a standard error of 0.8% in 8 kB.
@@ -23,9 +23,10 @@ def active_instruments(delivered: DataFrame, spans: Sequence[int]) -> DataFrame:
     Each day is sketched once. The sketches are grouped into blocks as long as the longest span, and
     a block also gets those of the block before, which is all that its windows can reach.
     """
-    daily = delivered.groupBy("dt").agg(F.count("*").alias("n_rows"), F.hll_sketch_agg(F.xxhash64("figi"), _SKETCH_BITS).alias("figis"))
-    own_block = floor_div(F.unix_date("dt"), max(spans))
-    blocks = daily.withColumn("block", F.explode(F.array(own_block, own_block + 1))).withColumn("day", F.unix_date("dt"))
+    figis = F.hll_sketch_agg(F.xxhash64("figi"), _SKETCH_BITS).alias("figis")
+    daily = delivered.groupBy("dt").agg(F.count("*").alias("n_rows"), figis).withColumn("day", F.unix_date("dt"))
+    own_block = floor_div(F.col("day"), max(spans))
+    blocks = daily.withColumn("block", F.explode(F.array(own_block, own_block + 1)))
     by_day = Window.partitionBy("block").orderBy("day")
     estimates = {
         f"active_{days}d": F.hll_sketch_estimate(F.hll_union_agg("figis").over(by_day.rangeBetween(1 - days, 0)))
@@ -37,7 +38,7 @@ def active_instruments(delivered: DataFrame, spans: Sequence[int]) -> DataFrame:
 def move_quantiles(moves: DataFrame, percents: Sequence[int]) -> DataFrame:
     """Per market and month, the number of moves and their estimated percentiles, as ``p05`` and so on."""
     quantiles = F.percentile_approx("move", [percent / 100 for percent in percents], _QUANTILE_ACCURACY)
-    monthly = moves.groupBy(F.trunc("dt", "month").alias("month"), *MARKET).agg(
+    monthly = moves.groupBy(month_start("dt").alias("month"), *MARKET).agg(
         F.count("*").alias("n_moves"), quantiles.alias("quantiles")
     )
     columns = [F.col("quantiles")[index].alias(f"p{percent:02d}") for index, percent in enumerate(percents)]

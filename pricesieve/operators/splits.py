@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from datetime import date
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from pricesieve.operators.history import position, whole_series
@@ -33,14 +33,15 @@ def model_columns(history: DataFrame) -> DataFrame:
 
 
 def with_calendar_dates(split: DataFrame) -> DataFrame:
-    """Add ``forecast_ds``: a train row's own date, and for the n-th test row the n-th day after training."""
-    last_train = F.max(F.when(F.col("split") == "train", F.struct("dt", "position"))).over(whole_series())
+    """Add ``forecast_ds``: a train row's own ``ds``, and for the n-th test row the n-th day after training."""
+    is_train = F.col("split") == "train"
+    last_train = F.max(F.when(is_train, F.struct("ds", "position"))).over(Window.partitionBy("figi"))
     days_ahead = (F.col("position") - F.col("last_train.position")).cast("int")
-    forecast_ds = F.when(F.col("split") == "train", F.col("dt")).otherwise(F.date_add("last_train.dt", days_ahead))
+    forecast_ds = F.when(is_train, F.col("ds")).otherwise(F.date_add("last_train.ds", days_ahead))
     return split.withColumn("last_train", last_train).withColumn("forecast_ds", forecast_ds).drop("last_train")
 
 
 def dates_to_predict(split: DataFrame) -> DataFrame:
     """``figi, ds, is_future, position``: the train dates, then a calendar day for each test row."""
-    dated = with_calendar_dates(split).where(F.col("forecast_ds").isNotNull())
-    return dated.select("figi", F.col("forecast_ds").alias("ds"), (F.col("split") == "test").alias("is_future"), "position")
+    dated = with_calendar_dates(split).withColumns({"ds": F.col("forecast_ds"), "is_future": F.col("split") == "test"})
+    return dated.where(F.col("ds").isNotNull()).select("figi", "ds", "is_future", "position")

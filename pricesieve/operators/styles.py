@@ -18,6 +18,7 @@ from pricesieve.operators.ordering import accumulate_before
 from pricesieve.scratch import checkpoint
 
 _AXES = {"risk": "std_incr_rate", "growth": "total_incr"}
+_CENTRE_SCHEMA = "kind string, cluster bigint, risk double, growth double"
 _GRID_LINES = 96
 
 # How far a centre may lie from the mean of its members, on either axis.
@@ -56,13 +57,15 @@ def cluster_styles(stats: DataFrame, clusters: int, grid_lines: int = _GRID_LINE
     def centres_of_grid(cells: pd.DataFrame) -> pd.DataFrame:
         cells = cells.sort_values(["risk_cell", "growth_cell"])
         found = weighted_kmeans(cells[["risk", "growth"]].to_numpy(), cells["weight"].to_numpy(float), clusters)
-        return pd.DataFrame(found, columns=["risk", "growth"]).assign(kind=cells["kind"].iloc[0], cluster=range(len(found)))
+        numbered = pd.DataFrame(found, columns=list(_AXES)).reset_index(names="cluster")
+        return numbered.assign(kind=cells["kind"].iloc[0])
 
     points = checkpoint(standings(stats, grid_lines))
     # Decimal sums do not depend on the order of the rows, so the same input gives the same centres.
     means = [F.avg(F.col(axis).cast("decimal(14, 13)")).cast("double").alias(axis) for axis in _AXES]
     grid = points.groupBy("kind", "risk_cell", "growth_cell").agg(*means, F.count("*").alias("weight"))
-    centres = checkpoint(grid.groupBy("kind").applyInPandas(centres_of_grid, "kind string, cluster bigint, risk double, growth double"))
+    centres = checkpoint(grid.groupBy("kind").applyInPandas(centres_of_grid, _CENTRE_SCHEMA))
+    # Each pass is a step of Lloyd's algorithm, which always settles. The first nearly always confirms the grid.
     while True:
         assigned = _assign(points, centres)
         centres = checkpoint(assigned.groupBy("kind", "cluster", "center_risk", "center_growth").agg(*means))

@@ -5,9 +5,10 @@ from __future__ import annotations
 from collections.abc import Sequence
 from dataclasses import replace
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from pricesieve.functions.literals import each_of
 from pricesieve.functions.prices import finite
 from pricesieve.functions.times import MICROS_PER_DAY, date_of_micros
 from pricesieve.operators.closes import latest_load
@@ -70,7 +71,9 @@ def _past_and_ahead(
     if horizon_days < 1 or any(horizon_days % report.every_days for report in reports):
         raise ValueError("the horizon must be a whole number of intervals between editions")
     clock = latest_load(candles)
-    variants = {(report.kind, days): replace(report, days=days) for report in reports for days in (report.days, horizon_days)}
+    variants = {
+        (report.kind, days): replace(report, days=days) for report in reports for days in (report.days, horizon_days)
+    }
     stats = checkpoint(final_stats(catalog, candles, list(variants.values()), Period(end=clock)))
     horizon = horizon_days * MICROS_PER_DAY
     ahead = stats.where(F.col("days") == horizon_days).select(
@@ -108,20 +111,16 @@ def sweep_settings(
 
     A smaller list is the head of a larger one, so each stage is ranked once, at its largest size.
     """
-
-    def each(sizes: Sequence[int]) -> Column:
-        return F.explode(F.lit(sorted(set(sizes))).cast("array<bigint>"))
-
     past, ahead = _past_and_ahead(catalog, candles, [replace(report, days=days) for days in lookbacks], horizon_days)
     edition = ["end", "days", "currency"]
     shortlists = (
         volatility_shortlists(past.where(F.col("days").isin(*lookbacks)), max(top_stds), edition)
-        .withColumn("top_std", each(top_stds))
+        .withColumn("top_std", each_of(top_stds))
         .where(F.col("std_rank") <= F.col("top_std"))
     )
     picks = (
         extremes(shortlists, "total_incr", {"best": False}, max(top_incrs), [*edition, "std_side", "top_std"])
-        .withColumn("top_incr", each(top_incrs))
+        .withColumn("top_incr", each_of(top_incrs))
         .where(F.col("rank") <= F.col("top_incr"))
     )
     # A group holds at most top_incr picks per edition, few enough for the built-in median.

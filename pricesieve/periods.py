@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 from dataclasses import dataclass
-from datetime import UTC, datetime, timedelta
+from datetime import UTC, date, datetime, timedelta
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -16,6 +16,11 @@ def as_utc(instant: datetime) -> datetime:
     return instant.astimezone(UTC) if instant.tzinfo else instant.replace(tzinfo=UTC)
 
 
+def midnight(day: date) -> datetime:
+    """The instant at which a UTC date begins."""
+    return datetime(day.year, day.month, day.day, tzinfo=UTC)
+
+
 def to_micros(instant: datetime) -> int:
     """Microseconds since the epoch."""
     return (as_utc(instant) - EPOCH) // timedelta(microseconds=1)

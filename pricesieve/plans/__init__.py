@@ -5,3 +5,17 @@ Periods, sizes and thresholds are keyword arguments. A job that keeps tables wri
 
 Beside a module ``x``, ``x_sql`` states the same results in plain DuckDB SQL, for the tests to compare with.
 """
+
+__all__ = [
+    "history",
+    "statistics",
+    "screens",
+    "reports",
+    "track_record",
+    "ingestion",
+    "quality",
+    "peers",
+    "forecasts",
+    "streams",
+    "stages",
+]

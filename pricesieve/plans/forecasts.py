@@ -11,18 +11,26 @@ from datetime import date, datetime
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from pricesieve.operators.evaluation import backtest, cross_validate, held_out_errors, tune_flexibility
+from pricesieve.operators.closes import daily_closes
+from pricesieve.operators.evaluation import (
+    backtest,
+    cross_validate,
+    errors_by_horizon,
+    held_out_errors,
+    tune_flexibility,
+)
 from pricesieve.operators.forecasting import (
     FLEXIBILITY,
     coefficients,
     evaluate,
+    expected_growth,
     fit_models,
     gather_points,
     is_fitted,
     predict,
     turning_points,
 )
-from pricesieve.operators.history import build_history, position
+from pricesieve.operators.history import position
 from pricesieve.operators.screens import rank_all
 from pricesieve.operators.splits import dates_to_predict, model_columns, split_history, with_calendar_dates
 from pricesieve.operators.trends import least_absolute_lines, least_squares_lines
@@ -36,6 +44,10 @@ from pricesieve.stores.models import ModelStore, TrainedModels
 QUARTER_ENDS = (date(2020, 10, 31), date(2021, 1, 31), date(2021, 4, 30), date(2021, 7, 31))
 
 
+def _series(spark: SparkSession, data_dir: str, period: Period, kind: str | None = "stock") -> DataFrame:
+    return model_columns(daily_closes(*load_market(spark, data_dir, kind), period))
+
+
 def split_by_date(
     spark: SparkSession,
     data_dir: str,
@@ -52,24 +64,32 @@ def split_by_date(
     return split.select("figi", "dt", "closed", "split", position("split").alias("position"))
 
 
-def split_by_share(spark: SparkSession, data_dir: str, *, test_share: float = TEST_SHARE, period: Period = FOUR_YEARS) -> DataFrame:
+def split_by_share(
+    spark: SparkSession, data_dir: str, *, test_share: float = TEST_SHARE, period: Period = FOUR_YEARS
+) -> DataFrame:
     """Hold out the latest share of each stock's rows, in the columns that the forecaster takes."""
-    return model_columns(load_split(spark, data_dir, period, test_share)).select("figi", "ds", "y", "split", "position")
+    return load_split(spark, data_dir, period, test_share).select("figi", "ds", "y", "split", "position")
 
 
-def future_frame(spark: SparkSession, data_dir: str, *, test_share: float = TEST_SHARE, period: Period = FOUR_YEARS) -> DataFrame:
+def future_frame(
+    spark: SparkSession, data_dir: str, *, test_share: float = TEST_SHARE, period: Period = FOUR_YEARS
+) -> DataFrame:
     """List the dates to predict: each stock's train dates, then as many calendar days as it has test rows."""
     return dates_to_predict(load_split(spark, data_dir, period, test_share))
 
 
-def linear_trend(spark: SparkSession, data_dir: str, *, test_share: float = TEST_SHARE, period: Period = FOUR_YEARS) -> DataFrame:
+def linear_trend(
+    spark: SparkSession, data_dir: str, *, test_share: float = TEST_SHARE, period: Period = FOUR_YEARS
+) -> DataFrame:
     """Fit each stock's train closes the least-squares line, the baseline that a forecast has to beat."""
-    return least_squares_lines(model_columns(load_split(spark, data_dir, period, test_share)))
+    return least_squares_lines(load_split(spark, data_dir, period, test_share))
 
 
-def robust_trend(spark: SparkSession, data_dir: str, *, period: Period = FOUR_YEARS, kind: str | None = None) -> DataFrame:
+def robust_trend(
+    spark: SparkSession, data_dir: str, *, period: Period = FOUR_YEARS, kind: str | None = None
+) -> DataFrame:
     """Fit each instrument the line of least absolute deviation, which a few bad prints cannot bend."""
-    return least_absolute_lines(model_columns(load_history(spark, data_dir, period, kind)))
+    return least_absolute_lines(_series(spark, data_dir, period, kind))
 
 
 def forecast_fit(
@@ -85,8 +105,9 @@ def forecast_fit(
 
     A stock with fewer than two closes to learn from is ``too_short`` and does not fail the job.
     """
-    split = model_columns(load_split(spark, data_dir, period, test_share))
-    return TrainedModels(spark, output_folder(spark, output)).fit(split, flexibility).select(
+    split = load_split(spark, data_dir, period, test_share)
+    models = TrainedModels(spark, output_folder(spark, output)).fit(split, flexibility)
+    return models.select(
         "figi",
         F.when(is_fitted(), "ok").otherwise("too_short").alias("status"),
         "n_train",
@@ -99,43 +120,66 @@ def forecast_fit(
 
 
 def forecast_predict(
-    spark: SparkSession, data_dir: str, *, test_share: float = TEST_SHARE, period: Period = FOUR_YEARS, output: str | None = None
+    spark: SparkSession,
+    data_dir: str,
+    *,
+    test_share: float = TEST_SHARE,
+    period: Period = FOUR_YEARS,
+    output: str | None = None,
 ) -> DataFrame:
     """Predict the dates of ``future_frame`` from the saved models, with trend, season and an 80% band.
 
     Models are fitted only if ``<output>/models`` does not hold them yet.
     """
     split = load_split(spark, data_dir, period, test_share)
-    models = TrainedModels(spark, output_folder(spark, output)).read_or_fit(model_columns(split))
+    models = TrainedModels(spark, output_folder(spark, output)).read_or_fit(split)
     predicted = predict(dates_to_predict(split), models)
     return predicted.select("figi", "ds", "is_future", "yhat", "trend", "yearly", "yhat_lower", "yhat_upper")
 
 
 def forecast_vs_actual(
-    spark: SparkSession, data_dir: str, *, test_share: float = TEST_SHARE, period: Period = FOUR_YEARS, output: str | None = None
+    spark: SparkSession,
+    data_dir: str,
+    *,
+    test_share: float = TEST_SHARE,
+    period: Period = FOUR_YEARS,
+    output: str | None = None,
 ) -> DataFrame:
     """Line up real closes and the values of ``forecast_predict`` by position, as a chart of both draws them.
 
     On the test rows the forecast moves by calendar days and the closes by trading days; both dates are given.
     """
     split = load_split(spark, data_dir, period, test_share)
-    models = TrainedModels(spark, output_folder(spark, output)).read_or_fit(model_columns(split))
-    return predict(with_calendar_dates(split), models, "forecast_ds").select(
-        "figi", "position", "split", F.col("dt").alias("actual_ds"), F.col("closed").alias("y"), "forecast_ds", "yhat"
-    )
+    models = TrainedModels(spark, output_folder(spark, output)).read_or_fit(split)
+    paired = predict(with_calendar_dates(split), models, "forecast_ds").withColumnRenamed("ds", "actual_ds")
+    return paired.select("figi", "position", "split", "actual_ds", "y", "forecast_ds", "yhat")
 
 
 def forecast_backtest(
-    spark: SparkSession, data_dir: str, *, test_share: float = TEST_SHARE, period: Period = FOUR_YEARS, output: str | None = None
+    spark: SparkSession,
+    data_dir: str,
+    *,
+    test_share: float = TEST_SHARE,
+    period: Period = FOUR_YEARS,
+    output: str | None = None,
 ) -> DataFrame:
     """Set each stock's model beside its real closes, date by date, in ``<output>/backtest``."""
-    compared = backtest(model_columns(load_split(spark, data_dir, period, test_share)))
-    return replace_table(compared.select("figi", "ds", "split", "y", "yhat"), f"{output_folder(spark, output)}/backtest")
+    compared = backtest(load_split(spark, data_dir, period, test_share)).select("figi", "ds", "split", "y", "yhat")
+    return replace_table(compared, f"{output_folder(spark, output)}/backtest")
 
 
-def forecast_errors(spark: SparkSession, data_dir: str, *, test_share: float = TEST_SHARE, period: Period = FOUR_YEARS) -> DataFrame:
+def forecast_errors(
+    spark: SparkSession, data_dir: str, *, test_share: float = TEST_SHARE, period: Period = FOUR_YEARS
+) -> DataFrame:
     """Score each stock's forecast on its held-out closes, and say if it beats repeating the last close."""
-    return held_out_errors(backtest(model_columns(load_split(spark, data_dir, period, test_share))))
+    return held_out_errors(backtest(load_split(spark, data_dir, period, test_share)))
+
+
+def forecast_horizon_errors(
+    spark: SparkSession, data_dir: str, *, test_share: float = TEST_SHARE, period: Period = FOUR_YEARS
+) -> DataFrame:
+    """Show how far ahead the forecasts can be trusted: week by week, their error and how often the band holds."""
+    return errors_by_horizon(backtest(load_split(spark, data_dir, period, test_share)))
 
 
 def forecast_cross_validation(
@@ -148,7 +192,7 @@ def forecast_cross_validation(
     period: Period = FOUR_YEARS,
 ) -> DataFrame:
     """Fit anew at several past dates and score the days after each, so that no single split decides."""
-    return cross_validate(model_columns(load_history(spark, data_dir, period, "stock")), cutoffs, horizon_days, min_train)
+    return cross_validate(_series(spark, data_dir, period), cutoffs, horizon_days, min_train)
 
 
 def forecast_tuning(
@@ -162,11 +206,16 @@ def forecast_tuning(
     period: Period = FOUR_YEARS,
 ) -> DataFrame:
     """Choose how freely each stock's trend may bend, on its latest train closes; the test rows stay unseen."""
-    return tune_flexibility(model_columns(load_split(spark, data_dir, period, test_share)), levels, valid_share, min_train)
+    return tune_flexibility(load_split(spark, data_dir, period, test_share), levels, valid_share, min_train)
 
 
 def forecast_refresh(
-    spark: SparkSession, data_dir: str, *, new_since: datetime = ANALYSIS_DAY, period: Period = FOUR_YEARS, output: str | None = None
+    spark: SparkSession,
+    data_dir: str,
+    *,
+    new_since: datetime = ANALYSIS_DAY,
+    period: Period = FOUR_YEARS,
+    output: str | None = None,
 ) -> DataFrame:
     """Refit only the stocks whose closes changed, in ``<output>/current_models``, and predict the next day.
 
@@ -174,10 +223,10 @@ def forecast_refresh(
     """
     catalog, candles = load_market(spark, data_dir, "stock")
     store = ModelStore(spark, output_folder(spark, output))
-    if store.table.is_new():
+    if not store.table.is_built():
         earlier = candles.where(Period(end=new_since).holds("loaded_at"))
-        store.refresh(model_columns(build_history(catalog, earlier, period)))
-    actions = store.refresh(model_columns(build_history(catalog, candles, period)))
+        store.refresh(model_columns(daily_closes(catalog, earlier, period)))
+    actions = store.refresh(model_columns(daily_closes(catalog, candles, period)))
     return evaluate(store.table.read().join(actions, "figi"), F.date_add("last_ds", 1)).select(
         "figi", "action", F.col("n_train").alias("n_points"), "last_ds", "train_rmse", F.col("yhat").alias("next_yhat")
     )
@@ -194,17 +243,11 @@ def forecast_screen(
 ) -> DataFrame:
     """Rank the stocks that still trade, per currency, by the growth their model expects until ``target``."""
     catalog, candles = load_market(spark, data_dir, "stock")
-    last = F.try_element_at("points", F.lit(-1))
-    series = gather_points(model_columns(build_history(catalog, candles, period))).where(
-        (F.size("points") >= min_closes) & (last["y"] > 0) & (last["day"] >= F.unix_date(F.lit(traded_since)))
-    )
-    outlook = (
-        evaluate(fit_models(series.withColumn("last_closed", last["y"])).where(is_fitted()), F.lit(target))
-        .join(catalog, "figi")
-        .select("figi", "currency", "last_ds", "last_closed", "yhat", (F.col("yhat") / F.col("last_closed")).alias("expected_incr"))
-    )
+    outlook = expected_growth(model_columns(daily_closes(catalog, candles, period)), target, traded_since, min_closes)
     # Ranking samples its input before sorting it, which must not fit every model twice.
-    return rank_all(checkpoint(outlook), ["currency"], "expected_incr").select(*outlook.columns, "rank")
+    fitted = checkpoint(outlook.join(catalog.select("figi", "currency"), "figi"))
+    ranked = rank_all(fitted, ["currency"], "expected_incr")
+    return ranked.select("figi", "currency", "last_ds", "last_closed", "yhat", "expected_incr", "rank")
 
 
 def trend_changepoints(
@@ -214,6 +257,6 @@ def trend_changepoints(
 
     The model is fitted to all closes of the period. ``reverses`` marks a turn from rising to falling or back.
     """
-    series = gather_points(model_columns(load_history(spark, data_dir, period, "stock")))
+    series = gather_points(_series(spark, data_dir, period))
     turns = turning_points(fit_models(series, flexibility))
     return turns.withColumn("reverses", F.signum("slope_before") * F.signum("slope_after") < 0)

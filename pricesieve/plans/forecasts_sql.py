@@ -26,7 +26,8 @@ FROM (
     SELECT figi, last_ds + unnest(range(1, n_test + 1))::INTEGER, true FROM ends)"""
 
 _DENOISED = ", ".join(
-    f"if(abs({name}) < 1e-7 * largest, 0, {name}) AS {name}" for name in ("intercept", "slope", "train_rmse", "test_rmse")
+    f"if(abs({name}) < 1e-7 * largest, 0, {name}) AS {name}"
+    for name in ("intercept", "slope", "train_rmse", "test_rmse")
 )
 
 LINEAR_TREND = f"""

@@ -20,7 +20,12 @@ from pricesieve.sources.tables import Inputs
 
 
 def price_history(
-    spark: SparkSession, data_dir: str, *, period: Period = FOUR_YEARS, kind: str | None = None, output: str | None = None
+    spark: SparkSession,
+    data_dir: str,
+    *,
+    period: Period = FOUR_YEARS,
+    kind: str | None = None,
+    output: str | None = None,
 ) -> DataFrame:
     """Write the table that all analysis starts from: one close per instrument and trading day.
 
@@ -32,7 +37,12 @@ def price_history(
 
 
 def history_csv_export(
-    spark: SparkSession, data_dir: str, *, period: Period = FOUR_YEARS, kind: str | None = None, output: str | None = None
+    spark: SparkSession,
+    data_dir: str,
+    *,
+    period: Period = FOUR_YEARS,
+    kind: str | None = None,
+    output: str | None = None,
 ) -> DataFrame:
     """Export the history to ``<output>/history_csv`` for other tools, and return what the files hold."""
     folder = f"{output_folder(spark, output)}/history_csv"
@@ -54,7 +64,8 @@ def limit_universe(
     """Give the history of just the head of a list, for a quick trial. Unusable entries take up places too."""
     inputs = Inputs(spark, data_dir)
     catalog = clean_catalog(head_of_list(inputs.instruments, kind, entries))
-    return build_history(catalog, inputs.candles, period).select("catalog_pos", "figi", "name", "currency", "dt", "closed")
+    history = build_history(catalog, inputs.candles, period)
+    return history.select("catalog_pos", "figi", "name", "currency", "dt", "closed")
 
 
 def sort_history(spark: SparkSession, data_dir: str, *, period: Period = FOUR_YEARS) -> DataFrame:
@@ -68,7 +79,9 @@ def tail_rows(spark: SparkSession, data_dir: str, *, rows: int = 5, period: Peri
     return last_rows(load_history(spark, data_dir, period), rows).select("figi", "dt", "closed", "from_end")
 
 
-def history_coverage(spark: SparkSession, data_dir: str, *, kind: str = "stock", period: Period = FOUR_YEARS) -> DataFrame:
+def history_coverage(
+    spark: SparkSession, data_dir: str, *, kind: str = "stock", period: Period = FOUR_YEARS
+) -> DataFrame:
     """Count each instrument's dates and closes, shortest history first, to see which can be forecast."""
     return coverage(load_history(spark, data_dir, period, kind))
 

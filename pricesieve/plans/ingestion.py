@@ -39,8 +39,7 @@ def instrument_chunks(
     spark: SparkSession, data_dir: str, *, period: Period = FOUR_YEARS, batch_size: int = REQUESTS_PER_BATCH
 ) -> DataFrame:
     """Plan the load of a period for the whole catalog, in batches that respect the broker's rate limit."""
-    requests = plan_requests(Inputs(spark, data_dir).instruments, period, batch_size)
-    return requests.select("kind", "catalog_pos", "figi", "chunk_no", "chunk_from", "chunk_to", "request_no", "batch_no")
+    return plan_requests(Inputs(spark, data_dir).instruments, period, batch_size)
 
 
 def refetch_plan(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -86,13 +85,15 @@ def catalog_upsert(
     new_since: datetime = datetime(2021, 10, 25, tzinfo=UTC),
     output: str | None = None,
 ) -> DataFrame:
-    """Merge the snapshots before ``new_since``, and then the later ones, into ``<output>/catalog``.
+    """Merge the snapshots fetched from ``new_since`` on into ``<output>/catalog``, and return it.
 
+    If there is no such table yet, it is first built from the earlier snapshots.
     An instrument that vanishes from the list keeps its row and stops being ``listed``.
     """
     pages = Inputs(spark, data_dir).read("catalog_pages")
     store = CatalogStore(spark, output_folder(spark, output))
-    store.absorb(pages.where(Period(end=new_since).holds("fetched_at")))
+    if not store.is_built():
+        store.absorb(pages.where(Period(end=new_since).holds("fetched_at")))
     store.absorb(pages.where(Period(start=new_since).holds("fetched_at")))
     return store.read()
 
@@ -110,12 +111,14 @@ def close_store_upsert(
     new_since: datetime = datetime(2021, 10, 1, tzinfo=UTC),
     output: str | None = None,
 ) -> DataFrame:
-    """Merge the candles loaded before ``new_since``, and then the later ones, into ``<output>/closes``.
+    """Merge the candles loaded from ``new_since`` on into ``<output>/closes``, late and corrected ones included.
 
-    Returns the store, with what the later load did to each row.
+    If there is no store yet, it is first built from the earlier candles. Returns the store, with the
+    ``action`` that the new load had on each row.
     """
     candles = Inputs(spark, data_dir).candles
     store = CloseStore(spark, output_folder(spark, output))
-    store.absorb(candles.where(Period(end=new_since).holds("loaded_at")), load=0)
+    if not store.table.is_built():
+        store.absorb(candles.where(Period(end=new_since).holds("loaded_at")), load=0)
     store.absorb(candles.where(Period(start=new_since).holds("loaded_at")), load=to_micros(new_since))
     return store.effect_of(to_micros(new_since))

@@ -50,22 +50,27 @@ QUALIFY row_number() OVER (PARTITION BY figi ORDER BY fetched_at DESC, page_id,
 
 CATALOG_CHANGES = f"""
 WITH {PAGE_ENTRIES},
-sightings AS (SELECT * FROM entries QUALIFY row_number() OVER (PARTITION BY figi, fetched_at ORDER BY page_id, pos) = 1),
+sightings AS (
+    SELECT * FROM entries QUALIFY row_number() OVER (PARTITION BY figi, fetched_at ORDER BY page_id, pos) = 1),
 changes AS (
     SELECT * FROM sightings
-    QUALIFY lag([name, currency, kind]) OVER (PARTITION BY figi ORDER BY fetched_at) IS DISTINCT FROM [name, currency, kind]),
+    QUALIFY lag([name, currency, kind]) OVER (PARTITION BY figi ORDER BY fetched_at)
+        IS DISTINCT FROM [name, currency, kind]),
 versions AS (
     SELECT figi, row_number() OVER w AS version, name, currency, kind,
         fetched_at AS valid_from, lead(fetched_at) OVER w AS valid_to
     FROM changes
     WINDOW w AS (PARTITION BY figi ORDER BY fetched_at))
 SELECT v.*, count(*) AS n_sightings
-FROM versions v JOIN sightings s ON s.figi = v.figi AND fetched_at >= valid_from AND (fetched_at < valid_to) IS NOT FALSE
+FROM versions v
+JOIN sightings s ON s.figi = v.figi AND fetched_at >= valid_from AND (fetched_at < valid_to) IS NOT FALSE
 GROUP BY ALL"""
 
 CLOSE_STORE_UPSERT = f"""
 WITH {FEED}
 SELECT b.*,
-    CASE WHEN a.figi IS NULL THEN 'inserted' WHEN b.loaded_at >= TIMESTAMP '2021-10-01' THEN 'updated' ELSE 'kept' END AS action
+    CASE WHEN a.figi IS NULL THEN 'inserted'
+         WHEN b.loaded_at >= TIMESTAMP '2021-10-01' THEN 'updated'
+         ELSE 'kept' END AS action
 FROM ({winners("feed")}) b
 LEFT JOIN ({winners("feed WHERE loaded_at < TIMESTAMP '2021-10-01'")}) a ON a.figi = b.figi AND a.dt = b.dt"""

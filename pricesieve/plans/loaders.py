@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pricesieve.operators.catalog import clean_catalog
 from pricesieve.operators.closes import daily_closes
 from pricesieve.operators.history import build_history, without_short_series
-from pricesieve.operators.splits import split_history
+from pricesieve.operators.splits import model_columns, split_history
 from pricesieve.periods import Period
 from pricesieve.sources.tables import Inputs
 
@@ -24,6 +24,6 @@ def load_history(spark: SparkSession, data_dir: str, period: Period, kind: str |
 
 
 def load_split(spark: SparkSession, data_dir: str, period: Period, test_share: float) -> DataFrame:
-    """The stocks' closes, with the latest share of each held out."""
+    """The stocks' closes in the forecaster's columns, with the latest share of each held out."""
     closes = without_short_series(daily_closes(*load_market(spark, data_dir, "stock"), period))
-    return split_history(closes, test_share=test_share)
+    return model_columns(split_history(closes, test_share=test_share))

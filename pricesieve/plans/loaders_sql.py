@@ -22,7 +22,8 @@ def finite(value: str) -> str:
 def within(period: Period, column: str = "time") -> str:
     """A test that a timestamp lies in a period."""
     bounds = [(">=", period.start), ("<", period.end)]
-    return " AND ".join(f"{column} {sign} TIMESTAMP '{bound:%Y-%m-%d %H:%M:%S}'" for sign, bound in bounds if bound) or "true"
+    tests = [f"{column} {sign} TIMESTAMP '{bound:%Y-%m-%d %H:%M:%S}'" for sign, bound in bounds if bound]
+    return " AND ".join(tests) or "true"
 
 
 def rank(statistic: str, direction: str, by: str) -> str:
@@ -44,7 +45,8 @@ CATALOG = catalog()
 
 FEED = f"""
 feed AS (
-    SELECT figi, {utc("time")}::DATE AS dt, {utc("time")} AS time, {utc("loaded_at")} AS loaded_at, {finite("c")} AS closed
+    SELECT figi, {utc("time")}::DATE AS dt, {utc("time")} AS time, {utc("loaded_at")} AS loaded_at,
+        {finite("c")} AS closed
     FROM candles
     WHERE resolution = 'day')"""
 
@@ -55,7 +57,8 @@ def winners(source: str, series: str = "figi") -> str:
     """A query for the winning delivery per series and date."""
     return f"""
     SELECT * FROM {source}
-    QUALIFY row_number() OVER (PARTITION BY {series}, dt ORDER BY time DESC, loaded_at DESC, closed DESC NULLS LAST) = 1"""
+    QUALIFY row_number() OVER (
+        PARTITION BY {series}, dt ORDER BY time DESC, loaded_at DESC, closed DESC NULLS LAST) = 1"""
 
 
 def history(period: Period, condition: str = "true", source: str = "instruments") -> str:
@@ -108,7 +111,8 @@ def stats_per_period(periods: str, labels: str, condition: str = "true") -> str:
 def screen(source: str, by: str, name: str, top_incr: int | str, top_std: int | str | None = None) -> str:
     """A query for the ``calm``, ``volatile`` or ``growth`` screen of each group."""
     if top_std:
-        source = f"(SELECT * FROM {source} QUALIFY {rank('std_incr_rate', 'ASC' if name == 'calm' else 'DESC', by)} <= {top_std})"
+        std_rank = rank("std_incr_rate", "ASC" if name == "calm" else "DESC", by)
+        source = f"(SELECT * FROM {source} QUALIFY {std_rank} <= {top_std})"
     return f"""
     SELECT *, '{name}' AS screen, {rank("total_incr", "DESC", by)} AS rank FROM {source} QUALIFY rank <= {top_incr}"""
 
@@ -171,5 +175,6 @@ def split(period: Period) -> str:
 split_rows AS (
     SELECT figi, dt AS ds, closed AS y, CASE WHEN position < n - n // 5 THEN 'train' ELSE 'test' END AS split, position
     FROM (
-        SELECT *, row_number() OVER (PARTITION BY figi ORDER BY dt) - 1 AS position, count(*) OVER (PARTITION BY figi) AS n
+        SELECT *, row_number() OVER (PARTITION BY figi ORDER BY dt) - 1 AS position,
+            count(*) OVER (PARTITION BY figi) AS n
         FROM history))"""

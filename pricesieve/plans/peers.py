@@ -37,6 +37,8 @@ def fund_families(
     return families(_fund_profiles(spark, data_dir, period, min_closes), correlation)
 
 
-def risk_return_clusters(spark: SparkSession, data_dir: str, *, clusters: int = 6, period: Period = SIXTY_DAYS) -> DataFrame:
+def risk_return_clusters(
+    spark: SparkSession, data_dir: str, *, clusters: int = 6, period: Period = SIXTY_DAYS
+) -> DataFrame:
     """Sort each kind's instruments into styles by where they stand in volatility and in growth."""
     return cluster_styles(period_stats(spark, data_dir, period=period), clusters)

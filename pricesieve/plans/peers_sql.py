@@ -25,7 +25,8 @@ reached(figi, relative) AS (
     SELECT figi, figi_b FROM reached JOIN links ON figi_a = relative)
 SELECT figi, currency, family, family_size,
     row_number() OVER (PARTITION BY family ORDER BY round(total_incr, 9) DESC, figi) = 1 AS is_best
-FROM candidates JOIN (SELECT figi, min(relative) AS family, count(*) AS family_size FROM reached GROUP BY figi) USING (figi)"""
+FROM candidates
+JOIN (SELECT figi, min(relative) AS family, count(*) AS family_size FROM reached GROUP BY figi) USING (figi)"""
 
 STANDINGS = f"""
 WITH {period_stats(SIXTY_DAYS)}

@@ -17,16 +17,22 @@ from pricesieve.operators.quality import (
     gaps,
     grade_candles,
     jumps,
+    stats_without_jumps,
     verdict_counts,
 )
 from pricesieve.operators.sketches import active_instruments, heavy_keys
 from pricesieve.periods import ALL_TIME, Period
+from pricesieve.plans.defaults import SIXTY_DAYS
 from pricesieve.plans.loaders import load_history, load_market
 from pricesieve.scratch import checkpoint, output_folder
 from pricesieve.sinks.parquet import replace_table
 from pricesieve.sources.answers import answered_deliveries, unpack_responses
 from pricesieve.sources.tables import Inputs
 
+# Ratios between successive closes beyond which a split or a bad print is likelier than a real move.
+JUMP_UP = 1.5
+JUMP_DOWN = 0.6
+
 
 def catalog_validation(spark: SparkSession, data_dir: str, *, output: str | None = None) -> DataFrame:
     """Give every catalog entry a verdict: one complete entry per figi is ``ok``.
@@ -40,7 +46,9 @@ def catalog_validation(spark: SparkSession, data_dir: str, *, output: str | None
     return graded
 
 
-def candle_validation(spark: SparkSession, data_dir: str, *, late_hours: int = 24, output: str | None = None) -> DataFrame:
+def candle_validation(
+    spark: SparkSession, data_dir: str, *, late_hours: int = 24, output: str | None = None
+) -> DataFrame:
     """Count per day of loading the candles that are sound, repeated, unusable or late.
 
     Those of an unknown instrument, or without a positive close, go to ``<output>/candles_for_review``.
@@ -62,12 +70,24 @@ def history_gaps(spark: SparkSession, data_dir: str, *, period: Period = ALL_TIM
 
 
 def price_jumps(
-    spark: SparkSession, data_dir: str, *, rise: float = 1.5, fall: float = 0.6, period: Period = ALL_TIME
+    spark: SparkSession, data_dir: str, *, rise: float = JUMP_UP, fall: float = JUMP_DOWN, period: Period = ALL_TIME
 ) -> DataFrame:
     """List the splits and bad prints that would put an instrument on a screen by mistake."""
     return jumps(daily_closes(*load_market(spark, data_dir), period), rise, fall)
 
 
+def jump_adjusted_stats(
+    spark: SparkSession, data_dir: str, *, rise: float = JUMP_UP, fall: float = JUMP_DOWN, period: Period = SIXTY_DAYS
+) -> DataFrame:
+    """Give volatility and growth with splits and bad prints taken out, to see which picks owe their place to one.
+
+    ``raw_incr`` is the growth that the screens rank by, and ``n_jumps`` the number of moves left out.
+    """
+    catalog, candles = load_market(spark, data_dir)
+    stats = stats_without_jumps(daily_closes(catalog, candles, period), rise, fall)
+    return stats.join(catalog.select("figi", "kind", "currency"), "figi")
+
+
 def source_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
     """Hold the closes of the landed answers against those of the feed, and list each day they disagree on."""
     inputs = Inputs(spark, data_dir)

@@ -1,7 +1,8 @@
 """The results of the quality jobs in DuckDB SQL."""
 
 from pricesieve.periods import ALL_TIME
-from pricesieve.plans.loaders_sql import ANSWERS, CATALOG, FEED, history, rates, utc, winners
+from pricesieve.plans.defaults import SIXTY_DAYS
+from pricesieve.plans.loaders_sql import ANSWERS, CATALOG, FEED, NOT_A_NUMBER, history, rates, utc, winners
 
 CATALOG_VALIDATION = """
 SELECT catalog_pos, figi, name, lower(currency) AS currency, kind,
@@ -57,6 +58,17 @@ WHERE closed > 0
 WINDOW w AS (PARTITION BY figi ORDER BY dt)
 QUALIFY round(ratio, 9) >= 1.5 OR round(ratio, 9) <= 0.6"""
 
+JUMP_ADJUSTED_STATS = f"""
+WITH {history(SIXTY_DAYS)},
+marked AS (
+    SELECT figi, kind, currency, incr_rate AS raw_rate, round(raw_rate, 9) >= 1.5 OR round(raw_rate, 9) <= 0.6 AS jump
+    FROM ({rates("history")}))
+SELECT figi, stddev_samp(if(jump, 1, raw_rate)) AS std_incr_rate, product(if(jump, 1, raw_rate)) AS total_incr,
+    count(*) AS count, count(*) FILTER (jump) AS n_jumps, nullif(product(raw_rate), {NOT_A_NUMBER}) AS raw_incr,
+    kind, currency
+FROM marked
+GROUP BY figi, kind, currency"""
+
 SOURCE_RECONCILIATION = f"""
 WITH {FEED}, {ANSWERS},
 compared AS (

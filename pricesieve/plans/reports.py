@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from datetime import date, datetime, time
+from datetime import date, datetime
 from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
@@ -17,6 +17,8 @@ from pricesieve.operators.editions import (
     timely_deliveries,
     unfinished_editions,
 )
+from pricesieve.operators.exclusions import explain_entries
+from pricesieve.operators.messages import messages
 from pricesieve.operators.reports import (
     EDITION,
     ETF_REPORT,
@@ -25,15 +27,12 @@ from pricesieve.operators.reports import (
     STOCK_REPORT,
     Report,
     editions_of_runs,
-    explain_entries,
-    messages,
     single_edition,
 )
-from pricesieve.periods import Period, as_utc, from_micros
+from pricesieve.periods import Period, as_utc, from_micros, midnight
 from pricesieve.plans.defaults import ETF_DUE, STOCK_DUE
 from pricesieve.plans.loaders import load_market
 from pricesieve.scratch import checkpoint, output_folder
-from pricesieve.sinks.merging import KeyedTable, Partitioning, by_column
 from pricesieve.sinks.parquet import read_table, replace_partitions, replace_table
 from pricesieve.sources.answers import (
     answered_deliveries,
@@ -45,7 +44,7 @@ from pricesieve.sources.answers import (
 )
 from pricesieve.sources.tables import Inputs
 from pricesieve.stores.answers import failure_table
-from pricesieve.stores.reports import ReportTable
+from pricesieve.stores.reports import Outbox, ReportTable, caught_up_table
 
 
 def _publish(spark: SparkSession, data_dir: str, report: Report, end: datetime, output: str | None) -> DataFrame:
@@ -63,7 +62,9 @@ def etf_report(spark: SparkSession, data_dir: str, *, end: datetime = ETF_DUE, o
     return _publish(spark, data_dir, ETF_REPORT, end, output)
 
 
-def stock_report(spark: SparkSession, data_dir: str, *, end: datetime = STOCK_DUE, output: str | None = None) -> DataFrame:
+def stock_report(
+    spark: SparkSession, data_dir: str, *, end: datetime = STOCK_DUE, output: str | None = None
+) -> DataFrame:
     """Publish the stock edition for the five days before ``end``.
 
     For roubles and for dollars it names the ten best growers. A rerun replaces this edition and no other.
@@ -71,7 +72,9 @@ def stock_report(spark: SparkSession, data_dir: str, *, end: datetime = STOCK_DU
     return _publish(spark, data_dir, STOCK_REPORT, end, output)
 
 
-def publish_due_reports(spark: SparkSession, data_dir: str, *, as_of: datetime = STOCK_DUE, output: str | None = None) -> DataFrame:
+def publish_due_reports(
+    spark: SparkSession, data_dir: str, *, as_of: datetime = STOCK_DUE, output: str | None = None
+) -> DataFrame:
     """Publish each report's latest edition due by ``as_of``, and return the whole report table.
 
     This is the one job for a timer to call each morning.
@@ -97,19 +100,25 @@ def report_catch_up(spark: SparkSession, data_dir: str, *, output: str | None =
     """
     output = output_folder(spark, output)
     catalog, candles = load_market(spark, data_dir)
-    done = KeyedTable(spark, f"{output}/caught_up", "report string, period_to date, cause string", EDITION, by_column("report"))
+    done = caught_up_table(spark, output)
     unfinished = unfinished_editions(Inputs(spark, data_dir).read("job_runs"), REPORTS)
     owed = checkpoint(unfinished.join(done.read(), list(EDITION), "left_anti"))
 
     first, last = (from_micros(end or 0) for end in owed.agg(F.min("end"), F.max("end")).first())
     stats = final_stats(catalog, candles, REPORTS, reach(REPORTS, last, first), only=owed)
-    published = ReportTable(spark, output).publish_missing(edition_rows(catalog, stats, REPORTS).join(owed, list(EDITION)))
+    rows = edition_rows(catalog, stats, REPORTS).join(owed, list(EDITION))
+    published = ReportTable(spark, output).publish_missing(rows)
     done.insert(owed)
     return published.select(*REPORT_COLUMNS, "cause")
 
 
 def report_republish(
-    spark: SparkSession, data_dir: str, *, since: date = date(2021, 10, 25), revision: int = 2, output: str | None = None
+    spark: SparkSession,
+    data_dir: str,
+    *,
+    since: date = date(2021, 10, 25),
+    revision: int = 2,
+    output: str | None = None,
 ) -> DataFrame:
     """Correct the editions from ``since`` on with late candles, and return the whole report table.
 
@@ -122,7 +131,7 @@ def report_republish(
     first_known = first_known_stats(catalog, timely_deliveries(deliveries(candles), REPORTS), REPORTS, clock)
     table.publish_missing(edition_rows(catalog, first_known, REPORTS))
 
-    corrected = final_stats(catalog, candles, REPORTS, reach(REPORTS, clock, datetime.combine(since, time())))
+    corrected = final_stats(catalog, candles, REPORTS, reach(REPORTS, clock, midnight(since)))
     table.republish(edition_rows(catalog, corrected, REPORTS), F.col("period_to") >= F.lit(since), revision)
     return table.read()
 
@@ -145,22 +154,21 @@ def reports_from_responses(spark: SparkSession, data_dir: str, *, output: str |
     return read_table(spark, f"{output}/run_reports", rows.schema)
 
 
-def report_messages(spark: SparkSession, data_dir: str, *, as_of: datetime = STOCK_DUE, output: str | None = None) -> DataFrame:
+def report_messages(
+    spark: SparkSession, data_dir: str, *, as_of: datetime = STOCK_DUE, output: str | None = None
+) -> DataFrame:
     """Queue the latest editions due by ``as_of`` in ``<output>/outbox``, as the messages a notifier sends.
 
     A message that is already queued is neither queued again nor changed.
     """
     inputs = Inputs(spark, data_dir)
-    schema = (
-        "report string, period_to date, seq bigint, message_type string, currency string, screen string, "
-        "caption string, figis array<string>, message string"
-    )
-    edition = F.concat_ws("-", *EDITION)
-    outbox = KeyedTable(spark, f"{output_folder(spark, output)}/outbox", schema, [*EDITION, "seq"], Partitioning("edition", edition))
-    ends = {report: report.last_due(as_of) for report in REPORTS}
-    queued = [messages(single_edition(inputs.instruments, inputs.candles, report, end), report, end) for report, end in ends.items()]
-    outbox.insert(reduce(DataFrame.unionByName, queued))
-    return outbox.read([f"{report.kind}-{end.date()}" for report, end in ends.items()]).drop("period_to")
+
+    def latest_messages(report: Report) -> DataFrame:
+        end = report.last_due(as_of)
+        return messages(single_edition(inputs.instruments, inputs.candles, report, end), report, end)
+
+    outbox = Outbox(spark, output_folder(spark, output))
+    return outbox.queue(reduce(DataFrame.unionByName, map(latest_messages, REPORTS))).drop("period_to")
 
 
 def report_exclusions(spark: SparkSession, data_dir: str, *, as_of: datetime = STOCK_DUE) -> DataFrame:

@@ -85,8 +85,8 @@ listed AS (
     FROM runs JOIN entries USING (run_id)
     WHERE kind = report
     QUALIFY row_number() OVER (PARTITION BY run_id, figi ORDER BY page_id, pos) = 1),
-closes AS (
-    {winners(f"listed JOIN answered USING (run_id, figi) WHERE time >= {_START} AND time < period_end", "run_id, figi")}),
+received AS (SELECT * FROM listed JOIN answered USING (run_id, figi) WHERE time >= {_START} AND time < period_end),
+closes AS ({winners("received", "run_id, figi")}),
 stats AS ({statistics("closes", "run_id, report, period_end, figi, name, currency")})
 {_report_rows("run_id", leading="run_id,")}"""
 

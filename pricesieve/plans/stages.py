@@ -124,9 +124,9 @@ def report_captions(spark: SparkSession, data_dir: str) -> DataFrame:
     """Give the heading and caption of every table that any edition has, and its length: an index of the archive."""
     catalog, candles = load_market(spark, data_dir)
     picks = places(final_stats(catalog, candles, REPORTS, Period(end=latest_load(candles))), REPORTS)
-    tables = with_period_dates(picks.groupBy("end", "days", "report", "currency", "screen").agg(F.count("*").alias("n_places")))
+    tables = picks.groupBy("end", "days", "report", "currency", "screen").agg(F.count("*").alias("n_places"))
     texts = (heading(REPORTS).alias("heading"), caption(REPORTS).alias("caption"))
-    return tables.select("report", "period_to", "currency", "screen", *texts, "n_places")
+    return with_period_dates(tables).select("report", "period_to", "currency", "screen", *texts, "n_places")
 
 
 def model_frame(spark: SparkSession, data_dir: str, *, period: Period = FOUR_YEARS) -> DataFrame:
@@ -138,4 +138,5 @@ def train_complement(
     spark: SparkSession, data_dir: str, *, test_share: float = TEST_SHARE, period: Period = FOUR_YEARS
 ) -> DataFrame:
     """Give the stocks' rows that are not held out: all that a model gets to see."""
-    return load_split(spark, data_dir, period, test_share).where(F.col("split") == "train").select("figi", "dt", "closed")
+    split = load_split(spark, data_dir, period, test_share)
+    return split.where(F.col("split") == "train").select("figi", "ds", "y")

@@ -57,11 +57,12 @@ INSTRUMENT_STATS = f"WITH {period_stats(ALL_TIME)} SELECT * EXCLUDE (kind) FROM
 
 REPORT_CAPTIONS = f"""
 SELECT report, period_to, currency, screen,
-    if(report = 'etf', 'ETF statistics', 'Fastest growing stocks') || ' for ' || period_from || ' - ' || period_to AS heading,
+    if(report = 'etf', 'ETF statistics', 'Fastest growing stocks')
+        || ' for ' || period_from || ' - ' || period_to AS heading,
     caption, count(*) AS n_places
 FROM ({RECURRING_REPORTS})
 GROUP BY ALL"""
 
 MODEL_FRAME = f"WITH {split(FOUR_YEARS)} SELECT figi, ds, y FROM split_rows"
 
-TRAIN_COMPLEMENT = f"WITH {split(FOUR_YEARS)} SELECT figi, ds AS dt, y AS closed FROM split_rows WHERE split = 'train'"
+TRAIN_COMPLEMENT = f"WITH {split(FOUR_YEARS)} SELECT figi, ds, y FROM split_rows WHERE split = 'train'"

@@ -16,6 +16,7 @@ from pricesieve.operators.closes import daily_closes
 from pricesieve.operators.growth import (
     MARKET,
     STATISTICS,
+    deepest_falls,
     equal_weight_index,
     market_moves,
     stats_by_month,
@@ -36,7 +37,9 @@ from pricesieve.sources.tables import Inputs
 from pricesieve.stores.closes import MonthlyStatsStore
 
 
-def period_stats(spark: SparkSession, data_dir: str, *, period: Period = SIXTY_DAYS, kind: str | None = None) -> DataFrame:
+def period_stats(
+    spark: SparkSession, data_dir: str, *, period: Period = SIXTY_DAYS, kind: str | None = None
+) -> DataFrame:
     """Reduce each instrument's closes in a period to the three figures that the screens rank by."""
     return stats_for_period(*load_market(spark, data_dir, kind), period)
 
@@ -63,12 +66,13 @@ def monthly_stats_refresh(
 ) -> DataFrame:
     """Update ``<output>/monthly_stats`` with the candles loaded from ``new_since`` on.
 
-    Whatever the table lacks is first filled in from the earlier candles. Then only the instrument months
+    If there is no such table yet, it is first built from the earlier candles. Only the instrument months
     with a new candle are recomputed; ``refreshed`` marks them.
     """
     catalog, candles = load_market(spark, data_dir)
     store = MonthlyStatsStore(spark, output_folder(spark, output))
-    store.fill(catalog, candles.where(Period(end=new_since).holds("loaded_at")))
+    if not store.table.is_built():
+        store.fill(catalog, candles.where(Period(end=new_since).holds("loaded_at")))
     touched = store.refresh(catalog, candles, candles.where(Period(start=new_since).holds("loaded_at")))
     marked = store.table.read().join(touched.withColumn("refreshed", F.lit(True)), ["figi", "month"], "left")
     return marked.fillna(False, ["refreshed"])
@@ -88,6 +92,13 @@ def rolling_stats(spark: SparkSession, data_dir: str, *, days: int = 60, period:
     return trailing_stats(daily_closes(*load_market(spark, data_dir), period), days)
 
 
+def max_drawdown(
+    spark: SparkSession, data_dir: str, *, period: Period = FOUR_YEARS, kind: str | None = None
+) -> DataFrame:
+    """Find each instrument's worst fall from a high: a slow slide looks calm to a volatility screen."""
+    return deepest_falls(daily_closes(*load_market(spark, data_dir, kind), period))
+
+
 def market_index(spark: SparkSession, data_dir: str, *, period: Period = ALL_TIME) -> DataFrame:
     """Build an equally weighted index per kind and currency, from 100, to hold a pick's growth against."""
     catalog, candles = load_market(spark, data_dir)

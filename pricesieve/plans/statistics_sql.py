@@ -50,7 +50,8 @@ FROM monthly m"""
 MULTI_LOOKBACK_STATS = f"""
 WITH {CATALOG}, {FEED},
 lookbacks AS (
-    SELECT days::BIGINT AS days, TIMESTAMP '2021-11-01 05:00:00' AS period_end, period_end - to_days(days) AS period_start
+    SELECT days::BIGINT AS days, TIMESTAMP '2021-11-01 05:00:00' AS period_end,
+        period_end - to_days(days) AS period_start
     FROM unnest([5, 35, 60, 365, 1460]) AS t(days))
 SELECT days, figi, kind, currency, std_incr_rate, total_incr, count,
     {rank("total_incr", "DESC", "days, kind, currency")} AS growth_rank
@@ -63,6 +64,15 @@ stretches AS (
     FROM history e JOIN history h ON h.figi = e.figi AND h.dt BETWEEN e.dt - 59 AND e.dt)
 SELECT figi, last_dt AS dt, std_incr_rate, total_incr, count FROM ({statistics("stretches", "figi, last_dt")})"""
 
+MAX_DRAWDOWN = f"""
+WITH {history(FOUR_YEARS)}
+SELECT p.figi, p.dt AS peak_dt, p.closed AS peak_closed, t.dt AS trough_dt, t.closed AS trough_closed,
+    1 - t.closed / p.closed AS drawdown
+FROM (
+    SELECT *, max(closed) OVER (PARTITION BY figi ORDER BY dt) AS high FROM history WHERE closed > 0) t
+JOIN history p ON p.figi = t.figi AND p.closed = high AND p.dt < t.dt AND p.closed > t.closed
+QUALIFY row_number() OVER (PARTITION BY p.figi ORDER BY t.closed / p.closed, t.dt, p.dt DESC) = 1"""
+
 MARKET_MOVES = f"""
 WITH {history(ALL_TIME)}
 SELECT kind, currency, dt, incr_rate AS move FROM ({rates("history")}) WHERE closed > 0 AND previous > 0"""

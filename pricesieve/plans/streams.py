@@ -51,7 +51,8 @@ def stream_running_stats(
 ) -> DataFrame:
     """Keep each instrument's all-time volatility, growth and latest close current."""
     inputs, output = Inputs(spark, data_dir), output_folder(spark, output)
-    drain(closes.keep_running_stats(inputs.stream("candles", files_per_batch), clean_catalog(inputs.instruments), output))
+    candles = inputs.stream("candles", files_per_batch)
+    drain(closes.keep_running_stats(candles, clean_catalog(inputs.instruments), output))
     return closes.running_stats_table(spark, output).read()
 
 
@@ -83,7 +84,7 @@ def stream_forecast_alerts(
     Models are fitted only if ``<output>/models`` does not hold them yet.
     """
     output = output_folder(spark, output)
-    models = TrainedModels(spark, output).read_or_fit(model_columns(load_split(spark, data_dir, period, test_share)))
+    models = TrainedModels(spark, output).read_or_fit(load_split(spark, data_dir, period, test_share))
     drain(closes.keep_scores(Inputs(spark, data_dir).stream("candles", files_per_batch), models, output))
     return model_columns(closes.score_table(spark, output).read()).select("figi", "ds", "y", *closes.SCORE_COLUMNS)
 

@@ -18,6 +18,8 @@ from pricesieve.sinks import files
 from pricesieve.sinks.parquet import empty_partition, read_table, replace_partitions
 from pricesieve.sinks.staging import StagedCopy, finish_staged_copies
 
+_BUILT = "_BUILT"
+
 
 class Partitioning(NamedTuple):
     """The name of a table's partition column, and how a row's key gives its value."""
@@ -73,15 +75,22 @@ class KeyedTable:
         """The partitions that ``rows`` belong to: a list bounded by the calendar or the bucket count."""
         return [value for (value,) in rows.select(self.partitioning.value).distinct().collect()]
 
+    def is_built(self) -> bool:
+        """Whether any change has run to its end. A first load that was cut short leaves this false."""
+        return files.exists(self.spark, f"{self.path}/{_BUILT}")
+
     def insert(self, rows: DataFrame) -> None:
         """Add the rows whose key is not stored yet."""
-        if not self.is_new():
+        if files.exists(self.spark, self.path):
             rows = checkpoint(rows)
             rows = rows.join(self.read(self.partitions_of(rows)), self.keys, "left_anti")
         self._laid_out(rows).write.mode("append").partitionBy(self.partitioning.name).parquet(self.path)
+        files.touch(self.spark, f"{self.path}/{_BUILT}")
 
     def upsert(self, rows: DataFrame, delete: DataFrame | None = None) -> None:
         """Put ``rows`` in place of the stored rows with their keys, and drop the keys in ``delete``."""
+        if not files.exists(self.spark, self.path):
+            return self.insert(rows)
         changes = rows.select(*self.columns, F.lit(True).alias("_stays"))
         if delete is not None:
             gone = delete.select(*self.keys, F.lit(False).alias("_stays"))
@@ -90,44 +99,31 @@ class KeyedTable:
         def apply(stored: DataFrame, changes: DataFrame) -> DataFrame:
             return stored.join(changes, self.keys, "left_anti").unionByName(changes.where("_stays").drop("_stays"))
 
-        if self.is_new():
-            self._create(rows)
-        else:
-            self._rewrite(changes, apply)
+        self._rewrite(changes, apply)
 
-    def merge(self, rows: DataFrame, reduce: Callable[[DataFrame], DataFrame]) -> None:
-        """Take in rows with distinct keys. ``reduce`` settles them with the stored rows of their partitions."""
-        if self.is_new():
-            self._create(rows)
-        else:
-            self._rewrite(rows.select(*self.columns), lambda stored, new: reduce(stored.unionByName(new)))
-
-    def is_new(self) -> bool:
-        """Whether nothing has ever been written."""
-        return not files.exists(self.spark, self.path)
+    def merge(self, rows: DataFrame, settle: Callable[[DataFrame], DataFrame]) -> None:
+        """Take in rows with distinct keys. ``settle`` reduces them and the stored rows to one per key."""
+        if not files.exists(self.spark, self.path):
+            return self.insert(rows)
+        self._rewrite(rows.select(*self.columns), lambda stored, new: settle(stored.unionByName(new)))
 
     def _laid_out(self, rows: DataFrame) -> DataFrame:
         """Rebalancing gives a small partition one file and spreads a large one over many tasks."""
         name, value = self.partitioning
         return rows.select(*self.columns).withColumn(name, value).hint("rebalance", name)
 
-    def _create(self, rows: DataFrame) -> None:
-        replace_partitions(self._laid_out(rows), self.path, [self.partitioning.name])
-
     def _rewrite(self, changes: DataFrame, apply: Callable[[DataFrame, DataFrame], DataFrame]) -> None:
         name = self.partitioning.name
         changes = checkpoint(changes)
-        touched = self.partitions_of(changes)
-        if not touched:
-            return
-        rewritten = self._laid_out(apply(self.read(touched), changes))
-        staged = StagedCopy(self.spark, self.path)
-        rewritten.write.partitionBy(name).parquet(staged.rows_path)
-        filled = set(files.children(self.spark, staged.rows_path))
-        staged.install(self._install)
-        for value in touched:
-            if f"{name}={value}" not in filled:
-                empty_partition(self.spark, self.path, self._schema, **{name: value})
+        if touched := self.partitions_of(changes):
+            staged = StagedCopy(self.spark, self.path)
+            self._laid_out(apply(self.read(touched), changes)).write.partitionBy(name).parquet(staged.rows_path)
+            filled = files.children(self.spark, staged.rows_path)
+            staged.install(self._install)
+            for value in touched:
+                if f"{name}={value}" not in filled:
+                    empty_partition(self.spark, self.path, self._schema, **{name: value})
+        files.touch(self.spark, f"{self.path}/{_BUILT}")
 
     def _install(self, rows_path: str) -> None:
         replace_partitions(read_table(self.spark, rows_path, self._schema), self.path, [self.partitioning.name])

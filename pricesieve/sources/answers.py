@@ -37,20 +37,15 @@ def failed_responses(outcomes: DataFrame) -> DataFrame:
 
 def unpack_responses(responses: DataFrame) -> DataFrame:
     """Parse every distinct response. ``reason`` marks failures and ``time`` the usable elements."""
-    listed = responses.dropDuplicates(["response_id"]).withColumn("candles", _candle_list())
-    return listed.select(
-        *REQUEST_COLUMNS,
-        _failure_reason(F.col("candles")).alias("reason"),
-        "candles",
-    ).select(
-        *REQUEST_COLUMNS, "reason", F.posexplode_outer("candles").alias("pos", "element")
-    ).withColumns(
-        {
-            "pos": F.col("pos").cast("bigint"),
-            "time": zoned_timestamp(F.col("element.time")),
-            "c": json_number(F.col("element.c")),
-        }
-    ).withColumn("element", F.when(F.col("time").isNull(), F.to_json("element")))
+    return (
+        responses.dropDuplicates(["response_id"])
+        .withColumn("candles", _candle_list())
+        .withColumn("reason", _failure_reason(F.col("candles")))
+        .select(*REQUEST_COLUMNS, "reason", F.posexplode_outer("candles").alias("pos", "element"))
+        .withColumn("pos", F.col("pos").cast("bigint"))
+        .withColumns({"time": zoned_timestamp(F.col("element.time")), "c": json_number(F.col("element.c"))})
+        .withColumn("element", F.when(F.col("time").isNull(), F.to_json("element")))
+    )
 
 
 def answered_candles(unpacked: DataFrame) -> DataFrame:

@@ -10,6 +10,7 @@ from pricesieve.sinks.merging import KeyedTable, by_hash
 from pricesieve.sources.answers import page_entries, unpack_pages
 
 _DESCRIPTION = ("name", "currency", "kind")
+_SNAPSHOT_SCHEMA = "kind string, fetched_at timestamp"
 
 
 class CatalogStore:
@@ -26,9 +27,13 @@ class CatalogStore:
         )
         self._instruments = KeyedTable(spark, f"{output}/catalog", schema, ["figi"], by_hash("figi"))
         self._snapshots = KeyedTable(
-            spark, f"{output}/catalog_snapshots", "kind string, fetched_at timestamp", ["kind", "fetched_at"], by_hash("kind", 1)
+            spark, f"{output}/catalog_snapshots", _SNAPSHOT_SCHEMA, ["kind", "fetched_at"], by_hash("kind", buckets=1)
         )
 
+    def is_built(self) -> bool:
+        """Whether any merge has run to its end."""
+        return self._snapshots.is_built()
+
     def absorb(self, pages: DataFrame) -> None:
         """Merge raw catalog pages in: new instruments are added and known ones updated."""
         seen = {"first_seen": F.col("fetched_at"), "last_seen": F.col("fetched_at")}
@@ -38,14 +43,14 @@ class CatalogStore:
     def read(self) -> DataFrame:
         """The instruments; one is ``listed`` if the latest snapshot of its kind holds it."""
         latest = self._snapshots.read().groupBy("kind").agg(F.max("fetched_at").alias("latest"))
-        return join_lookup(self._instruments.read(), latest, ["kind"], "left").select(
-            "figi", *_DESCRIPTION, "first_seen", "last_seen", F.col("last_seen").eqNullSafe(F.col("latest")).alias("listed")
-        )
+        instruments = join_lookup(self._instruments.read(), latest, ["kind"], "left")
+        listed = F.col("last_seen").eqNullSafe(F.col("latest"))
+        return instruments.select("figi", *_DESCRIPTION, "first_seen", "last_seen", listed.alias("listed"))
 
 
 def _settle(sightings: DataFrame) -> DataFrame:
-    newest = F.min(F.struct(-F.unix_micros("last_seen"), "page_id", "pos", *_DESCRIPTION)).alias("newest")
-    settled = sightings.groupBy("figi").agg(
-        newest, F.min("first_seen").alias("first_seen"), F.max("last_seen").alias("last_seen")
-    )
-    return settled.select("figi", "first_seen", "last_seen", *(f"newest.{name}" for name in ("page_id", "pos", *_DESCRIPTION)))
+    """One row per figi, described by the first entry of its newest snapshot."""
+    age = -F.unix_micros("last_seen")
+    newest = F.min(F.struct(age.alias("age"), "page_id", "pos", "last_seen", *_DESCRIPTION))
+    settled = sightings.groupBy("figi").agg(F.min("first_seen").alias("first_seen"), newest.alias("newest"))
+    return settled.select("figi", "first_seen", "newest.*")

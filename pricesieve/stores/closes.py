@@ -2,15 +2,13 @@
 
 from __future__ import annotations
 
-from datetime import datetime, timedelta
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from pricesieve.functions.times import month_label
+from pricesieve.functions.times import month_label, month_start
 from pricesieve.operators.closes import PRECEDENCE, deliveries, winners
 from pricesieve.operators.growth import stats_by_month
-from pricesieve.periods import Period
+from pricesieve.periods import Period, midnight
 from pricesieve.scratch import checkpoint
 from pricesieve.sinks.merging import KeyedTable, by_column, by_month
 
@@ -62,11 +60,11 @@ class MonthlyStatsStore:
 
     def refresh(self, catalog: DataFrame, candles: DataFrame, new_load: DataFrame) -> DataFrame:
         """Recompute from all ``candles`` the instrument months in ``new_load``, and return their keys."""
-        months = deliveries(new_load).select("figi", F.trunc("dt", "month").alias("first_day"))
+        months = deliveries(new_load).select("figi", month_start("dt").alias("first_day"))
         touched = checkpoint(months.distinct())
-        first, last = touched.agg(F.min("first_day"), F.max("first_day")).first()
+        first, beyond = touched.agg(F.min("first_day"), F.add_months(F.max("first_day"), 1)).first()
         if first:
-            scanned = Period(datetime(first.year, first.month, 1), datetime(last.year, last.month, 1) + timedelta(days=31))
-            closes = winners(deliveries(candles, scanned)).withColumn("first_day", F.trunc("dt", "month"))
+            scanned = Period(midnight(first), midnight(beyond))
+            closes = winners(deliveries(candles, scanned)).withColumn("first_day", month_start("dt"))
             self.table.upsert(stats_by_month(catalog, closes.join(touched, ["figi", "first_day"], "left_semi")))
         return touched.select("figi", month_label("first_day").alias("month"))

@@ -45,7 +45,8 @@ class ModelStore:
 
         Returns each instrument's ``action``: ``added``, ``refitted``, ``kept`` or ``deleted``.
         """
-        series = gather_points(rows).where(F.size("points") >= MIN_POINTS).withColumn("fingerprint", F.xxhash64("points"))
+        series = gather_points(rows).where(F.size("points") >= MIN_POINTS)
+        series = series.withColumn("fingerprint", F.xxhash64("points"))
         saved = self.table.read().select("figi", F.col("fingerprint").alias("saved"))
         action = (
             F.when(F.col("saved").isNull(), "added")

@@ -10,6 +10,7 @@ from pyspark.sql.types import StructType
 
 from pricesieve.operators.reports import EDITION, REPORT_COLUMNS
 from pricesieve.scratch import checkpoint
+from pricesieve.sinks.merging import KeyedTable, Partitioning, by_column
 from pricesieve.sinks.parquet import empty_partition, read_table, replace_partitions
 
 _SCHEMA = (
@@ -60,3 +61,27 @@ class ReportTable:
         for edition in outdated.collect():
             empty_partition(self._spark, self._path, self._schema, **edition.asDict())
         return rows
+
+
+def caught_up_table(spark: SparkSession, output: str) -> KeyedTable:
+    """``<output>/caught_up``: the unfinished editions that a catch-up has dealt with."""
+    schema = "report string, period_to date, cause string"
+    return KeyedTable(spark, f"{output}/caught_up", schema, EDITION, by_column("report"))
+
+
+class Outbox:
+    """``<output>/outbox``: the messages waiting for a notifier, with a partition per edition."""
+
+    def __init__(self, spark: SparkSession, output: str) -> None:
+        schema = (
+            "report string, period_to date, seq bigint, message_type string, currency string, screen string, "
+            "caption string, figis array<string>, message string"
+        )
+        by_edition = Partitioning("edition", F.concat_ws("-", *EDITION))
+        self._table = KeyedTable(spark, f"{output}/outbox", schema, [*EDITION, "seq"], by_edition)
+
+    def queue(self, messages: DataFrame) -> DataFrame:
+        """Add the messages that are not queued yet, and return all that are queued for their editions."""
+        messages = checkpoint(messages)
+        self._table.insert(messages)
+        return self._table.read(self._table.partitions_of(messages))

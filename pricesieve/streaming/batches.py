@@ -19,7 +19,9 @@ from pricesieve.periods import from_micros
 from pricesieve.sinks.parquet import read_table
 
 
-def for_each_batch(stream: DataFrame, take: Callable[[DataFrame, int], None], output: str, name: str) -> DataStreamWriter:
+def for_each_batch(
+    stream: DataFrame, take: Callable[[DataFrame, int], None], output: str, name: str
+) -> DataStreamWriter:
     """A writer that calls ``take`` per micro-batch and keeps its place in ``<output>/checkpoints/<name>``."""
     return stream.writeStream.foreachBatch(take).option("checkpointLocation", f"{output}/checkpoints/{name}")
 
@@ -50,7 +52,8 @@ class FeedProgress:
         return {row.batch_id for row in self._read().where(F.col("time") >= F.lit(time)).select("batch_id").collect()}
 
     def _read(self) -> DataFrame:
-        return read_table(self._spark, self._path, StructType.fromDDL("batch_id bigint, loaded_at timestamp, time timestamp"))
+        schema = StructType.fromDDL("batch_id bigint, loaded_at timestamp, time timestamp")
+        return read_table(self._spark, self._path, schema)
 
 
 def extent(candles: DataFrame) -> tuple[datetime, datetime]:

@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
+from pricesieve.functions.times import month_start
 from pricesieve.operators.closes import deliveries, winners
 from pricesieve.operators.forecasting import predict
 from pricesieve.operators.segments import month_segments, stats_from_months
@@ -52,8 +53,8 @@ def keep_running_stats(candles: DataFrame, catalog: DataFrame, output: str) -> D
 
     def take(batch: DataFrame, batch_id: int) -> None:
         closes.absorb(batch, batch_id)
-        touched = checkpoint(deliveries(batch).select("figi", F.trunc("dt", "month").alias("dt")).distinct())
-        stored = closes.table.read(closes.table.partitions_of(touched)).withColumn("month", F.trunc("dt", "month"))
+        touched = checkpoint(deliveries(batch).select("figi", month_start("dt").alias("dt")).distinct())
+        stored = closes.table.read(closes.table.partitions_of(touched)).withColumn("month", month_start("dt"))
         months.upsert(month_segments(stored.join(touched.toDF("figi", "month"), ["figi", "month"], "left_semi")))
         stats.upsert(stats_from_months(months.read().join(touched, "figi", "left_semi")).join(catalog, "figi"))
 

@@ -15,7 +15,9 @@ from pricesieve.stores.reports import ReportTable
 from pricesieve.streaming.batches import FeedProgress, extent, for_each_batch
 
 
-def publish_editions(candles: DataFrame, catalog: DataFrame, reports: Sequence[Report], output: str) -> DataStreamWriter:
+def publish_editions(
+    candles: DataFrame, catalog: DataFrame, reports: Sequence[Report], output: str
+) -> DataStreamWriter:
     """Publish each edition once, as soon as a candle shows that its due time has passed.
 
     A batch is reduced to the deliveries that an edition could use and set aside. The editions that fell
@@ -32,7 +34,8 @@ def publish_editions(candles: DataFrame, catalog: DataFrame, reports: Sequence[R
         kept = replace_table(timely_deliveries(deliveries(batch), reports), f"{state}/deliveries/{batch_id}")
         if any(report.last_due(clock) > published_until for report in reports):
             period = reach(reports, clock, published_until)
-            folders = [f"{state}/deliveries/{number}" for number in progress.batches_reaching(period.start) | {batch_id}]
+            batches = progress.batches_reaching(period.start) | {batch_id}
+            folders = [f"{state}/deliveries/{number}" for number in sorted(batches)]
             timely = spark.read.schema(kept.schema).parquet(*folders).where(period.holds("time"))
             stats = first_known_stats(catalog, timely, reports, clock, published_until)
             table.publish(edition_rows(catalog, stats, reports))

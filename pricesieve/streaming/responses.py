@@ -65,4 +65,5 @@ def keep_request_rates(responses: DataFrame, output: str) -> DataStreamWriter:
         )
         .withColumn("minute_start", F.col("window.start"))
     )
-    return for_each_batch(counts, lambda changed, _: rates.upsert(changed), output, "request_rates").outputMode("update")
+    writer = for_each_batch(counts, lambda changed, _: rates.upsert(changed), output, "request_rates")
+    return writer.outputMode("update")

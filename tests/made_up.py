@@ -61,7 +61,20 @@ def response(response_id, text, figi="A", status="ok", span=("2021-10-01", "2021
     return response_id, run_id, figi, at(span[0]), at(span[1]), at("2021-11-01T05:00"), status, text
 
 
-AWKWARD_NAMES = ["", " ", " padded ", 'a,"b"', "back\\slash\\", "two\nlines", "cr\rlf\r\n", "Фонд", "é😀", "#", "null", '""']
+AWKWARD_NAMES = [
+    "",
+    " ",
+    " padded ",
+    'a,"b"',
+    "back\\slash\\",
+    "two\nlines",
+    "cr\rlf\r\n",
+    "Фонд",
+    "é😀",
+    "#",
+    "null",
+    '""',
+]
 
 # The last two sort one way by code point and the other way as UTF-16.
 _FIGIS = ["ZZT000000000", "", " A", "a", "A", *(f"F{number:02d}" for number in range(75)), "Ａ", "😀"]
@@ -117,7 +130,9 @@ def _awkward_series(rng, figi):
         price *= rng.lognormvariate(0, volatility)
         for _ in range(0 if halt <= day < halt + 7 * DAY else rng.choice([0, 1, 1, 1, 2, 4])):
             time = day + _mostly(rng, usual_time, *_TIMES_OF_DAY, chance=0.4)
-            close = _mostly(rng, price * rng.lognormvariate(0, volatility), None, NAN, INF, -INF, 0.0, -price, chance=dirt)
+            close = _mostly(
+                rng, price * rng.lognormvariate(0, volatility), None, NAN, INF, -INF, 0.0, -price, chance=dirt
+            )
             loaded_at = day + rng.choice([-1, 0, 1, 1, 1, 1, 2, 6, 20]) * DAY + rng.choice(_TIMES_OF_DAY)
             row = candle(figi, time, close, min(loaded_at, at("2021-11-15T05:00")), _mostly(rng, "day", "hour", "Day"))
             yield from [row] * _mostly(rng, 1, 2)
@@ -130,18 +145,26 @@ def _awkward_runs(rng):
         for report in ("etf", "stock", _mostly(rng, "stock", "bond"))
         if rng.random() < 0.6
     ]
-    return [(run_id, report, start, _mostly(rng, start + HOUR, None, chance=0.4)) for run_id, (report, start) in enumerate(starts)]
+    return [
+        (run_id, report, start, _mostly(rng, start + HOUR, None, chance=0.4))
+        for run_id, (report, start) in enumerate(starts)
+    ]
 
 
 def _damaged(rng, text):
-    return _mostly(rng, text, None, "", text[:-1], text[: len(text) // 2], text + "}", "<html></html>", '{"payload":{}}')
+    return _mostly(
+        rng, text, None, "", text[:-1], text[: len(text) // 2], text + "}", "<html></html>", '{"payload":{}}'
+    )
 
 
 def _awkward_responses(rng, runs, candles):
     def element(time, close):
         written = time.replace(tzinfo=UTC).astimezone(timezone(rng.choice([0, 3, -5]) * HOUR)).isoformat()
         number = close if close is not None and abs(close) < INF else None
-        fields = {"time": _mostly(rng, written, "soon", None, time.isoformat()), "c": _mostly(rng, number, str(number), "n/a", 7)}
+        fields = {
+            "time": _mostly(rng, written, "soon", None, time.isoformat()),
+            "c": _mostly(rng, number, str(number), "n/a", 7),
+        }
         return _mostly(rng, fields, None, 5, "text", [], chance=0.03)
 
     rows = []
@@ -149,7 +172,9 @@ def _awkward_responses(rng, runs, candles):
         for figi in rng.choices(_FIGIS, k=50):
             end = started_at - rng.choice([0, 0, 0, 5]) * DAY
             start = end - rng.choice([5, 5, 60, 400, 0, -1]) * DAY
-            elements = [element(time, close) for owner, time, close, *_ in candles if owner == figi and start <= time <= end]
+            elements = [
+                element(time, close) for owner, time, close, *_ in candles if owner == figi and start <= time <= end
+            ]
             status = _mostly(rng, "ok", "OK", "too_many_requests", "unexpected_error", chance=0.2)
             requested_at = started_at + timedelta(seconds=rng.choice([0, 30, 60]))
             row = (len(rows), run_id, figi, start, end, requested_at, status, _damaged(rng, body("candles", elements)))
@@ -163,8 +188,15 @@ def _awkward_pages(rng, runs):
     for run_id, report, started_at, _ in runs[::3] + runs[-8:]:
         for _ in range(3):
             described = [_mostly(rng, usual[figi], _identity(rng, figi)) for figi in rng.sample(_FIGIS, 30)]
-            entries = [_mostly(rng, dict(zip(("figi", "name", "currency"), entry)), None, 1, chance=0.02) for entry in described]
-            row = (len(rows), run_id, _mostly(rng, report, "etf"), started_at, _damaged(rng, body("instruments", entries)))
+            objects = [dict(zip(("figi", "name", "currency"), entry)) for entry in described]
+            entries = [_mostly(rng, entry, None, 1, chance=0.02) for entry in objects]
+            row = (
+                len(rows),
+                run_id,
+                _mostly(rng, report, "etf"),
+                started_at,
+                _damaged(rng, body("instruments", entries)),
+            )
             rows += [row] * _mostly(rng, 1, 2)
     return rows
 

@@ -78,11 +78,17 @@ def test_a_time_needs_a_zone_and_gives_its_utc_date(spark):
     }
     invalid = ["2021-10-25T07:00:00", "2021-10-25", "2021-02-30T07:00:00Z", f" {TIME}", f"{TIME}\n", "now", 1635145200]
     rows = answered_candles(unpacked(spark, [{"time": time} for time in [*valid, *invalid]]))
-    assert rows_of(rows, "pos", "time", "dt") == [(pos, at(time), at(time).date()) for pos, time in enumerate(valid.values())]
+    assert rows_of(rows, "pos", "time", "dt") == [
+        (pos, at(time), at(time).date()) for pos, time in enumerate(valid.values())
+    ]
 
 
 def test_catalog_entries_keep_their_place_and_rejects_get_a_reason(spark):
-    entries = [{"figi": "A", "name": None, "currency": "USD"}, None, {"figi": 7, "name": "Фонд", "currency": "RUB", "lot": 1}]
+    entries = [
+        {"figi": "A", "name": None, "currency": "USD"},
+        None,
+        {"figi": 7, "name": "Фонд", "currency": "RUB", "lot": 1},
+    ]
     bodies = [body("instruments", entries), body("instruments", entries)[:-2], body("instruments", [])]
     pages = [(page_id, 1, "etf", at("2021-10-04"), text) for page_id, text in enumerate(bodies)]
     rows = unpack_pages(frame(spark, pages * 2, "catalog_pages"))

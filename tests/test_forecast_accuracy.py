@@ -28,7 +28,10 @@ def assert_no_worse_than_the_line(error, train):
 def stocks(spark, sample_dir):
     """Per stock its non-null closes by date, with the model's value and the train line's."""
     compared = as_pandas(forecasts.forecast_backtest(spark, sample_dir)).dropna().sort_values("ds")
-    return {figi: rows.assign(line=line_through(rows[rows.split == "train"], rows)) for figi, rows in compared.groupby("figi")}
+    return {
+        figi: rows.assign(line=line_through(rows[rows.split == "train"], rows))
+        for figi, rows in compared.groupby("figi")
+    }
 
 
 def test_held_out_error_is_below_the_lines(stocks):
@@ -51,8 +54,8 @@ def test_saved_models_report_their_train_error(spark, sample_dir, stocks):
 def test_the_band_holds_four_fifths_of_the_train_closes(spark, sample_dir, stocks):
     predicted = as_pandas(forecasts.forecast_predict(spark, sample_dir))
     assert np.isfinite(predicted.select_dtypes(float)).all(axis=None)
-    train = pd.concat(rows for rows in stocks.values() if len(rows) > 40 and rows.y.nunique() > 1).query("split == 'train'")
-    banded = train.merge(predicted, on=["figi", "ds"])
+    varying = pd.concat(rows for rows in stocks.values() if len(rows) > 40 and rows.y.nunique() > 1)
+    banded = varying.query("split == 'train'").merge(predicted, on=["figi", "ds"])
     assert banded.yhat_x.equals(banded.yhat_y)
     assert banded.y.between(banded.yhat_lower, banded.yhat_upper).mean() == pytest.approx(0.8, abs=0.02)
 
@@ -60,7 +63,8 @@ def test_the_band_holds_four_fifths_of_the_train_closes(spark, sample_dir, stock
 def test_the_chart_table_pairs_rows_by_position(spark, awkward_dir, tmp_path):
     chart = forecasts.forecast_vs_actual(spark, awkward_dir, output=str(tmp_path))
     predicted = forecasts.forecast_predict(spark, awkward_dir, output=str(tmp_path))
-    dated = predicted.join(forecasts.future_frame(spark, awkward_dir), ["figi", "ds"]).withColumnRenamed("ds", "forecast_ds")
+    dates = forecasts.future_frame(spark, awkward_dir)
+    dated = predicted.join(dates, ["figi", "ds"]).withColumnRenamed("ds", "forecast_ds")
     actual = forecasts.split_by_share(spark, awkward_dir).withColumnRenamed("ds", "actual_ds")
     assert_same(chart, actual.join(dated, ["figi", "position"]).select(chart.columns))
 
@@ -77,6 +81,19 @@ def test_errors_agree_with_the_backtest(spark, sample_dir, stocks):
             assert scored[figi].beats_naive == (scored[figi].mae < scored[figi].naive_mae)
 
 
+def test_errors_by_horizon_pool_the_backtest(spark, sample_dir, stocks):
+    def with_weeks_ahead(rows):
+        days = day_numbers(rows.ds)
+        return rows.assign(weeks=np.ceil((days - days[rows.split == "train"].max()) / 7))
+
+    held_out = pd.concat(map(with_weeks_ahead, stocks.values())).query("split == 'test' and y > 0")
+    errors = (held_out.yhat / held_out.y - 1).abs().groupby(held_out.weeks)
+    weekly = as_pandas(forecasts.forecast_horizon_errors(spark, sample_dir)).sort_values("weeks_ahead")
+    assert weekly.n_closes.tolist() == errors.size().tolist()
+    assert weekly.median_error.tolist() == pytest.approx(errors.quantile(0.5, interpolation="lower").tolist())
+    assert weekly.band_coverage.between(0, 1).all()
+
+
 def test_cross_validation_beats_the_line(spark, sample_dir, stocks):
     folds = {(row.figi, row.cutoff): row for row in forecasts.forecast_cross_validation(spark, sample_dir).collect()}
     line_errors = []

@@ -23,7 +23,8 @@ def test_the_latest_candle_then_the_latest_delivery_then_the_highest_close_wins(
         *(candle("A", "2021-10-03T07:00", close) for close in (NAN, INF, None, -3.0, -4.0)),
     ]
     data_dir = write_tables(tmp_path, instruments=listing("A"), candles=candles)
-    assert [closed for _, closed in rows_of(history.price_history(spark, data_dir), "dt", "closed")] == [1.0, None, -3.0]
+    closes = rows_of(history.price_history(spark, data_dir), "dt", "closed")
+    assert [closed for _, closed in closes] == [1.0, None, -3.0]
 
 
 def test_a_period_holds_its_start_but_not_its_end_and_one_close_is_too_few(spark, tmp_path):

@@ -18,7 +18,11 @@ pytestmark = pytest.mark.usefixtures("many_partitions")
 def rows(spark):
     rng = random.Random(0)
     keys = ["hot"] * 1500 + [f"key {rng.randrange(40)}" for _ in range(500)] + ["alone"]
-    return frame(spark, [(key, id, float(rng.randrange(50))) for id, key in enumerate(keys)], "key string, id bigint, value double")
+    return frame(
+        spark,
+        [(key, id, float(rng.randrange(50))) for id, key in enumerate(keys)],
+        "key string, id bigint, value double",
+    )
 
 
 def order():
@@ -35,7 +39,9 @@ def test_number_all_rows(rows):
 
 
 def test_number_rows(rows):
-    expected = rows.withColumns({"place": F.row_number().over(in_group()), "size": F.count("*").over(Window.partitionBy("key"))})
+    expected = rows.withColumns(
+        {"place": F.row_number().over(in_group()), "size": F.count("*").over(Window.partitionBy("key"))}
+    )
     assert_same(number_rows(rows, ["key"], order(), "place", "size").select(expected.columns), expected)
 
 
@@ -52,18 +58,24 @@ def test_accumulate_before(rows, fold):
 
 
 def test_exact_median(rows):
-    assert_same(exact_median(rows, ["key"], "value", "id", "median"), rows.groupBy("key").agg(F.median("value").alias("median")))
+    assert_same(
+        exact_median(rows, ["key"], "value", "id", "median"), rows.groupBy("key").agg(F.median("value").alias("median"))
+    )
 
 
 @pytest.mark.parametrize("how", ["inner", "left"])
 @pytest.mark.parametrize("broadcast_bytes", [10**6, 0], ids=["broadcast", "salted"])
 def test_join_lookup(spark, rows, how, broadcast_bytes):
-    lookup = frame(spark, [("hot", "a"), ("hot", "b"), ("alone", "c"), ("unused", "d"), (None, "e")], "key string, label string")
+    lookup = frame(
+        spark, [("hot", "a"), ("hot", "b"), ("alone", "c"), ("unused", "d"), (None, "e")], "key string, label string"
+    )
     joined = join_lookup(rows, lookup, ["key"], how, broadcast_bytes=broadcast_bytes, rows_per_task=50)
     assert_same(joined, rows.join(lookup, "key", how))
 
 
 def test_salting_spreads_a_hot_key_even_if_its_rows_are_copies(spark):
     copies = spark.range(6400, numPartitions=64).select(F.lit("hot").alias("key"))
-    joined = join_lookup(copies, frame(spark, [("hot", 1)], "key string, label int"), ["key"], broadcast_bytes=0, rows_per_task=100)
+    joined = join_lookup(
+        copies, frame(spark, [("hot", 1)], "key string, label int"), ["key"], broadcast_bytes=0, rows_per_task=100
+    )
     assert joined.groupBy(F.spark_partition_id()).count().agg(F.max("count")).first()[0] < 6400 / 3

@@ -59,13 +59,22 @@ def test_a_screen_is_cut_to_size_before_its_shuffle(spark, awkward_dir, plan_of)
     assert re.fullmatch(r"WindowGroupLimit .* 100, Partial", steps[shuffle - 1])
 
 
-@pytest.mark.parametrize("name", ["forecast_errors", "forecast_cross_validation", "forecast_tuning", "trend_changepoints", "robust_trend"])
+@pytest.mark.parametrize(
+    "name", ["forecast_errors", "forecast_cross_validation", "forecast_tuning", "trend_changepoints", "robust_trend"]
+)
 def test_models_are_fitted_once(spark, awkward_dir, plan_of, name):
     assert plan_of(JOBS[name](spark, awkward_dir)).count("EvalPython") == 1
 
 
 @pytest.mark.parametrize(
-    "name", ["two_stage_screen", "rolling_stats", "market_index", "report_revisions", "source_reconciliation", "linear_trend"]
+    "name", [
+        "two_stage_screen",
+        "rolling_stats",
+        "market_index",
+        "report_revisions",
+        "source_reconciliation",
+        "linear_trend",
+    ]
 )
 def test_no_nested_loop_no_single_task_and_no_python(spark, awkward_dir, plan_of, many_partitions, name):
     assert not re.search("Cartesian|NestedLoop|SinglePartition|Python", plan_of(JOBS[name](spark, awkward_dir)))

@@ -62,7 +62,10 @@ def test_a_backfill_completes_the_table_and_agrees_with_single_editions(spark, a
 
 def test_a_second_catch_up_publishes_nothing(spark, two_stocks, output):
     published = reports.report_catch_up(spark, two_stocks, output=output)
-    assert set(rows_of(published, "period_to", "cause")) == {(date(2021, 10, 24), "missed"), (date(2021, 10, 25), "crashed")}
+    assert set(rows_of(published, "period_to", "cause")) == {
+        (date(2021, 10, 24), "missed"),
+        (date(2021, 10, 25), "crashed"),
+    }
     written = data_files(f"{output}/reports")
     assert reports.report_catch_up(spark, two_stocks, output=output).isEmpty()
     assert data_files(f"{output}/reports") == written
@@ -82,7 +85,7 @@ def test_republishing_corrects_recent_editions_only(spark, two_stocks, output):
     table = reports.report_republish(spark, two_stocks, output=output)
     assert_same(table, first)
     assert edition_files(output, 24) == older
-    leaders = [(day.day, figi, revision) for day, figi, revision in rows_of(table.where("rank = 1"), "period_to", "figi", "revision")]
+    leaders = rows_of(table.where("rank = 1").select(F.day("period_to"), "figi", "revision"))
     assert leaders == [(23, "A", 1), (24, "A", 1), (25, "B", 2), (26, "B", 2), (27, "B", 2)]
 
 
@@ -99,7 +102,10 @@ def test_messages_follow_the_reports(spark, awkward_dir, output):
     assert spark.read.parquet(f"{output}/outbox").count() == 12
 
     def tables(currency):
-        return [("section", currency, None), *(("table", currency, screen) for screen in ("calm", "volatile", "growth"))]
+        return [
+            ("section", currency, None),
+            *(("table", currency, screen) for screen in ("calm", "volatile", "growth")),
+        ]
 
     heading = ("heading", None, None)
     layout = [heading, *tables("rub"), *tables("usd"), heading, tables("rub")[-1], tables("usd")[-1]]
@@ -112,7 +118,9 @@ def test_messages_follow_the_reports(spark, awkward_dir, output):
     places = rows_of(run_sql(awkward_dir, reports_sql.PUBLISH_DUE_REPORTS), "report", "caption", "rank", "figi")
     for row in messages:
         if row.message_type == "table":
-            assert row.figis == [figi for report, caption, _, figi in places if (report, caption) == (row.report, row.caption)]
+            assert row.figis == [
+                figi for report, caption, _, figi in places if (report, caption) == (row.report, row.caption)
+            ]
             assert row.figis and all(text in row.message for text in [row.caption, *row.figis])
         else:
             assert row.caption is None and row.figis is None

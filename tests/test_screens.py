@@ -23,7 +23,14 @@ PICKS = {
 
 @pytest.mark.parametrize("screen", PICKS, ids=lambda screen: screen.screen)
 def test_hand_worked_screens(spark, screen):
-    figures = {"A": (0.01, 1.02), "B": (0.02, 1.05), "C": (0.03, 1.3), "D": (0.04, 0.9), "E": (None, 1.0), "N": (None, None)}
+    figures = {
+        "A": (0.01, 1.02),
+        "B": (0.02, 1.05),
+        "C": (0.03, 1.3),
+        "D": (0.04, 0.9),
+        "E": (None, 1.0),
+        "N": (None, None),
+    }
     stats = frame(spark, [(figi, "etf", "usd", *pair) for figi, pair in figures.items()], STATS)
     assert rows_of(apply_screens(stats, [screen], ["currency"]), "rank", "figi") == list(enumerate(PICKS[screen], 1))
 
@@ -31,7 +38,8 @@ def test_hand_worked_screens(spark, screen):
 def test_a_difference_beyond_nine_decimals_is_a_tie_that_goes_to_the_lower_figi(spark):
     growth = {"G": 2.0 + 1e-12, "F": 2.0, "H": 2.0 + 1e-8, "I": INF}
     stats = frame(spark, [(figi, "etf", "rub", 0.01, value) for figi, value in growth.items()], STATS)
-    assert rows_of(apply_screens(stats, [Screen("growth", 4)], ["currency"]), "rank", "figi") == list(enumerate("IHFG", 1))
+    screened = apply_screens(stats, [Screen("growth", 4)], ["currency"])
+    assert rows_of(screened, "rank", "figi") == list(enumerate("IHFG", 1))
 
 
 def test_titles():
@@ -53,7 +61,9 @@ def test_frontier_layers_agree_with_comparing_all_pairs(spark, many_partitions,
     rows += [(f"L{index}", "etf", "rub", float(index // 2), float(index // 2 - index % 2)) for index in range(60)]
     expected, left = [], rows
     for layer in (1, 2, 3):
-        beaten = [b for b in left if any(a[2] == b[2] and a[3] <= b[3] and a[4] >= b[4] and a[3:] != b[3:] for a in left)]
+        beaten = [
+            b for b in left if any(a[2] == b[2] and a[3] <= b[3] and a[4] >= b[4] and a[3:] != b[3:] for a in left)
+        ]
         expected += [(row[0], layer) for row in left if row not in beaten]
         left = beaten
     stats = frame(spark, [*rows, ("X", "etf", "usd", None, 9.0), ("Y", "etf", "usd", 0.0, INF)], STATS)

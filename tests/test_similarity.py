@@ -35,7 +35,9 @@ def vectors():
         chain.append(turned(rng, chain[-1], 0.9905))
     copies = np.tile(loners[5], (100, 1))
     near_copies = turned(rng, np.tile(loners[6], (100, 1)), 0.997)
-    return rng.permutation(np.vstack([loners, *partners, chain, copies, near_copies, turned(rng, near_copies[:12], 0.9901)]))
+    return rng.permutation(
+        np.vstack([loners, *partners, chain, copies, near_copies, turned(rng, near_copies[:12], 0.9901)])
+    )
 
 
 def profiles(spark, vectors):
@@ -44,18 +46,20 @@ def profiles(spark, vectors):
     return frame(spark, rows, "figi string, currency string, total_incr double, profile array<double>")
 
 
-@pytest.mark.parametrize("bits", [0, 1, 8, 16])
-def test_vectors_at_the_threshold_always_share_a_covering_cell(bits):
+@pytest.mark.parametrize("halvings", [0, 1, 5, 12])
+def test_vectors_at_the_threshold_always_share_a_covering_cell(halvings):
     rng = np.random.default_rng(1)
     first = unit(rng.standard_normal((2000, WIDTH)))
-    cells = [covering_cells(side, bits, 0.99) for side in (first, turned(rng, first, 0.99))]
+    cells = [covering_cells(side, halvings, 0.99) for side in (first, turned(rng, first, 0.99))]
     assert all(set(left) & set(right) for left, right in zip(*cells))
 
 
 def test_hashed_cells_keep_close_vectors_together_and_others_apart():
     rng = np.random.default_rng(2)
     first = unit(rng.standard_normal((5000, WIDTH)))
-    own, close, unrelated = (hashed_cells(side, 14, 0.95, 0.001) for side in (first, turned(rng, first, 0.95), first[::-1]))
+    own, close, unrelated = (
+        hashed_cells(side, 14, 0.95, 0.001) for side in (first, turned(rng, first, 0.95), first[::-1])
+    )
     assert (own == close).any(axis=1).mean() > 0.995
     assert (own == unrelated).any(axis=1).mean() < 0.01
 

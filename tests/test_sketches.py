@@ -15,7 +15,9 @@ def test_active_instruments_are_within_five_percent(spark, sample_dir):
 def test_quantiles_are_within_half_a_percent_in_rank(spark, sample_dir):
     monthly = "SELECT kind, currency, strftime(dt, '%Y-%m'), list(move ORDER BY move)"
     exact = rows_of(run_sql(sample_dir, f"{monthly} FROM ({statistics_sql.MARKET_MOVES}) GROUP BY ALL"))
-    for estimated, (*market, moves) in zip(rows_of(statistics.approx_ratio_quantiles(spark, sample_dir)), exact, strict=True):
+    for estimated, (*market, moves) in zip(
+        rows_of(statistics.approx_ratio_quantiles(spark, sample_dir)), exact, strict=True
+    ):
         assert estimated[:4] == (*market, len(moves))
         assert list(estimated[4:]) == sorted(estimated[4:])
         for share, estimate in zip((0.01, 0.05, 0.5, 0.95, 0.99), estimated[4:]):

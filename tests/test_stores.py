@@ -70,7 +70,11 @@ def test_a_stored_close_gives_way_only_to_a_better_candle(spark, tmp_path):
     store = CloseStore(spark, str(tmp_path))
     stored = daily("A", [1.0, 2.0, 3.0], "2021-10-01")
     store.absorb(frame(spark, stored, "candles"), load=1)
-    later = [stored[0], candle("A", "2021-10-02", 9.0, "2021-10-02T01:00"), candle("A", "2021-10-03", 3.0, "2021-10-09")]
+    later = [
+        stored[0],
+        candle("A", "2021-10-02", 9.0, "2021-10-02T01:00"),
+        candle("A", "2021-10-03", 3.0, "2021-10-09"),
+    ]
     for _ in range(2):
         store.absorb(frame(spark, later + daily("A", [4.0], "2021-11-01"), "candles"), load=2)
         actions = [row[1:] for row in rows_of(store.effect_of(2), "dt", "closed", "action")]

@@ -86,10 +86,12 @@ def test_an_edition_goes_out_when_due_and_is_never_revised(spark, tmp_path):
     assert landing.run(spark, streams.streaming_reports).isEmpty()
 
     landing.land([candle("other", "2021-10-20T05:00", 1.0, "2021-10-20T05:30", resolution="1min")])
-    assert rows_of(landing.run(spark, streams.streaming_reports), "period_to", "total_incr") == [(date(2021, 10, 20), 2.0)]
+    editions = rows_of(landing.run(spark, streams.streaming_reports), "period_to", "total_incr")
+    assert editions == [(date(2021, 10, 20), 2.0)]
     published = data_files(f"{landing.output}/reports")
 
-    landing.land([candle("A", "2021-10-19T07:00", close, loaded_at) for close, loaded_at in [(3.0, "2021-10-20T05:30"), (4.0, "2021-10-21T05:30")]])
+    corrections = {3.0: "2021-10-20T05:30", 4.0: "2021-10-21T05:30"}
+    landing.land([candle("A", "2021-10-19T07:00", close, loaded_at) for close, loaded_at in corrections.items()])
     editions = rows_of(landing.run(spark, streams.streaming_reports), "period_to", "total_incr")
     assert editions == [(date(2021, 10, 20), 2.0), (date(2021, 10, 21), 3.0)]
     assert set(published) < set(data_files(f"{landing.output}/reports"))
@@ -115,7 +117,8 @@ def test_closes_are_scored_against_models_that_stay_as_they_are(spark, tmp_path)
     band = ("figi", "ds", "yhat", "yhat_lower", "yhat_upper")
     assert rows_of(landing.run(spark, streams.stream_forecast_alerts), *band) == rows_of(predicted, *band)
 
-    corrections = [candle("line", day, close, "2021-10-20") for day, close in [("2021-10-02", 99.0), ("2021-10-09", 99.0), ("2021-10-10", None)]]
+    corrected = {"2021-10-02": 99.0, "2021-10-09": 99.0, "2021-10-10": None}
+    corrections = [candle("line", day, close, "2021-10-20") for day, close in corrected.items()]
     landing.land(corrections + daily("line", [71.0], "2021-12-01"))
     landing.land(line)
     landing.crash(spark, streams.stream_forecast_alerts)
