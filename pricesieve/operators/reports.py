@@ -143,7 +143,7 @@ def editions_of_runs(runs: DataFrame, entries: DataFrame, delivered: DataFrame,
     run = ("run_id", "report", "end", "days")
     stats = series_stats(winners(in_period, within=run), *run)
 
-    listed = entries.where(covered_by(reports)).withColumnRenamed("kind", "report").drop("fetched_at")
-    catalog = first_entries(listed, ["run_id", "report", "figi"], ["page_id", "pos"])
+    first_listed = first_entries(entries, ["run_id", "kind", "figi"], ["page_id", "pos"])
+    catalog = first_listed.where(covered_by(reports)).withColumnRenamed("kind", "report")
     placed = places(stats.join(catalog, ["run_id", "report", "figi"]), reports, ["run_id"])
     return report_rows(placed, reports, "run_id")

@@ -8,7 +8,7 @@ from pricesieve.periods import as_utc
 from pricesieve.plans import reports, reports_sql
 from pricesieve.stores.reports import ReportTable
 from tests.comparing import assert_same, data_files, rows_of, run_sql
-from tests.made_up import at, candle, daily, listing, write_tables
+from tests.made_up import at, body, candle, daily, listing, response, write_tables
 
 
 @pytest.fixture
@@ -137,3 +137,17 @@ def test_rebuilding_the_runs_reports_again_doubles_nothing(spark, awkward_dir, o
     assert_same(rebuilt, run_sql(awkward_dir, reports_sql.REPORTS_FROM_RESPONSES))
     failures = rows_of(spark.read.parquet(f"{output}/failed_responses"), "response_id")
     assert failures and len(set(failures)) == len(failures)
+
+
+def test_a_runs_first_entry_settles_the_currency(spark, tmp_path):
+    started_at = at("2021-10-25T05:30")
+    listed = [("A", "EUR"), ("A", "USD"), ("B", "RUB"), ("B", "EUR")]
+    entries = body("instruments", [{"figi": figi, "name": figi, "currency": currency} for figi, currency in listed])
+    candles = body("candles", [{"time": f"2021-10-2{day}T07:00:00Z", "c": day} for day in (1, 2)])
+    data_dir = write_tables(
+        tmp_path,
+        job_runs=[(7, "stock", started_at, started_at)],
+        catalog_pages=[(1, 7, "stock", started_at, entries)],
+        responses=[response(number, candles, figi, run_id=7) for number, figi in enumerate("AB")],
+    )
+    assert rows_of(reports.reports_from_responses(spark, data_dir), "figi", "currency") == [("B", "rub")]
