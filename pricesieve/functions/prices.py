@@ -11,10 +11,13 @@ INFINITY = float("inf")
 COMPARED_DECIMALS = 9
 
 
+def _column(value: Column | str) -> Column:
+    return F.col(value) if isinstance(value, str) else value
+
+
 def finite(value: Column | str) -> Column:
     """The value, or null in place of NaN and infinity."""
-    column = F.col(value) if isinstance(value, str) else value
-    return F.when(F.abs(column) < INFINITY, column)
+    return F.when(F.abs(value) < INFINITY, _column(value))
 
 
 def defined(value: Column) -> Column:
@@ -23,8 +26,14 @@ def defined(value: Column) -> Column:
 
 
 def comparable(statistic: Column | str) -> Column:
-    """A statistic at the precision at which it is ranked or held against a threshold."""
-    return F.round(statistic, COMPARED_DECIMALS)
+    """A statistic rounded to the precision at which it is ranked, with halves going away from zero.
+
+    It stays in doubles: ``F.round`` builds a big decimal per row, which costs more than the ranking.
+    """
+    scale = 10.0**COMPARED_DECIMALS
+    scaled = _column(statistic) * scale
+    nearest = F.rint(scaled)
+    return F.when(F.abs(scaled - nearest) == 0.5, scaled + F.signum(scaled) / 2).otherwise(nearest) / scale
 
 
 def growth_ratio(closed: Column, previous: Column) -> Column:

@@ -51,14 +51,26 @@ def covering_cells(vectors: np.ndarray, halvings: int, correlation: float) -> li
     return np.split(cells[np.argsort(owners)], np.cumsum(np.bincount(owners // tables))[:-1])
 
 
-def lowest_connected(size: int, low: np.ndarray, high: np.ndarray) -> np.ndarray:
-    """For each of ``size`` nodes, the lowest node that the given links connect it with."""
+def lowest_connected(size: int, first: np.ndarray, second: np.ndarray, linked: np.ndarray) -> np.ndarray:
+    """For each of ``size`` nodes the lowest it is connected with; ``linked[i, j]`` links ``first[i]`` to ``second[j]``.
+
+    One link per node is followed first. Among copies that settles nearly all the others unread.
+    """
     roots = np.arange(size)
-    while len(low):
-        np.minimum.at(roots, high, low)
+    if linked.any():
+        for nodes, partners, links in ((first, second, linked), (second, first, linked.T)):
+            has_link = links.any(axis=1)
+            roots = _united(roots, nodes[has_link], partners[links[has_link].argmax(axis=1)])
+        rows, columns = np.nonzero(linked & (roots[first, None] != roots[second]))
+        roots = _united(roots, first[rows], second[columns])
+    return roots
+
+
+def _united(roots: np.ndarray, left: np.ndarray, right: np.ndarray) -> np.ndarray:
+    """Hook each link's higher root onto its lower one, and flatten, until all links lie within one root."""
+    while (apart := roots[left] != roots[right]).any():
+        left, right = roots[left[apart]], roots[right[apart]]
+        np.minimum.at(roots, np.maximum(left, right), np.minimum(left, right))
         while not np.array_equal(roots, roots[roots]):
             roots = roots[roots]
-        apart = roots[low] != roots[high]
-        ends = roots[low[apart]], roots[high[apart]]
-        low, high = np.minimum(*ends), np.maximum(*ends)
     return roots

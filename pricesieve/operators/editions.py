@@ -23,6 +23,7 @@ from pricesieve.periods import Period, to_micros
 
 
 def _schedules(reports: Sequence[Report]) -> Column:
+    """Each report is due at ``anchor`` plus any multiple of ``step``, both in microseconds."""
     return records(
         (
             {
@@ -38,11 +39,16 @@ def _schedules(reports: Sequence[Report]) -> Column:
     )
 
 
-def _members(catalog: DataFrame, reports: Sequence[Report]) -> DataFrame:
+def _subscriptions(catalog: DataFrame, reports: Sequence[Report]) -> DataFrame:
     """A row per instrument and report that covers it, with the report's schedule."""
     paired = catalog.select("figi", "kind", "currency", F.inline(_schedules(reports)))
     covered = (F.col("kind") == F.col("report")) & F.array_contains("currencies", F.col("currency"))
-    return paired.where(covered).drop("kind", "currencies")
+    return paired.where(covered).select("figi", "report", "days", "anchor", "step")
+
+
+def _with_market(stats: DataFrame, catalog: DataFrame) -> DataFrame:
+    """Add ``report`` and ``currency`` last, so that the rows repeated per edition carry no text but the figi."""
+    return stats.join(catalog.select("figi", F.col("kind").alias("report"), "currency"), "figi")
 
 
 def _last_due(instant: Column) -> Column:
@@ -84,7 +90,7 @@ def final_stats(
     last_end = F.least(F.col("at") + length, F.lit(to_micros(period.end)))
     paired = (
         price_steps(finalists)
-        .join(_members(catalog, reports), "figi")
+        .join(_subscriptions(catalog, reports), "figi")
         .withColumn("end", F.explode(_dues_between(F.col("at"), last_end)))
         .withColumn("start", F.col("end") - length)
     )
@@ -92,7 +98,7 @@ def final_stats(
         paired = paired.where(F.col("start") >= to_micros(period.start))
     if only is not None:
         paired = join_lookup(paired, only.select("report", "end"), ["report", "end"])
-    return stats_of_steps(paired, ["report", "days", "currency", "end"])
+    return _with_market(stats_of_steps(paired, ["days", "end"]), catalog)
 
 
 def timely_deliveries(delivered: DataFrame, reports: Sequence[Report]) -> DataFrame:
@@ -122,8 +128,9 @@ def first_known_stats(
 
     since = visible if after is None else F.greatest(visible, F.lit(to_micros(after)))
     expiry = F.least(F.unix_micros("time") + F.col("days") * MICROS_PER_DAY, F.col("beaten"), F.lit(to_micros(until)))
-    paired = spans.join(_members(catalog, reports), "figi").withColumn("end", F.explode(_dues_between(since, expiry)))
-    return series_stats(paired, "end", "days", "report", "currency")
+    subscribed = spans.join(_subscriptions(catalog, reports), "figi")
+    paired = subscribed.withColumn("end", F.explode(_dues_between(since, expiry)))
+    return _with_market(series_stats(paired, "days", "end"), catalog)
 
 
 def edition_rows(catalog: DataFrame, stats: DataFrame, reports: Sequence[Report]) -> DataFrame:

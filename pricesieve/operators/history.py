@@ -12,6 +12,7 @@ from pricesieve.operators.catalog import complete_entries
 from pricesieve.operators.closes import daily_closes
 from pricesieve.operators.ordering import number_all_rows
 from pricesieve.periods import ALL_TIME, Period, as_utc
+from pricesieve.scratch import checkpoint
 
 # A single close has no growth, so an instrument needs this many in a period to count.
 MIN_CLOSES = 2
@@ -60,7 +61,8 @@ def last_rows(history: DataFrame, count: int) -> DataFrame:
 def coverage(history: DataFrame) -> DataFrame:
     """Non-null counts per instrument, with a ``position`` from 0 that puts the shortest history first."""
     counts = [F.count(column).alias(f"n_{column}") for column in ("currency", "closed", "dt")]
-    return number_all_rows(history.groupBy("name", "figi").agg(*counts), ["n_dt", "figi"], "position", start=0)
+    covered = checkpoint(history.groupBy("name", "figi").agg(*counts))
+    return number_all_rows(covered, ["n_dt", "figi"], "position", start=0)
 
 
 def nest(catalog: DataFrame, closes: DataFrame) -> DataFrame:

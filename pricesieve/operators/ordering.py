@@ -15,6 +15,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from pricesieve.functions.literals import constant
+from pricesieve.operators.joins import join_lookup
 from pricesieve.scratch import checkpoint
 
 Order = Sequence[Column | str]
@@ -51,8 +52,8 @@ def number_rows(rows: DataFrame, by: Sequence[str], order: Order, name: str, siz
     shifts = _extents(sliced, by).withColumn("_shift", before - F.col("_first") + 1)
     if size:
         shifts = shifts.withColumn(size, F.sum("_rows").over(group))
-    numbered = sliced.join(shifts, [*by, "_slice"]).withColumn(name, F.col("_serial") + F.col("_shift"))
-    return numbered.drop("_slice", "_serial", "_rows", "_first", "_shift")
+    shifted = join_lookup(sliced, checkpoint(shifts.drop("_rows", "_first")), [*by, "_slice"])
+    return shifted.withColumn(name, F.col("_serial") + F.col("_shift")).drop("_slice", "_serial", "_shift")
 
 
 def _extents(sliced: DataFrame, by: Sequence[str]) -> DataFrame:

@@ -16,6 +16,7 @@ from pricesieve.functions.prices import comparable
 from pricesieve.operators.growth import MARKET
 from pricesieve.operators.many_periods import requested_stats
 from pricesieve.operators.ordering import number_rows, top_rows
+from pricesieve.scratch import checkpoint
 
 SCREEN_FIELDS = "screen string, top_incr bigint, top_std bigint, ascending_std boolean, ascending_incr boolean"
 VOLATILITY_SIDES = {"calm": True, "volatile": False}
@@ -64,7 +65,7 @@ def _sort_key(statistic: Column, ascending: Column) -> Column:
 
 
 def _best(rows: DataFrame, by: Sequence[str], key: Column, limit: int, name: str) -> DataFrame:
-    keyed = rows.withColumn("_key", comparable(key))
+    keyed = rows.withColumn("_key", key).withColumn("_key", comparable("_key"))
     return top_rows(keyed, by, [F.asc_nulls_last("_key"), "figi"], limit, name).drop("_key")
 
 
@@ -109,7 +110,8 @@ def volatility_shortlists(stats: DataFrame, size: int, by: Sequence[str] = MARKE
 
 def rank_all(rows: DataFrame, by: Sequence[str], statistic: str, name: str = "rank") -> DataFrame:
     """Rank every instrument of each group, highest statistic first."""
-    keyed = rows.withColumn("_key", comparable(statistic))
+    # The sort samples its input first, which must not compute the statistics a second time.
+    keyed = checkpoint(rows.withColumn("_key", comparable(statistic)))
     return number_rows(keyed, by, [F.desc_nulls_last("_key"), "figi"], name).drop("_key")
 
 

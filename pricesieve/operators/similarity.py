@@ -91,9 +91,10 @@ def families(
 
     def spanning_links(tile: pd.DataFrame) -> pd.DataFrame:
         tile = tile.sort_values("figi")
-        low, high, _ = tiling.close_pairs(tile, correlation)
+        first, second, products = tiling.compare_blocks(tile)
+        roots = lowest_connected(len(tile), first, second, products >= correlation)
         figis = tile["figi"].to_numpy()
-        links = pd.DataFrame({"high": figis, "low": figis[lowest_connected(len(figis), low, high)]})
+        links = pd.DataFrame({"high": figis, "low": figis[roots]})
         return links[links["high"] != links["low"]]
 
     def links_between(blocks: DataFrame, partners: Column) -> DataFrame:

@@ -84,16 +84,17 @@ def tiles(blocks: DataFrame, partners: Column, *carry: str) -> GroupedData:
     )
 
 
+def compare_blocks(tile: pd.DataFrame) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """The row numbers of a tile's two blocks, which may be the same, and the dot products between them."""
+    vectors = np.stack(tile["profile"])
+    first, second = (np.flatnonzero(tile["block"] == tile[side]) for side in ("low_block", "high_block"))
+    return first, second, vectors[first] @ vectors[second].T
+
+
 def close_pairs(tile: pd.DataFrame, threshold: float) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """Row numbers ``low < high`` and the dot product of the pairs in a tile that reach ``threshold``.
-
-    A tile of one block pairs its rows with each other; a tile of two pairs one block with the other.
-    """
-    blocks, vectors = tile["block"].to_numpy(), np.stack(tile["profile"])
-    low_block, high_block = tile["low_block"].iloc[0], tile["high_block"].iloc[0]
-    first, second = np.flatnonzero(blocks == low_block), np.flatnonzero(blocks == high_block)
-    products = vectors[first] @ vectors[second].T
+    """Row numbers ``low < high`` and the dot product of each pair in a tile that reaches ``threshold``."""
+    first, second, products = compare_blocks(tile)
     close = products >= threshold
-    rows, columns = np.nonzero(np.triu(close, 1) if low_block == high_block else close)
+    rows, columns = np.nonzero(np.triu(close, 1) if np.array_equal(first, second) else close)
     ends = first[rows], second[columns]
     return np.minimum(*ends), np.maximum(*ends), products[rows, columns]

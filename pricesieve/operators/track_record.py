@@ -13,6 +13,7 @@ from pricesieve.functions.prices import finite
 from pricesieve.functions.times import MICROS_PER_DAY, date_of_micros
 from pricesieve.operators.closes import latest_load
 from pricesieve.operators.editions import final_stats
+from pricesieve.operators.joins import join_lookup
 from pricesieve.operators.ordering import exact_median
 from pricesieve.operators.reports import EDITION, Report, places, setting
 from pricesieve.operators.screens import extremes, volatility_shortlists
@@ -82,13 +83,20 @@ def _past_and_ahead(
     return stats.where(F.col("end") <= to_micros(clock) - horizon), ahead.where(F.col("forward").isNotNull())
 
 
+def _with_forward(picks: DataFrame, ahead: DataFrame) -> DataFrame:
+    """Add each pick's ``forward`` growth. The few picks go to the many instruments, and not the other way."""
+    keys = ["figi", "end"]
+    picks = checkpoint(picks)
+    return picks.join(join_lookup(ahead.select(*keys, "forward"), picks.select(keys).distinct(), keys), keys, "left")
+
+
 def forward_growth(catalog: DataFrame, candles: DataFrame, reports: Sequence[Report], horizon_days: int) -> DataFrame:
     """Per screen and edition, its picks' mean growth afterwards beside the median of their market."""
     past, ahead = _past_and_ahead(catalog, candles, reports, horizon_days)
     market = ["end", "report", "currency"]
     picks = places(past.where(F.col("days") == setting(reports, "days")), reports)
     scores = (
-        picks.join(ahead, [*market, "figi"], "left")
+        _with_forward(picks, ahead)
         .groupBy(*market, "screen")
         .agg(F.count("*").alias("n_picks"), F.count("forward").alias("n_scored"), F.avg("forward").alias("picks_incr"))
     )
@@ -124,7 +132,7 @@ def sweep_settings(
         .where(F.col("rank") <= F.col("top_incr"))
     )
     # A group holds at most top_incr picks per edition, few enough for the built-in median.
-    trials = picks.join(ahead, ["end", "report", "currency", "figi"], "left").groupBy(
+    trials = _with_forward(picks, ahead).groupBy(
         "days", "top_std", "top_incr", "currency", F.col("std_side").alias("screen")
     )
     return trials.agg(

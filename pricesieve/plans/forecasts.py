@@ -37,7 +37,7 @@ from pricesieve.operators.trends import least_absolute_lines, least_squares_line
 from pricesieve.periods import Period
 from pricesieve.plans.defaults import ANALYSIS_DAY, FOUR_YEARS, TEST_SHARE
 from pricesieve.plans.loaders import load_history, load_market, load_split
-from pricesieve.scratch import checkpoint, output_folder
+from pricesieve.scratch import output_folder
 from pricesieve.sinks.parquet import replace_table
 from pricesieve.stores.models import ModelStore, TrainedModels
 
@@ -244,9 +244,7 @@ def forecast_screen(
     """Rank the stocks that still trade, per currency, by the growth their model expects until ``target``."""
     catalog, candles = load_market(spark, data_dir, "stock")
     outlook = expected_growth(model_columns(daily_closes(catalog, candles, period)), target, traded_since, min_closes)
-    # Ranking samples its input before sorting it, which must not fit every model twice.
-    fitted = checkpoint(outlook.join(catalog.select("figi", "currency"), "figi"))
-    ranked = rank_all(fitted, ["currency"], "expected_incr")
+    ranked = rank_all(outlook.join(catalog.select("figi", "currency"), "figi"), ["currency"], "expected_incr")
     return ranked.select("figi", "currency", "last_ds", "last_closed", "yhat", "expected_incr", "rank")
 
 

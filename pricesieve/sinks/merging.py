@@ -20,6 +20,9 @@ from pricesieve.sinks.staging import StagedCopy, finish_staged_copies
 
 _BUILT = "_BUILT"
 
+# Gives the new content of some partitions, from their stored rows and the changes to them.
+ApplyChanges = Callable[[DataFrame, DataFrame], DataFrame]
+
 
 class Partitioning(NamedTuple):
     """The name of a table's partition column, and how a row's key gives its value."""
@@ -84,13 +87,11 @@ class KeyedTable:
         if files.exists(self.spark, self.path):
             rows = checkpoint(rows)
             rows = rows.join(self.read(self.partitions_of(rows)), self.keys, "left_anti")
-        self._laid_out(rows).write.mode("append").partitionBy(self.partitioning.name).parquet(self.path)
-        files.touch(self.spark, f"{self.path}/{_BUILT}")
+        # A plain append would also commit whatever files a killed append had left in the folder.
+        self.merge(rows, settle=lambda distinct_rows: distinct_rows)
 
     def upsert(self, rows: DataFrame, delete: DataFrame | None = None) -> None:
         """Put ``rows`` in place of the stored rows with their keys, and drop the keys in ``delete``."""
-        if not files.exists(self.spark, self.path):
-            return self.insert(rows)
         changes = rows.select(*self.columns, F.lit(True).alias("_stays"))
         if delete is not None:
             gone = delete.select(*self.keys, F.lit(False).alias("_stays"))
@@ -99,31 +100,47 @@ class KeyedTable:
         def apply(stored: DataFrame, changes: DataFrame) -> DataFrame:
             return stored.join(changes, self.keys, "left_anti").unionByName(changes.where("_stays").drop("_stays"))
 
-        self._rewrite(changes, apply)
+        self._change(rows, changes, apply)
 
     def merge(self, rows: DataFrame, settle: Callable[[DataFrame], DataFrame]) -> None:
         """Take in rows with distinct keys. ``settle`` reduces them and the stored rows to one per key."""
-        if not files.exists(self.spark, self.path):
-            return self.insert(rows)
-        self._rewrite(rows.select(*self.columns), lambda stored, new: settle(stored.unionByName(new)))
+        self._change(rows, rows.select(*self.columns), lambda stored, new: settle(stored.unionByName(new)))
+
+    def _change(self, first_rows: DataFrame, changes: DataFrame, apply: ApplyChanges) -> None:
+        if files.exists(self.spark, self.path):
+            self._rewrite(checkpoint(changes), apply)
+        else:
+            self._write(self._laid_out(first_rows))
+        files.touch(self.spark, f"{self.path}/{_BUILT}")
+
+    def _rewrite(self, changes: DataFrame, apply: ApplyChanges) -> None:
+        """Write the touched partitions anew, by way of a staged copy if any of them holds rows to lose."""
+        touched = self.partitions_of(changes)
+        if not touched:
+            return
+        rewritten = self._laid_out(apply(self.read(touched), changes))
+        at_risk = self._partitions_in(self.path).intersection(touched)
+        if not at_risk:
+            self._write(rewritten)
+            return
+        staged = StagedCopy(self.spark, self.path)
+        rewritten.write.partitionBy(self.partitioning.name).parquet(staged.rows_path)
+        emptied = at_risk - self._partitions_in(staged.rows_path)
+        staged.install(self._install)
+        for value in emptied:
+            empty_partition(self.spark, self.path, self._schema, **{self.partitioning.name: value})
+
+    def _partitions_in(self, folder: str) -> set[str]:
+        prefix = f"{self.partitioning.name}="
+        return {name.removeprefix(prefix) for name in files.children(self.spark, folder) if name.startswith(prefix)}
 
     def _laid_out(self, rows: DataFrame) -> DataFrame:
         """Rebalancing gives a small partition one file and spreads a large one over many tasks."""
         name, value = self.partitioning
         return rows.select(*self.columns).withColumn(name, value).hint("rebalance", name)
 
-    def _rewrite(self, changes: DataFrame, apply: Callable[[DataFrame, DataFrame], DataFrame]) -> None:
-        name = self.partitioning.name
-        changes = checkpoint(changes)
-        if touched := self.partitions_of(changes):
-            staged = StagedCopy(self.spark, self.path)
-            self._laid_out(apply(self.read(touched), changes)).write.partitionBy(name).parquet(staged.rows_path)
-            filled = files.children(self.spark, staged.rows_path)
-            staged.install(self._install)
-            for value in touched:
-                if f"{name}={value}" not in filled:
-                    empty_partition(self.spark, self.path, self._schema, **{name: value})
-        files.touch(self.spark, f"{self.path}/{_BUILT}")
+    def _write(self, laid_out: DataFrame) -> None:
+        replace_partitions(laid_out, self.path, [self.partitioning.name])
 
     def _install(self, rows_path: str) -> None:
-        replace_partitions(read_table(self.spark, rows_path, self._schema), self.path, [self.partitioning.name])
+        self._write(read_table(self.spark, rows_path, self._schema))

@@ -75,7 +75,8 @@ def keep_scores(candles: DataFrame, models: DataFrame, output: str) -> DataStrea
     scores = score_table(candles.sparkSession, output)
 
     def take(batch: DataFrame, _: int) -> None:
-        scored = predict(winners(deliveries(batch)), models, "dt").where(F.col("dt") > F.col("last_ds"))
+        closes = winners(deliveries(batch), catalog=models)
+        scored = predict(closes, models, "dt").where(F.col("dt") > F.col("last_ds"))
         outside = ~F.col("closed").between(F.col("yhat_lower"), F.col("yhat_upper"))
         scores.merge(scored.withColumn("outside", outside), partial(winners, carry=SCORE_COLUMNS))
 

@@ -36,10 +36,10 @@ def test_hand_worked_screens(spark, screen):
 
 
 def test_a_difference_beyond_nine_decimals_is_a_tie_that_goes_to_the_lower_figi(spark):
-    growth = {"G": 2.0 + 1e-12, "F": 2.0, "H": 2.0 + 1e-8, "I": INF}
+    growth = {"G": 2.0 + 1e-12, "F": 2.0, "H": 2.0 + 1e-8, "I": INF, "X": -1e-12, "Y": 0.0, "Z": -0.0}
     stats = frame(spark, [(figi, "etf", "rub", 0.01, value) for figi, value in growth.items()], STATS)
-    screened = apply_screens(stats, [Screen("growth", 4)], ["currency"])
-    assert rows_of(screened, "rank", "figi") == list(enumerate("IHFG", 1))
+    screened = apply_screens(stats, [Screen("growth", 9)], ["currency"])
+    assert rows_of(screened, "rank", "figi") == list(enumerate("IHFGXYZ", 1))
 
 
 def test_titles():

@@ -66,6 +66,13 @@ def test_a_copy_that_was_never_completed_is_ignored(spark, table, monkeypatch):
     assert rows_of(table.read(), "value") == [(1,), (2,), (3,)]
 
 
+def test_files_that_a_killed_write_left_behind_never_enter_the_table(spark, table):
+    march = frame(spark, [(date(2021, 3, 1), 4)], SCHEMA)
+    march.write.parquet(f"{table.path}/_temporary/0/task_0/month=2021-03")
+    table.insert(march)
+    assert rows_of(table.read(), "value") == [(1,), (2,), (3,), (4,)]
+
+
 def test_a_stored_close_gives_way_only_to_a_better_candle(spark, tmp_path):
     store = CloseStore(spark, str(tmp_path))
     stored = daily("A", [1.0, 2.0, 3.0], "2021-10-01")
