@@ -18,7 +18,7 @@ SEASON_SCALE = 10.0
 BAND_SHARE = 0.8
 
 _REWEIGHTINGS = 40
-_NEGLIGIBLE_BEND = 1e-4
+_PRUNING_STEPS = 5
 
 # Floors for a series that the model fits exactly: it stays solvable, and rounding stays inside its band.
 _MIN_VARIANCE = 1e-10
@@ -31,7 +31,8 @@ class Model(NamedTuple):
 
     From each of ``bend_days`` on, the slope changes by the matching entry of ``bend_sizes``. ``season``
     holds the weights of the yearly sines and then of the cosines. ``band`` is the distance from the
-    model within which ``BAND_SHARE`` of the points lie.
+    model within which ``BAND_SHARE`` of the points lie, and ``daily_band`` the same for one day's change
+    in that distance.
     """
 
     intercept: float
@@ -40,6 +41,7 @@ class Model(NamedTuple):
     bend_sizes: np.ndarray
     season: np.ndarray
     band: float
+    daily_band: float
     train_rmse: float
 
 
@@ -51,6 +53,7 @@ class _Series:
     """
 
     def __init__(self, days: np.ndarray, closes: np.ndarray) -> None:
+        self.gaps = np.diff(days)
         self.span = float(days[-1] - days[0])
         self.scale = float(np.abs(closes).max()) or 1.0
         time = (days - days[0]) / self.span
@@ -76,7 +79,7 @@ class _Series:
     def model(self, bends: np.ndarray) -> Model:
         """The model that goes with the chosen bends, in units of price and days."""
         mix = np.append(-bends, 1.0)
-        weights, errors = self.explained @ mix * self.scale, np.abs(self.left_over @ mix)
+        weights, errors = self.explained @ mix * self.scale, self.left_over @ mix
         used = np.flatnonzero(bends)
         return Model(
             intercept=weights[0],
@@ -84,11 +87,16 @@ class _Series:
             bend_days=self.bend_days[used],
             bend_sizes=bends[used] * self.scale / self.span,
             season=weights[2:],
-            band=max(np.sort(errors)[math.ceil(BAND_SHARE * len(errors)) - 1], _MIN_BAND) * self.scale,
+            band=max(_band(errors), _MIN_BAND) * self.scale,
+            daily_band=_band(np.diff(errors) / np.sqrt(self.gaps)) * self.scale,
             train_rmse=np.sqrt(np.mean(errors**2)) * self.scale,
         )
 
 
+def _band(errors: np.ndarray) -> float:
+    return np.sort(np.abs(errors))[math.ceil(BAND_SHARE * len(errors)) - 1]
+
+
 def fit_trend_and_season(
     days: Sequence[np.ndarray], closes: Sequence[np.ndarray], flexibility: Sequence[float]
 ) -> list[Model]:
@@ -106,9 +114,12 @@ def fit_trend_and_season(
     prior = np.asarray(flexibility)[:, None, None]
 
     bends, squared_error = np.ones_like(cross) * prior, total
-    for _ in range(_REWEIGHTINGS):
-        spread = np.sqrt(np.abs(bends) * (np.abs(bends) > _NEGLIGIBLE_BEND * prior))
-        penalty = np.maximum(squared_error / sizes, _MIN_VARIANCE) / prior
+    for steps_left in range(_REWEIGHTINGS, 0, -1):
+        variance = np.maximum(squared_error / sizes, _MIN_VARIANCE)
+        # Reweighting only shrinks a useless bend. The last steps drop those that vanish in the noise.
+        least = variance if steps_left <= _PRUNING_STEPS else _MIN_VARIANCE**2
+        spread = np.sqrt(np.abs(bends) * (bends**2 > least))
+        penalty = variance / prior
         bends = spread * np.linalg.solve(spread * gram * spread.mT + penalty * np.eye(BENDS), spread * cross)
         squared_error = total - bends.mT @ (2 * cross - gram @ bends)
     return [each.model(found[:, 0]) for each, found in zip(series, bends)]

@@ -8,13 +8,12 @@ from __future__ import annotations
 import math
 from datetime import date
 from itertools import batched
-from statistics import NormalDist
 
 import pandas as pd
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from pricesieve.functions.fitting import BAND_SHARE, HARMONICS, SEASON_MIN_DAYS, YEAR_DAYS, Model, fit_trend_and_season
+from pricesieve.functions.fitting import HARMONICS, SEASON_MIN_DAYS, YEAR_DAYS, Model, fit_trend_and_season
 
 # The usual prior scale of a bend, with time and price both scaled to 1.
 FLEXIBILITY = 0.05
@@ -24,7 +23,7 @@ MIN_POINTS = 2
 
 _PARAMETER_SCHEMA = (
     "intercept double, slope double, bend_days array<int>, bend_sizes array<double>, season array<double>, "
-    "band double, train_rmse double"
+    "band double, daily_band double, train_rmse double"
 )
 MODEL_SCHEMA = f"figi string, n_train bigint, first_ds date, last_ds date, has_yearly boolean, {_PARAMETER_SCHEMA}"
 
@@ -89,12 +88,9 @@ def _yearly(ds: Column) -> Column:
 
 
 def _half_band(ds: Column) -> Column:
-    """Past the train rows the band widens, as if the slope went on wandering at its past pace."""
+    """Past the train rows the band widens as a random walk does, with the root of the days ahead."""
     ahead = F.greatest(F.datediff(ds, "last_ds"), F.lit(0))
-    wander = F.aggregate("bend_sizes", F.lit(0.0), lambda total, size: F.hypot(total, size))
-    spread = wander * F.sqrt(ahead**3 / (3 * F.datediff("last_ds", "first_ds")))
-    widened = F.hypot("band", NormalDist().inv_cdf((1 + BAND_SHARE) / 2) * spread)
-    return F.when(ahead > 0, widened).otherwise(F.col("band"))
+    return F.hypot("band", F.col("daily_band") * F.sqrt(ahead))
 
 
 def evaluate(rows: DataFrame, ds: Column | str = "ds") -> DataFrame:
@@ -112,8 +108,8 @@ def predict(rows: DataFrame, models: DataFrame, ds: str = "ds") -> DataFrame:
 
 
 def coefficients() -> Column:
-    """A model as one flat array: intercept, slope, band, the number of bends, their days and sizes, the season."""
-    head = F.array("intercept", "slope", "band", F.size("bend_days").cast("double"))
+    """A model as one flat array: intercept, slope, both bands, the number of bends, their days and sizes, season."""
+    head = F.array("intercept", "slope", "band", "daily_band", F.size("bend_days").cast("double"))
     return F.when(is_fitted(), F.concat(head, F.col("bend_days").cast("array<double>"), "bend_sizes", "season"))
 
 

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from datetime import datetime, timedelta
+from datetime import timedelta
 
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
@@ -11,7 +11,7 @@ from pricesieve.functions.prices import finite
 from pricesieve.operators.catalog import complete_entries
 from pricesieve.operators.closes import daily_closes
 from pricesieve.operators.ordering import number_all_rows
-from pricesieve.periods import ALL_TIME, Period, as_utc
+from pricesieve.periods import ALL_TIME, Period
 from pricesieve.scratch import checkpoint
 
 # A single close has no growth, so an instrument needs this many in a period to count.
@@ -47,9 +47,10 @@ def build_history(catalog: DataFrame, candles: DataFrame, period: Period = ALL_T
     return without_short_series(daily_closes(catalog, candles, period)).join(catalog, "figi")
 
 
-def recent_rows(history: DataFrame, end: datetime, days: int) -> DataFrame:
-    """The rows dated at most ``days`` before ``end``, or later."""
-    return history.where(F.col("dt") >= F.lit(as_utc(end).date() - timedelta(days=days)))
+def recent_rows(history: DataFrame, period: Period, days: int) -> DataFrame:
+    """The rows dated at most ``days`` before the end of the period, or later."""
+    _, end = period.bounds()
+    return history.where(F.col("dt") >= F.lit(end.date() - timedelta(days=days)))
 
 
 def last_rows(history: DataFrame, count: int) -> DataFrame:

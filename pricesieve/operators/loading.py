@@ -37,7 +37,7 @@ def plan_requests(instruments: DataFrame, period: Period, batch_size: int = REQU
 
     Entries are numbered before they are repeated, since each has the same number of chunks.
     """
-    start, end = F.lit(period.start), F.lit(period.end)
+    start, end = map(F.lit, period.bounds())
     entries = instruments.where(F.col("figi").isNotNull()).select("kind", "catalog_pos", "figi")
     requests = cut_into_chunks(number_rows(entries, ["kind"], ["catalog_pos"], "entry_no"), start, end)
     earlier = (F.col("entry_no") - 1) * chunk_count(start, end) + F.col("chunk_no")

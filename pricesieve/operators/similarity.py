@@ -33,7 +33,7 @@ def movement_profiles(catalog: DataFrame, candles: DataFrame, period: Period, mi
     """``figi, currency, total_incr, profile``, with a value per date of the period; 1 stands for no trade."""
     rates = F.map_from_entries(F.collect_list(F.struct("dt", "incr_rate"))).alias("rates")
     series = with_ratio(daily_closes(catalog, candles, period)).groupBy("figi").agg(*growth_aggregates(), rates)
-    dates = F.sequence(F.lit(period.start.date()), F.lit(period.end.date()))
+    dates = F.sequence(*(F.lit(bound.date()) for bound in period.bounds()))
     return (
         series.where((F.col("count") >= min_closes) & (F.col("std_incr_rate") > _FLAT))
         .join(catalog.select("figi", "currency"), "figi")

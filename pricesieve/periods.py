@@ -50,6 +50,12 @@ class Period:
         """The ``days`` calendar days that lead up to ``end``."""
         return cls(as_utc(end) - timedelta(days=days), end)
 
+    def bounds(self) -> tuple[datetime, datetime]:
+        """The start and the end, for work that cannot do without them."""
+        if not (self.start and self.end):
+            raise ValueError(f"the period {self} needs both a start and an end here")
+        return self.start, self.end
+
     def holds(self, column: str) -> Column:
         """A predicate on a timestamp column, in a form that reaches the Parquet scan."""
         inside = F.lit(True)

@@ -66,7 +66,7 @@ def research_screens(
     """
     catalog, candles = load_market(spark, data_dir, kind)
     catalog = catalog.where(F.col("currency").isin(*currencies))
-    recent = recent_rows(without_short_series(daily_closes(catalog, candles, period)), period.end, keep_days)
+    recent = recent_rows(without_short_series(daily_closes(catalog, candles, period)), period, keep_days)
     stats = series_stats(recent, min_closes=1).join(catalog, "figi")
     listed = apply_screens(stats, standard_screens(top_std, top_incr), ["currency"])
     return listed.select("currency", "screen", "rank", "figi", "name", *STATISTICS)

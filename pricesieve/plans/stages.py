@@ -70,7 +70,7 @@ def filter_currency(
 
 def filter_recent(spark: SparkSession, data_dir: str, *, keep_days: int = 35, period: Period = ONE_YEAR) -> DataFrame:
     """Give the last days of a longer history, as the research screens see them."""
-    return recent_rows(load_history(spark, data_dir, period), period.end, keep_days).select("figi", "dt", "closed")
+    return recent_rows(load_history(spark, data_dir, period), period, keep_days).select("figi", "dt", "closed")
 
 
 def distinct_instruments(spark: SparkSession, data_dir: str, *, period: Period = FOUR_YEARS) -> DataFrame:

@@ -81,7 +81,7 @@ def test_errors_agree_with_the_backtest(spark, sample_dir, stocks):
             assert scored[figi].beats_naive == (scored[figi].mae < scored[figi].naive_mae)
 
 
-def test_errors_by_horizon_pool_the_backtest(spark, sample_dir, stocks):
+def test_errors_by_horizon_pool_the_backtest_and_the_band_holds_ahead(spark, sample_dir, stocks):
     def with_weeks_ahead(rows):
         days = day_numbers(rows.ds)
         return rows.assign(weeks=np.ceil((days - days[rows.split == "train"].max()) / 7))
@@ -91,7 +91,7 @@ def test_errors_by_horizon_pool_the_backtest(spark, sample_dir, stocks):
     weekly = as_pandas(forecasts.forecast_horizon_errors(spark, sample_dir)).sort_values("weeks_ahead")
     assert weekly.n_closes.tolist() == errors.size().tolist()
     assert weekly.median_error.tolist() == pytest.approx(errors.quantile(0.5, interpolation="lower").tolist())
-    assert weekly.band_coverage.between(0, 1).all()
+    assert np.average(weekly.band_coverage, weights=weekly.n_closes) == pytest.approx(0.8, abs=0.07)
 
 
 def test_cross_validation_beats_the_line(spark, sample_dir, stocks):
