@@ -1,7 +1,7 @@
 """Every scheduled edition of the reports over a stretch of history, in one pass over the feed.
 
 An edition is keyed by its ``end`` in epoch microseconds. The editions that hold a candle follow from
-arithmetic on its time, so no candle is ever joined to a table of editions.
+arithmetic on its time, so it takes no range join to find them.
 """
 
 from __future__ import annotations

@@ -75,14 +75,17 @@ def stock_report(
 def publish_due_reports(
     spark: SparkSession, data_dir: str, *, as_of: datetime = STOCK_DUE, output: str | None = None
 ) -> DataFrame:
-    """Publish each report's latest edition due by ``as_of``, and return the whole report table.
+    """Publish each report's latest edition due by ``as_of`` unless it is out already, and return the report table.
 
-    This is the one job for a timer to call each morning.
+    This is the one job for a timer to call, as often as it likes.
     """
     output = output_folder(spark, output)
+    table = ReportTable(spark, output)
     for report in REPORTS:
-        _publish(spark, data_dir, report, report.last_due(as_of), output)
-    return ReportTable(spark, output).read()
+        end = report.last_due(as_of)
+        if not table.holds(report.kind, end.date()):
+            _publish(spark, data_dir, report, end, output)
+    return table.read()
 
 
 def recurring_reports(spark: SparkSession, data_dir: str, *, output: str | None = None) -> DataFrame:
@@ -122,14 +125,15 @@ def report_republish(
 ) -> DataFrame:
     """Correct the editions from ``since`` on with late candles, and return the whole report table.
 
-    Editions that the table lacks are first published as they would have gone out at their due time.
+    The first run also publishes the editions that the table lacks, as they would have gone out when due.
     Older editions keep what their readers saw, even where late candles would change it.
     """
     catalog, candles = load_market(spark, data_dir)
     table = ReportTable(spark, output_folder(spark, output))
     clock = latest_load(candles)
-    first_known = first_known_stats(catalog, timely_deliveries(deliveries(candles), REPORTS), REPORTS, clock)
-    table.publish_missing(edition_rows(catalog, first_known, REPORTS))
+    if not table.is_backfilled():
+        first_known = first_known_stats(catalog, timely_deliveries(deliveries(candles), REPORTS), REPORTS, clock)
+        table.backfill(edition_rows(catalog, first_known, REPORTS))
 
     corrected = final_stats(catalog, candles, REPORTS, reach(REPORTS, clock, midnight(since)))
     table.republish(edition_rows(catalog, corrected, REPORTS), F.col("period_to") >= F.lit(since), revision)

@@ -29,4 +29,5 @@ def output_folder(spark: SparkSession, output: str | None) -> str:
 def checkpoint(frame: DataFrame) -> DataFrame:
     """Compute ``frame`` once into the shared folder and continue from that copy."""
     shared_folder(frame.sparkSession)
-    return frame.checkpoint()
+    # The copy's columns get identities of their own, or Spark may refuse to join it to its own source.
+    return frame.checkpoint().toDF(*frame.columns)

@@ -10,9 +10,11 @@ from pyspark.sql.types import StructType
 
 from pricesieve.operators.reports import EDITION, REPORT_COLUMNS
 from pricesieve.scratch import checkpoint
+from pricesieve.sinks import files
 from pricesieve.sinks.merging import KeyedTable, Partitioning, by_column
 from pricesieve.sinks.parquet import empty_partition, read_table, replace_partitions
 
+_BACKFILLED = "_BACKFILLED"
 _SCHEMA = (
     "report string, period_from date, period_to date, currency string, screen string, rank bigint, caption string, "
     "figi string, name string, std_incr_rate double, total_incr double, count bigint, revision bigint"
@@ -22,7 +24,7 @@ _SCHEMA = (
 class ReportTable:
     """``<output>/reports``, with a partition per edition, so that an edition is always replaced whole.
 
-    The methods that write return the rows they wrote, which can be read without computing them again.
+    The methods that publish return the rows they wrote, which can be read without computing them again.
     """
 
     def __init__(self, spark: SparkSession, output: str) -> None:
@@ -34,6 +36,14 @@ class ReportTable:
         """All published rows."""
         return read_table(self._spark, self._path, self._schema)
 
+    def holds(self, report: str, period_to: date) -> bool:
+        """Whether an edition has gone out, with or without rows."""
+        return files.exists(self._spark, f"{self._path}/report={report}/period_to={period_to}")
+
+    def is_backfilled(self) -> bool:
+        """Whether a ``backfill`` has run to its end."""
+        return files.exists(self._spark, f"{self._path}/{_BACKFILLED}")
+
     def publish(self, rows: DataFrame, revision: int = 1) -> DataFrame:
         """Write the editions in ``rows`` in place of any earlier version, and touch no other."""
         rows = checkpoint(rows)
@@ -54,6 +64,11 @@ class ReportTable:
         """Publish only the editions that the table does not hold yet."""
         return self.publish(rows.join(self.read().select(*EDITION).distinct(), list(EDITION), "left_anti"))
 
+    def backfill(self, rows: DataFrame) -> None:
+        """Publish what the table lacks of a whole history of editions, and remember that this is done."""
+        self.publish_missing(rows)
+        files.touch(self._spark, f"{self._path}/{_BACKFILLED}")
+
     def republish(self, rows: DataFrame, scope: Column, revision: int) -> DataFrame:
         """Make ``rows`` all there is of the editions in ``scope``: one that they lack is emptied."""
         rows = self.publish(rows.where(scope), revision)

@@ -52,6 +52,15 @@ def test_a_rerun_replaces_its_edition_and_leaves_the_others(spark, two_stocks, o
     assert edition_files(output, 23) == earlier
 
 
+def test_the_timer_job_publishes_an_edition_only_once(spark, two_stocks, output):
+    reports.publish_due_reports(spark, two_stocks, as_of=at("2021-10-23T05:30"), output=output)
+    first = edition_files(output, 23)
+    for as_of, days in [("2021-10-24T05:29", {23}), ("2021-10-24T05:30", {23, 24})]:
+        table = reports.publish_due_reports(spark, two_stocks, as_of=at(as_of), output=output)
+        assert {day.day for (day,) in rows_of(table, "period_to")} == days
+    assert edition_files(output, 23) == first
+
+
 def test_a_backfill_completes_the_table_and_agrees_with_single_editions(spark, awkward_dir, output):
     singles = reports.publish_due_reports(spark, awkward_dir, output=output).toArrow()
     backfilled = reports.recurring_reports(spark, awkward_dir, output=output)

@@ -3,7 +3,9 @@ from unittest.mock import Mock
 
 import pytest
 
+from pricesieve.plans.statistics import monthly_stats_refresh
 from pricesieve.scratch import checkpoint, output_folder, shared_folder
+from pricesieve.session import session_setting
 
 
 def session_without_a_folder(master):
@@ -23,6 +25,11 @@ def test_checkpoints_and_default_outputs_go_to_the_configured_folder(spark):
     assert output_folder(spark, None) != output_folder(spark, None)
 
 
+def test_a_checkpoint_joins_its_own_source_without_adaptive_execution(spark, awkward_dir):
+    with session_setting(spark, "spark.sql.adaptive.enabled", False):
+        assert monthly_stats_refresh(spark, awkward_dir).where("refreshed").count() > 0
+
+
 def test_a_cluster_must_name_its_shared_folder():
     with pytest.raises(RuntimeError, match="spark.checkpoint.dir"):
         shared_folder(session_without_a_folder("yarn"))
