@@ -14,7 +14,8 @@ from pyspark.sql import DataFrame
 
 from pricesieve import plans
 from pricesieve.periods import Period
-from pricesieve.session import build_session
+from pricesieve.session import build_session, size_shuffles
+from pricesieve.sources.tables import Inputs
 
 
 def _find_jobs() -> Iterator[tuple[str, Callable[..., DataFrame]]]:
@@ -79,6 +80,7 @@ def main(argv: Sequence[str] | None = None) -> None:
     options = vars(build_parser().parse_args(argv))
     job, save, show = JOBS[options.pop("job")], options.pop("save"), options.pop("show")
     spark = build_session()
+    size_shuffles(spark, Inputs(spark, options["data_dir"]).stored_bytes())
     result = job(spark, **options)
     if save:
         result.write.parquet(save)

@@ -18,6 +18,18 @@ def exists(spark: SparkSession, path: str) -> bool:
     return system.exists(location)
 
 
+def is_file(spark: SparkSession, path: str) -> bool:
+    """Whether ``path`` is a single file."""
+    system, location = locate(spark, path)
+    return system.getFileStatus(location).isFile()
+
+
+def total_bytes(spark: SparkSession, path: str) -> int:
+    """The size of a file, or of all that a folder holds; 0 if there is none."""
+    system, location = locate(spark, path)
+    return system.getContentSummary(location).getLength() if system.exists(location) else 0
+
+
 def children(spark: SparkSession, folder: str) -> list[str]:
     """The names in a folder; none if it does not exist."""
     system, location = locate(spark, folder)

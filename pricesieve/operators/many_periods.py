@@ -82,7 +82,8 @@ def requested_stats(catalog: DataFrame, candles: DataFrame, requests: DataFrame)
     first, last = periods.agg(F.min("start"), F.max("end")).first()
     delivered = deliveries(candles, Period(from_micros(first or 0), from_micros(last or 0)))
 
-    # Candles of one date are rivals only if no requested period ends between them.
+    # Candles of one date are rivals only if no requested period ends between them. The ends per date
+    # are as few as the requests, however large the feed.
     cuts = requests.groupBy(utc_date("date_to").alias("dt")).agg(F.collect_set("date_to").alias("cuts"))
     slot = F.array_size(F.filter("cuts", lambda cut: cut <= F.col("time")))
     finalists = winners(join_lookup(delivered, cuts, ["dt"], "left").withColumn("slot", slot), within=["slot"])

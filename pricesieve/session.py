@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import math
 import threading
 from collections.abc import Iterator, Mapping
 from contextlib import contextmanager
@@ -25,6 +26,9 @@ SETTINGS = {
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
 
+# Candles grow about eightfold from Parquet to rows in memory, so a task sorts about a gigabyte.
+_STORED_BYTES_PER_PARTITION = 128 * 1024 * 1024
+
 # Streams run on threads of their own, which must not restore each other's changes.
 _SETTING_LOCK = threading.RLock()
 
@@ -35,6 +39,13 @@ def build_session(master: str | None = None, settings: Mapping[str, str] | None
     return (builder.master(master) if master else builder).getOrCreate()
 
 
+def size_shuffles(spark: SparkSession, input_bytes: int) -> None:
+    """Raise the number of shuffle partitions to what that much Parquet needs. Spark merges any surplus."""
+    needed = math.ceil(input_bytes / _STORED_BYTES_PER_PARTITION)
+    if needed > int(spark.conf.get("spark.sql.shuffle.partitions")):
+        spark.conf.set("spark.sql.shuffle.partitions", str(needed))
+
+
 @contextmanager
 def session_setting(spark: SparkSession, key: str, value: object) -> Iterator[None]:
     """Change one runtime setting for the length of a ``with`` block."""

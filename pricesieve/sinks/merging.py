@@ -12,9 +12,9 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from pricesieve import files
 from pricesieve.functions.times import month_label, utc_date
 from pricesieve.scratch import checkpoint
-from pricesieve.sinks import files
 from pricesieve.sinks.parquet import empty_partition, read_table, replace_partitions
 from pricesieve.sinks.staging import StagedCopy, finish_staged_copies
 

@@ -11,7 +11,7 @@ from collections.abc import Callable
 
 from pyspark.sql import SparkSession
 
-from pricesieve.sinks import files
+from pricesieve import files
 
 # Readers of the table skip a folder whose name starts with an underscore.
 _STAGING = "_staging"

@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import NumericType, StructType
 
+from pricesieve import files
 from pricesieve.sources.schemas import SCHEMAS
 
 
@@ -39,8 +40,15 @@ class Inputs:
         reader = self.spark.readStream.schema(self._scan_schema(table))
         if files_per_batch:
             reader = reader.option("maxFilesPerTrigger", files_per_batch)
-        # The file source takes a plain path for a folder, while a pattern may also match one file.
-        return _as_declared(reader.parquet(f"{self.folder}/{{{table}}}.parquet"), table)
+        path = self._path(table)
+        if files.is_file(self.spark, path):
+            # The file source takes a plain path for a folder, while a pattern may also match one file.
+            path = f"{self.folder}/{{{table}}}.parquet"
+        return _as_declared(reader.parquet(path), table)
+
+    def stored_bytes(self) -> int:
+        """The size of the largest table's files."""
+        return max(files.total_bytes(self.spark, self._path(table)) for table in SCHEMAS)
 
     def _path(self, table: str) -> str:
         return f"{self.folder}/{table}.parquet"

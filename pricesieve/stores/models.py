@@ -6,9 +6,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from pricesieve import files
 from pricesieve.operators.forecasting import FLEXIBILITY, MIN_POINTS, MODEL_SCHEMA, fit_models, gather_points
 from pricesieve.scratch import checkpoint
-from pricesieve.sinks import files
 from pricesieve.sinks.merging import KeyedTable, by_hash
 from pricesieve.sinks.parquet import read_table, replace_table
 

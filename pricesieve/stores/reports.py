@@ -8,9 +8,9 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from pricesieve import files
 from pricesieve.operators.reports import EDITION, REPORT_COLUMNS
 from pricesieve.scratch import checkpoint
-from pricesieve.sinks import files
 from pricesieve.sinks.merging import KeyedTable, Partitioning, by_column
 from pricesieve.sinks.parquet import empty_partition, read_table, replace_partitions
 

@@ -5,7 +5,7 @@ import pytest
 
 from pricesieve.plans.statistics import monthly_stats_refresh
 from pricesieve.scratch import checkpoint, output_folder, shared_folder
-from pricesieve.session import session_setting
+from pricesieve.session import session_setting, size_shuffles
 
 
 def session_without_a_folder(master):
@@ -30,6 +30,14 @@ def test_a_checkpoint_joins_its_own_source_without_adaptive_execution(spark, awk
         assert monthly_stats_refresh(spark, awkward_dir).where("refreshed").count() > 0
 
 
+def test_shuffles_grow_with_the_input_and_never_shrink(spark):
+    partitions = "spark.sql.shuffle.partitions"
+    with session_setting(spark, partitions, 8):
+        for input_bytes, expected in [(0, "8"), (2**40, "8192"), (2**30, "8192")]:
+            size_shuffles(spark, input_bytes)
+            assert spark.conf.get(partitions) == expected
+
+
 def test_a_cluster_must_name_its_shared_folder():
     with pytest.raises(RuntimeError, match="spark.checkpoint.dir"):
         shared_folder(session_without_a_folder("yarn"))

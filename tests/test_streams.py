@@ -80,6 +80,12 @@ def test_batches_restarts_and_replays_change_nothing(spark, tmp_path, name, tabl
         assert_same(failures, run_sql(landing.data_dir, ingestion_sql.INGEST_FAILURES))
 
 
+def test_a_partitioned_folder_streams_like_a_single_file(spark, awkward_dir, tmp_path):
+    candles = spark.read.parquet(f"{awkward_dir}/candles.parquet")
+    candles.write.partitionBy("resolution").parquet(f"{tmp_path}/candles.parquet")
+    assert_same(streams.stream_close_store(spark, str(tmp_path)), run_sql(awkward_dir, streams_sql.STREAM_CLOSE_STORE))
+
+
 def test_an_edition_goes_out_when_due_and_is_never_revised(spark, tmp_path):
     landing = Landing(tmp_path, "candles", listing("A"))
     landing.land(daily("A", [1.0, 2.0], "2021-10-18T07:00"))
