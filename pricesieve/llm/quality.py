@@ -29,37 +29,33 @@ _MAJOR_SHARE = 0.01
 class QualityLimits:
     """What a kept document must meet.
 
-    Distances are Jensen-Shannon distances in base 2, from 0 to 1. A histogram of fewer than ``class_guard``
-    characters or ``word_guard`` words is not held against a text. Above that, a limit widens by
-    ``noise_allowance`` times the divergence that chance alone gives a text of that length.
+    Distances are Jensen-Shannon distances in base 2, from 0 to 1. They are not held against a text of fewer than
+    ``guard_words``. For a longer one, a limit widens by ``noise_allowance`` times the divergence that chance alone
+    gives a sample of that many words.
     """
 
     min_words: int = 10
     max_repeat_percent: int = 20
-    class_distance: float = 0.25
-    word_distance: float = 0.25
-    class_guard: int = 50
-    word_guard: int = 20
-    noise_allowance: float = 2.0
+    class_distance: float = 0.2
+    word_distance: float = 0.15
+    guard_words: int = 20
+    noise_allowance: float = 2.5
 
 
 def language_references(docs: DataFrame, *, common_words: int = 8, min_words: int = 1000) -> DataFrame:
     """For each ``lang`` with ``min_words`` in all of ``docs``: its class shares, commonest words and their shares.
 
-    Common words are made of letters, and ties go to the lower word. The last word share is that of all others.
+    A class's share is the median over documents, which junk cannot pull. Common words are made of letters, and
+    ties go to the lower word. The last word share is that of all others.
     """
-    texts = docs.where(F.col("lang").isNotNull()).select("lang", text_of().alias("text"))
-    classes = texts.select("lang", F.posexplode(_class_counts(F.col("text"))).alias("class", "n"))
-    classes = classes.groupBy("lang", "class").agg(F.sum("n").alias("n"))
-    classes = classes.groupBy("lang").agg(F.sort_array(F.collect_list(F.struct("class", "n")))["n"].alias("classes"))
-
+    texts = docs.where(F.col("lang").isNotNull() & (F.col("text") != "")).select("lang", text_of().alias("text"))
     words = texts.select("lang", F.explode(_words(F.col("text"))).alias("word")).groupBy("lang", "word").count()
     by_count = Window.partitionBy("lang").orderBy(F.desc("count"), "word")
     ranked = words.where(F.col("word").rlike(r"^\p{L}+$")).withColumn("rank", F.row_number().over(by_count))
     top = ranked.where(F.col("rank") <= common_words).groupBy("lang")
     top = top.agg(F.sort_array(F.collect_list(F.struct("rank", "word", "count"))).alias("top"))
     totals = words.groupBy("lang").agg(F.sum("count").alias("n_words")).where(F.col("n_words") >= min_words)
-    return totals.join(top, "lang").join(classes, "lang").select(
+    return totals.join(top, "lang").join(_median_classes(texts), "lang").select(
         "lang",
         "n_words",
         _shares(F.col("classes")).alias("class_shares"),
@@ -106,6 +102,18 @@ def _let(value: Column, use: Callable[[Column], Column]) -> Column:
     return F.transform(F.array(value), lambda bound: use(bound))[0]
 
 
+def _median_classes(texts: DataFrame) -> DataFrame:
+    """Per language, each class's median share of a text in thousandths, read off a histogram of bounded size."""
+    shares = texts.select("lang", F.posexplode(_let(_class_counts(F.col("text")), _shares)).alias("class", "share"))
+    histogram = shares.groupBy("lang", "class", F.rint(F.col("share") * 1000).alias("share")).count()
+    of_class = Window.partitionBy("lang", "class")
+    past_half = 2 * F.sum("count").over(of_class.orderBy("share")) >= F.sum("count").over(of_class)
+    upper_half = histogram.withColumn("past_half", past_half).where("past_half")
+    medians = upper_half.groupBy("lang", "class").agg(F.min("share").alias("share"))
+    in_order = F.sort_array(F.collect_list(F.struct("class", "share")))
+    return medians.groupBy("lang").agg(in_order["share"].alias("classes"))
+
+
 def _major_references(references: DataFrame) -> Column:
     """The references of the major languages as a constant array, largest first."""
     all_words = references.agg(F.sum("n_words")).first()[0] or 0
@@ -128,32 +136,46 @@ def _measures(text: Column, words: Column, references: Column, limits: QualityLi
         "n_repeat_words": _repeated_words(words),
     }
     fit = _let(_class_counts(text), lambda classes: _best_fit(classes, words, references, limits))
-    return F.struct(F.struct(*(n.cast("long").alias(name) for name, n in counts.items())).alias("counts"), fit.alias("fit"))
+    return _struct({"counts": _struct({name: count.cast("long") for name, count in counts.items()}), "fit": fit})
 
 
 def _repeated_words(words: Column) -> Column:
-    """The number of words in windows that occur twice. Hashes settle the usual case, in which none does."""
-    starts = F.sequence(F.lit(0), F.size(words) - _REPEAT_WINDOW)
+    """The number of words in windows that occur twice. Only windows with equal hashes are spelled out and compared."""
+    last_start = F.size(words) - _REPEAT_WINDOW
 
     def window(start: Column) -> list[Column]:
         return [words[start + shift] for shift in range(_REPEAT_WINDOW)]
 
-    def repeated_starts(ordered: Column) -> Column:
-        def equals_neighbour(entry: Column, place: Column) -> Column:
-            return entry["window"].isin(F.get(ordered, place - 1)["window"], F.get(ordered, place + 1)["window"])
+    def suspects(hashes: Column) -> Column:
+        packed = F.transform(hashes, lambda hashed, start: F.shiftleft(hashed, 32) + start)
+        twins = _with_twin(packed, lambda entry: F.shiftright(entry, 32))
+        return F.transform(twins, lambda entry: entry.bitwiseAND(0xFFFFFFFF))
 
-        return F.sort_array(F.filter(ordered, equals_neighbour)["start"])
+    def confirmed(starts: Column) -> Column:
+        spelled = F.transform(starts, lambda at: F.struct(F.concat_ws(" ", *window(at)).alias("text"), at.alias("at")))
+        return F.sort_array(_with_twin(spelled, lambda entry: entry["text"])["at"])
 
-    def covered(found: Column) -> Column:
-        return _sum(F.transform(found, lambda start, place: F.least(F.get(found, place + 1) - start, F.lit(_REPEAT_WINDOW))))
+    def covered(starts: Column) -> Column:
+        return _sum(F.transform(starts, lambda at, place: F.least(F.get(starts, place + 1) - at, F.lit(_REPEAT_WINDOW))))
 
-    hashes = F.transform(starts, lambda start: F.xxhash64(*window(start)))
-    windows = F.transform(starts, lambda start: F.struct(F.concat_ws(" ", *window(start)).alias("window"), start.alias("start")))
-    return (
-        F.when(F.size(words) <= _REPEAT_WINDOW, 0)
-        .when(F.size(F.array_distinct(hashes)) > F.size(words) - _REPEAT_WINDOW, 0)
-        .otherwise(_let(_let(F.sort_array(windows), repeated_starts), covered))
-    )
+    def count(hashes: Column) -> Column:
+        all_differ = F.size(F.array_distinct(hashes)) == F.size(hashes)
+        return F.when(all_differ, 0).otherwise(_let(confirmed(suspects(hashes)), covered))
+
+    hashes = F.transform(F.sequence(F.lit(0), last_start), lambda start: F.xxhash64(*window(start)))
+    return F.when(last_start > 0, _let(hashes, count)).otherwise(0)
+
+
+def _with_twin(entries: Column, key: Callable[[Column], Column]) -> Column:
+    """The entries whose ``key`` another one has too. Entries must sort by that key first."""
+
+    def next_to_twin(ordered: Column) -> Column:
+        def has_twin(entry: Column, place: Column) -> Column:
+            return key(entry).isin(key(F.get(ordered, place - 1)), key(F.get(ordered, place + 1)))
+
+        return F.filter(ordered, has_twin)
+
+    return _let(F.sort_array(entries), next_to_twin)
 
 
 def _class_counts(text: Column) -> Column:
@@ -180,32 +202,36 @@ def _common_word_counts(words: Column, common: Column) -> Column:
 def _best_fit(classes: Column, words: Column, references: Column, limits: QualityLimits) -> Column:
     """The first reference that fits, or else the nearest. ``excess`` is the larger distance over its limit."""
 
-    def compare(counts: Column, shares: Column, limit: float, guard: int) -> Column:
-        total = F.greatest(_sum(counts), F.lit(1))
-        chance = (F.size(counts) - 1) / (8 * math.log(2) * total)
-        allowed = F.when(total >= guard, F.sqrt(limit**2 + limits.noise_allowance * chance)).otherwise(math.inf)
-        return F.struct(_distance(_shares(counts), shares).alias("distance"), allowed.alias("allowed"))
+    def allowed(limit: float, shares: Column) -> Column:
+        by_chance = (F.size(shares) - 1) / (8 * math.log(2) * F.greatest(F.size(words), F.lit(1)))
+        widened = F.sqrt(limit**2 + limits.noise_allowance * by_chance)
+        return F.when(F.size(words) >= limits.guard_words, widened).otherwise(math.inf)
+
+    def outcome(excess: Column, lang: Column, distances: Column) -> Column:
+        named = {"reference_lang": lang, "class_distance": distances[0], "word_distance": distances[1]}
+        return _struct({"excess": excess, **named})
 
     def fit(reference: Column) -> Column:
-        by_class = compare(classes, reference["class_shares"], limits.class_distance, limits.class_guard)
-        by_word = _let(
-            _common_word_counts(words, reference["common_words"]),
-            lambda counts: compare(counts, reference["word_shares"], limits.word_distance, limits.word_guard),
-        )
-        return _let(F.array(by_class, by_word), lambda tests: outcome(_excess(tests), reference["lang"], tests["distance"]))
+        class_shares, word_shares = reference["class_shares"], reference["word_shares"]
+        own_word_shares = _let(_common_word_counts(words, reference["common_words"]), _shares)
+        distances = F.array(_distance(_shares(classes), class_shares), _distance(own_word_shares, word_shares))
+        bounds = F.array(allowed(limits.class_distance, class_shares), allowed(limits.word_distance, word_shares))
 
-    def outcome(excess: Column, lang: Column, distances: Column) -> Column:
-        named = (lang.alias("reference_lang"), distances[0].alias("class_distance"), distances[1].alias("word_distance"))
-        return F.struct(excess.alias("excess"), *named)
+        def judged(distances: Column) -> Column:
+            excess = F.zip_with(distances, bounds, lambda distance, bound: F.try_divide(distance, bound))
+            return outcome(F.array_max(excess), reference["lang"], distances)
+
+        return _let(distances, judged)
+
+    def improved(best: Column, reference: Column) -> Column:
+        return F.when(best["excess"] <= 1, best).otherwise(F.least(best, fit(reference)))
 
     unjudged = outcome(F.lit(math.inf), F.lit(None).cast("string"), F.lit(None).cast("array<double>"))
-    return F.aggregate(
-        references, unjudged, lambda best, reference: F.when(best["excess"] <= 1, best).otherwise(F.least(best, fit(reference)))
-    )
+    return F.aggregate(references, unjudged, improved)
 
 
-def _excess(tests: Column) -> Column:
-    return F.array_max(F.transform(tests, lambda test: F.try_divide(test["distance"], test["allowed"])))
+def _struct(fields: dict[str, Column]) -> Column:
+    return F.struct(*(value.alias(name) for name, value in fields.items()))
 
 
 def _distance(left: Column, right: Column) -> Column:
