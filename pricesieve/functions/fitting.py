@@ -7,6 +7,7 @@ from collections.abc import Sequence
 from typing import NamedTuple
 
 import numpy as np
+from numpy.lib.stride_tricks import sliding_window_view
 
 # The model of Taylor and Letham, "Forecasting at Scale" (2018), at its usual settings.
 BENDS = 25
@@ -17,13 +18,17 @@ SEASON_MIN_DAYS = 730
 SEASON_SCALE = 10.0
 BAND_SHARE = 0.8
 
-_REWEIGHTINGS = 40
-_PRUNING_STEPS = 5
+# A close further than this share from the median of so many closes around it is taken for a bad print.
+BAD_PRINT_SHARE = 0.5
+BAD_PRINT_WINDOW = 7
+# Over all closes, bad prints included, a model's error is at most so many times the least-squares line's.
+MAX_ERROR_OVER_LINE = 1.04
 
 # Floors for a series that the model fits exactly: it stays solvable, and rounding stays inside its band.
 _MIN_VARIANCE = 1e-10
 _MIN_RIDGE = 1e-6
 _MIN_BAND = 1e-7
+_ROUNDING = 1e-13
 
 
 class Model(NamedTuple):
@@ -45,50 +50,69 @@ class Model(NamedTuple):
     train_rmse: float
 
 
+def sound_closes(closes: np.ndarray) -> np.ndarray:
+    """Which closes are no bad prints. In a series too short or too wild to tell, all count as sound."""
+    if len(closes) >= BAD_PRINT_WINDOW:
+        reach = BAD_PRINT_WINDOW // 2
+        mirrored = np.concatenate([closes[reach:0:-1], closes, closes[-2 : -reach - 2 : -1]])
+        typical = np.sort(sliding_window_view(mirrored, BAD_PRINT_WINDOW))[:, reach]
+        sound = np.abs(closes - typical) <= BAD_PRINT_SHARE * np.abs(typical)
+        if 2 * sound.sum() > len(closes):
+            return sound
+    return np.ones(len(closes), bool)
+
+
 class _Series:
     """One series, with time and price scaled to 1 and reduced to what the search for its bends needs.
 
-    The line and the season are linear in their weights, so they are solved for once, against the closes
+    The line and the season are linear in their weights, so they are solved for once, against the sound closes
     and against every possible bend. The bends can then be chosen from the small matrix ``moments`` alone.
     """
 
     def __init__(self, days: np.ndarray, closes: np.ndarray) -> None:
-        self.gaps = np.diff(days)
+        self.sound = sound = sound_closes(closes)
+        self.gaps = np.diff(days[sound])
         self.span = float(days[-1] - days[0])
-        self.scale = float(np.abs(closes).max()) or 1.0
-        time = (days - days[0]) / self.span
-        last_row = max(int(len(days) * BEND_RANGE) - 1, 0)
-        bend_rows = np.linspace(0, last_row, min(BENDS, last_row) + 1).round().astype(int)[1:]
+        self.scale = float(np.abs(closes[sound]).max() or np.abs(closes).max() or 1)
+        self.time, self.values = (days - days[0]) / self.span, closes / self.scale
+        last_row = max(int(sound.sum() * BEND_RANGE) - 1, 0)
+        bend_rows = np.flatnonzero(sound)[np.linspace(0, last_row, min(BENDS, last_row) + 1).round().astype(int)[1:]]
         self.bend_days = days[bend_rows] - days[0]
 
         # One column per bend, left at zero where a short series has fewer, and the closes last.
         targets = np.zeros((len(days), BENDS + 1))
-        targets[:, : len(bend_rows)] = np.maximum(time[:, None] - time[bend_rows], 0)
-        targets[:, -1] = closes / self.scale
+        targets[:, : len(bend_rows)] = np.maximum(self.time[:, None] - self.time[bend_rows], 0)
+        targets[:, -1] = self.values
 
         harmonics = HARMONICS if self.span >= SEASON_MIN_DAYS else 0
         angles = np.outer(days, np.arange(1, harmonics + 1)) * (2 * np.pi / YEAR_DAYS)
-        smooth = np.column_stack([np.ones(len(days)), time, np.sin(angles), np.cos(angles)])
-        season_penalty = max(targets[:, -1].var() / SEASON_SCALE**2, _MIN_RIDGE)
+        smooth = np.column_stack([np.ones(len(days)), self.time, np.sin(angles), np.cos(angles)])
+        season_penalty = max(self.values[sound].var() / SEASON_SCALE**2, _MIN_RIDGE)
         ridge = np.diag([0, 0, *[season_penalty] * (2 * harmonics)])
 
-        self.explained = np.linalg.solve(smooth.T @ smooth + ridge, smooth.T @ targets)
+        self.explained = np.linalg.solve(smooth[sound].T @ smooth[sound] + ridge, smooth[sound].T @ targets[sound])
         self.left_over = targets - smooth @ self.explained
-        self.moments = self.left_over.T @ self.left_over + self.explained.T @ ridge @ self.explained
+        self.moments = self.left_over[sound].T @ self.left_over[sound] + self.explained.T @ ridge @ self.explained
 
     def model(self, bends: np.ndarray) -> Model:
         """The model that goes with the chosen bends, in units of price and days."""
         mix = np.append(-bends, 1.0)
-        weights, errors = self.explained @ mix * self.scale, self.left_over @ mix
+        weights, errors = self.explained @ mix, self.left_over @ mix
+        if not self.sound.all():
+            line = np.polynomial.polynomial.polyfit(self.time, self.values, 1)
+            line_errors = self.values - line[0] - line[1] * self.time
+            own = _share_within_bound(errors, line_errors)
+            bends, weights, errors = own * bends, own * weights, own * errors + (1 - own) * line_errors
+            weights[:2] += (1 - own) * line
         used = np.flatnonzero(bends)
         return Model(
-            intercept=weights[0],
-            slope=weights[1] / self.span,
+            intercept=weights[0] * self.scale,
+            slope=weights[1] * self.scale / self.span,
             bend_days=self.bend_days[used],
             bend_sizes=bends[used] * self.scale / self.span,
-            season=weights[2:],
+            season=weights[2:] * self.scale,
             band=max(_band(errors), _MIN_BAND) * self.scale,
-            daily_band=_band(np.diff(errors) / np.sqrt(self.gaps)) * self.scale,
+            daily_band=_band(np.diff(errors[self.sound]) / np.sqrt(self.gaps)) * self.scale,
             train_rmse=np.sqrt(np.mean(errors**2)) * self.scale,
         )
 
@@ -97,32 +121,63 @@ def _band(errors: np.ndarray) -> float:
     return np.sort(np.abs(errors))[math.ceil(BAND_SHARE * len(errors)) - 1]
 
 
+def _share_within_bound(errors: np.ndarray, line_errors: np.ndarray) -> float:
+    """The largest share that a model may have in a blend with the line. It is below 1 only in short series."""
+    spare = (MAX_ERROR_OVER_LINE**2 - 1) * (line_errors @ line_errors)
+    if errors @ errors <= line_errors @ line_errors + spare:
+        return 1.0
+    step = errors - line_errors
+    return (math.sqrt((step @ line_errors) ** 2 + (step @ step) * spare) - step @ line_errors) / (step @ step)
+
+
 def fit_trend_and_season(
     days: Sequence[np.ndarray], closes: Sequence[np.ndarray], flexibility: Sequence[float]
 ) -> list[Model]:
     """Fit each series a line with a few bends, plus a yearly Fourier season if it is long enough.
 
-    Bends have a Laplace prior of scale ``flexibility``, and the noise level is estimated with them,
-    by reweighted ridge steps (Figueiredo, 2003). The line itself is not penalized, so no model fits
-    worse than it. All series take the same number of steps, side by side, so a series gets the same
-    model in whatever batch it arrives.
+    Bad prints are left out of the fit but count in its error. Bends have a Laplace prior of scale
+    ``flexibility``, and the noise level is estimated with them. The solution is exact, so a series gets
+    the same model in whatever batch it arrives.
     """
     series = list(map(_Series, days, closes))
-    moments = np.stack([each.moments for each in series])
-    gram, cross, total = moments[:, :-1, :-1], moments[:, :-1, -1:], moments[:, -1:, -1:]
-    sizes = np.array([len(each) for each in days])[:, None, None]
-    prior = np.asarray(flexibility)[:, None, None]
-
-    bends, squared_error = np.ones_like(cross) * prior, total
-    for steps_left in range(_REWEIGHTINGS, 0, -1):
-        variance = np.maximum(squared_error / sizes, _MIN_VARIANCE)
-        # Reweighting only shrinks a useless bend. The last steps drop those that vanish in the noise.
-        least = variance if steps_left <= _PRUNING_STEPS else _MIN_VARIANCE**2
-        spread = np.sqrt(np.abs(bends) * (bends**2 > least))
-        penalty = variance / prior
-        bends = spread * np.linalg.solve(spread * gram * spread.mT + penalty * np.eye(BENDS), spread * cross)
-        squared_error = total - bends.mT @ (2 * cross - gram @ bends)
-    return [each.model(found[:, 0]) for each, found in zip(series, bends)]
+    sizes = np.array([each.sound.sum() for each in series])
+    bends = most_probable_bends(np.stack([each.moments for each in series]), sizes, np.asarray(flexibility))
+    return [each.model(found) for each, found in zip(series, bends)]
+
+
+def most_probable_bends(moments: np.ndarray, sizes: np.ndarray, flexibility: np.ndarray) -> np.ndarray:
+    """Per series, the lasso solution whose penalty is its own residual variance over ``flexibility``.
+
+    Between the penalties at which a bend enters or leaves, the solution is linear in the penalty (Efron et al.,
+    "Least Angle Regression", 2004). Each series follows that path down from no bends until it meets its penalty.
+    """
+    bends, signs = np.zeros((2, len(moments), BENDS))
+    reached, slack = np.full(len(moments), np.finfo(float).max), np.full(len(moments), _ROUNDING)
+    rows = np.arange(len(moments))
+    while len(rows):
+        gram, cross, total, sign = moments[rows, :-1, :-1], moments[rows, :-1, -1], moments[rows, -1, -1], signs[rows]
+        active = sign != 0
+        system = gram * (active[:, None] & active[:, :, None]) + np.eye(BENDS) * (~active + _ROUNDING)[:, None]
+        solved = np.linalg.solve(system, np.stack([cross * active, sign], axis=-1))
+        # At penalty p the bends are free - p * shrink, and the errors pull on each with pull + p * drag.
+        (free, shrink), (fitted, drag) = np.moveaxis(solved, -1, 0), np.moveaxis(gram @ solved, -1, 0)
+        pull = cross - fitted
+        with np.errstate(divide="ignore", invalid="ignore"):
+            leaves = np.where(free * sign < 0, free / shrink, 0)
+            events = np.fmax(np.where(active, leaves, np.abs(pull) / (1 - np.sign(pull) * drag)), 0)
+            error, weight = np.maximum(total - (cross * free).sum(axis=1), 0), sizes[rows] * flexibility[rows]
+            penalty = 2 * error / (weight + np.sqrt(np.maximum(weight**2 - 4 * error * (sign * shrink).sum(axis=1), 0)))
+        penalty = np.minimum(np.fmax(penalty, _MIN_VARIANCE / flexibility[rows]), reached[rows])
+        bends[rows] = free - penalty[:, None] * shrink
+
+        # Events that tie within rounding are pushed ever further apart, so that the path cannot circle.
+        ceiling = reached[rows] * (1 - slack[rows])
+        slack[rows] = np.where(events.max(axis=1) > ceiling, 2 * slack[rows], _ROUNDING)
+        reached[rows] = np.minimum(events.max(axis=1), ceiling)
+        event = np.arange(len(rows)), events.argmax(axis=1)
+        signs[rows, event[1]] = np.where(active[event], 0, np.sign(pull[event]))
+        rows = rows[reached[rows] > penalty]
+    return np.where(bends**2 > _MIN_VARIANCE, bends, 0)
 
 
 def least_absolute_line(days: np.ndarray, closes: np.ndarray) -> tuple[float, float, float]:

@@ -4,6 +4,7 @@ import numpy as np
 import pandas as pd
 import pytest
 
+from pricesieve.functions.fitting import MAX_ERROR_OVER_LINE, sound_closes
 from pricesieve.plans import forecasts, forecasts_sql
 from tests.comparing import as_pandas, assert_same, run_sql
 
@@ -21,7 +22,8 @@ def rmse(errors):
 
 
 def assert_no_worse_than_the_line(error, train):
-    assert error <= rmse(line_through(train, train) - train.y) + 1e-9 * train.y.abs().max()
+    allowance = 1 if sound_closes(train.y.to_numpy()).all() else MAX_ERROR_OVER_LINE
+    assert error <= allowance * rmse(line_through(train, train) - train.y) + 1e-9 * train.y.abs().max()
 
 
 @pytest.fixture(scope="module")
