@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import uuid
 from collections.abc import Sequence
 
 from pyspark.sql import Column
@@ -9,8 +10,13 @@ from pyspark.sql import functions as F
 
 _STRICT_JSON = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
 _JSON_NUMBER = r"\A-?(0|[1-9]\d*)(\.\d+)?([eE][+-]?\d+)?\z"
-_TO_THE_MINUTE = r"\d{4}-\d\d-\d\dT\d\d:\d\d"
-_ZONE = r"Z|[+-]\d\d(?::?\d\d)?"
+_ESCAPED_QUOTE = r'\\(["\\]|u0022)'
+_USUAL_TIME = r"\A\d{4}-\d\d-\d\dT\d\d:\d\d:\d\d(Z|[+-]\d\d:\d\d)\z"
+# A calendar date and a time in the basic or the extended format of ISO 8601, to the hour or finer, with a zone.
+_ANY_TIME = r"\A(\d{4})(-?)(\d\d)\2(\d\d)T(\d\d)(?:(:?)(\d\d)(?:\6(\d\d)(?:[.,](\d+))?)?)?(Z|[+-]\d\d(?::?\d\d)?)\z"
+
+# No body can hold this mark, so none can pass for having reached the end of its envelope.
+_END_MARK = uuid.uuid4().hex
 
 
 def payload_list(body: Column, member: str, fields: Sequence[str]) -> Column:
@@ -18,28 +24,31 @@ def payload_list(body: Column, member: str, fields: Sequence[str]) -> Column:
 
     Null unless the body is exactly one well-formed JSON object with an array there. An element that
     is no object gets null fields and leaves its neighbours intact: such an element fails the typed
-    parse of the whole array, so those few bodies are parsed once more, as variants.
+    parse of the whole array, so those few bodies are parsed once more, element by element.
     """
-    typed = _parse_list(body, member, f"struct<{', '.join(f'{name}: string' for name in fields)}>")
-    mixed = F.transform(
-        _parse_list(body, member, "variant"),
-        lambda element: F.struct(*(F.try_variant_get(element, f"$.{name}", "string").alias(name) for name in fields)),
-    )
-    return F.coalesce(typed, mixed)
+    element_type = f"struct<{', '.join(f'{name}: string' for name in fields)}>"
+
+    def parse_element(text: Column, unescaped: Column) -> Column:
+        # An element that is a string may spell an object, but without its escapes it has no quote left.
+        is_object = unescaped.startswith("{") & unescaped.contains('"')
+        return F.from_json(F.when(is_object, text).otherwise("{}"), element_type, _STRICT_JSON)
+
+    texts = (_parse_list(text, member, "string") for text in (body, F.regexp_replace(body, _ESCAPED_QUOTE, "_")))
+    return F.coalesce(_parse_list(body, member, element_type), F.zip_with(*texts, parse_element))
 
 
 def _parse_list(body: Column, member: str, element_type: str) -> Column:
     # from_json keeps the start of a cut-off document and ignores whatever follows a complete one.
-    # Inside an envelope, either fault keeps the parser from reaching the closing mark with one body.
+    # Inside an array, either fault keeps the mark after the body from being the second and last element.
     envelope = F.from_json(
-        F.concat(F.lit('{"bodies":['), body, F.lit('],"closed":true}')),
-        f"bodies array<struct<payload: struct<{member}: array<{element_type}>>>>, closed boolean",
+        F.concat(F.lit("["), body, F.lit(f',{{"mark":"{_END_MARK}"}}]')),
+        f"array<struct<payload: struct<{member}: array<{element_type}>>, mark: string>>",
         _STRICT_JSON,
     )
 
     def only_list(parsed: Column) -> Column:
-        whole = parsed["closed"] & (F.size(parsed["bodies"]) == 1)
-        return F.when(whole, F.get(parsed["bodies"], 0)["payload"][member])
+        whole = (F.size(parsed) == 2) & (F.get(parsed, 1)["mark"] == _END_MARK)
+        return F.when(whole, F.get(parsed, 0)["payload"][member])
 
     # Handing the envelope to a lambda parses it once, however often the lambda looks at it.
     return F.transform(F.array(envelope), only_list)[0]
@@ -52,10 +61,9 @@ def json_number(text: Column) -> Column:
 
 def zoned_timestamp(text: Column) -> Column:
     """The instant that ``text`` gives in ISO 8601 with ``Z`` or an offset, or null."""
-    with_seconds = rf"\A{_TO_THE_MINUTE}:\d\d([.,]\d+)?({_ZONE})\z"
-    without_seconds = rf"\A({_TO_THE_MINUTE})({_ZONE})\z"
+    spelled_out = F.regexp_replace(text, _ANY_TIME, "$1-$3-$4T$5:$7:$8.$9$10")
     return (
-        F.when(text.rlike(with_seconds), F.replace(text, F.lit(","), F.lit(".")))
-        .when(text.rlike(without_seconds), F.regexp_replace(text, without_seconds, "$1:00$2"))
+        F.when(text.rlike(_USUAL_TIME), text)
+        .when(text.rlike(_ANY_TIME), F.regexp_replace(spelled_out, r"(?<=[:.])(?!\d)", "00"))
         .try_cast("timestamp")
     )

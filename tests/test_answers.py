@@ -30,6 +30,7 @@ def test_only_one_whole_json_object_with_the_list_is_readable(spark):
         "<html></html>",
         *(GOOD[:length] for length in range(len(GOOD))),
         *(GOOD + extra for extra in ("x", "}", "]", ",", GOOD, f",{GOOD}")),
+        *(GOOD + extra for extra in ('],"x":[', '],"closed":true} junk', ',{"mark":""}]', f'],"bodies":[{GOOD}')),
         f"[{GOOD}]",
         GOOD.replace('"', "'"),
         GOOD.replace("1.5", "NaN"),
@@ -60,6 +61,12 @@ def test_a_bad_element_spoils_no_other(spark):
     assert rows_of(skipped_candles(rows), "pos") == [(0,), (2,), (3,), (4,), (5,)]
 
 
+def test_a_repeated_unknown_key_beside_a_bad_element_spoils_nothing(spark):
+    text = f'{{"payload": {{"candles": [5, {{"v": 1, "v": 2, "time": "{TIME}", "c": 1.5}}]}}}}'
+    rows = unpack_responses(frame(spark, [response(1, text)], "responses"))
+    assert rows_of(answered_candles(rows), "pos", "c") == [(1, 1.5)]
+
+
 @pytest.mark.parametrize("neighbours", [[], [5]], ids=["among objects", "beside a number"])
 def test_a_close_is_a_json_number_or_a_string_of_exactly_one(spark, neighbours):
     closes = [(1.25, 1.25), (-3, -3.0), (1e-30, 1e-30), ("2.5", 2.5), ("-1E+2", -100.0), (0.1 + 0.2, 0.1 + 0.2)]
@@ -74,6 +81,9 @@ def test_a_time_needs_a_zone_and_gives_its_utc_date(spark):
         "2021-10-25T23:00:00-05:00": "2021-10-26T04:00",
         "2021-10-25T01:00:00.25+0300": "2021-10-24T22:00:00.25",
         "2021-10-25T07:00Z": "2021-10-25T07:00",
+        "20211025T070000Z": "2021-10-25T07:00",
+        "20211025T0730-0100": "2021-10-25T08:30",
+        "2021-10-25T07Z": "2021-10-25T07:00",
         "2021-10-25T07:00:00,5+03": "2021-10-25T04:00:00.5",
     }
     invalid = ["2021-10-25T07:00:00", "2021-10-25", "2021-02-30T07:00:00Z", f" {TIME}", f"{TIME}\n", "now", 1635145200]
