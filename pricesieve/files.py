@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from contextlib import closing
+
 from py4j.java_gateway import JavaObject
 from pyspark.sql import SparkSession
 
@@ -42,3 +44,40 @@ def touch(spark: SparkSession, path: str) -> None:
     """Create an empty marker file."""
     system, location = locate(spark, path)
     system.createNewFile(location)
+
+
+def make_folder(spark: SparkSession, path: str) -> None:
+    """Create a folder, with its parents, unless it exists."""
+    system, location = locate(spark, path)
+    system.mkdirs(location)
+
+
+def read_text(spark: SparkSession, path: str) -> str:
+    """The content of a small file."""
+    system, location = locate(spark, path)
+    with closing(system.open(location)) as stream:
+        return stream.readAllBytes().decode()
+
+
+def write_text(spark: SparkSession, path: str, text: str) -> None:
+    """Create a small file that does not exist yet."""
+    system, location = locate(spark, path)
+    with closing(system.create(location, False)) as stream:
+        stream.write(bytearray(text.encode()))
+
+
+def move(spark: SparkSession, source: str, target: str) -> None:
+    """Rename a file or folder. Nothing is ever overwritten."""
+    system, location = locate(spark, target)
+    if system.exists(location):
+        raise FileExistsError(target)
+    if not system.exists(location.getParent()):
+        system.mkdirs(location.getParent())
+    if not system.rename(locate(spark, source)[1], location):
+        raise OSError(f"could not move {source} to {target}")
+
+
+def remove_own(spark: SparkSession, own_folder: str) -> None:
+    """Remove a uniquely named folder that the caller has made in this run."""
+    system, location = locate(spark, own_folder)
+    system.delete(location, True)

@@ -25,3 +25,8 @@ def records(rows: Iterable[Mapping[str, object]], fields: str) -> Column:
 def each_of(numbers: Iterable[int]) -> Column:
     """A generator that repeats each row of a frame once per distinct number."""
     return F.explode(constant(sorted(set(numbers)), "array<bigint>"))
+
+
+def count_up_to(last: int) -> Column:
+    """The array 1 to ``last``, which is empty if that is less than 1."""
+    return constant(list(range(1, last + 1)), "array<bigint>")

@@ -1,8 +1,8 @@
 """From the raw feed to one close per instrument and day.
 
 A *delivery* is one arrival of a day candle: ``figi, dt, time, loaded_at, closed``. One instrument
-may hold a large share of all deliveries, so they are only ever aggregated, which shrinks them before
-the shuffle. What remains of an instrument is bounded by the calendar and is safe to put in a window.
+may hold a large share of all deliveries, so those are aggregated, which shrinks them, before
+any shuffle. What remains of an instrument is bounded by the calendar and is safe to put in a window.
 """
 
 from __future__ import annotations
@@ -15,11 +15,14 @@ from pyspark.sql import functions as F
 
 from pricesieve.functions.prices import finite
 from pricesieve.functions.times import utc_date
+from pricesieve.operators.joins import ROWS_PER_TASK
 from pricesieve.periods import ALL_TIME, Period, from_micros
 
 # Of rival deliveries the greatest wins: the later candle, the later arrival, then the higher close.
 PRECEDENCE = ("time", "loaded_at", "closed")
 
+_MAX_LISTED_FLOODS = 1000
+
 
 def day_candles(candles: DataFrame, period: Period = ALL_TIME) -> DataFrame:
     """The raw day candles of a period. Both conditions reach the scan."""
@@ -49,9 +52,28 @@ def winners(
     return best.select(*keys, "best.*")
 
 
+def series_winners(
+    delivered: DataFrame, catalog: DataFrame, within: Sequence[str] = (), flood_rows: int = ROWS_PER_TASK
+) -> DataFrame:
+    """The same rows as ``winners``, partitioned by instrument for the windows that follow.
+
+    Deliveries are counted first. Only the instruments with more than ``flood_rows`` are reduced ahead of that
+    shuffle, so all others are shuffled just once. If the floods are too many to list, all are reduced ahead.
+    """
+    counts = delivered.groupBy("figi").count().where(F.col("count") > flood_rows)
+    floods = [row.figi for row in counts.orderBy("figi").limit(_MAX_LISTED_FLOODS + 1).collect()]
+    if len(floods) > _MAX_LISTED_FLOODS:
+        return winners(delivered, within, catalog=catalog).repartition("figi")
+    if floods:
+        flooding = F.col("figi").isin(floods)
+        reduced = winners(delivered.where(flooding), within)
+        delivered = delivered.where(~flooding).select(*reduced.columns).unionByName(reduced)
+    return winners(delivered.repartition("figi"), within, catalog=catalog)
+
+
 def daily_closes(catalog: DataFrame, candles: DataFrame, period: Period = ALL_TIME) -> DataFrame:
     """``figi, dt, closed`` for the catalog's instruments in a period."""
-    return winners(deliveries(candles, period), catalog=catalog).select("figi", "dt", "closed")
+    return series_winners(deliveries(candles, period), catalog).select("figi", "dt", "closed")
 
 
 def latest_load(candles: DataFrame) -> datetime:

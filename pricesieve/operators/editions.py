@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from pricesieve.functions.literals import records
 from pricesieve.functions.times import MICROS_PER_DAY, date_of_micros, floor_div, micros_between, utc_date
-from pricesieve.operators.closes import PRECEDENCE, deliveries, winners
+from pricesieve.operators.closes import PRECEDENCE, deliveries, series_winners, winners
 from pricesieve.operators.growth import series_stats
 from pricesieve.operators.joins import join_lookup
 from pricesieve.operators.many_periods import price_steps, stats_of_steps
@@ -85,7 +85,7 @@ def final_stats(
     narrows them to its rows of ``report, end``.
     """
     delivered = deliveries(candles, period).withColumn("slot", _slot(F.col("time"), reports))
-    finalists = winners(delivered, within=["slot"], catalog=catalog.where(covered_by(reports)))
+    finalists = series_winners(delivered, catalog.where(covered_by(reports)), within=["slot"])
     length = F.col("days") * MICROS_PER_DAY
     last_end = F.least(F.col("at") + length, F.lit(to_micros(period.end)))
     paired = (

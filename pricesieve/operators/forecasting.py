@@ -14,6 +14,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from pricesieve.functions.fitting import HARMONICS, SEASON_MIN_DAYS, YEAR_DAYS, Model, fit_trend_and_season
+from pricesieve.functions.literals import count_up_to
 
 # The usual prior scale of a bend, with time and price both scaled to 1.
 FLEXIBILITY = 0.05
@@ -30,15 +31,17 @@ MODEL_SCHEMA = f"figi string, n_train bigint, first_ds date, last_ds date, has_y
 _SERIES_PER_SOLVE = 128
 
 
-def gather_points(rows: DataFrame, use: Column | None = None) -> DataFrame:
+def gather_points(rows: DataFrame, use: Column | None = None, **more: Column) -> DataFrame:
     """``figi, points``: the non-null closes that ``use`` selects, by date, and empty if there are none.
 
     There is at most one point per date, so the calendar bounds the list. Selecting inside the
     aggregate keeps every instrument, and lets Spark share the shuffle with other readers of ``rows``.
+    ``more`` names further aggregates over all of an instrument's rows.
     """
     wanted = F.col("y").isNotNull() & (F.lit(True) if use is None else use)
     point = F.when(wanted, F.struct(F.unix_date("ds").alias("day"), "y"))
-    return rows.groupBy("figi").agg(F.sort_array(F.collect_list(point)).alias("points"))
+    aggregates = {"points": F.sort_array(F.collect_list(point)), **more}
+    return rows.groupBy("figi").agg(*(value.alias(name) for name, value in aggregates.items()))
 
 
 def fit_models(series: DataFrame, flexibility: Column | float = FLEXIBILITY) -> DataFrame:
@@ -107,6 +110,13 @@ def predict(rows: DataFrame, models: DataFrame, ds: str = "ds") -> DataFrame:
     return evaluate(rows.join(models.where(is_fitted()), "figi"), ds)
 
 
+def days_ahead(rows: DataFrame, horizon_days: int, flexibility: float = FLEXIBILITY) -> DataFrame:
+    """The values of a model fitted to all of a series, on the days after its last row, whose close may be null."""
+    series = gather_points(rows, last_row=F.max("ds")).where(F.size("points") >= MIN_POINTS)
+    days = fit_models(series, flexibility).withColumn("days_ahead", F.explode(count_up_to(horizon_days)))
+    return evaluate(days.withColumn("ds", F.date_add("last_row", F.col("days_ahead").cast("int"))))
+
+
 def coefficients() -> Column:
     """A model as one flat array: intercept, slope, both bands, the number of bends, their days and sizes, season."""
     head = F.array("intercept", "slope", "band", "daily_band", F.size("bend_days").cast("double"))

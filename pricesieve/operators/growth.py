@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from pricesieve.functions.prices import defined, deviation_from_sums, growth_aggregates, growth_ratio
+from pricesieve.functions.prices import comparable, defined, deviation_from_sums, growth_aggregates, growth_ratio
 from pricesieve.functions.times import month_label, month_start
 from pricesieve.operators.closes import daily_closes
 from pricesieve.operators.history import MIN_CLOSES, by_date, whole_series
@@ -74,21 +74,24 @@ def trailing_stats(closes: DataFrame, days: int) -> DataFrame:
 
 
 def deepest_falls(closes: DataFrame) -> DataFrame:
-    """Each instrument's largest loss from an earlier high, over its positive closes, if it ever fell.
+    """Each instrument's largest loss from an earlier high, over its positive closes; 0 with no dates if it never fell.
 
-    Of equally deep falls the earliest counts, and it starts on the last day that the high was held.
+    Of equally deep falls the earliest counts, and it starts on the last day that the high was held. Closes are
+    compared by their rounded logarithms, so that rescaling across a split makes no fall out of rounding.
     """
     so_far = by_date().rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    peaks = closes.where(F.col("closed") > 0).withColumn("peak", F.max(F.struct("closed", "dt")).over(so_far))
-    fall = F.struct((F.col("closed") / F.col("peak.closed")).alias("left"), "dt", "closed", "peak")
-    deepest = peaks.where(F.col("closed") < F.col("peak.closed")).groupBy("figi").agg(F.min(fall).alias("fall"))
+    levels = closes.withColumn("level", comparable(F.log("closed")))
+    peaks = levels.withColumn("peak", F.max(F.struct("level", "dt", "closed")).over(so_far))
+    depth = comparable(F.col("level") - F.col("peak.level"))
+    fall = F.when(depth < 0, F.struct(depth.alias("depth"), "dt", "closed", "peak"))
+    deepest = peaks.groupBy("figi").agg(F.min(fall).alias("fall"))
     return deepest.select(
         "figi",
         F.col("fall.peak.dt").alias("peak_dt"),
         F.col("fall.peak.closed").alias("peak_closed"),
         F.col("fall.dt").alias("trough_dt"),
         F.col("fall.closed").alias("trough_closed"),
-        (1 - F.col("fall.left")).alias("drawdown"),
+        F.coalesce(1 - F.col("fall.closed") / F.col("fall.peak.closed"), F.lit(0.0)).alias("drawdown"),
     )
 
 

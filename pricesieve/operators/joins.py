@@ -7,7 +7,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from pricesieve.scratch import checkpoint
+from pricesieve.scratch import checkpoint, computed_once
 
 BROADCAST_BYTES = 64 * 1024 * 1024
 ROWS_PER_TASK = 2_000_000
@@ -29,11 +29,11 @@ def join_lookup(
 ) -> DataFrame:
     """Join ``facts``, which may have hot keys, to the smaller ``lookup``; ``how`` is inner or left.
 
-    The lookup is broadcast if it measures at most ``broadcast_bytes``. Otherwise each key with more
-    than ``rows_per_task`` facts is salted in proportion to its count, and only the lookup rows of
+    The lookup is computed once, and broadcast if it measures at most ``broadcast_bytes``. Otherwise each key
+    with more than ``rows_per_task`` facts is salted in proportion to its count, and only the lookup rows of
     those keys are copied.
     """
-    keys = list(keys)
+    keys, lookup = list(keys), computed_once(lookup)
     if measured_bytes(lookup) <= broadcast_bytes:
         return facts.join(F.broadcast(lookup), keys, how)
 

@@ -12,18 +12,21 @@ from __future__ import annotations
 from collections.abc import Sequence
 from datetime import datetime
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from pricesieve.functions.literals import each_of
 from pricesieve.functions.prices import growth_aggregates, growth_ratio
-from pricesieve.functions.times import MICROS_PER_DAY, utc_date
-from pricesieve.operators.closes import deliveries, winners
+from pricesieve.functions.times import MICROS_PER_DAY, floor_div, utc_date
+from pricesieve.operators.closes import deliveries, series_winners
 from pricesieve.operators.growth import MARKET
 from pricesieve.operators.history import MIN_CLOSES
 from pricesieve.operators.joins import join_lookup
 from pricesieve.periods import Period, from_micros, to_micros
 
+# A step meets only the requests that reach into its stretch of this length.
+_STRETCH_MICROS = 32 * MICROS_PER_DAY
+
 
 def price_steps(finalists: DataFrame) -> DataFrame:
     """``figi, at, superseded_at, previous_at, ratio`` for deliveries with distinct times.
@@ -64,7 +67,7 @@ def stats_of_steps(steps: DataFrame, by: Sequence[str]) -> DataFrame:
 
 def lookback_stats(catalog: DataFrame, candles: DataFrame, end: datetime, lookbacks: Sequence[int]) -> DataFrame:
     """Statistics per instrument for each number of ``days`` before ``end``."""
-    closes = winners(deliveries(candles, Period.before(end, max(lookbacks))), catalog=catalog)
+    closes = series_winners(deliveries(candles, Period.before(end, max(lookbacks))), catalog)
     paired = (
         price_steps(closes)
         .withColumn("days", each_of(lookbacks))
@@ -86,8 +89,14 @@ def requested_stats(catalog: DataFrame, candles: DataFrame, requests: DataFrame)
     # are as few as the requests, however large the feed.
     cuts = requests.groupBy(utc_date("date_to").alias("dt")).agg(F.collect_set("date_to").alias("cuts"))
     slot = F.array_size(F.filter("cuts", lambda cut: cut <= F.col("time")))
-    finalists = winners(join_lookup(delivered, cuts, ["dt"], "left").withColumn("slot", slot), within=["slot"])
+    slotted = join_lookup(delivered, cuts, ["dt"], "left").withColumn("slot", slot)
+    wanted = join_lookup(catalog.select("figi", *MARKET), requests.select(*MARKET).distinct(), MARKET)
+    steps = price_steps(series_winners(slotted, wanted, within=["slot"])).join(wanted, "figi")
+
+    def stretch(instant: str) -> Column:
+        return floor_div(F.col(instant), _STRETCH_MICROS)
 
-    steps = price_steps(finalists).join(catalog.select("figi", *MARKET), "figi")
     labels = [name for name in requests.columns if name not in ("date_from", "date_to", *MARKET)]
-    return stats_of_steps(join_lookup(steps, periods.select(*MARKET, "start", "end", *labels), MARKET), labels)
+    stretches = F.explode(F.sequence(stretch("start"), stretch("end"))).alias("stretch")
+    lookup = periods.select(*MARKET, "start", "end", *labels, stretches)
+    return stats_of_steps(join_lookup(steps.withColumn("stretch", stretch("at")), lookup, [*MARKET, "stretch"]), labels)

@@ -11,7 +11,7 @@ from __future__ import annotations
 
 from collections.abc import Callable, Mapping, Sequence
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from pricesieve.functions.literals import constant
@@ -60,13 +60,18 @@ def _extents(sliced: DataFrame, by: Sequence[str]) -> DataFrame:
     return sliced.groupBy(*by, "_slice").agg(F.count("*").alias("_rows"), F.min("_serial").alias("_first"))
 
 
+def early_rank_limit(spark: SparkSession) -> int:
+    """The largest rank limit that Spark applies before a window's shuffle."""
+    return int(spark.conf.get("spark.sql.optimizer.windowGroupLimitThreshold"))
+
+
 def top_rows(rows: DataFrame, by: Sequence[str], order: Order, limit: int, name: str) -> DataFrame:
     """The first ``limit`` rows of each group, numbered from 1.
 
     Up to a threshold Spark applies a rank limit before the shuffle, so that a group receives only
     ``limit`` rows from each task. Beyond it the groups are numbered in slices.
     """
-    if limit <= int(rows.sparkSession.conf.get("spark.sql.optimizer.windowGroupLimitThreshold")):
+    if limit <= early_rank_limit(rows.sparkSession):
         numbered = rows.withColumn(name, F.row_number().over(Window.partitionBy(*by).orderBy(*order)))
     else:
         numbered = number_rows(rows, by, order, name)

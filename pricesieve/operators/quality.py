@@ -5,18 +5,15 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from pricesieve.functions.prices import comparable, defined, finite, growth_aggregates
+from pricesieve.functions.prices import finite
 from pricesieve.functions.times import MICROS_PER_DAY, MICROS_PER_HOUR, floor_div, micros_between, utc_date
 from pricesieve.operators.growth import with_ratio
-from pricesieve.operators.history import MIN_CLOSES, by_date
+from pricesieve.operators.history import by_date
 from pricesieve.operators.joins import join_lookup
 from pricesieve.scratch import checkpoint
 
 REVIEW_VERDICTS = ("unknown_instrument", "missing_close", "not_positive")
 
-# Ratios to the close before a jump within which the next close counts as having come back.
-REVERTED_RANGE = (0.9, 1.1)
-
 # Closes meet the spans that might hold them in buckets of this length, which makes it an equi-join.
 _SPAN_BUCKET_MICROS = 128 * MICROS_PER_DAY
 
@@ -81,47 +78,13 @@ def gaps(history: DataFrame) -> DataFrame:
     skip = F.when(F.datediff("dt", "last_dt") > 1, F.struct("figi", "last_dt", "incr_rate"))
     traded = checkpoint(steps.select("currency", "dt", skip.alias("skip")).distinct())
     day_no = F.row_number().over(Window.partitionBy("currency").orderBy("dt")).cast("bigint")
-    calendar = traded.select("currency", "dt").distinct().withColumn("day_no", day_no)
-    return (
-        traded.select("currency", F.col("dt").alias("next_dt"), "skip.*")
-        .join(calendar.toDF("currency", "last_dt", "last_no"), ["currency", "last_dt"])
-        .join(calendar.toDF("currency", "next_dt", "next_no"), ["currency", "next_dt"])
-        .select("figi", "last_dt", "next_dt", (F.col("next_no") - F.col("last_no") - 1).alias("n_missing"), "incr_rate")
-        .where(F.col("n_missing") > 0)
-    )
-
-
-def _is_jump(ratio: Column, rise: float, fall: float) -> Column:
-    return (comparable(ratio) >= rise) | (comparable(ratio) <= fall)
-
-
-def jumps(closes: DataFrame, rise: float, fall: float) -> DataFrame:
-    """Positive closes that are at least ``rise`` or at most ``fall`` times the positive close before.
-
-    ``reverted`` tells a bad print, after which the price comes back, from a split, after which it stays.
-    """
-    steps = closes.where(F.col("closed") > 0).withColumns(
-        {"previous_closed": F.lag("closed").over(by_date()), "next_closed": F.lead("closed").over(by_date())}
-    )
-    ratio = F.col("closed") / F.col("previous_closed")
-    reverted = comparable(F.col("next_closed") / F.col("previous_closed")).between(*REVERTED_RANGE)
-    return steps.where(_is_jump(ratio, rise, fall)).select(
-        "figi", "dt", "previous_closed", "closed", ratio.alias("ratio"), reverted.alias("reverted")
-    )
-
-
-def stats_without_jumps(closes: DataFrame, rise: float, fall: float) -> DataFrame:
-    """Each instrument's statistics with every jump taken as no move, beside its growth with them."""
-    jump = _is_jump(F.col("raw_rate"), rise, fall)
-    rates = with_ratio(closes).withColumnRenamed("incr_rate", "raw_rate").withColumn("jump", jump)
-    stats = (
-        rates.withColumn("incr_rate", F.when(F.col("jump"), 1.0).otherwise(F.col("raw_rate")))
-        .groupBy("figi")
-        .agg(
-            *growth_aggregates(), F.count_if("jump").alias("n_jumps"), defined(F.product("raw_rate")).alias("raw_incr")
-        )
-    )
-    return stats.where(F.col("count") >= MIN_CLOSES)
+    calendar = checkpoint(traded.select("currency", "dt").distinct().withColumn("day_no", day_no))
+    skips = traded.where(F.col("skip").isNotNull()).select("currency", F.col("dt").alias("next_dt"), "skip.*")
+    # All instruments of a currency skip the same weekends, so these keys are hot.
+    for end in ("last", "next"):
+        skips = join_lookup(skips, calendar.toDF("currency", f"{end}_dt", f"{end}_no"), ["currency", f"{end}_dt"])
+    n_missing = (F.col("next_no") - F.col("last_no") - 1).alias("n_missing")
+    return skips.select("figi", "last_dt", "next_dt", n_missing, "incr_rate").where(F.col("n_missing") > 0)
 
 
 def disagreements(fed: DataFrame, answered: DataFrame, asked_spans: DataFrame) -> DataFrame:

@@ -15,7 +15,7 @@ from pricesieve.functions.literals import records
 from pricesieve.functions.prices import comparable
 from pricesieve.operators.growth import MARKET
 from pricesieve.operators.many_periods import requested_stats
-from pricesieve.operators.ordering import number_rows, top_rows
+from pricesieve.operators.ordering import early_rank_limit, number_rows, top_rows
 from pricesieve.scratch import checkpoint
 
 SCREEN_FIELDS = "screen string, top_incr bigint, top_std bigint, ascending_std boolean, ascending_incr boolean"
@@ -129,6 +129,13 @@ def answer_requests(catalog: DataFrame, candles: DataFrame, requests: DataFrame)
     """The places of every requested screen. A request that cannot be met gives none."""
     sized = (F.col("top_incr") >= 1) & (F.coalesce("top_std", F.lit(1)) >= 1)
     valid = requests.where(sized & (F.col("date_from") < F.col("date_to"))).withColumn("currency", F.lower("currency"))
-    width = valid.agg(F.max(F.coalesce("top_std", "top_incr"))).first()[0] or 1
-    places = run_screens(requested_stats(catalog, candles, valid), ["request_id"], width)
+    valid, width = checkpoint(valid), F.coalesce("top_std", "top_incr")
+    is_wide = width > early_rank_limit(requests.sparkSession)
+    narrow, wide = valid.agg(F.max(F.when(~is_wide, width)), F.max(F.when(is_wide, width))).first()
+    stats = requested_stats(catalog, candles, valid)
+    # Only the requests too wide to be cut to size before their shuffle pay for a full sort.
+    stats = checkpoint(stats) if wide else stats
+    places = run_screens(stats.where(~is_wide), ["request_id"], narrow or 1)
+    if wide:
+        places = places.unionByName(run_screens(stats.where(is_wide), ["request_id"], wide))
     return places.join(catalog.select("figi", "name"), "figi")

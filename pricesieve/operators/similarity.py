@@ -21,6 +21,7 @@ from pricesieve.operators.components import connected_components
 from pricesieve.operators.growth import with_ratio
 from pricesieve.operators.joins import join_lookup
 from pricesieve.periods import Period
+from pricesieve.scratch import checkpoint
 
 # The chance to miss a pair that lies exactly at the threshold.
 MISS_RATE = 0.001
@@ -56,10 +57,22 @@ def _unit_length(values: Column) -> Column:
     return F.aggregate(values, F.lit(0.0), lambda squares, value: squares + value * value, divide_by_length)
 
 
+def _originals(profiles: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """Of equal profiles the one with the lowest figi, and each figi with that ``original``."""
+    digested = profiles.withColumn("digest", F.unhex(F.md5(F.to_json(F.struct("currency", "profile")))))
+    firsts = (F.first(name).alias(name) for name in ("currency", "profile"))
+    originals = checkpoint(digested.groupBy("digest").agg(F.min("figi").alias("figi"), *firsts))
+    named = originals.select("digest", F.col("figi").alias("original"))
+    return originals, join_lookup(digested.select("figi", "digest"), named, ["digest"]).select("figi", "original")
+
+
 def correlated_pairs(
     profiles: DataFrame, correlation: float, cell_rows: int = tiling.CELL_ROWS, block_rows: int = tiling.BLOCK_ROWS
 ) -> DataFrame:
-    """Pairs of one currency with at least ``correlation``. All are verified; about ``MISS_RATE`` are missed."""
+    """Pairs of one currency with at least ``correlation``. All are verified; about ``MISS_RATE`` are missed.
+
+    A small currency is hashed like a large one, so that rate holds at every size. Equal profiles are compared as one.
+    """
 
     def new_pairs(tile: pd.DataFrame) -> pd.DataFrame:
         tile = tile.sort_values("figi")
@@ -74,9 +87,21 @@ def correlated_pairs(
         pairs = pd.DataFrame({"figi_a": figis[low], "figi_b": figis[high], "correlation": products.clip(max=1)})
         return pairs.assign(currency=tile["currency"].iloc[0])
 
-    placed = tiling.in_cells(profiles, partial(hashed_cells, correlation=correlation, miss_rate=MISS_RATE), cell_rows)
+    originals, members = _originals(profiles)
+    cells_of = partial(hashed_cells, correlation=correlation, miss_rate=MISS_RATE)
+    placed = tiling.in_cells(originals, cells_of, cell_rows, least_halvings=1)
     tiles = tiling.tiles(tiling.in_blocks(placed, block_rows), tiling.all_blocks(), "cells")
-    return tiles.applyInPandas(new_pairs, "currency string, figi_a string, figi_b string, correlation double")
+    pairs = tiles.applyInPandas(new_pairs, "currency string, figi_a string, figi_b string, correlation double")
+    return _between_copies(pairs.union(originals.select("currency", "figi", "figi", F.lit(1.0))), members, block_rows)
+
+
+def _between_copies(pairs: DataFrame, members: DataFrame, block_rows: int) -> DataFrame:
+    """Turn pairs of originals, which include each with itself, into the pairs of all their copies."""
+    left = join_lookup(members.toDF("left", "figi_a"), pairs, ["figi_a"], rows_per_task=block_rows)
+    both = join_lookup(left, members.toDF("right", "figi_b"), ["figi_b"], rows_per_task=block_rows)
+    once = both.where((F.col("figi_a") != F.col("figi_b")) | (F.col("left") < F.col("right")))
+    ends = F.least("left", "right").alias("figi_a"), F.greatest("left", "right").alias("figi_b")
+    return once.select("currency", *ends, "correlation")
 
 
 def families(
@@ -84,9 +109,9 @@ def families(
 ) -> DataFrame:
     """Group profiles that a chain of links with at least ``correlation`` joins. No link is missed.
 
-    A task returns one link per instrument and not one per pair. The first pass compares each block
-    with itself and its neighbours, which already ties a crowd of copies into one *clan*. The second
-    compares the remaining blocks, except those of one clan, whose links could change nothing.
+    Equal profiles are compared as one, and a task returns one link per instrument and not one per pair. The
+    first pass compares each block with itself and its neighbours, which already ties a crowd of near copies into
+    one *clan*. The second compares the remaining blocks, except those of one clan, whose links could change nothing.
     """
 
     def spanning_links(tile: pd.DataFrame) -> pd.DataFrame:
@@ -100,9 +125,11 @@ def families(
     def links_between(blocks: DataFrame, partners: Column) -> DataFrame:
         return tiling.tiles(blocks, partners).applyInPandas(spanning_links, "high string, low string")
 
-    placed = tiling.in_cells(profiles, partial(covering_cells, correlation=correlation), cell_rows)
+    originals, members = _originals(profiles)
+    copies = members.toDF("high", "low").where(F.col("high") != F.col("low"))
+    placed = tiling.in_cells(originals, partial(covering_cells, correlation=correlation), cell_rows)
     blocks = tiling.in_blocks(placed, block_rows)
-    stars = connected_components(links_between(blocks, tiling.adjoining_blocks()))
+    stars = connected_components(copies.unionByName(links_between(blocks, tiling.adjoining_blocks())))
 
     crowded = blocks.where(F.col("cell_blocks") > 2).select(*placed.columns)
     if not crowded.isEmpty():

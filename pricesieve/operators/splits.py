@@ -41,7 +41,16 @@ def with_calendar_dates(split: DataFrame) -> DataFrame:
     return split.withColumn("last_train", last_train).withColumn("forecast_ds", forecast_ds).drop("last_train")
 
 
-def dates_to_predict(split: DataFrame) -> DataFrame:
-    """``figi, ds, is_future, position``: the train dates, then a calendar day for each test row."""
-    dated = with_calendar_dates(split).withColumns({"ds": F.col("forecast_ds"), "is_future": F.col("split") == "test"})
-    return dated.where(F.col("ds").isNotNull()).select("figi", "ds", "is_future", "position")
+def dates_to_predict(split: DataFrame, horizon_days: int | None = None) -> DataFrame:
+    """``figi, ds, is_future, position``: the train dates, then ``horizon_days`` calendar days or one per test row."""
+    is_train, series = F.col("split") == "train", Window.partitionBy("figi")
+    horizon = F.count_if(~is_train).over(series) if horizon_days is None else F.lit(max(horizon_days, 0))
+    is_last = F.col("position") == F.count_if(is_train).over(series) - 1
+    train = split.withColumn("horizon", F.when(is_last, horizon).otherwise(0).cast("int")).where(is_train)
+    ahead = F.col("ahead")
+    return train.withColumn("ahead", F.explode(F.sequence(F.lit(0), "horizon"))).select(
+        "figi",
+        F.date_add("ds", ahead).alias("ds"),
+        (ahead > 0).alias("is_future"),
+        (F.col("position") + ahead).alias("position"),
+    )

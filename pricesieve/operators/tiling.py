@@ -25,8 +25,8 @@ _CELL = ("currency", "cell")
 CellsOf = Callable[[np.ndarray, int], Sequence[np.ndarray]]
 
 
-def in_cells(profiles: DataFrame, cells_of: CellsOf, cell_rows: int) -> DataFrame:
-    """A row per ``profile`` and each ``cell`` of its ``cells``, with about ``cell_rows`` rows in a cell."""
+def in_cells(profiles: DataFrame, cells_of: CellsOf, cell_rows: int, least_halvings: int = 0) -> DataFrame:
+    """A row per ``profile`` and each ``cell`` of its ``cells``, with at most about ``cell_rows`` rows in a cell."""
 
     @F.pandas_udf("array<bigint>")
     def locate(profile: pd.Series, halvings: pd.Series) -> pd.Series:
@@ -36,7 +36,7 @@ def in_cells(profiles: DataFrame, cells_of: CellsOf, cell_rows: int) -> DataFram
         ]
         return pd.concat(located).sort_index()
 
-    needed = F.greatest(F.ceil(F.log2(F.count("*") / cell_rows)), F.lit(0))
+    needed = F.greatest(F.ceil(F.log2(F.count("*") / cell_rows)), F.lit(least_halvings))
     sized = join_lookup(profiles, profiles.groupBy("currency").agg(needed.alias("halvings")), ["currency"])
     placed = checkpoint(sized.select("currency", "figi", "profile", locate("profile", "halvings").alias("cells")))
     return placed.withColumn("cell", F.explode("cells"))

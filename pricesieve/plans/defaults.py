@@ -1,4 +1,4 @@
-"""The dates that the jobs use unless told otherwise. They are fixed, so that a run can be repeated."""
+"""What the jobs use unless told otherwise. The dates are fixed, so that a run can be repeated."""
 
 from datetime import UTC, datetime
 
@@ -13,3 +13,7 @@ ONE_YEAR = Period.before(ANALYSIS_DAY, 365)
 SIXTY_DAYS = Period.before(ETF_DUE, 60)
 
 TEST_SHARE = 0.2
+
+# Ratios between successive closes beyond which a split or a bad print is likelier than a real move.
+JUMP_UP = 1.5
+JUMP_DOWN = 0.6

@@ -1,6 +1,7 @@
 """Jobs that split every stock's history, fit it a trend and season model, and judge the forecasts.
 
-``ds`` is a date, ``y`` the real close on it and ``yhat`` the model's value.
+``ds`` is a date, ``y`` the real close on it and ``yhat`` the model's value. To try a job out, give it
+one stock's ``figi``, or the number of first ``entries`` of the stock list to take; by default all stocks count.
 """
 
 from __future__ import annotations
@@ -22,6 +23,7 @@ from pricesieve.operators.evaluation import (
 from pricesieve.operators.forecasting import (
     FLEXIBILITY,
     coefficients,
+    days_ahead,
     evaluate,
     expected_growth,
     fit_models,
@@ -30,22 +32,22 @@ from pricesieve.operators.forecasting import (
     predict,
     turning_points,
 )
-from pricesieve.operators.history import position
+from pricesieve.operators.history import build_history, position
 from pricesieve.operators.screens import rank_all
 from pricesieve.operators.splits import dates_to_predict, model_columns, split_history, with_calendar_dates
 from pricesieve.operators.trends import least_absolute_lines, least_squares_lines
 from pricesieve.periods import Period
 from pricesieve.plans.defaults import ANALYSIS_DAY, FOUR_YEARS, TEST_SHARE
-from pricesieve.plans.loaders import load_history, load_market, load_split
+from pricesieve.plans.loaders import load_market, load_split, trained_models
 from pricesieve.scratch import output_folder
 from pricesieve.sinks.parquet import replace_table
-from pricesieve.stores.models import ModelStore, TrainedModels
+from pricesieve.stores.models import ModelStore
 
 QUARTER_ENDS = (date(2020, 10, 31), date(2021, 1, 31), date(2021, 4, 30), date(2021, 7, 31))
 
 
-def _series(spark: SparkSession, data_dir: str, period: Period, kind: str | None = "stock") -> DataFrame:
-    return model_columns(daily_closes(*load_market(spark, data_dir, kind), period))
+def _series(spark: SparkSession, data_dir: str, period: Period, *selection: object) -> DataFrame:
+    return model_columns(daily_closes(*load_market(spark, data_dir, *selection), period))
 
 
 def split_by_date(
@@ -55,34 +57,59 @@ def split_by_date(
     split_date: date | None = date(2021, 9, 30),
     test_share: float | None = None,
     period: Period = FOUR_YEARS,
+    figi: str | None = None,
+    entries: int | None = None,
 ) -> DataFrame:
     """Split all stocks at one date: rows up to it train, later ones test, and each side counts from 0.
 
     A ``test_share`` applies only if there is no date.
     """
-    split = split_history(load_history(spark, data_dir, period, "stock"), split_date, test_share)
+    history = build_history(*load_market(spark, data_dir, "stock", figi, entries), period)
+    split = split_history(history, split_date, test_share)
     return split.select("figi", "dt", "closed", "split", position("split").alias("position"))
 
 
 def split_by_share(
-    spark: SparkSession, data_dir: str, *, test_share: float = TEST_SHARE, period: Period = FOUR_YEARS
+    spark: SparkSession,
+    data_dir: str,
+    *,
+    test_share: float = TEST_SHARE,
+    period: Period = FOUR_YEARS,
+    figi: str | None = None,
+    entries: int | None = None,
 ) -> DataFrame:
     """Hold out the latest share of each stock's rows, in the columns that the forecaster takes."""
-    return load_split(spark, data_dir, period, test_share).select("figi", "ds", "y", "split", "position")
+    return load_split(spark, data_dir, period, test_share, figi, entries).select("figi", "ds", "y", "split", "position")
 
 
 def future_frame(
-    spark: SparkSession, data_dir: str, *, test_share: float = TEST_SHARE, period: Period = FOUR_YEARS
+    spark: SparkSession,
+    data_dir: str,
+    *,
+    test_share: float = TEST_SHARE,
+    period: Period = FOUR_YEARS,
+    horizon_days: int | None = None,
+    figi: str | None = None,
+    entries: int | None = None,
 ) -> DataFrame:
-    """List the dates to predict: each stock's train dates, then as many calendar days as it has test rows."""
-    return dates_to_predict(load_split(spark, data_dir, period, test_share))
+    """List the dates to predict: each stock's train dates, then ``horizon_days`` calendar days.
+
+    Without a horizon, there are as many of those days as the stock has test rows.
+    """
+    return dates_to_predict(load_split(spark, data_dir, period, test_share, figi, entries), horizon_days)
 
 
 def linear_trend(
-    spark: SparkSession, data_dir: str, *, test_share: float = TEST_SHARE, period: Period = FOUR_YEARS
+    spark: SparkSession,
+    data_dir: str,
+    *,
+    test_share: float = TEST_SHARE,
+    period: Period = FOUR_YEARS,
+    figi: str | None = None,
+    entries: int | None = None,
 ) -> DataFrame:
     """Fit each stock's train closes the least-squares line, the baseline that a forecast has to beat."""
-    return least_squares_lines(load_split(spark, data_dir, period, test_share))
+    return least_squares_lines(load_split(spark, data_dir, period, test_share, figi, entries))
 
 
 def robust_trend(
@@ -99,14 +126,16 @@ def forecast_fit(
     test_share: float = TEST_SHARE,
     period: Period = FOUR_YEARS,
     flexibility: float = FLEXIBILITY,
+    figi: str | None = None,
+    entries: int | None = None,
     output: str | None = None,
 ) -> DataFrame:
     """Fit a model to each stock's train closes and save all of them in ``<output>/models``.
 
     A stock with fewer than two closes to learn from is ``too_short`` and does not fail the job.
     """
-    split = load_split(spark, data_dir, period, test_share)
-    models = TrainedModels(spark, output_folder(spark, output)).fit(split, flexibility)
+    split = load_split(spark, data_dir, period, test_share, figi, entries)
+    models = trained_models(spark, output, period, test_share, flexibility, figi, entries).fit(split)
     return models.select(
         "figi",
         F.when(is_fitted(), "ok").otherwise("too_short").alias("status"),
@@ -125,32 +154,60 @@ def forecast_predict(
     *,
     test_share: float = TEST_SHARE,
     period: Period = FOUR_YEARS,
+    horizon_days: int | None = None,
+    flexibility: float = FLEXIBILITY,
+    figi: str | None = None,
+    entries: int | None = None,
     output: str | None = None,
 ) -> DataFrame:
     """Predict the dates of ``future_frame`` from the saved models, with trend, season and an 80% band.
 
-    Models are fitted only if ``<output>/models`` does not hold them yet.
+    Models are fitted only if ``<output>/models`` does not hold them yet. Models fitted under other settings
+    are refused, since they may have seen the test rows.
     """
-    split = load_split(spark, data_dir, period, test_share)
-    models = TrainedModels(spark, output_folder(spark, output)).read_or_fit(split)
-    predicted = predict(dates_to_predict(split), models)
+    split = load_split(spark, data_dir, period, test_share, figi, entries)
+    models = trained_models(spark, output, period, test_share, flexibility, figi, entries).read_or_fit(split)
+    predicted = predict(dates_to_predict(split, horizon_days), models)
     return predicted.select("figi", "ds", "is_future", "yhat", "trend", "yearly", "yhat_lower", "yhat_upper")
 
 
+def forecast_ahead(
+    spark: SparkSession,
+    data_dir: str,
+    *,
+    horizon_days: int = 30,
+    period: Period = FOUR_YEARS,
+    flexibility: float = FLEXIBILITY,
+    figi: str | None = None,
+    entries: int | None = None,
+    output: str | None = None,
+) -> DataFrame:
+    """Fit each stock on all its closes, and write the days after its last row to ``<output>/forecasts``.
+
+    Each day has the forecast, its trend and season, and an 80% band that widens with ``days_ahead``.
+    """
+    ahead = days_ahead(_series(spark, data_dir, period, "stock", figi, entries), horizon_days, flexibility)
+    forecast = ahead.select("figi", "ds", "days_ahead", "yhat", "trend", "yearly", "yhat_lower", "yhat_upper")
+    return replace_table(forecast, f"{output_folder(spark, output)}/forecasts")
+
+
 def forecast_vs_actual(
     spark: SparkSession,
     data_dir: str,
     *,
     test_share: float = TEST_SHARE,
     period: Period = FOUR_YEARS,
+    flexibility: float = FLEXIBILITY,
+    figi: str | None = None,
+    entries: int | None = None,
     output: str | None = None,
 ) -> DataFrame:
     """Line up real closes and the values of ``forecast_predict`` by position, as a chart of both draws them.
 
     On the test rows the forecast moves by calendar days and the closes by trading days; both dates are given.
     """
-    split = load_split(spark, data_dir, period, test_share)
-    models = TrainedModels(spark, output_folder(spark, output)).read_or_fit(split)
+    split = load_split(spark, data_dir, period, test_share, figi, entries)
+    models = trained_models(spark, output, period, test_share, flexibility, figi, entries).read_or_fit(split)
     paired = predict(with_calendar_dates(split), models, "forecast_ds").withColumnRenamed("ds", "actual_ds")
     return paired.select("figi", "position", "split", "actual_ds", "y", "forecast_ds", "yhat")
 
@@ -161,25 +218,40 @@ def forecast_backtest(
     *,
     test_share: float = TEST_SHARE,
     period: Period = FOUR_YEARS,
+    figi: str | None = None,
+    entries: int | None = None,
     output: str | None = None,
 ) -> DataFrame:
     """Set each stock's model beside its real closes, date by date, in ``<output>/backtest``."""
-    compared = backtest(load_split(spark, data_dir, period, test_share)).select("figi", "ds", "split", "y", "yhat")
+    split = load_split(spark, data_dir, period, test_share, figi, entries)
+    compared = backtest(split).select("figi", "ds", "split", "y", "yhat")
     return replace_table(compared, f"{output_folder(spark, output)}/backtest")
 
 
 def forecast_errors(
-    spark: SparkSession, data_dir: str, *, test_share: float = TEST_SHARE, period: Period = FOUR_YEARS
+    spark: SparkSession,
+    data_dir: str,
+    *,
+    test_share: float = TEST_SHARE,
+    period: Period = FOUR_YEARS,
+    figi: str | None = None,
+    entries: int | None = None,
 ) -> DataFrame:
     """Score each stock's forecast on its held-out closes, and say if it beats repeating the last close."""
-    return held_out_errors(backtest(load_split(spark, data_dir, period, test_share)))
+    return held_out_errors(backtest(load_split(spark, data_dir, period, test_share, figi, entries)))
 
 
 def forecast_horizon_errors(
-    spark: SparkSession, data_dir: str, *, test_share: float = TEST_SHARE, period: Period = FOUR_YEARS
+    spark: SparkSession,
+    data_dir: str,
+    *,
+    test_share: float = TEST_SHARE,
+    period: Period = FOUR_YEARS,
+    figi: str | None = None,
+    entries: int | None = None,
 ) -> DataFrame:
     """Show how far ahead the forecasts can be trusted: week by week, their error and how often the band holds."""
-    return errors_by_horizon(backtest(load_split(spark, data_dir, period, test_share)))
+    return errors_by_horizon(backtest(load_split(spark, data_dir, period, test_share, figi, entries)))
 
 
 def forecast_cross_validation(
@@ -190,9 +262,11 @@ def forecast_cross_validation(
     horizon_days: int = 90,
     min_train: int = 60,
     period: Period = FOUR_YEARS,
+    figi: str | None = None,
+    entries: int | None = None,
 ) -> DataFrame:
     """Fit anew at several past dates and score the days after each, so that no single split decides."""
-    return cross_validate(_series(spark, data_dir, period), cutoffs, horizon_days, min_train)
+    return cross_validate(_series(spark, data_dir, period, "stock", figi, entries), cutoffs, horizon_days, min_train)
 
 
 def forecast_tuning(
@@ -204,9 +278,12 @@ def forecast_tuning(
     min_train: int = 60,
     test_share: float = TEST_SHARE,
     period: Period = FOUR_YEARS,
+    figi: str | None = None,
+    entries: int | None = None,
 ) -> DataFrame:
     """Choose how freely each stock's trend may bend, on its latest train closes; the test rows stay unseen."""
-    return tune_flexibility(load_split(spark, data_dir, period, test_share), levels, valid_share, min_train)
+    split = load_split(spark, data_dir, period, test_share, figi, entries)
+    return tune_flexibility(split, levels, valid_share, min_train)
 
 
 def forecast_refresh(
@@ -249,12 +326,18 @@ def forecast_screen(
 
 
 def trend_changepoints(
-    spark: SparkSession, data_dir: str, *, flexibility: float = FLEXIBILITY, period: Period = FOUR_YEARS
+    spark: SparkSession,
+    data_dir: str,
+    *,
+    flexibility: float = FLEXIBILITY,
+    period: Period = FOUR_YEARS,
+    figi: str | None = None,
+    entries: int | None = None,
 ) -> DataFrame:
     """List the dates on which each stock's trend bends, with its slope per day before and after.
 
     The model is fitted to all closes of the period. ``reverses`` marks a turn from rising to falling or back.
     """
-    series = gather_points(_series(spark, data_dir, period))
+    series = gather_points(_series(spark, data_dir, period, "stock", figi, entries))
     turns = turning_points(fit_models(series, flexibility))
     return turns.withColumn("reverses", F.signum("slope_before") * F.signum("slope_after") < 0)

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from pricesieve.operators.catalog import clean_catalog, head_of_list, list_sizes
+from pricesieve.operators.catalog import clean_catalog, list_sizes
 from pricesieve.operators.closes import daily_closes, deliveries
 from pricesieve.operators.history import build_history, coverage, last_rows, nest, position, unnest, usable_assets
 from pricesieve.operators.ordering import number_all_rows
@@ -15,6 +15,7 @@ from pricesieve.plans.loaders import load_history, load_market
 from pricesieve.scratch import output_folder
 from pricesieve.sinks.csv import read_history_csv, write_history_csv
 from pricesieve.sinks.parquet import replace_table
+from pricesieve.sinks.partitioning import by_month
 from pricesieve.sources.answers import answered_deliveries, unpack_responses
 from pricesieve.sources.tables import Inputs
 
@@ -30,10 +31,11 @@ def price_history(
     """Write the table that all analysis starts from: one close per instrument and trading day.
 
     Of the candles for one day the latest counts, and of its deliveries the last. Instruments with fewer
-    than two closes in the period are left out. A rerun replaces ``<output>/price_history``.
+    than two closes in the period are left out. A rerun replaces ``<output>/price_history``, which has
+    a partition per ``month``.
     """
     history = load_history(spark, data_dir, period, kind).select("figi", "dt", "name", "currency", "kind", "closed")
-    return replace_table(history, f"{output_folder(spark, output)}/price_history")
+    return replace_table(history, f"{output_folder(spark, output)}/price_history", by_month("dt"))
 
 
 def history_csv_export(
@@ -54,7 +56,7 @@ def instrument_series(
     spark: SparkSession, data_dir: str, *, figi: str = "ZZT000000000", period: Period = FOUR_YEARS
 ) -> DataFrame:
     """Look up one instrument's closes, numbered from 0. The figi filters both tables at the scan."""
-    series = load_history(spark, data_dir, period).where(F.col("figi") == figi)
+    series = build_history(*load_market(spark, data_dir, figi=figi), period)
     return series.select("figi", "name", "currency", "dt", "closed", position().alias("position"))
 
 
@@ -62,9 +64,7 @@ def limit_universe(
     spark: SparkSession, data_dir: str, *, entries: int = 80, kind: str = "stock", period: Period = FOUR_YEARS
 ) -> DataFrame:
     """Give the history of just the head of a list, for a quick trial. Unusable entries take up places too."""
-    inputs = Inputs(spark, data_dir)
-    catalog = clean_catalog(head_of_list(inputs.instruments, kind, entries))
-    history = build_history(catalog, inputs.candles, period)
+    history = build_history(*load_market(spark, data_dir, kind, entries=entries), period)
     return history.select("catalog_pos", "figi", "name", "currency", "dt", "closed")
 
 

@@ -27,6 +27,7 @@ from pricesieve.sources.tables import Inputs
 from pricesieve.stores.answers import candle_table, failure_table, quarantine_table
 from pricesieve.stores.catalog import CatalogStore
 from pricesieve.stores.closes import CloseStore
+from pricesieve.stores.marks import pending_loads
 
 
 def year_chunks(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -87,14 +88,15 @@ def catalog_upsert(
 ) -> DataFrame:
     """Merge the snapshots fetched from ``new_since`` on into ``<output>/catalog``, and return it.
 
-    If there is no such table yet, it is first built from the earlier snapshots.
+    The earlier snapshots that the table lacks, at first all of them, are merged in before.
     An instrument that vanishes from the list keeps its row and stops being ``listed``.
     """
     pages = Inputs(spark, data_dir).read("catalog_pages")
     store = CatalogStore(spark, output_folder(spark, output))
-    if not store.is_built():
-        store.absorb(pages.where(Period(end=new_since).holds("fetched_at")))
-    store.absorb(pages.where(Period(start=new_since).holds("fetched_at")))
+    with pending_loads(pages, "fetched_at", new_since, store.path) as (earlier, new):
+        if earlier is not None:
+            store.absorb(earlier)
+        store.absorb(new)
     return store.read()
 
 
@@ -113,12 +115,14 @@ def close_store_upsert(
 ) -> DataFrame:
     """Merge the candles loaded from ``new_since`` on into ``<output>/closes``, late and corrected ones included.
 
-    If there is no store yet, it is first built from the earlier candles. Returns the store, with the
-    ``action`` that the new load had on each row.
+    The earlier candles that the store lacks, at first all of them, are merged in before. Returns the store,
+    with the ``action`` that the new load had on each row.
     """
     candles = Inputs(spark, data_dir).candles
     store = CloseStore(spark, output_folder(spark, output))
-    if not store.table.is_built():
-        store.absorb(candles.where(Period(end=new_since).holds("loaded_at")), load=0)
-    store.absorb(candles.where(Period(start=new_since).holds("loaded_at")), load=to_micros(new_since))
-    return store.effect_of(to_micros(new_since))
+    load = to_micros(new_since)
+    with pending_loads(candles, "loaded_at", new_since, store.table.path) as (earlier, new):
+        if earlier is not None:
+            store.absorb(earlier, load - 1)
+        store.absorb(new, load)
+    return store.effect_of(load)

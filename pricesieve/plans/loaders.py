@@ -3,19 +3,29 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from pricesieve.operators.catalog import clean_catalog
+from pricesieve.operators.catalog import clean_catalog, head_of_list
 from pricesieve.operators.closes import daily_closes
 from pricesieve.operators.history import build_history, without_short_series
 from pricesieve.operators.splits import model_columns, split_history
 from pricesieve.periods import Period
+from pricesieve.scratch import output_folder
 from pricesieve.sources.tables import Inputs
+from pricesieve.stores.models import TrainedModels
 
 
-def load_market(spark: SparkSession, data_dir: str, kind: str | None = None) -> tuple[DataFrame, DataFrame]:
-    """The clean catalog, of one kind or all, and the raw candles."""
+def load_market(
+    spark: SparkSession, data_dir: str, kind: str | None = None, figi: str | None = None, entries: int | None = None
+) -> tuple[DataFrame, DataFrame]:
+    """The clean catalog, of one kind or all, and the raw candles.
+
+    ``figi`` filters both at the scan. ``entries`` keeps only so many first entries of the kind's raw list.
+    """
     inputs = Inputs(spark, data_dir)
-    return clean_catalog(inputs.instruments, kind), inputs.candles
+    listed = inputs.instruments if entries is None else head_of_list(inputs.instruments, kind, entries)
+    wanted = F.lit(True) if figi is None else F.col("figi") == figi
+    return clean_catalog(listed, kind).where(wanted), inputs.candles.where(wanted)
 
 
 def load_history(spark: SparkSession, data_dir: str, period: Period, kind: str | None = None) -> DataFrame:
@@ -23,7 +33,28 @@ def load_history(spark: SparkSession, data_dir: str, period: Period, kind: str |
     return build_history(*load_market(spark, data_dir, kind), period)
 
 
-def load_split(spark: SparkSession, data_dir: str, period: Period, test_share: float) -> DataFrame:
+def load_split(
+    spark: SparkSession,
+    data_dir: str,
+    period: Period,
+    test_share: float,
+    figi: str | None = None,
+    entries: int | None = None,
+) -> DataFrame:
     """The stocks' closes in the forecaster's columns, with the latest share of each held out."""
-    closes = without_short_series(daily_closes(*load_market(spark, data_dir, "stock"), period))
+    closes = without_short_series(daily_closes(*load_market(spark, data_dir, "stock", figi, entries), period))
     return model_columns(split_history(closes, test_share=test_share))
+
+
+def trained_models(
+    spark: SparkSession,
+    output: str | None,
+    period: Period,
+    test_share: float,
+    flexibility: float,
+    figi: str | None,
+    entries: int | None,
+) -> TrainedModels:
+    """The saved models that go with the ``load_split`` of the same arguments."""
+    settings = {"period": period, "test_share": float(test_share), "figi": figi, "entries": entries}
+    return TrainedModels(spark, output_folder(spark, output), flexibility, **settings)

@@ -71,6 +71,30 @@ history AS (
     QUALIFY count(*) OVER (PARTITION BY figi) >= 2)"""
 
 
+def adjusted(period: Period) -> str:
+    """All that ``history`` gives, and its ``adjusted`` rows."""
+    return f"""{history(period)},
+positive AS (
+    SELECT figi, dt, closed, round(closed / lag(closed) OVER w, 9) AS ratio,
+        (ratio >= 1.5 OR ratio <= 0.6) AND round(lead(closed) OVER w / lag(closed) OVER w, 9) BETWEEN 0.9 AND 1.1 AS bad
+    FROM history
+    WHERE closed > 0
+    WINDOW w AS (PARTITION BY figi ORDER BY dt)),
+sound AS (
+    SELECT figi, dt, closed, closed / lag(closed) OVER (PARTITION BY figi ORDER BY dt) AS move,
+        round(move, 9) >= 1.5 OR round(move, 9) <= 0.6 AS split
+    FROM positive
+    WHERE bad IS NOT TRUE),
+adjusted AS (
+    SELECT h.figi, h.dt, h.closed,
+        CASE WHEN p.closed IS NULL THEN 'unusable' WHEN bad THEN 'bad_print' WHEN s.split THEN 'split' ELSE 'ok' END
+            AS status,
+        CASE WHEN NOT s.split THEN s.move ELSE 1 END AS adj_rate,
+        s.closed * (SELECT coalesce(product(l.move), 1) FROM sound l WHERE l.figi = h.figi AND l.dt > h.dt AND l.split)
+            AS adj_closed
+    FROM history h LEFT JOIN positive p USING (figi, dt) LEFT JOIN sound s USING (figi, dt))"""
+
+
 def rates(source: str, series: str = "figi", order: str = "dt") -> str:
     """A query that adds ``previous`` and ``incr_rate``."""
     return f"""

@@ -7,8 +7,11 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from pricesieve.operators.adjusting import SET_ASIDE, adjusted, jumps, stats_without_jumps
+from pricesieve.operators.audit import instrument_outcomes, run_coverage
 from pricesieve.operators.catalog import grade_entries
 from pricesieve.operators.closes import daily_closes, deliveries
+from pricesieve.operators.history import without_short_series
 from pricesieve.operators.loading import merged_spans
 from pricesieve.operators.quality import (
     REVIEW_VERDICTS,
@@ -16,23 +19,24 @@ from pricesieve.operators.quality import (
     disagreements,
     gaps,
     grade_candles,
-    jumps,
-    stats_without_jumps,
     verdict_counts,
 )
 from pricesieve.operators.sketches import active_instruments, heavy_keys
 from pricesieve.periods import ALL_TIME, Period
-from pricesieve.plans.defaults import SIXTY_DAYS
+from pricesieve.plans.defaults import FOUR_YEARS, JUMP_DOWN, JUMP_UP, SIXTY_DAYS
 from pricesieve.plans.loaders import load_history, load_market
 from pricesieve.scratch import checkpoint, output_folder
 from pricesieve.sinks.parquet import replace_table
-from pricesieve.sources.answers import answered_deliveries, unpack_responses
+from pricesieve.sinks.partitioning import by_month
+from pricesieve.sources.answers import (
+    answered_deliveries,
+    page_entries,
+    response_outcomes,
+    unpack_pages,
+    unpack_responses,
+)
 from pricesieve.sources.tables import Inputs
 
-# Ratios between successive closes beyond which a split or a bad print is likelier than a real move.
-JUMP_UP = 1.5
-JUMP_DOWN = 0.6
-
 
 def catalog_validation(spark: SparkSession, data_dir: str, *, output: str | None = None) -> DataFrame:
     """Give every catalog entry a verdict: one complete entry per figi is ``ok``.
@@ -76,12 +80,36 @@ def price_jumps(
     return jumps(daily_closes(*load_market(spark, data_dir), period), rise, fall)
 
 
+def adjusted_history(
+    spark: SparkSession,
+    data_dir: str,
+    *,
+    period: Period = FOUR_YEARS,
+    kind: str | None = None,
+    rise: float = JUMP_UP,
+    fall: float = JUMP_DOWN,
+    output: str | None = None,
+) -> DataFrame:
+    """Write ``<output>/adjusted_history``, in which earlier closes are rescaled across the moves that look like splits.
+
+    Every row of the price history stays, with a ``status``. Unusable closes and bad prints get no adjusted close, and
+    also go to ``<output>/closes_for_review``. Closes of 40, 4000, 42, 21 become 20, null, 21, 21.
+    """
+    output = output_folder(spark, output)
+    closes = without_short_series(daily_closes(*load_market(spark, data_dir, kind), period))
+    history = replace_table(adjusted(closes, rise, fall), f"{output}/adjusted_history", by_month("dt"))
+    set_aside = history.where(F.col("status").isin(*SET_ASIDE)).select("figi", "dt", "closed", "status")
+    replace_table(set_aside, f"{output}/closes_for_review")
+    return history
+
+
 def jump_adjusted_stats(
     spark: SparkSession, data_dir: str, *, rise: float = JUMP_UP, fall: float = JUMP_DOWN, period: Period = SIXTY_DAYS
 ) -> DataFrame:
     """Give volatility and growth with splits and bad prints taken out, to see which picks owe their place to one.
 
-    ``raw_incr`` is the growth that the screens rank by, and ``n_jumps`` the number of moves left out.
+    The figures are those of the rates in ``adjusted_history``, so the real move across a bad print still counts.
+    ``raw_incr`` is the growth that the screens rank by, and ``n_jumps`` the number of splits and bad prints.
     """
     catalog, candles = load_market(spark, data_dir)
     stats = stats_without_jumps(daily_closes(catalog, candles, period), rise, fall)
@@ -96,6 +124,19 @@ def source_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
     return disagreements(deliveries(inputs.candles), answered_deliveries(unpacked), merged_spans(answered_chunks))
 
 
+def run_audit(spark: SparkSession, data_dir: str, *, output: str | None = None) -> DataFrame:
+    """Write ``<output>/run_audit``: how much of its list each report run had answers for, and so how far to trust it.
+
+    A listed instrument is answered if the run has a good response for it, failed if it has only others, and absent if
+    it has none. The failed and absent ones are named in ``<output>/unanswered_instruments``.
+    """
+    inputs, output = Inputs(spark, data_dir), output_folder(spark, output)
+    runs, entries = inputs.read("job_runs"), page_entries(unpack_pages(inputs.read("catalog_pages")))
+    outcomes = checkpoint(instrument_outcomes(runs, entries, response_outcomes(inputs.read("responses"))))
+    replace_table(outcomes.where(F.col("outcome").isin("failed", "absent")), f"{output}/unanswered_instruments")
+    return replace_table(run_coverage(runs, outcomes), f"{output}/run_audit")
+
+
 def approx_active_instruments(spark: SparkSession, data_dir: str, *, spans: Sequence[int] = (1, 5, 60)) -> DataFrame:
     """Estimate for each trading day how many instruments traded lately, so that a thin feed shows at once."""
     return active_instruments(deliveries(Inputs(spark, data_dir).candles), spans)

@@ -1,8 +1,19 @@
 """The results of the quality jobs in DuckDB SQL."""
 
 from pricesieve.periods import ALL_TIME
-from pricesieve.plans.defaults import SIXTY_DAYS
-from pricesieve.plans.loaders_sql import ANSWERS, CATALOG, FEED, NOT_A_NUMBER, history, rates, utc, winners
+from pricesieve.plans.defaults import FOUR_YEARS, SIXTY_DAYS
+from pricesieve.plans.loaders_sql import (
+    ANSWERS,
+    CATALOG,
+    FEED,
+    NOT_A_NUMBER,
+    PAGE_ENTRIES,
+    adjusted,
+    history,
+    rates,
+    utc,
+    winners,
+)
 
 CATALOG_VALIDATION = """
 SELECT catalog_pos, figi, name, lower(currency) AS currency, kind,
@@ -58,17 +69,28 @@ WHERE closed > 0
 WINDOW w AS (PARTITION BY figi ORDER BY dt)
 QUALIFY round(ratio, 9) >= 1.5 OR round(ratio, 9) <= 0.6"""
 
+ADJUSTED_HISTORY = f"WITH {adjusted(FOUR_YEARS)} SELECT * FROM adjusted"
+
 JUMP_ADJUSTED_STATS = f"""
-WITH {history(SIXTY_DAYS)},
-marked AS (
-    SELECT figi, kind, currency, incr_rate AS raw_rate, round(raw_rate, 9) >= 1.5 OR round(raw_rate, 9) <= 0.6 AS jump
-    FROM ({rates("history")}))
-SELECT figi, stddev_samp(if(jump, 1, raw_rate)) AS std_incr_rate, product(if(jump, 1, raw_rate)) AS total_incr,
-    count(*) AS count, count(*) FILTER (jump) AS n_jumps, nullif(product(raw_rate), {NOT_A_NUMBER}) AS raw_incr,
-    kind, currency
-FROM marked
+WITH {adjusted(SIXTY_DAYS)}
+SELECT figi, stddev_samp(adj_rate) AS std_incr_rate, product(adj_rate) AS total_incr, count(*) AS count,
+    count(*) FILTER (status IN ('bad_print', 'split')) AS n_jumps,
+    nullif(product(incr_rate), {NOT_A_NUMBER}) AS raw_incr, kind, currency
+FROM ({rates("history")}) JOIN adjusted USING (figi, dt)
 GROUP BY figi, kind, currency"""
 
+RUN_AUDIT = f"""
+WITH {PAGE_ENTRIES}, {ANSWERS},
+listed AS (
+    SELECT DISTINCT run_id, figi, true AS is_listed FROM entries JOIN job_runs USING (run_id) WHERE kind = report),
+asked AS (SELECT run_id, figi, bool_or(reason IS NULL) AS good FROM outcomes GROUP BY run_id, figi)
+SELECT run_id, report, finished_at IS NOT NULL AS finished, count(is_listed) AS n_listed,
+    count(is_listed) FILTER (good) AS n_answered, count(is_listed) FILTER (NOT good) AS n_failed,
+    count(is_listed) FILTER (good IS NULL) AS n_absent, count(good) FILTER (is_listed IS NULL) AS n_unlisted,
+    n_answered / nullif(n_listed, 0) AS coverage
+FROM job_runs LEFT JOIN (SELECT * FROM listed FULL JOIN asked USING (run_id, figi)) USING (run_id)
+GROUP BY run_id, report, finished"""
+
 SOURCE_RECONCILIATION = f"""
 WITH {FEED}, {ANSWERS},
 compared AS (

@@ -89,10 +89,15 @@ def publish_due_reports(
 
 
 def recurring_reports(spark: SparkSession, data_dir: str, *, output: str | None = None) -> DataFrame:
-    """Backfill every edition of both reports up to the feed's latest arrival, from all candles."""
+    """Backfill every edition of both reports up to the feed's latest arrival, from all candles.
+
+    A rerun writes only the editions that are missing or have changed, and empties those left without candidates.
+    """
     catalog, candles = load_market(spark, data_dir)
-    stats = final_stats(catalog, candles, REPORTS, Period(end=latest_load(candles)))
-    return ReportTable(spark, output_folder(spark, output)).publish(edition_rows(catalog, stats, REPORTS))
+    clock = latest_load(candles)
+    rows = edition_rows(catalog, final_stats(catalog, candles, REPORTS, Period(end=clock)), REPORTS)
+    last_due = F.coalesce(*(F.when(F.col("report") == each.kind, each.last_due(clock).date()) for each in REPORTS))
+    return ReportTable(spark, output_folder(spark, output)).republish(rows, F.col("period_to") <= last_due, revision=1)
 
 
 def report_catch_up(spark: SparkSession, data_dir: str, *, output: str | None = None) -> DataFrame:

@@ -12,6 +12,7 @@ from datetime import datetime
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from pricesieve.operators.adjusting import adjusted
 from pricesieve.operators.closes import daily_closes
 from pricesieve.operators.growth import (
     MARKET,
@@ -24,17 +25,18 @@ from pricesieve.operators.growth import (
     trailing_stats,
     with_growth,
 )
-from pricesieve.operators.history import usable_assets
+from pricesieve.operators.history import usable_assets, without_short_series
 from pricesieve.operators.many_periods import lookback_stats
 from pricesieve.operators.screens import rank_all
 from pricesieve.operators.segments import stats_in_load_order
 from pricesieve.operators.sketches import move_quantiles
 from pricesieve.periods import ALL_TIME, Period
-from pricesieve.plans.defaults import ANALYSIS_DAY, ETF_DUE, FOUR_YEARS, SIXTY_DAYS
+from pricesieve.plans.defaults import ANALYSIS_DAY, ETF_DUE, FOUR_YEARS, JUMP_DOWN, JUMP_UP, SIXTY_DAYS
 from pricesieve.plans.loaders import load_history, load_market
 from pricesieve.scratch import output_folder
 from pricesieve.sources.tables import Inputs
 from pricesieve.stores.closes import MonthlyStatsStore
+from pricesieve.stores.marks import pending_loads
 
 
 def period_stats(
@@ -66,14 +68,17 @@ def monthly_stats_refresh(
 ) -> DataFrame:
     """Update ``<output>/monthly_stats`` with the candles loaded from ``new_since`` on.
 
-    If there is no such table yet, it is first built from the earlier candles. Only the instrument months
-    with a new candle are recomputed; ``refreshed`` marks them.
+    The earlier candles that the table lacks, at first all of them, are taken in before. Only the instrument
+    months with a new candle are recomputed; ``refreshed`` marks them.
     """
     catalog, candles = load_market(spark, data_dir)
     store = MonthlyStatsStore(spark, output_folder(spark, output))
-    if not store.table.is_built():
-        store.fill(catalog, candles.where(Period(end=new_since).holds("loaded_at")))
-    touched = store.refresh(catalog, candles, candles.where(Period(start=new_since).holds("loaded_at")))
+    with pending_loads(candles, "loaded_at", new_since, store.table.path) as (earlier, new):
+        if not store.table.is_built():
+            store.fill(catalog, earlier)
+        elif earlier is not None:
+            store.refresh(catalog, candles, earlier)
+        touched = store.refresh(catalog, candles, new)
     marked = store.table.read().join(touched.withColumn("refreshed", F.lit(True)), ["figi", "month"], "left")
     return marked.fillna(False, ["refreshed"])
 
@@ -95,8 +100,13 @@ def rolling_stats(spark: SparkSession, data_dir: str, *, days: int = 60, period:
 def max_drawdown(
     spark: SparkSession, data_dir: str, *, period: Period = FOUR_YEARS, kind: str | None = None
 ) -> DataFrame:
-    """Find each instrument's worst fall from a high: a slow slide looks calm to a volatility screen."""
-    return deepest_falls(daily_closes(*load_market(spark, data_dir, kind), period))
+    """Find each instrument's worst fall from a high: a slow slide looks calm to a volatility screen.
+
+    The closes are those of ``adjusted_history``, so neither a split nor a bad print is a fall. An instrument that
+    never fell has a ``drawdown`` of 0 and no dates.
+    """
+    closes = without_short_series(daily_closes(*load_market(spark, data_dir, kind), period))
+    return deepest_falls(adjusted(closes, JUMP_UP, JUMP_DOWN).withColumn("closed", F.col("adj_closed")))
 
 
 def market_index(spark: SparkSession, data_dir: str, *, period: Period = ALL_TIME) -> DataFrame:

@@ -8,6 +8,7 @@ from pricesieve.plans.loaders_sql import (
     NOT_A_NUMBER,
     SAVED_POINTS,
     VOLATILITY,
+    adjusted,
     history,
     period_stats,
     rank,
@@ -65,13 +66,17 @@ stretches AS (
 SELECT figi, last_dt AS dt, std_incr_rate, total_incr, count FROM ({statistics("stretches", "figi, last_dt")})"""
 
 MAX_DRAWDOWN = f"""
-WITH {history(FOUR_YEARS)}
-SELECT p.figi, p.dt AS peak_dt, p.closed AS peak_closed, t.dt AS trough_dt, t.closed AS trough_closed,
-    1 - t.closed / p.closed AS drawdown
-FROM (
-    SELECT *, max(closed) OVER (PARTITION BY figi ORDER BY dt) AS high FROM history WHERE closed > 0) t
-JOIN history p ON p.figi = t.figi AND p.closed = high AND p.dt < t.dt AND p.closed > t.closed
-QUALIFY row_number() OVER (PARTITION BY p.figi ORDER BY t.closed / p.closed, t.dt, p.dt DESC) = 1"""
+WITH {adjusted(FOUR_YEARS)},
+levels AS (
+    SELECT figi, dt, adj_closed AS closed, round(ln(adj_closed), 9) AS level,
+        max(round(ln(adj_closed), 9)) OVER (PARTITION BY figi ORDER BY dt) AS high
+    FROM adjusted),
+falls AS (
+    SELECT p.figi, p.dt AS peak_dt, p.closed AS peak_closed, t.dt AS trough_dt, t.closed AS trough_closed
+    FROM levels t JOIN levels p ON p.figi = t.figi AND p.level = t.high AND p.dt < t.dt AND p.level > t.level
+    QUALIFY row_number() OVER (PARTITION BY p.figi ORDER BY round(t.level - p.level, 9), t.dt, p.dt DESC) = 1)
+SELECT *, coalesce(1 - trough_closed / peak_closed, 0) AS drawdown
+FROM (SELECT DISTINCT figi FROM history) LEFT JOIN falls USING (figi)"""
 
 MARKET_MOVES = f"""
 WITH {history(ALL_TIME)}

@@ -10,15 +10,15 @@ from pyspark.sql import DataFrame, SparkSession
 
 from pricesieve.operators.catalog import clean_catalog
 from pricesieve.operators.closes import PRECEDENCE
+from pricesieve.operators.forecasting import FLEXIBILITY
 from pricesieve.operators.reports import REPORT_COLUMNS, REPORTS, STOCK_REPORT
 from pricesieve.operators.splits import model_columns
 from pricesieve.periods import Period
 from pricesieve.plans.defaults import FOUR_YEARS, TEST_SHARE
-from pricesieve.plans.loaders import load_split
+from pricesieve.plans.loaders import load_split, trained_models
 from pricesieve.scratch import output_folder
 from pricesieve.sources.tables import Inputs
 from pricesieve.stores.closes import CloseStore
-from pricesieve.stores.models import TrainedModels
 from pricesieve.stores.reports import ReportTable
 from pricesieve.streaming import closes, reports, responses, silences
 from pricesieve.streaming.batches import drain
@@ -77,14 +77,18 @@ def stream_forecast_alerts(
     test_share: float = TEST_SHARE,
     period: Period = FOUR_YEARS,
     files_per_batch: int | None = None,
+    flexibility: float = FLEXIBILITY,
+    figi: str | None = None,
+    entries: int | None = None,
     output: str | None = None,
 ) -> DataFrame:
     """Score each close after a stock's train rows against its saved model, and flag those ``outside`` the band.
 
-    Models are fitted only if ``<output>/models`` does not hold them yet.
+    Models are fitted only if ``<output>/models`` does not hold them yet; those of other settings are refused.
     """
     output = output_folder(spark, output)
-    models = TrainedModels(spark, output).read_or_fit(load_split(spark, data_dir, period, test_share))
+    split = load_split(spark, data_dir, period, test_share, figi, entries)
+    models = trained_models(spark, output, period, test_share, flexibility, figi, entries).read_or_fit(split)
     drain(closes.keep_scores(Inputs(spark, data_dir).stream("candles", files_per_batch), models, output))
     return model_columns(closes.score_table(spark, output).read()).select("figi", "ds", "y", *closes.SCORE_COLUMNS)
 

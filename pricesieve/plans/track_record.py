@@ -1,4 +1,8 @@
-"""Jobs that look back over all past editions, to judge the screens themselves."""
+"""Jobs that look back over all past editions, to judge the screens themselves.
+
+Given the ``published`` folder, the ``output`` of the report jobs, a job reads the editions from its report table
+instead of computing them again from the feed.
+"""
 
 from __future__ import annotations
 
@@ -13,12 +17,20 @@ from pricesieve.operators.reports import ETF_REPORT, REPORTS, places, with_perio
 from pricesieve.operators.track_record import forward_growth, rank_changes, streaks, sweep_settings, turnover
 from pricesieve.periods import Period
 from pricesieve.plans.loaders import load_market
+from pricesieve.stores.reports import ReportTable
 
 
 def _final_picks(catalog: DataFrame, candles: DataFrame, until: datetime) -> DataFrame:
     return with_period_dates(places(final_stats(catalog, candles, REPORTS, Period(end=until)), REPORTS))
 
 
+def _picks(spark: SparkSession, data_dir: str, published: str | None) -> DataFrame:
+    if published:
+        return ReportTable(spark, published).read()
+    catalog, candles = load_market(spark, data_dir)
+    return _final_picks(catalog, candles, latest_load(candles))
+
+
 def report_revisions(spark: SparkSession, data_dir: str) -> DataFrame:
     """Show what late and corrected candles cost: the ranks that differ between then and now."""
     catalog, candles = load_market(spark, data_dir)
@@ -27,16 +39,14 @@ def report_revisions(spark: SparkSession, data_dir: str) -> DataFrame:
     return rank_changes(with_period_dates(places(first_known, REPORTS)), _final_picks(catalog, candles, clock))
 
 
-def screen_turnover(spark: SparkSession, data_dir: str) -> DataFrame:
+def screen_turnover(spark: SparkSession, data_dir: str, *, published: str | None = None) -> DataFrame:
     """List who entered and who left each screen in every edition: the trades of a reader who follows it."""
-    catalog, candles = load_market(spark, data_dir)
-    return turnover(_final_picks(catalog, candles, latest_load(candles)), REPORTS)
+    return turnover(_picks(spark, data_dir, published), REPORTS)
 
 
-def screen_streaks(spark: SparkSession, data_dir: str) -> DataFrame:
+def screen_streaks(spark: SparkSession, data_dir: str, *, published: str | None = None) -> DataFrame:
     """Find how many editions in a row each instrument stayed in a screen, and its best rank meanwhile."""
-    catalog, candles = load_market(spark, data_dir)
-    return streaks(_final_picks(catalog, candles, latest_load(candles)), REPORTS)
+    return streaks(_picks(spark, data_dir, published), REPORTS)
 
 
 def screen_forward_growth(spark: SparkSession, data_dir: str, *, horizon_days: int = 7) -> DataFrame:

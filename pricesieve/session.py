@@ -16,10 +16,6 @@ SETTINGS = {
     "spark.sql.adaptive.skewJoin.enabled": "true",
     # Checkpoint files go as soon as the frame that reads them is out of use.
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
-    # Streams remember every response they have counted, which must not live on the heap.
-    "spark.sql.streaming.stateStore.providerClass": (
-        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
-    ),
     # The jobs share most of their stages, so generated code is worth keeping once it has warmed up.
     "spark.sql.codegen.cache.maxEntries": "2000",
     # Recording the Python call site of every expression doubles the time to build a plan.

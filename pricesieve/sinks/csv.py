@@ -4,6 +4,8 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from pricesieve.sinks.parquet import new_version
+
 HISTORY_SCHEMA = "name string, figi string, currency string, closed double, dt date"
 
 # RFC 4180 quoting, and no trimming: names hold commas, quotes, line breaks and outer blanks.
@@ -22,9 +24,10 @@ _ROWS_PER_FILE = 2_000_000
 
 
 def write_history_csv(history: DataFrame, folder: str) -> None:
-    """Write the history in place of an earlier export."""
+    """Write the history in place of an earlier export, which stays if the write fails."""
     rows = history.select("name", "figi", "currency", "closed", "dt")
-    rows.write.mode("overwrite").options(maxRecordsPerFile=_ROWS_PER_FILE, **_DIALECT).csv(folder)
+    with new_version(history.sparkSession, folder) as draft:
+        rows.write.options(maxRecordsPerFile=_ROWS_PER_FILE, **_DIALECT).csv(draft)
 
 
 def read_history_csv(spark: SparkSession, folder: str) -> DataFrame:

@@ -1,0 +1,39 @@
+"""A small record that changes all at once."""
+
+from __future__ import annotations
+
+import json
+import uuid
+from bisect import bisect_left
+
+from pyspark.sql import SparkSession
+
+from pricesieve import files
+
+
+class Ledger:
+    """A JSON document, kept as numbered versions in a folder. A version appears by a rename, so whole or not at all."""
+
+    def __init__(self, spark: SparkSession, folder: str) -> None:
+        self._spark = spark
+        self._folder = folder
+
+    def read(self) -> tuple[int, dict]:
+        """The latest version's number and content; 0 and nothing before the first."""
+        beyond = 1
+        while self._has(beyond):
+            beyond *= 2
+        version = bisect_left(range(beyond), True, lo=beyond // 2 + 1, key=lambda number: not self._has(number)) - 1
+        return version, json.loads(files.read_text(self._spark, self._path(version))) if version else {}
+
+    def write(self, after: int, content: dict) -> None:
+        """Add the version that follows ``after``. Fails if another writer has done so meanwhile."""
+        draft = f"{self._folder}/draft-{uuid.uuid4().hex}"
+        files.write_text(self._spark, draft, json.dumps(content))
+        files.move(self._spark, draft, self._path(after + 1))
+
+    def _has(self, version: int) -> bool:
+        return files.exists(self._spark, self._path(version))
+
+    def _path(self, version: int) -> str:
+        return f"{self._folder}/{version}.json"

@@ -1,146 +1,121 @@
-"""Partitioned Parquet tables that take new loads in, touching only the partitions a load names.
+"""Tables whose rows change, at a cost that follows the size of the change.
 
-The tables stay plain Parquet that any tool can read. Each has one writer at a time.
+Each load is written once, as a new Parquet folder, and counts from the moment that the table's ledger lists it.
+Reading settles the loads of a partition into one row per key. Once a partition has many loads, its newest are
+compacted into one; an older load joins them only if it is not much larger, so a large one is rarely written again.
 """
 
 from __future__ import annotations
 
-from collections.abc import Callable, Sequence
-from typing import NamedTuple
+import uuid
+from collections.abc import Callable, Iterable, Mapping, Sequence
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from pricesieve import files
-from pricesieve.functions.times import month_label, utc_date
-from pricesieve.scratch import checkpoint
-from pricesieve.sinks.parquet import empty_partition, read_table, replace_partitions
-from pricesieve.sinks.staging import StagedCopy, finish_staged_copies
+from pricesieve.sinks.ledger import Ledger
+from pricesieve.sinks.parquet import read_folders
+from pricesieve.sinks.partitioning import Partitioning
 
-_BUILT = "_BUILT"
+MAX_LOADS = 8
 
-# Gives the new content of some partitions, from their stored rows and the changes to them.
-ApplyChanges = Callable[[DataFrame, DataFrame], DataFrame]
+# Reduces rival rows to one per key. It must give the same result however the rivals are grouped or repeated.
+Settle = Callable[[DataFrame], DataFrame]
 
 
-class Partitioning(NamedTuple):
-    """The name of a table's partition column, and how a row's key gives its value."""
+class MergedTable:
+    """A table of what ``settle`` makes of all its loads. Readers never write, and never see half a load."""
 
-    name: str
-    value: Column
-
-
-def by_column(name: str) -> Partitioning:
-    """By one of the table's own text columns, whose values must be plain words."""
-    return Partitioning(name, F.col(name))
-
-
-def by_month(date_column: str) -> Partitioning:
-    """For series, whose loads mostly concern the latest dates."""
-    return Partitioning("month", month_label(date_column))
-
-
-def by_day(timestamp_column: str) -> Partitioning:
-    """For logs, whose loads cover a day or two."""
-    return Partitioning("day", utc_date(timestamp_column).cast("string"))
-
-
-def by_hash(key_column: str, buckets: int = 8) -> Partitioning:
-    """For tables with about a row per instrument. A large bucket is written as many files."""
-    return Partitioning("bucket", F.pmod(F.xxhash64(key_column), F.lit(buckets)).cast("string"))
+    def __init__(self, spark: SparkSession, path: str, schema: str, partitioning: Partitioning, settle: Settle) -> None:
+        self.spark = spark
+        self.path = path
+        self.partitioning = partitioning
+        self._schema = StructType.fromDDL(schema)
+        # The folders go by a name of their own, so that the files keep every column.
+        self._layout = partitioning._replace(name="part")
+        self._settle = settle
+        self._ledger = Ledger(spark, f"{path}/_ledger")
+
+    def version(self) -> int:
+        """A number that grows with every finished change, and is 0 before the first."""
+        return self._ledger.read()[0]
+
+    def read(self, matching: DataFrame | None = None, on: Sequence[str] = ()) -> DataFrame:
+        """All rows, or those in the partitions of ``matching`` that agree with one of its rows ``on`` some keys."""
+        _, loads = self._ledger.read()
+        if matching is not None:
+            loads = {value: loads[value] for value in self.partitioning.of_rows(matching) if value in loads}
+
+        def scan(chosen: Mapping[str, list[str]]) -> DataFrame:
+            rows = self._scan(chosen)
+            return rows.join(matching, list(on), "left_semi") if on else rows
+
+        contested = {value: names for value, names in loads.items() if len(names) > 1}
+        rows = scan({value: names for value, names in loads.items() if value not in contested})
+        if contested:
+            rows = rows.unionByName(self._settle(scan(contested)).select(*self._schema.names))
+        return rows.select(*self._schema.names)
+
+    def merge(self, rows: DataFrame) -> None:
+        """Take in rows that are settled among themselves. Taking them in again changes nothing."""
+        self._commit(rows, replaced={})
+        crowded = {value: names for value, names in self._ledger.read()[1].items() if len(names) > MAX_LOADS}
+        if newest := {value: self._worth_compacting(value, names) for value, names in crowded.items()}:
+            self._commit(self._settle(self._scan(newest)), replaced=newest)
+
+    def _commit(self, rows: DataFrame, replaced: Mapping[str, list[str]]) -> None:
+        version, loads = self._ledger.read()
+        name = f"load-{version + 1}-{uuid.uuid4().hex}"
+        for value, names in replaced.items():
+            loads[value] = [other for other in loads[value] if other not in names]
+        for value in self._layout.write(rows.select(*self._schema.names), f"{self.path}/{name}"):
+            loads.setdefault(value, []).append(name)
+        self._ledger.write(version, loads)
+
+    def _worth_compacting(self, value: str, names: list[str]) -> list[str]:
+        """The two newest loads, and each older one that is at most twice the size of all after it."""
+        sizes = [files.total_bytes(self.spark, folder) for folder in self._folders(value, names)]
+        first = len(names) - 2
+        while first and sizes[first - 1] <= 2 * sum(sizes[first:]):
+            first -= 1
+        return names[first:]
+
+    def _folders(self, value: str, names: Iterable[str]) -> list[str]:
+        return [f"{self.path}/{name}/{self._layout.name}={value}" for name in names]
+
+    def _scan(self, loads: Mapping[str, list[str]]) -> DataFrame:
+        folders = [folder for value, names in loads.items() for folder in self._folders(value, names)]
+        return read_folders(self.spark, folders, self._schema)
 
 
 class KeyedTable:
-    """A table with one row per value of ``keys``. Every change to it can safely be made again."""
+    """A table in which the row written last for a value of ``keys`` stands."""
 
     def __init__(
         self, spark: SparkSession, path: str, schema: str, keys: Sequence[str], partitioning: Partitioning
     ) -> None:
-        self.spark = spark
         self.path = path
         self.keys = list(keys)
-        self.partitioning = partitioning
-        self._schema = StructType.fromDDL(schema)
-        self.columns = list(self._schema.names)
-        if partitioning.name not in self.columns:
-            self._schema.add(partitioning.name, "string")
-
-    def read(self, partitions: Sequence[str] | None = None) -> DataFrame:
-        """The rows of the given partitions, or of all. A rewrite that was cut short is finished first."""
-        finish_staged_copies(self.spark, self.path, self._install)
-        rows = read_table(self.spark, self.path, self._schema)
-        if partitions is not None:
-            rows = rows.where(F.col(self.partitioning.name).isin(*partitions))
-        return rows.select(*self.columns)
-
-    def partitions_of(self, rows: DataFrame) -> list[str]:
-        """The partitions that ``rows`` belong to: a list bounded by the calendar or the bucket count."""
-        return [value for (value,) in rows.select(self.partitioning.value).distinct().collect()]
+        self._changes = MergedTable(spark, path, f"{schema}, version bigint, stays boolean", partitioning, self._latest)
 
     def is_built(self) -> bool:
-        """Whether any change has run to its end. A first load that was cut short leaves this false."""
-        return files.exists(self.spark, f"{self.path}/{_BUILT}")
+        """Whether any change has run to its end."""
+        return self._changes.version() > 0
 
-    def insert(self, rows: DataFrame) -> None:
-        """Add the rows whose key is not stored yet."""
-        if files.exists(self.spark, self.path):
-            rows = checkpoint(rows)
-            rows = rows.join(self.read(self.partitions_of(rows)), self.keys, "left_anti")
-        # A plain append would also commit whatever files a killed append had left in the folder.
-        self.merge(rows, settle=lambda distinct_rows: distinct_rows)
+    def read(self, matching: DataFrame | None = None, on: Sequence[str] = ()) -> DataFrame:
+        """All rows, or those that ``MergedTable.read`` selects."""
+        return self._changes.read(matching, on).where("stays").drop("version", "stays")
 
     def upsert(self, rows: DataFrame, delete: DataFrame | None = None) -> None:
         """Put ``rows`` in place of the stored rows with their keys, and drop the keys in ``delete``."""
-        changes = rows.select(*self.columns, F.lit(True).alias("_stays"))
+        changes = rows.withColumn("stays", F.lit(True))
         if delete is not None:
-            gone = delete.select(*self.keys, F.lit(False).alias("_stays"))
+            gone = delete.select(*self.keys, F.lit(False).alias("stays"))
             changes = changes.unionByName(gone, allowMissingColumns=True)
+        self._changes.merge(changes.withColumn("version", F.lit(self._changes.version()).cast("bigint")))
 
-        def apply(stored: DataFrame, changes: DataFrame) -> DataFrame:
-            return stored.join(changes, self.keys, "left_anti").unionByName(changes.where("_stays").drop("_stays"))
-
-        self._change(rows, changes, apply)
-
-    def merge(self, rows: DataFrame, settle: Callable[[DataFrame], DataFrame]) -> None:
-        """Take in rows with distinct keys. ``settle`` reduces them and the stored rows to one per key."""
-        self._change(rows, rows.select(*self.columns), lambda stored, new: settle(stored.unionByName(new)))
-
-    def _change(self, first_rows: DataFrame, changes: DataFrame, apply: ApplyChanges) -> None:
-        if files.exists(self.spark, self.path):
-            self._rewrite(checkpoint(changes), apply)
-        else:
-            self._write(self._laid_out(first_rows))
-        files.touch(self.spark, f"{self.path}/{_BUILT}")
-
-    def _rewrite(self, changes: DataFrame, apply: ApplyChanges) -> None:
-        """Write the touched partitions anew, by way of a staged copy if any of them holds rows to lose."""
-        touched = self.partitions_of(changes)
-        if not touched:
-            return
-        rewritten = self._laid_out(apply(self.read(touched), changes))
-        at_risk = self._partitions_in(self.path).intersection(touched)
-        if not at_risk:
-            self._write(rewritten)
-            return
-        staged = StagedCopy(self.spark, self.path)
-        rewritten.write.partitionBy(self.partitioning.name).parquet(staged.rows_path)
-        emptied = at_risk - self._partitions_in(staged.rows_path)
-        staged.install(self._install)
-        for value in emptied:
-            empty_partition(self.spark, self.path, self._schema, **{self.partitioning.name: value})
-
-    def _partitions_in(self, folder: str) -> set[str]:
-        prefix = f"{self.partitioning.name}="
-        return {name.removeprefix(prefix) for name in files.children(self.spark, folder) if name.startswith(prefix)}
-
-    def _laid_out(self, rows: DataFrame) -> DataFrame:
-        """Rebalancing gives a small partition one file and spreads a large one over many tasks."""
-        name, value = self.partitioning
-        return rows.select(*self.columns).withColumn(name, value).hint("rebalance", name)
-
-    def _write(self, laid_out: DataFrame) -> None:
-        replace_partitions(laid_out, self.path, [self.partitioning.name])
-
-    def _install(self, rows_path: str) -> None:
-        self._write(read_table(self.spark, rows_path, self._schema))
+    def _latest(self, changes: DataFrame) -> DataFrame:
+        latest = F.max_by(F.struct(*changes.drop(*self.keys).columns), "version")
+        return changes.groupBy(*self.keys).agg(latest.alias("latest")).select(*self.keys, "latest.*")

@@ -2,7 +2,11 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+import posixpath
+import uuid
+from collections.abc import Iterator, Sequence
+from contextlib import contextmanager
+from datetime import UTC, datetime
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -10,7 +14,9 @@ from pyspark.sql.types import StructType
 
 from pricesieve import files
 from pricesieve.session import session_setting
+from pricesieve.sinks.partitioning import Partitioning
 
+_VERSIONS = "_versions"
 _LISTING_TASKS = "spark.sql.sources.parallelPartitionDiscovery.parallelism"
 
 
@@ -21,16 +27,39 @@ def no_rows(spark: SparkSession, schema: StructType) -> DataFrame:
 
 def read_table(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
     """A written table, in the column order of ``schema``. One not written yet is empty."""
-    if not files.exists(spark, path):
+    return read_folders(spark, [path] if files.exists(spark, path) else [], schema)
+
+
+def read_folders(spark: SparkSession, folders: Sequence[str], schema: StructType, **options: str) -> DataFrame:
+    """The rows of any number of folders, in the column order of ``schema``."""
+    if not folders:
         return no_rows(spark, schema)
-    # Left alone, Spark starts a task for each partition folder that it lists.
+    # Left alone, Spark starts a task for each folder that it lists.
     with session_setting(spark, _LISTING_TASKS, spark.sparkContext.defaultParallelism):
-        return spark.read.schema(schema).parquet(path).select(*schema.names)
+        return spark.read.schema(schema).options(**options).parquet(*folders).select(*schema.names)
+
+
+@contextmanager
+def new_version(spark: SparkSession, path: str) -> Iterator[str]:
+    """A folder to write to, which takes the place of ``path`` only if the ``with`` block ends well.
+
+    Nothing is deleted: what was there before stays in ``_versions``, beside ``path``, until it is expired by hand.
+    """
+    parent, name = posixpath.split(path.rstrip("/"))
+    draft = posixpath.join(parent, _VERSIONS, f"{name}-{datetime.now(UTC):%Y%m%dT%H%M%S}-{uuid.uuid4().hex}")
+    yield draft
+    if files.exists(spark, path):
+        files.move(spark, path, f"{draft}-replaced")
+    files.move(spark, draft, path)
 
 
-def replace_table(rows: DataFrame, path: str) -> DataFrame:
-    """Write ``rows`` in place of the table at ``path``, and return them as read back."""
-    rows.write.mode("overwrite").parquet(path)
+def replace_table(rows: DataFrame, path: str, partitioning: Partitioning | None = None) -> DataFrame:
+    """Write ``rows`` in place of the table at ``path``, and return them as read back. A failure changes nothing."""
+    with new_version(rows.sparkSession, path) as draft:
+        if partitioning:
+            partitioning.write(rows, draft)
+        else:
+            rows.write.parquet(draft)
     return read_table(rows.sparkSession, path, rows.schema)
 
 
@@ -39,7 +68,10 @@ def replace_partitions(rows: DataFrame, path: str, partition_by: Sequence[str])
     rows.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy(*partition_by).parquet(path)
 
 
-def empty_partition(spark: SparkSession, path: str, schema: StructType, **partition: object) -> None:
-    """Replace one partition with no rows, which ``replace_partitions`` has no row to ask for."""
+def empty_partition(spark: SparkSession, path: str, **partition: object) -> None:
+    """Leave one partition without rows, which ``replace_partitions`` has no row to ask for. It takes no Spark job."""
     folder = "/".join(f"{name}={value}" for name, value in partition.items())
-    no_rows(spark, schema).drop(*partition).write.mode("overwrite").parquet(f"{path}/{folder}")
+    if files.children(spark, f"{path}/{folder}"):
+        parent, name = posixpath.split(path)
+        files.move(spark, f"{path}/{folder}", posixpath.join(parent, _VERSIONS, f"{name}-{uuid.uuid4().hex}", folder))
+    files.make_folder(spark, f"{path}/{folder}")

@@ -11,6 +11,8 @@ from pyspark.sql.types import NumericType, StructType
 from pricesieve import files
 from pricesieve.sources.schemas import SCHEMAS
 
+BATCH_BYTES = 64 * 1024**3
+
 
 class MissingColumnsError(ValueError):
     """An input table lacks a declared column, which Spark would otherwise read as all null."""
@@ -35,11 +37,10 @@ class Inputs:
         """A table with exactly its declared columns and types."""
         return _as_declared(self.spark.read.schema(self._scan_schema(table)).parquet(self._path(table)), table)
 
-    def stream(self, table: str, files_per_batch: int | None = None) -> DataFrame:
-        """A table as a stream of its files, oldest first."""
-        reader = self.spark.readStream.schema(self._scan_schema(table))
-        if files_per_batch:
-            reader = reader.option("maxFilesPerTrigger", files_per_batch)
+    def stream(self, table: str, files_per_batch: int | None = None, bytes_per_batch: int = BATCH_BYTES) -> DataFrame:
+        """A table as a stream of its files, oldest first. A backlog is cut into batches by files, or else by bytes."""
+        limit = {"maxFilesPerTrigger": files_per_batch} if files_per_batch else {"maxBytesPerTrigger": bytes_per_batch}
+        reader = self.spark.readStream.schema(self._scan_schema(table)).options(**limit)
         path = self._path(table)
         if files.is_file(self.spark, path):
             # The file source takes a plain path for a folder, while a pattern may also match one file.

@@ -4,29 +4,30 @@ from __future__ import annotations
 
 from pyspark.sql import SparkSession
 
-from pricesieve.sinks.merging import KeyedTable, by_day
+from pricesieve.sinks.appending import GrowingTable
+from pricesieve.sinks.partitioning import by_day
 
 
-def candle_table(spark: SparkSession, output: str) -> KeyedTable:
+def candle_table(spark: SparkSession, output: str) -> GrowingTable:
     """``<output>/answered_candles``: every usable element of every good response."""
     schema = (
         "response_id bigint, pos bigint, run_id bigint, figi string, "
         "requested_at timestamp, time timestamp, dt date, c double"
     )
-    return KeyedTable(spark, f"{output}/answered_candles", schema, ["response_id", "pos"], by_day("requested_at"))
+    return GrowingTable(spark, f"{output}/answered_candles", schema, ["response_id", "pos"], by_day("requested_at"))
 
 
-def quarantine_table(spark: SparkSession, output: str) -> KeyedTable:
+def quarantine_table(spark: SparkSession, output: str) -> GrowingTable:
     """``<output>/answered_candles_quarantine``: the elements that had no valid time."""
     schema = "response_id bigint, pos bigint, figi string, requested_at timestamp, element string"
     path = f"{output}/answered_candles_quarantine"
-    return KeyedTable(spark, path, schema, ["response_id", "pos"], by_day("requested_at"))
+    return GrowingTable(spark, path, schema, ["response_id", "pos"], by_day("requested_at"))
 
 
-def failure_table(spark: SparkSession, output: str) -> KeyedTable:
+def failure_table(spark: SparkSession, output: str) -> GrowingTable:
     """``<output>/failed_responses``: the requests that failed or whose answer could not be read."""
     schema = (
         "response_id bigint, run_id bigint, figi string, "
         "chunk_from timestamp, chunk_to timestamp, requested_at timestamp, reason string"
     )
-    return KeyedTable(spark, f"{output}/failed_responses", schema, ["response_id"], by_day("requested_at"))
+    return GrowingTable(spark, f"{output}/failed_responses", schema, ["response_id"], by_day("requested_at"))

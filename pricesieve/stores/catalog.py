@@ -6,7 +6,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from pricesieve.operators.joins import join_lookup
-from pricesieve.sinks.merging import KeyedTable, by_hash
+from pricesieve.sinks.appending import GrowingTable
+from pricesieve.sinks.merging import MergedTable
+from pricesieve.sinks.partitioning import by_hash
 from pricesieve.sources.answers import page_entries, unpack_pages
 
 _DESCRIPTION = ("name", "currency", "kind")
@@ -25,19 +27,16 @@ class CatalogStore:
             "figi string, name string, currency string, kind string, "
             "first_seen timestamp, last_seen timestamp, page_id bigint, pos bigint"
         )
-        self._instruments = KeyedTable(spark, f"{output}/catalog", schema, ["figi"], by_hash("figi"))
-        self._snapshots = KeyedTable(
+        self.path = f"{output}/catalog"
+        self._instruments = MergedTable(spark, self.path, schema, by_hash("figi"), _settle)
+        self._snapshots = GrowingTable(
             spark, f"{output}/catalog_snapshots", _SNAPSHOT_SCHEMA, ["kind", "fetched_at"], by_hash("kind", buckets=1)
         )
 
-    def is_built(self) -> bool:
-        """Whether any merge has run to its end."""
-        return self._snapshots.is_built()
-
     def absorb(self, pages: DataFrame) -> None:
         """Merge raw catalog pages in: new instruments are added and known ones updated."""
         seen = {"first_seen": F.col("fetched_at"), "last_seen": F.col("fetched_at")}
-        self._instruments.merge(_settle(page_entries(unpack_pages(pages)).withColumns(seen)), _settle)
+        self._instruments.merge(_settle(page_entries(unpack_pages(pages)).withColumns(seen)))
         self._snapshots.insert(pages.select("kind", "fetched_at").distinct())
 
     def read(self) -> DataFrame:

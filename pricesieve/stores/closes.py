@@ -2,6 +2,9 @@
 
 from __future__ import annotations
 
+from functools import reduce
+from operator import or_
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -10,7 +13,8 @@ from pricesieve.operators.closes import PRECEDENCE, deliveries, winners
 from pricesieve.operators.growth import stats_by_month
 from pricesieve.periods import Period, midnight
 from pricesieve.scratch import checkpoint
-from pricesieve.sinks.merging import KeyedTable, by_column, by_month
+from pricesieve.sinks.merging import KeyedTable, MergedTable
+from pricesieve.sinks.partitioning import by_column, by_month
 
 
 class CloseStore:
@@ -25,12 +29,12 @@ class CloseStore:
             "figi string, dt date, time timestamp, loaded_at timestamp, closed double, "
             "first_load bigint, last_load bigint"
         )
-        self.table = KeyedTable(spark, f"{output}/closes", schema, ["figi", "dt"], by_month("dt"))
+        self.table = MergedTable(spark, f"{output}/closes", schema, by_month("dt"), _settle)
 
     def absorb(self, candles: DataFrame, load: int) -> None:
         """Merge raw candles in. A stored row gives way only to a candle that beats it."""
         number = F.lit(load).cast("bigint")
-        self.table.merge(winners(deliveries(candles)).withColumns({"first_load": number, "last_load": number}), _settle)
+        self.table.merge(winners(deliveries(candles)).withColumns({"first_load": number, "last_load": number}))
 
     def effect_of(self, load: int) -> DataFrame:
         """The closes, with the ``action`` of one load on each: ``inserted``, ``updated`` or ``kept``."""
@@ -55,16 +59,19 @@ class MonthlyStatsStore:
         self.table = KeyedTable(spark, f"{output}/monthly_stats", schema, ["figi", "month"], by_column("month"))
 
     def fill(self, catalog: DataFrame, candles: DataFrame) -> None:
-        """Add the instrument months that are not stored yet."""
-        self.table.insert(stats_by_month(catalog, winners(deliveries(candles))))
+        """Store every instrument month of ``candles``."""
+        self.table.upsert(stats_by_month(catalog, winners(deliveries(candles))))
 
     def refresh(self, catalog: DataFrame, candles: DataFrame, new_load: DataFrame) -> DataFrame:
         """Recompute from all ``candles`` the instrument months in ``new_load``, and return their keys."""
-        months = deliveries(new_load).select("figi", month_start("dt").alias("first_day"))
-        touched = checkpoint(months.distinct())
-        first, beyond = touched.agg(F.min("first_day"), F.add_months(F.max("first_day"), 1)).first()
-        if first:
-            scanned = Period(midnight(first), midnight(beyond))
-            closes = winners(deliveries(candles, scanned)).withColumn("first_day", month_start("dt"))
-            self.table.upsert(stats_by_month(catalog, closes.join(touched, ["figi", "first_day"], "left_semi")))
+        touched = checkpoint(deliveries(new_load).select("figi", month_start("dt").alias("first_day")).distinct())
+        self.table.upsert(stats_by_month(catalog, closes_of_months(candles, touched)))
         return touched.select("figi", month_label("first_day").alias("month"))
+
+
+def closes_of_months(candles: DataFrame, wanted: DataFrame) -> DataFrame:
+    """The closes of the ``figi, first_day`` months in ``wanted``. The scan skips the calendar months between them."""
+    months = wanted.select("first_day", F.add_months("first_day", 1)).distinct().collect()
+    inside = (Period(midnight(first), midnight(beyond)).holds("time") for first, beyond in sorted(months))
+    closes = winners(deliveries(candles.where(reduce(or_, inside, F.lit(False)))), catalog=wanted)
+    return closes.withColumn("first_day", month_start("dt")).join(wanted, ["figi", "first_day"], "left_semi")

@@ -1,0 +1,33 @@
+"""How far a store has taken in its source."""
+
+from __future__ import annotations
+
+from collections.abc import Iterator
+from contextlib import contextmanager
+from datetime import datetime
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+from pricesieve.periods import Period, from_micros, to_micros
+from pricesieve.sinks.ledger import Ledger
+
+
+@contextmanager
+def pending_loads(
+    source: DataFrame, arrival: str, new_since: datetime, table_path: str
+) -> Iterator[tuple[DataFrame | None, DataFrame]]:
+    """The rows before ``new_since`` that a table may still lack, or None, and the rows from then on.
+
+    When the ``with`` block ends well, the latest ``arrival`` is noted beside the table. The next run goes back to that
+    mark, however late its ``new_since``. Rows right at the mark come again, as more of them may have landed.
+    """
+    ledger = Ledger(source.sparkSession, f"{table_path}/_mark")
+    version, noted = ledger.read()
+    mark = noted.get("arrival")
+    unseen = source if mark is None else source.where(Period(start=from_micros(mark)).holds(arrival))
+    has_gap = mark is None or mark < to_micros(new_since)
+    earlier = unseen.where(Period(end=new_since).holds(arrival)) if has_gap else None
+    yield earlier, source.where(Period(start=new_since).holds(arrival))
+    if (latest := unseen.agg(F.unix_micros(F.max(arrival))).first()[0]) not in (None, mark):
+        ledger.write(version, {"arrival": latest})

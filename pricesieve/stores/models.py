@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import json
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
@@ -9,28 +11,47 @@ from pyspark.sql.types import StructType
 from pricesieve import files
 from pricesieve.operators.forecasting import FLEXIBILITY, MIN_POINTS, MODEL_SCHEMA, fit_models, gather_points
 from pricesieve.scratch import checkpoint
-from pricesieve.sinks.merging import KeyedTable, by_hash
-from pricesieve.sinks.parquet import read_table, replace_table
+from pricesieve.sinks.merging import KeyedTable
+from pricesieve.sinks.parquet import new_version, read_table
+from pricesieve.sinks.partitioning import by_hash
+
+_SETTINGS = "_SETTINGS.json"
+
+
+class ModelMismatchError(ValueError):
+    """The saved models were fitted under other settings, so they may have seen the closes to predict."""
 
 
 class TrainedModels:
-    """``<output>/models``: the models of one train and test split, which stay until they are fitted again."""
+    """``<output>/models``: the models of one train and test split, which stay until they are fitted again.
 
-    def __init__(self, spark: SparkSession, output: str) -> None:
+    They are saved with the ``flexibility`` and the ``settings`` that made the split.
+    """
+
+    def __init__(self, spark: SparkSession, output: str, flexibility: float = FLEXIBILITY, **settings: object) -> None:
         self._spark = spark
         self._path = f"{output}/models"
+        self._flexibility = float(flexibility)
+        self._settings = {name: str(value) for name, value in {**settings, "flexibility": self._flexibility}.items()}
 
-    def fit(self, split: DataFrame, flexibility: float = FLEXIBILITY) -> DataFrame:
+    def fit(self, split: DataFrame) -> DataFrame:
         """Fit the train rows of a split, and save the models in place of any others."""
-        models = replace_table(fit_models(gather_points(split, F.col("split") == "train"), flexibility), self._path)
-        files.touch(self._spark, f"{self._path}/_FITTED")
-        return models
+        with new_version(self._spark, self._path) as draft:
+            fit_models(gather_points(split, F.col("split") == "train"), self._flexibility).write.parquet(draft)
+            files.write_text(self._spark, f"{draft}/{_SETTINGS}", json.dumps(self._settings))
+        return self._read()
 
     def read_or_fit(self, split: DataFrame) -> DataFrame:
-        """The saved models. The split is only computed if no fit has been completed yet."""
-        if files.exists(self._spark, f"{self._path}/_FITTED"):
-            return read_table(self._spark, self._path, StructType.fromDDL(MODEL_SCHEMA))
-        return self.fit(split)
+        """The saved models, if their settings are ours. The split is only computed if there are none yet."""
+        if not files.exists(self._spark, f"{self._path}/{_SETTINGS}"):
+            return self.fit(split)
+        saved = json.loads(files.read_text(self._spark, f"{self._path}/{_SETTINGS}"))
+        if others := [f"{name} {saved.get(name)}" for name, ours in self._settings.items() if saved.get(name) != ours]:
+            raise ModelMismatchError(f"{self._path} was fitted with {', '.join(others)}; fit it again first")
+        return self._read()
+
+    def _read(self) -> DataFrame:
+        return read_table(self._spark, self._path, StructType.fromDDL(MODEL_SCHEMA))
 
 
 class ModelStore:

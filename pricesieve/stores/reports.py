@@ -9,10 +9,12 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from pricesieve import files
+from pricesieve.functions.prices import comparable
 from pricesieve.operators.reports import EDITION, REPORT_COLUMNS
 from pricesieve.scratch import checkpoint
-from pricesieve.sinks.merging import KeyedTable, Partitioning, by_column
+from pricesieve.sinks.appending import GrowingTable
 from pricesieve.sinks.parquet import empty_partition, read_table, replace_partitions
+from pricesieve.sinks.partitioning import Partitioning, by_column
 
 _BACKFILLED = "_BACKFILLED"
 _SCHEMA = (
@@ -47,17 +49,14 @@ class ReportTable:
     def publish(self, rows: DataFrame, revision: int = 1) -> DataFrame:
         """Write the editions in ``rows`` in place of any earlier version, and touch no other."""
         rows = checkpoint(rows)
-        stamped = rows.select(*REPORT_COLUMNS, F.lit(revision).cast("bigint").alias("revision"))
-        # The cost lies in the many small files, so all cores share it however few the rows are.
-        spread = stamped.repartition(self._spark.sparkContext.defaultParallelism, *EDITION)
-        replace_partitions(spread, self._path, EDITION)
+        self._write(_stamped(rows, revision))
         return rows
 
     def publish_edition(self, rows: DataFrame, report: str, period_to: date) -> DataFrame:
         """Publish one edition. Even without rows it replaces an earlier version."""
         rows = self.publish(rows)
         if rows.isEmpty():
-            empty_partition(self._spark, self._path, self._schema, report=report, period_to=period_to)
+            empty_partition(self._spark, self._path, report=report, period_to=period_to)
         return rows
 
     def publish_missing(self, rows: DataFrame) -> DataFrame:
@@ -70,18 +69,46 @@ class ReportTable:
         files.touch(self._spark, f"{self._path}/{_BACKFILLED}")
 
     def republish(self, rows: DataFrame, scope: Column, revision: int) -> DataFrame:
-        """Make ``rows`` all there is of the editions in ``scope``: one that they lack is emptied."""
-        rows = self.publish(rows.where(scope), revision)
-        outdated = self.read().where(scope).select(*EDITION).distinct().join(rows, list(EDITION), "left_anti")
-        for edition in outdated.collect():
-            empty_partition(self._spark, self._path, self._schema, **edition.asDict())
+        """Make ``rows`` all there is of the editions in ``scope``, and return them.
+
+        Only editions that are missing or differ are written, and one that ``rows`` lack is emptied.
+        """
+        rows = checkpoint(rows.where(scope))
+        wanted = _stamped(rows, revision)
+        if files.exists(self._spark, self._path):
+            changed = checkpoint(_differing_editions(self.read().where(scope), wanted))
+            wanted = wanted.join(changed, list(EDITION), "left_semi")
+            # There is at most an edition per report and day, so the calendar bounds this list.
+            for edition in changed.where(~F.col("has_rows")).select(*EDITION).collect():
+                empty_partition(self._spark, self._path, **edition.asDict())
+        self._write(wanted)
         return rows
 
+    def _write(self, stamped: DataFrame) -> None:
+        # The cost lies in the many small files, so all cores share it however few the rows are.
+        spread = stamped.repartition(self._spark.sparkContext.defaultParallelism, *EDITION)
+        replace_partitions(spread, self._path, EDITION)
+
+
+def _stamped(rows: DataFrame, revision: int) -> DataFrame:
+    return rows.select(*REPORT_COLUMNS, F.lit(revision).cast("bigint").alias("revision"))
+
+
+def _differing_editions(stored: DataFrame, wanted: DataFrame) -> DataFrame:
+    """The editions with a row on one side only, statistics compared as in a ranking. ``has_rows`` if still wanted."""
+    sides = stored.withColumn("side", F.lit(-1)).unionByName(wanted.withColumn("side", F.lit(1)))
+    rounded = sides.withColumns({name: comparable(name) for name in ("std_incr_rate", "total_incr")})
+    rows = rounded.groupBy(*wanted.columns).agg(F.sum("side").alias("balance"), F.max("side").alias("side"))
+    editions = rows.groupBy(*EDITION).agg(
+        F.bool_or(F.col("balance") != 0).alias("differs"), F.bool_or(F.col("side") == 1).alias("has_rows")
+    )
+    return editions.where("differs")
+
 
-def caught_up_table(spark: SparkSession, output: str) -> KeyedTable:
+def caught_up_table(spark: SparkSession, output: str) -> GrowingTable:
     """``<output>/caught_up``: the unfinished editions that a catch-up has dealt with."""
     schema = "report string, period_to date, cause string"
-    return KeyedTable(spark, f"{output}/caught_up", schema, EDITION, by_column("report"))
+    return GrowingTable(spark, f"{output}/caught_up", schema, EDITION, by_column("report"))
 
 
 class Outbox:
@@ -93,10 +120,10 @@ class Outbox:
             "caption string, figis array<string>, message string"
         )
         by_edition = Partitioning("edition", F.concat_ws("-", *EDITION))
-        self._table = KeyedTable(spark, f"{output}/outbox", schema, [*EDITION, "seq"], by_edition)
+        self._table = GrowingTable(spark, f"{output}/outbox", schema, [*EDITION, "seq"], by_edition)
 
     def queue(self, messages: DataFrame) -> DataFrame:
         """Add the messages that are not queued yet, and return all that are queued for their editions."""
         messages = checkpoint(messages)
         self._table.insert(messages)
-        return self._table.read(self._table.partitions_of(messages))
+        return self._table.read(self._table.partitioning.of_rows(messages))

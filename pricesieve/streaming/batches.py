@@ -7,16 +7,15 @@ after a stop. Old rows may be corrected at any time, so they live in those table
 
 from __future__ import annotations
 
-from collections.abc import Callable
+from collections.abc import Callable, Mapping
 from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
-from pyspark.sql.types import StructType
 
-from pricesieve.periods import from_micros
-from pricesieve.sinks.parquet import read_table
+from pricesieve.periods import from_micros, to_micros
+from pricesieve.sinks.ledger import Ledger
 
 
 def for_each_batch(
@@ -32,28 +31,23 @@ def drain(writer: DataStreamWriter) -> None:
 
 
 class FeedProgress:
-    """A row per finished batch of candles, with its latest arrival and its latest candle time."""
+    """How far a stream of candles has got: its latest arrival, and the folders it has set aside and still needs."""
 
     def __init__(self, spark: SparkSession, path: str) -> None:
-        self._spark = spark
-        self._path = path
-
-    def record(self, batch_id: int, loaded_at: datetime, time: datetime) -> None:
-        """Note a batch. Noting it twice does no harm."""
-        row = self._spark.range(batch_id, batch_id + 1, numPartitions=1).toDF("batch_id")
-        row.withColumns({"loaded_at": F.lit(loaded_at), "time": F.lit(time)}).write.mode("append").parquet(self._path)
+        self._ledger = Ledger(spark, path)
 
     def clock(self) -> datetime:
-        """The latest arrival of any noted batch, or the epoch."""
-        return extent(self._read())[0]
+        """The latest arrival of any finished batch, or the epoch."""
+        return from_micros(self._ledger.read()[1].get("clock", 0))
 
-    def batches_reaching(self, time: datetime) -> set[int]:
-        """The noted batches with a candle at or after ``time``."""
-        return {row.batch_id for row in self._read().where(F.col("time") >= F.lit(time)).select("batch_id").collect()}
+    def folders(self) -> dict[str, datetime]:
+        """The folders still needed, each with the time of its latest candle."""
+        return {name: from_micros(time) for name, time in self._ledger.read()[1].get("folders", {}).items()}
 
-    def _read(self) -> DataFrame:
-        schema = StructType.fromDDL("batch_id bigint, loaded_at timestamp, time timestamp")
-        return read_table(self._spark, self._path, schema)
+    def record(self, clock: datetime, folders: Mapping[str, datetime] | None = None) -> None:
+        """Note the state after a batch."""
+        times = {name: to_micros(time) for name, time in (folders or {}).items()}
+        self._ledger.write(self._ledger.read()[0], {"clock": to_micros(clock), "folders": times})
 
 
 def extent(candles: DataFrame) -> tuple[datetime, datetime]:

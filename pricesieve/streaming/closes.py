@@ -13,7 +13,8 @@ from pricesieve.operators.closes import deliveries, winners
 from pricesieve.operators.forecasting import predict
 from pricesieve.operators.segments import month_segments, stats_from_months
 from pricesieve.scratch import checkpoint
-from pricesieve.sinks.merging import KeyedTable, by_column, by_hash, by_month
+from pricesieve.sinks.merging import KeyedTable, MergedTable
+from pricesieve.sinks.partitioning import by_hash, by_month
 from pricesieve.stores.closes import CloseStore
 from pricesieve.streaming.batches import for_each_batch
 
@@ -39,7 +40,7 @@ def keep_running_stats(candles: DataFrame, catalog: DataFrame, output: str) -> D
 
     A late candle changes the ratios on both its sides, so totals cannot just be added to. Instead the
     months it touches are summarized anew, and an instrument's months are joined up again: a batch
-    reads a row per month of history, and not one per day.
+    reads only its own instruments, and of their history a row per month.
     """
     spark = candles.sparkSession
     state = f"{output}/running_stats_state"
@@ -48,26 +49,27 @@ def keep_running_stats(candles: DataFrame, catalog: DataFrame, output: str) -> D
         "figi string, month string, n_rows bigint, first_closed double, last_closed double, last_dt date, "
         "growth double, excess double, excess_squared double"
     )
-    months = KeyedTable(spark, f"{state}/months", month_schema, ["figi", "month"], by_column("month"))
+    months = KeyedTable(spark, f"{state}/months", month_schema, ["figi", "month"], by_hash("figi"))
     stats = running_stats_table(spark, output)
 
     def take(batch: DataFrame, batch_id: int) -> None:
         closes.absorb(batch, batch_id)
         touched = checkpoint(deliveries(batch).select("figi", month_start("dt").alias("dt")).distinct())
-        stored = closes.table.read(closes.table.partitions_of(touched)).withColumn("month", month_start("dt"))
+        stored = closes.table.read(touched, on=["figi"]).withColumn("month", month_start("dt"))
         months.upsert(month_segments(stored.join(touched.toDF("figi", "month"), ["figi", "month"], "left_semi")))
-        stats.upsert(stats_from_months(months.read().join(touched, "figi", "left_semi")).join(catalog, "figi"))
+        stats.upsert(stats_from_months(months.read(touched, on=["figi"])).join(catalog, "figi"))
 
     return for_each_batch(candles, take, output, "running_stats")
 
 
-def score_table(spark: SparkSession, output: str) -> KeyedTable:
+def score_table(spark: SparkSession, output: str) -> MergedTable:
     """``<output>/forecast_scores``: each close after a model's train rows, beside the model's band."""
     schema = (
         "figi string, dt date, time timestamp, loaded_at timestamp, closed double, "
         "yhat double, yhat_lower double, yhat_upper double, outside boolean"
     )
-    return KeyedTable(spark, f"{output}/forecast_scores", schema, ["figi", "dt"], by_month("dt"))
+    settle = partial(winners, carry=SCORE_COLUMNS)
+    return MergedTable(spark, f"{output}/forecast_scores", schema, by_month("dt"), settle)
 
 
 def keep_scores(candles: DataFrame, models: DataFrame, output: str) -> DataStreamWriter:
@@ -78,6 +80,6 @@ def keep_scores(candles: DataFrame, models: DataFrame, output: str) -> DataStrea
         closes = winners(deliveries(batch), catalog=models)
         scored = predict(closes, models, "dt").where(F.col("dt") > F.col("last_ds"))
         outside = ~F.col("closed").between(F.col("yhat_lower"), F.col("yhat_upper"))
-        scores.merge(scored.withColumn("outside", outside), partial(winners, carry=SCORE_COLUMNS))
+        scores.merge(scored.withColumn("outside", outside))
 
     return for_each_batch(candles, take, output, "forecast_scores")

@@ -2,15 +2,17 @@
 
 from __future__ import annotations
 
+import uuid
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import DataStreamWriter
 
+from pricesieve import files
 from pricesieve.operators.closes import deliveries
 from pricesieve.operators.editions import edition_rows, first_known_stats, reach, timely_deliveries
 from pricesieve.operators.reports import Report
-from pricesieve.sinks.parquet import replace_table
+from pricesieve.sinks.parquet import read_folders
 from pricesieve.stores.reports import ReportTable
 from pricesieve.streaming.batches import FeedProgress, extent, for_each_batch
 
@@ -22,23 +24,31 @@ def publish_editions(
 
     A batch is reduced to the deliveries that an edition could use and set aside. The editions that fell
     due since the batch before are then computed from just those batches that reach into their periods.
+    A batch that no later edition can reach is forgotten, and removed if this run set it aside.
     """
     spark = candles.sparkSession
     state = f"{output}/reports_state"
     table = ReportTable(spark, output)
     progress = FeedProgress(spark, f"{state}/progress")
+    own_folders: set[str] = set()
 
     def take(batch: DataFrame, batch_id: int) -> None:
-        published_until = progress.clock()
-        clock, latest_time = extent(batch)
-        kept = replace_table(timely_deliveries(deliveries(batch), reports), f"{state}/deliveries/{batch_id}")
+        published_until, (arrival, latest_time) = progress.clock(), extent(batch)
+        clock = max(arrival, published_until)
+        usable = timely_deliveries(deliveries(batch), reports)
+        own_folders.add(name := f"deliveries/{batch_id}-{uuid.uuid4().hex}")
+        usable.write.parquet(f"{state}/{name}")
+        folders = {**progress.folders(), name: latest_time}
         if any(report.last_due(clock) > published_until for report in reports):
-            period = reach(reports, clock, published_until)
-            batches = progress.batches_reaching(period.start) | {batch_id}
-            folders = [f"{state}/deliveries/{number}" for number in sorted(batches)]
-            timely = spark.read.schema(kept.schema).parquet(*folders).where(period.holds("time"))
+            kept = read_folders(spark, [f"{state}/{folder}" for folder in folders], usable.schema)
+            timely = kept.where(reach(reports, clock, published_until).holds("time"))
             stats = first_known_stats(catalog, timely, reports, clock, published_until)
             table.publish(edition_rows(catalog, stats, reports))
-        progress.record(batch_id, clock, latest_time)
+
+        needed = {folder: time for folder, time in folders.items() if time >= reach(reports, clock, clock).start}
+        progress.record(clock, needed)
+        for folder in own_folders - needed.keys():
+            files.remove_own(spark, f"{state}/{folder}")
+        own_folders.intersection_update(needed)
 
     return for_each_batch(candles, take, output, "reports")

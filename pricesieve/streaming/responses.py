@@ -6,18 +6,21 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
+from pricesieve.functions.times import MICROS_PER_MINUTE, floor_div
 from pricesieve.operators.closes import winners
 from pricesieve.scratch import checkpoint
-from pricesieve.sinks.merging import KeyedTable, by_day, by_month
+from pricesieve.sinks.appending import GrowingTable
+from pricesieve.sinks.merging import KeyedTable, MergedTable
+from pricesieve.sinks.partitioning import by_day, by_month
 from pricesieve.sources.answers import answered_deliveries, failed_responses, unpack_responses
 from pricesieve.stores.answers import failure_table
 from pricesieve.streaming.batches import for_each_batch
 
 
-def answered_close_table(spark: SparkSession, output: str) -> KeyedTable:
+def answered_close_table(spark: SparkSession, output: str) -> MergedTable:
     """``<output>/answered_closes``: the newest answer per instrument and day; ``loaded_at`` is its request's time."""
     schema = "figi string, dt date, time timestamp, closed double, loaded_at timestamp, response_id bigint"
-    return KeyedTable(spark, f"{output}/answered_closes", schema, ["figi", "dt"], by_month("dt"))
+    return MergedTable(spark, f"{output}/answered_closes", schema, by_month("dt"), _newest_answers)
 
 
 def _newest_answers(answers: DataFrame) -> DataFrame:
@@ -33,7 +36,7 @@ def keep_answered_closes(responses: DataFrame, output: str) -> DataStreamWriter:
 
     def take(batch: DataFrame, _: int) -> None:
         unpacked = checkpoint(unpack_responses(batch))
-        closes.merge(_newest_answers(answered_deliveries(unpacked)), _newest_answers)
+        closes.merge(_newest_answers(answered_deliveries(unpacked)))
         failures.insert(failed_responses(unpacked))
 
     return for_each_batch(responses, take, output, "answered_closes")
@@ -46,24 +49,27 @@ def request_rate_table(spark: SparkSession, output: str) -> KeyedTable:
 
 
 def keep_request_rates(responses: DataFrame, output: str) -> DataStreamWriter:
-    """Count distinct responses per minute in stream state, and write the minutes that each batch changes.
+    """Note each response once, and count the minutes that each batch touches anew.
 
-    There is no watermark, since no response is too late to count. The state holds a key per response,
-    which calls for the RocksDB state store that ``build_session`` selects.
+    No response is too late to count, so the ids seen are kept in a table by day and not in stream state.
+    Copies of a response are equal, so a batch needs only the days that it names.
     """
-    rates = request_rate_table(responses.sparkSession, output)
+    spark = responses.sparkSession
+    rates = request_rate_table(spark, output)
+    schema = "response_id bigint, minute_start timestamp, status string"
+    seen = GrowingTable(spark, f"{output}/request_rates_state/seen", schema, ["response_id"], by_day("minute_start"))
+    minute = F.timestamp_micros(floor_div(F.unix_micros("requested_at"), MICROS_PER_MINUTE) * MICROS_PER_MINUTE)
     status = F.col("status")
-    counts = (
-        responses.select("response_id", "requested_at", "status")
-        .dropDuplicates(["response_id"])
-        .groupBy(F.window("requested_at", "1 minute"))
-        .agg(
+
+    def take(batch: DataFrame, _: int) -> None:
+        arrived = checkpoint(batch.select("response_id", minute.alias("minute_start"), "status").distinct())
+        seen.insert(arrived)
+        counts = seen.read(seen.partitioning.of_rows(arrived)).groupBy("minute_start").agg(
             F.count("*").alias("n_requests"),
             F.count_if(status == "ok").alias("n_ok"),
             F.count_if(status == "too_many_requests").alias("n_throttled"),
             F.count_if(~status.isin("ok", "too_many_requests")).alias("n_errors"),
         )
-        .withColumn("minute_start", F.col("window.start"))
-    )
-    writer = for_each_batch(counts, lambda changed, _: rates.upsert(changed), output, "request_rates")
-    return writer.outputMode("update")
+        rates.upsert(counts.join(arrived.select("minute_start").distinct(), "minute_start"))
+
+    return for_each_batch(responses, take, output, "request_rates")

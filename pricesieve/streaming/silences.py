@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from datetime import datetime, timedelta
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession, Window
@@ -10,7 +11,11 @@ from pyspark.sql.streaming import DataStreamWriter
 
 from pricesieve.functions.times import MICROS_PER_HOUR, floor_div, micros_between
 from pricesieve.operators.closes import day_candles
-from pricesieve.sinks.merging import KeyedTable, by_hash
+from pricesieve.periods import Period
+from pricesieve.scratch import checkpoint
+from pricesieve.sinks.appending import GrowingTable
+from pricesieve.sinks.merging import KeyedTable, MergedTable
+from pricesieve.sinks.partitioning import by_day, by_hash
 from pricesieve.streaming.batches import FeedProgress, extent, for_each_batch
 
 
@@ -38,26 +43,39 @@ def watch_for_silences(candles: DataFrame, hours: int, output: str) -> DataStrea
     The stream keeps each instrument's *spells* of activity; silences are what lies between them. Time
     is the feed's own, the latest arrival of any candle. Arrivals are reduced to their first and last
     per stretch of ``hours`` before the shuffle, so an instrument that floods the feed adds no work.
+    A batch looks only at the instruments in it and at those whose time has run out since the batch before.
     """
     spark = candles.sparkSession
     state = f"{output}/silences_state"
     longest_pause = hours * MICROS_PER_HOUR
     join_spells = partial(_join_spells, longest_pause=longest_pause)
     schema = "figi string, active_from timestamp, active_to timestamp"
-    spells = KeyedTable(spark, f"{state}/spells", schema, ["figi", "active_from"], by_hash("figi"))
+    spells = MergedTable(spark, f"{state}/spells", schema, by_hash("figi"), join_spells)
+    recent = GrowingTable(spark, f"{state}/recent", schema, ["figi", "active_to"], by_day("active_to"))
     progress = FeedProgress(spark, f"{state}/progress")
     alerts = silence_table(spark, output)
 
-    def take(batch: DataFrame, batch_id: int) -> None:
+    def take(batch: DataFrame, _: int) -> None:
+        clock = max(progress.clock(), extent(batch)[0])
+        run_out = Period(progress.clock() - timedelta(hours=hours), clock - timedelta(hours=hours))
         stretches = day_candles(batch).groupBy("figi", floor_div(F.unix_micros("loaded_at"), longest_pause))
         arrivals = stretches.agg(F.min("loaded_at").alias("active_from"), F.max("loaded_at").alias("active_to"))
-        spells.merge(join_spells(arrivals), join_spells)
-        progress.record(batch_id, *extent(batch))
+        new_spells = checkpoint(join_spells(arrivals))
+        spells.merge(new_spells)
+        recent.insert(new_spells.where(Period(start=run_out.end).holds("active_to")))
 
+        days = [day for day in recent.partitions() if str(run_out.start.date()) <= day <= str(run_out.end.date())]
+        overdue = recent.read(days).where(run_out.holds("active_to"))
+        review(checkpoint(new_spells.select("figi").union(overdue.select("figi")).distinct()), clock)
+        progress.record(clock)
+
+    def review(instruments: DataFrame, clock: datetime) -> None:
         resumed_at = F.lead("active_from").over(Window.partitionBy("figi").orderBy("active_from"))
-        pauses = spells.read().select("figi", F.col("active_to").alias("silent_from"), resumed_at.alias("resumed_at"))
-        lasted = micros_between("silent_from", F.coalesce("resumed_at", F.lit(progress.clock())))
-        current, raised = pauses.where(lasted > longest_pause), alerts.read()
+        pauses = spells.read(instruments, on=["figi"]).select(
+            "figi", F.col("active_to").alias("silent_from"), resumed_at.alias("resumed_at")
+        )
+        lasted = micros_between("silent_from", F.coalesce("resumed_at", F.lit(clock)))
+        current, raised = pauses.where(lasted > longest_pause), alerts.read(instruments, on=["figi"])
         # An arrival that comes out of order can disprove an alert, which is then withdrawn.
         alerts.upsert(current.subtract(raised), delete=raised.join(current, alerts.keys, "left_anti"))
 

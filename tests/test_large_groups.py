@@ -79,3 +79,10 @@ def test_salting_spreads_a_hot_key_even_if_its_rows_are_copies(spark):
         copies, frame(spark, [("hot", 1)], "key string, label int"), ["key"], broadcast_bytes=0, rows_per_task=100
     )
     assert joined.groupBy(F.spark_partition_id()).count().agg(F.max("count")).first()[0] < 6400 / 3
+
+
+def test_a_lookup_is_computed_once(spark, rows):
+    calls = spark.sparkContext.accumulator(0)
+    counted = F.udf(lambda _: calls.add(1) or "hot", "string")
+    assert join_lookup(rows, spark.range(1).select(counted("id").alias("key")), ["key"]).count() == 1500
+    assert calls.value == 1

@@ -1,17 +1,23 @@
 """The properties of the plans that decide whether a job survives large input."""
 
 import re
+from datetime import date
 
 import pytest
 
 from pricesieve import Period
 from pricesieve.cli import JOBS
+from pricesieve.operators import closes
 from pricesieve.operators.editions import final_stats
+from pricesieve.operators.many_periods import requested_stats
 from pricesieve.operators.reports import REPORTS
 from pricesieve.plans import history, screens, statistics
 from pricesieve.plans.loaders import load_market
 from pricesieve.session import session_setting
-from tests.made_up import at
+from pricesieve.sources.tables import Inputs
+from pricesieve.stores.closes import closes_of_months
+from tests.comparing import rows_of
+from tests.made_up import at, daily, frame, listing, write_tables
 
 
 @pytest.fixture
@@ -30,20 +36,71 @@ def steps_above_the_feed(plan):
     return [line.lstrip(" :+-") for line in reversed(lines)]
 
 
+def pushed_to_the_feed(plan):
+    return re.search(r"PushedFilters: \[(.*?)\]", plan[plan.index("candles.parquet") :]).group(1)
+
+
 def test_period_resolution_and_figi_reach_the_scan(spark, awkward_dir, plan_of):
-    scan = steps_above_the_feed(plan := plan_of(history.instrument_series(spark, awkward_dir)))[0]
-    pushed = re.search(r"PushedFilters: \[(.*?)\]", plan[plan.index(scan) :]).group(1)
+    pushed = pushed_to_the_feed(plan_of(history.instrument_series(spark, awkward_dir)))
     for condition in ("EqualTo(resolution,day)", "GreaterThanOrEqual(time", "LessThan(time", "EqualTo(figi"):
         assert condition in pushed
 
 
-def test_with_a_large_catalog_the_feed_is_aggregated_before_any_shuffle(spark, awkward_dir, plan_of, many_partitions):
+def test_one_stocks_forecast_reads_only_its_candles(spark, awkward_dir, plan_of):
+    assert "EqualTo(figi,F01)" in pushed_to_the_feed(plan_of(JOBS["forecast_errors"](spark, awkward_dir, figi="F01")))
+
+
+def test_ordinary_instruments_are_shuffled_once(spark, awkward_dir, plan_of, many_partitions):
     plan = plan_of(statistics.period_stats(spark, awkward_dir))
-    steps = steps_above_the_feed(plan)
-    shuffles = [index for index, step in enumerate(steps) if step.startswith("Exchange")]
+    names = [step.split()[0] for step in steps_above_the_feed(plan)]
     assert "Broadcast" not in plan
-    assert len(shuffles) == 2
-    assert "partial_max" in steps[shuffles[0] - 1]
+    assert names.count("Exchange") == 1
+
+
+def test_with_a_small_catalog_the_feed_is_sorted_once(spark, awkward_dir, plan_of):
+    names = [step.split()[0] for step in steps_above_the_feed(plan_of(statistics.period_stats(spark, awkward_dir)))]
+    assert (names.count("Exchange"), names.count("Sort")) == (1, 1)
+
+
+@pytest.mark.parametrize("listed", [1000, 0], ids=["listed", "too many to list"])
+def test_a_flooding_instrument_is_aggregated_before_any_shuffle(
+    spark, tmp_path, plan_of, many_partitions, monkeypatch, listed
+):
+    monkeypatch.setattr(closes, "_MAX_LISTED_FLOODS", listed)
+    candles = daily("flood", [1.0, 2.0]) * 50 + daily("calm", [3.0, 4.0]) * 2
+    catalog, feed = load_market(spark, write_tables(tmp_path, instruments=listing("flood", "calm"), candles=candles))
+    winning = closes.series_winners(closes.deliveries(feed), catalog, flood_rows=10)
+    plan = plan_of(winning)
+    assert rows_of(winning, "figi", "closed") == [("calm", 3.0), ("calm", 4.0), ("flood", 1.0), ("flood", 2.0)]
+    below_first_shuffle = plan[: plan.rindex("candles.parquet")].rpartition("Exchange")[2]
+    assert "partial_max" in below_first_shuffle
+    assert bool(re.search(r"NOT \(figi#\d+ = flood\)", plan)) == bool(listed)
+
+
+def test_the_history_is_stored_by_month(spark, awkward_dir, tmp_path):
+    history.price_history(spark, awkward_dir, output=str(tmp_path))
+    stored = spark.read.parquet(f"{tmp_path}/price_history/month=2021-10")
+    assert {(day.year, day.month) for (day,) in rows_of(stored, "dt")} == {(2021, 10)}
+
+
+def test_gaps_are_not_shuffled_by_currency_and_date(spark, awkward_dir, plan_of, many_partitions):
+    assert "hashpartitioning" not in plan_of(JOBS["history_gaps"](spark, awkward_dir))
+
+
+def test_unrequested_markets_go_before_the_window_and_steps_meet_only_nearby_requests(
+    spark, awkward_dir, plan_of, many_partitions
+):
+    requests = Inputs(spark, awkward_dir).read("screen_requests").where("date_from < date_to")
+    steps = steps_above_the_feed(plan_of(requested_stats(*load_market(spark, awkward_dir), requests)))
+    first_window = next(index for index, step in enumerate(steps) if step.startswith("Window"))
+    assert any("LeftSemi" in step for step in steps[:first_window])
+    assert any(re.match(r"BroadcastHashJoin \[kind#\d+, currency#\d+, stretch#", step) for step in steps)
+
+
+def test_a_refresh_does_not_scan_the_months_between_the_touched_ones(spark, awkward_dir, plan_of, many_partitions):
+    touched = frame(spark, [("A", date(2018, 3, 1)), ("A", date(2021, 10, 1))], "figi string, first_day date")
+    pushed = pushed_to_the_feed(plan_of(closes_of_months(Inputs(spark, awkward_dir).candles, touched)))
+    assert "Or(And(GreaterThanOrEqual(time" in pushed and pushed.count("LessThan(time") == 2
 
 
 def test_a_small_catalog_thins_the_feed_and_edition_rows_are_not_shuffled(spark, awkward_dir, plan_of):

@@ -69,6 +69,23 @@ def test_a_backfill_completes_the_table_and_agrees_with_single_editions(spark, a
     assert_same(table.where(F.col("period_to") == date(2021, 11, 1)), singles)
 
 
+def test_a_second_backfill_writes_only_what_changed(spark, two_stocks, output, tmp_path):
+    reports.recurring_reports(spark, two_stocks, output=output)
+    written = data_files(output)
+    reports.recurring_reports(spark, two_stocks, output=output)
+    assert data_files(output) == written
+
+    # Only the closes of the 21st and 22nd are left, so the edition of the 27th has no candidates.
+    candles = daily("A", [1.0, 2.0], "2021-10-21T07:00") + daily("B", [1.0, 1.0], "2021-10-21T07:00")
+    candles.append(candle("clock", "2021-10-30", 1.0))
+    unchanged = edition_files(output, 23)
+    data_dir = write_tables(tmp_path, instruments=listing("A", "B"), candles=candles)
+    rows = reports.recurring_reports(spark, data_dir, output=output)
+    assert_same(ReportTable(spark, output).read().drop("revision"), rows)
+    assert edition_files(output, 23) == unchanged
+    assert not edition_files(output, 27)
+
+
 def test_a_second_catch_up_publishes_nothing(spark, two_stocks, output):
     published = reports.report_catch_up(spark, two_stocks, output=output)
     assert set(rows_of(published, "period_to", "cause")) == {

@@ -4,6 +4,7 @@ import numpy as np
 import pytest
 
 from pricesieve.functions.vectors import covering_cells, hashed_cells
+from pricesieve.operators import tiling
 from pricesieve.operators.components import connected_components
 from pricesieve.operators.similarity import correlated_pairs, families
 from pricesieve.plans import peers, peers_sql
@@ -85,6 +86,20 @@ def test_families_are_exactly_the_chains_of_links(spark, vectors, many_partition
     assert rows_of(families(profiles(spark, vectors), 0.99, cell_rows=64, block_rows=block_rows)) == sorted(expected)
 
 
+@pytest.mark.parametrize(("find", "n_rows"), [(correlated_pairs, 60 * 59 // 2), (families, 61)])
+def test_equal_profiles_are_placed_in_cells_once(spark, vectors, many_partitions, monkeypatch, find, n_rows):
+    placed, in_cells = [], tiling.in_cells
+
+    def watched(profiles, *arguments, **options):
+        placed.append(profiles.count())
+        return in_cells(profiles, *arguments, **options)
+
+    monkeypatch.setattr(tiling, "in_cells", watched)
+    result = find(profiles(spark, np.tile(vectors[0], (60, 1))), 0.99)
+    assert placed == [2]
+    assert result.count() == n_rows
+
+
 def test_a_long_chain_becomes_one_star(spark):
     path = random.Random(0).sample(range(60), 60)
     links = [(max(pair), min(pair)) for pair in zip(path, path[1:])] + [(101, 100)]

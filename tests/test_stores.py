@@ -1,39 +1,60 @@
 """Stored tables take a load in once, touch only what it names, and survive a stop."""
 
-from datetime import date
+from datetime import date, timedelta
+from pathlib import Path
 
+import pyarrow.parquet as pq
 import pytest
+from pyspark.errors import PySparkException
 from pyspark.sql import functions as F
 
+from pricesieve import files
 from pricesieve.operators.catalog import clean_catalog
-from pricesieve.plans import ingestion, ingestion_sql
+from pricesieve.plans import ingestion, ingestion_sql, statistics
 from pricesieve.sinks import merging
-from pricesieve.sinks.merging import KeyedTable, by_month
-from pricesieve.sinks.parquet import empty_partition
+from pricesieve.sinks.appending import GrowingTable
+from pricesieve.sinks.csv import HISTORY_SCHEMA, read_history_csv, write_history_csv
+from pricesieve.sinks.ledger import Ledger
+from pricesieve.sinks.merging import KeyedTable
+from pricesieve.sinks.parquet import replace_table
+from pricesieve.sinks.partitioning import by_month
 from pricesieve.sources.tables import Inputs
 from pricesieve.stores.catalog import CatalogStore
 from pricesieve.stores.closes import CloseStore, MonthlyStatsStore
 from tests.comparing import assert_same, data_files, rows_of, run_sql
-from tests.made_up import candle, daily, frame, listing
+from tests.made_up import at, body, candle, daily, frame, listing, write_tables
 
 SCHEMA = "dt date, value int"
 JANUARY, LATE_JANUARY, FEBRUARY = date(2021, 1, 1), date(2021, 1, 20), date(2021, 2, 1)
+ROWS = [(JANUARY, 1), (LATE_JANUARY, 2), (FEBRUARY, 3)]
 
 
 @pytest.fixture
 def table(spark, tmp_path):
     table = KeyedTable(spark, str(tmp_path / "table"), SCHEMA, ["dt"], by_month("dt"))
     assert table.read().isEmpty()
-    table.insert(frame(spark, [(JANUARY, 1), (LATE_JANUARY, 2), (FEBRUARY, 3)], SCHEMA))
+    table.upsert(frame(spark, ROWS, SCHEMA))
     return table
 
 
-def test_an_upsert_rewrites_only_the_partitions_it_names_and_leaves_plain_parquet(spark, table):
-    february = data_files(f"{table.path}/month=2021-02")
+def files_of_month(table, month):
+    return [path for path in data_files(table.path) if path.parent.name.endswith(month)]
+
+
+def rows_written(folder):
+    return sum(pq.read_metadata(path).num_rows for path in data_files(folder))
+
+
+def stop(*_):
+    raise InterruptedError
+
+
+def test_an_upsert_writes_only_its_own_rows(spark, table):
+    february = files_of_month(table, "2021-02")
     table.upsert(frame(spark, [(JANUARY, 9)], SCHEMA))
-    assert rows_of(spark.read.parquet(table.path), "dt", "value") == [(JANUARY, 9), (LATE_JANUARY, 2), (FEBRUARY, 3)]
-    assert data_files(f"{table.path}/month=2021-02") == february
-    assert not data_files(f"{table.path}/_staging")
+    assert rows_of(table.read()) == [(JANUARY, 9), (LATE_JANUARY, 2), (FEBRUARY, 3)]
+    assert files_of_month(table, "2021-02") == february != []
+    assert rows_written(table.path) == 4
 
 
 def test_a_delete_may_empty_a_partition(spark, table):
@@ -41,36 +62,93 @@ def test_a_delete_may_empty_a_partition(spark, table):
     assert rows_of(table.read()) == [(LATE_JANUARY, 2)]
 
 
-def test_a_stop_after_a_partition_was_dropped_loses_no_row(spark, table, monkeypatch):
-    def drop_and_stop(rows, path, partition_by):
-        empty_partition(spark, path, rows.schema, month="2021-01")
-        raise InterruptedError
+def test_a_lookup_opens_only_the_partitions_it_names(spark, table):
+    found = table.read(frame(spark, [(LATE_JANUARY,)], "dt date"), on=["dt"])
+    assert rows_of(found) == [(LATE_JANUARY, 2)]
+    assert {Path(name).parent.name for name in found.inputFiles()} == {"part=2021-01"}
 
+
+def test_a_load_that_was_never_committed_is_ignored_and_reading_writes_nothing(spark, table, monkeypatch):
     with monkeypatch.context() as patch, pytest.raises(InterruptedError):
-        patch.setattr(merging, "replace_partitions", drop_and_stop)
+        patch.setattr(files, "move", stop)
         table.upsert(frame(spark, [(JANUARY, 9)], SCHEMA))
-    assert rows_of(table.read()) == [(JANUARY, 9), (LATE_JANUARY, 2), (FEBRUARY, 3)]
+    everything = sorted(Path(table.path).rglob("*"))
+    assert rows_of(table.read()) == ROWS
+    assert sorted(Path(table.path).rglob("*")) == everything
 
-    # The copy that healed the table must not come back over a later change.
     table.upsert(frame(spark, [(LATE_JANUARY, 8)], SCHEMA))
-    assert rows_of(table.read()) == [(JANUARY, 9), (LATE_JANUARY, 8), (FEBRUARY, 3)]
+    assert rows_of(table.read()) == [(JANUARY, 1), (LATE_JANUARY, 8), (FEBRUARY, 3)]
 
 
-def test_a_copy_that_was_never_completed_is_ignored(spark, table, monkeypatch):
-    def stop(*_):
-        raise InterruptedError
+def test_compaction_keeps_deletes_and_later_changes_win(spark, table, monkeypatch):
+    monkeypatch.setattr(merging, "MAX_LOADS", 2)
+    table.upsert(frame(spark, [(JANUARY, 7)], SCHEMA), delete=frame(spark, [(LATE_JANUARY,)], "dt date"))
+    for value in (6, 5):
+        table.upsert(frame(spark, [(JANUARY, value)], SCHEMA))
+        assert rows_of(table.read()) == [(JANUARY, value), (FEBRUARY, 3)]
 
-    with monkeypatch.context() as patch, pytest.raises(InterruptedError):
-        patch.setattr(merging.StagedCopy, "install", stop)
-        table.upsert(frame(spark, [(JANUARY, 9)], SCHEMA))
-    assert rows_of(table.read(), "value") == [(1,), (2,), (3,)]
 
-
-def test_files_that_a_killed_write_left_behind_never_enter_the_table(spark, table):
-    march = frame(spark, [(date(2021, 3, 1), 4)], SCHEMA)
-    march.write.parquet(f"{table.path}/_temporary/0/task_0/month=2021-03")
-    table.insert(march)
-    assert rows_of(table.read(), "value") == [(1,), (2,), (3,), (4,)]
+def test_late_candles_never_rewrite_a_large_month(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(merging, "MAX_LOADS", 3)
+    store = CloseStore(spark, str(tmp_path))
+    month = [row for n in range(2000) for row in daily(f"F{n}", [n + day / 7 for day in range(20)], "2021-06-01")]
+    store.absorb(frame(spark, month, "candles"), load=0)
+    for load in range(1, 6):
+        store.absorb(frame(spark, [candle(f"F{load}", "2021-06-02", -1.0, "2021-11-01")], "candles"), load)
+    assert rows_written(tmp_path) - len(month) <= 15
+    closes = store.table.read()
+    assert len(closes.inputFiles()) <= 3
+    assert (closes.count(), closes.where("closed = -1").count()) == (len(month), 5)
+
+
+def test_a_ledger_finds_its_latest_version_and_refuses_a_second_writer(spark, tmp_path):
+    ledger = Ledger(spark, str(tmp_path / "ledger"))
+    assert ledger.read() == (0, {})
+    for version in range(9):
+        ledger.write(version, {"after": version})
+        assert ledger.read() == (version + 1, {"after": version})
+    with pytest.raises(FileExistsError):
+        ledger.write(8, {})
+
+
+def test_an_insert_that_stopped_is_completed_and_leftovers_never_enter_the_table(spark, tmp_path, monkeypatch):
+    table, move = GrowingTable(spark, str(tmp_path), SCHEMA, ["dt"], by_month("dt")), files.move
+    with monkeypatch.context() as patch, pytest.raises(InterruptedError):
+        patch.setattr(files, "move", lambda spark, old, new: (stop if "2021-02" in new else move)(spark, old, new))
+        table.insert(frame(spark, ROWS, SCHEMA))
+    frame(spark, ROWS[2:], SCHEMA).write.parquet(f"{table.path}/_temporary/0/task_0/month=2021-02")
+    table.insert(frame(spark, ROWS, SCHEMA))
+    assert rows_of(table.read()) == rows_of(spark.read.parquet(table.path), "dt", "value") == ROWS
+
+
+def test_a_failed_rerun_leaves_the_last_good_table(spark, tmp_path):
+    good = frame(spark, [("Name", "A", "usd", 1.0, JANUARY)], HISTORY_SCHEMA).repartition(2)
+    failing = good.withColumn("closed", F.col("closed") / (F.col("closed") - 1))
+    for name, write in {"parquet": replace_table, "csv": write_history_csv}.items():
+        write(good, str(tmp_path / name))
+        with pytest.raises(PySparkException, match="DIVIDE_BY_ZERO"):
+            write(failing, str(tmp_path / name))
+    assert_same(spark.read.parquet(str(tmp_path / "parquet")), good)
+    assert_same(read_history_csv(spark, str(tmp_path / "csv")), good)
+
+
+@pytest.mark.parametrize(
+    "job", [ingestion.close_store_upsert, ingestion.catalog_upsert, statistics.monthly_stats_refresh]
+)
+def test_what_arrived_between_the_last_run_and_new_since_is_not_lost(spark, tmp_path, job):
+    arrivals = {"A": at("2021-10-01"), "B": at("2021-10-01"), "C": at("2021-10-10"), "D": at("2021-10-20")}
+
+    def run(figis, new_since):
+        candles, pages = [], []
+        for number, figi in enumerate(figis):
+            candles += [candle(figi, f"2021-09-0{day}", 1.0, arrivals[figi]) for day in (1, 2)]
+            entries = [{"figi": figi, "name": figi, "currency": "usd"}]
+            pages.append((number, number, "stock", arrivals[figi], body("instruments", entries)))
+        data_dir = write_tables(tmp_path / figis, instruments=listing(*arrivals), candles=candles, catalog_pages=pages)
+        return {figi for (figi,) in rows_of(job(spark, data_dir, new_since=new_since, output=str(tmp_path)), "figi")}
+
+    assert run("A", arrivals["A"] - timedelta(days=1)) == {"A"}
+    assert run("ABCD", arrivals["D"]) == set("ABCD")
 
 
 def test_a_stored_close_gives_way_only_to_a_better_candle(spark, tmp_path):
@@ -108,7 +186,7 @@ def test_a_refresh_recomputes_only_the_touched_instrument_months(spark, tmp_path
     new = daily("A", [5.0], "2021-09-30T23:59")
     store = MonthlyStatsStore(spark, str(tmp_path))
     store.fill(catalog, frame(spark, old, "candles"))
-    august = data_files(f"{store.table.path}/month=2021-08")
+    august = files_of_month(store.table, "2021-08")
 
     # B's extra candle is no part of the load, so B's row shows whether it was recomputed.
     everything = frame(spark, old + new + daily("B", [7.0], "2021-09-09"), "candles")
@@ -116,4 +194,4 @@ def test_a_refresh_recomputes_only_the_touched_instrument_months(spark, tmp_path
         assert rows_of(store.refresh(catalog, everything, frame(spark, new, "candles"))) == [("A", "2021-09")]
         growth = rows_of(store.table.read(), "figi", "month", "total_incr")
         assert growth == [("A", "2021-08", 2.0), ("A", "2021-09", 5.0), ("B", "2021-09", 3.0)]
-    assert data_files(f"{store.table.path}/month=2021-08") == august
+    assert files_of_month(store.table, "2021-08") == august != []

@@ -11,8 +11,10 @@ from pyspark.errors import StreamingQueryException
 from pyspark.sql.streaming import DataStreamWriter
 
 from pricesieve.plans import forecasts, ingestion_sql, streams, streams_sql
+from pricesieve.sources.tables import Inputs
+from pricesieve.streaming.batches import FeedProgress, drain, for_each_batch
 from tests.comparing import assert_rows, assert_same, data_files, rows_of, run_sql
-from tests.made_up import HOUR, TICK, arrow_table, at, awkward_tables, candle, daily, listing
+from tests.made_up import HOUR, TICK, arrow_table, at, awkward_tables, candle, daily, listing, response
 
 
 class Landing:
@@ -86,6 +88,39 @@ def test_a_partitioned_folder_streams_like_a_single_file(spark, awkward_dir, tmp
     assert_same(streams.stream_close_store(spark, str(tmp_path)), run_sql(awkward_dir, streams_sql.STREAM_CLOSE_STORE))
 
 
+def test_a_backlog_is_cut_by_size_and_still_drained(spark, tmp_path):
+    landing, sizes = Landing(tmp_path, "candles"), []
+    for figi in "ABC":
+        landing.land(daily(figi, [1.0, 2.0]))
+    stream = Inputs(spark, landing.data_dir).stream("candles", bytes_per_batch=1)
+    drain(for_each_batch(stream, lambda batch, _: sizes.append(batch.count()), landing.output, "sizes"))
+    assert sizes == [2, 2, 2]
+
+
+def test_deliveries_that_no_edition_can_reach_are_let_go(spark, tmp_path):
+    landing = Landing(tmp_path, "candles", listing("A"))
+    for start in ("2021-01-04", "2021-10-04"):
+        landing.land(daily("A", [1.0, 2.0], start))
+    landing.run(spark, streams.streaming_reports)
+    state = Path(landing.output, "reports_state")
+    (kept,) = FeedProgress(spark, str(state / "progress")).folders()
+    assert list((state / "deliveries").iterdir()) == [state / kept]
+
+
+def test_request_rates_read_only_the_days_of_a_batch(spark, tmp_path):
+    def requested(response_id, day):
+        return *response(response_id, None)[:5], at(f"2021-10-{day}T05:00:30"), "ok", None
+
+    landing = Landing(tmp_path, "responses")
+    landing.land([requested(1, 11), requested(2, 25)])
+    landing.run(spark, streams.stream_request_rates)
+    (untouched,) = data_files(f"{landing.output}/request_rates_state/seen/day=2021-10-25")
+    untouched.write_bytes(b"corrupted on purpose, so that reading it would fail")
+    landing.land([requested(1, 11), requested(3, 11)])
+    rates = rows_of(landing.run(spark, streams.stream_request_rates), "minute_start", "n_requests")
+    assert rates == [(at("2021-10-11T05:00"), 2), (at("2021-10-25T05:00"), 1)]
+
+
 def test_an_edition_goes_out_when_due_and_is_never_revised(spark, tmp_path):
     landing = Landing(tmp_path, "candles", listing("A"))
     landing.land(daily("A", [1.0, 2.0], "2021-10-18T07:00"))
