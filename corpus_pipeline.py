@@ -43,8 +43,8 @@ def keep_uncontaminated(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Da
 
 def hide_personal_data(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Mask identifiers and the terms that reveal them, and bring ``n_chars`` up to date."""
-    text = F.col("sanitised_text")
-    return _same_columns(docs, lambda rows: sanitise(rows).withColumns({"text": text, "n_chars": F.length(text).cast("long")}))
+    rewritten = {"text": F.col("sanitised_text"), "n_chars": F.length("sanitised_text").cast("long")}
+    return _same_columns(docs, lambda rows: sanitise(rows).withColumns(rewritten))
 
 
 def tokenise(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -82,6 +82,6 @@ def run(spark: SparkSession, sf_dir: str, *, output: str | None = None) -> DataF
 
 
 def _same_columns(docs: DataFrame, step: Callable[[DataFrame], DataFrame]) -> DataFrame:
-    """Apply ``step`` and return the columns of ``docs``. Extra ones go by other names meanwhile, so none is replaced."""
+    """Apply ``step`` and return the columns of ``docs``. Extra ones are renamed meanwhile, so none is replaced."""
     names = [name if name in _DOCUMENT_COLUMNS else spare_name() for name in docs.columns]
     return step(docs.toDF(*names)).select(*names).toDF(*docs.columns)
