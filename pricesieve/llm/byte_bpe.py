@@ -1,13 +1,9 @@
-"""Byte-level BPE by way of a SentencePiece model written straight from a rank vocabulary.
-
-SentencePiece merges the neighbours that make the best-scored piece, leftmost first. With one character for each
-byte, the negative rank as a piece's score and no normalisation, those are exactly the merges of a rank vocabulary.
-"""
+"""Byte-level BPE encoding and decoding, by a SentencePiece model made from a rank vocabulary."""
 
 from __future__ import annotations
 
 import struct
-from collections.abc import Iterable, Mapping
+from collections.abc import Mapping
 from functools import cached_property
 
 import numpy as np
@@ -18,22 +14,12 @@ import sentencepiece
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from pricesieve.llm.piece_model import as_bytes, as_letters, serialise_model
 from pricesieve.llm.rows import add_columns, text_of
 
 # The usual split of a text into pre-tokens for byte-level vocabularies.
 SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 
-# Byte b is written as the letter U+0100 + b. None of these means anything special to SentencePiece.
-_BYTE_TO_LETTER = {byte: 0x100 + byte for byte in range(256)}
-_LETTER_TO_BYTE = {letter: byte for byte, letter in _BYTE_TO_LETTER.items()}
-
-# Field numbers and enumeration values of the SentencePiece model format.
-_PIECES, _TRAINER_SPEC, _NORMALIZER_SPEC = 1, 2, 3
-_PIECE_TEXT, _PIECE_SCORE, _PIECE_TYPE = 1, 2, 3
-_NORMAL, _UNKNOWN, _CONTROL = 1, 2, 3
-_MODEL_TYPE, _BPE = 3, 2
-_NORMALIZER_NAME, _ADD_DUMMY_PREFIX, _REMOVE_EXTRA_WHITESPACES, _ESCAPE_WHITESPACES = 1, 3, 4, 5
-
 _REMEMBERED_PRE_TOKENS = 400_000
 
 
@@ -47,28 +33,10 @@ def encode_texts(docs: DataFrame, ranks: Mapping[bytes, int], *, pattern: str =
 
 
 def decode_tokens(docs: DataFrame, ranks: Mapping[bytes, int]) -> DataFrame:
-    """Add ``decoded``, the bytes of ``token_ids``. It is null if they are, or if any is null or not in the vocabulary."""
+    """Add ``decoded``, the bytes of ``token_ids``. It is null if they are, or if any is null or unknown."""
     return add_columns(docs, "decoded binary", Codec(serialise_model(ranks)).decode, F.col("token_ids"))
 
 
-def serialise_model(ranks: Mapping[bytes, int]) -> bytes:
-    """A SentencePiece BPE model in which each token's id is its rank."""
-    if any(bytes([byte]) not in ranks for byte in range(256)):
-        raise ValueError("a byte-level vocabulary must have a token for every byte")
-    pieces = [(f"<free{rank}>", 0.0, _CONTROL) for rank in range(max(ranks.values()) + 1)] + [("<unk>", 0.0, _UNKNOWN)]
-    for token, rank in ranks.items():
-        if token:
-            pieces[rank] = (_as_letters(token), -float(rank), _NORMAL)
-    identity = [(_NORMALIZER_NAME, b"identity"), (_ADD_DUMMY_PREFIX, 0), (_REMOVE_EXTRA_WHITESPACES, 0), (_ESCAPE_WHITESPACES, 0)]
-    return _message(
-        [
-            *((_PIECES, _message([(_PIECE_TEXT, text.encode()), (_PIECE_SCORE, score), (_PIECE_TYPE, kind)])) for text, score, kind in pieces),
-            (_TRAINER_SPEC, _message([(_MODEL_TYPE, _BPE)])),
-            (_NORMALIZER_SPEC, _message(identity)),
-        ]
-    )
-
-
 class Codec:
     """Encodes and decodes slices of rows within a task, where the model is loaded on first use."""
 
@@ -87,7 +55,7 @@ class Codec:
     def _token_bytes(self) -> pa.Array:
         """Each id's piece mapped back to bytes. Free ids are null, and so is the last, the unknown one."""
         pieces = map(self._processor.id_to_piece, range(len(self._processor)))
-        return pa.array([None if p.isascii() else p.translate(_LETTER_TO_BYTE).encode("latin-1") for p in pieces], pa.binary())
+        return pa.array(map(as_bytes, pieces), pa.binary())
 
     def encode(self, texts: pa.Array) -> list[tuple[np.ndarray]]:
         """The ids of each text. A pre-token met a short while ago is not encoded again."""
@@ -96,7 +64,7 @@ class Codec:
             known.clear()
         split = [self._pattern.findall(text) for text in texts.to_pylist()]
         new = list(set().union(*split).difference(known))
-        for pre_token, ids in zip(new, self._processor.encode([_as_letters(p.encode()) for p in new], num_threads=1)):
+        for pre_token, ids in zip(new, self._processor.encode([as_letters(p.encode()) for p in new], num_threads=1)):
             known[pre_token] = struct.pack(f"{len(ids)}i", *ids)
         return [(np.frombuffer(b"".join(map(known.__getitem__, pre_tokens)), np.int32),) for pre_tokens in split]
 
@@ -107,24 +75,3 @@ class Codec:
         offsets = np.append(0, np.cumsum(token_ids.value_lengths().fill_null(0)))
         by_row = pa.ListArray.from_arrays(offsets, tokens, mask=token_ids.is_null())
         return pa.StructArray.from_arrays([pc.binary_join(by_row, pa.scalar(b""))], ["decoded"])
-
-
-def _as_letters(token: bytes) -> str:
-    return token.decode("latin-1").translate(_BYTE_TO_LETTER)
-
-
-def _message(fields: Iterable[tuple[int, int | float | bytes]]) -> bytes:
-    """Numbered fields in the wire format of Protocol Buffers."""
-    parts = []
-    for number, value in fields:
-        if isinstance(value, int):
-            parts += [_varint(number << 3), _varint(value)]
-        elif isinstance(value, float):
-            parts += [_varint(number << 3 | 5), struct.pack("<f", value)]
-        else:
-            parts += [_varint(number << 3 | 2), _varint(len(value)), value]
-    return b"".join(parts)
-
-
-def _varint(value: int) -> bytes:
-    return bytes([value]) if value < 128 else bytes([value & 127 | 128]) + _varint(value >> 7)

@@ -39,7 +39,8 @@ def train_randomness_model(samples: DataFrame) -> RandomnessModel:
 
     def count(batch: pa.RecordBatch) -> tuple[np.ndarray, np.ndarray]:
         rows = zip(batch["text"].to_pylist(), batch["is_random"].to_pylist())
-        return np.unique(np.concatenate([_trigrams(text) + label * _SYMBOLS**3 for text, label in rows]), return_counts=True)
+        cells = [_trigrams(text) + label * _SYMBOLS**3 for text, label in rows]
+        return np.unique(np.concatenate(cells), return_counts=True)
 
     labelled = samples.select(text_of().alias("text"), F.col("is_random").cast("boolean")).dropna()
     totals = derive_rows(labelled, "cell long, n long", count).groupBy("cell").agg(F.sum("n").alias("n")).toArrow()

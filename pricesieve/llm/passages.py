@@ -149,7 +149,8 @@ def _small_buckets(work: Workspace, passages: DataFrame, finer_cuts: Sequence[_C
     yield from _small_buckets(work, finer, finer_cuts[1:], limit)
 
 
-def _without_repeats(cut: _Cut, raw: pa.Array, has_id: pa.Array, lone: pa.ListArray, fresh: pa.ListArray) -> list[tuple]:
+def _without_repeats(cut: _Cut, raw: pa.Array, has_id: pa.Array, lone: pa.Array, fresh: pa.Array) -> list[tuple]:
+    """For each text its length, the spans that its repeated windows cover, and what is left."""
     texts, runs = cut.apply(raw)
     runs = _shared_runs(runs, lone)
     runs = runs.where(has_id.to_numpy(zero_copy_only=False)[runs.text])

@@ -64,7 +64,9 @@ def language_references(docs: DataFrame, *, common_words: int = 8, min_words: in
     )
 
 
-def judge_quality(docs: DataFrame, references: DataFrame | None = None, limits: QualityLimits = QualityLimits()) -> DataFrame:
+def judge_quality(
+    docs: DataFrame, references: DataFrame | None = None, limits: QualityLimits = QualityLimits()
+) -> DataFrame:
     """Add each text's counts, its distances from a language, and whether it is ``kept``.
 
     The counts are ``n_words`` (between ASCII white space), ``word_chars``, ``n_symbols``, ``n_dup_lines`` (lines with
@@ -82,7 +84,9 @@ def judge_quality(docs: DataFrame, references: DataFrame | None = None, limits:
     candidates = F.array_compact(F.array_prepend(_major_references(references), F.col(own)))
 
     measured = spare_name()
-    measures = _let(text_of(), lambda text: _let(_words(text), lambda words: _measures(text, words, candidates, limits)))
+    measures = _let(
+        text_of(), lambda text: _let(_words(text), lambda words: _measures(text, words, candidates, limits))
+    )
     # A filter cannot be pushed through a generator, so the measures are worked out only once.
     docs = docs.withColumn(measured, F.explode(F.array(measures)))
     counts, fit = F.col(measured)["counts"], F.col(measured)["fit"]
@@ -156,7 +160,8 @@ def _repeated_words(words: Column) -> Column:
         return F.sort_array(_with_twin(spelled, lambda entry: entry["text"])["at"])
 
     def covered(starts: Column) -> Column:
-        return _sum(F.transform(starts, lambda at, place: F.least(F.get(starts, place + 1) - at, F.lit(_REPEAT_WINDOW))))
+        steps = F.transform(starts, lambda at, place: F.get(starts, place + 1) - at)
+        return _sum(F.transform(steps, lambda step: F.least(step, F.lit(_REPEAT_WINDOW))))
 
     def count(hashes: Column) -> Column:
         all_differ = F.size(F.array_distinct(hashes)) == F.size(hashes)

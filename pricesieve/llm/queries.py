@@ -135,7 +135,8 @@ def _span_report(found: DataFrame, base_kinds: Sequence[str]) -> DataFrame:
         return F.filter("spans", lambda span: span["kind"].isin(*kinds))
 
     def written(spans: Column) -> Column:
-        return F.concat_ws(",", F.transform(spans, lambda span: F.concat_ws(":", span["kind"], span["start"], span["end"])))
+        each = F.transform(spans, lambda span: F.concat_ws(":", span["kind"], span["start"], span["end"]))
+        return F.concat_ws(",", each)
 
     return found.select(
         "doc_id",

@@ -18,6 +18,9 @@ KINDED_SPANS = "array<struct<kind: string, start: int, end: int>>"
 
 _SLICE_BYTES = 1 << 20
 
+# Gives the columns of the rows that a slice leads to, or no columns if there are none.
+Derive = Callable[[pa.RecordBatch], Sequence]
+
 
 def text_of(column: str = "text") -> Column:
     """A text as valid UTF-8, with null as the empty text."""
@@ -85,12 +88,12 @@ def row_by_row(function: Callable[..., tuple]) -> Callable[..., list[tuple]]:
     return lambda *columns: list(map(function, *(column.to_pylist() for column in columns)))
 
 
-def derive_rows(rows: DataFrame, schema: str, compute: Callable[[pa.RecordBatch], Sequence]) -> DataFrame:
-    """Any number of new rows from each slice of ``rows``. ``compute`` returns their columns."""
+def derive_rows(rows: DataFrame, schema: str, compute: Derive) -> DataFrame:
+    """Any number of new rows from each slice of ``rows``."""
     return _map_batches(rows, schema, compute, lambda batches: (part for batch in batches for part in _slices(batch)))
 
 
-def derive_from_groups(rows: DataFrame, key: str, schema: str, compute: Callable[[pa.RecordBatch], Sequence]) -> DataFrame:
+def derive_from_groups(rows: DataFrame, key: str, schema: str, compute: Derive) -> DataFrame:
     """Like ``derive_rows``, but a slice holds many whole groups, in order of ``key``. Groups must be bounded."""
 
     def whole_groups(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

@@ -16,7 +16,6 @@ from dataclasses import dataclass, field
 from functools import cached_property
 
 import pyarrow as pa
-import xxhash
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -37,7 +36,7 @@ from pricesieve.operators.joins import join_lookup
 from pricesieve.scratch import checkpoint
 
 _TERM = re.compile(r"\w+")
-_MENTIONS = "array<struct<entity: string, setting: long, nearby: array<string>>>"
+_MENTIONS = "array<struct<entity: string, nearby: array<string>>>"
 
 
 @dataclass(frozen=True)
@@ -69,7 +68,8 @@ class Policy:
 
     def generalisation(self, term: str) -> str:
         """What stands in for a term that reveals too much."""
-        return self.broader.get(term.lower()) or ("[NUMBER]" if term.isdigit() else "[NAME]" if term.istitle() else "[WORD]")
+        word_class = "[NUMBER]" if term.isdigit() else "[NAME]" if term.istitle() else "[WORD]"
+        return self.broader.get(term.lower(), word_class)
 
 
 def sanitise(docs: DataFrame, policy: Policy = Policy()) -> DataFrame:
@@ -94,7 +94,8 @@ def sanitise(docs: DataFrame, policy: Policy = Policy()) -> DataFrame:
     docs, found = attach_to_documents(docs, to_hide, few=True)
     rewrite = row_by_row(lambda text, terms: _sanitised(text, terms or [], policy))
     text = F.when(F.col("text").isNotNull(), text_of())
-    return add_columns(docs, f"spans {KINDED_SPANS}, sanitised_text string", rewrite, text, F.col(found)["terms"]).drop(found)
+    schema = f"spans {KINDED_SPANS}, sanitised_text string"
+    return add_columns(docs, schema, rewrite, text, F.col(found)["terms"]).drop(found)
 
 
 def disclosures(docs: DataFrame, policy: Policy = Policy()) -> DataFrame:
@@ -106,13 +107,16 @@ def disclosures(docs: DataFrame, policy: Policy = Policy()) -> DataFrame:
 def _disclosures(texts: DataFrame, exposed: DataFrame, policy: Policy) -> DataFrame:
     mentions = exposed.select(F.inline("mentions"))
     entities = mentions.groupBy("entity").agg(F.count("*").alias("n_entity"))
-    pairs = mentions.select("entity", "setting", F.explode("nearby").alias("term")).groupBy("entity", "term")
+    pairs = mentions.select("entity", F.xxhash64("nearby").alias("setting"), "nearby")
+    pairs = pairs.withColumn("term", F.explode("nearby")).groupBy("entity", "term")
     pairs = pairs.agg(F.count("*").alias("n_both"), F.count_distinct("setting").alias("settings"))
-    counts = pairs.where(F.col("settings") >= policy.min_settings).join(entities, "entity").join(_term_counts(texts), "term")
+    pairs = pairs.where(F.col("settings") >= policy.min_settings)
+    counts = pairs.join(entities, "entity").join(_term_counts(texts), "term")
 
     information = F.log(float(texts.count()) / F.col("n_entity"))
     revealed = information + F.log(F.col("n_both") / F.col("n_term"))
-    return counts.select("entity", "term", F.coalesce(F.try_divide(revealed, information), F.lit(0.0)).alias("disclosure"))
+    disclosure = F.coalesce(F.try_divide(revealed, information), F.lit(0.0))
+    return counts.select("entity", "term", disclosure.alias("disclosure"))
 
 
 def _term_counts(texts: DataFrame) -> DataFrame:
@@ -124,7 +128,8 @@ def _term_counts(texts: DataFrame) -> DataFrame:
             counts.update(set(map(str.lower, _TERM.findall(text))))
         return list(counts), list(counts.values())
 
-    return derive_rows(texts.select("text"), "term string, n long", count).groupBy("term").agg(F.sum("n").alias("n_term"))
+    per_slice = derive_rows(texts.select("text"), "term string, n long", count)
+    return per_slice.groupBy("term").agg(F.sum("n").alias("n_term"))
 
 
 def _terms_between(text: str, mentions: Sequence[KindedSpan]) -> list[re.Match]:
@@ -133,7 +138,7 @@ def _terms_between(text: str, mentions: Sequence[KindedSpan]) -> list[re.Match]:
 
 
 def _exposed_documents(texts: DataFrame, policy: Policy) -> DataFrame:
-    """The documents that mention an entity: their terms and, for each entity, the terms near it and a hash of those."""
+    """The documents that mention an entity, with their terms and the terms near each entity."""
 
     def describe(text: str, mentions: Sequence[KindedSpan]) -> tuple:
         matches = _terms_between(text, mentions)
@@ -143,8 +148,7 @@ def _exposed_documents(texts: DataFrame, policy: Policy) -> DataFrame:
             place = bisect_left(matches, start, key=re.Match.start)
             around = terms[max(place - policy.reach, 0) : place + policy.reach]
             nearby.setdefault(canonical(kind, text[start:end]), set()).update(around)
-        settings = [(entity, sorted(around)) for entity, around in nearby.items()]
-        return list(set(terms)), [(entity, xxhash.xxh3_64_intdigest(" ".join(around)) >> 1, around) for entity, around in settings]
+        return list(set(terms)), [(entity, sorted(around)) for entity, around in nearby.items()]
 
     def exposed(batch: pa.RecordBatch) -> list:
         rows = zip(*(column.to_pylist() for column in batch.columns))

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import base64
+import binascii
 import hashlib
 import re
 from collections.abc import Iterator
@@ -26,9 +27,17 @@ _ASSIGNED_LENGTH = 12
 # Access keys and hexadecimal numbers lie within such runs too, so one scan serves them and the model.
 _KEY_LIKE = re.compile(f"(?<![{re.escape(KEY_ALPHABET)}])[{re.escape(KEY_ALPHABET)}]{{16,}}")
 
-_KEY_ENCODINGS = (base64.b16encode, lambda key: key.hex().encode(), base64.b32encode, base64.b64encode, base64.urlsafe_b64encode)
+_KEY_ENCODINGS = (base64.b16encode, binascii.hexlify, base64.b32encode, base64.b64encode, base64.urlsafe_b64encode)
 # Identifier styles: how each word is cased, and what joins the words.
-_STYLES = ((str.lower, ""), (str.title, ""), (str.upper, ""), (str.lower, "_"), (str.upper, "_"), (str.lower, "-"), (str, "/"))
+_STYLES = (
+    (str.lower, ""),
+    (str.title, ""),
+    (str.upper, ""),
+    (str.lower, "_"),
+    (str.upper, "_"),
+    (str.lower, "-"),
+    (str, "/"),
+)
 _PLAIN_WORD = re.compile(r"\b(?:[A-Za-z]+|[0-9]{1,4})\b", re.ASCII)
 
 

@@ -35,7 +35,8 @@ def remove_repeated_words(docs: DataFrame, *, window: int = 50, bucket_passages:
     A row without an id takes no part and loses nothing. Rows equal in id and text are one document, and each gets
     its result; different texts under one id are ordered by their hash. No rows give no rows.
     """
-    result = remove_repeats(docs, WORDS, window, _unmatched_windows, bucket_passages, ("n_words", "removed", "kept_text"))
+    names = ("n_words", "removed", "kept_text")
+    result = remove_repeats(docs, WORDS, window, _unmatched_windows, bucket_passages, names)
     return result.withColumn("kept_text", F.col("kept_text").cast("string"))
 
 

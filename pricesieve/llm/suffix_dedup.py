@@ -31,7 +31,8 @@ def remove_repeated_bytes(docs: DataFrame, *, length: int = 100, bucket_passages
     A row without an id takes no part and stays whole. Rows equal in id and text are one document, and each gets
     its result; different texts under one id are ordered by their hash. No rows give no rows.
     """
-    return remove_repeats(docs, BYTES, length, _first_occurrences, bucket_passages, ("n_bytes", "removed", "kept_bytes"))
+    names = ("n_bytes", "removed", "kept_bytes")
+    return remove_repeats(docs, BYTES, length, _first_occurrences, bucket_passages, names)
 
 
 def _first_occurrences(buckets: pa.RecordBatch, length: int) -> Sequence:

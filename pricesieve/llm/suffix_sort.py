@@ -17,7 +17,9 @@ SHALLOW_BYTES = 24
 _KEY_BYTES = 8
 
 
-def suffix_ranks(data: bytes, starts: np.ndarray, buckets: np.ndarray, depth: int, shallow: int = SHALLOW_BYTES) -> np.ndarray:
+def suffix_ranks(
+    data: bytes, starts: np.ndarray, buckets: np.ndarray, depth: int, shallow: int = SHALLOW_BYTES
+) -> np.ndarray:
     """Rank the suffixes of ``data`` at ``starts`` by bucket number, then by their first ``depth`` bytes.
 
     Each must be at least that long. Sorting ``starts`` by rank gives the suffix array.

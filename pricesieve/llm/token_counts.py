@@ -47,7 +47,8 @@ class PieceAutomaton:
         while waiting:
             parent = waiting.popleft()
             for character, node in self._edges[parent].items():
-                self._links[node], self._pops[node] = (_CONTINUE, 1) if node in piece_ends else self._fail(parent, character)
+                failure = (_CONTINUE, 1) if node in piece_ends else self._fail(parent, character)
+                self._links[node], self._pops[node] = failure
                 waiting.append(node)
 
     def count(self, word: str) -> int | None:

@@ -51,7 +51,8 @@ def mine_rules(labelled: DataFrame, mining: Mining = Mining()) -> DataFrame:
     listed, and is unwanted if most of its rows say so. A rule right at a limit is kept. No labels give no rules.
     """
     votes = labelled.select("url", F.col("unwanted").cast("int")).dropna().groupBy("url")
-    urls = checkpoint(votes.agg((F.avg("unwanted") > 0.5).alias("unwanted")).withColumn("held", url_tokens(F.col("url"))))
+    urls = votes.agg((F.avg("unwanted") > 0.5).alias("unwanted"))
+    urls = checkpoint(urls.withColumn("held", url_tokens(F.col("url"))))
     n_unwanted = urls.where("unwanted").count()
     least = max(mining.min_urls, mining.min_support * n_unwanted, 1)
     if n_unwanted < least:
@@ -59,7 +60,8 @@ def mine_rules(labelled: DataFrame, mining: Mining = Mining()) -> DataFrame:
 
     evidence = (F.count_if("unwanted").alias("support"), F.avg(F.col("unwanted").cast("int")).alias("confidence"))
     postings = urls.select("url", "unwanted", F.explode("held").alias("key"))
-    tokens = checkpoint(postings.groupBy("key").agg(*evidence, F.count("*").alias("urls")).where(F.col("support") >= least))
+    tokens = postings.groupBy("key").agg(*evidence, F.count("*").alias("urls"))
+    tokens = checkpoint(tokens.where(F.col("support") >= least))
     combinations = _frequent_combinations(postings.where("unwanted"), tokens, least, mining.tokens_per_url)
 
     keyed = join_lookup(combinations.withColumn("key", F.explode("tokens")), tokens, ["key"])

@@ -27,8 +27,7 @@ class Workspace:
         return self
 
     def __exit__(self, *_: object) -> None:
-        system, location = files.locate(self._spark, self._own_folder)
-        system.delete(location, True)
+        files.remove_own(self._spark, self._own_folder)
 
     def keep(self, name: str, rows: DataFrame) -> DataFrame:
         """Write ``rows`` as a table, give back the shuffle space that took, and continue from the table."""

@@ -56,7 +56,8 @@ def near_groups(rows, size, percent):
     sets = {}
     for doc_id, text in rows:
         words = words_of(ascii_lower(text))
-        sets[doc_id] = {" ".join(words[start : start + size]) for start in range(max(len(words) - size + 1, bool(words)))}
+        starts = range(max(len(words) - size + 1, bool(words)))
+        sets[doc_id] = {" ".join(words[start : start + size]) for start in starts}
     groups = {doc_id: doc_id for doc_id in sets}
     for (left, ours), (right, theirs) in combinations(sets.items(), 2):
         if ours and theirs and 100 * min(len(ours), len(theirs)) >= percent * max(len(ours), len(theirs)):
@@ -114,7 +115,12 @@ def identifiers(text):
         ("card", r"[0-9]([\x20-]?[0-9])+", lambda found: 16 <= len(digits(found)) <= 19 and luhn(digits(found))),
         ("phone", r"\+[0-9][\x20().0-9-]+[0-9]", lambda found: 8 <= len(digits(found)) <= 15),
     ]
-    return [(kind, *m.span()) for kind, pattern, passes in kinds for m in re.finditer(pattern, text or "") if passes(m[0])]
+    return [
+        (kind, *match.span())
+        for kind, pattern, passes in kinds
+        for match in re.finditer(pattern, text or "")
+        if passes(match[0])
+    ]
 
 
 def known_secrets(text):

@@ -11,8 +11,8 @@ def benchmark(spark, items):
 
 @pytest.mark.parametrize("automaton_bytes", [AUTOMATON_BYTES, 2000])
 def test_hits_equal_brute_force_with_one_automaton_or_several(spark, automaton_bytes):
-    items = [(2, prose(1, 30)), (10, prose(1, 14)), (3, "Two, WORDS"), (3, "two words"), (4, None), (5, "?!"), (6, "文字 😀")]
-    items.append((7, "ha " * 12))
+    items = [(2, prose(1, 30)), (10, prose(1, 14)), (3, "Two, WORDS"), (3, "two words"), (4, None), (5, "?!")]
+    items += [(6, "文字 😀"), (7, "ha " * 12)]
     texts = [*ODD_TEXTS, "network words", "two wordsmiths", prose(1, 9), prose(1, 10).upper(), "ha " * 500]
     texts += [f"{prose(2, 60_000)} {prose(1, 30)}", prose(1, 30).replace(" ", " -\n")]
     rows = list(enumerate(texts))
@@ -22,7 +22,8 @@ def test_hits_equal_brute_force_with_one_automaton_or_several(spark, automaton_b
 
 def test_questions_and_answers_are_located_in_the_original_text(spark):
     # A test item made up for the test.
-    items = spark.createDataFrame([("q1", "What is the tallest tree?", "coast redwood")], "item_id string, q string, a string")
+    item = ("q1", "What is the tallest tree?", "coast redwood")
+    items = spark.createDataFrame([item], "item_id string, q string, a string")
     text = "😀 Quiz — WHAT  is the\ttallest... tree? Öh: Coast-Redwood!"
     found = by_id(find_contamination(documents(spark, [(1, text)]), items, fields=("q", "a"), window=3), "spans")
     assert [text[start:end] for start, end in spans_of(found[1])] == ["WHAT  is the\ttallest... tree", "Coast-Redwood"]

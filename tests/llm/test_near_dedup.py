@@ -56,7 +56,8 @@ def test_groups_equal_brute_force(spark, words, percent, tile):
 def test_a_tie_with_the_similarity_links(spark):
     words, others = ([f"{prefix}{n}" for n in range(20)] for prefix in "wv")
     rows = [(1, " ".join(words)), (2, " ".join(words[:17])), (3, " ".join(others)), (4, " ".join(others[:16]))]
-    assert groups(spark, rows, Likeness(1, 0.85)) == {1: (20, 1, True), 2: (17, 1, False), 3: (20, 3, True), 4: (16, 4, True)}
+    expected = {1: (20, 1, True), 2: (17, 1, False), 3: (20, 3, True), 4: (16, 4, True)}
+    assert groups(spark, rows, Likeness(1, 0.85)) == expected
 
 
 def test_leaves_are_linked_though_their_only_hub_is_a_stranger(spark, monkeypatch):

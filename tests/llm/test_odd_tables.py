@@ -29,7 +29,7 @@ OPERATORS = {
     "redacted_text": lambda docs: find_secrets(docs, train_randomness_model(labelled_samples(docs))),
     "n_tokens": lambda docs: count_tokens(docs, WordPieces([], [])),
 }
-EXTRA = ("variant", "anchor", "lone", "fresh", "count", "key", "word", "term", "terms", "group", "hub", "input0", "a.b c")
+EXTRA = [*"variant anchor lone fresh count key word term terms group hub input0".split(), "a.b c"]
 
 
 @pytest.mark.parametrize("result", OPERATORS)
@@ -41,9 +41,11 @@ def test_no_rows_give_no_rows(spark, result):
 @pytest.mark.parametrize("result", OPERATORS)
 def test_every_row_comes_back_once_with_its_extra_columns(spark, result):
     text = prose(1, 1200)
-    docs = documents(spark, [*enumerate(ODD_TEXTS), (None, None), (None, text), (20, text, "en"), (20, text, "en"), (21, "x")])
+    odd_rows = [(None, None), (None, text), (20, text, "en"), (20, text, "en"), (21, "x")]
+    docs = documents(spark, [*enumerate(ODD_TEXTS), *odd_rows])
     # A text that is not UTF-8, made up for the test.
-    docs = docs.withColumn("text", F.when(F.col("doc_id") == 21, F.lit(b"a\xff b").cast("string")).otherwise(F.col("text")))
+    broken = F.lit(b"a\xff b").cast("string")
+    docs = docs.withColumn("text", F.when(F.col("doc_id") == 21, broken).otherwise(F.col("text")))
     found = OPERATORS[result](docs.withColumns({name: F.lit("mine") for name in (*EXTRA, result)}))
     assert found.columns.count(result) == 1
     rows = found.drop("text").withColumn(result, F.col(result).cast("string").cast("binary")).toArrow().to_pylist()

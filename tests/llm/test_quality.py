@@ -19,7 +19,8 @@ def references(spark):
 def test_counts_equal_brute_force(spark):
     unique = [f"w{n}" for n in range(40)]
     at_the_limit = " ".join([*"abcde", *unique, *"abcde"])
-    texts = [*ODD_TEXTS, "a " * 5, "a " * 6, "x\n\n \nx\nx\r\n \n<b>#1 & 5%</b>\nx", at_the_limit, at_the_limit.replace("w0 ", "")]
+    texts = [*ODD_TEXTS, "a " * 5, "a " * 6, "x\n\n \nx\nx\r\n \n<b>#1 & 5%</b>\nx"]
+    texts += [at_the_limit, at_the_limit.replace("w0 ", "")]
     texts += [" ".join(unique[:9]), " ".join(unique[:10]), f"{prose(1, 60_000)}\n{prose(1, 7)}", "ho hum " * 30_000]
     found = by_id(judge_quality(documents(spark, [(n, text, "en") for n, text in enumerate(texts)])), *COUNTS)
     assert found == {n: quality_counts(text) for n, text in enumerate(texts)}
@@ -27,14 +28,16 @@ def test_counts_equal_brute_force(spark):
 
 def test_a_reference_needs_enough_text_and_holds_the_commonest_words(references):
     found = by_id(references, "common_words")
-    assert {lang: set(words) for lang, words in found.items()} == {lang: set(words) for lang, words in COMMON_WORDS.items()}
+    assert found.keys() == COMMON_WORDS.keys()
+    assert all(set(words) == set(COMMON_WORDS[lang]) for lang, words in found.items())
 
 
 def test_junk_goes_and_prose_stays_whatever_its_label(spark, references):
     english, german = prose(50, 300), prose(51, 300, "de")
     # The last four are corrupted on purpose.
     rows = [(1, english, "en"), (2, german, "en"), (3, german, None), (4, english, "xx"), (5, prose(52, 12), "en")]
-    rows += [(6, english.upper(), "en"), (7, english.replace(" ", "### "), "en"), (8, " ".join(map(str, range(300))), "en")]
+    rows += [(6, english.upper(), "en"), (7, english.replace(" ", "### "), "en")]
+    rows.append((8, " ".join(map(str, range(300))), "en"))
     rows.append((9, " ".join(word for word in english.split() if len(word) > 4), "en"))
     found = by_id(judge_quality(documents(spark, rows), references), "kept", "base_failed", "reference_lang")
     assert [doc_id for doc_id in sorted(found) if found[doc_id][0]] == [1, 2, 3, 4, 5]
@@ -44,7 +47,8 @@ def test_junk_goes_and_prose_stays_whatever_its_label(spark, references):
 
 def test_distances_are_jensen_shannon_and_short_texts_are_spared(spark, references):
     given = spark.createDataFrame([("en", 1000, [1.0, 0.0, 0.0, 0.0, 0.0, 0.0], ["z"], [1.0, 0.0])], references.schema)
-    found = by_id(judge_quality(documents(spark, [(1, "a b c d e f g h i j ", "en")]), given), "class_distance", "word_distance", "kept")
+    judged = judge_quality(documents(spark, [(1, "a b c d e f g h i j ", "en")]), given)
+    found = by_id(judged, "class_distance", "word_distance", "kept")
     half_letters = math.sqrt((0.5 * math.log2(0.5 / 0.75) + 0.5 + math.log2(1 / 0.75)) / 2)
     assert found[1] == (pytest.approx(half_letters), pytest.approx(1.0), True)
 

@@ -5,7 +5,7 @@ import pytest
 from pricesieve.llm import queries
 from pricesieve.llm.vocabularies import read_word_pieces, vocabulary_file
 from tests.llm import brute_force
-from tests.llm.brute_force import sha256
+from tests.llm.brute_force import sha256, words_of
 from tests.llm.corpora import by_id, stored, write_corpus
 
 
@@ -35,7 +35,8 @@ def test_url_filter(report, sample_dir):
     for page_id, url in pages:
         host, path, rule, verdict = found[page_id]
         assert f"://{host}{path}".lower() in url.lower()
-        assert rule == max((listed for listed in queries.URL_RULES if f".{listed}" in f".{host}{path}"), key=len, default=None)
+        fitting = [listed for listed in queries.URL_RULES if f".{listed}" in f".{host}{path}"]
+        assert rule == max(fitting, key=len, default=None)
         assert verdict == queries.URL_RULES.get(rule, verdict)
 
 
@@ -56,14 +57,15 @@ def test_suffix_dedup(report, rows):
 
 def test_decontamination(report, rows, sample_dir):
     hits = brute_force.benchmark_hits(rows, stored(sample_dir, "benchmark", "item_id", "text"), 10)
-    expected = {n: (words, hit, len(items), sha256(",".join(items)), hit > 0) for n, (words, hit, items) in hits.items()}
+    expected = {n: (size, hit, len(ids), sha256(",".join(ids)), hit > 0) for n, (size, hit, ids) in hits.items()}
     assert report(queries.decontamination, "n_words n_hit n_items items_sha256 contaminated") == expected
 
 
 def test_quality_rules_count_exactly_and_agree_with_labels_they_never_saw(report, rows, sample_dir):
     found = report(queries.quality_rules, "n_words word_chars n_symbols n_dup_lines n_repeat_words base_failed kept")
     assert {n: row[:-1] for n, row in found.items()} == {n: brute_force.quality_counts(text) for n, text in rows}
-    judged = [(quality, found[n][-1]) for n, quality in stored(sample_dir, "labels", "doc_id", "quality") if not found[n][-2]]
+    labels = stored(sample_dir, "labels", "doc_id", "quality")
+    judged = [(quality, found[n][-1]) for n, quality in labels if not found[n][-2]]
     for label, least in ((1, 0.99), (0, 0.9)):
         agreed = [kept == label for quality, kept in judged if quality == label]
         assert sum(agreed) >= least * len(agreed)
@@ -71,7 +73,7 @@ def test_quality_rules_count_exactly_and_agree_with_labels_they_never_saw(report
 
 def test_substring_dedup(report, rows):
     removed = brute_force.removed_words(rows, 50)
-    expected = {n: (size, size - len(brute_force.words_of(kept)), sha256(kept)) for n, (size, _, kept) in removed.items()}
+    expected = {n: (size, size - len(words_of(kept)), sha256(kept)) for n, (size, _, kept) in removed.items()}
     assert report(queries.substring_dedup, "n_words n_removed kept_sha256") == expected
 
 

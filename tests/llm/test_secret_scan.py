@@ -27,13 +27,15 @@ def share_flagged(model, texts):
 
 @pytest.fixture(scope="module")
 def model(spark):
-    return train_randomness_model(labelled_samples(documents(spark, enumerate([*ODD_TEXTS, *(prose(n, 80) for n in range(500))]))))
+    texts = [*ODD_TEXTS, *(prose(n, 80) for n in range(500))]
+    return train_randomness_model(labelled_samples(documents(spark, enumerate(texts))))
 
 
 def test_known_forms_equal_the_plain_patterns(spark, model):
-    parts = ["Api_Key", "PASSWD", "toKen", "ſecret", " = ", ":", '"', "'", " ", "é", "AKIA", "MADEUP00", "0123abcd", "x.y=", "-"]
+    parts = ["Api_Key", "PASSWD", "toKen", "ſecret", " = ", *":\"' é", "AKIA", "MADEUP00", "0123abcd", "x.y=", "-"]
     draw = random.Random(1)
-    texts = [*ODD_TEXTS, *("".join(draw.choices(parts, k=40)) for _ in range(1500)), f"{prose(1, 80_000)} {'f' * 200_000}"]
+    texts = [*ODD_TEXTS, *("".join(draw.choices(parts, k=40)) for _ in range(1500))]
+    texts.append(f"{prose(1, 80_000)} {'f' * 200_000}")
     found = by_id(find_secrets(documents(spark, enumerate(texts)), model), "spans")
     known = {n: [span for span in spans_of(spans) if span[0] != "random"] for n, spans in found.items()}
     assert known == {n: known_secrets(text) for n, text in enumerate(texts)}
@@ -50,14 +52,17 @@ def test_the_model_adds_a_key_that_has_no_known_form(spark, model):
 def test_a_model_from_the_corpus_tells_held_out_strings_apart(model):
     for alphabet in (KEY_ALPHABET, string.ascii_lowercase + string.digits, "0123456789ABCDEF"):
         assert share_flagged(model, random_keys(2, 500, alphabet)) > 0.98
-    identifiers = [prose(n, 5).replace(".", "").title().replace(" ", joint) for n in range(900, 1100) for joint in ("", "_")]
+    phrases = [prose(n, 5).replace(".", "").title() for n in range(900, 1100)]
+    identifiers = [phrase.replace(" ", joint) for phrase in phrases for joint in ("", "_")]
     assert share_flagged(model, identifiers) < 0.02
 
 
 def test_a_model_from_hand_labelled_samples_tells_held_out_strings_apart(spark):
-    owners = (argparse.HelpFormatter, argparse.ArgumentParser, asyncio, asyncio.BaseEventLoop, unittest.TestCase, pytest)
+    owners = [asyncio, pytest]
+    owners += [argparse.HelpFormatter, argparse.ArgumentParser, asyncio.BaseEventLoop, unittest.TestCase]
     names = sorted({name for owner in owners for name in dir(owner)})
-    rows = [*((name, False) for name in names[::2]), *((key, True) for key in random_keys(3, 500)), (None, True), ("x", None)]
+    rows = [(name, False) for name in names[::2]] + [(key, True) for key in random_keys(3, 500)]
+    rows += [(None, True), ("x", None)]
     trained = train_randomness_model(spark.createDataFrame(rows, SAMPLES))
     assert share_flagged(trained, [name for name in names[1::2] if len(name) >= 16]) < 0.05
     assert share_flagged(trained, random_keys(4, 500)) > 0.95

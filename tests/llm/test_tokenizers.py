@@ -6,7 +6,8 @@ import tiktoken
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
-from pricesieve.llm.byte_bpe import SPLIT_PATTERN, Codec, decode_tokens, encode_texts, serialise_model
+from pricesieve.llm.byte_bpe import SPLIT_PATTERN, Codec, decode_tokens, encode_texts
+from pricesieve.llm.piece_model import serialise_model
 from pricesieve.llm.token_counts import PieceAutomaton, count_tokens
 from pricesieve.llm.vocabularies import WordPieces, read_ranks, read_word_pieces, vocabulary_file
 from tests.llm.brute_force import longest_match_pieces, piece_counts
@@ -46,7 +47,8 @@ def test_a_vocabulary_must_cover_every_byte():
 @settings(max_examples=1500, deadline=None)
 @given(pieces, pieces, st.text("abc", min_size=1, max_size=14))
 def test_the_automaton_counts_as_longest_match_does(starting, continuing, word):
-    assert PieceAutomaton(WordPieces(starting, continuing)).count(word) == longest_match_pieces(word, starting, continuing)
+    automaton = PieceAutomaton(WordPieces(starting, continuing))
+    assert automaton.count(word) == longest_match_pieces(word, starting, continuing)
 
 
 def test_a_word_that_keeps_nearly_matching_is_read_once():
