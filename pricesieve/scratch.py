@@ -4,12 +4,9 @@ from __future__ import annotations
 
 import tempfile
 import uuid
-from weakref import WeakSet
 
 from pyspark.sql import DataFrame, SparkSession
 
-_CHECKPOINTS: WeakSet[DataFrame] = WeakSet()
-
 
 def shared_folder(spark: SparkSession) -> str:
     """The folder named by ``spark.checkpoint.dir``. Only a local session may leave it unset."""
@@ -34,10 +31,10 @@ def checkpoint(frame: DataFrame) -> DataFrame:
     shared_folder(frame.sparkSession)
     # The copy's columns get identities of their own, or Spark may refuse to join it to its own source.
     copy = frame.checkpoint().toDF(*frame.columns)
-    _CHECKPOINTS.add(copy)
+    copy.is_checkpoint = True
     return copy
 
 
 def computed_once(frame: DataFrame) -> DataFrame:
     """A checkpoint of ``frame``, unless it is one already."""
-    return frame if frame in _CHECKPOINTS else checkpoint(frame)
+    return frame if "is_checkpoint" in vars(frame) else checkpoint(frame)
