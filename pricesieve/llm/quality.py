@@ -18,8 +18,8 @@ from pricesieve.scratch import checkpoint
 
 _BLANKS = r"\x20\x09-\x0D"
 _SYMBOLS = "#*$%&|<>"
-# Small and caseless letters, white space, prose punctuation, capitals and digits. A last class takes the rest.
-_CHARACTER_CLASSES = (r"\p{Ll}\p{Lo}\p{Lm}\p{M}", _BLANKS + r"\p{Z}", r""".,;:?'"()\-""", r"\p{Lu}\p{Lt}", r"\p{N}")
+# After the space come small and caseless letters, the marks of prose, capitals, digits, and a class for all others.
+_CHARACTER_CLASSES = (r"a-z\p{Ll}\p{Lo}\p{Lm}\p{M}", r"""\s\p{Z}.,;:?'"()\-""", r"\p{Lu}\p{Lt}", r"\p{N}")
 _REPEAT_WINDOW = 5
 # A language with this share of the corpus's words is tried on every document, so there are at most a hundred.
 _MAJOR_SHARE = 0.01
@@ -50,9 +50,11 @@ def language_references(docs: DataFrame, *, common_words: int = 8, min_words: in
     """
     texts = docs.where(F.col("lang").isNotNull() & (F.col("text") != "")).select("lang", text_of().alias("text"))
     words = texts.select("lang", F.explode(_words(F.col("text"))).alias("word")).groupBy("lang", "word").count()
-    by_count = Window.partitionBy("lang").orderBy(F.desc("count"), "word")
-    ranked = words.where(F.col("word").rlike(r"^\p{L}+$")).withColumn("rank", F.row_number().over(by_count))
-    top = ranked.where(F.col("rank") <= common_words).groupBy("lang")
+    # Other words are ranked last and not filtered out first, so that the totals can share this one pass.
+    of_letters = F.col("word").rlike(r"^\p{L}+\z")
+    by_count = Window.partitionBy("lang").orderBy(F.desc("of_letters"), F.desc("count"), "word")
+    ranked = words.withColumn("of_letters", of_letters).withColumn("rank", F.row_number().over(by_count))
+    top = ranked.where((F.col("rank") <= common_words) & F.col("of_letters")).groupBy("lang")
     top = top.agg(F.sort_array(F.collect_list(F.struct("rank", "word", "count"))).alias("top"))
     totals = words.groupBy("lang").agg(F.sum("count").alias("n_words")).where(F.col("n_words") >= min_words)
     return totals.join(top, "lang").join(_median_classes(texts), "lang").select(
@@ -186,15 +188,17 @@ def _with_twin(entries: Column, key: Callable[[Column], Column]) -> Column:
 def _class_counts(text: Column) -> Column:
     """Characters per class. Each class is struck out in turn, so that later ones scan what little is left."""
 
-    def count_from(rest: Column, classes: tuple[str, ...]) -> Column:
-        if not classes:
-            return F.array(F.length(rest))
-        return _let(
-            F.regexp_replace(rest, f"[{classes[0]}]+", ""),
-            lambda left: F.array_prepend(count_from(left, classes[1:]), F.length(rest) - F.length(left)),
-        )
+    def count_from(before: Column, after: Column, classes: tuple[str, ...]) -> Column:
+        def counts(left: Column) -> Column:
+            if classes:
+                later = count_from(left, F.regexp_replace(left, f"[{classes[0]}]+", ""), classes[1:])
+            else:
+                later = F.array(F.length(left))
+            return F.array_prepend(later, F.length(before) - F.length(left))
 
-    return count_from(text, _CHARACTER_CLASSES)
+        return _let(after, counts)
+
+    return count_from(text, F.replace(text, F.lit(" ")), _CHARACTER_CLASSES)
 
 
 def _common_word_counts(words: Column, common: Column) -> Column:
