@@ -5,17 +5,22 @@ suffixes part within a few bytes, which multikey quicksort finds cheaply. The gr
 prefixes, and a blind trie skips straight to the bytes at which they differ.
 
 Order is kept as ranks: a suffix's rank is the number of suffixes known to come before it. Suffixes not yet
-told apart share a rank, and every step refines all such groups at once.
+told apart share a rank.
 """
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+from itertools import pairwise
+
 import numpy as np
-from numpy.lib.stride_tricks import sliding_window_view
 
-SHALLOW_BYTES = 24
+SHALLOW_BYTES = 32
 _KEY_BYTES = 8
 
+# A blind trie stores no text. A leaf lists equal members; a branch is a depth and a child per byte at that depth.
+Node = list[int] | tuple[int, dict[int, "Node"]]
+
 
 def suffix_ranks(
     data: bytes, starts: np.ndarray, buckets: np.ndarray, depth: int, shallow: int = SHALLOW_BYTES
@@ -27,10 +32,8 @@ def suffix_ranks(
     sizes = np.bincount(buckets)
     ranks = (np.cumsum(sizes) - sizes)[buckets]
     _multikey_quicksort(data, starts, ranks, min(shallow, depth))
-    tied = _still_tied(ranks, np.arange(len(ranks)))
-    if depth > shallow and len(tied):
-        tails = sliding_window_view(np.frombuffer(data, np.uint8), depth - shallow)
-        _blind_tries(tails, starts + shallow, ranks, tied)
+    if depth > shallow:
+        _sort_deep(data, starts + shallow, ranks, depth - shallow)
     return ranks
 
 
@@ -47,7 +50,7 @@ def _one_of_each_group(groups: np.ndarray, values: np.ndarray) -> np.ndarray:
 
 
 def _multikey_quicksort(data: bytes, starts: np.ndarray, ranks: np.ndarray, depth: int) -> None:
-    """Split each group three ways around a pivot's next eight bytes; only the equal part moves deeper."""
+    """Split all groups three ways around a pivot's next eight bytes; only the equal part moves deeper."""
     words = np.ndarray(len(data), ">u8", data + bytes(_KEY_BYTES), strides=(1,))
     compared = np.zeros(len(starts), np.int64)
     # Shuffled members make for random pivots. The ranks do not depend on them.
@@ -64,20 +67,58 @@ def _multikey_quicksort(data: bytes, starts: np.ndarray, ranks: np.ndarray, dept
         members = _still_tied(ranks, members)
 
 
-def _blind_tries(tails: np.ndarray, starts: np.ndarray, ranks: np.ndarray, members: np.ndarray) -> None:
-    """Grow a blind trie over each tied group, a level at a time, and rank its leaves from left to right.
-
-    A node holds only its skip, the first place at which its members differ from any one of them, and has a
-    child for each byte found there. Members that never differ are one leaf.
+def _sort_deep(data: bytes, starts: np.ndarray, ranks: np.ndarray, width: int) -> None:
+    """Order each group that is still tied by the ``width`` bytes from ``starts``, in a blind trie of its own."""
+    members = _still_tied(ranks, np.arange(len(ranks)))
+    members = members[np.argsort(ranks[members])]
+    tails = [data[start : start + width] for start in starts[members].tolist()]
+    before = [0] * len(members)
+    for first, end in pairwise(np.flatnonzero(np.diff(ranks[members], prepend=-1, append=-1)).tolist()):
+        root = [first]
+        for member in range(first + 1, end):
+            root = _blind_insert(root, member, tails)
+        passed = 0
+        for leaf in _leaves(root):
+            for member in leaf:
+                before[member] = passed
+            passed += len(leaf)
+    ranks[members] += np.array(before, np.int64)
+
+
+def _blind_insert(root: Node, member: int, tails: list[bytes]) -> Node:
+    """Add a member to a trie, and return its root.
+
+    The way down looks only at the bytes that the branches name. Whichever leaf it ends in shares the longest
+    prefix with the new tail, so a single full comparison shows where the new branch belongs.
     """
-    width = tails.shape[1]
-    while len(members):
-        nodes, places = ranks[members], starts[members]
-        differs = tails[places] != tails[_one_of_each_group(nodes, places)]
-        skips = np.full(len(ranks), width)
-        np.minimum.at(skips, nodes, np.where(differs.any(axis=1), differs.argmax(axis=1), width))
-        members, nodes, places = (values[skips[nodes] < width] for values in (members, nodes, places))
-        edges = nodes * 256 + tails[places, skips[nodes]]
-        ordered = np.sort(edges)
-        ranks[members] = nodes + ordered.searchsorted(edges) - ordered.searchsorted(nodes * 256)
-        members = _still_tied(ranks, members)
+    tail, node, path = tails[member], root, []
+    while type(node) is tuple:
+        path.append(node)
+        depth, children = node
+        node = children.get(tail[depth]) or next(iter(children.values()))
+    nearest = tails[node[0]]
+    if nearest == tail:
+        node.append(member)
+        return root
+    common = len(tail) - ((int.from_bytes(tail) ^ int.from_bytes(nearest)).bit_length() + 7) // 8
+
+    top = siblings = {0: root}
+    edge = 0
+    for depth, children in path:
+        if depth == common:
+            children[tail[depth]] = [member]
+            return root
+        if depth < common:
+            siblings, edge = children, tail[depth]
+    siblings[edge] = (common, {nearest[common]: siblings[edge], tail[common]: [member]})
+    return top[0]
+
+
+def _leaves(root: Node) -> Iterator[list[int]]:
+    """The leaves of a trie from left to right."""
+    waiting = [root]
+    while waiting:
+        if type(node := waiting.pop()) is tuple:
+            waiting += map(node[1].get, sorted(node[1], reverse=True))
+        else:
+            yield node
