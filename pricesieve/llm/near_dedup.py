@@ -79,20 +79,18 @@ def drop_near_duplicates(docs: DataFrame, likeness: Likeness = Likeness()) -> Da
 
 
 def _components(docs: DataFrame, likeness: Likeness) -> DataFrame:
-    """``n_shingles`` and ``component_id`` per document.
-
-    Every join here has unique keys on its right, so adaptive execution can split a hot key on its left.
-    """
+    """``n_shingles`` and ``component_id`` per document."""
     texts = keyed_texts(docs, bytes_of())
     with Workspace(docs.sparkSession) as work:
         sketches = work.keep("sketches", _sketches(texts, likeness))
         linkable = sketches.where(F.col("doc_id").isNotNull() & (F.col("n_shingles") > 0))
-        originals = linkable.groupBy("digest").agg(F.min("doc_id").alias("low"), F.first("buckets").alias("buckets"))
-        stars = work.keep("stars", _stars(originals))
+        firsts = F.min("doc_id").alias("doc_id"), F.first("buckets").alias("buckets")
+        bucketed = linkable.groupBy("digest").agg(*firsts).select("doc_id", F.explode("buckets").alias("bucket"))
+        stars = work.keep("stars", _stars(bucketed, "bucket").distinct())
         sets = work.keep("sets", _full_sets(texts, stars, likeness))
 
-        equal = linkable.join(originals.drop("buckets"), "digest").select(F.col("doc_id").alias("high"), "low")
-        groups = connected_components(equal.where("high > low").unionByName(_confirmed(stars, sets, likeness)))
+        links = _stars(linkable, "digest").union(_confirmed(stars, sets, likeness))
+        groups = connected_components(links.toDF("low", "high"))
         strays = work.keep("strays", _divided_stars(stars, groups))
         if not strays.isEmpty():
             leaves = work.keep("leaves", _within_reach(strays, sets, likeness))
@@ -113,11 +111,15 @@ def _sketches(texts: DataFrame, likeness: Likeness) -> DataFrame:
     return derive_rows(texts, "doc_id long, variant int, n_shingles long, digest binary, buckets array<long>", sketch)
 
 
-def _stars(originals: DataFrame) -> DataFrame:
-    """The distinct edges from a ``hub`` to each ``doc_id`` that shares a bucket in which it is the lowest."""
-    members = originals.select(F.col("low").alias("doc_id"), F.explode("buckets").alias("bucket"))
-    hubs = members.groupBy("bucket").agg(F.min("doc_id").alias("hub"), F.count("*").alias("size")).where("size > 1")
-    return members.join(hubs, "bucket").where("doc_id > hub").select("hub", "doc_id").distinct()
+def _with_summary(rows: DataFrame, summary: DataFrame, key: str) -> DataFrame:
+    """Join rows to an aggregate by ``key``. Adaptive execution splits a hot key only if the aggregate is stored."""
+    return rows.join(checkpoint(summary), key)
+
+
+def _stars(members: DataFrame, key: str) -> DataFrame:
+    """An edge from the ``hub``, the lowest document with a value of ``key``, to each other ``doc_id`` with it."""
+    hubs = members.groupBy(key).agg(F.min("doc_id").alias("hub"), F.count("*").alias("size")).where("size > 1")
+    return _with_summary(members, hubs, key).where("doc_id > hub").select("hub", "doc_id")
 
 
 def _full_sets(texts: DataFrame, stars: DataFrame, likeness: Likeness) -> DataFrame:
@@ -136,7 +138,7 @@ def _confirmed(stars: DataFrame, sets: DataFrame, likeness: Likeness) -> DataFra
     pairs = stars.join(sets, "doc_id").join(sets.toDF("hub", "hub_shingles"), "hub")
     common = F.size(F.array_intersect("shingles", "hub_shingles")).cast("long")
     alike = pairs.where(likeness.reached(common, F.size("shingles") - common + F.size("hub_shingles")))
-    return alike.select(F.col("doc_id").alias("high"), F.col("hub").alias("low"))
+    return alike.select("hub", "doc_id")
 
 
 def _with_group(members: DataFrame, groups: DataFrame) -> DataFrame:
@@ -147,7 +149,7 @@ def _with_group(members: DataFrame, groups: DataFrame) -> DataFrame:
 def _in_several_groups(rows: DataFrame, key: str) -> DataFrame:
     """The rows whose ``key`` occurs in more than one group."""
     spread = rows.groupBy(key).agg((F.min("group") < F.max("group")).alias("divided"))
-    return rows.join(spread.where("divided").select(key), key)
+    return _with_summary(rows, spread.where("divided").select(key), key)
 
 
 def _divided_stars(stars: DataFrame, groups: DataFrame) -> DataFrame:
@@ -181,7 +183,8 @@ def _links_between_leaves(leaves: DataFrame, sets: DataFrame, likeness: Likeness
     column = F.pmod(F.xxhash64("doc_id"), columns)
     as_leaf = F.sequence(column, rows * columns - 1, columns)
     tiles = F.coalesce(F.array_union(as_leaf, F.sequence(row * columns, (row + 1) * columns - 1)), as_leaf)
-    placed = leaves.join(layouts.where(rows > 0), "hub").join(sets, "doc_id").withColumn("tile", F.explode(tiles))
+    laid_out = _with_summary(leaves, layouts.where(rows > 0), "hub")
+    placed = laid_out.join(sets, "doc_id").withColumn("tile", F.explode(tiles))
     is_hub = row.eqNullSafe(F.floor(F.col("tile") / columns)).alias("is_hub")
     tiled = placed.select("hub", "tile", "group", is_hub, "shingles").groupBy("hub", "tile")
     return tiled.applyInArrow(lambda tile: _join_groups(tile, likeness), "high long, low long")
