@@ -29,12 +29,29 @@ def encode_texts(docs: DataFrame, ranks: Mapping[bytes, int], *, pattern: str =
     A null or empty text has no ids. A text or pre-token of any length is encoded whole. Of equal merges the
     leftmost comes first. Each row is encoded alone, whatever its id. No rows give no rows.
     """
-    return add_columns(docs, "token_ids array<int>", Codec(serialise_model(ranks), pattern).encode, text_of())
+    codec = Codec(serialise_model(ranks), pattern)
+    return add_columns(docs, "token_ids array<int>", lambda texts: _as_rows(token_ids=codec.encode(texts)), text_of())
 
 
 def decode_tokens(docs: DataFrame, ranks: Mapping[bytes, int]) -> DataFrame:
     """Add ``decoded``, the bytes of ``token_ids``. It is null if they are, or if any is null or unknown."""
-    return add_columns(docs, "decoded binary", Codec(serialise_model(ranks)).decode, F.col("token_ids"))
+    codec = Codec(serialise_model(ranks))
+    return add_columns(docs, "decoded binary", lambda ids: _as_rows(decoded=codec.decode(ids)), F.col("token_ids"))
+
+
+def encode_and_decode(docs: DataFrame, ranks: Mapping[bytes, int], *, pattern: str = SPLIT_PATTERN) -> DataFrame:
+    """``encode_texts`` and then ``decode_tokens``, in one Python worker per task instead of two."""
+    codec = Codec(serialise_model(ranks), pattern)
+
+    def both(texts: pa.Array) -> pa.StructArray:
+        token_ids = codec.encode(texts)
+        return _as_rows(token_ids=token_ids, decoded=codec.decode(token_ids))
+
+    return add_columns(docs, "token_ids array<int>, decoded binary", both, text_of())
+
+
+def _as_rows(**columns: pa.Array) -> pa.StructArray:
+    return pa.record_batch(columns).to_struct_array()
 
 
 class Codec:
@@ -57,7 +74,7 @@ class Codec:
         pieces = map(self._processor.id_to_piece, range(len(self._processor)))
         return pa.array(map(as_bytes, pieces), pa.binary())
 
-    def encode(self, texts: pa.Array) -> list[tuple[np.ndarray]]:
+    def encode(self, texts: pa.Array) -> pa.ListArray:
         """The ids of each text. A pre-token met a short while ago is not encoded again."""
         known = self._packed_ids
         if len(known) > _REMEMBERED_PRE_TOKENS:
@@ -66,12 +83,13 @@ class Codec:
         new = list(set().union(*split).difference(known))
         for pre_token, ids in zip(new, self._processor.encode([as_letters(p.encode()) for p in new], num_threads=1)):
             known[pre_token] = struct.pack(f"{len(ids)}i", *ids)
-        return [(np.frombuffer(b"".join(map(known.__getitem__, pre_tokens)), np.int32),) for pre_tokens in split]
+        packed = (b"".join(map(known.__getitem__, pre_tokens)) for pre_tokens in split)
+        return pa.array([np.frombuffer(ids, np.int32) for ids in packed], pa.list_(pa.int32()))
 
-    def decode(self, token_ids: pa.ListArray) -> pa.StructArray:
+    def decode(self, token_ids: pa.ListArray) -> pa.Array:
         """The bytes of each list of ids."""
         ids, unknown = token_ids.flatten().fill_null(-1).to_numpy(), len(self._token_bytes) - 1
         tokens = self._token_bytes.take(np.where((ids >= 0) & (ids < unknown), ids, unknown))
         offsets = np.append(0, np.cumsum(token_ids.value_lengths().fill_null(0)))
         by_row = pa.ListArray.from_arrays(offsets, tokens, mask=token_ids.is_null())
-        return pa.StructArray.from_arrays([pc.binary_join(by_row, pa.scalar(b""))], ["decoded"])
+        return pc.binary_join(by_row, pa.scalar(b""))

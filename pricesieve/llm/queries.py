@@ -11,7 +11,8 @@ from collections.abc import Mapping, Sequence
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from pricesieve.llm.byte_bpe import decode_tokens, encode_texts
+from pricesieve import files
+from pricesieve.llm.byte_bpe import encode_and_decode
 from pricesieve.llm.decontamination import find_contamination
 from pricesieve.llm.markov import train_randomness_model
 from pricesieve.llm.near_dedup import Likeness, group_near_duplicates
@@ -34,12 +35,21 @@ URL_RULES = {
 BYTE_VOCABULARY = "byte_bpe_50k.tiktoken"
 PIECE_VOCABULARY = "piece_bpe_32k.model"
 
+_SMALLEST_SPLIT_BYTES = 4 * 1024 * 1024
+
 
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """One of the corpus tables: documents, pages, labels or benchmark."""
     return spark.read.parquet(f"{data_dir}/{name}.parquet")
 
 
+def read_documents(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The documents. A table too small to give every core a split of its own is dealt out among them."""
+    docs, cores = read_table(spark, data_dir, "documents"), spark.sparkContext.defaultParallelism
+    is_small = files.total_bytes(spark, f"{data_dir}/documents.parquet") < cores * _SMALLEST_SPLIT_BYTES
+    return docs.repartition(cores) if is_small else docs
+
+
 def url_filter(spark: SparkSession, data_dir: str, *, rules: Mapping[str, str] = URL_RULES) -> DataFrame:
     """Allow or block every page. Rules are mined from the pages whose id is labelled toxic or of low quality."""
     pages = read_table(spark, data_dir, "pages").select("page_id", "url")
@@ -78,7 +88,7 @@ def decontamination(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def quality_rules(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's counts, its distances from its language and whether it is kept."""
-    return judge_quality(read_table(spark, data_dir, "documents").select("doc_id", "text", "lang")).drop("text", "lang")
+    return judge_quality(read_documents(spark, data_dir).select("doc_id", "text", "lang")).drop("text", "lang")
 
 
 def substring_dedup(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -96,7 +106,7 @@ def near_dedup(spark: SparkSession, data_dir: str) -> DataFrame:
 def byte_bpe(spark: SparkSession, data_dir: str, *, tokenizer_dir: str | None = None) -> DataFrame:
     """Each document's token ids, and the bytes they decode to, as digests."""
     ranks = read_ranks(vocabulary_file(BYTE_VOCABULARY, tokenizer_dir))
-    return decode_tokens(encode_texts(_texts(spark, data_dir), ranks), ranks).select(
+    return encode_and_decode(_texts(spark, data_dir), ranks).select(
         "doc_id",
         _size(F.col("token_ids")).alias("n_tokens"),
         F.sha2(F.concat_ws(" ", F.col("token_ids").cast("array<string>")), 256).alias("ids_sha256"),
@@ -117,7 +127,7 @@ def token_counts(spark: SparkSession, data_dir: str, *, tokenizer_dir: str | Non
 
 
 def _texts(spark: SparkSession, data_dir: str) -> DataFrame:
-    return read_table(spark, data_dir, "documents").select("doc_id", "text")
+    return read_documents(spark, data_dir).select("doc_id", "text")
 
 
 def _size(values: Column) -> Column:

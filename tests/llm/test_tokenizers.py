@@ -29,7 +29,7 @@ def test_every_token_of_a_vocabulary_encodes_as_in_tiktoken(name):
     ranks = read_ranks(vocabulary_file(name))
     texts = [token.decode(errors="ignore") for token in ranks]
     encoding = tiktoken.Encoding(name, pat_str=SPLIT_PATTERN, mergeable_ranks=ranks, special_tokens={})
-    found = [ids.tolist() for (ids,) in Codec(serialise_model(ranks)).encode(pa.array(texts))]
+    found = Codec(serialise_model(ranks)).encode(pa.array(texts)).to_pylist()
     assert [text for text, ids in zip(texts, found) if ids != encoding.encode_ordinary(text)] == []
 
 
