@@ -7,20 +7,23 @@ operator's docstring says what becomes of rows without an id and of repeated row
 
 from __future__ import annotations
 
+import argparse
 from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from pricesieve.llm.byte_bpe import decode_tokens, encode_texts
+from pricesieve import files
+from pricesieve.llm.byte_bpe import encode_and_decode
 from pricesieve.llm.decontamination import find_contamination
 from pricesieve.llm.near_dedup import Likeness, drop_near_duplicates
 from pricesieve.llm.quality import judge_quality
-from pricesieve.llm.queries import BYTE_VOCABULARY, read_table
+from pricesieve.llm.queries import BYTE_VOCABULARY, read_documents, read_table
 from pricesieve.llm.rows import bytes_of, spare_name
 from pricesieve.llm.sanitisation import sanitise
 from pricesieve.llm.vocabularies import read_ranks, vocabulary_file
 from pricesieve.scratch import output_folder
+from pricesieve.session import build_session, size_shuffles
 
 _DOCUMENT_COLUMNS = ("doc_id", "text", "lang", "source", "n_chars")
 
@@ -50,7 +53,7 @@ def hide_personal_data(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Dat
 def tokenise(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Give each ``doc_id`` its ``token_ids`` and ``n_tokens``; ``round_trip`` says that they decode to its text."""
     ranks = read_ranks(vocabulary_file(BYTE_VOCABULARY))
-    return decode_tokens(encode_texts(docs.select("doc_id", "text"), ranks), ranks).select(
+    return encode_and_decode(docs.select("doc_id", "text"), ranks).select(
         "doc_id",
         "token_ids",
         F.size("token_ids").cast("long").alias("n_tokens"),
@@ -74,7 +77,7 @@ def run(spark: SparkSession, sf_dir: str, *, output: str | None = None) -> DataF
     new folder in ``spark.checkpoint.dir``. The next stage reads that table, so a lost executor costs only its tasks.
     """
     folder = output_folder(spark, output)
-    docs = read_table(spark, sf_dir, "documents")
+    docs = read_documents(spark, sf_dir)
     for name, stage in STAGES:
         stage(spark, docs, sf_dir).write.parquet(f"{folder}/{name}")
         docs = spark.read.parquet(f"{folder}/{name}")
@@ -85,3 +88,18 @@ def _same_columns(docs: DataFrame, step: Callable[[DataFrame], DataFrame]) -> Da
     """Apply ``step`` and return the columns of ``docs``. Extra ones are renamed meanwhile, so none is replaced."""
     names = [name if name in _DOCUMENT_COLUMNS else spare_name() for name in docs.columns]
     return step(docs.toDF(*names)).select(*names).toDF(*docs.columns)
+
+
+def main() -> None:
+    """Run the pipeline from the command line."""
+    parser = argparse.ArgumentParser(description=__doc__)
+    parser.add_argument("data_dir", help="the folder of documents.parquet and benchmark.parquet")
+    parser.add_argument("output", help="a new folder for the stages' tables")
+    options = parser.parse_args()
+    spark = build_session()
+    size_shuffles(spark, files.total_bytes(spark, f"{options.data_dir}/documents.parquet"))
+    run(spark, options.data_dir, output=options.output)
+
+
+if __name__ == "__main__":
+    main()
