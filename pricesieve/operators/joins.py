@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import re
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
@@ -43,7 +44,12 @@ def join_lookup(
         hot = F.broadcast(hot)
     width = F.coalesce("_salts", F.lit(1))
     # The input partition tells exact copies apart and, unlike a random number, is the same on a retry.
-    salt = F.pmod(F.xxhash64(*facts.columns, F.spark_partition_id()), width)
+    salt = F.pmod(F.xxhash64(*_hashable_columns(facts), F.spark_partition_id()), width)
     salted = facts.join(hot, keys, "left").withColumn("_salt", salt)
     copied = lookup.join(hot, keys, "left").withColumn("_salt", F.explode(F.sequence(F.lit(0), width - 1)))
     return salted.drop("_salts").join(copied.drop("_salts"), [*keys, "_salt"], how).drop("_salt")
+
+
+def _hashable_columns(frame: DataFrame) -> list[str]:
+    """The quoted names of the columns that hold neither a map nor a variant."""
+    return [f"`{name.replace('`', '``')}`" for name, kind in frame.dtypes if not re.search(r"\bmap<|\bvariant\b", kind)]

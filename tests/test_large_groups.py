@@ -86,3 +86,8 @@ def test_a_lookup_is_computed_once(spark, rows):
     counted = F.udf(lambda _: calls.add(1) or "hot", "string")
     assert join_lookup(rows, spark.range(1).select(counted("id").alias("key")), ["key"]).count() == 1500
     assert calls.value == 1
+
+
+def test_salting_takes_columns_of_any_name_and_type(spark, rows):
+    facts = rows.withColumns({"a.b": F.lit(1), "tags": F.create_map("key", "id")})
+    assert join_lookup(facts, frame(spark, [("hot",)], "key string"), ["key"], broadcast_bytes=0).count() == 1500
