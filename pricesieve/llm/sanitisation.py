@@ -111,7 +111,8 @@ def _disclosures(texts: DataFrame, exposed: DataFrame, policy: Policy) -> DataFr
     pairs = pairs.withColumn("term", F.explode("nearby")).groupBy("entity", "term")
     pairs = pairs.agg(F.count("*").alias("n_both"), F.count_distinct("setting").alias("settings"))
     pairs = pairs.where(F.col("settings") >= policy.min_settings)
-    counts = pairs.join(entities, "entity").join(_term_counts(texts), "term")
+    entities = entities.where(F.col("n_entity") >= policy.min_settings)
+    counts = join_lookup(pairs.join(_term_counts(texts), "term"), entities, ["entity"])
 
     information = F.log(float(texts.count()) / F.col("n_entity"))
     revealed = information + F.log(F.col("n_both") / F.col("n_term"))
