@@ -42,7 +42,12 @@ def period(text: str) -> Period:
     return Period(instant(start) if start else None, instant(end) if end else None)
 
 
-_PARSERS = {datetime: instant, date: date.fromisoformat, Period: period}
+def yes_or_no(text: str) -> bool:
+    """``yes`` or ``no``."""
+    return bool(("no", "yes").index(text))
+
+
+_PARSERS = {bool: yes_or_no, datetime: instant, date: date.fromisoformat, Period: period}
 
 
 def _add_option(command: argparse.ArgumentParser, name: str, kind: type, default: object) -> None:

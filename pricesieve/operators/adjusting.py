@@ -74,6 +74,11 @@ def adjusted(closes: DataFrame, rise: float, fall: float) -> DataFrame:
     return with_status(closes, rise, fall).withColumn("adj_closed", adj_closed).drop("move")
 
 
+def adjusted_closes(closes: DataFrame, rise: float, fall: float) -> DataFrame:
+    """The same rows and columns, with each close replaced by its adjusted value."""
+    return adjusted(closes, rise, fall).withColumn("closed", F.col("adj_closed")).select(*closes.columns)
+
+
 def stats_without_jumps(closes: DataFrame, rise: float, fall: float) -> DataFrame:
     """Each instrument's statistics of its adjusted rates, beside its growth before adjusting."""
     rates = with_status(with_ratio(closes), rise, fall).withColumnRenamed("incr_rate", "raw_rate")

@@ -12,6 +12,7 @@ from datetime import date, datetime
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from pricesieve.operators.adjusting import adjusted_closes
 from pricesieve.operators.closes import daily_closes
 from pricesieve.operators.evaluation import (
     backtest,
@@ -37,7 +38,7 @@ from pricesieve.operators.screens import rank_all
 from pricesieve.operators.splits import dates_to_predict, model_columns, split_history, with_calendar_dates
 from pricesieve.operators.trends import least_absolute_lines, least_squares_lines
 from pricesieve.periods import Period
-from pricesieve.plans.defaults import ANALYSIS_DAY, FOUR_YEARS, TEST_SHARE
+from pricesieve.plans.defaults import ANALYSIS_DAY, FOUR_YEARS, JUMP_DOWN, JUMP_UP, TEST_SHARE
 from pricesieve.plans.loaders import load_market, load_split, trained_models
 from pricesieve.scratch import output_folder
 from pricesieve.sinks.parquet import replace_table
@@ -317,10 +318,18 @@ def forecast_screen(
     traded_since: date = date(2021, 10, 25),
     min_closes: int = 60,
     period: Period = FOUR_YEARS,
+    adjust_splits: bool = False,
 ) -> DataFrame:
-    """Rank the stocks that still trade, per currency, by the growth their model expects until ``target``."""
+    """Rank the stocks that still trade, per currency, by the growth their model expects until ``target``.
+
+    A model takes a split for a steep trend, which can put the stock at either end. With ``adjust_splits``, the closes
+    are those of ``adjusted_history``.
+    """
     catalog, candles = load_market(spark, data_dir, "stock")
-    outlook = expected_growth(model_columns(daily_closes(catalog, candles, period)), target, traded_since, min_closes)
+    closes = daily_closes(catalog, candles, period)
+    if adjust_splits:
+        closes = adjusted_closes(closes, JUMP_UP, JUMP_DOWN)
+    outlook = expected_growth(model_columns(closes), target, traded_since, min_closes)
     ranked = rank_all(outlook.join(catalog.select("figi", "currency"), "figi"), ["currency"], "expected_incr")
     return ranked.select("figi", "currency", "last_ds", "last_closed", "yhat", "expected_incr", "rank")
 

@@ -12,7 +12,7 @@ from datetime import datetime
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from pricesieve.operators.adjusting import adjusted
+from pricesieve.operators.adjusting import adjusted_closes
 from pricesieve.operators.closes import daily_closes
 from pricesieve.operators.growth import (
     MARKET,
@@ -106,7 +106,7 @@ def max_drawdown(
     never fell has a ``drawdown`` of 0 and no dates.
     """
     closes = without_short_series(daily_closes(*load_market(spark, data_dir, kind), period))
-    return deepest_falls(adjusted(closes, JUMP_UP, JUMP_DOWN).withColumn("closed", F.col("adj_closed")))
+    return deepest_falls(adjusted_closes(closes, JUMP_UP, JUMP_DOWN))
 
 
 def market_index(spark: SparkSession, data_dir: str, *, period: Period = ALL_TIME) -> DataFrame:
