@@ -6,12 +6,14 @@ A window's anchor is its stretch of ``anchor`` units with the lowest hash (Schle
 
 from __future__ import annotations
 
+import re
 from collections.abc import Callable, Sequence
 from typing import NamedTuple
 
 import numpy as np
 
 from pricesieve.llm.arrays import chain, places_within, scramble, slide, word_hashes
+from pricesieve.llm.spans import Span, gaps
 
 # Windows are anchored a cache-sized block at a time. The low bits of a ranked hash hold its place in the block.
 _BLOCK = 1 << 15
@@ -20,16 +22,26 @@ MAX_WINDOW = 1 << 19
 
 
 class Units(NamedTuple):
-    """What a text is a sequence of: how to split it, put it together again, and number its units."""
+    """What a text is a sequence of: how to split it, spell some units, number them, and cut spans of them out."""
 
     split: Callable[[bytes], Sequence]
     join: Callable[[Sequence], bytes]
     codes: Callable[[Sequence], np.ndarray]
-    separator: bytes
+    without: Callable[[bytes, Sequence[Span]], bytes]
 
 
-BYTES = Units(bytes, bytes, lambda text: np.frombuffer(text, np.uint8), b"")
-WORDS = Units(bytes.split, b" ".join, word_hashes, b" ")
+def _without_bytes(text: bytes, spans: Sequence[Span]) -> bytes:
+    return b"".join(text[start:end] for start, end in gaps(spans, len(text)))
+
+
+def _without_words(text: bytes, spans: Sequence[Span]) -> bytes:
+    """A word goes with the white space after it. All other white space stays."""
+    starts = [*(word.start() for word in re.finditer(rb"\S+", text)), len(text)] if spans else []
+    return _without_bytes(text, [(starts[first], starts[end]) for first, end in spans])
+
+
+BYTES = Units(bytes, bytes, lambda text: np.frombuffer(text, np.uint8), _without_bytes)
+WORDS = Units(bytes.split, b" ".join, word_hashes, _without_words)
 
 
 class Runs(NamedTuple):

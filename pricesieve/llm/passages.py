@@ -35,7 +35,7 @@ from pricesieve.llm.rows import (
     derive_rows,
     keyed_texts,
 )
-from pricesieve.llm.spans import gaps, merged
+from pricesieve.llm.spans import merged
 from pricesieve.llm.workspace import Workspace
 from pricesieve.operators.joins import join_lookup
 from pricesieve.scratch import checkpoint
@@ -162,8 +162,7 @@ def _without_repeats(cut: _Cut, raw: pa.Array, has_id: pa.Array, lone: pa.Array,
         repeats[text][start:end] = False
 
     results = []
-    for text, flags in zip(texts, repeats):
+    for text, flags in zip(raw.to_pylist(), repeats):
         spans = merged((true_ranges(flags) + [0, cut.window - 1]).tolist())
-        pieces = [cut.units.join(text[start:end]) for start, end in gaps(spans, len(text))]
-        results.append((len(text), spans, cut.units.separator.join(pieces)))
+        results.append((len(flags), spans, cut.units.without(text, spans)))
     return results

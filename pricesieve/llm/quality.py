@@ -13,10 +13,9 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType
 
-from pricesieve.llm.rows import attach, spare_name, text_of
+from pricesieve.llm.rows import BLANKS, attach, spare_name, text_of, words_of
 from pricesieve.scratch import checkpoint
 
-_BLANKS = r"\x20\x09-\x0D"
 _SYMBOLS = "#*$%&|<>"
 # After the space come small and caseless letters, the marks of prose, capitals, digits, and a class for all others.
 _CHARACTER_CLASSES = (r"a-z\p{Ll}\p{Lo}\p{Lm}\p{M}", r"""\s\p{Z}.,;:?'"()\-""", r"\p{Lu}\p{Lt}", r"\p{N}")
@@ -48,8 +47,8 @@ def language_references(docs: DataFrame, *, common_words: int = 8, min_words: in
     A class's share is the median over documents, which junk cannot pull. Common words are made of letters, and
     ties go to the lower word. The last word share is that of all others.
     """
-    texts = docs.where(F.col("lang").isNotNull() & (F.col("text") != "")).select("lang", text_of().alias("text"))
-    words = texts.select("lang", F.explode(_words(F.col("text"))).alias("word")).groupBy("lang", "word").count()
+    texts = docs.where(F.col("lang").isNotNull() & (F.octet_length("text") > 0)).select("lang", text_of().alias("text"))
+    words = texts.select("lang", F.explode(words_of(F.col("text"))).alias("word")).groupBy("lang", "word").count()
     # Other words are ranked last and not filtered out first, so that the totals can share this one pass.
     of_letters = F.col("word").rlike(r"^\p{L}+\z")
     by_count = Window.partitionBy("lang").orderBy(F.desc("of_letters"), F.desc("count"), "word")
@@ -87,7 +86,7 @@ def judge_quality(
 
     measured = spare_name()
     measures = _let(
-        text_of(), lambda text: _let(_words(text), lambda words: _measures(text, words, candidates, limits))
+        text_of(), lambda text: _let(words_of(text), lambda words: _measures(text, words, candidates, limits))
     )
     # A filter cannot be pushed through a generator, so the measures are worked out only once.
     docs = docs.withColumn(measured, F.explode(F.array(measures)))
@@ -128,12 +127,8 @@ def _major_references(references: DataFrame) -> Column:
     return F.from_json(F.lit(majors.agg(F.to_json(ordered["reference"])).first()[0]), ArrayType(references.schema))
 
 
-def _words(text: Column) -> Column:
-    return F.array_remove(F.split(text, f"[{_BLANKS}]"), "")
-
-
 def _measures(text: Column, words: Column, references: Column, limits: QualityLimits) -> Column:
-    lines = F.filter(F.split(text, "\n"), lambda line: line.rlike(f"[^{_BLANKS}]"))
+    lines = F.filter(F.split(text, "\n"), lambda line: line.rlike(f"[^{BLANKS}]"))
     counts = {
         "n_words": F.size(words),
         "word_chars": F.length(F.concat_ws("", words)),

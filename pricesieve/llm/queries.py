@@ -17,6 +17,7 @@ from pricesieve.llm.decontamination import find_contamination
 from pricesieve.llm.markov import train_randomness_model
 from pricesieve.llm.near_dedup import Likeness, group_near_duplicates
 from pricesieve.llm.quality import judge_quality
+from pricesieve.llm.rows import words_of
 from pricesieve.llm.sanitisation import sanitise
 from pricesieve.llm.secret_scan import find_secrets, labelled_samples
 from pricesieve.llm.substring_dedup import remove_repeated_words
@@ -94,7 +95,10 @@ def quality_rules(spark: SparkSession, data_dir: str) -> DataFrame:
 def substring_dedup(spark: SparkSession, data_dir: str) -> DataFrame:
     """What each document loses when runs of 50 words are kept only in the first document that has them."""
     return remove_repeated_words(_texts(spark, data_dir), window=50).select(
-        "doc_id", "n_words", _covered("removed").alias("n_removed"), F.sha2("kept_text", 256).alias("kept_sha256")
+        "doc_id",
+        "n_words",
+        _covered("removed").alias("n_removed"),
+        F.sha2(F.concat_ws(" ", words_of(F.col("kept_text"))), 256).alias("kept_sha256"),
     )
 
 

@@ -15,6 +15,7 @@ from pricesieve.operators.joins import join_lookup
 DOCUMENT = ("doc_id", "variant")
 SPANS = "array<struct<start: int, end: int>>"
 KINDED_SPANS = "array<struct<kind: string, start: int, end: int>>"
+BLANKS = r"\x20\x09-\x0D"
 
 _SLICE_BYTES = 1 << 20
 
@@ -32,6 +33,11 @@ def bytes_of(column: str = "text") -> Column:
     return F.coalesce(F.col(column).cast("string"), F.lit("")).cast("binary")
 
 
+def words_of(text: Column) -> Column:
+    """The runs of a text between ASCII white space."""
+    return F.array_remove(F.split(text, f"[{BLANKS}]"), "")
+
+
 def variant() -> Column:
     """The second part of ``DOCUMENT``."""
     return F.hash(bytes_of())

@@ -28,7 +28,7 @@ def remove_repeated_words(docs: DataFrame, *, window: int = 50, bucket_passages:
 
     Words are what ASCII white space separates, compared unchanged. Windows are judged on the input, and a repeat
     within one document does not count. Adds ``n_words``, ``removed`` (the maximal spans, in words) and
-    ``kept_text``, the other words joined by single spaces. ``bucket_passages`` bounds the work that cannot be
+    ``kept_text``, the other words with their white space. ``bucket_passages`` bounds the work that cannot be
     split, and has no effect on the result.
 
     A null text has no words. A text of any length is taken whole, and one shorter than a window loses nothing.

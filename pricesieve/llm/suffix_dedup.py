@@ -16,6 +16,7 @@ from pyspark.sql import DataFrame
 from pricesieve.llm.anchors import BYTES
 from pricesieve.llm.arrays import places_within, true_ranges
 from pricesieve.llm.passages import BUCKET_PASSAGES, remove_repeats
+from pricesieve.llm.rows import text_of
 from pricesieve.llm.suffix_sort import suffix_ranks
 
 
@@ -24,15 +25,16 @@ def remove_repeated_bytes(docs: DataFrame, *, length: int = 100, bucket_passages
 
     Earlier means in a document with a smaller ``doc_id``, or further left in the same one. Strings may overlap,
     never cross documents, and are judged on the input. Adds ``n_bytes``, ``removed`` (the maximal spans, in
-    bytes of UTF-8) and ``kept_bytes``, which may hold part of a character. ``bucket_passages`` bounds the work
-    that cannot be split, and has no effect on the result.
+    bytes of UTF-8), ``kept_bytes`` and ``kept_text``, in which what is left of a character that was cut becomes
+    U+FFFD. ``bucket_passages`` bounds the work that cannot be split, and has no effect on the result.
 
     A null text is empty. A text of any length is taken whole, and one shorter than ``length`` stays as it is.
     A row without an id takes no part and stays whole. Rows equal in id and text are one document, and each gets
     its result; different texts under one id are ordered by their hash. No rows give no rows.
     """
     names = ("n_bytes", "removed", "kept_bytes")
-    return remove_repeats(docs, BYTES, length, _first_occurrences, bucket_passages, names)
+    result = remove_repeats(docs, BYTES, length, _first_occurrences, bucket_passages, names)
+    return result.withColumn("kept_text", text_of("kept_bytes"))
 
 
 def _first_occurrences(buckets: pa.RecordBatch, length: int) -> Sequence:

@@ -37,7 +37,7 @@ def url_tokens(url: Column) -> Column:
     """The distinct lower-case words of a URL's host, path and query, each marked with its part, as in ``host:news``."""
 
     def words(part: str, group: int) -> Column:
-        found = F.regexp_extract_all(F.lower(_url_part(url, group)), F.lit(r"[\p{L}\p{N}]+"), 0)
+        found = F.regexp_extract_all(_lowered(_url_part(url, group)), F.lit(r"[\p{L}\p{N}]+"), 0)
         return F.transform(found, lambda word: F.concat(F.lit(f"{part}:"), word))
 
     return F.array_distinct(F.concat(words("host", 1), words("path", 2), words("query", 3)))
@@ -86,7 +86,7 @@ def judge_urls(pages: DataFrame, listed: Mapping[str, str], mined: DataFrame) ->
     each get the verdict. No rows give no rows.
     """
     url = F.col("url")
-    host = F.translate(_url_part(url, 1), string.ascii_uppercase, string.ascii_lowercase)
+    host = _lowered(_url_part(url, 1))
     matches = _matches(pages.select("url", url_tokens(url).alias("held")), checkpoint(mined))
     best = matches.groupBy("url").agg(F.max(F.struct("confidence", "support", "tokens")).alias("best"))
     pages, found = attach(pages, checkpoint(best.select("url", "best.*")), {"url": url}, few=True)
@@ -102,8 +102,12 @@ def judge_urls(pages: DataFrame, listed: Mapping[str, str], mined: DataFrame) ->
     return pages.withColumns(results).drop(found)
 
 
+def _lowered(text: Column) -> Column:
+    return F.translate(text, string.ascii_uppercase, string.ascii_lowercase)
+
+
 def _url_part(url: Column, group: int) -> Column:
-    return F.regexp_extract(F.coalesce(url, F.lit("")), _HOST_PATH_QUERY, group)
+    return F.regexp_extract(F.coalesce(url.cast("string"), F.lit("")), _HOST_PATH_QUERY, group)
 
 
 def _frequent_combinations(postings: DataFrame, tokens: DataFrame, least: float, tokens_per_url: int) -> DataFrame:

@@ -12,16 +12,22 @@ from pricesieve.llm.suffix_dedup import remove_repeated_bytes
 from pricesieve.llm.suffix_sort import suffix_ranks
 from tests.comparing import rows_of
 from tests.llm import brute_force
+from tests.llm.brute_force import words_of
 from tests.llm.corpora import ODD_TEXTS, by_id, documents, edited, prose, spans_of
 
 two_letters = st.text("ab", max_size=120)
 
 
-def outcome(result):
-    found = by_id(result, *result.columns[-3:])
+def byte_outcome(result):
+    found = by_id(result, "n_bytes", "removed", "kept_bytes")
     return {doc_id: (size, spans_of(spans), kept) for doc_id, (size, spans, kept) in found.items()}
 
 
+def word_outcome(result):
+    found = by_id(result, "n_words", "removed", "kept_text")
+    return {doc_id: (size, spans_of(spans), " ".join(words_of(kept))) for doc_id, (size, spans, kept) in found.items()}
+
+
 def tangled_corpus():
     """Copies, near copies, shared passages, periodic texts, a very long text and odd ones, under shuffled ids."""
     base, shared, draw = prose(1, 300), prose(2, 70), random.Random(3)
@@ -71,14 +77,14 @@ def test_runs_tile_a_text_whatever_lies_beside_it():
 def test_removed_bytes_equal_brute_force(spark, length, bucket_passages):
     rows = tangled_corpus()
     result = remove_repeated_bytes(documents(spark, rows), length=length, bucket_passages=bucket_passages)
-    assert outcome(result) == brute_force.removed_bytes(rows, length)
+    assert byte_outcome(result) == brute_force.removed_bytes(rows, length)
 
 
 @pytest.mark.parametrize(("window", "bucket_passages"), [(50, 256), (50, 2), (9, 3)])
 def test_removed_words_equal_brute_force(spark, window, bucket_passages):
     rows = tangled_corpus()
     result = remove_repeated_words(documents(spark, rows), window=window, bucket_passages=bucket_passages)
-    assert outcome(result) == brute_force.removed_words(rows, window)
+    assert word_outcome(result) == brute_force.removed_words(rows, window)
 
 
 def test_a_line_in_every_document_fills_no_bucket(spark, monkeypatch):
@@ -91,7 +97,7 @@ def test_a_line_in_every_document_fills_no_bucket(spark, monkeypatch):
     monkeypatch.setattr(passages, "derive_from_groups", watched)
     rows = [(n, f"{prose(n, 20)} {prose(0, 18)} {prose(n + 999, 20)}") for n in range(1, 400)]
     result = remove_repeated_bytes(documents(spark, rows), bucket_passages=10)
-    assert outcome(result) == brute_force.removed_bytes(rows, 100)
+    assert byte_outcome(result) == brute_force.removed_bytes(rows, 100)
     assert largest[0] <= 10
 
 
@@ -99,5 +105,14 @@ def test_a_line_in_every_document_fills_no_bucket(spark, monkeypatch):
 def test_repeated_rows_are_one_document_and_rows_without_an_id_take_no_part(spark, remove):
     text = prose(6, 60)
     result = remove(documents(spark, [(None, text), (1, text), (1, text), (2, text), (2, "other")]))
-    kept = result.select("doc_id", result[-1].cast("string").alias("kept"))
-    assert rows_of(kept) == [(None, text), (1, text), (1, text), (2, ""), (2, "other")]
+    assert rows_of(result, "doc_id", "kept_text") == [(None, text), (1, text), (1, text), (2, ""), (2, "other")]
+
+
+def test_kept_words_keep_their_layout(spark):
+    docs = documents(spark, [(1, " a b\nc\n"), (2, "x\n\na  b c y\tz")])
+    assert by_id(remove_repeated_words(docs, window=3), "kept_text") == {1: " a b\nc\n", 2: "x\n\ny\tz"}
+
+
+def test_a_cut_through_a_character_leaves_valid_text(spark):
+    result = remove_repeated_bytes(documents(spark, [(1, "abé"), (2, "abè!")]), length=3)
+    assert by_id(result, "kept_bytes", "kept_text")[2] == (b"\xa8!", "\N{REPLACEMENT CHARACTER}!")
