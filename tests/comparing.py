@@ -7,16 +7,12 @@ from pathlib import Path
 import duckdb
 from pyspark.sql import DataFrame
 
-from pricesieve.sources.schemas import SCHEMAS
-
 
 def run_sql(data_dir, statement):
     """The result of a DuckDB statement over the tables of a folder, as an Arrow table."""
     with duckdb.connect() as connection:
-        for table in SCHEMAS:
-            path = Path(data_dir) / f"{table}.parquet"
-            if path.exists():
-                connection.read_parquet(f"{path}/*.parquet" if path.is_dir() else str(path)).create_view(table)
+        for path in Path(data_dir).glob("*.parquet"):
+            connection.read_parquet(f"{path}/*.parquet" if path.is_dir() else str(path)).create_view(path.stem)
         return connection.sql(statement).to_arrow_table()
 
 
