@@ -1,11 +1,10 @@
 """The reports over the sample tables, against brute force, and over odd rows against their SQL."""
 
-import duckdb
 import pytest
 
 from pricesieve.llm import queries, queries_sql
 from pricesieve.llm.vocabularies import read_word_pieces, vocabulary_file
-from tests.comparing import assert_same
+from tests.comparing import assert_same, run_sql
 from tests.llm import brute_force
 from tests.llm.brute_force import sha256, words_of
 from tests.llm.corpora import ODD_TEXTS, by_id, edited, prose, stored, write_corpus
@@ -36,11 +35,7 @@ def test_a_report_equals_its_sql(spark, tmp_path, name):
     texts = [*ODD_TEXTS, *ODD_TEXTS, "ha " * 90, *(edited(prose(1, 200), seed, seed) for seed in range(9))]
     items = [(10, prose(1, 30)), (9, prose(1, 12)), (3, "Two words"), (4, None)]
     folder = write_corpus(tmp_path, documents=list(enumerate(texts)), benchmark=items)
-    with duckdb.connect() as connection:
-        for table in ("documents", "benchmark"):
-            connection.read_parquet(f"{folder}/{table}.parquet").create_view(table)
-        expected = connection.sql(getattr(queries_sql, name.upper())).to_arrow_table()
-    assert_same(getattr(queries, name)(spark, folder), expected)
+    assert_same(getattr(queries, name)(spark, folder), run_sql(folder, getattr(queries_sql, name.upper())))
 
 
 def test_url_filter(report, sample_dir):
