@@ -22,6 +22,7 @@ from pricesieve.periods import ALL_TIME, Period, from_micros
 PRECEDENCE = ("time", "loaded_at", "closed")
 
 _MAX_LISTED_FLOODS = 1000
+_UNCOUNTED_FEED_BYTES = 16 * 1024 * 1024
 
 
 def day_candles(candles: DataFrame, period: Period = ALL_TIME) -> DataFrame:
@@ -60,8 +61,7 @@ def series_winners(
     Deliveries are counted first. Only the instruments with more than ``flood_rows`` are reduced ahead of that
     shuffle, so all others are shuffled just once. If the floods are too many to list, all are reduced ahead.
     """
-    counts = delivered.groupBy("figi").count().where(F.col("count") > flood_rows)
-    floods = [row.figi for row in counts.orderBy("figi").limit(_MAX_LISTED_FLOODS + 1).collect()]
+    floods = _floods(delivered, flood_rows)
     if len(floods) > _MAX_LISTED_FLOODS:
         return winners(delivered, within, catalog=catalog).repartition("figi")
     if floods:
@@ -71,6 +71,14 @@ def series_winners(
     return winners(delivered.repartition("figi"), within, catalog=catalog)
 
 
+def _floods(delivered: DataFrame, flood_rows: int) -> list[str]:
+    """The figis with over ``flood_rows`` deliveries. A feed that one task could take whole is not worth counting."""
+    if int(str(delivered._jdf.queryExecution().optimizedPlan().stats().sizeInBytes())) < _UNCOUNTED_FEED_BYTES:
+        return []
+    counts = delivered.groupBy("figi").count().where(F.col("count") > flood_rows)
+    return [row.figi for row in counts.orderBy("figi").limit(_MAX_LISTED_FLOODS + 1).collect()]
+
+
 def daily_closes(catalog: DataFrame, candles: DataFrame, period: Period = ALL_TIME) -> DataFrame:
     """``figi, dt, closed`` for the catalog's instruments in a period."""
     return series_winners(deliveries(candles, period), catalog).select("figi", "dt", "closed")

@@ -129,7 +129,7 @@ def answer_requests(catalog: DataFrame, candles: DataFrame, requests: DataFrame)
     """The places of every requested screen. A request that cannot be met gives none."""
     sized = (F.col("top_incr") >= 1) & (F.coalesce("top_std", F.lit(1)) >= 1)
     valid = requests.where(sized & (F.col("date_from") < F.col("date_to"))).withColumn("currency", F.lower("currency"))
-    valid, width = checkpoint(valid), F.coalesce("top_std", "top_incr")
+    width = F.coalesce("top_std", "top_incr")
     is_wide = width > early_rank_limit(requests.sparkSession)
     narrow, wide = valid.agg(F.max(F.when(~is_wide, width)), F.max(F.when(is_wide, width))).first()
     stats = requested_stats(catalog, candles, valid)

@@ -16,6 +16,8 @@ SETTINGS = {
     "spark.sql.adaptive.skewJoin.enabled": "true",
     # Checkpoint files go as soon as the frame that reads them is out of use.
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
+    # Listing the months of a table costs less than starting a job to do it.
+    "spark.sql.sources.parallelPartitionDiscovery.threshold": "128",
     # The jobs share most of their stages, so generated code is worth keeping once it has warmed up.
     "spark.sql.codegen.cache.maxEntries": "2000",
     # Recording the Python call site of every expression doubles the time to build a plan.

@@ -66,6 +66,7 @@ def test_with_a_small_catalog_the_feed_is_sorted_once(spark, awkward_dir, plan_o
 def test_a_flooding_instrument_is_aggregated_before_any_shuffle(
     spark, tmp_path, plan_of, many_partitions, monkeypatch, listed
 ):
+    monkeypatch.setattr(closes, "_UNCOUNTED_FEED_BYTES", 0)
     monkeypatch.setattr(closes, "_MAX_LISTED_FLOODS", listed)
     candles = daily("flood", [1.0, 2.0]) * 50 + daily("calm", [3.0, 4.0]) * 2
     catalog, feed = load_market(spark, write_tables(tmp_path, instruments=listing("flood", "calm"), candles=candles))
