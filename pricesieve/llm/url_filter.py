@@ -58,20 +58,24 @@ def mine_rules(labelled: DataFrame, mining: Mining = Mining()) -> DataFrame:
     if n_unwanted < least:
         return labelled.sparkSession.createDataFrame([], _RULES)
 
-    evidence = (F.count_if("unwanted").alias("support"), F.avg(F.col("unwanted").cast("int")).alias("confidence"))
     postings = urls.select("url", "unwanted", F.explode("held").alias("key"))
-    tokens = postings.groupBy("key").agg(*evidence, F.count("*").alias("urls"))
-    tokens = checkpoint(tokens.where(F.col("support") >= least))
-    combinations = _frequent_combinations(postings.where("unwanted"), tokens, least, mining.tokens_per_url)
+    tallies = F.count_if("unwanted").alias("support"), F.count("*").alias("urls")
+    tokens = checkpoint(postings.groupBy("key").agg(*tallies).where(F.col("support") >= least))
+    confidence = (F.col("support") / F.col("urls")).alias("confidence")
+    most_telling_first = F.sort_array(F.collect_list(F.struct(confidence, "key")), asc=False)["key"]
+    baskets = join_lookup(postings, tokens, ["key"]).groupBy("url", "unwanted").agg(most_telling_first.alias("held"))
+    baskets = checkpoint(baskets.drop("url"))
+    combinations = _frequent_combinations(baskets.where("unwanted"), least, mining.tokens_per_url)
 
     keyed = join_lookup(combinations.withColumn("key", F.explode("tokens")), tokens, ["key"])
     index = checkpoint(keyed.groupBy("tokens").agg(F.min(F.struct("urls", "key"))["key"].alias("key")))
-    counted = _matches(urls.drop("url"), index).groupBy("tokens", "key").agg(*evidence)
-    rules = checkpoint(counted.where((F.col("support") >= least) & (F.col("confidence") >= mining.min_confidence)))
+    # URLs with the same frequent tokens are matched once. The few rows left are much work, so they stay spread out.
+    alike = baskets.groupBy("held").agg(*tallies).repartition(_shuffle_partitions(labelled), "held")
+    counted = _matches(alike, index).groupBy("tokens", "key").agg(*(F.sum(n).alias(n) for n in ("support", "urls")))
+    rules = counted.select("tokens", "support", confidence, "key").where(F.col("support") >= least)
+    rules = checkpoint(rules.where(F.col("confidence") >= mining.min_confidence))
     implied = _matches(rules.select(F.col("tokens").alias("held")), rules).where(F.size("tokens") < F.size("held"))
-    return rules.join(implied.select(F.col("held").alias("tokens")).distinct(), "tokens", "left_anti").select(
-        "tokens", "support", "confidence", "key"
-    )
+    return rules.join(implied.select(F.col("held").alias("tokens")).distinct(), "tokens", "left_anti")
 
 
 def judge_urls(pages: DataFrame, listed: Mapping[str, str], mined: DataFrame) -> DataFrame:
@@ -110,14 +114,15 @@ def _url_part(url: Column, group: int) -> Column:
     return F.regexp_extract(F.coalesce(url.cast("string"), F.lit("")), _HOST_PATH_QUERY, group)
 
 
-def _frequent_combinations(postings: DataFrame, tokens: DataFrame, least: float, tokens_per_url: int) -> DataFrame:
-    most_telling = F.sort_array(F.collect_list(F.struct("confidence", "key")), asc=False)["key"]
-    baskets = join_lookup(postings, tokens, ["key"]).groupBy("url")
-    baskets = checkpoint(baskets.agg(F.slice(most_telling, 1, tokens_per_url).alias("items")).drop("url"))
+def _shuffle_partitions(frame: DataFrame) -> int:
+    return int(frame.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+
+
+def _frequent_combinations(baskets: DataFrame, least: float, tokens_per_url: int) -> DataFrame:
+    items = baskets.select(F.slice("held", 1, tokens_per_url).alias("items"))
     # Half a URL less, so that rounding cannot lose a combination that is right at the limit.
-    share = (least - 0.5) / max(baskets.count(), least)
-    partitions = int(baskets.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    found = FPGrowth(minSupport=share, numPartitions=partitions).fit(baskets).freqItemsets
+    share = (least - 0.5) / max(items.count(), least)
+    found = FPGrowth(minSupport=share, numPartitions=_shuffle_partitions(items)).fit(items).freqItemsets
     return found.select(F.sort_array("items").alias("tokens"))
 
 
