@@ -108,7 +108,7 @@ def _sketches(texts: DataFrame, likeness: Likeness) -> DataFrame:
         digests = [xxhash.xxh3_128_digest(shingles) for shingles in sets]
         return batch["doc_id"], batch["variant"], list(map(len, sets)), digests, band_buckets(sets, bands)
 
-    return derive_rows(texts, "doc_id long, variant int, n_shingles long, digest binary, buckets array<long>", sketch)
+    return derive_rows(texts, "doc_id long, variant long, n_shingles long, digest binary, buckets array<long>", sketch)
 
 
 def _with_summary(rows: DataFrame, summary: DataFrame, key: str) -> DataFrame:

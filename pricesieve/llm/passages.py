@@ -43,8 +43,8 @@ from pricesieve.scratch import checkpoint
 BUCKET_PASSAGES = 256
 
 # ``starts`` lists every place of the passage in its document, in order.
-_PASSAGES = "anchor long, anchor_offset int, passage binary, doc_id long, variant int, starts array<int>"
-_FRESH = "doc_id long, variant int, start int, end int"
+_PASSAGES = "anchor long, anchor_offset int, passage binary, doc_id long, variant long, starts array<int>"
+_FRESH = "doc_id long, variant long, start int, end int"
 
 # Given whole buckets of passages in order of anchor, the columns of their ranges of fresh window starts.
 FindFresh = Callable[[pa.RecordBatch, int], Sequence]
@@ -91,7 +91,7 @@ def _lone_runs(texts: DataFrame, cut: _Cut) -> DataFrame:
         _, runs = cut.apply(batch["text"])
         return runs.anchor, batch["doc_id"].take(runs.text), batch["variant"].take(runs.text), runs.ordinal
 
-    runs = derive_rows(texts, "anchor long, doc_id long, variant int, ordinal int", anchors)
+    runs = derive_rows(texts, "anchor long, doc_id long, variant long, ordinal int", anchors)
     counted = runs.groupBy("anchor").agg(F.count("*").alias("runs"), *(F.min(c).alias(c) for c in runs.columns[1:]))
     words = counted.where(F.col("runs") == 1).groupBy(*DOCUMENT, F.shiftright("ordinal", 6).alias("word"))
     bitmaps = words.agg(F.expr("bit_or(shiftleft(1L, ordinal % 64))").alias("bits"))

@@ -39,8 +39,8 @@ def words_of(text: Column) -> Column:
 
 
 def variant() -> Column:
-    """The second part of ``DOCUMENT``."""
-    return F.hash(bytes_of())
+    """The second part of ``DOCUMENT``. It has 64 bits, since a large share of the rows may have one id, or none."""
+    return F.xxhash64(bytes_of())
 
 
 def keyed_texts(docs: DataFrame, text: Column) -> DataFrame:

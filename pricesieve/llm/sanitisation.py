@@ -155,7 +155,7 @@ def _exposed_documents(texts: DataFrame, policy: Policy) -> DataFrame:
         rows = zip(*(column.to_pylist() for column in batch.columns))
         return list(zip(*((*key, *describe(text, found)) for *key, text in rows if (found := policy.mentions(text)))))
 
-    return derive_rows(texts, f"doc_id long, variant int, terms array<string>, mentions {_MENTIONS}", exposed)
+    return derive_rows(texts, f"doc_id long, variant long, terms array<string>, mentions {_MENTIONS}", exposed)
 
 
 def _sanitised(text: str | None, revealing: Sequence[dict], policy: Policy) -> tuple[list[KindedSpan], str | None]:

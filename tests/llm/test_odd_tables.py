@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from pricesieve.llm.byte_bpe import decode_tokens, encode_texts
 from pricesieve.llm.decontamination import find_contamination
 from pricesieve.llm.markov import train_randomness_model
-from pricesieve.llm.near_dedup import group_near_duplicates
+from pricesieve.llm.near_dedup import drop_near_duplicates, group_near_duplicates
 from pricesieve.llm.quality import judge_quality
 from pricesieve.llm.sanitisation import sanitise
 from pricesieve.llm.secret_scan import find_secrets, labelled_samples
@@ -54,3 +54,24 @@ def test_every_row_comes_back_once_with_its_extra_columns(spark, result):
     assert all(row[result] != b"mine" for row in rows)
     first, second = (row for row in rows if row["doc_id"] == 20)
     assert first == second
+
+
+@pytest.fixture(scope="module")
+def colliding_texts(spark):
+    """Different texts with one 32-bit hash, which any few hundred thousand rows under one id are bound to hold."""
+    texts = spark.range(300_000).select(F.sha2(F.col("id").cast("string"), 512).alias("text"))
+    by_hash = texts.groupBy(F.hash(F.col("text").cast("binary"))).agg(F.collect_list("text").alias("texts"))
+    return by_hash.where(F.size("texts") == 2).first()["texts"]
+
+
+@pytest.mark.parametrize("doc_id", [None, 7])
+def test_different_texts_under_one_id_are_not_taken_for_a_repeated_row(spark, colliding_texts, doc_id):
+    kept = drop_near_duplicates(documents(spark, [(doc_id, text) for text in colliding_texts]))
+    assert sorted(row["text"] for row in kept.collect()) == sorted(colliding_texts)
+
+
+def test_different_texts_under_one_id_lose_only_their_own_repeats(spark, colliding_texts):
+    copied, original = colliding_texts
+    docs = documents(spark, [(1, copied), (7, copied), (7, original)])
+    found = remove_repeated_bytes(docs).where("doc_id = 7").collect()
+    assert {row["text"]: row["kept_text"] for row in found} == {copied: "", original: original}
