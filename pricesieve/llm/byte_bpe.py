@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import struct
+import unicodedata
 from collections.abc import Mapping
 from functools import cached_property
 
@@ -13,6 +14,7 @@ import regex
 import sentencepiece
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from tokenizers import Regex, pre_tokenizers
 
 from pricesieve.llm.piece_model import as_bytes, as_letters, serialise_model
 from pricesieve.llm.rows import add_columns, text_of
@@ -79,8 +81,8 @@ class Codec:
         known = self._packed_ids
         if len(known) > _REMEMBERED_PRE_TOKENS:
             known.clear()
-        split = [self._pattern.findall(text) for text in texts.to_pylist()]
-        new = list(set().union(*split).difference(known))
+        split, distinct = self._pre_tokens(texts.to_pylist())
+        new = list(distinct.difference(known))
         for pre_token, ids in zip(new, self._processor.encode([as_letters(p.encode()) for p in new], num_threads=1)):
             known[pre_token] = struct.pack(f"{len(ids)}i", *ids)
         packed = (b"".join(map(known.__getitem__, pre_tokens)) for pre_tokens in split)
@@ -93,3 +95,19 @@ class Codec:
         offsets = np.append(0, np.cumsum(token_ids.value_lengths().fill_null(0)))
         by_row = pa.ListArray.from_arrays(offsets, tokens, mask=token_ids.is_null())
         return pc.binary_join(by_row, pa.scalar(b""))
+
+    def _pre_tokens(self, texts: list[str]) -> tuple[list[list[str]], set[str]]:
+        """The matches of the pattern in each text, and the distinct ones among them.
+
+        ``regex`` is fast, but takes characters for letters that are too recent for the tables of tokenizer libraries.
+        So the rare text with a character that Python does not know yet is split again by such a library.
+        """
+        split = [self._pattern.findall(text) for text in texts]
+        distinct = set().union(*split)
+        if recent := {letter for letter in set("".join(distinct)) if unicodedata.category(letter) == "Cn"}:
+            splitter = pre_tokenizers.Split(Regex(self._pattern.pattern), "removed", invert=True)
+            for place, text in enumerate(texts):
+                if not recent.isdisjoint(text):
+                    split[place] = [pre_token for pre_token, _ in splitter.pre_tokenize_str(text)]
+            distinct = set().union(*split)
+        return split, distinct

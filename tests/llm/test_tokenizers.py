@@ -1,7 +1,9 @@
 import random
+import sys
 
 import pyarrow as pa
 import pytest
+import regex
 import tiktoken
 from hypothesis import given, settings
 from hypothesis import strategies as st
@@ -33,6 +35,14 @@ def test_every_token_of_a_vocabulary_encodes_as_in_tiktoken(name):
     assert [text for text, ids in zip(texts, found) if ids != encoding.encode_ordinary(text)] == []
 
 
+def test_every_letter_and_digit_is_split_as_in_tiktoken(ranks, expected_ids):
+    characters = regex.findall(r"[\p{L}\p{N}]", "".join(map(chr, range(sys.maxunicode + 1))))
+    # The apostrophe joins a character that counts as neither letter nor digit, and otherwise the "s".
+    texts = [f"{character}'s" for character in characters]
+    found = Codec(serialise_model(ranks)).encode(pa.array(texts)).to_pylist()
+    assert sum(ids != expected_ids(text) for text, ids in zip(texts, found)) == 0
+
+
 def test_ids_outside_the_vocabulary_decode_to_null(spark, ranks):
     rows = enumerate([None, [None], [-1], [len(ranks)], [10**9], [], [ranks[b"\xff"], ranks[b"a"]]])
     found = by_id(decode_tokens(spark.createDataFrame(rows, "id int, token_ids array<int>"), ranks), "decoded")
