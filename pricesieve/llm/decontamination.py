@@ -5,13 +5,13 @@ from __future__ import annotations
 import math
 import re
 from collections.abc import Sequence
-from functools import partial
+from functools import partial, reduce
 
 import ahocorasick
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from pricesieve.llm.rows import SPANS, add_columns, row_by_row, text_of
+from pricesieve.llm.rows import SPANS, add_columns, attach, row_by_row, text_of
 from pricesieve.llm.spans import merged
 from pricesieve.scratch import checkpoint
 
@@ -22,6 +22,7 @@ _NORMAL_BYTES = bytes(byte if _WORD.match(chr(byte)) else ord(" ") for byte in r
 AUTOMATON_BYTES = 4 * 1024 * 1024
 
 _FINDINGS = f"n_words long, n_hit long, item_ids array<string>, word_spans {SPANS}, spans {SPANS}"
+_HITS = f"struct<item_ids: array<string>, word_spans: {SPANS}>"
 
 
 def find_contamination(
@@ -40,7 +41,8 @@ def find_contamination(
     points, and ``contaminated``.
 
     Each text is scanned once, without a shuffle. Only if the windows measure over ``automaton_bytes`` (a byte takes
-    about fifty in memory) is the benchmark dealt over several automata and scans, with the same result.
+    about fifty in memory) is the benchmark dealt over several automata and scans, with the same result. Only the hits
+    are stored between scans, never the texts.
 
     A null or wordless text has no hits, and such a field has no window. A text of any length is scanned whole.
     Overlapping hits count each word once, and a window that items share counts for each. A repeated item counts once;
@@ -52,13 +54,36 @@ def find_contamination(
     window_bytes = window * (items.agg(F.sum(F.octet_length("text"))).first()[0] or 0)
     shards = max(1, math.ceil(window_bytes / automaton_bytes))
 
-    found_before = F.lit(None).cast(f"struct<item_ids: array<string>, word_spans: {SPANS}>")
-    for shard in range(shards):
-        own_items = items.where((F.pmod(F.xxhash64("item_id", "text"), F.lit(shards)) == shard) & (F.col("text") != ""))
-        scan = row_by_row(partial(_scan, _automaton(own_items.collect(), window)))
-        docs = add_columns(checkpoint(docs) if shard else docs, _FINDINGS, scan, text_of().cast("binary"), found_before)
-        found_before = F.struct("item_ids", "word_spans")
-    return docs.withColumn("contaminated", F.col("n_hit") > 0)
+    shard = F.when(F.col("text") != "", F.pmod(F.xxhash64("item_id", "text"), F.lit(shards)))
+    *others, last = (items.where(shard == number) for number in range(shards))
+    if not others:
+        return _scanned(docs, last, window)
+    docs, hits = attach(docs, _hits_by_text(docs, others, window), {"digest": _digest()}, few=True)
+    return _scanned(docs, last, window, hits).drop(hits)
+
+
+def _scanned(docs: DataFrame, items: DataFrame, window: int, earlier_hits: str | None = None) -> DataFrame:
+    """Add the findings of one automaton over ``items``, merged with those in the column ``earlier_hits``."""
+    scan = row_by_row(partial(_scan, _automaton(items.collect(), window)))
+    before = F.col(earlier_hits) if earlier_hits else F.lit(None).cast(_HITS)
+    found = add_columns(docs, _FINDINGS, scan, text_of().cast("binary"), before)
+    return found.withColumn("contaminated", F.col("n_hit") > 0)
+
+
+def _digest() -> Column:
+    return F.sha2(text_of(), 256)
+
+
+def _hits_by_text(docs: DataFrame, shards: Sequence[DataFrame], window: int) -> DataFrame:
+    """The hits of all ``shards`` by the ``digest`` of each text that has any. Copies give one row per shard."""
+    columns = ("item_ids", "word_spans")
+
+    def hits(items: DataFrame) -> DataFrame:
+        found = _scanned(docs.select("text"), items, window).where("contaminated")
+        return checkpoint(found.select(_digest().alias("digest"), *columns).distinct())
+
+    by_text = reduce(DataFrame.union, map(hits, shards)).groupBy("digest")
+    return by_text.agg(*(F.flatten(F.collect_list(name)).alias(name) for name in columns))
 
 
 def _words(text: bytes) -> list[bytes]:

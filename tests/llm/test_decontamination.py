@@ -1,3 +1,5 @@
+from pathlib import Path
+
 import pytest
 
 from pricesieve.llm.decontamination import AUTOMATON_BYTES, find_contamination
@@ -20,6 +22,18 @@ def test_hits_equal_brute_force_with_one_automaton_or_several(spark, automaton_b
     assert by_id(found, "n_words", "n_hit", "item_ids") == benchmark_hits(rows, items, 10)
 
 
+def test_several_automata_store_their_hits_but_no_copy_of_the_corpus(spark):
+    items = [(n, prose(1000 + n, 20)) for n in range(6)]
+    rows = [(n, prose(n, 3000)) for n in range(100)]
+    rows += [(100 + n, " ".join(text for _, text in items)) for n in range(3)]
+    shared = Path(spark.conf.get("spark.checkpoint.dir"))
+    before = set(shared.rglob("part-*"))
+    found = find_contamination(documents(spark, rows), benchmark(spark, items), automaton_bytes=2500)
+    stored_bytes = sum(path.stat().st_size for path in set(shared.rglob("part-*")) - before)
+    assert 0 < stored_bytes < sum(len(text) for _, text in rows) / 20
+    assert by_id(found, "n_words", "n_hit", "item_ids") == benchmark_hits(rows, items, 10)
+
+
 def test_questions_and_answers_are_located_in_the_original_text(spark):
     # A test item made up for the test.
     item = ("q1", "What is the tallest tree?", "coast redwood")
