@@ -114,10 +114,21 @@ def linear_trend(
 
 
 def robust_trend(
-    spark: SparkSession, data_dir: str, *, period: Period = FOUR_YEARS, kind: str | None = None
+    spark: SparkSession,
+    data_dir: str,
+    *,
+    period: Period = FOUR_YEARS,
+    kind: str | None = None,
+    figi: str | None = None,
+    entries: int | None = None,
 ) -> DataFrame:
-    """Fit each instrument the line of least absolute deviation, which a few bad prints cannot bend."""
-    return least_absolute_lines(_series(spark, data_dir, period, kind))
+    """Fit each instrument the line of least absolute deviation, which a few bad prints cannot bend.
+
+    Funds count as well as stocks unless a ``kind`` is given. ``entries`` needs one, to know which list is meant.
+    """
+    if entries is not None and kind is None:
+        raise ValueError("entries needs the kind of list to take them from")
+    return least_absolute_lines(_series(spark, data_dir, period, kind, figi, entries))
 
 
 def forecast_fit(
@@ -319,13 +330,15 @@ def forecast_screen(
     min_closes: int = 60,
     period: Period = FOUR_YEARS,
     adjust_splits: bool = False,
+    figi: str | None = None,
+    entries: int | None = None,
 ) -> DataFrame:
     """Rank the stocks that still trade, per currency, by the growth their model expects until ``target``.
 
     A model takes a split for a steep trend, which can put the stock at either end. With ``adjust_splits``, the closes
     are those of ``adjusted_history``.
     """
-    catalog, candles = load_market(spark, data_dir, "stock")
+    catalog, candles = load_market(spark, data_dir, "stock", figi, entries)
     closes = daily_closes(catalog, candles, period)
     if adjust_splits:
         closes = adjusted_closes(closes, JUMP_UP, JUMP_DOWN)
