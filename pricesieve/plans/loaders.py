@@ -2,17 +2,22 @@
 
 from __future__ import annotations
 
+from datetime import datetime
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from pricesieve.operators.catalog import clean_catalog, head_of_list
-from pricesieve.operators.closes import daily_closes
+from pricesieve.operators.closes import daily_closes, latest_load
+from pricesieve.operators.editions import final_stats
 from pricesieve.operators.history import build_history, without_short_series
+from pricesieve.operators.reports import REPORTS, places, with_period_dates
 from pricesieve.operators.splits import model_columns, split_history
 from pricesieve.periods import Period
 from pricesieve.scratch import output_folder
 from pricesieve.sources.tables import Inputs
 from pricesieve.stores.models import TrainedModels
+from pricesieve.stores.reports import ReportTable
 
 
 def load_market(
@@ -33,6 +38,19 @@ def load_history(spark: SparkSession, data_dir: str, period: Period, kind: str |
     return build_history(*load_market(spark, data_dir, kind), period)
 
 
+def final_picks(catalog: DataFrame, candles: DataFrame, until: datetime) -> DataFrame:
+    """The places of every edition due before ``until``, with all late and corrected candles taken in."""
+    return with_period_dates(places(final_stats(catalog, candles, REPORTS, Period(end=until)), REPORTS))
+
+
+def load_picks(spark: SparkSession, data_dir: str, published: str | None = None) -> DataFrame:
+    """The places of all editions: from the report table under ``published``, or else computed from the feed."""
+    if published:
+        return ReportTable(spark, published).read()
+    catalog, candles = load_market(spark, data_dir)
+    return final_picks(catalog, candles, latest_load(candles))
+
+
 def load_split(
     spark: SparkSession,
     data_dir: str,

@@ -12,15 +12,14 @@ from pyspark.sql import functions as F
 
 from pricesieve.functions import times
 from pricesieve.operators.catalog import IDENTITY, complete_entries, with_lower_currency
-from pricesieve.operators.closes import day_candles, deliveries, latest_load, winners
-from pricesieve.operators.editions import final_stats
+from pricesieve.operators.closes import day_candles, deliveries, winners
 from pricesieve.operators.growth import STATISTICS, series_stats, stats_for_period, with_growth, with_ratio
 from pricesieve.operators.history import position, recent_rows, without_short_series
-from pricesieve.operators.reports import REPORTS, caption, heading, places, with_period_dates
+from pricesieve.operators.reports import REPORTS, caption, heading
 from pricesieve.operators.splits import model_columns
 from pricesieve.periods import ALL_TIME, Period
 from pricesieve.plans.defaults import FOUR_YEARS, ONE_YEAR, TEST_SHARE
-from pricesieve.plans.loaders import load_history, load_market, load_split
+from pricesieve.plans.loaders import load_history, load_market, load_picks, load_split
 from pricesieve.sources.tables import Inputs
 
 
@@ -120,13 +119,15 @@ def instrument_stats(spark: SparkSession, data_dir: str) -> DataFrame:
     return stats_for_period(*load_market(spark, data_dir), ALL_TIME).select(*IDENTITY, *STATISTICS)
 
 
-def report_captions(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Give the heading and caption of every table that any edition has, and its length: an index of the archive."""
-    catalog, candles = load_market(spark, data_dir)
-    picks = places(final_stats(catalog, candles, REPORTS, Period(end=latest_load(candles))), REPORTS)
-    tables = picks.groupBy("end", "days", "report", "currency", "screen").agg(F.count("*").alias("n_places"))
+def report_captions(spark: SparkSession, data_dir: str, *, published: str | None = None) -> DataFrame:
+    """Give the heading and caption of every table that any edition has, and its length: an index of the archive.
+
+    Given the ``published`` folder of the report jobs, the editions are read from there and not from the feed.
+    """
+    picks = load_picks(spark, data_dir, published).groupBy("report", "period_from", "period_to", "currency", "screen")
+    tables = picks.agg(F.count("*").alias("n_places"))
     texts = (heading(REPORTS).alias("heading"), caption(REPORTS).alias("caption"))
-    return with_period_dates(tables).select("report", "period_to", "currency", "screen", *texts, "n_places")
+    return tables.select("report", "period_to", "currency", "screen", *texts, "n_places")
 
 
 def model_frame(spark: SparkSession, data_dir: str, *, period: Period = FOUR_YEARS) -> DataFrame:

@@ -7,28 +7,14 @@ instead of computing them again from the feed.
 from __future__ import annotations
 
 from collections.abc import Sequence
-from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
 
 from pricesieve.operators.closes import deliveries, latest_load
-from pricesieve.operators.editions import final_stats, first_known_stats, timely_deliveries
+from pricesieve.operators.editions import first_known_stats, timely_deliveries
 from pricesieve.operators.reports import ETF_REPORT, REPORTS, places, with_period_dates
 from pricesieve.operators.track_record import forward_growth, rank_changes, streaks, sweep_settings, turnover
-from pricesieve.periods import Period
-from pricesieve.plans.loaders import load_market
-from pricesieve.stores.reports import ReportTable
-
-
-def _final_picks(catalog: DataFrame, candles: DataFrame, until: datetime) -> DataFrame:
-    return with_period_dates(places(final_stats(catalog, candles, REPORTS, Period(end=until)), REPORTS))
-
-
-def _picks(spark: SparkSession, data_dir: str, published: str | None) -> DataFrame:
-    if published:
-        return ReportTable(spark, published).read()
-    catalog, candles = load_market(spark, data_dir)
-    return _final_picks(catalog, candles, latest_load(candles))
+from pricesieve.plans.loaders import final_picks, load_market, load_picks
 
 
 def report_revisions(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -36,17 +22,17 @@ def report_revisions(spark: SparkSession, data_dir: str) -> DataFrame:
     catalog, candles = load_market(spark, data_dir)
     clock = latest_load(candles)
     first_known = first_known_stats(catalog, timely_deliveries(deliveries(candles), REPORTS), REPORTS, clock)
-    return rank_changes(with_period_dates(places(first_known, REPORTS)), _final_picks(catalog, candles, clock))
+    return rank_changes(with_period_dates(places(first_known, REPORTS)), final_picks(catalog, candles, clock))
 
 
 def screen_turnover(spark: SparkSession, data_dir: str, *, published: str | None = None) -> DataFrame:
     """List who entered and who left each screen in every edition: the trades of a reader who follows it."""
-    return turnover(_picks(spark, data_dir, published), REPORTS)
+    return turnover(load_picks(spark, data_dir, published), REPORTS)
 
 
 def screen_streaks(spark: SparkSession, data_dir: str, *, published: str | None = None) -> DataFrame:
     """Find how many editions in a row each instrument stayed in a screen, and its best rank meanwhile."""
-    return streaks(_picks(spark, data_dir, published), REPORTS)
+    return streaks(load_picks(spark, data_dir, published), REPORTS)
 
 
 def screen_forward_growth(spark: SparkSession, data_dir: str, *, horizon_days: int = 7) -> DataFrame:
