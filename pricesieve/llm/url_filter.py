@@ -6,10 +6,13 @@ import string
 from collections.abc import Mapping
 from dataclasses import dataclass
 
-from pyspark.ml.fpm import FPGrowth
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import to_arrow_schema
+from pyspark.sql.types import StructType
 
+from pricesieve.llm.pattern_growth import grow_rules
 from pricesieve.llm.rows import attach
 from pricesieve.operators.joins import join_lookup
 from pricesieve.scratch import checkpoint
@@ -23,14 +26,12 @@ class Mining:
     """Which token combinations become rules.
 
     A rule must fit ``min_support`` of the distinct unwanted URLs, and at least ``min_urls`` of them. Of all labelled
-    URLs it fits, ``min_confidence`` must be unwanted. Combinations are drawn from each URL's ``tokens_per_url`` most
-    telling tokens, since their number doubles with every token; they are then counted on all tokens of all URLs.
+    URLs it fits, ``min_confidence`` must be unwanted.
     """
 
     min_support: float = 0.002
     min_urls: int = 8
     min_confidence: float = 0.9
-    tokens_per_url: int = 10
 
 
 def url_tokens(url: Column) -> Column:
@@ -44,11 +45,12 @@ def url_tokens(url: Column) -> Column:
 
 
 def mine_rules(labelled: DataFrame, mining: Mining = Mining()) -> DataFrame:
-    """Rules "these ``tokens`` mean unwanted", from rows of ``url`` and ``unwanted``, by FP-growth.
+    """Rules "these ``tokens`` mean unwanted", from rows of ``url`` and ``unwanted``, by frequent pattern growth.
 
     Each has its ``support`` in URLs, its ``confidence``, and the ``key`` to index it under, its rarest token. A rule is
     left out if a part of it is a rule already. Rows with a null are ignored. A URL counts once however often it is
     listed, and is unwanted if most of its rows say so. A rule right at a limit is kept. No labels give no rules.
+    Every token of a URL takes part, and a rule may have any number of them.
     """
     votes = labelled.select("url", F.col("unwanted").cast("int")).dropna().groupBy("url")
     urls = votes.agg((F.avg("unwanted") > 0.5).alias("unwanted"))
@@ -62,18 +64,14 @@ def mine_rules(labelled: DataFrame, mining: Mining = Mining()) -> DataFrame:
     tallies = F.count_if("unwanted").alias("support"), F.count("*").alias("urls")
     tokens = checkpoint(postings.groupBy("key").agg(*tallies).where(F.col("support") >= least))
     confidence = (F.col("support") / F.col("urls")).alias("confidence")
-    most_telling_first = F.sort_array(F.collect_list(F.struct(confidence, "key")), asc=False)["key"]
-    baskets = join_lookup(postings, tokens, ["key"]).groupBy("url", "unwanted").agg(most_telling_first.alias("held"))
-    baskets = checkpoint(baskets.drop("url"))
-    combinations = _frequent_combinations(baskets.where("unwanted"), least, mining.tokens_per_url)
-
-    keyed = join_lookup(combinations.withColumn("key", F.explode("tokens")), tokens, ["key"])
-    index = checkpoint(keyed.groupBy("tokens").agg(F.min(F.struct("urls", "key"))["key"].alias("key")))
-    # URLs with the same frequent tokens are matched once. The few rows left are much work, so they stay spread out.
-    alike = baskets.groupBy("held").agg(*tallies).repartition(_shuffle_partitions(labelled), "held")
-    counted = _matches(alike, index).groupBy("tokens", "key").agg(*(F.sum(n).alias(n) for n in ("support", "urls")))
-    rules = counted.select("tokens", "support", confidence, "key").where(F.col("support") >= least)
-    rules = checkpoint(rules.where(F.col("confidence") >= mining.min_confidence))
+    is_rule = confidence >= mining.min_confidence
+    alone = tokens.where(is_rule).select(F.array("key").alias("tokens"), "support", confidence, "key")
+
+    # A token that is a rule on its own is part of no other.
+    rarest_first = F.sort_array(F.collect_list(F.struct("urls", "key")))["key"]
+    baskets = join_lookup(postings, tokens.where(~is_rule), ["key"]).groupBy("url", "unwanted")
+    alike = baskets.agg(rarest_first.alias("held")).groupBy("held").agg(*tallies)
+    rules = checkpoint(alone.unionByName(_combined_rules(alike, least, mining.min_confidence)))
     implied = _matches(rules.select(F.col("tokens").alias("held")), rules).where(F.size("tokens") < F.size("held"))
     return rules.join(implied.select(F.col("held").alias("tokens")).distinct(), "tokens", "left_anti")
 
@@ -118,12 +116,24 @@ def _shuffle_partitions(frame: DataFrame) -> int:
     return int(frame.sparkSession.conf.get("spark.sql.shuffle.partitions"))
 
 
-def _frequent_combinations(baskets: DataFrame, least: float, tokens_per_url: int) -> DataFrame:
-    items = baskets.select(F.slice("held", 1, tokens_per_url).alias("items"))
-    # Half a URL less, so that rounding cannot lose a combination that is right at the limit.
-    share = (least - 0.5) / max(items.count(), least)
-    found = FPGrowth(minSupport=share, numPartitions=_shuffle_partitions(items)).fit(items).freqItemsets
-    return found.select(F.sort_array("items").alias("tokens"))
+def _combined_rules(baskets: DataFrame, least: float, min_confidence: float) -> DataFrame:
+    """Rules of several tokens, among them all the shortest. Each is grown from its rarest token, its ``key``."""
+    schema = to_arrow_schema(StructType.fromDDL(_RULES))
+
+    def grow(base: pa.Table) -> pa.Table:
+        key = base["key"][0].as_py()
+        rules = [
+            {"tokens": sorted([key, *tokens]), "support": support, "confidence": confidence, "key": key}
+            for tokens, support, confidence in grow_rules(base, least, min_confidence)
+        ]
+        return pa.Table.from_pylist(rules, schema)
+
+    # A key's paths hold only commoner tokens and equal ones are merged, so the commonest keys have few.
+    path = F.slice("held", F.col("place") + 2, F.size("held")).alias("path")
+    paths = baskets.select("*", F.posexplode("held").alias("place", "key")).groupBy("key", path)
+    bases = paths.agg(*(F.sum(n).alias(n) for n in ("support", "urls")))
+    # The few rows left are much work, so they stay spread out.
+    return bases.repartition(_shuffle_partitions(baskets), "key").groupBy("key").applyInArrow(grow, _RULES)
 
 
 def _matches(rows: DataFrame, index: DataFrame) -> DataFrame:
