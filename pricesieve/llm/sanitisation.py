@@ -9,14 +9,13 @@ probabilities are shares of all documents of the corpus.
 from __future__ import annotations
 
 import re
-from bisect import bisect_left
 from collections import Counter
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass, field
 from functools import cached_property
 
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from pricesieve.llm.identifiers import canonical, find_identifiers
@@ -36,22 +35,21 @@ from pricesieve.operators.joins import join_lookup
 from pricesieve.scratch import checkpoint
 
 _TERM = re.compile(r"\w+")
-_MENTIONS = "array<struct<entity: string, nearby: array<string>>>"
+_EXPOSED = "doc_id long, variant long, entities array<string>, terms array<string>, masked array<string>"
 
 
 @dataclass(frozen=True)
 class Policy:
     """What is protected, and how much a term may reveal.
 
-    Besides identifiers, the ``protected`` words and phrases are entities. A term occurs with an entity when it is
-    among the ``reach`` terms on either side of a mention. It must do so in ``min_settings`` different surroundings,
+    Besides identifiers, the ``protected`` words and phrases are entities. A term occurs with an entity when one
+    document holds both, however far apart. It must do so in ``min_settings`` documents that differ in their terms,
     so that neither chance nor copies of one text convict it. From a disclosure of ``generalise_at`` it gives way
     to its ``broader`` term, or else to its class, and from ``remove_at`` it is removed.
     """
 
     generalise_at: float = 0.85
     remove_at: float = 0.95
-    reach: int = 10
     min_settings: int = 3
     protected: Sequence[str] = ()
     broader: Mapping[str, str] = field(default_factory=dict)
@@ -86,7 +84,7 @@ def sanitise(docs: DataFrame, policy: Policy = Policy()) -> DataFrame:
     texts = keyed_texts(docs, text_of())
     with Workspace(docs.sparkSession) as work:
         exposed = work.keep("exposed", _exposed_documents(texts, policy))
-        revealing = _disclosures(texts, exposed, policy).where(F.col("disclosure") >= policy.generalise_at)
+        revealing = _disclosures(texts, exposed, policy, least=policy.generalise_at)
         revealing = work.keep("revealing", revealing.groupBy("term").agg(F.max("disclosure").alias("disclosure")))
         held = join_lookup(exposed.select(*DOCUMENT, F.explode("terms").alias("term")), revealing, ["term"])
         to_hide = checkpoint(held.groupBy(*DOCUMENT).agg(F.collect_set(F.struct("term", "disclosure")).alias("terms")))
@@ -104,20 +102,35 @@ def disclosures(docs: DataFrame, policy: Policy = Policy()) -> DataFrame:
     return _disclosures(texts, checkpoint(_exposed_documents(texts, policy)), policy)
 
 
-def _disclosures(texts: DataFrame, exposed: DataFrame, policy: Policy) -> DataFrame:
-    mentions = exposed.select(F.inline("mentions"))
-    entities = mentions.groupBy("entity").agg(F.count("*").alias("n_entity"))
-    pairs = mentions.select("entity", F.xxhash64("nearby").alias("setting"), "nearby")
-    pairs = pairs.withColumn("term", F.explode("nearby")).groupBy("entity", "term")
-    pairs = pairs.agg(F.count("*").alias("n_both"), F.count_distinct("setting").alias("settings"))
-    pairs = pairs.where(F.col("settings") >= policy.min_settings)
-    entities = entities.where(F.col("n_entity") >= policy.min_settings)
-    counts = join_lookup(pairs.join(_term_counts(texts), "term"), entities, ["entity"])
+def _disclosures(texts: DataFrame, exposed: DataFrame, policy: Policy, least: float | None = None) -> DataFrame:
+    """The disclosures of at least ``least``, or all of them."""
+    n_documents = float(texts.count())
+    settings = F.count_distinct("setting").alias("settings")
+    varied = F.col("settings") >= policy.min_settings
+    mentions = exposed.withColumn("setting", F.xxhash64("terms"))
+    mentions = mentions.select(F.explode("entities").alias("entity"), "setting", "terms", "masked")
+    entities = mentions.groupBy("entity").agg(F.count("*").alias("n_entity"), settings).where(varied).drop("settings")
 
-    information = F.log(float(texts.count()) / F.col("n_entity"))
-    revealed = information + F.log(F.col("n_both") / F.col("n_term"))
-    disclosure = F.coalesce(F.try_divide(revealed, information), F.lit(0.0))
-    return counts.select("entity", "term", disclosure.alias("disclosure"))
+    # A term within a mention counts for ``n_both`` as it does for ``n_term``, but gives it no setting.
+    pairs = join_lookup(mentions, entities, ["entity"]).withColumn("n_free", F.size("terms"))
+    pairs = pairs.select("*", F.posexplode(F.concat("terms", "masked")).alias("place", "term"))
+    setting = F.when(F.col("place") < F.col("n_free"), F.col("setting"))
+    pairs = pairs.select("entity", "n_entity", "term", setting.alias("setting"))
+    recurring = pairs.groupBy("term").agg(F.count("setting").alias("settings")).where(varied)
+    pairs = join_lookup(pairs, _term_counts(texts).join(recurring, "term", "left_semi"), ["term"])
+
+    def disclosure(n_both: str) -> Column:
+        information = F.log(n_documents / F.col("n_entity"))
+        revealed = information + F.log(F.col(n_both) / F.col("n_term"))
+        return F.coalesce(F.try_divide(revealed, information), F.lit(0.0))
+
+    def reaches(n_both: str) -> Column:
+        return F.lit(True) if least is None else disclosure(n_both) >= least
+
+    # A pair need not be counted if it would fall short even with the term in all of the entity's documents.
+    counts = pairs.where(reaches("n_entity")).groupBy("entity", "term", "n_entity", "n_term")
+    counts = counts.agg(F.count("*").alias("n_both"), settings).where(varied & reaches("n_both"))
+    return counts.select("entity", "term", disclosure("n_both").alias("disclosure"))
 
 
 def _term_counts(texts: DataFrame) -> DataFrame:
@@ -126,36 +139,35 @@ def _term_counts(texts: DataFrame) -> DataFrame:
     def count(batch: pa.RecordBatch) -> tuple:
         counts = Counter()
         for text in batch["text"].to_pylist():
-            counts.update(set(map(str.lower, _TERM.findall(text))))
+            counts.update(_terms_of(text))
         return list(counts), list(counts.values())
 
     per_slice = derive_rows(texts.select("text"), "term string, n long", count)
     return per_slice.groupBy("term").agg(F.sum("n").alias("n_term"))
 
 
+def _terms_of(text: str) -> set[str]:
+    return set(map(str.lower, _TERM.findall(text)))
+
+
 def _terms_between(text: str, mentions: Sequence[KindedSpan]) -> list[re.Match]:
     free = gaps(merged(span[1:] for span in mentions), len(text))
     return [term for start, end in free for term in _TERM.finditer(text, start, end)]
 
 
 def _exposed_documents(texts: DataFrame, policy: Policy) -> DataFrame:
-    """The documents that mention an entity, with their terms and the terms near each entity."""
+    """The documents that mention ``entities``, with the ``terms`` outside mentions and the ``masked`` rest."""
 
     def describe(text: str, mentions: Sequence[KindedSpan]) -> tuple:
-        matches = _terms_between(text, mentions)
-        terms = [match[0].lower() for match in matches]
-        nearby: dict[str, set[str]] = {}
-        for kind, start, end in mentions:
-            place = bisect_left(matches, start, key=re.Match.start)
-            around = terms[max(place - policy.reach, 0) : place + policy.reach]
-            nearby.setdefault(canonical(kind, text[start:end]), set()).update(around)
-        return list(set(terms)), [(entity, sorted(around)) for entity, around in nearby.items()]
+        entities = {canonical(kind, text[start:end]) for kind, start, end in mentions}
+        terms = {match[0].lower() for match in _terms_between(text, mentions)}
+        return sorted(entities), sorted(terms), sorted(_terms_of(text) - terms)
 
     def exposed(batch: pa.RecordBatch) -> list:
         rows = zip(*(column.to_pylist() for column in batch.columns))
         return list(zip(*((*key, *describe(text, found)) for *key, text in rows if (found := policy.mentions(text)))))
 
-    return derive_rows(texts, f"doc_id long, variant long, terms array<string>, mentions {_MENTIONS}", exposed)
+    return derive_rows(texts, _EXPOSED, exposed)
 
 
 def _sanitised(text: str | None, revealing: Sequence[dict], policy: Policy) -> tuple[list[KindedSpan], str | None]:

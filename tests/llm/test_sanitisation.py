@@ -1,6 +1,7 @@
 """Every name, address and number here is made up for the tests."""
 
 import math
+import random
 
 import pytest
 from hypothesis import given, settings
@@ -52,6 +53,42 @@ def test_revealing_terms_go_and_other_documents_stay(spark):
     assert all(found[doc_id] == (text, []) for doc_id, text in rows if "@" not in text)
 
 
+@pytest.mark.parametrize(("address", "headed"), [("ada@mail.example", 8), ("quillon@mail.example", 3)])
+def test_a_revealing_term_goes_however_far_it_is_from_the_mention(spark, address, headed):
+    body = prose(1, 200)
+    letters = [f"{'Quillon' if n < headed else 'The'} note{n} {body} {address}" for n in range(8)]
+    found = by_id(sanitise(documents(spark, enumerate(letters + [f"The {body}"] * 92))), "sanitised_text")
+    expected = [letter.replace("Quillon", "[REMOVED]").replace(address, "[EMAIL]") for letter in letters]
+    assert [found[n] for n in range(8)] == expected
+
+
+def test_disclosures_and_hidden_terms_equal_brute_force(spark):
+    draw, addresses = random.Random(1), [f"user{n}@mail.example" for n in range(12)]
+    docs = []
+    for _ in range(300):
+        owners = [n for n in range(12) if draw.random() < 0.02]
+        terms = {f"own{n}x{k}" for n in range(12) for k in range(4) if draw.random() < (n in owners) * 0.8 + k / 300}
+        docs.append((sorted(terms) + [f"w{n}" for n in draw.sample(range(60), 30)], [addresses[n] for n in owners]))
+    docs += docs[:40]
+    expected = {}
+    for address in addresses:
+        own = [frozenset(terms) for terms, named in docs if address in named]
+        for term in frozenset().union(*own):
+            if len(set(both := [terms for terms in own if term in terms])) >= 3:
+                lift = len(both) * len(docs) / (len(own) * sum(term in terms for terms, _ in docs))
+                expected[f"email:{address}", term] = math.log(lift) / math.log(len(docs) / len(own))
+
+    texts = [" ".join(terms + named) for terms, named in docs]
+    given = documents(spark, enumerate(texts))
+    assert {(entity, term): value for entity, term, value in rows_of(disclosures(given))} == pytest.approx(expected)
+    revealing = {term for (_, term), value in expected.items() if value >= 0.85}
+    assert any(0.85 <= value < 0.95 for value in expected.values())
+    found = by_id(sanitise(given), "spans")
+    for n, (terms, named) in enumerate(docs):
+        hidden = {texts[n][start:end] for kind, start, end in spans_of(found[n]) if kind != "email"}
+        assert hidden == revealing.intersection(terms if named else ())
+
+
 def test_listed_phrases_are_protected_like_identifiers(spark):
     rows = [(n, text.replace("ada@mail.example", "Marsh Fever")) for n, text in telling_corpus()]
     found = by_id(sanitise(documents(spark, rows), Policy(protected=["marsh fever"])), "sanitised_text")
