@@ -1,4 +1,4 @@
-"""Each operator applied to a whole stored table, as a report with a row per document or page.
+"""Each operator applied to a whole stored table, as a report with a row per document, page or vector.
 
 A report holds counts, verdicts and SHA-256 digests in place of texts, so that two runs are cheap to compare and
 no personal data or secret is copied. The tables are ``<name>.parquet`` in ``data_dir``.
@@ -6,25 +6,35 @@ no personal data or secret is copied. The tables are ``<name>.parquet`` in ``dat
 
 from __future__ import annotations
 
+import hashlib
+import zlib
 from collections.abc import Mapping, Sequence
 
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from pricesieve import files
+from pricesieve.functions.literals import constant
 from pricesieve.llm.byte_bpe import encode_and_decode
 from pricesieve.llm.decontamination import find_contamination
 from pricesieve.llm.markov import train_randomness_model
 from pricesieve.llm.near_dedup import Likeness, group_near_duplicates
 from pricesieve.llm.quality import judge_quality
-from pricesieve.llm.rows import words_of
+from pricesieve.llm.rows import add_columns, attach, words_of
 from pricesieve.llm.sanitisation import sanitise
 from pricesieve.llm.secret_scan import find_secrets, labelled_samples
 from pricesieve.llm.substring_dedup import remove_repeated_words
 from pricesieve.llm.suffix_dedup import remove_repeated_bytes
 from pricesieve.llm.token_counts import count_tokens
+from pricesieve.llm.token_encoding import TextEncoder
+from pricesieve.llm.token_files import write_token_files
 from pricesieve.llm.url_filter import judge_urls, mine_rules
+from pricesieve.llm.vector_codes import encode_vectors, train_codebooks
+from pricesieve.llm.vectors import fixed_point
 from pricesieve.llm.vocabularies import read_ranks, read_word_pieces, vocabulary_file
+from pricesieve.llm.whitening import fit_whitening, identity_error, whiten
+from pricesieve.scratch import checkpoint, output_folder
 
 URL_RULES = {
     "org/": "allow",
@@ -35,12 +45,13 @@ URL_RULES = {
 }
 BYTE_VOCABULARY = "byte_bpe_50k.tiktoken"
 PIECE_VOCABULARY = "piece_bpe_32k.model"
+WORD_VOCABULARY = "word_bpe_49k.json"
 
 _SMALLEST_SPLIT_BYTES = 4 * 1024 * 1024
 
 
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
-    """One of the corpus tables: documents, pages, labels or benchmark."""
+    """One of the corpus tables: documents, embeddings, pages, labels or benchmark."""
     return spark.read.parquet(f"{data_dir}/{name}.parquet")
 
 
@@ -130,6 +141,67 @@ def token_counts(spark: SparkSession, data_dir: str, *, tokenizer_dir: str | Non
     return count_tokens(_texts(spark, data_dir), pieces).drop("text")
 
 
+def embedding_whitening(spark: SparkSession, data_dir: str, *, components: int = 8) -> DataFrame:
+    """Each usable embedding's whitened value on each leading component, in fixed point with 10 fractional bits.
+
+    ``deviation`` is the vector's exact squared distance from the mean, times ``n`` squared; it is null if that
+    outgrows 64 bits. ``identity_error`` says how far the covariance of all whitened vectors is from the identity.
+    """
+    scaled = fixed_point("embedding", 1024, offset=100_000).alias("embedding")
+    vectors = read_table(spark, data_dir, "embeddings").select("vec_id", scaled)
+    whitening = fit_whitening(vectors, components=components)
+    n, sums = F.lit(whitening.moments.n).cast("long"), constant(whitening.moments.sums.tolist(), "array<long>")
+    offsets = F.zip_with("embedding", sums, lambda entry, total: F.try_subtract(F.try_multiply(n, entry), total))
+    squares = F.transform(offsets, lambda offset: F.try_multiply(offset, offset))
+    deviation = F.aggregate(squares, F.lit(0).cast("long"), lambda total, square: F.try_add(total, square))
+    whitened = checkpoint(whiten(vectors, whitening).select("vec_id", deviation.alias("deviation"), "whitened"))
+    return whitened.select("vec_id", "deviation", F.posexplode("whitened")).select(
+        "vec_id",
+        (F.col("pos") + 1).alias("component"),
+        n.alias("n"),
+        "deviation",
+        F.col("col").alias("whitened"),
+        constant(whitening.explained.tolist(), "array<double>")[F.col("pos")].alias("explained"),
+        F.lit(identity_error(whitened)).alias("identity_error"),
+    )
+
+
+def token_output(
+    spark: SparkSession, data_dir: str, *, tokenizer_dir: str | None = None, output: str | None = None
+) -> DataFrame:
+    """Write all documents' ids to ``<output>/tokens``, and report from those files where each lies, with a CRC-32."""
+
+    def checksums(token_ids: pa.Array) -> list[tuple]:
+        return [(zlib.crc32(ids.astype("<u4")),) for ids in token_ids.to_numpy(zero_copy_only=False)]
+
+    encoder = TextEncoder(vocabulary_file(WORD_VOCABULARY, tokenizer_dir), by_word=True)
+    docs, path = read_table(spark, data_dir, "documents"), f"{output_folder(spark, output)}/tokens"
+    stored = write_token_files(docs, encoder, path, end_id=2).documents()
+    stored = stored.select("doc_id", "start", "n_tokens", "token_ids")
+    return add_columns(stored, "ids_crc32 long", checksums, F.col("token_ids")).drop("token_ids")
+
+
+def vector_codes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each usable embedding's code of 8 parts, in fixed point with 12 fractional bits, and what the code loses.
+
+    ``label_error`` sums the errors of all vectors with the row's label; those without one count together.
+    """
+    scaled = fixed_point("embedding", 4096).alias("embedding")
+    vectors = read_table(spark, data_dir, "embeddings").select("vec_id", "label", scaled)
+    codebooks = train_codebooks(vectors, parts=8, entries=16, rounds=6)
+    coded = checkpoint(encode_vectors(vectors, codebooks).where(F.col("code").isNotNull()).drop("embedding"))
+    by_label = coded.groupBy("label").agg(F.try_sum("error").alias("error"))
+    coded, of_label = attach(coded, by_label, {"label": F.col("label")}, few=True)
+    digest = hashlib.sha256(",".join(map(str, codebooks.ravel())).encode()).hexdigest()
+    return coded.select(
+        "vec_id",
+        F.lower(F.hex("code")).alias("code"),
+        "error",
+        F.col(of_label)["error"].alias("label_error"),
+        F.lit(digest).alias("codebooks_sha256"),
+    )
+
+
 def _texts(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_documents(spark, data_dir).select("doc_id", "text")
 

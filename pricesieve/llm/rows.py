@@ -96,7 +96,7 @@ def row_by_row(function: Callable[..., tuple]) -> Callable[..., list[tuple]]:
 
 def derive_rows(rows: DataFrame, schema: str, compute: Derive) -> DataFrame:
     """Any number of new rows from each slice of ``rows``."""
-    return _map_batches(rows, schema, compute, lambda batches: (part for batch in batches for part in _slices(batch)))
+    return _map_batches(rows, schema, compute, in_slices)
 
 
 def derive_from_groups(rows: DataFrame, key: str, schema: str, compute: Derive) -> DataFrame:
@@ -117,6 +117,11 @@ def derive_from_groups(rows: DataFrame, key: str, schema: str, compute: Derive)
     return _map_batches(rows.repartition(key).sortWithinPartitions(key), schema, compute, whole_groups)
 
 
+def in_slices(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """The same rows in the same order, about a megabyte or one row at a time."""
+    return (part for batch in batches for part in _slices(batch))
+
+
 def _map_batches(rows: DataFrame, schema: str, compute: Callable, recut: Callable) -> DataFrame:
     arrow_schema = to_arrow_schema(StructType.fromDDL(schema))
 

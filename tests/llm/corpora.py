@@ -8,9 +8,11 @@ import pyarrow.parquet as pq
 DOCUMENTS = pa.schema(
     {"doc_id": pa.int64(), "text": pa.string(), "lang": pa.string(), "source": pa.string(), "n_chars": pa.int64()}
 )
+EMBEDDINGS = pa.schema({"vec_id": pa.int64(), "embedding": pa.list_(pa.float32()), "label": pa.int32()})
 TABLES = {
     "documents": DOCUMENTS,
     "benchmark": pa.schema([("item_id", pa.int64()), ("text", pa.string())]),
+    "embeddings": EMBEDDINGS,
     "labels": pa.schema([("doc_id", pa.int64()), ("quality", pa.int32()), ("toxic", pa.int32())]),
     "pages": pa.schema([("page_id", pa.int64()), ("url", pa.string())]),
 }
