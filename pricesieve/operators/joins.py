@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import re
+import uuid
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
@@ -19,35 +20,55 @@ def measured_bytes(frame: DataFrame) -> int:
     return frame.agg(F.sum(F.octet_length(F.to_json(F.struct("*"))))).first()[0] or 0
 
 
+def estimated_bytes(frame: DataFrame) -> int:
+    """The size that Spark's planner takes a frame to have."""
+    return int(str(frame._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()))
+
+
+def will_be_broadcast(frame: DataFrame) -> bool:
+    """Whether Spark finds a frame small enough to broadcast it unasked."""
+    settings = frame.sparkSession._jsparkSession.sessionState().conf()
+    return estimated_bytes(frame) <= settings.autoBroadcastJoinThreshold()
+
+
+def spare_column() -> str:
+    """A column name that no input has."""
+    return f"_{uuid.uuid4().hex}"
+
+
 def join_lookup(
     facts: DataFrame,
     lookup: DataFrame,
     keys: Sequence[str],
     how: str = "inner",
     *,
+    lookup_bytes: int | None = None,
     broadcast_bytes: int = BROADCAST_BYTES,
     rows_per_task: int = ROWS_PER_TASK,
 ) -> DataFrame:
-    """Join ``facts``, which may have hot keys, to the smaller ``lookup``; ``how`` is inner or left.
+    """Join ``facts``, which may have hot keys, to the smaller ``lookup``; ``how`` is inner, left or left_semi.
 
     The lookup is computed once, and broadcast if it measures at most ``broadcast_bytes``. Otherwise each key
     with more than ``rows_per_task`` facts is salted in proportion to its count, and only the lookup rows of
-    those keys are copied.
+    those keys are copied. A caller that has measured an upper bound of the size passes it as ``lookup_bytes``.
     """
-    keys, lookup = list(keys), computed_once(lookup)
-    if measured_bytes(lookup) <= broadcast_bytes:
+    keys = list(keys)
+    if lookup_bytes is None:
+        lookup = computed_once(lookup)
+        lookup_bytes = measured_bytes(lookup)
+    if lookup_bytes <= broadcast_bytes:
         return facts.join(F.broadcast(lookup), keys, how)
 
-    salts = F.ceil(F.count("*") / rows_per_task).alias("_salts")
-    hot = checkpoint(facts.groupBy(*keys).agg(salts).where(F.col("_salts") > 1))
+    salts, salt = spare_column(), spare_column()
+    hot = checkpoint(facts.groupBy(*keys).agg(F.ceil(F.count("*") / rows_per_task).alias(salts)).where(f"{salts} > 1"))
     if measured_bytes(hot) <= BROADCAST_BYTES:
         hot = F.broadcast(hot)
-    width = F.coalesce("_salts", F.lit(1))
+    width = F.coalesce(salts, F.lit(1))
     # The input partition tells exact copies apart and, unlike a random number, is the same on a retry.
-    salt = F.pmod(F.xxhash64(*_hashable_columns(facts), F.spark_partition_id()), width)
-    salted = facts.join(hot, keys, "left").withColumn("_salt", salt)
-    copied = lookup.join(hot, keys, "left").withColumn("_salt", F.explode(F.sequence(F.lit(0), width - 1)))
-    return salted.drop("_salts").join(copied.drop("_salts"), [*keys, "_salt"], how).drop("_salt")
+    drawn = F.pmod(F.xxhash64(*_hashable_columns(facts), F.spark_partition_id()), width)
+    salted = facts.join(hot, keys, "left").withColumn(salt, drawn)
+    copied = lookup.join(hot, keys, "left").withColumn(salt, F.explode(F.sequence(F.lit(0), width - 1)))
+    return salted.drop(salts).join(copied.drop(salts), [*keys, salt], how).drop(salt)
 
 
 def _hashable_columns(frame: DataFrame) -> list[str]:

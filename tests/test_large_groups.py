@@ -89,5 +89,7 @@ def test_a_lookup_is_computed_once(spark, rows):
 
 
 def test_salting_takes_columns_of_any_name_and_type(spark, rows):
-    facts = rows.withColumns({"a.b": F.lit(1), "tags": F.create_map("key", "id")})
-    assert join_lookup(facts, frame(spark, [("hot",)], "key string"), ["key"], broadcast_bytes=0).count() == 1500
+    facts = rows.withColumns({name: F.lit(1) for name in ("a.b", "_salt", "_salts")})
+    facts = facts.withColumn("tags", F.create_map("key", "id"))
+    joined = join_lookup(facts, frame(spark, [("hot",)], "key string"), ["key"], broadcast_bytes=0, rows_per_task=50)
+    assert (joined.columns, joined.count()) == (facts.columns, 1500)
