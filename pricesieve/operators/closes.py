@@ -15,8 +15,10 @@ from pyspark.sql import functions as F
 
 from pricesieve.functions.prices import finite
 from pricesieve.functions.times import utc_date
-from pricesieve.operators.joins import ROWS_PER_TASK
+from pricesieve.operators.bloom import thinned
+from pricesieve.operators.joins import ROWS_PER_TASK, estimated_bytes
 from pricesieve.periods import ALL_TIME, Period, from_micros
+from pricesieve.sources.layout import FLOODING, in_period
 
 # Of rival deliveries the greatest wins: the later candle, the later arrival, then the higher close.
 PRECEDENCE = ("time", "loaded_at", "closed")
@@ -26,14 +28,15 @@ _UNCOUNTED_FEED_BYTES = 16 * 1024 * 1024
 
 
 def day_candles(candles: DataFrame, period: Period = ALL_TIME) -> DataFrame:
-    """The raw day candles of a period. Both conditions reach the scan."""
-    return candles.where((F.col("resolution") == "day") & period.holds("time"))
+    """The raw day candles of a period. Both conditions reach the scan, and the period prunes calendar folders."""
+    return candles.where((F.col("resolution") == "day") & in_period(candles, period))
 
 
 def deliveries(candles: DataFrame, period: Period = ALL_TIME) -> DataFrame:
     """The day candles of a period with their UTC date. A close that is not finite becomes null."""
+    mark = [FLOODING] if FLOODING in candles.columns else []
     return day_candles(candles, period).select(
-        "figi", utc_date("time").alias("dt"), "time", "loaded_at", finite("c").alias("closed")
+        "figi", utc_date("time").alias("dt"), "time", "loaded_at", finite("c").alias("closed"), *mark
     )
 
 
@@ -44,9 +47,12 @@ def winners(
 
     The ``carry`` columns are the winner's; they decide between deliveries that are otherwise equal.
     A ``catalog`` keeps only its own instruments. Spark moves that test down to the scan if the catalog
-    is small enough to broadcast; if it is not, the join meets rows that are no longer skewed.
+    is small enough to broadcast. If it is not, a Bloom filter does most of that work there, and the join
+    meets rows that are no longer skewed.
     """
     keys = ("figi", "dt", *within)
+    if catalog is not None:
+        delivered = thinned(delivered, catalog.select("figi"))
     best = delivered.groupBy(*keys).agg(F.max(F.struct(*PRECEDENCE, *carry)).alias("best"))
     if catalog is not None:
         best = best.join(catalog.select("figi"), "figi", "left_semi")
@@ -58,25 +64,28 @@ def series_winners(
 ) -> DataFrame:
     """The same rows as ``winners``, partitioned by instrument for the windows that follow.
 
-    Deliveries are counted first. Only the instruments with more than ``flood_rows`` are reduced ahead of that
-    shuffle, so all others are shuffled just once. If the floods are too many to list, all are reduced ahead.
+    Only the instruments that flood the feed are reduced ahead of that shuffle, so all others are shuffled just once.
+    """
+    marked, flooding = with_floods(delivered, flood_rows), F.col(FLOODING)
+    reduced = winners(marked.where(flooding), within)
+    calm = marked.where(~flooding).select(*reduced.columns)
+    return winners(calm.unionByName(reduced).repartition("figi"), within, catalog=catalog)
+
+
+def with_floods(delivered: DataFrame, flood_rows: int = ROWS_PER_TASK) -> DataFrame:
+    """Mark the deliveries of the instruments that have over ``flood_rows``, or all if those are too many to list.
+
+    A stored feed is marked by its folders already, so that each file is read once. Any other takes a scan to count,
+    unless one task could take it whole.
     """
-    floods = _floods(delivered, flood_rows)
-    if len(floods) > _MAX_LISTED_FLOODS:
-        return winners(delivered, within, catalog=catalog).repartition("figi")
-    if floods:
-        flooding = F.col("figi").isin(floods)
-        reduced = winners(delivered.where(flooding), within)
-        delivered = delivered.where(~flooding).select(*reduced.columns).unionByName(reduced)
-    return winners(delivered.repartition("figi"), within, catalog=catalog)
-
-
-def _floods(delivered: DataFrame, flood_rows: int) -> list[str]:
-    """The figis with over ``flood_rows`` deliveries. A feed that one task could take whole is not worth counting."""
-    if int(str(delivered._jdf.queryExecution().optimizedPlan().stats().sizeInBytes())) < _UNCOUNTED_FEED_BYTES:
-        return []
-    counts = delivered.groupBy("figi").count().where(F.col("count") > flood_rows)
-    return [row.figi for row in counts.orderBy("figi").limit(_MAX_LISTED_FLOODS + 1).collect()]
+    if FLOODING in delivered.columns:
+        return delivered
+    floods = []
+    if estimated_bytes(delivered) >= _UNCOUNTED_FEED_BYTES:
+        counts = delivered.groupBy("figi").count().where(F.col("count") > flood_rows)
+        floods = [row.figi for row in counts.orderBy("figi").limit(_MAX_LISTED_FLOODS + 1).collect()]
+    is_listed = 0 < len(floods) <= _MAX_LISTED_FLOODS
+    return delivered.withColumn(FLOODING, F.col("figi").isin(floods) if is_listed else F.lit(bool(floods)))
 
 
 def daily_closes(catalog: DataFrame, candles: DataFrame, period: Period = ALL_TIME) -> DataFrame:

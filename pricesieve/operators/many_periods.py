@@ -11,6 +11,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 from datetime import datetime
+from functools import partial
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -18,7 +19,7 @@ from pyspark.sql import functions as F
 from pricesieve.functions.literals import each_of
 from pricesieve.functions.prices import growth_aggregates, growth_ratio
 from pricesieve.functions.times import MICROS_PER_DAY, floor_div, utc_date
-from pricesieve.operators.closes import deliveries, series_winners
+from pricesieve.operators.closes import deliveries, series_winners, with_floods
 from pricesieve.operators.growth import MARKET
 from pricesieve.operators.history import MIN_CLOSES
 from pricesieve.operators.joins import join_lookup
@@ -81,22 +82,26 @@ def requested_stats(catalog: DataFrame, candles: DataFrame, requests: DataFrame)
 
     A request's period runs from ``date_from`` to ``date_to``; its other columns are passed on.
     """
+
+    def stretch(instant: str) -> Column:
+        return floor_div(F.col(instant), _STRETCH_MICROS)
+
     periods = requests.withColumns({"start": F.unix_micros("date_from"), "end": F.unix_micros("date_to")})
-    first, last = periods.agg(F.min("start"), F.max("end")).first()
-    delivered = deliveries(candles, Period(from_micros(first or 0), from_micros(last or 0)))
+    # The requests, repeated per stretch, are the largest of the three lookups below, so one measure serves all.
+    repeated_bytes = F.octet_length(F.to_json(F.struct("*"))) * (F.abs(stretch("end") - stretch("start")) + 1)
+    first, last, size = periods.agg(F.min("start"), F.max("end"), F.sum(repeated_bytes)).first()
+    look_up = partial(join_lookup, lookup_bytes=size or 0)
+    delivered = with_floods(deliveries(candles, Period(from_micros(first or 0), from_micros(last or 0))))
 
     # Candles of one date are rivals only if no requested period ends between them. The ends per date
     # are as few as the requests, however large the feed.
     cuts = requests.groupBy(utc_date("date_to").alias("dt")).agg(F.collect_set("date_to").alias("cuts"))
     slot = F.array_size(F.filter("cuts", lambda cut: cut <= F.col("time")))
-    slotted = join_lookup(delivered, cuts, ["dt"], "left").withColumn("slot", slot)
-    wanted = join_lookup(catalog.select("figi", *MARKET), requests.select(*MARKET).distinct(), MARKET)
+    slotted = look_up(delivered, cuts, ["dt"], "left").withColumn("slot", slot)
+    wanted = look_up(catalog.select("figi", *MARKET), requests.select(*MARKET).distinct(), MARKET, "left_semi")
     steps = price_steps(series_winners(slotted, wanted, within=["slot"])).join(wanted, "figi")
 
-    def stretch(instant: str) -> Column:
-        return floor_div(F.col(instant), _STRETCH_MICROS)
-
     labels = [name for name in requests.columns if name not in ("date_from", "date_to", *MARKET)]
     stretches = F.explode(F.sequence(stretch("start"), stretch("end"))).alias("stretch")
     lookup = periods.select(*MARKET, "start", "end", *labels, stretches)
-    return stats_of_steps(join_lookup(steps.withColumn("stretch", stretch("at")), lookup, [*MARKET, "stretch"]), labels)
+    return stats_of_steps(look_up(steps.withColumn("stretch", stretch("at")), lookup, [*MARKET, "stretch"]), labels)

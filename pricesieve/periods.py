@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from collections.abc import Iterable
 from dataclasses import dataclass
 from datetime import UTC, date, datetime, timedelta
 
@@ -56,6 +57,16 @@ class Period:
             raise ValueError(f"the period {self} needs both a start and an end here")
         return self.start, self.end
 
+    def last_days(self, days: int) -> Period:
+        """The part of the period that is dated at most ``days`` before the date of its end."""
+        start, end = self.bounds()
+        return Period(max(start, midnight(end) - timedelta(days=days)), end)
+
+    def covers(self, other: Period) -> bool:
+        """Whether neither bound of ``other`` lies further out than this period's."""
+        starts_within = not self.start or (other.start is not None and other.start >= self.start)
+        return starts_within and (not self.end or (other.end is not None and other.end <= self.end))
+
     def holds(self, column: str) -> Column:
         """A predicate on a timestamp column, in a form that reaches the Parquet scan."""
         inside = F.lit(True)
@@ -67,3 +78,14 @@ class Period:
 
 
 ALL_TIME = Period()
+
+
+def joined(periods: Iterable[Period]) -> list[Period]:
+    """The same time as some bounded periods, with those that touch or overlap made one."""
+    result: list[Period] = []
+    for start, end in sorted(period.bounds() for period in periods):
+        if result and start <= result[-1].end:
+            result[-1] = Period(result[-1].start, max(end, result[-1].end))
+        else:
+            result.append(Period(start, end))
+    return result

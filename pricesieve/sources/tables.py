@@ -2,13 +2,16 @@
 
 from __future__ import annotations
 
+import re
+from collections.abc import Sequence
 from functools import cached_property
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import NumericType, StructType
 
 from pricesieve import files
+from pricesieve.sources.layout import CALENDAR_FOLDERS, FLOODING, folder_days
 from pricesieve.sources.schemas import SCHEMAS
 
 BATCH_BYTES = 64 * 1024**3
@@ -31,40 +34,72 @@ class Inputs:
 
     @cached_property
     def candles(self) -> DataFrame:
-        return self.read("candles")
-
-    def read(self, table: str) -> DataFrame:
-        """A table with exactly its declared columns and types."""
-        return _as_declared(self.spark.read.schema(self._scan_schema(table)).parquet(self._path(table)), table)
+        """The feed, with the columns of ``sources.layout`` that its folders can give."""
+        schema, folders = self._scan_schema("candles"), self._partition_columns("candles")
+        calendar = [name for name in folders if name in CALENDAR_FOLDERS]
+        layout = [folder_days(calendar)] if calendar else []
+        for name in calendar:
+            schema.add(name, "string")
+        if FLOODING in folders:
+            schema.add(FLOODING, "string")
+            layout.append(F.col(FLOODING).eqNullSafe("true").alias(FLOODING))
+        return self.spark.read.schema(schema).parquet(self.path("candles")).select(*_as_declared("candles"), *layout)
+
+    def read(self, table: str, only_files: Sequence[str] | None = None) -> DataFrame:
+        """A table, or some of its ``files``, with exactly its declared columns and types."""
+        reader, paths = self.spark.read.schema(self._scan_schema(table)), [self.path(table)]
+        if only_files and not files.is_file(self.spark, self.path(table)):
+            reader, paths = reader.option("basePath", self.path(table)), list(map(_without_wildcards, only_files))
+        rows = reader.parquet(*paths).select(*_as_declared(table))
+        return rows if only_files or only_files is None else rows.limit(0)
+
+    def files(self, table: str) -> DataFrame:
+        """The ``path``, ``length`` and ``modified_at`` of each of a table's files. None of them is opened."""
+        listing = self.spark.read.load(self.path(table), "binaryFile", recursiveFileLookup=True)
+        return listing.select("path", "length", F.col("modificationTime").alias("modified_at"))
 
     def stream(self, table: str, files_per_batch: int | None = None, bytes_per_batch: int = BATCH_BYTES) -> DataFrame:
         """A table as a stream of its files, oldest first. A backlog is cut into batches by files, or else by bytes."""
         limit = {"maxFilesPerTrigger": files_per_batch} if files_per_batch else {"maxBytesPerTrigger": bytes_per_batch}
         reader = self.spark.readStream.schema(self._scan_schema(table)).options(**limit)
-        path = self._path(table)
+        path = self.path(table)
         if files.is_file(self.spark, path):
             # The file source takes a plain path for a folder, while a pattern may also match one file.
             path = f"{self.folder}/{{{table}}}.parquet"
-        return _as_declared(reader.parquet(path), table)
+        return reader.parquet(path).select(*_as_declared(table))
 
     def stored_bytes(self) -> int:
-        """The size of the largest table's files."""
-        return max(files.total_bytes(self.spark, self._path(table)) for table in SCHEMAS)
+        """The size of the largest table's files, or of the whole folder if it is a table itself."""
+        largest = max(files.total_bytes(self.spark, self.path(table)) for table in SCHEMAS)
+        return largest or files.total_bytes(self.spark, self.folder)
 
-    def _path(self, table: str) -> str:
+    def path(self, table: str) -> str:
+        """Where a table lies."""
         return f"{self.folder}/{table}.parquet"
 
     def _scan_schema(self, table: str) -> StructType:
         """The declared schema, but with numbers as they are stored: prices may come as decimals."""
         declared = StructType.fromDDL(SCHEMAS[table])
-        stored = {field.name: field.dataType for field in self.spark.read.parquet(self._path(table)).schema}
+        stored = {field.name: field.dataType for field in self.spark.read.parquet(self.path(table)).schema}
         if missing := [name for name in declared.names if name not in stored]:
-            raise MissingColumnsError(f"{self._path(table)} lacks the column(s) {', '.join(missing)}")
+            raise MissingColumnsError(f"{self.path(table)} lacks the column(s) {', '.join(missing)}")
         for field in declared:
             if isinstance(field.dataType, NumericType) and isinstance(stored[field.name], NumericType):
                 field.dataType = stored[field.name]
         return declared
 
+    def _partition_columns(self, table: str) -> list[str]:
+        """The names of a table's partition columns, outermost first."""
+        folder, columns = self.path(table), []
+        while partitions := [name for name in files.children(self.spark, folder) if re.match(r"[^_.].*=", name)]:
+            folder = f"{folder}/{partitions[0]}"
+            columns.append(partitions[0].partition("=")[0])
+        return columns
+
+
+def _as_declared(table: str) -> list[Column]:
+    return [F.col(field.name).cast(field.dataType) for field in StructType.fromDDL(SCHEMAS[table])]
+
 
-def _as_declared(rows: DataFrame, table: str) -> DataFrame:
-    return rows.select(*(F.col(field.name).cast(field.dataType) for field in StructType.fromDDL(SCHEMAS[table])))
+def _without_wildcards(path: str) -> str:
+    return re.sub(r"[\\*?{}\[\]]", r"\\\g<0>", path)
