@@ -3,14 +3,11 @@
 from __future__ import annotations
 
 import uuid
-from collections.abc import Sequence
 
-from pyspark.sql import Column
+from pyspark.sql import Column, SparkSession
 from pyspark.sql import functions as F
 
-_STRICT_JSON = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
 _JSON_NUMBER = r"\A-?(0|[1-9]\d*)(\.\d+)?([eE][+-]?\d+)?\z"
-_ESCAPED_QUOTE = r'\\(["\\]|u0022)'
 _USUAL_TIME = r"\A\d{4}-\d\d-\d\dT\d\d:\d\d:\d\d(Z|[+-]\d\d:\d\d)\z"
 # A calendar date and a time in the basic or the extended format of ISO 8601, to the hour or finer, with a zone.
 _ANY_TIME = r"\A(\d{4})(-?)(\d\d)\2(\d\d)T(\d\d)(?:(:?)(\d\d)(?:\6(\d\d)(?:[.,](\d+))?)?)?(Z|[+-]\d\d(?::?\d\d)?)\z"
@@ -19,44 +16,34 @@ _ANY_TIME = r"\A(\d{4})(-?)(\d\d)\2(\d\d)T(\d\d)(?:(:?)(\d\d)(?:\6(\d\d)(?:[.,](
 _END_MARK = uuid.uuid4().hex
 
 
-def payload_list(body: Column, member: str, fields: Sequence[str]) -> Column:
-    """The array at ``payload.<member>``, as structs that hold ``fields`` as text.
+def allow_repeated_keys(spark: SparkSession) -> None:
+    """Let the session's JSON parser take the last of an object's equal keys. It has no option for a single call."""
+    spark.conf.set("spark.sql.variant.allowDuplicateKeys", True)
 
-    Null unless the body is exactly one well-formed JSON object with an array there. An element that
-    is no object gets null fields and leaves its neighbours intact: such an element fails the typed
-    parse of the whole array, so those few bodies are parsed once more, element by element.
-    """
-    element_type = f"struct<{', '.join(f'{name}: string' for name in fields)}>"
-
-    def parse_element(text: Column, unescaped: Column) -> Column:
-        # An element that is a string may spell an object, but without its escapes it has no quote left.
-        is_object = unescaped.startswith("{") & unescaped.contains('"')
-        return F.from_json(F.when(is_object, text).otherwise("{}"), element_type, _STRICT_JSON)
-
-    texts = (_parse_list(text, member, "string") for text in (body, F.regexp_replace(body, _ESCAPED_QUOTE, "_")))
-    return F.coalesce(_parse_list(body, member, element_type), F.zip_with(*texts, parse_element))
 
+def payload_list(body: Column, member: str, fields: str) -> Column:
+    """The array at ``payload.<member>``, as structs with the DDL ``fields``, from a single parse to a variant.
 
-def _parse_list(body: Column, member: str, element_type: str) -> Column:
-    # from_json keeps the start of a cut-off document and ignores whatever follows a complete one.
-    # Inside an array, either fault keeps the mark after the body from being the second and last element.
-    envelope = F.from_json(
-        F.concat(F.lit("["), body, F.lit(f',{{"mark":"{_END_MARK}"}}]')),
-        f"array<struct<payload: struct<{member}: array<{element_type}>>, mark: string>>",
-        _STRICT_JSON,
-    )
+    Null unless the body is exactly one well-formed JSON object with an array there. An element that is no object
+    becomes null and leaves its neighbours intact. The session must ``allow_repeated_keys``.
+    """
+    # The parser ignores whatever follows a complete document. Inside an array, anything more or less
+    # than one document keeps the mark after the body from being the second element.
+    envelope = F.try_parse_json(F.concat(F.lit("["), body, F.lit(f',"{_END_MARK}"]')))
 
     def only_list(parsed: Column) -> Column:
-        whole = (F.size(parsed) == 2) & (F.get(parsed, 1)["mark"] == _END_MARK)
-        return F.when(whole, F.get(parsed, 0)["payload"][member])
+        is_whole = F.try_variant_get(parsed, "$[1]", "string") == _END_MARK
+        return F.when(is_whole, F.try_variant_get(parsed, f"$[0].payload.{member}", f"array<struct<{fields}>>"))
 
     # Handing the envelope to a lambda parses it once, however often the lambda looks at it.
     return F.transform(F.array(envelope), only_list)[0]
 
 
-def json_number(text: Column) -> Column:
-    """The double that ``text`` spells in JSON's number syntax, or null."""
-    return F.when(text.rlike(_JSON_NUMBER), text.try_cast("double"))
+def json_number(value: Column) -> Column:
+    """The double of a variant that is a number, or a string that spells one in JSON's syntax; otherwise null."""
+    text = value.try_cast("string")
+    is_too_large = text.endswith("Infinity") & (F.schema_of_variant(value) == "DOUBLE")
+    return F.when(text.rlike(_JSON_NUMBER) | is_too_large, text.try_cast("double"))
 
 
 def zoned_timestamp(text: Column) -> Column:

@@ -9,7 +9,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from pricesieve.functions.bodies import json_number, payload_list, zoned_timestamp
+from pricesieve.functions.bodies import allow_repeated_keys, json_number, payload_list, zoned_timestamp
 from pricesieve.functions.prices import finite
 from pricesieve.functions.times import utc_date
 
@@ -18,7 +18,7 @@ ENTRY_FIELDS = ("figi", "name", "currency")
 
 
 def _candle_list() -> Column:
-    return F.when(F.col("status") == "ok", payload_list(F.col("body"), "candles", ["time", "c"]))
+    return F.when(F.col("status") == "ok", payload_list(F.col("body"), "candles", "time string, c variant"))
 
 
 def _failure_reason(candle_list: Column) -> Column:
@@ -27,6 +27,7 @@ def _failure_reason(candle_list: Column) -> Column:
 
 def response_outcomes(responses: DataFrame) -> DataFrame:
     """Each response without its body, and the ``reason`` why it failed: null if it did not."""
+    allow_repeated_keys(responses.sparkSession)
     return responses.select(*REQUEST_COLUMNS, _failure_reason(_candle_list()).alias("reason"))
 
 
@@ -37,6 +38,7 @@ def failed_responses(outcomes: DataFrame) -> DataFrame:
 
 def unpack_responses(responses: DataFrame) -> DataFrame:
     """Parse every distinct response. ``reason`` marks failures and ``time`` the usable elements."""
+    allow_repeated_keys(responses.sparkSession)
     return (
         responses.dropDuplicates(["response_id"])
         .withColumn("candles", _candle_list())
@@ -76,10 +78,11 @@ def skipped_candles(unpacked: DataFrame) -> DataFrame:
 
 def unpack_pages(pages: DataFrame) -> DataFrame:
     """Parse every distinct catalog page. ``reason`` marks unreadable pages and incomplete entries."""
+    allow_repeated_keys(pages.sparkSession)
     page_columns = ("page_id", "run_id", "kind", "fetched_at")
     entries = (
         pages.dropDuplicates(["page_id"])
-        .withColumn("entries", payload_list(F.col("body"), "instruments", ENTRY_FIELDS))
+        .withColumn("entries", payload_list(F.col("body"), "instruments", "figi string, name string, currency string"))
         .withColumn("readable", F.col("entries").isNotNull())
         .select(*page_columns, "readable", F.posexplode_outer("entries").alias("pos", "entry"))
     )
