@@ -6,35 +6,21 @@ import uuid
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql.types import StructType
 
 from pricesieve import files
 from pricesieve.scratch import computed_once
-from pricesieve.sinks.parquet import read_folders
+from pricesieve.sinks.parquet import PartitionedTable
 from pricesieve.sinks.partitioning import Partitioning
 
 
-class GrowingTable:
+class GrowingTable(PartitionedTable):
     """A table with one row per value of ``keys``. An insert that stops midway is completed by making it again."""
 
     def __init__(
         self, spark: SparkSession, path: str, schema: str, keys: Sequence[str], partitioning: Partitioning
     ) -> None:
-        self.spark = spark
-        self.path = path
+        super().__init__(spark, path, schema, partitioning)
         self.keys = list(keys)
-        self.partitioning = partitioning
-        self._schema = StructType.fromDDL(schema)
-
-    def partitions(self) -> list[str]:
-        """The partitions that have been written to."""
-        return self.partitioning.of_folder(self.spark, self.path)
-
-    def read(self, partitions: Sequence[str] | None = None) -> DataFrame:
-        """The rows of the given partitions, or of all."""
-        wanted = [value for value in self.partitions() if partitions is None or value in partitions]
-        folders = [f"{self.path}/{self.partitioning.name}={value}" for value in wanted]
-        return read_folders(self.spark, folders, self._schema, basePath=self.path)
 
     def insert(self, rows: DataFrame) -> None:
         """Add those of some rows with distinct keys that are not stored yet. No stored file is touched."""
@@ -43,7 +29,7 @@ class GrowingTable:
             rows = rows.join(self.read(self.partitioning.of_rows(rows)), self.keys, "left_anti")
         # A plain append would also commit whatever files a killed append had left in the folder.
         own_folder = f"{self.path}/_staging/{uuid.uuid4().hex}"
-        for value in self.partitioning.write(rows.select(*self._schema.names), own_folder):
+        for value in self.partitioning.write(rows.select(*self.schema.names), own_folder):
             partition = f"{self.partitioning.name}={value}"
             for name in files.children(self.spark, f"{own_folder}/{partition}"):
                 files.move(self.spark, f"{own_folder}/{partition}/{name}", f"{self.path}/{partition}/{name}")

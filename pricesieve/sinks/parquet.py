@@ -17,6 +17,7 @@ from pricesieve.session import session_setting
 from pricesieve.sinks.partitioning import Partitioning
 
 _VERSIONS = "_versions"
+_REPLACED = "-replaced"
 _LISTING_TASKS = "spark.sql.sources.parallelPartitionDiscovery.parallelism"
 
 
@@ -39,22 +40,48 @@ def read_folders(spark: SparkSession, folders: Sequence[str], schema: StructType
         return spark.read.schema(schema).options(**options).parquet(*folders).select(*schema.names)
 
 
+class PartitionedTable:
+    """A folder with a subfolder per partition, as Spark writes it."""
+
+    def __init__(self, spark: SparkSession, path: str, schema: str, partitioning: Partitioning) -> None:
+        self.spark = spark
+        self.path = path
+        self.schema = StructType.fromDDL(schema)
+        self.partitioning = partitioning
+
+    def partitions(self, among: Sequence[str] | None = None) -> list[str]:
+        """The partitions that have been written to, of all or ``among`` some."""
+        stored = self.partitioning.of_folder(self.spark, self.path)
+        return [value for value in stored if among is None or value in among]
+
+    def read(self, partitions: Sequence[str] | None = None) -> DataFrame:
+        """The rows of the given partitions, or of all."""
+        folders = [f"{self.path}/{self.partitioning.name}={value}" for value in self.partitions(partitions)]
+        return read_folders(self.spark, folders, self.schema, basePath=self.path)
+
+
 @contextmanager
 def new_version(spark: SparkSession, path: str) -> Iterator[str]:
     """A folder to write to, which takes the place of ``path`` only if the ``with`` block ends well.
 
     Nothing is deleted: what was there before stays in ``_versions``, beside ``path``, until it is expired by hand.
+    The swap takes two renames. If the last run stopped between them, the table that it moved away is put back first.
     """
     parent, name = posixpath.split(path.rstrip("/"))
-    draft = posixpath.join(parent, _VERSIONS, f"{name}-{datetime.now(UTC):%Y%m%dT%H%M%S}-{uuid.uuid4().hex}")
+    versions = posixpath.join(parent, _VERSIONS)
+    if not files.exists(spark, path):
+        kept = files.children(spark, versions)
+        if unfinished := [each for each in kept if each.rsplit("-", 2)[0] == name and each + _REPLACED in kept]:
+            files.move(spark, f"{versions}/{unfinished[-1]}{_REPLACED}", path)
+    draft = f"{versions}/{name}-{datetime.now(UTC):%Y%m%dT%H%M%S}-{uuid.uuid4().hex}"
     yield draft
     if files.exists(spark, path):
-        files.move(spark, path, f"{draft}-replaced")
+        files.move(spark, path, draft + _REPLACED)
     files.move(spark, draft, path)
 
 
 def replace_table(rows: DataFrame, path: str, partitioning: Partitioning | None = None) -> DataFrame:
-    """Write ``rows`` in place of the table at ``path``, and return them as read back. A failure changes nothing."""
+    """Write ``rows`` in place of the table at ``path``, and return them as read back. A failed write keeps it."""
     with new_version(rows.sparkSession, path) as draft:
         if partitioning:
             partitioning.write(rows, draft)
@@ -72,6 +99,13 @@ def empty_partition(spark: SparkSession, path: str, **partition: object) -> None
     """Leave one partition without rows, which ``replace_partitions`` has no row to ask for. It takes no Spark job."""
     folder = "/".join(f"{name}={value}" for name, value in partition.items())
     if files.children(spark, f"{path}/{folder}"):
-        parent, name = posixpath.split(path)
-        files.move(spark, f"{path}/{folder}", posixpath.join(parent, _VERSIONS, f"{name}-{uuid.uuid4().hex}", folder))
+        set_aside(spark, path, [folder])
     files.make_folder(spark, f"{path}/{folder}")
+
+
+def set_aside(spark: SparkSession, path: str, folders: Sequence[str]) -> None:
+    """Take some folders out of the table at ``path``, and keep them in ``_versions`` beside it."""
+    parent, name = posixpath.split(path)
+    version = posixpath.join(parent, _VERSIONS, f"{name}-{uuid.uuid4().hex}")
+    for folder in folders:
+        files.move(spark, f"{path}/{folder}", f"{version}/{folder}")

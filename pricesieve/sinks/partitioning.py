@@ -26,9 +26,13 @@ class Partitioning(NamedTuple):
         prefix = f"{self.name}="
         return [name.removeprefix(prefix) for name in files.children(spark, folder) if name.startswith(prefix)]
 
+    def spread(self, rows: DataFrame) -> DataFrame:
+        """Add the partition column, and deal the rows so that a small partition gets one task and a large one many."""
+        return rows.withColumn(self.name, self.value).hint("rebalance", self.name)
+
     def write(self, rows: DataFrame, folder: str) -> list[str]:
-        """Write a new folder and list its partitions. A small one gets one file, and a large one many tasks."""
-        rows.withColumn(self.name, self.value).hint("rebalance", self.name).write.partitionBy(self.name).parquet(folder)
+        """Write a new folder and list its partitions."""
+        self.spread(rows).write.partitionBy(self.name).parquet(folder)
         return self.of_folder(rows.sparkSession, folder)
 
 
