@@ -47,6 +47,12 @@ class Report:
         """The latest due time at or before ``instant``."""
         return as_utc(instant) - (as_utc(instant) - self.first_due) % timedelta(days=self.every_days)
 
+    def dues_over(self, span: Period) -> list[datetime]:
+        """The ends of the editions whose periods overlap ``span``."""
+        start, end = span.bounds()
+        step, before = timedelta(days=self.every_days), self.last_due(start)
+        return [before + number * step for number in range(1, -((before - end - timedelta(days=self.days)) // step))]
+
     def covers(self) -> Column:
         """Whether a catalog row is a candidate for this report."""
         return (F.col("kind") == self.kind) & F.col("currency").isin(*self.currencies)
