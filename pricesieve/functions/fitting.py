@@ -7,88 +7,108 @@ from collections.abc import Sequence
 from typing import NamedTuple
 
 import numpy as np
-from numpy.lib.stride_tricks import sliding_window_view
+
+from pricesieve.functions.jumps import Splits, find_splits, sound_closes
 
 # The model of Taylor and Letham, "Forecasting at Scale" (2018), at its usual settings.
 BENDS = 25
 BEND_RANGE = 0.8
-HARMONICS = 10
-YEAR_DAYS = 365.25
-SEASON_MIN_DAYS = 730
+FLEXIBILITY = 0.05
 SEASON_SCALE = 10.0
-BAND_SHARE = 0.8
 
-# A close further than this share from the median of so many closes around it is taken for a bad print.
-BAD_PRINT_SHARE = 0.5
-BAD_PRINT_WINDOW = 7
 # Over all closes, bad prints included, a model's error is at most so many times the least-squares line's.
 MAX_ERROR_OVER_LINE = 1.04
 
-# Floors for a series that the model fits exactly: it stays solvable, and rounding stays inside its band.
+# Floors for a series that the model fits exactly, so that it stays solvable.
 _MIN_VARIANCE = 1e-10
 _MIN_RIDGE = 1e-6
-_MIN_BAND = 1e-7
 _ROUNDING = 1e-13
 
 
+class Season(NamedTuple):
+    """A Fourier series with a period of ``days``, which is fitted only to closes that span ``min_span`` days."""
+
+    days: float
+    harmonics: int
+    min_span: int
+
+    def waves(self, days: np.ndarray, wanted: bool) -> np.ndarray:
+        """A column per sine and then per cosine on each of some epoch days; none if the season is not ``wanted``."""
+        angles = np.outer(days % self.days, np.arange(1, wanted * self.harmonics + 1)) * (2 * np.pi / self.days)
+        return np.hstack([np.sin(angles), np.cos(angles)])
+
+
+YEARLY = Season(days=365.25, harmonics=10, min_span=730)
+WEEKLY = Season(days=7.0, harmonics=3, min_span=14)
+
+
+class ModelSettings(NamedTuple):
+    """The prior scale of a bend, with time and price both scaled to 1, and which seasons a long enough series gets."""
+
+    flexibility: float = FLEXIBILITY
+    yearly: bool = True
+    weekly: bool = False
+
+
 class Model(NamedTuple):
     """With ``t`` the days since the first point, the trend starts as ``intercept + slope * t``.
 
-    From each of ``bend_days`` on, the slope changes by the matching entry of ``bend_sizes``. ``season``
-    holds the weights of the yearly sines and then of the cosines. ``band`` is the distance from the
-    model within which ``BAND_SHARE`` of the points lie, and ``daily_band`` the same for one day's change
-    in that distance.
+    From each of ``bend_days`` on, the slope changes by the matching entry of ``bend_sizes``. The bends on and just
+    before each of ``split_days`` are no turn of the market: they make the one-day ramp to the price after a split.
+    ``season`` and ``week_season`` hold the weights of the yearly and the weekly waves, or are empty.
     """
 
     intercept: float
     slope: float
     bend_days: np.ndarray
     bend_sizes: np.ndarray
+    split_days: np.ndarray
     season: np.ndarray
-    band: float
-    daily_band: float
-    train_rmse: float
+    week_season: np.ndarray
+    train_rmse: float = 0.0
 
+    def trend(self, elapsed: np.ndarray) -> np.ndarray:
+        """The trend so many days after the first point."""
+        bent = np.maximum(elapsed[:, None] - self.bend_days, 0) @ self.bend_sizes
+        return self.intercept + self.slope * elapsed + bent
 
-def sound_closes(closes: np.ndarray) -> np.ndarray:
-    """Which closes are no bad prints. In a series too short or too wild to tell, all count as sound."""
-    if len(closes) >= BAD_PRINT_WINDOW:
-        reach = BAD_PRINT_WINDOW // 2
-        mirrored = np.concatenate([closes[reach:0:-1], closes, closes[-2 : -reach - 2 : -1]])
-        typical = np.sort(sliding_window_view(mirrored, BAD_PRINT_WINDOW))[:, reach]
-        sound = np.abs(closes - typical) <= BAD_PRINT_SHARE * np.abs(typical)
-        if 2 * sound.sum() > len(closes):
-            return sound
-    return np.ones(len(closes), bool)
+    def values(self, days: np.ndarray, first_day: int) -> np.ndarray:
+        """Trend and seasons together, on some epoch days."""
+        yearly = YEARLY.waves(days, len(self.season) > 0) @ self.season
+        return self.trend(days - first_day) + yearly + WEEKLY.waves(days, len(self.week_season) > 0) @ self.week_season
 
 
 class _Series:
     """One series, with time and price scaled to 1 and reduced to what the search for its bends needs.
 
-    The line and the season are linear in their weights, so they are solved for once, against the sound closes
-    and against every possible bend. The bends can then be chosen from the small matrix ``moments`` alone.
+    Closes before a split are brought to the scale of those after it. The line and the seasons are linear in their
+    weights, so they are solved for once, against the sound closes and against every possible bend. The bends can then
+    be chosen from the small matrix ``moments`` alone.
     """
 
-    def __init__(self, days: np.ndarray, closes: np.ndarray) -> None:
+    def __init__(self, days: np.ndarray, closes: np.ndarray, settings: ModelSettings) -> None:
+        self.days, self.elapsed, self.closes = days, days - days[0], closes
         self.sound = sound = sound_closes(closes)
-        self.gaps = np.diff(days[sound])
-        self.span = float(days[-1] - days[0])
-        self.scale = float(np.abs(closes[sound]).max() or np.abs(closes).max() or 1)
-        self.time, self.values = (days - days[0]) / self.span, closes / self.scale
+        self.splits = find_splits(self.elapsed[sound], closes[sound])
+        adjusted = closes * self.splits.to_latest_scale(self.elapsed)
+        self.span = float(self.elapsed[-1])
+        self.scale = float(np.abs(adjusted[sound]).max() or np.abs(adjusted).max() or 1)
+        time, values = self.elapsed / self.span, adjusted / self.scale
         last_row = max(int(sound.sum() * BEND_RANGE) - 1, 0)
         bend_rows = np.flatnonzero(sound)[np.linspace(0, last_row, min(BENDS, last_row) + 1).round().astype(int)[1:]]
-        self.bend_days = days[bend_rows] - days[0]
+        self.bend_days = self.elapsed[bend_rows]
 
         # One column per bend, left at zero where a short series has fewer, and the closes last.
         targets = np.zeros((len(days), BENDS + 1))
-        targets[:, : len(bend_rows)] = np.maximum(self.time[:, None] - self.time[bend_rows], 0)
-        targets[:, -1] = self.values
+        targets[:, : len(bend_rows)] = np.maximum(time[:, None] - time[bend_rows], 0)
+        targets[:, -1] = values
 
-        harmonics = HARMONICS if self.span >= SEASON_MIN_DAYS else 0
-        angles = np.outer(days, np.arange(1, harmonics + 1)) * (2 * np.pi / YEAR_DAYS)
-        smooth = np.column_stack([np.ones(len(days)), self.time, np.sin(angles), np.cos(angles)])
-        season_penalty = max(self.values[sound].var() / SEASON_SCALE**2, _MIN_RIDGE)
-        ridge = np.diag([0, 0, *[season_penalty] * (2 * harmonics)])
+        yearly = YEARLY.waves(days, settings.yearly and self.span >= YEARLY.min_span)
+        weekly = WEEKLY.waves(days, settings.weekly and self.span >= WEEKLY.min_span)
+        self.n_yearly = yearly.shape[1]
+        smooth = np.column_stack([np.ones(len(days)), time, yearly, weekly])
+        season_penalty = max(values[sound].var() / SEASON_SCALE**2, _MIN_RIDGE)
+        ridge = np.diag([0, 0, *[season_penalty] * (smooth.shape[1] - 2)])
 
         self.explained = np.linalg.solve(smooth[sound].T @ smooth[sound] + ridge, smooth[sound].T @ targets[sound])
         self.left_over = targets - smooth @ self.explained
@@ -96,29 +116,37 @@ class _Series:
 
     def model(self, bends: np.ndarray) -> Model:
         """The model that goes with the chosen bends, in units of price and days."""
-        mix = np.append(-bends, 1.0)
-        weights, errors = self.explained @ mix, self.left_over @ mix
-        if not self.sound.all():
-            line = np.polynomial.polynomial.polyfit(self.time, self.values, 1)
-            line_errors = self.values - line[0] - line[1] * self.time
-            own = _share_within_bound(errors, line_errors)
-            bends, weights, errors = own * bends, own * weights, own * errors + (1 - own) * line_errors
-            weights[:2] += (1 - own) * line
-        used = np.flatnonzero(bends)
-        return Model(
-            intercept=weights[0] * self.scale,
-            slope=weights[1] * self.scale / self.span,
-            bend_days=self.bend_days[used],
-            bend_sizes=bends[used] * self.scale / self.span,
-            season=weights[2:] * self.scale,
-            band=max(_band(errors), _MIN_BAND) * self.scale,
-            daily_band=_band(np.diff(errors[self.sound]) / np.sqrt(self.gaps)) * self.scale,
-            train_rmse=np.sqrt(np.mean(errors**2)) * self.scale,
+        mix, used = np.append(-bends, 1.0), np.flatnonzero(bends)
+        weights, errors = self.explained @ mix * self.scale, self.left_over @ mix
+        bent = self.bend_days[used], bends[used] * self.scale / self.span
+        seasons = np.split(weights[2:], [self.n_yearly])
+        model = Model(weights[0], weights[1] / self.span, *bent, self.splits.days, *seasons)
+        if len(self.splits.days):
+            model = _with_ramps(model, self.splits)
+            errors = (self.closes - model.values(self.days, self.days[0])) / self.scale
+        if len(self.splits.days) or not self.sound.all():
+            model, errors = self._no_worse_than_the_line(model, errors)
+        return model._replace(train_rmse=np.sqrt(np.mean(errors**2)) * self.scale)
+
+    def _no_worse_than_the_line(self, model: Model, errors: np.ndarray) -> tuple[Model, np.ndarray]:
+        intercept, slope = np.polynomial.polynomial.polyfit(self.elapsed, self.closes / self.scale, 1)
+        line_errors = self.closes / self.scale - intercept - slope * self.elapsed
+        own = _share_within_bound(errors, line_errors)
+        blend = model._replace(
+            intercept=own * model.intercept + (1 - own) * intercept * self.scale,
+            slope=own * model.slope + (1 - own) * slope * self.scale,
+            **{part: own * getattr(model, part) for part in ("bend_sizes", "season", "week_season")},
         )
+        return blend, own * errors + (1 - own) * line_errors
 
 
-def _band(errors: np.ndarray) -> float:
-    return np.sort(np.abs(errors))[math.ceil(BAND_SHARE * len(errors)) - 1]
+def _with_ramps(model: Model, splits: Splits) -> Model:
+    """Put a trend on the latest scale back on that of each day. It stays continuous, as each split takes one day."""
+    corners = np.unique(np.concatenate([[0], model.bend_days, splits.days - 1, splits.days]))
+    knots = np.append(corners, corners[-1] + 1)
+    levels = model.trend(knots) / splits.to_latest_scale(knots)
+    slopes = np.diff(levels) / np.diff(knots)
+    return model._replace(intercept=levels[0], slope=slopes[0], bend_days=corners[1:], bend_sizes=np.diff(slopes))
 
 
 def _share_within_bound(errors: np.ndarray, line_errors: np.ndarray) -> float:
@@ -131,17 +159,18 @@ def _share_within_bound(errors: np.ndarray, line_errors: np.ndarray) -> float:
 
 
 def fit_trend_and_season(
-    days: Sequence[np.ndarray], closes: Sequence[np.ndarray], flexibility: Sequence[float]
+    days: Sequence[np.ndarray], closes: Sequence[np.ndarray], settings: Sequence[ModelSettings]
 ) -> list[Model]:
-    """Fit each series a line with a few bends, plus a yearly Fourier season if it is long enough.
+    """Fit each series a line with a few bends, plus the Fourier seasons that it is long enough for.
 
-    Bad prints are left out of the fit but count in its error. Bends have a Laplace prior of scale
-    ``flexibility``, and the noise level is estimated with them. The solution is exact, so a series gets
-    the same model in whatever batch it arrives.
+    Bad prints are left out of the fit but count in its error, and a split becomes a ramp and not a trend. Bends have
+    a Laplace prior, and the noise level is estimated with them. The solution is exact, so a series gets the same
+    model in whatever batch it arrives.
     """
-    series = list(map(_Series, days, closes))
-    sizes = np.array([each.sound.sum() for each in series])
-    bends = most_probable_bends(np.stack([each.moments for each in series]), sizes, np.asarray(flexibility))
+    if not (series := list(map(_Series, days, closes, settings))):
+        return []
+    sizes, flexibility = [each.sound.sum() for each in series], [each.flexibility for each in settings]
+    bends = most_probable_bends(np.stack([each.moments for each in series]), np.array(sizes), np.array(flexibility))
     return [each.model(found) for each, found in zip(series, bends)]
 
 

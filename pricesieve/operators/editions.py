@@ -13,6 +13,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from pricesieve.functions.literals import records
+from pricesieve.functions.prices import finite
 from pricesieve.functions.times import MICROS_PER_DAY, date_of_micros, floor_div, micros_between, utc_date
 from pricesieve.operators.closes import PRECEDENCE, deliveries, series_winners, winners
 from pricesieve.operators.growth import series_stats
@@ -113,9 +114,7 @@ def timely_deliveries(delivered: DataFrame, reports: Sequence[Report]) -> DataFr
     return winners(slotted, within=["slot"]).drop("slot")
 
 
-def first_known_stats(
-    catalog: DataFrame, timely: DataFrame, reports: Sequence[Report], until: datetime, after: datetime | None = None
-) -> DataFrame:
+def first_known_stats(catalog: DataFrame, timely: DataFrame, reports: Sequence[Report], until: datetime) -> DataFrame:
     """Statistics per edition and instrument from what had been loaded before the edition's end.
 
     A delivery is its date's close from the moment it is visible until a stronger rival is. The rows
@@ -126,13 +125,29 @@ def first_known_stats(
     beaten = F.min(visible).over(rivals.rowsBetween(Window.unboundedPreceding, -1))
     spans = timely.repartition("figi").withColumn("beaten", beaten)
 
-    since = visible if after is None else F.greatest(visible, F.lit(to_micros(after)))
     expiry = F.least(F.unix_micros("time") + F.col("days") * MICROS_PER_DAY, F.col("beaten"), F.lit(to_micros(until)))
     subscribed = spans.join(_subscriptions(catalog, reports), "figi")
-    paired = subscribed.withColumn("end", F.explode(_dues_between(since, expiry)))
+    paired = subscribed.withColumn("end", F.explode(_dues_between(visible, expiry)))
     return _with_market(series_stats(paired, "days", "end"), catalog)
 
 
+def edition_deliveries(candles: DataFrame, reports: Sequence[Report]) -> DataFrame:
+    """Each day candle as a delivery, once per ``report, days, end`` that holds its time and ends after it was loaded.
+
+    Other candles get no schedule. A filter would be pushed below a stream's watermark, and stop them from moving it.
+    """
+    scheduled = candles.select("*", F.inline(F.when(F.col("resolution") == "day", _schedules(reports))))
+    visible = F.unix_micros(F.greatest("time", "loaded_at"))
+    ends = _dues_between(visible, F.unix_micros("time") + F.col("days") * MICROS_PER_DAY)
+    delivery = ("figi", utc_date("time").alias("dt"), "time", "loaded_at", finite("c").alias("closed"))
+    return scheduled.select("report", "days", F.explode(ends).alias("end"), *delivery)
+
+
+def candidates(catalog: DataFrame, reports: Sequence[Report]) -> DataFrame:
+    """``figi, report, currency`` of the instruments that a report covers."""
+    return catalog.where(covered_by(reports)).select("figi", F.col("kind").alias("report"), "currency")
+
+
 def edition_rows(catalog: DataFrame, stats: DataFrame, reports: Sequence[Report]) -> DataFrame:
     """The report rows of edition statistics. Names are attached to the few rows that win a place."""
     return report_rows(places(stats, reports).join(catalog.select("figi", "name"), "figi"), reports)

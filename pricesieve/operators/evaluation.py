@@ -12,6 +12,7 @@ from datetime import date
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from pricesieve.functions.fitting import ModelSettings
 from pricesieve.functions.prices import root_mean_square
 from pricesieve.operators.forecasting import MIN_POINTS, evaluate, fit_models, gather_points, predict
 
@@ -21,10 +22,11 @@ def _on_held_out(models: DataFrame) -> DataFrame:
     return evaluate(models.select("*", F.inline("held_out")).drop("held_out"), F.date_from_unix_date("day"))
 
 
-def backtest(split: DataFrame) -> DataFrame:
+def backtest(split: DataFrame, settings: ModelSettings, *, with_band: bool = False) -> DataFrame:
     """Every row of a split, with the values of a model fitted to the instrument's train rows alone."""
     series = gather_points(split, F.col("split") == "train").where(F.size("points") >= MIN_POINTS)
-    return predict(split, fit_models(series.withColumn("last_y", F.element_at("points.y", -1))))
+    series = series.withColumn("last_y", F.element_at("points.y", -1))
+    return predict(split, fit_models(series, settings, with_band=with_band))
 
 
 def held_out_errors(backtested: DataFrame) -> DataFrame:
@@ -61,7 +63,9 @@ def errors_by_horizon(backtested: DataFrame) -> DataFrame:
     )
 
 
-def cross_validate(rows: DataFrame, cutoffs: Sequence[date], horizon_days: int, min_train: int) -> DataFrame:
+def cross_validate(
+    rows: DataFrame, cutoffs: Sequence[date], horizon_days: int, min_train: int, settings: ModelSettings
+) -> DataFrame:
     """Per instrument and cutoff, the relative error on the positive closes of the days that follow."""
 
     def is_tested(point: Column) -> Column:
@@ -76,7 +80,7 @@ def cross_validate(rows: DataFrame, cutoffs: Sequence[date], horizon_days: int,
         .withColumn("last_y", F.element_at("points.y", -1))
     )
     return (
-        _on_held_out(fit_models(trials))
+        _on_held_out(fit_models(trials, settings))
         .groupBy("figi", "cutoff", "n_train")
         .agg(
             F.count("*").alias("n_test"),
@@ -86,7 +90,9 @@ def cross_validate(rows: DataFrame, cutoffs: Sequence[date], horizon_days: int,
     )
 
 
-def tune_flexibility(split: DataFrame, levels: Sequence[float], valid_share: float, min_train: int) -> DataFrame:
+def tune_flexibility(
+    split: DataFrame, levels: Sequence[float], valid_share: float, min_train: int, settings: ModelSettings
+) -> DataFrame:
     """Per instrument and ``level`` from 1, the errors on its earlier and its latest train closes.
 
     ``chosen`` marks the level that does best on the latest; of equals, the stiffest.
@@ -100,11 +106,11 @@ def tune_flexibility(split: DataFrame, levels: Sequence[float], valid_share: flo
             "figi",
             F.slice("points", 1, F.col("n_fit")).alias("points"),
             F.slice("points", F.col("n_fit") + 1, F.col("n_valid")).alias("held_out"),
-            F.posexplode(F.lit(sorted(map(float, levels)))).alias("index", "flexibility"),
+            F.posexplode(_stiffest_first(levels)).alias("index", "flexibility"),
         )
     )
     scores = (
-        _on_held_out(fit_models(trials, F.col("flexibility")))
+        _on_held_out(fit_models(trials, settings, F.col("flexibility")))
         .groupBy("figi", (F.col("index") + 1).cast("bigint").alias("level"))
         .agg(
             F.max("n_train").alias("n_fit"),
@@ -115,3 +121,14 @@ def tune_flexibility(split: DataFrame, levels: Sequence[float], valid_share: flo
     )
     best_first = Window.partitionBy("figi").orderBy("valid_rmse", "level")
     return scores.withColumn("chosen", F.row_number().over(best_first) == 1)
+
+
+def tuned_models(split: DataFrame, trials: DataFrame, levels: Sequence[float], settings: ModelSettings) -> DataFrame:
+    """Models of all train closes, each at the ``level`` that its ``trials`` chose, or without any at the default."""
+    series = gather_points(split, F.col("split") == "train").where(F.size("points") >= MIN_POINTS)
+    levelled = series.join(trials.where("chosen").select("figi", "level"), "figi", "left")
+    return fit_models(levelled, settings, F.get(_stiffest_first(levels), (F.col("level") - 1).cast("int")))
+
+
+def _stiffest_first(levels: Sequence[float]) -> Column:
+    return F.lit(sorted(map(float, levels))).cast("array<double>")

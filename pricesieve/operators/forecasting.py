@@ -1,6 +1,7 @@
 """One trend and season model per series, fitted in parallel and evaluated by Spark expressions.
 
-A model is one row: the fields of ``functions.fitting.Model``, and the number and dates of its points.
+A model is one row: the number and dates of its points, its ``ModelSettings``, the fields of ``fitting.Model`` and,
+where a band is wanted, those of ``bands.Band``.
 """
 
 from __future__ import annotations
@@ -13,21 +14,25 @@ import pandas as pd
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from pricesieve.functions.fitting import HARMONICS, SEASON_MIN_DAYS, YEAR_DAYS, Model, fit_trend_and_season
+from pricesieve.functions.bands import Band, calibrated_bands
+from pricesieve.functions.fitting import WEEKLY, YEARLY, Model, ModelSettings, Season, fit_trend_and_season
 from pricesieve.functions.literals import count_up_to
 
-# The usual prior scale of a bend, with time and price both scaled to 1.
-FLEXIBILITY = 0.05
-
 # A line needs two points.
 MIN_POINTS = 2
 
-_PARAMETER_SCHEMA = (
-    "intercept double, slope double, bend_days array<int>, bend_sizes array<double>, season array<double>, "
-    "band double, daily_band double, train_rmse double"
+_CURVE_SCHEMA = (
+    "intercept double, slope double, bend_days array<int>, bend_sizes array<double>, split_days array<int>, "
+    "season array<double>, week_season array<double>, train_rmse double"
+)
+_BAND_SCHEMA = "relative boolean, band double, start_band double, daily_band double"
+MODEL_SCHEMA = (
+    "figi string, n_train bigint, first_ds date, last_ds date, has_yearly boolean, "
+    f"settings struct<flexibility: double, yearly: boolean, weekly: boolean>, {_CURVE_SCHEMA}, {_BAND_SCHEMA}"
 )
-MODEL_SCHEMA = f"figi string, n_train bigint, first_ds date, last_ds date, has_yearly boolean, {_PARAMETER_SCHEMA}"
 
+# In logarithms. It keeps the band finite on any date.
+_WIDEST_BAND = 50.0
 _SERIES_PER_SOLVE = 128
 
 
@@ -44,29 +49,39 @@ def gather_points(rows: DataFrame, use: Column | None = None, **more: Column) ->
     return rows.groupBy("figi").agg(*(value.alias(name) for name, value in aggregates.items()))
 
 
-def fit_models(series: DataFrame, flexibility: Column | float = FLEXIBILITY) -> DataFrame:
-    """Replace each row's ``points`` with a model. With too few points, its parameters are null."""
+def fit_models(
+    series: DataFrame, settings: ModelSettings, flexibility: Column | None = None, *, with_band: bool = False
+) -> DataFrame:
+    """Replace each row's ``points`` with a model. With too few points, its parameters are null.
+
+    A row's ``flexibility``, unless null, overrides that of the ``settings``. A band takes several more fits.
+    """
+    fields = [*Model._fields, *(Band._fields if with_band else ())]
 
-    @F.pandas_udf(_PARAMETER_SCHEMA)
+    @F.pandas_udf(f"{_CURVE_SCHEMA}, {_BAND_SCHEMA}" if with_band else _CURVE_SCHEMA)
     def solve(days: pd.Series, closes: pd.Series, prior: pd.Series) -> pd.DataFrame:
-        models = dict.fromkeys(days.index, (None,) * len(Model._fields))
+        found = dict.fromkeys(days.index, (None,) * len(fields))
         for rows in map(list, batched(days.index[days.map(len) >= MIN_POINTS], _SERIES_PER_SOLVE)):
-            models.update(zip(rows, fit_trend_and_season(days[rows], closes[rows], prior[rows])))
-        return pd.DataFrame(list(models.values()), columns=Model._fields)
-
-    # The mark keeps the optimizer from copying the fit into a filter and so running it twice.
-    model = solve.asNondeterministic()("points.day", "points.y", F.lit(flexibility))
-    first_day, last_day = F.array_min("points.day"), F.array_max("points.day")
+            chosen = [settings._replace(flexibility=value) for value in prior[rows]]
+            models = fit_trend_and_season(days[rows], closes[rows], chosen)
+            bands = calibrated_bands(days[rows], closes[rows], models, chosen) if with_band else [()] * len(rows)
+            found.update((row, model + band) for row, model, band in zip(rows, models, bands))
+        return pd.DataFrame(list(found.values()), columns=fields)
+
+    prior = F.coalesce(F.lit(flexibility), F.lit(settings.flexibility)).cast("double")
+    recorded = settings._replace(flexibility=prior)._asdict()
     fitted = series.withColumns(
         {
             "n_train": F.size("points").cast("bigint"),
-            "first_ds": F.date_from_unix_date(first_day),
-            "last_ds": F.date_from_unix_date(last_day),
-            "has_yearly": F.coalesce(last_day - first_day >= SEASON_MIN_DAYS, F.lit(False)),
-            "model": model,
+            "first_ds": F.date_from_unix_date(F.array_min("points.day")),
+            "last_ds": F.date_from_unix_date(F.array_max("points.day")),
+            "settings": F.struct(*(F.lit(value).alias(name) for name, value in recorded.items())),
+            # The mark keeps the optimizer from copying the fit into a filter and so running it twice.
+            "model": solve.asNondeterministic()("points.day", "points.y", prior),
         }
     )
-    return fitted.select("*", "model.*").drop("points", "model")
+    has_yearly = F.coalesce(F.array_size("model.season") > 0, F.lit(False))
+    return fitted.select("*", has_yearly.alias("has_yearly"), "model.*").drop("points", "model")
 
 
 def is_fitted() -> Column:
@@ -80,29 +95,44 @@ def _trend(ds: Column) -> Column:
     return F.aggregate(bends, F.col("intercept") + F.col("slope") * elapsed, lambda total, bend: total + bend)
 
 
-def _yearly(ds: Column) -> Column:
-    angle = F.pmod(F.unix_date(ds), F.lit(YEAR_DAYS)) * (2 * math.pi / YEAR_DAYS)
-    season = F.col("season")
+def _seasonal(ds: Column, season: Season, weights: Column) -> Column:
+    angle = F.pmod(F.unix_date(ds), F.lit(season.days)) * (2 * math.pi / season.days)
     waves = sum(
-        season[index] * F.sin(angle * (index + 1)) + season[HARMONICS + index] * F.cos(angle * (index + 1))
-        for index in range(HARMONICS)
+        weights[index] * F.sin(angle * (index + 1)) + weights[season.harmonics + index] * F.cos(angle * (index + 1))
+        for index in range(season.harmonics)
     )
-    return F.when(F.col("has_yearly"), waves).otherwise(0.0)
+    return F.when(F.array_size(weights) > 0, waves).otherwise(0.0)
+
 
+def _band(ds: Column) -> dict[str, Column]:
+    ahead, yhat = F.datediff(ds, "last_ds"), F.col("yhat")
+    width = F.when(ahead > 0, F.hypot("start_band", F.col("daily_band") * F.sqrt(ahead))).otherwise(F.col("band"))
 
-def _half_band(ds: Column) -> Column:
-    """Past the train rows the band widens as a random walk does, with the root of the days ahead."""
-    ahead = F.greatest(F.datediff(ds, "last_ds"), F.lit(0))
-    return F.hypot("band", F.col("daily_band") * F.sqrt(ahead))
+    def edge(side: int) -> Column:
+        by_ratio = F.abs(yhat) * F.expm1(side * F.least(width, F.lit(_WIDEST_BAND)))
+        return yhat + F.when(F.col("relative"), by_ratio).otherwise(side * width)
+
+    return {"yhat_lower": edge(-1), "yhat_upper": edge(1)}
 
 
 def evaluate(rows: DataFrame, ds: Column | str = "ds") -> DataFrame:
-    """Add ``trend, yearly, yhat, yhat_lower, yhat_upper`` on ``ds`` to rows that hold a fitted model."""
+    """Add ``trend, yearly, weekly`` and their sum ``yhat`` on ``ds`` to rows that hold a fitted model.
+
+    Models with a band add ``yhat_lower, yhat_upper`` as well.
+    """
     ds = F.col(ds) if isinstance(ds, str) else ds
-    parts = rows.withColumns({"trend": _trend(ds), "yearly": _yearly(ds), "half_band": _half_band(ds)})
-    yhat = F.col("trend") + F.col("yearly")
-    band = {"yhat": yhat, "yhat_lower": yhat - F.col("half_band"), "yhat_upper": yhat + F.col("half_band")}
-    return parts.withColumns(band).drop("half_band")
+    parts = {
+        "trend": _trend(ds),
+        "yearly": _seasonal(ds, YEARLY, F.col("season")),
+        "weekly": _seasonal(ds, WEEKLY, F.col("week_season")),
+    }
+    values = rows.withColumns(parts).withColumn("yhat", F.col("trend") + F.col("yearly") + F.col("weekly"))
+    return values.withColumns(_band(ds)) if "band" in rows.columns else values
+
+
+def forecast_columns(settings: ModelSettings) -> list[str]:
+    """What a published forecast shows of a model. The weekly season appears only if it is switched on."""
+    return ["yhat", "trend", "yearly", *(["weekly"] if settings.weekly else []), "yhat_lower", "yhat_upper"]
 
 
 def predict(rows: DataFrame, models: DataFrame, ds: str = "ds") -> DataFrame:
@@ -110,20 +140,24 @@ def predict(rows: DataFrame, models: DataFrame, ds: str = "ds") -> DataFrame:
     return evaluate(rows.join(models.where(is_fitted()), "figi"), ds)
 
 
-def days_ahead(rows: DataFrame, horizon_days: int, flexibility: float = FLEXIBILITY) -> DataFrame:
+def days_ahead(rows: DataFrame, horizon_days: int, settings: ModelSettings) -> DataFrame:
     """The values of a model fitted to all of a series, on the days after its last row, whose close may be null."""
     series = gather_points(rows, last_row=F.max("ds")).where(F.size("points") >= MIN_POINTS)
-    days = fit_models(series, flexibility).withColumn("days_ahead", F.explode(count_up_to(horizon_days)))
+    days = fit_models(series, settings, with_band=True).withColumn("days_ahead", F.explode(count_up_to(horizon_days)))
     return evaluate(days.withColumn("ds", F.date_add("last_row", F.col("days_ahead").cast("int"))))
 
 
 def coefficients() -> Column:
-    """A model as one flat array: intercept, slope, both bands, the number of bends, their days and sizes, season."""
-    head = F.array("intercept", "slope", "band", "daily_band", F.size("bend_days").cast("double"))
-    return F.when(is_fitted(), F.concat(head, F.col("bend_days").cast("array<double>"), "bend_sizes", "season"))
+    """A model as one array: intercept, slope, band, then bend days, bend sizes and seasons, each after its length."""
+    numbers = F.array("intercept", "slope", *(F.col(name).cast("double") for name in Band._fields))
+    lists = (F.col(name).cast("array<double>") for name in ("bend_days", "bend_sizes", "season", "week_season"))
+    counted = (F.array_prepend(values, F.size(values).cast("double")) for values in lists)
+    return F.when(is_fitted(), F.concat(numbers, *counted))
 
 
-def expected_growth(rows: DataFrame, target: date, traded_since: date, min_closes: int) -> DataFrame:
+def expected_growth(
+    rows: DataFrame, target: date, traded_since: date, min_closes: int, settings: ModelSettings
+) -> DataFrame:
     """The value on ``target`` of a model fitted to all of a series, and that value over its last close.
 
     Only series with ``min_closes`` closes are fitted, of which the last is positive and recent enough.
@@ -131,14 +165,15 @@ def expected_growth(rows: DataFrame, target: date, traded_since: date, min_close
     last = F.try_element_at("points", F.lit(-1))
     alive = (last["y"] > 0) & (last["day"] >= F.unix_date(F.lit(traded_since)))
     series = gather_points(rows).where(alive & (F.size("points") >= max(min_closes, MIN_POINTS)))
-    outlook = evaluate(fit_models(series.withColumn("last_closed", last["y"])), F.lit(target))
+    outlook = evaluate(fit_models(series.withColumn("last_closed", last["y"]), settings), F.lit(target))
     growth = F.col("yhat") / F.col("last_closed")
     return outlook.select("figi", "last_ds", "last_closed", "yhat", growth.alias("expected_incr"))
 
 
 def turning_points(models: DataFrame) -> DataFrame:
-    """A row per bend of each model: its date, the trend there, and the slope per day on either side."""
+    """A row per bend that is no part of a split's ramp: its date, the trend there, and the slope on either side."""
     bends = models.where(is_fitted()).select("*", F.posexplode("bend_days").alias("index", "day"))
+    bends = bends.where(~F.arrays_overlap("split_days", F.array("day", F.col("day") + 1)))
     ds = F.date_add("first_ds", "day")
     before = F.aggregate(F.slice("bend_sizes", 1, F.col("index")), F.col("slope"), lambda slope, size: slope + size)
     return bends.withColumn("slope_before", before).select(

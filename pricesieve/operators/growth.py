@@ -35,10 +35,14 @@ def series_stats(closes: DataFrame, *within: str, min_closes: int = MIN_CLOSES)
     return stats.where(F.col("count") >= min_closes)
 
 
+def described_stats(catalog: DataFrame, closes: DataFrame) -> DataFrame:
+    """A row per catalog instrument with enough closes: its entry and its statistics."""
+    return series_stats(closes).join(catalog, "figi").select("figi", "name", "currency", "kind", *STATISTICS)
+
+
 def stats_for_period(catalog: DataFrame, candles: DataFrame, period: Period) -> DataFrame:
-    """A row per catalog instrument that traded in the period: its entry and its statistics."""
-    stats = series_stats(daily_closes(catalog, candles, period))
-    return stats.join(catalog, "figi").select("figi", "name", "currency", "kind", *STATISTICS)
+    """``described_stats`` of the raw candles of a period."""
+    return described_stats(catalog, daily_closes(catalog, candles, period))
 
 
 def stats_by_month(catalog: DataFrame, closes: DataFrame) -> DataFrame:

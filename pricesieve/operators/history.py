@@ -2,16 +2,12 @@
 
 from __future__ import annotations
 
-from datetime import timedelta
-
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from pricesieve.functions.prices import finite
 from pricesieve.operators.catalog import complete_entries
-from pricesieve.operators.closes import daily_closes
 from pricesieve.operators.ordering import number_all_rows
-from pricesieve.periods import ALL_TIME, Period
 from pricesieve.scratch import checkpoint
 
 # A single close has no growth, so an instrument needs this many in a period to count.
@@ -39,18 +35,17 @@ def without_short_series(closes: DataFrame) -> DataFrame:
     return counted.where(F.col("_rows") >= MIN_CLOSES).drop("_rows")
 
 
-def build_history(catalog: DataFrame, candles: DataFrame, period: Period = ALL_TIME) -> DataFrame:
-    """The closes of a period with the columns of a clean catalog, partitioned by instrument.
+def build_history(catalog: DataFrame, closes: DataFrame) -> DataFrame:
+    """The closes of the instruments that have enough, with the columns of a clean catalog.
 
     The catalog is attached last, so that its long names are neither shuffled nor sorted per row.
     """
-    return without_short_series(daily_closes(catalog, candles, period)).join(catalog, "figi")
+    return without_short_series(closes).join(catalog, "figi")
 
 
-def recent_rows(history: DataFrame, period: Period, days: int) -> DataFrame:
-    """The rows dated at most ``days`` before the end of the period, or later."""
-    _, end = period.bounds()
-    return history.where(F.col("dt") >= F.lit(end.date() - timedelta(days=days)))
+def long_enough(dated: DataFrame) -> DataFrame:
+    """The figis with rows on more than one ``dt``, and so with enough closes. The rows shrink before their shuffle."""
+    return dated.groupBy("figi").agg((F.min("dt") < F.max("dt")).alias("enough")).where("enough").select("figi")
 
 
 def last_rows(history: DataFrame, count: int) -> DataFrame:
@@ -66,6 +61,12 @@ def coverage(history: DataFrame) -> DataFrame:
     return number_all_rows(covered, ["n_dt", "figi"], "position", start=0)
 
 
+def date_spans(history: DataFrame) -> DataFrame:
+    """Each instrument's ``first_dt`` and ``last_dt``, null closes included, and ``n_closed``, the other closes."""
+    spans = (F.min("dt").alias("first_dt"), F.max("dt").alias("last_dt"))
+    return history.groupBy("figi").agg(*spans, F.count("closed").alias("n_closed"))
+
+
 def nest(catalog: DataFrame, closes: DataFrame) -> DataFrame:
     """A row per catalog instrument with its closes as a list by date, at most one point per day."""
     point = F.struct(F.col("dt").alias("dttm"), F.col("closed").alias("value"))

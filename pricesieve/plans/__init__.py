@@ -3,6 +3,8 @@
 Periods, sizes and thresholds are keyword arguments. A job that keeps tables writes them under its
 ``output`` folder, or under a new folder in ``spark.checkpoint.dir`` if none is given.
 
+A job that needs only closes over whole days also accepts the table of ``price_history`` as its folder.
+
 Beside a module ``x``, ``x_sql`` states the same results in plain DuckDB SQL, for the tests to compare with.
 """
 
@@ -16,6 +18,7 @@ __all__ = [
     "quality",
     "peers",
     "forecasts",
+    "research",
     "streams",
     "stages",
 ]

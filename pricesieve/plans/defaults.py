@@ -13,7 +13,3 @@ ONE_YEAR = Period.before(ANALYSIS_DAY, 365)
 SIXTY_DAYS = Period.before(ETF_DUE, 60)
 
 TEST_SHARE = 0.2
-
-# Ratios between successive closes beyond which a split or a bad print is likelier than a real move.
-JUMP_UP = 1.5
-JUMP_DOWN = 0.6

@@ -2,6 +2,9 @@
 
 ``ds`` is a date, ``y`` the real close on it and ``yhat`` the model's value. To try a job out, give it
 one stock's ``figi``, or the number of first ``entries`` of the stock list to take; by default all stocks count.
+
+``flexibility`` says how freely a trend may bend. A series of two years gets a ``yearly`` season, and one of two weeks
+a ``weekly`` one if that is switched on. The model steps down or up with a split and takes no trend from it.
 """
 
 from __future__ import annotations
@@ -12,7 +15,7 @@ from datetime import date, datetime
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from pricesieve.operators.adjusting import adjusted_closes
+from pricesieve.functions.fitting import FLEXIBILITY, ModelSettings
 from pricesieve.operators.closes import daily_closes
 from pricesieve.operators.evaluation import (
     backtest,
@@ -20,35 +23,38 @@ from pricesieve.operators.evaluation import (
     errors_by_horizon,
     held_out_errors,
     tune_flexibility,
+    tuned_models,
 )
 from pricesieve.operators.forecasting import (
-    FLEXIBILITY,
     coefficients,
     days_ahead,
     evaluate,
     expected_growth,
     fit_models,
+    forecast_columns,
     gather_points,
     is_fitted,
     predict,
     turning_points,
 )
-from pricesieve.operators.history import build_history, position
+from pricesieve.operators.history import position
 from pricesieve.operators.screens import rank_all
 from pricesieve.operators.splits import dates_to_predict, model_columns, split_history, with_calendar_dates
 from pricesieve.operators.trends import least_absolute_lines, least_squares_lines
 from pricesieve.periods import Period
-from pricesieve.plans.defaults import ANALYSIS_DAY, FOUR_YEARS, JUMP_DOWN, JUMP_UP, TEST_SHARE
-from pricesieve.plans.loaders import load_market, load_split, trained_models
+from pricesieve.plans.defaults import ANALYSIS_DAY, FOUR_YEARS, TEST_SHARE
+from pricesieve.plans.loaders import load_closes, load_history, load_market, load_split, trained_models
 from pricesieve.scratch import output_folder
 from pricesieve.sinks.parquet import replace_table
 from pricesieve.stores.models import ModelStore
 
 QUARTER_ENDS = (date(2020, 10, 31), date(2021, 1, 31), date(2021, 4, 30), date(2021, 7, 31))
+TUNING_LEVELS = (0.001, 0.01, 0.1, 0.5)
 
 
 def _series(spark: SparkSession, data_dir: str, period: Period, *selection: object) -> DataFrame:
-    return model_columns(daily_closes(*load_market(spark, data_dir, *selection), period))
+    _, closes = load_closes(spark, data_dir, period, *selection)
+    return model_columns(closes)
 
 
 def split_by_date(
@@ -65,7 +71,7 @@ def split_by_date(
 
     A ``test_share`` applies only if there is no date.
     """
-    history = build_history(*load_market(spark, data_dir, "stock", figi, entries), period)
+    history = load_history(spark, data_dir, period, "stock", figi, entries)
     split = split_history(history, split_date, test_share)
     return split.select("figi", "dt", "closed", "split", position("split").alias("position"))
 
@@ -138,6 +144,8 @@ def forecast_fit(
     test_share: float = TEST_SHARE,
     period: Period = FOUR_YEARS,
     flexibility: float = FLEXIBILITY,
+    yearly: bool = True,
+    weekly: bool = False,
     figi: str | None = None,
     entries: int | None = None,
     output: str | None = None,
@@ -147,7 +155,8 @@ def forecast_fit(
     A stock with fewer than two closes to learn from is ``too_short`` and does not fail the job.
     """
     split = load_split(spark, data_dir, period, test_share, figi, entries)
-    models = trained_models(spark, output, period, test_share, flexibility, figi, entries).fit(split)
+    settings = ModelSettings(flexibility, yearly, weekly)
+    models = trained_models(spark, output, period, test_share, settings, figi, entries).fit(split)
     return models.select(
         "figi",
         F.when(is_fitted(), "ok").otherwise("too_short").alias("status"),
@@ -168,6 +177,8 @@ def forecast_predict(
     period: Period = FOUR_YEARS,
     horizon_days: int | None = None,
     flexibility: float = FLEXIBILITY,
+    yearly: bool = True,
+    weekly: bool = False,
     figi: str | None = None,
     entries: int | None = None,
     output: str | None = None,
@@ -178,9 +189,10 @@ def forecast_predict(
     are refused, since they may have seen the test rows.
     """
     split = load_split(spark, data_dir, period, test_share, figi, entries)
-    models = trained_models(spark, output, period, test_share, flexibility, figi, entries).read_or_fit(split)
+    settings = ModelSettings(flexibility, yearly, weekly)
+    models = trained_models(spark, output, period, test_share, settings, figi, entries).read_or_fit(split)
     predicted = predict(dates_to_predict(split, horizon_days), models)
-    return predicted.select("figi", "ds", "is_future", "yhat", "trend", "yearly", "yhat_lower", "yhat_upper")
+    return predicted.select("figi", "ds", "is_future", *forecast_columns(settings))
 
 
 def forecast_ahead(
@@ -190,16 +202,20 @@ def forecast_ahead(
     horizon_days: int = 30,
     period: Period = FOUR_YEARS,
     flexibility: float = FLEXIBILITY,
+    yearly: bool = True,
+    weekly: bool = False,
     figi: str | None = None,
     entries: int | None = None,
     output: str | None = None,
 ) -> DataFrame:
     """Fit each stock on all its closes, and write the days after its last row to ``<output>/forecasts``.
 
-    Each day has the forecast, its trend and season, and an 80% band that widens with ``days_ahead``.
+    Each day has the forecast, its trend and season, and an 80% band that widens with ``days_ahead``. The band is
+    calibrated on the errors that the stock's model would have made from earlier dates.
     """
-    ahead = days_ahead(_series(spark, data_dir, period, "stock", figi, entries), horizon_days, flexibility)
-    forecast = ahead.select("figi", "ds", "days_ahead", "yhat", "trend", "yearly", "yhat_lower", "yhat_upper")
+    settings = ModelSettings(flexibility, yearly, weekly)
+    ahead = days_ahead(_series(spark, data_dir, period, "stock", figi, entries), horizon_days, settings)
+    forecast = ahead.select("figi", "ds", "days_ahead", *forecast_columns(settings))
     return replace_table(forecast, f"{output_folder(spark, output)}/forecasts")
 
 
@@ -210,6 +226,8 @@ def forecast_vs_actual(
     test_share: float = TEST_SHARE,
     period: Period = FOUR_YEARS,
     flexibility: float = FLEXIBILITY,
+    yearly: bool = True,
+    weekly: bool = False,
     figi: str | None = None,
     entries: int | None = None,
     output: str | None = None,
@@ -219,7 +237,8 @@ def forecast_vs_actual(
     On the test rows the forecast moves by calendar days and the closes by trading days; both dates are given.
     """
     split = load_split(spark, data_dir, period, test_share, figi, entries)
-    models = trained_models(spark, output, period, test_share, flexibility, figi, entries).read_or_fit(split)
+    settings = ModelSettings(flexibility, yearly, weekly)
+    models = trained_models(spark, output, period, test_share, settings, figi, entries).read_or_fit(split)
     paired = predict(with_calendar_dates(split), models, "forecast_ds").withColumnRenamed("ds", "actual_ds")
     return paired.select("figi", "position", "split", "actual_ds", "y", "forecast_ds", "yhat")
 
@@ -230,13 +249,16 @@ def forecast_backtest(
     *,
     test_share: float = TEST_SHARE,
     period: Period = FOUR_YEARS,
+    flexibility: float = FLEXIBILITY,
+    yearly: bool = True,
+    weekly: bool = False,
     figi: str | None = None,
     entries: int | None = None,
     output: str | None = None,
 ) -> DataFrame:
     """Set each stock's model beside its real closes, date by date, in ``<output>/backtest``."""
     split = load_split(spark, data_dir, period, test_share, figi, entries)
-    compared = backtest(split).select("figi", "ds", "split", "y", "yhat")
+    compared = backtest(split, ModelSettings(flexibility, yearly, weekly)).select("figi", "ds", "split", "y", "yhat")
     return replace_table(compared, f"{output_folder(spark, output)}/backtest")
 
 
@@ -246,11 +268,15 @@ def forecast_errors(
     *,
     test_share: float = TEST_SHARE,
     period: Period = FOUR_YEARS,
+    flexibility: float = FLEXIBILITY,
+    yearly: bool = True,
+    weekly: bool = False,
     figi: str | None = None,
     entries: int | None = None,
 ) -> DataFrame:
     """Score each stock's forecast on its held-out closes, and say if it beats repeating the last close."""
-    return held_out_errors(backtest(load_split(spark, data_dir, period, test_share, figi, entries)))
+    split = load_split(spark, data_dir, period, test_share, figi, entries)
+    return held_out_errors(backtest(split, ModelSettings(flexibility, yearly, weekly)))
 
 
 def forecast_horizon_errors(
@@ -259,11 +285,15 @@ def forecast_horizon_errors(
     *,
     test_share: float = TEST_SHARE,
     period: Period = FOUR_YEARS,
+    flexibility: float = FLEXIBILITY,
+    yearly: bool = True,
+    weekly: bool = False,
     figi: str | None = None,
     entries: int | None = None,
 ) -> DataFrame:
     """Show how far ahead the forecasts can be trusted: week by week, their error and how often the band holds."""
-    return errors_by_horizon(backtest(load_split(spark, data_dir, period, test_share, figi, entries)))
+    split = load_split(spark, data_dir, period, test_share, figi, entries)
+    return errors_by_horizon(backtest(split, ModelSettings(flexibility, yearly, weekly), with_band=True))
 
 
 def forecast_cross_validation(
@@ -274,28 +304,62 @@ def forecast_cross_validation(
     horizon_days: int = 90,
     min_train: int = 60,
     period: Period = FOUR_YEARS,
+    flexibility: float = FLEXIBILITY,
+    yearly: bool = True,
+    weekly: bool = False,
     figi: str | None = None,
     entries: int | None = None,
 ) -> DataFrame:
     """Fit anew at several past dates and score the days after each, so that no single split decides."""
-    return cross_validate(_series(spark, data_dir, period, "stock", figi, entries), cutoffs, horizon_days, min_train)
+    rows = _series(spark, data_dir, period, "stock", figi, entries)
+    return cross_validate(rows, cutoffs, horizon_days, min_train, ModelSettings(flexibility, yearly, weekly))
 
 
 def forecast_tuning(
     spark: SparkSession,
     data_dir: str,
     *,
-    levels: Sequence[float] = (0.001, 0.01, 0.1, 0.5),
+    levels: Sequence[float] = TUNING_LEVELS,
     valid_share: float = 0.2,
     min_train: int = 60,
     test_share: float = TEST_SHARE,
     period: Period = FOUR_YEARS,
+    yearly: bool = True,
+    weekly: bool = False,
     figi: str | None = None,
     entries: int | None = None,
 ) -> DataFrame:
     """Choose how freely each stock's trend may bend, on its latest train closes; the test rows stay unseen."""
     split = load_split(spark, data_dir, period, test_share, figi, entries)
-    return tune_flexibility(split, levels, valid_share, min_train)
+    return tune_flexibility(split, levels, valid_share, min_train, ModelSettings(yearly=yearly, weekly=weekly))
+
+
+def forecast_tuned(
+    spark: SparkSession,
+    data_dir: str,
+    *,
+    levels: Sequence[float] = TUNING_LEVELS,
+    valid_share: float = 0.2,
+    min_train: int = 60,
+    test_share: float = TEST_SHARE,
+    period: Period = FOUR_YEARS,
+    yearly: bool = True,
+    weekly: bool = False,
+    figi: str | None = None,
+    entries: int | None = None,
+    output: str | None = None,
+) -> DataFrame:
+    """Show whether tuning pays: each stock's backtest at its chosen ``level``, beside that of the default model.
+
+    The models are fitted again to all train closes, and saved with their settings in ``<output>/tuned_models``.
+    A stock too short to tune has no level and keeps the default flexibility.
+    """
+    split = load_split(spark, data_dir, period, test_share, figi, entries)
+    settings = ModelSettings(yearly=yearly, weekly=weekly)
+    tuned = tuned_models(split, tune_flexibility(split, levels, valid_share, min_train, settings), levels, settings)
+    saved = replace_table(tuned, f"{output_folder(spark, output)}/tuned_models")
+    untuned = backtest(split, settings).select("figi", "ds", "split", "y", F.col("yhat").alias("default_yhat"))
+    return predict(untuned, saved).select("figi", "ds", "split", "y", "level", "yhat", "default_yhat")
 
 
 def forecast_refresh(
@@ -304,6 +368,9 @@ def forecast_refresh(
     *,
     new_since: datetime = ANALYSIS_DAY,
     period: Period = FOUR_YEARS,
+    flexibility: float = FLEXIBILITY,
+    yearly: bool = True,
+    weekly: bool = False,
     output: str | None = None,
 ) -> DataFrame:
     """Refit only the stocks whose closes changed, in ``<output>/current_models``, and predict the next day.
@@ -311,11 +378,11 @@ def forecast_refresh(
     If there are no models yet, they are first fitted to the candles loaded before ``new_since``.
     """
     catalog, candles = load_market(spark, data_dir, "stock")
-    store = ModelStore(spark, output_folder(spark, output))
+    store, settings = ModelStore(spark, output_folder(spark, output)), ModelSettings(flexibility, yearly, weekly)
     if not store.table.is_built():
         earlier = candles.where(Period(end=new_since).holds("loaded_at"))
-        store.refresh(model_columns(daily_closes(catalog, earlier, period)))
-    actions = store.refresh(model_columns(daily_closes(catalog, candles, period)))
+        store.refresh(model_columns(daily_closes(catalog, earlier, period)), settings)
+    actions = store.refresh(model_columns(daily_closes(catalog, candles, period)), settings)
     return evaluate(store.table.read().join(actions, "figi"), F.date_add("last_ds", 1)).select(
         "figi", "action", F.col("n_train").alias("n_points"), "last_ds", "train_rmse", F.col("yhat").alias("next_yhat")
     )
@@ -329,20 +396,16 @@ def forecast_screen(
     traded_since: date = date(2021, 10, 25),
     min_closes: int = 60,
     period: Period = FOUR_YEARS,
-    adjust_splits: bool = False,
+    flexibility: float = FLEXIBILITY,
+    yearly: bool = True,
+    weekly: bool = False,
     figi: str | None = None,
     entries: int | None = None,
 ) -> DataFrame:
-    """Rank the stocks that still trade, per currency, by the growth their model expects until ``target``.
-
-    A model takes a split for a steep trend, which can put the stock at either end. With ``adjust_splits``, the closes
-    are those of ``adjusted_history``.
-    """
-    catalog, candles = load_market(spark, data_dir, "stock", figi, entries)
-    closes = daily_closes(catalog, candles, period)
-    if adjust_splits:
-        closes = adjusted_closes(closes, JUMP_UP, JUMP_DOWN)
-    outlook = expected_growth(model_columns(closes), target, traded_since, min_closes)
+    """Rank the stocks that still trade, per currency, by the growth their model expects until ``target``."""
+    catalog, closes = load_closes(spark, data_dir, period, "stock", figi, entries)
+    settings = ModelSettings(flexibility, yearly, weekly)
+    outlook = expected_growth(model_columns(closes), target, traded_since, min_closes, settings)
     ranked = rank_all(outlook.join(catalog.select("figi", "currency"), "figi"), ["currency"], "expected_incr")
     return ranked.select("figi", "currency", "last_ds", "last_closed", "yhat", "expected_incr", "rank")
 
@@ -351,8 +414,10 @@ def trend_changepoints(
     spark: SparkSession,
     data_dir: str,
     *,
-    flexibility: float = FLEXIBILITY,
     period: Period = FOUR_YEARS,
+    flexibility: float = FLEXIBILITY,
+    yearly: bool = True,
+    weekly: bool = False,
     figi: str | None = None,
     entries: int | None = None,
 ) -> DataFrame:
@@ -361,5 +426,5 @@ def trend_changepoints(
     The model is fitted to all closes of the period. ``reverses`` marks a turn from rising to falling or back.
     """
     series = gather_points(_series(spark, data_dir, period, "stock", figi, entries))
-    turns = turning_points(fit_models(series, flexibility))
+    turns = turning_points(fit_models(series, ModelSettings(flexibility, yearly, weekly)))
     return turns.withColumn("reverses", F.signum("slope_before") * F.signum("slope_after") < 0)

@@ -5,19 +5,18 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from pricesieve.operators.catalog import clean_catalog, list_sizes
+from pricesieve.operators.catalog import list_sizes
 from pricesieve.operators.closes import daily_closes, deliveries
-from pricesieve.operators.history import build_history, coverage, last_rows, nest, position, unnest, usable_assets
+from pricesieve.operators.history import coverage, last_rows, nest, position, unnest, usable_assets
 from pricesieve.operators.ordering import number_all_rows
 from pricesieve.periods import Period
 from pricesieve.plans.defaults import FOUR_YEARS
 from pricesieve.plans.loaders import load_history, load_market
 from pricesieve.scratch import output_folder
 from pricesieve.sinks.csv import read_history_csv, write_history_csv
-from pricesieve.sinks.parquet import replace_table
-from pricesieve.sinks.partitioning import by_month
 from pricesieve.sources.answers import answered_deliveries, unpack_responses
 from pricesieve.sources.tables import Inputs
+from pricesieve.stores.history import HistoryTable
 
 
 def price_history(
@@ -26,16 +25,18 @@ def price_history(
     *,
     period: Period = FOUR_YEARS,
     kind: str | None = None,
+    buckets: int | None = None,
     output: str | None = None,
 ) -> DataFrame:
     """Write the table that all analysis starts from: one close per instrument and trading day.
 
     Of the candles for one day the latest counts, and of its deliveries the last. Instruments with fewer
-    than two closes in the period are left out. A rerun replaces ``<output>/price_history``, which has
-    a partition per ``month``.
+    than two closes in the period are left out. A rerun replaces ``<output>/price_history``, which is
+    bucketed by figi and sorted by date. Jobs that need only closes take that table as their data folder.
     """
-    history = load_history(spark, data_dir, period, kind).select("figi", "dt", "name", "currency", "kind", "closed")
-    return replace_table(history, f"{output_folder(spark, output)}/price_history", by_month("dt"))
+    table = HistoryTable(spark, f"{output_folder(spark, output)}/price_history")
+    table.replace(load_history(spark, data_dir, period, kind), period, kind, buckets)
+    return table.read(period, kind)
 
 
 def history_csv_export(
@@ -56,7 +57,7 @@ def instrument_series(
     spark: SparkSession, data_dir: str, *, figi: str = "ZZT000000000", period: Period = FOUR_YEARS
 ) -> DataFrame:
     """Look up one instrument's closes, numbered from 0. The figi filters both tables at the scan."""
-    series = build_history(*load_market(spark, data_dir, figi=figi), period)
+    series = load_history(spark, data_dir, period, figi=figi)
     return series.select("figi", "name", "currency", "dt", "closed", position().alias("position"))
 
 
@@ -64,7 +65,7 @@ def limit_universe(
     spark: SparkSession, data_dir: str, *, entries: int = 80, kind: str = "stock", period: Period = FOUR_YEARS
 ) -> DataFrame:
     """Give the history of just the head of a list, for a quick trial. Unusable entries take up places too."""
-    history = build_history(*load_market(spark, data_dir, kind, entries=entries), period)
+    history = load_history(spark, data_dir, period, kind, entries=entries)
     return history.select("catalog_pos", "figi", "name", "currency", "dt", "closed")
 
 
@@ -88,8 +89,7 @@ def history_coverage(
 
 def catalog_counts(spark: SparkSession, data_dir: str, *, period: Period = FOUR_YEARS) -> DataFrame:
     """Size up each list, from its raw entries down to the instruments that have a history."""
-    inputs = Inputs(spark, data_dir)
-    return list_sizes(inputs.instruments, build_history(clean_catalog(inputs.instruments), inputs.candles, period))
+    return list_sizes(Inputs(spark, data_dir).instruments, load_history(spark, data_dir, period))
 
 
 def nest_series(spark: SparkSession, data_dir: str, *, period: Period = FOUR_YEARS) -> DataFrame:

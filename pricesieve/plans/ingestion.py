@@ -7,7 +7,9 @@ from datetime import UTC, datetime
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from pricesieve import files
 from pricesieve.operators.catalog import catalog_versions
+from pricesieve.operators.joins import ROWS_PER_TASK
 from pricesieve.operators.loading import REQUESTS_PER_BATCH, cut_into_chunks, missing_spans, plan_requests
 from pricesieve.periods import Period, to_micros
 from pricesieve.plans.defaults import FOUR_YEARS
@@ -25,9 +27,11 @@ from pricesieve.sources.answers import (
 )
 from pricesieve.sources.tables import Inputs
 from pricesieve.stores.answers import candle_table, failure_table, quarantine_table
+from pricesieve.stores.arrivals import pending_loads, unfinished_responses
 from pricesieve.stores.catalog import CatalogStore
 from pricesieve.stores.closes import CloseStore
-from pricesieve.stores.marks import pending_loads
+from pricesieve.stores.feed import FeedStore
+from pricesieve.streaming.batches import drain, for_each_batch
 
 
 def year_chunks(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -62,23 +66,48 @@ def ingest_catalog(spark: SparkSession, data_dir: str, *, output: str | None = N
 def ingest_responses(spark: SparkSession, data_dir: str, *, output: str | None = None) -> DataFrame:
     """Unpack the good responses into ``<output>/answered_candles``, adding only what it lacks.
 
-    An element without a valid time is quarantined and costs none of its neighbours.
+    An element without a valid time is quarantined and costs none of its neighbours. A response that an earlier run
+    has finished is not parsed again.
     """
     output = output_folder(spark, output)
-    unpacked = checkpoint(unpack_responses(Inputs(spark, data_dir).read("responses")))
-    quarantine_table(spark, output).insert(skipped_candles(unpacked))
     table = candle_table(spark, output)
-    table.insert(answered_candles(unpacked))
+    with unfinished_responses(Inputs(spark, data_dir).read("responses"), table.path) as responses:
+        unpacked = checkpoint(unpack_responses(responses))
+        quarantine_table(spark, output).insert(skipped_candles(unpacked))
+        table.insert(answered_candles(unpacked))
     return table.read()
 
 
 def ingest_failures(spark: SparkSession, data_dir: str, *, output: str | None = None) -> DataFrame:
     """Record each failed request once in ``<output>/failed_responses``, with its status or ``bad_body``."""
     table = failure_table(spark, output_folder(spark, output))
-    table.insert(failed_responses(response_outcomes(Inputs(spark, data_dir).read("responses"))))
+    with unfinished_responses(Inputs(spark, data_dir).read("responses"), table.path) as responses:
+        table.insert(failed_responses(response_outcomes(responses)))
     return table.read()
 
 
+def store_feed(
+    spark: SparkSession,
+    data_dir: str,
+    *,
+    flood_rows: int = ROWS_PER_TASK,
+    files_per_batch: int | None = None,
+    output: str | None = None,
+) -> DataFrame:
+    """Add the feed's new files to ``output``, a data folder by month, and return what it holds of each figi.
+
+    Jobs that take ``output`` as their data folder open only the months of their period. The figis with over
+    ``flood_rows`` deliveries lie apart in it, so no job needs a scan of its own to count them.
+    """
+    inputs, output = Inputs(spark, data_dir), output_folder(spark, output)
+    if files.qualified(spark, output) == files.qualified(spark, data_dir):
+        raise ValueError("the feed cannot be stored in the folder that it is read from")
+    store = FeedStore(spark, output, flood_rows)
+    drain(for_each_batch(inputs.stream("candles", files_per_batch), store.absorb, output, "feed"))
+    store.complete(inputs.instruments)
+    return store.counts().withColumn("floods", F.col("n_deliveries") > flood_rows)
+
+
 def catalog_upsert(
     spark: SparkSession,
     data_dir: str,
@@ -88,14 +117,12 @@ def catalog_upsert(
 ) -> DataFrame:
     """Merge the snapshots fetched from ``new_since`` on into ``<output>/catalog``, and return it.
 
-    The earlier snapshots that the table lacks, at first all of them, are merged in before.
+    Only files that the table has not taken in are read; their earlier snapshots, at first all, are merged in before.
     An instrument that vanishes from the list keeps its row and stops being ``listed``.
     """
-    pages = Inputs(spark, data_dir).read("catalog_pages")
-    store = CatalogStore(spark, output_folder(spark, output))
-    with pending_loads(pages, "fetched_at", new_since, store.path) as (earlier, new):
-        if earlier is not None:
-            store.absorb(earlier)
+    inputs, store = Inputs(spark, data_dir), CatalogStore(spark, output_folder(spark, output))
+    with pending_loads(inputs, "catalog_pages", "fetched_at", new_since, store.table.path) as (earlier, new):
+        store.absorb(earlier)
         store.absorb(new)
     return store.read()
 
@@ -115,14 +142,12 @@ def close_store_upsert(
 ) -> DataFrame:
     """Merge the candles loaded from ``new_since`` on into ``<output>/closes``, late and corrected ones included.
 
-    The earlier candles that the store lacks, at first all of them, are merged in before. Returns the store,
-    with the ``action`` that the new load had on each row.
+    Only files that the store has not taken in are read; their earlier candles, at first all, are merged in before.
+    Returns the store, with the ``action`` that the new load had on each row.
     """
-    candles = Inputs(spark, data_dir).candles
-    store = CloseStore(spark, output_folder(spark, output))
+    inputs, store = Inputs(spark, data_dir), CloseStore(spark, output_folder(spark, output))
     load = to_micros(new_since)
-    with pending_loads(candles, "loaded_at", new_since, store.table.path) as (earlier, new):
-        if earlier is not None:
-            store.absorb(earlier, load - 1)
+    with pending_loads(inputs, "candles", "loaded_at", new_since, store.table.path) as (earlier, new):
+        store.absorb(earlier, load - 1)
         store.absorb(new, load)
     return store.effect_of(load)

@@ -74,3 +74,9 @@ SELECT b.*,
          ELSE 'kept' END AS action
 FROM ({winners("feed")}) b
 LEFT JOIN ({winners("feed WHERE loaded_at < TIMESTAMP '2021-10-01'")}) a ON a.figi = b.figi AND a.dt = b.dt"""
+
+STORE_FEED = f"""
+SELECT figi, count(*) AS n_rows, count(*) FILTER (resolution = 'day') AS n_deliveries,
+    min({utc("time")})::DATE AS first_dt, max({utc("time")})::DATE AS last_dt, n_deliveries > 2000000 AS floods
+FROM candles
+GROUP BY figi"""

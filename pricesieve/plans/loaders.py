@@ -1,21 +1,28 @@
-"""The frames that many jobs start from."""
+"""The frames that many jobs start from.
+
+Where a job needs only closes, its ``data_dir`` may be a table that ``price_history`` wrote. Its result is then the
+same as from the raw tables, but the feed is not settled again and nothing is shuffled by instrument.
+"""
 
 from __future__ import annotations
 
+from collections.abc import Sequence
 from datetime import datetime
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from pricesieve.functions.fitting import ModelSettings
 from pricesieve.operators.catalog import clean_catalog, head_of_list
-from pricesieve.operators.closes import daily_closes, latest_load
+from pricesieve.operators.closes import daily_closes, deliveries, latest_load
 from pricesieve.operators.editions import final_stats
-from pricesieve.operators.history import build_history, without_short_series
+from pricesieve.operators.history import build_history, long_enough, without_short_series
 from pricesieve.operators.reports import REPORTS, places, with_period_dates
 from pricesieve.operators.splits import model_columns, split_history
 from pricesieve.periods import Period
 from pricesieve.scratch import output_folder
 from pricesieve.sources.tables import Inputs
+from pricesieve.stores.history import HistoryMismatchError, HistoryTable
 from pricesieve.stores.models import TrainedModels
 from pricesieve.stores.reports import ReportTable
 
@@ -29,13 +36,53 @@ def load_market(
     """
     inputs = Inputs(spark, data_dir)
     listed = inputs.instruments if entries is None else head_of_list(inputs.instruments, kind, entries)
-    wanted = F.lit(True) if figi is None else F.col("figi") == figi
-    return clean_catalog(listed, kind).where(wanted), inputs.candles.where(wanted)
+    return clean_catalog(listed, kind).where(_has_figi(figi)), inputs.candles.where(_has_figi(figi))
+
+
+def load_closes(
+    spark: SparkSession,
+    data_dir: str,
+    period: Period,
+    kind: str | None = None,
+    figi: str | None = None,
+    entries: int | None = None,
+    currencies: Sequence[str] | None = None,
+) -> tuple[DataFrame, DataFrame]:
+    """The chosen instruments' catalog rows, and their ``figi, dt, closed`` in a period, partitioned by instrument.
+
+    The choice thins the feed before its shuffle. A stored history lacks the instruments with a single close.
+    """
+    priced = F.lit(True) if currencies is None else F.col("currency").isin(*currencies)
+    if not (stored := HistoryTable(spark, data_dir)).exists():
+        catalog, candles = load_market(spark, data_dir, kind, figi, entries)
+        return catalog.where(priced), daily_closes(catalog.where(priced), candles, period)
+    if entries is not None:
+        raise HistoryMismatchError("a stored history does not know the order of the raw list; use the input tables")
+    rows = stored.read(period, kind).where(_has_figi(figi) & priced)
+    return rows.select("figi", "name", "currency", "kind").distinct(), rows.select("figi", "dt", "closed")
 
 
-def load_history(spark: SparkSession, data_dir: str, period: Period, kind: str | None = None) -> DataFrame:
-    """The price history of a period, as a plan that is not written anywhere."""
-    return build_history(*load_market(spark, data_dir, kind), period)
+def load_history(spark: SparkSession, data_dir: str, period: Period, *choice: object, **named: object) -> DataFrame:
+    """The price history of the instruments that ``load_closes`` chooses, as a plan that is not written anywhere."""
+    return build_history(*load_closes(spark, data_dir, period, *choice, **named))
+
+
+def load_recent(
+    spark: SparkSession,
+    data_dir: str,
+    period: Period,
+    days: int,
+    kind: str | None = None,
+    currencies: Sequence[str] | None = None,
+) -> tuple[DataFrame, DataFrame]:
+    """Like ``load_closes`` for the last ``days`` of a period, of the instruments with enough closes in all of it.
+
+    Only those days are shuffled and settled. Of the others, just each instrument's first and last date travel.
+    """
+    catalog, closes = load_closes(spark, data_dir, period.last_days(days), kind, currencies=currencies)
+    stored = HistoryTable(spark, data_dir)
+    dated = stored.read(period, kind) if stored.exists() else deliveries(Inputs(spark, data_dir).candles, period)
+    return catalog, closes.join(long_enough(dated), "figi")
 
 
 def final_picks(catalog: DataFrame, candles: DataFrame, until: datetime) -> DataFrame:
@@ -60,8 +107,8 @@ def load_split(
     entries: int | None = None,
 ) -> DataFrame:
     """The stocks' closes in the forecaster's columns, with the latest share of each held out."""
-    closes = without_short_series(daily_closes(*load_market(spark, data_dir, "stock", figi, entries), period))
-    return model_columns(split_history(closes, test_share=test_share))
+    _, closes = load_closes(spark, data_dir, period, "stock", figi, entries)
+    return model_columns(split_history(without_short_series(closes), test_share=test_share))
 
 
 def trained_models(
@@ -69,10 +116,14 @@ def trained_models(
     output: str | None,
     period: Period,
     test_share: float,
-    flexibility: float,
+    settings: ModelSettings,
     figi: str | None,
     entries: int | None,
 ) -> TrainedModels:
     """The saved models that go with the ``load_split`` of the same arguments."""
-    settings = {"period": period, "test_share": float(test_share), "figi": figi, "entries": entries}
-    return TrainedModels(spark, output_folder(spark, output), flexibility, **settings)
+    split = {"period": period, "test_share": float(test_share), "figi": figi, "entries": entries}
+    return TrainedModels(spark, output_folder(spark, output), settings, **split)
+
+
+def _has_figi(figi: str | None) -> Column:
+    return F.lit(True) if figi is None else F.col("figi") == figi

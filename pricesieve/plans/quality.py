@@ -7,10 +7,11 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from pricesieve.functions.jumps import JUMP_DOWN, JUMP_UP
 from pricesieve.operators.adjusting import SET_ASIDE, adjusted, jumps, stats_without_jumps
 from pricesieve.operators.audit import instrument_outcomes, run_coverage
 from pricesieve.operators.catalog import grade_entries
-from pricesieve.operators.closes import daily_closes, deliveries
+from pricesieve.operators.closes import deliveries
 from pricesieve.operators.history import without_short_series
 from pricesieve.operators.loading import merged_spans
 from pricesieve.operators.quality import (
@@ -23,8 +24,8 @@ from pricesieve.operators.quality import (
 )
 from pricesieve.operators.sketches import active_instruments, heavy_keys
 from pricesieve.periods import ALL_TIME, Period
-from pricesieve.plans.defaults import FOUR_YEARS, JUMP_DOWN, JUMP_UP, SIXTY_DAYS
-from pricesieve.plans.loaders import load_history, load_market
+from pricesieve.plans.defaults import FOUR_YEARS, SIXTY_DAYS
+from pricesieve.plans.loaders import load_closes, load_history, load_market
 from pricesieve.scratch import checkpoint, output_folder
 from pricesieve.sinks.parquet import replace_table
 from pricesieve.sinks.partitioning import by_month
@@ -35,6 +36,7 @@ from pricesieve.sources.answers import (
     unpack_pages,
     unpack_responses,
 )
+from pricesieve.sources.layout import LAYOUT_COLUMNS
 from pricesieve.sources.tables import Inputs
 
 
@@ -57,7 +59,7 @@ def candle_validation(
 
     Those of an unknown instrument, or without a positive close, go to ``<output>/candles_for_review``.
     """
-    graded = grade_candles(*load_market(spark, data_dir), late_hours)
+    graded = grade_candles(*load_market(spark, data_dir), late_hours).drop(*LAYOUT_COLUMNS)
     suspect = graded.where(F.col("verdict").isin(*REVIEW_VERDICTS)).distinct()
     replace_table(suspect, f"{output_folder(spark, output)}/candles_for_review")
     return verdict_counts(graded)
@@ -77,7 +79,8 @@ def price_jumps(
     spark: SparkSession, data_dir: str, *, rise: float = JUMP_UP, fall: float = JUMP_DOWN, period: Period = ALL_TIME
 ) -> DataFrame:
     """List the splits and bad prints that would put an instrument on a screen by mistake."""
-    return jumps(daily_closes(*load_market(spark, data_dir), period), rise, fall)
+    _, closes = load_closes(spark, data_dir, period)
+    return jumps(closes, rise, fall)
 
 
 def adjusted_history(
@@ -96,7 +99,7 @@ def adjusted_history(
     also go to ``<output>/closes_for_review``. Closes of 40, 4000, 42, 21 become 20, null, 21, 21.
     """
     output = output_folder(spark, output)
-    closes = without_short_series(daily_closes(*load_market(spark, data_dir, kind), period))
+    closes = without_short_series(load_closes(spark, data_dir, period, kind)[1])
     history = replace_table(adjusted(closes, rise, fall), f"{output}/adjusted_history", by_month("dt"))
     set_aside = history.where(F.col("status").isin(*SET_ASIDE)).select("figi", "dt", "closed", "status")
     replace_table(set_aside, f"{output}/closes_for_review")

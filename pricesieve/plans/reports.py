@@ -44,6 +44,7 @@ from pricesieve.sources.answers import (
 )
 from pricesieve.sources.tables import Inputs
 from pricesieve.stores.answers import failure_table
+from pricesieve.stores.backfill import Backfill
 from pricesieve.stores.reports import Outbox, ReportTable, caught_up_table
 
 
@@ -91,13 +92,10 @@ def publish_due_reports(
 def recurring_reports(spark: SparkSession, data_dir: str, *, output: str | None = None) -> DataFrame:
     """Backfill every edition of both reports up to the feed's latest arrival, from all candles.
 
-    A rerun writes only the editions that are missing or have changed, and empties those left without candidates.
+    A rerun computes only the editions that have fallen due, are missing, or are reached by a change in the candles or
+    the catalog. It writes those that come out different, and empties those left without candidates.
     """
-    catalog, candles = load_market(spark, data_dir)
-    clock = latest_load(candles)
-    rows = edition_rows(catalog, final_stats(catalog, candles, REPORTS, Period(end=clock)), REPORTS)
-    last_due = F.coalesce(*(F.when(F.col("report") == each.kind, each.last_due(clock).date()) for each in REPORTS))
-    return ReportTable(spark, output_folder(spark, output)).republish(rows, F.col("period_to") <= last_due, revision=1)
+    return Backfill(spark, output_folder(spark, output), REPORTS).run(*load_market(spark, data_dir))
 
 
 def report_catch_up(spark: SparkSession, data_dir: str, *, output: str | None = None) -> DataFrame:

@@ -7,10 +7,8 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from pricesieve.operators.closes import daily_closes
 from pricesieve.operators.frontier import pareto_layers
 from pricesieve.operators.growth import MARKET, STATISTICS, series_stats
-from pricesieve.operators.history import recent_rows, without_short_series
 from pricesieve.operators.screens import (
     GROWTH_SIDES,
     VOLATILITY_SIDES,
@@ -23,7 +21,7 @@ from pricesieve.operators.screens import (
 )
 from pricesieve.periods import Period
 from pricesieve.plans.defaults import ONE_YEAR, SIXTY_DAYS
-from pricesieve.plans.loaders import load_market
+from pricesieve.plans.loaders import load_market, load_recent
 from pricesieve.plans.statistics import monthly_stats, period_stats
 from pricesieve.sources.tables import Inputs
 
@@ -64,9 +62,7 @@ def research_screens(
 
     An instrument qualifies by its closes in the whole period, so one with a single recent close stays.
     """
-    catalog, candles = load_market(spark, data_dir, kind)
-    catalog = catalog.where(F.col("currency").isin(*currencies))
-    recent = recent_rows(without_short_series(daily_closes(catalog, candles, period)), period, keep_days)
+    catalog, recent = load_recent(spark, data_dir, period, keep_days, kind, currencies)
     stats = series_stats(recent, min_closes=1).join(catalog, "figi")
     listed = apply_screens(stats, standard_screens(top_std, top_incr), ["currency"])
     return listed.select("currency", "screen", "rank", "figi", "name", *STATISTICS)

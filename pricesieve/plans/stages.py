@@ -12,14 +12,15 @@ from pyspark.sql import functions as F
 
 from pricesieve.functions import times
 from pricesieve.operators.catalog import IDENTITY, complete_entries, with_lower_currency
-from pricesieve.operators.closes import day_candles, deliveries, winners
+from pricesieve.operators.closes import day_candles, deliveries, series_winners, winners
 from pricesieve.operators.growth import STATISTICS, series_stats, stats_for_period, with_growth, with_ratio
-from pricesieve.operators.history import position, recent_rows, without_short_series
+from pricesieve.operators.history import position, without_short_series
 from pricesieve.operators.reports import REPORTS, caption, heading
 from pricesieve.operators.splits import model_columns
 from pricesieve.periods import ALL_TIME, Period
 from pricesieve.plans.defaults import FOUR_YEARS, ONE_YEAR, TEST_SHARE
-from pricesieve.plans.loaders import load_history, load_market, load_picks, load_split
+from pricesieve.plans.loaders import load_history, load_market, load_picks, load_recent, load_split
+from pricesieve.sources.layout import LAYOUT_COLUMNS
 from pricesieve.sources.tables import Inputs
 
 
@@ -40,12 +41,12 @@ def drop_incomplete(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def scan_candles(spark: SparkSession, data_dir: str, *, period: Period = FOUR_YEARS) -> DataFrame:
     """Give the raw day candles of a period."""
-    return day_candles(Inputs(spark, data_dir).candles, period)
+    return day_candles(Inputs(spark, data_dir).candles, period).drop(*LAYOUT_COLUMNS)
 
 
 def project_closes(spark: SparkSession, data_dir: str, *, period: Period = ALL_TIME) -> DataFrame:
     """Give every delivery of a day candle with its date and its close, before rivals are settled."""
-    return deliveries(Inputs(spark, data_dir).candles, period)
+    return deliveries(Inputs(spark, data_dir).candles, period).drop(*LAYOUT_COLUMNS)
 
 
 def min_history(spark: SparkSession, data_dir: str, *, period: Period = FOUR_YEARS) -> DataFrame:
@@ -53,23 +54,25 @@ def min_history(spark: SparkSession, data_dir: str, *, period: Period = FOUR_YEA
     return without_short_series(winners(project_closes(spark, data_dir, period=period)).select("figi", "dt", "closed"))
 
 
-def attach_candles(spark: SparkSession, data_dir: str, *, period: Period = FOUR_YEARS) -> DataFrame:
+def attach_candles(
+    spark: SparkSession, data_dir: str, *, period: Period = FOUR_YEARS, kind: str | None = None
+) -> DataFrame:
     """Give each catalog instrument's closes with the delivery that won, short series included."""
-    catalog, candles = load_market(spark, data_dir)
-    return winners(deliveries(candles, period)).join(catalog.select(*IDENTITY), "figi")
+    catalog, candles = load_market(spark, data_dir, kind)
+    return series_winners(deliveries(candles, period), catalog).join(catalog.select(*IDENTITY), "figi")
 
 
 def filter_currency(
     spark: SparkSession, data_dir: str, *, currencies: Sequence[str] = ("rub", "usd"), period: Period = FOUR_YEARS
 ) -> DataFrame:
     """Give the history of the instruments priced in some currencies."""
-    history = load_history(spark, data_dir, period).where(F.col("currency").isin(*currencies))
-    return history.select("figi", "currency", "dt", "closed")
+    return load_history(spark, data_dir, period, currencies=currencies).select("figi", "currency", "dt", "closed")
 
 
 def filter_recent(spark: SparkSession, data_dir: str, *, keep_days: int = 35, period: Period = ONE_YEAR) -> DataFrame:
     """Give the last days of a longer history, as the research screens see them."""
-    return recent_rows(load_history(spark, data_dir, period), period, keep_days).select("figi", "dt", "closed")
+    _, closes = load_recent(spark, data_dir, period, keep_days)
+    return closes
 
 
 def distinct_instruments(spark: SparkSession, data_dir: str, *, period: Period = FOUR_YEARS) -> DataFrame:

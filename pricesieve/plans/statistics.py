@@ -12,16 +12,16 @@ from datetime import datetime
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from pricesieve.functions.jumps import JUMP_DOWN, JUMP_UP
 from pricesieve.operators.adjusting import adjusted_closes
-from pricesieve.operators.closes import daily_closes
 from pricesieve.operators.growth import (
     MARKET,
     STATISTICS,
     deepest_falls,
+    described_stats,
     equal_weight_index,
     market_moves,
     stats_by_month,
-    stats_for_period,
     trailing_stats,
     with_growth,
 )
@@ -31,19 +31,19 @@ from pricesieve.operators.screens import rank_all
 from pricesieve.operators.segments import stats_in_load_order
 from pricesieve.operators.sketches import move_quantiles
 from pricesieve.periods import ALL_TIME, Period
-from pricesieve.plans.defaults import ANALYSIS_DAY, ETF_DUE, FOUR_YEARS, JUMP_DOWN, JUMP_UP, SIXTY_DAYS
-from pricesieve.plans.loaders import load_history, load_market
+from pricesieve.plans.defaults import ANALYSIS_DAY, ETF_DUE, FOUR_YEARS, SIXTY_DAYS
+from pricesieve.plans.loaders import load_closes, load_history, load_market
 from pricesieve.scratch import output_folder
 from pricesieve.sources.tables import Inputs
-from pricesieve.stores.closes import MonthlyStatsStore
-from pricesieve.stores.marks import pending_loads
+from pricesieve.stores.arrivals import pending_loads
+from pricesieve.stores.closes import MonthlyStatsStore, instrument_months
 
 
 def period_stats(
     spark: SparkSession, data_dir: str, *, period: Period = SIXTY_DAYS, kind: str | None = None
 ) -> DataFrame:
     """Reduce each instrument's closes in a period to the three figures that the screens rank by."""
-    return stats_for_period(*load_market(spark, data_dir, kind), period)
+    return described_stats(*load_closes(spark, data_dir, period, kind))
 
 
 def enriched_history(spark: SparkSession, data_dir: str, *, period: Period = FOUR_YEARS) -> DataFrame:
@@ -59,8 +59,7 @@ def nested_stats(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def monthly_stats(spark: SparkSession, data_dir: str, *, period: Period = ALL_TIME) -> DataFrame:
     """Give the figures per instrument and calendar month, each month taken on its own."""
-    catalog, candles = load_market(spark, data_dir)
-    return stats_by_month(catalog, daily_closes(catalog, candles, period))
+    return stats_by_month(*load_closes(spark, data_dir, period))
 
 
 def monthly_stats_refresh(
@@ -68,17 +67,18 @@ def monthly_stats_refresh(
 ) -> DataFrame:
     """Update ``<output>/monthly_stats`` with the candles loaded from ``new_since`` on.
 
-    The earlier candles that the table lacks, at first all of them, are taken in before. Only the instrument
-    months with a new candle are recomputed; ``refreshed`` marks them.
+    Only files that the table has not taken in count; their earlier candles, at first all, are taken in too. Only the
+    instrument months with such a candle are recomputed. ``refreshed`` marks those with one from ``new_since`` on.
     """
-    catalog, candles = load_market(spark, data_dir)
-    store = MonthlyStatsStore(spark, output_folder(spark, output))
-    with pending_loads(candles, "loaded_at", new_since, store.table.path) as (earlier, new):
-        if not store.table.is_built():
+    inputs, store = Inputs(spark, data_dir), MonthlyStatsStore(spark, output_folder(spark, output))
+    with pending_loads(inputs, "candles", "loaded_at", new_since, store.table.path) as (earlier, new):
+        catalog, candles = load_market(spark, data_dir)
+        if store.table.is_built():
+            new = new.unionByName(earlier)
+        else:
             store.fill(catalog, earlier)
-        elif earlier is not None:
-            store.refresh(catalog, candles, earlier)
-        touched = store.refresh(catalog, candles, new)
+        store.refresh(catalog, candles, new)
+    touched = instrument_months(candles.where(Period(start=new_since).holds("loaded_at")))
     marked = store.table.read().join(touched.withColumn("refreshed", F.lit(True)), ["figi", "month"], "left")
     return marked.fillna(False, ["refreshed"])
 
@@ -94,7 +94,8 @@ def multi_lookback_stats(
 
 def rolling_stats(spark: SparkSession, data_dir: str, *, days: int = 60, period: Period = ALL_TIME) -> DataFrame:
     """Track the figures through time: on each trading day, those of the ``days`` dates that end with it."""
-    return trailing_stats(daily_closes(*load_market(spark, data_dir), period), days)
+    _, closes = load_closes(spark, data_dir, period)
+    return trailing_stats(closes, days)
 
 
 def max_drawdown(
@@ -105,19 +106,17 @@ def max_drawdown(
     The closes are those of ``adjusted_history``, so neither a split nor a bad print is a fall. An instrument that
     never fell has a ``drawdown`` of 0 and no dates.
     """
-    closes = without_short_series(daily_closes(*load_market(spark, data_dir, kind), period))
-    return deepest_falls(adjusted_closes(closes, JUMP_UP, JUMP_DOWN))
+    _, closes = load_closes(spark, data_dir, period, kind)
+    return deepest_falls(adjusted_closes(without_short_series(closes), JUMP_UP, JUMP_DOWN))
 
 
 def market_index(spark: SparkSession, data_dir: str, *, period: Period = ALL_TIME) -> DataFrame:
     """Build an equally weighted index per kind and currency, from 100, to hold a pick's growth against."""
-    catalog, candles = load_market(spark, data_dir)
-    return equal_weight_index(market_moves(catalog, daily_closes(catalog, candles, period)))
+    return equal_weight_index(market_moves(*load_closes(spark, data_dir, period)))
 
 
 def approx_ratio_quantiles(
     spark: SparkSession, data_dir: str, *, percents: Sequence[int] = (1, 5, 50, 95, 99), period: Period = ALL_TIME
 ) -> DataFrame:
     """Estimate the spread of daily moves per market and month, to tell usual moves from extreme ones."""
-    catalog, candles = load_market(spark, data_dir)
-    return move_quantiles(market_moves(catalog, daily_closes(catalog, candles, period)), percents)
+    return move_quantiles(market_moves(*load_closes(spark, data_dir, period)), percents)

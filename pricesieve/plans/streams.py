@@ -6,12 +6,14 @@ from ``pricesieve.streaming`` under a trigger of your own.
 
 from __future__ import annotations
 
+from datetime import timedelta
+
 from pyspark.sql import DataFrame, SparkSession
 
+from pricesieve.functions.fitting import FLEXIBILITY, ModelSettings
 from pricesieve.operators.catalog import clean_catalog
 from pricesieve.operators.closes import PRECEDENCE
-from pricesieve.operators.forecasting import FLEXIBILITY
-from pricesieve.operators.reports import REPORT_COLUMNS, REPORTS, STOCK_REPORT
+from pricesieve.operators.reports import REPORT_COLUMNS, REPORTS
 from pricesieve.operators.splits import model_columns
 from pricesieve.periods import Period
 from pricesieve.plans.defaults import FOUR_YEARS, TEST_SHARE
@@ -25,15 +27,24 @@ from pricesieve.streaming.batches import drain
 
 
 def streaming_reports(
-    spark: SparkSession, data_dir: str, *, files_per_batch: int | None = None, output: str | None = None
+    spark: SparkSession,
+    data_dir: str,
+    *,
+    grace_minutes: int = 0,
+    accept_missed: bool = False,
+    files_per_batch: int | None = None,
+    output: str | None = None,
 ) -> DataFrame:
     """Publish each edition once its due time has passed, from the candles that had arrived by then.
 
-    A late candle counts in later editions and never revises an earlier one.
+    A late candle counts in later editions and never revises an earlier one. Files may be out of the order of
+    ``loaded_at`` by ``grace_minutes``, for which each edition waits. Candles that miss an edition all the same are
+    listed in ``<output>/missed_deliveries``, and fail the job unless it is told to ``accept_missed``.
     """
     inputs, output = Inputs(spark, data_dir), output_folder(spark, output)
-    candles = inputs.stream("candles", files_per_batch)
-    drain(reports.publish_editions(candles, clean_catalog(inputs.instruments), REPORTS, output))
+    candles, catalog = inputs.stream("candles", files_per_batch), clean_catalog(inputs.instruments)
+    grace = timedelta(minutes=grace_minutes)
+    drain(reports.publish_editions(candles, catalog, REPORTS, output, grace=grace, accept_missed=accept_missed))
     return ReportTable(spark, output).read().select(*REPORT_COLUMNS)
 
 
@@ -60,7 +71,7 @@ def stream_feed_silences(
     spark: SparkSession,
     data_dir: str,
     *,
-    hours: int = 24 * STOCK_REPORT.days,
+    hours: int = silences.SILENCE_HOURS,
     files_per_batch: int | None = None,
     output: str | None = None,
 ) -> DataFrame:
@@ -78,6 +89,8 @@ def stream_forecast_alerts(
     period: Period = FOUR_YEARS,
     files_per_batch: int | None = None,
     flexibility: float = FLEXIBILITY,
+    yearly: bool = True,
+    weekly: bool = False,
     figi: str | None = None,
     entries: int | None = None,
     output: str | None = None,
@@ -88,7 +101,8 @@ def stream_forecast_alerts(
     """
     output = output_folder(spark, output)
     split = load_split(spark, data_dir, period, test_share, figi, entries)
-    models = trained_models(spark, output, period, test_share, flexibility, figi, entries).read_or_fit(split)
+    settings = ModelSettings(flexibility, yearly, weekly)
+    models = trained_models(spark, output, period, test_share, settings, figi, entries).read_or_fit(split)
     drain(closes.keep_scores(Inputs(spark, data_dir).stream("candles", files_per_batch), models, output))
     return model_columns(closes.score_table(spark, output).read()).select("figi", "ds", "y", *closes.SCORE_COLUMNS)
 

@@ -14,6 +14,11 @@ SETTINGS = {
     "spark.sql.session.timeZone": "UTC",
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
+    # A stream's state may outgrow the heap, and only its changes are worth copying to the checkpoint.
+    "spark.sql.streaming.stateStore.providerClass": (
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+    ),
+    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
     # Checkpoint files go as soon as the frame that reads them is out of use.
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
     # Listing the months of a table costs less than starting a job to do it.

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from pricesieve.operators.joins import join_lookup
 from pricesieve.sinks.appending import GrowingTable
-from pricesieve.sinks.merging import MergedTable
+from pricesieve.sinks.loads import LoadTable
 from pricesieve.sinks.partitioning import by_hash
 from pricesieve.sources.answers import page_entries, unpack_pages
 
@@ -27,8 +27,7 @@ class CatalogStore:
             "figi string, name string, currency string, kind string, "
             "first_seen timestamp, last_seen timestamp, page_id bigint, pos bigint"
         )
-        self.path = f"{output}/catalog"
-        self._instruments = MergedTable(spark, self.path, schema, by_hash("figi"), _settle)
+        self.table = LoadTable(spark, f"{output}/catalog", schema, by_hash("figi"), _settle)
         self._snapshots = GrowingTable(
             spark, f"{output}/catalog_snapshots", _SNAPSHOT_SCHEMA, ["kind", "fetched_at"], by_hash("kind", buckets=1)
         )
@@ -36,13 +35,13 @@ class CatalogStore:
     def absorb(self, pages: DataFrame) -> None:
         """Merge raw catalog pages in: new instruments are added and known ones updated."""
         seen = {"first_seen": F.col("fetched_at"), "last_seen": F.col("fetched_at")}
-        self._instruments.merge(_settle(page_entries(unpack_pages(pages)).withColumns(seen)))
+        self.table.add(_settle(page_entries(unpack_pages(pages)).withColumns(seen)))
         self._snapshots.insert(pages.select("kind", "fetched_at").distinct())
 
     def read(self) -> DataFrame:
         """The instruments; one is ``listed`` if the latest snapshot of its kind holds it."""
         latest = self._snapshots.read().groupBy("kind").agg(F.max("fetched_at").alias("latest"))
-        instruments = join_lookup(self._instruments.read(), latest, ["kind"], "left")
+        instruments = join_lookup(self.table.read(), latest, ["kind"], "left")
         listed = F.col("last_seen").eqNullSafe(F.col("latest"))
         return instruments.select("figi", *_DESCRIPTION, "first_seen", "last_seen", listed.alias("listed"))
 

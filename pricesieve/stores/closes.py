@@ -12,13 +12,14 @@ from pricesieve.functions.times import month_label, month_start
 from pricesieve.operators.closes import PRECEDENCE, deliveries, winners
 from pricesieve.operators.growth import stats_by_month
 from pricesieve.periods import Period, midnight
-from pricesieve.scratch import checkpoint
-from pricesieve.sinks.merging import KeyedTable, MergedTable
+from pricesieve.sinks.derived import DerivedTable
+from pricesieve.sinks.loads import LoadTable
 from pricesieve.sinks.partitioning import by_column, by_month
+from pricesieve.sources.layout import in_period
 
 
 class CloseStore:
-    """``<output>/closes``: the winning candle per instrument and day, partitioned by month.
+    """``<output>/closes``: each load's winning candle per instrument and day, partitioned by month and load.
 
     Loads are numbered upwards. A row remembers the load that first brought its day and the one that
     brought its candle, so what a load did can be told afterwards, and repeating a load changes nothing.
@@ -29,12 +30,12 @@ class CloseStore:
             "figi string, dt date, time timestamp, loaded_at timestamp, closed double, "
             "first_load bigint, last_load bigint"
         )
-        self.table = MergedTable(spark, f"{output}/closes", schema, by_month("dt"), _settle)
+        self.table = LoadTable(spark, f"{output}/closes", schema, by_month("dt"), _settle)
 
     def absorb(self, candles: DataFrame, load: int) -> None:
         """Merge raw candles in. A stored row gives way only to a candle that beats it."""
         number = F.lit(load).cast("bigint")
-        self.table.merge(winners(deliveries(candles)).withColumns({"first_load": number, "last_load": number}))
+        self.table.add(winners(deliveries(candles)).withColumns({"first_load": number, "last_load": number}))
 
     def effect_of(self, load: int) -> DataFrame:
         """The closes, with the ``action`` of one load on each: ``inserted``, ``updated`` or ``kept``."""
@@ -56,22 +57,28 @@ class MonthlyStatsStore:
             "figi string, month string, currency string, kind string, "
             "std_incr_rate double, total_incr double, count bigint"
         )
-        self.table = KeyedTable(spark, f"{output}/monthly_stats", schema, ["figi", "month"], by_column("month"))
+        self.table = DerivedTable(spark, f"{output}/monthly_stats", schema, ["figi", "month"], by_column("month"))
 
     def fill(self, catalog: DataFrame, candles: DataFrame) -> None:
         """Store every instrument month of ``candles``."""
-        self.table.upsert(stats_by_month(catalog, winners(deliveries(candles))))
+        self.table.overwrite(stats_by_month(catalog, winners(deliveries(candles))))
 
-    def refresh(self, catalog: DataFrame, candles: DataFrame, new_load: DataFrame) -> DataFrame:
-        """Recompute from all ``candles`` the instrument months in ``new_load``, and return their keys."""
-        touched = checkpoint(deliveries(new_load).select("figi", month_start("dt").alias("first_day")).distinct())
-        self.table.upsert(stats_by_month(catalog, closes_of_months(candles, touched)))
-        return touched.select("figi", month_label("first_day").alias("month"))
+    def refresh(self, catalog: DataFrame, candles: DataFrame, new_load: DataFrame) -> None:
+        """Recompute from all ``candles`` the instrument months in ``new_load``."""
+        outdated = self.table.outdated(instrument_months(new_load), catalog)
+        wanted = outdated.select("figi", F.col("month").cast("date").alias("first_day"))
+        self.table.upsert(stats_by_month(catalog, closes_of_months(candles, wanted)))
+
+
+def instrument_months(candles: DataFrame) -> DataFrame:
+    """Each ``figi, month`` that has a day candle."""
+    touched = deliveries(candles).select("figi", month_start("dt").alias("first_day")).distinct()
+    return touched.select("figi", month_label("first_day").alias("month"))
 
 
 def closes_of_months(candles: DataFrame, wanted: DataFrame) -> DataFrame:
     """The closes of the ``figi, first_day`` months in ``wanted``. The scan skips the calendar months between them."""
     months = wanted.select("first_day", F.add_months("first_day", 1)).distinct().collect()
-    inside = (Period(midnight(first), midnight(beyond)).holds("time") for first, beyond in sorted(months))
+    inside = (in_period(candles, Period(midnight(first), midnight(beyond))) for first, beyond in sorted(months))
     closes = winners(deliveries(candles.where(reduce(or_, inside, F.lit(False)))), catalog=wanted)
     return closes.withColumn("first_day", month_start("dt")).join(wanted, ["figi", "first_day"], "left_semi")

@@ -9,9 +9,10 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from pricesieve import files
-from pricesieve.operators.forecasting import FLEXIBILITY, MIN_POINTS, MODEL_SCHEMA, fit_models, gather_points
+from pricesieve.functions.fitting import ModelSettings
+from pricesieve.operators.forecasting import MIN_POINTS, MODEL_SCHEMA, fit_models, gather_points
 from pricesieve.scratch import checkpoint
-from pricesieve.sinks.merging import KeyedTable
+from pricesieve.sinks.derived import DerivedTable
 from pricesieve.sinks.parquet import new_version, read_table
 from pricesieve.sinks.partitioning import by_hash
 
@@ -25,19 +26,20 @@ class ModelMismatchError(ValueError):
 class TrainedModels:
     """``<output>/models``: the models of one train and test split, which stay until they are fitted again.
 
-    They are saved with the ``flexibility`` and the ``settings`` that made the split.
+    They are saved with their ``settings`` and those that made the ``split``.
     """
 
-    def __init__(self, spark: SparkSession, output: str, flexibility: float = FLEXIBILITY, **settings: object) -> None:
+    def __init__(self, spark: SparkSession, output: str, settings: ModelSettings, **split: object) -> None:
         self._spark = spark
         self._path = f"{output}/models"
-        self._flexibility = float(flexibility)
-        self._settings = {name: str(value) for name, value in {**settings, "flexibility": self._flexibility}.items()}
+        self._model = settings._replace(flexibility=float(settings.flexibility))
+        self._settings = {name: str(value) for name, value in {**split, **self._model._asdict()}.items()}
 
     def fit(self, split: DataFrame) -> DataFrame:
         """Fit the train rows of a split, and save the models in place of any others."""
+        series = gather_points(split, F.col("split") == "train")
         with new_version(self._spark, self._path) as draft:
-            fit_models(gather_points(split, F.col("split") == "train"), self._flexibility).write.parquet(draft)
+            fit_models(series, self._model, with_band=True).write.parquet(draft)
             files.write_text(self._spark, f"{draft}/{_SETTINGS}", json.dumps(self._settings))
         return self._read()
 
@@ -55,19 +57,19 @@ class TrainedModels:
 
 
 class ModelStore:
-    """``<output>/current_models``: a model per instrument, with a fingerprint of its points."""
+    """``<output>/current_models``: a model per instrument, with a fingerprint of its points and settings."""
 
     def __init__(self, spark: SparkSession, output: str) -> None:
         schema = f"{MODEL_SCHEMA}, fingerprint bigint"
-        self.table = KeyedTable(spark, f"{output}/current_models", schema, ["figi"], by_hash("figi"))
+        self.table = DerivedTable(spark, f"{output}/current_models", schema, ["figi"], by_hash("figi"))
 
-    def refresh(self, rows: DataFrame) -> DataFrame:
+    def refresh(self, rows: DataFrame, settings: ModelSettings) -> DataFrame:
         """Bring the models in line with rows of ``figi, ds, y``, fitting only the series that changed.
 
         Returns each instrument's ``action``: ``added``, ``refitted``, ``kept`` or ``deleted``.
         """
         series = gather_points(rows).where(F.size("points") >= MIN_POINTS)
-        series = series.withColumn("fingerprint", F.xxhash64("points"))
+        series = series.withColumn("fingerprint", F.xxhash64("points", *map(F.lit, settings)))
         saved = self.table.read().select("figi", F.col("fingerprint").alias("saved"))
         action = (
             F.when(F.col("saved").isNull(), "added")
@@ -80,7 +82,6 @@ class ModelStore:
                 "figi", "fingerprint", action.alias("action"), F.when(action != "kept", F.col("points")).alias("points")
             )
         )
-        self.table.upsert(
-            fit_models(compared.where(F.col("points").isNotNull())), delete=compared.where(F.col("action") == "deleted")
-        )
+        refitted = fit_models(compared.where(F.col("points").isNotNull()), settings, with_band=True)
+        self.table.upsert(refitted, delete=compared.where(F.col("action") == "deleted"))
         return compared.select("figi", "action")

@@ -2,20 +2,20 @@
 
 The functions of this package return a writer that is ready to start under any trigger. Each takes its
 micro-batches into tables in a way that can be repeated, because Spark hands over the last batch again
-after a stop. Old rows may be corrected at any time, so they live in those tables and not in stream state.
+after a stop. Rows that may be corrected at any time live in those tables; only what expires is stream state.
 """
 
 from __future__ import annotations
 
-from collections.abc import Callable, Mapping
+from collections.abc import Callable
 from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
-from pricesieve.periods import from_micros, to_micros
-from pricesieve.sinks.ledger import Ledger
+from pricesieve import files
+from pricesieve.periods import EPOCH, from_micros
 
 
 def for_each_batch(
@@ -30,27 +30,21 @@ def drain(writer: DataStreamWriter) -> None:
     writer.trigger(availableNow=True).start().awaitTermination()
 
 
-class FeedProgress:
-    """How far a stream of candles has got: its latest arrival, and the folders it has set aside and still needs."""
+class BatchClock:
+    """A plain table with a partition per micro-batch, which holds the time that the stream had reached after it."""
 
     def __init__(self, spark: SparkSession, path: str) -> None:
-        self._ledger = Ledger(spark, path)
-
-    def clock(self) -> datetime:
-        """The latest arrival of any finished batch, or the epoch."""
-        return from_micros(self._ledger.read()[1].get("clock", 0))
-
-    def folders(self) -> dict[str, datetime]:
-        """The folders still needed, each with the time of its latest candle."""
-        return {name: from_micros(time) for name, time in self._ledger.read()[1].get("folders", {}).items()}
-
-    def record(self, clock: datetime, folders: Mapping[str, datetime] | None = None) -> None:
-        """Note the state after a batch."""
-        times = {name: to_micros(time) for name, time in (folders or {}).items()}
-        self._ledger.write(self._ledger.read()[0], {"clock": to_micros(clock), "folders": times})
-
-
-def extent(candles: DataFrame) -> tuple[datetime, datetime]:
-    """The latest ``loaded_at`` and the latest ``time``; the epoch if there are no rows."""
-    loaded_at, time = candles.agg(F.unix_micros(F.max("loaded_at")), F.unix_micros(F.max("time"))).first()
-    return from_micros(loaded_at or 0), from_micros(time or 0)
+        self._spark = spark
+        self._path = path
+
+    def after(self, batch_id: int) -> datetime:
+        """The time noted for a batch, or the epoch."""
+        if not files.exists(self._spark, folder := f"{self._path}/batch={batch_id}"):
+            return EPOCH
+        noted = self._spark.read.schema("reached timestamp").parquet(folder)
+        return from_micros(noted.select(F.unix_micros("reached")).first()[0])
+
+    def record(self, batch_id: int, reached: datetime) -> None:
+        """Note the time for a batch. One that is handed over again notes the same time once more."""
+        row = self._spark.range(1, numPartitions=1).select(F.lit(reached).alias("reached"))
+        row.write.mode("append").parquet(f"{self._path}/batch={batch_id}")

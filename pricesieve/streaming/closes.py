@@ -8,14 +8,14 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
-from pricesieve.functions.times import month_start
+from pricesieve.functions.times import month_label
 from pricesieve.operators.closes import deliveries, winners
 from pricesieve.operators.forecasting import predict
 from pricesieve.operators.segments import month_segments, stats_from_months
-from pricesieve.scratch import checkpoint
-from pricesieve.sinks.merging import KeyedTable, MergedTable
-from pricesieve.sinks.partitioning import by_hash, by_month
-from pricesieve.stores.closes import CloseStore
+from pricesieve.sinks.derived import DerivedTable
+from pricesieve.sinks.loads import LoadTable
+from pricesieve.sinks.partitioning import by_column, by_hash, by_month
+from pricesieve.stores.closes import CloseStore, instrument_months
 from pricesieve.streaming.batches import for_each_batch
 
 SCORE_COLUMNS = ("yhat", "yhat_lower", "yhat_upper", "outside")
@@ -26,13 +26,18 @@ def keep_closes(candles: DataFrame, output: str) -> DataStreamWriter:
     return for_each_batch(candles, CloseStore(candles.sparkSession, output).absorb, output, "closes")
 
 
-def running_stats_table(spark: SparkSession, output: str) -> KeyedTable:
+def running_stats_table(spark: SparkSession, output: str) -> DerivedTable:
     """``<output>/running_stats``: each instrument's all-time statistics and latest close."""
     schema = (
         "figi string, currency string, kind string, std_incr_rate double, total_incr double, count bigint, "
         "last_dt date, last_closed double"
     )
-    return KeyedTable(spark, f"{output}/running_stats", schema, ["figi"], by_hash("figi"))
+    return DerivedTable(spark, f"{output}/running_stats", schema, ["figi"], by_hash("figi"))
+
+
+def running_closes(spark: SparkSession, output: str) -> CloseStore:
+    """The closes that the running statistics are computed from."""
+    return CloseStore(spark, f"{output}/running_stats_state")
 
 
 def keep_running_stats(candles: DataFrame, catalog: DataFrame, output: str) -> DataStreamWriter:
@@ -43,33 +48,35 @@ def keep_running_stats(candles: DataFrame, catalog: DataFrame, output: str) -> D
     reads only its own instruments, and of their history a row per month.
     """
     spark = candles.sparkSession
-    state = f"{output}/running_stats_state"
-    closes = CloseStore(spark, state)
+    closes = running_closes(spark, output)
     month_schema = (
         "figi string, month string, n_rows bigint, first_closed double, last_closed double, last_dt date, "
         "growth double, excess double, excess_squared double"
     )
-    months = KeyedTable(spark, f"{state}/months", month_schema, ["figi", "month"], by_hash("figi"))
+    month_keys = ["figi", "month"]
+    months = DerivedTable(spark, f"{output}/running_stats_state/months", month_schema, month_keys, by_column("month"))
     stats = running_stats_table(spark, output)
 
     def take(batch: DataFrame, batch_id: int) -> None:
         closes.absorb(batch, batch_id)
-        touched = checkpoint(deliveries(batch).select("figi", month_start("dt").alias("dt")).distinct())
-        stored = closes.table.read(touched, on=["figi"]).withColumn("month", month_start("dt"))
-        months.upsert(month_segments(stored.join(touched.toDF("figi", "month"), ["figi", "month"], "left_semi")))
-        stats.upsert(stats_from_months(months.read(touched, on=["figi"])).join(catalog, "figi"))
+        touched = months.outdated(instrument_months(batch), catalog)
+        stored = closes.table.read(months.partitioning.of_rows(touched), among=touched.select("figi"))
+        stored = stored.withColumn("month", month_label("dt")).join(touched, month_keys, "left_semi")
+        months.upsert(month_segments(stored))
+        segments = months.read().join(stats.outdated(touched.select("figi"), catalog), "figi", "left_semi")
+        stats.upsert(stats_from_months(segments).join(catalog, "figi"))
 
     return for_each_batch(candles, take, output, "running_stats")
 
 
-def score_table(spark: SparkSession, output: str) -> MergedTable:
+def score_table(spark: SparkSession, output: str) -> LoadTable:
     """``<output>/forecast_scores``: each close after a model's train rows, beside the model's band."""
     schema = (
         "figi string, dt date, time timestamp, loaded_at timestamp, closed double, "
         "yhat double, yhat_lower double, yhat_upper double, outside boolean"
     )
     settle = partial(winners, carry=SCORE_COLUMNS)
-    return MergedTable(spark, f"{output}/forecast_scores", schema, by_month("dt"), settle)
+    return LoadTable(spark, f"{output}/forecast_scores", schema, by_month("dt"), settle)
 
 
 def keep_scores(candles: DataFrame, models: DataFrame, output: str) -> DataStreamWriter:
@@ -80,6 +87,6 @@ def keep_scores(candles: DataFrame, models: DataFrame, output: str) -> DataStrea
         closes = winners(deliveries(batch), catalog=models)
         scored = predict(closes, models, "dt").where(F.col("dt") > F.col("last_ds"))
         outside = ~F.col("closed").between(F.col("yhat_lower"), F.col("yhat_upper"))
-        scores.merge(scored.withColumn("outside", outside))
+        scores.add(scored.withColumn("outside", outside))
 
     return for_each_batch(candles, take, output, "forecast_scores")

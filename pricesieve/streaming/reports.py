@@ -1,54 +1,102 @@
-"""Editions from a candle stream that comes in the order of ``loaded_at``."""
+"""Editions from a candle stream that comes in the order of ``loaded_at``.
+
+Spark's state store holds the best delivery so far per open edition, instrument and day. The watermark follows
+``loaded_at``; once it reaches an edition's end, Spark hands over that edition's closes, once, and forgets them.
+"""
 
 from __future__ import annotations
 
-import uuid
 from collections.abc import Sequence
+from datetime import datetime, timedelta
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
-from pricesieve import files
-from pricesieve.operators.closes import deliveries
-from pricesieve.operators.editions import edition_rows, first_known_stats, reach, timely_deliveries
-from pricesieve.operators.reports import Report
-from pricesieve.sinks.parquet import read_folders
+from pricesieve.functions.times import date_of_micros
+from pricesieve.operators.bloom import probably_among
+from pricesieve.operators.closes import winners
+from pricesieve.operators.editions import candidates, edition_deliveries, edition_rows
+from pricesieve.operators.growth import series_stats
+from pricesieve.operators.reports import EDITION, Report
+from pricesieve.periods import Period, from_micros, to_micros
+from pricesieve.scratch import checkpoint
+from pricesieve.sinks.appending import GrowingTable
+from pricesieve.sinks.partitioning import by_month
 from pricesieve.stores.reports import ReportTable
-from pricesieve.streaming.batches import FeedProgress, extent, for_each_batch
+from pricesieve.streaming.batches import BatchClock, for_each_batch
+
+
+class OutOfOrderError(RuntimeError):
+    """Candles came after an edition that should have seen them had gone out."""
+
+
+def missed_table(spark: SparkSession, output: str) -> GrowingTable:
+    """``<output>/missed_deliveries``: per edition, the closes that were loaded in time but reached the stream late."""
+    schema = "report string, period_to date, figi string, time timestamp, loaded_at timestamp, closed double"
+    keys = [*EDITION, "figi", "time", "loaded_at"]
+    return GrowingTable(spark, f"{output}/missed_deliveries", schema, keys, by_month("period_to"))
+
+
+def due_closes(candles: DataFrame, listed: DataFrame, reports: Sequence[Report], grace: timedelta) -> DataFrame:
+    """A stream with each edition's closes, all in the batch in which ``loaded_at`` is ``grace`` past the edition's end.
+
+    A Bloom filter of the ``listed`` instruments stands in for a join, which would shuffle a flood of deliveries before
+    the aggregate could shrink it. So a few closes of other instruments come along.
+    """
+    watched = candles.withWatermark("loaded_at", f"{grace // timedelta(milliseconds=1)} milliseconds")
+    delivered = probably_among(edition_deliveries(watched, reports), listed.select("figi", "report"))
+    # Like the end of a time window, the due time takes over the event-time mark of the column that is watched.
+    due = F.timestamp_micros("end").alias("due", metadata=watched.schema["loaded_at"].metadata)
+    closes = winners(delivered.select("*", due), within=["report", "days", "due"])
+    return closes.select("report", "days", F.unix_micros("due").alias("end"), "figi", "dt", "closed")
 
 
 def publish_editions(
-    candles: DataFrame, catalog: DataFrame, reports: Sequence[Report], output: str
+    candles: DataFrame,
+    catalog: DataFrame,
+    reports: Sequence[Report],
+    output: str,
+    *,
+    grace: timedelta = timedelta(0),
+    accept_missed: bool = False,
 ) -> DataStreamWriter:
-    """Publish each edition once, as soon as a candle shows that its due time has passed.
+    """Publish each edition once, as soon as a candle shows that its due time and the ``grace`` have passed.
 
-    A batch is reduced to the deliveries that an edition could use and set aside. The editions that fell
-    due since the batch before are then computed from just those batches that reach into their periods.
-    A batch that no later edition can reach is forgotten, and removed if this run set it aside.
+    Spark drops a row whose edition it has closed, without a word. So the raw rows reach the sink too, beside the
+    closes. Any that an edition missed go to ``missed_table``, and stop the stream unless ``accept_missed`` is set.
     """
     spark = candles.sparkSession
-    state = f"{output}/reports_state"
-    table = ReportTable(spark, output)
-    progress = FeedProgress(spark, f"{state}/progress")
-    own_folders: set[str] = set()
+    listed, table = candidates(catalog, reports), ReportTable(spark, output)
+    watermarks = BatchClock(spark, f"{output}/checkpoints/report_watermarks")
 
     def take(batch: DataFrame, batch_id: int) -> None:
-        published_until, (arrival, latest_time) = progress.clock(), extent(batch)
-        clock = max(arrival, published_until)
-        usable = timely_deliveries(deliveries(batch), reports)
-        own_folders.add(name := f"deliveries/{batch_id}-{uuid.uuid4().hex}")
-        usable.write.parquet(f"{state}/{name}")
-        folders = {**progress.folders(), name: latest_time}
-        if any(report.last_due(clock) > published_until for report in reports):
-            kept = read_folders(spark, [f"{state}/{folder}" for folder in folders], usable.schema)
-            timely = kept.where(reach(reports, clock, published_until).holds("time"))
-            stats = first_known_stats(catalog, timely, reports, clock, published_until)
+        # A batch's own arrivals close editions in the next one, and from the one after that they refuse rows.
+        closed_until = watermarks.after(batch_id - 2)
+        is_close, is_behind = F.col("end").isNotNull(), Period(end=closed_until).holds("loaded_at")
+        tally = Observation()
+        arrival = F.zeroifnull(F.unix_micros(F.max("loaded_at"))).alias("arrival")
+        counts = (F.count_if(is_close).alias("closes"), F.count_if(is_behind).alias("behind"))
+        rows = checkpoint(batch.observe(tally, arrival, *counts).where(is_close | is_behind))
+        if tally.get["behind"]:
+            note_missed(rows.where(is_behind).select(*candles.columns), closed_until)
+        if tally.get["closes"]:
+            stats = series_stats(rows.where(is_close), "report", "days", "end").join(listed, ["figi", "report"])
             table.publish(edition_rows(catalog, stats, reports))
+        watermarks.record(batch_id, max(watermarks.after(batch_id - 1), from_micros(tally.get["arrival"]) - grace))
 
-        needed = {folder: time for folder, time in folders.items() if time >= reach(reports, clock, clock).start}
-        progress.record(clock, needed)
-        for folder in own_folders - needed.keys():
-            files.remove_own(spark, f"{state}/{folder}")
-        own_folders.intersection_update(needed)
+    def note_missed(behind: DataFrame, closed_until: datetime) -> None:
+        unseen = edition_deliveries(behind, reports).where(F.col("end") <= to_micros(closed_until))
+        missed = checkpoint(winners(unseen, within=["report", "end"]).join(listed, ["figi", "report"]))
+        if missed.isEmpty():
+            return
+        record = missed_table(spark, output)
+        record.insert(missed.withColumn("period_to", date_of_micros(F.col("end"))))
+        if not accept_missed:
+            raise OutOfOrderError(
+                f"candles came after the editions up to {closed_until.isoformat()} had gone out; see {record.path}. "
+                "Go on with accept_missed, and correct those editions with report_republish."
+            )
 
-    return for_each_batch(candles, take, output, "reports")
+    closes = due_closes(candles, listed, reports, grace)
+    return for_each_batch(closes.unionByName(candles, allowMissingColumns=True), take, output, "editions")

@@ -10,17 +10,18 @@ from pricesieve.functions.times import MICROS_PER_MINUTE, floor_div
 from pricesieve.operators.closes import winners
 from pricesieve.scratch import checkpoint
 from pricesieve.sinks.appending import GrowingTable
-from pricesieve.sinks.merging import KeyedTable, MergedTable
+from pricesieve.sinks.derived import DerivedTable
+from pricesieve.sinks.loads import LoadTable
 from pricesieve.sinks.partitioning import by_day, by_month
 from pricesieve.sources.answers import answered_deliveries, failed_responses, unpack_responses
 from pricesieve.stores.answers import failure_table
 from pricesieve.streaming.batches import for_each_batch
 
 
-def answered_close_table(spark: SparkSession, output: str) -> MergedTable:
+def answered_close_table(spark: SparkSession, output: str) -> LoadTable:
     """``<output>/answered_closes``: the newest answer per instrument and day; ``loaded_at`` is its request's time."""
     schema = "figi string, dt date, time timestamp, closed double, loaded_at timestamp, response_id bigint"
-    return MergedTable(spark, f"{output}/answered_closes", schema, by_month("dt"), _newest_answers)
+    return LoadTable(spark, f"{output}/answered_closes", schema, by_month("dt"), _newest_answers)
 
 
 def _newest_answers(answers: DataFrame) -> DataFrame:
@@ -36,20 +37,20 @@ def keep_answered_closes(responses: DataFrame, output: str) -> DataStreamWriter:
 
     def take(batch: DataFrame, _: int) -> None:
         unpacked = checkpoint(unpack_responses(batch))
-        closes.merge(_newest_answers(answered_deliveries(unpacked)))
+        closes.add(_newest_answers(answered_deliveries(unpacked)))
         failures.insert(failed_responses(unpacked))
 
     return for_each_batch(responses, take, output, "answered_closes")
 
 
-def request_rate_table(spark: SparkSession, output: str) -> KeyedTable:
+def request_rate_table(spark: SparkSession, output: str) -> DerivedTable:
     """``<output>/request_rates``: the requests of each minute, by outcome."""
     schema = "minute_start timestamp, n_requests bigint, n_ok bigint, n_throttled bigint, n_errors bigint"
-    return KeyedTable(spark, f"{output}/request_rates", schema, ["minute_start"], by_day("minute_start"))
+    return DerivedTable(spark, f"{output}/request_rates", schema, ["minute_start"], by_day("minute_start"))
 
 
 def keep_request_rates(responses: DataFrame, output: str) -> DataStreamWriter:
-    """Note each response once, and count the minutes that each batch touches anew.
+    """Note each response once, and count the days that each batch touches anew.
 
     No response is too late to count, so the ids seen are kept in a table by day and not in stream state.
     Copies of a response are equal, so a batch needs only the days that it names.
@@ -70,6 +71,6 @@ def keep_request_rates(responses: DataFrame, output: str) -> DataStreamWriter:
             F.count_if(status == "too_many_requests").alias("n_throttled"),
             F.count_if(~status.isin("ok", "too_many_requests")).alias("n_errors"),
         )
-        rates.upsert(counts.join(arrived.select("minute_start").distinct(), "minute_start"))
+        rates.overwrite(counts)
 
     return for_each_batch(responses, take, output, "request_rates")

@@ -10,19 +10,31 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
 from pricesieve.functions.times import MICROS_PER_HOUR, floor_div, micros_between
-from pricesieve.operators.closes import day_candles
+from pricesieve.operators.closes import day_candles, latest_load
+from pricesieve.operators.reports import STOCK_REPORT
 from pricesieve.periods import Period
 from pricesieve.scratch import checkpoint
 from pricesieve.sinks.appending import GrowingTable
-from pricesieve.sinks.merging import KeyedTable, MergedTable
+from pricesieve.sinks.derived import DerivedTable
+from pricesieve.sinks.loads import LoadTable
 from pricesieve.sinks.partitioning import by_day, by_hash
-from pricesieve.streaming.batches import FeedProgress, extent, for_each_batch
+from pricesieve.streaming.batches import BatchClock, for_each_batch
 
+# After this long without a candle, an instrument drops out of the stock report.
+SILENCE_HOURS = 24 * STOCK_REPORT.days
+_SPELL_SCHEMA = "figi string, active_from timestamp, active_to timestamp"
 
-def silence_table(spark: SparkSession, output: str) -> KeyedTable:
+
+def silence_table(spark: SparkSession, output: str) -> DerivedTable:
     """``<output>/silences``: a row per silence, whose ``resumed_at`` is null while it lasts."""
     schema = "figi string, silent_from timestamp, resumed_at timestamp"
-    return KeyedTable(spark, f"{output}/silences", schema, ["figi", "silent_from"], by_hash("figi"))
+    return DerivedTable(spark, f"{output}/silences", schema, ["figi", "silent_from"], by_hash("figi"))
+
+
+def spell_table(spark: SparkSession, output: str, hours: int) -> LoadTable:
+    """Each instrument's spells of activity, in which it never paused for more than ``hours``."""
+    settle = partial(_join_spells, longest_pause=hours * MICROS_PER_HOUR)
+    return LoadTable(spark, f"{output}/silences_state/spells_{hours}h", _SPELL_SCHEMA, by_hash("figi"), settle)
 
 
 def _join_spells(spells: DataFrame, longest_pause: int) -> DataFrame:
@@ -48,34 +60,33 @@ def watch_for_silences(candles: DataFrame, hours: int, output: str) -> DataStrea
     spark = candles.sparkSession
     state = f"{output}/silences_state"
     longest_pause = hours * MICROS_PER_HOUR
-    join_spells = partial(_join_spells, longest_pause=longest_pause)
-    schema = "figi string, active_from timestamp, active_to timestamp"
-    spells = MergedTable(spark, f"{state}/spells", schema, by_hash("figi"), join_spells)
-    recent = GrowingTable(spark, f"{state}/recent", schema, ["figi", "active_to"], by_day("active_to"))
-    progress = FeedProgress(spark, f"{state}/progress")
+    spells = spell_table(spark, output, hours)
+    recent = GrowingTable(spark, f"{state}/recent", _SPELL_SCHEMA, ["figi", "active_to"], by_day("active_to"))
+    clocks = BatchClock(spark, f"{state}/clock")
     alerts = silence_table(spark, output)
 
-    def take(batch: DataFrame, _: int) -> None:
-        clock = max(progress.clock(), extent(batch)[0])
-        run_out = Period(progress.clock() - timedelta(hours=hours), clock - timedelta(hours=hours))
+    def take(batch: DataFrame, batch_id: int) -> None:
+        before = clocks.after(batch_id - 1)
+        clock = max(before, latest_load(batch))
+        run_out = Period(before - timedelta(hours=hours), clock - timedelta(hours=hours))
         stretches = day_candles(batch).groupBy("figi", floor_div(F.unix_micros("loaded_at"), longest_pause))
         arrivals = stretches.agg(F.min("loaded_at").alias("active_from"), F.max("loaded_at").alias("active_to"))
-        new_spells = checkpoint(join_spells(arrivals))
-        spells.merge(new_spells)
+        new_spells = checkpoint(_join_spells(arrivals, longest_pause))
+        spells.add(new_spells)
         recent.insert(new_spells.where(Period(start=run_out.end).holds("active_to")))
 
         days = [day for day in recent.partitions() if str(run_out.start.date()) <= day <= str(run_out.end.date())]
         overdue = recent.read(days).where(run_out.holds("active_to"))
-        review(checkpoint(new_spells.select("figi").union(overdue.select("figi")).distinct()), clock)
-        progress.record(clock)
+        review(alerts.outdated(new_spells.select("figi").union(overdue.select("figi")), spells.read()), clock)
+        clocks.record(batch_id, clock)
 
     def review(instruments: DataFrame, clock: datetime) -> None:
         resumed_at = F.lead("active_from").over(Window.partitionBy("figi").orderBy("active_from"))
-        pauses = spells.read(instruments, on=["figi"]).select(
+        pauses = spells.read(among=instruments).select(
             "figi", F.col("active_to").alias("silent_from"), resumed_at.alias("resumed_at")
         )
         lasted = micros_between("silent_from", F.coalesce("resumed_at", F.lit(clock)))
-        current, raised = pauses.where(lasted > longest_pause), alerts.read(instruments, on=["figi"])
+        current, raised = pauses.where(lasted > longest_pause), alerts.read().join(instruments, "figi", "left_semi")
         # An arrival that comes out of order can disprove an alert, which is then withdrawn.
         alerts.upsert(current.subtract(raised), delete=raised.join(current, alerts.keys, "left_anti"))
 

@@ -46,3 +46,20 @@ def many_partitions(spark):
         session_setting(spark, "spark.sql.autoBroadcastJoinThreshold", -1),
     ):
         yield
+
+
+@pytest.fixture
+def fixed_plans(spark):
+    """Run a query as it was first planned, so that its operators' metrics can be read afterwards."""
+    with session_setting(spark, "spark.sql.adaptive.enabled", False):
+        yield
+
+
+@pytest.fixture
+def plan_of(spark, capsys):
+    def explain(frame):
+        with session_setting(spark, "spark.sql.maxMetadataStringLength", 1000):
+            frame.explain()
+        return capsys.readouterr().out
+
+    return explain

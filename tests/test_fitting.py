@@ -3,11 +3,18 @@ import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
-from pricesieve.functions.fitting import BENDS, MAX_ERROR_OVER_LINE, fit_trend_and_season, most_probable_bends
+from pricesieve.functions.fitting import (
+    BENDS,
+    MAX_ERROR_OVER_LINE,
+    ModelSettings,
+    fit_trend_and_season,
+    most_probable_bends,
+)
+from pricesieve.functions.jumps import find_splits
 
 
 def fit(closes):
-    return fit_trend_and_season([np.arange(len(closes))], [np.array(closes)], [0.05])[0]
+    return fit_trend_and_season([np.arange(len(closes))], [np.array(closes)], [ModelSettings()])[0]
 
 
 @pytest.mark.parametrize("flexibility", [0.001, 0.05, 5.0])
@@ -42,3 +49,32 @@ def test_no_series_is_fitted_much_worse_than_by_its_line(closes):
     days = np.arange(len(closes))
     line_error = np.sqrt(np.mean((np.polyval(np.polyfit(days, closes, 1), days) - closes) ** 2))
     assert fit(closes).train_rmse <= MAX_ERROR_OVER_LINE * line_error + 1e-9
+
+
+@pytest.mark.parametrize("ratios", [{50: 0.1}, {97: 0.1}, {98: 0.1}, {4: 0.5}, {90: 8.0}, {30: 0.5, 70: 0.2}], ids=str)
+def test_a_split_is_a_ramp_of_one_day_and_the_forecast_goes_on_from_the_new_price(ratios):
+    days = np.arange(130)
+    closes = 100 + 0.2 * days + np.random.default_rng(0).normal(0, 0.3, 130)
+    for day, ratio in ratios.items():
+        closes[day:] *= ratio
+    model = fit(closes[:100])
+    assert model.split_days.tolist() == list(ratios)
+    assert model.values(days, 0) == pytest.approx(closes, rel=0.02)
+    assert model.train_rmse == pytest.approx(np.sqrt(np.mean((model.values(days, 0) - closes)[:100] ** 2)))
+    for day in ratios:
+        before, halfway, after = model.trend(day - np.array([1, 0.5, 0]))
+        assert halfway == pytest.approx((before + after) / 2)
+
+
+@pytest.mark.parametrize(
+    ("days", "closes"),
+    [
+        ([0, 1, 2, 3], [1, 3, 5, 7]),
+        ([0, 1, 200, 201], [100, 101, 300, 301]),
+        ([0, 1, 2, 3, 4], [5, 5, 500, 5, 5]),
+        ([0, 1, 2, 3], [5, 5, 0, 0]),
+    ],
+    ids=["a line near zero", "a line across a halt", "a bad print", "no price"],
+)
+def test_what_is_no_split(days, closes):
+    assert not len(find_splits(np.array(days), np.array(closes, float)).days)

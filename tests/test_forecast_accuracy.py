@@ -4,8 +4,9 @@ import numpy as np
 import pandas as pd
 import pytest
 
-from pricesieve.functions.fitting import MAX_ERROR_OVER_LINE, sound_closes
-from pricesieve.plans import forecasts, forecasts_sql
+from pricesieve.functions.fitting import MAX_ERROR_OVER_LINE
+from pricesieve.functions.jumps import sound_closes
+from pricesieve.plans import forecasts, forecasts_sql, streams_sql
 from tests.comparing import as_pandas, assert_same, run_sql
 
 
@@ -129,3 +130,30 @@ def test_the_backtest_has_every_row_of_each_stock_that_can_be_fitted(spark, awkw
     fitted = "QUALIFY count(y) FILTER (split = 'train') OVER (PARTITION BY figi) >= 2"
     expected = run_sql(awkward_dir, f"SELECT figi, ds, split, y FROM ({forecasts_sql.SPLIT_BY_SHARE}) {fitted}")
     assert_same(forecasts.forecast_backtest(spark, awkward_dir).drop("yhat"), expected)
+
+
+def test_the_next_month_has_positive_prices_and_a_band_that_holds(spark, sample_dir):
+    ahead = as_pandas(forecasts.forecast_ahead(spark, sample_dir))
+    closes = as_pandas(run_sql(sample_dir, f"SELECT figi, dt AS ds, closed FROM ({streams_sql.STREAM_CLOSE_STORE})"))
+    seen = ahead.merge(closes.query("closed > 0"))
+    assert (ahead.yhat_lower > 0).all()
+    assert seen.closed.between(seen.yhat_lower, seen.yhat_upper).mean() == pytest.approx(0.8, abs=0.05)
+
+
+def test_tuned_models_are_those_of_the_chosen_level_and_beat_the_line(spark, sample_dir, stocks, tmp_path):
+    tuned = forecasts.forecast_tuned(spark, sample_dir, output=str(tmp_path))
+    rows = as_pandas(tuned).merge(pd.concat(stocks.values()), on=["figi", "ds", "split", "y"], suffixes=("", "_plain"))
+    assert len(rows) == sum(map(len, stocks.values())) and rows.default_yhat.equals(rows.yhat_plain)
+    assert rows[rows.level.isna()].eval("yhat == default_yhat").all() and rows.eval("yhat != default_yhat").any()
+    chosen = as_pandas(forecasts.forecast_tuning(spark, sample_dir).where("chosen"))
+    assert set(zip(chosen.figi, chosen.level)) == set(rows[["figi", "level"]].dropna().itertuples(index=False))
+
+    freest = as_pandas(forecasts.forecast_backtest(spark, sample_dir, flexibility=0.5))
+    paired = rows.query("level == 4").merge(freest, on=["figi", "ds"])
+    assert len(paired) and paired.yhat_x.equals(paired.yhat_y)
+    saved = spark.read.parquet(f"{tmp_path}/tuned_models").select("level", "settings.*").distinct().collect()
+    assert {row.level: row.flexibility for row in saved} == {None: 0.05, 1: 0.001, 2: 0.01, 3: 0.1, 4: 0.5}
+    for _, train in rows.query("split == 'train'").sort_values("ds").groupby("figi"):
+        assert_no_worse_than_the_line(rmse(train.yhat - train.y), train)
+    held_out = rows.query("split == 'test' and y > 0")
+    assert (held_out.yhat / held_out.y - 1).abs().median() < (held_out.line / held_out.y - 1).abs().median()

@@ -7,7 +7,7 @@ import pytest
 
 from pricesieve import Period
 from pricesieve.cli import JOBS
-from pricesieve.operators import closes
+from pricesieve.operators import closes, joins
 from pricesieve.operators.editions import final_stats
 from pricesieve.operators.many_periods import requested_stats
 from pricesieve.operators.reports import REPORTS
@@ -18,26 +18,7 @@ from pricesieve.sources.tables import Inputs
 from pricesieve.stores.closes import closes_of_months
 from tests.comparing import rows_of
 from tests.made_up import at, daily, frame, listing, write_tables
-
-
-@pytest.fixture
-def plan_of(spark, capsys):
-    def explain(frame):
-        with session_setting(spark, "spark.sql.maxMetadataStringLength", 1000):
-            frame.explain()
-        return capsys.readouterr().out
-
-    return explain
-
-
-def steps_above_the_feed(plan):
-    """The operators from the first scan of the candles up to the root, as far as they are first children."""
-    lines = plan[: plan.index("candles.parquet")].splitlines()
-    return [line.lstrip(" :+-") for line in reversed(lines)]
-
-
-def pushed_to_the_feed(plan):
-    return re.search(r"PushedFilters: \[(.*?)\]", plan[plan.index("candles.parquet") :]).group(1)
+from tests.plans import pushed_to_the_feed, steps_above_the_feed
 
 
 def test_period_resolution_and_figi_reach_the_scan(spark, awkward_dir, plan_of):
@@ -53,7 +34,7 @@ def test_one_stocks_forecast_reads_only_its_candles(spark, awkward_dir, plan_of)
 def test_ordinary_instruments_are_shuffled_once(spark, awkward_dir, plan_of, many_partitions):
     plan = plan_of(statistics.period_stats(spark, awkward_dir))
     names = [step.split()[0] for step in steps_above_the_feed(plan)]
-    assert "Broadcast" not in plan
+    assert plan.count("BroadcastExchange") == len(re.findall(r"BroadcastExchange(?:.*\n){1,2}.*bit_or", plan)) == 1
     assert names.count("Exchange") == 1
 
 
@@ -78,10 +59,21 @@ def test_a_flooding_instrument_is_aggregated_before_any_shuffle(
     assert bool(re.search(r"NOT \(figi#\d+ = flood\)", plan)) == bool(listed)
 
 
-def test_the_history_is_stored_by_month(spark, awkward_dir, tmp_path):
-    history.price_history(spark, awkward_dir, output=str(tmp_path))
-    stored = spark.read.parquet(f"{tmp_path}/price_history/month=2021-10")
-    assert {(day.year, day.month) for (day,) in rows_of(stored, "dt")} == {(2021, 10)}
+@pytest.mark.parametrize("name", ["research_screens", "filter_recent"])
+def test_only_the_kept_days_are_shuffled_and_the_rest_of_the_year_is_aggregated_first(
+    spark, awkward_dir, plan_of, many_partitions, name
+):
+    plan = plan_of(JOBS[name](spark, awkward_dir))
+    assert plan.count("candles.parquet") == 2
+    assert re.search(r"GreaterThanOrEqual\(time,2021-09-2[67]", pushed_to_the_feed(plan))
+    below_the_shuffle = plan[: plan.rindex("candles.parquet")].rpartition("Exchange")[2]
+    assert "partial_min(dt" in below_the_shuffle and "Sort" not in below_the_shuffle
+
+
+def test_the_requests_are_measured_once_and_never_copied(spark, sample_dir, monkeypatch):
+    monkeypatch.delattr(joins, "computed_once")
+    monkeypatch.delattr(joins, "measured_bytes")
+    assert "rank" in screens.requested_screens(spark, sample_dir).columns
 
 
 def test_gaps_are_not_shuffled_by_currency_and_date(spark, awkward_dir, plan_of, many_partitions):

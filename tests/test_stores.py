@@ -9,20 +9,24 @@ from pyspark.errors import PySparkException
 from pyspark.sql import functions as F
 
 from pricesieve import files
+from pricesieve.cli import JOBS
+from pricesieve.compaction import compact_tables
 from pricesieve.operators.catalog import clean_catalog
 from pricesieve.plans import ingestion, ingestion_sql, statistics
-from pricesieve.sinks import merging
 from pricesieve.sinks.appending import GrowingTable
 from pricesieve.sinks.csv import HISTORY_SCHEMA, read_history_csv, write_history_csv
-from pricesieve.sinks.ledger import Ledger
-from pricesieve.sinks.merging import KeyedTable
-from pricesieve.sinks.parquet import replace_table
+from pricesieve.sinks.derived import DerivedTable
+from pricesieve.sinks.parquet import replace_table, set_aside
 from pricesieve.sinks.partitioning import by_month
+from pricesieve.sources.answers import answered_candles, unpack_responses
 from pricesieve.sources.tables import Inputs
+from pricesieve.stores.arrivals import unfinished_responses
 from pricesieve.stores.catalog import CatalogStore
 from pricesieve.stores.closes import CloseStore, MonthlyStatsStore
 from tests.comparing import assert_same, data_files, rows_of, run_sql
-from tests.made_up import at, body, candle, daily, frame, listing, write_tables
+from tests.landing import Landing
+from tests.made_up import INF, at, body, candle, daily, frame, listing, response, write_tables
+from tests.plans import measured
 
 SCHEMA = "dt date, value int"
 JANUARY, LATE_JANUARY, FEBRUARY = date(2021, 1, 1), date(2021, 1, 20), date(2021, 2, 1)
@@ -31,7 +35,7 @@ ROWS = [(JANUARY, 1), (LATE_JANUARY, 2), (FEBRUARY, 3)]
 
 @pytest.fixture
 def table(spark, tmp_path):
-    table = KeyedTable(spark, str(tmp_path / "table"), SCHEMA, ["dt"], by_month("dt"))
+    table = DerivedTable(spark, str(tmp_path / "table"), SCHEMA, ["dt"], by_month("dt"))
     assert table.read().isEmpty()
     table.upsert(frame(spark, ROWS, SCHEMA))
     return table
@@ -49,12 +53,12 @@ def stop(*_):
     raise InterruptedError
 
 
-def test_an_upsert_writes_only_its_own_rows(spark, table):
+def test_an_upsert_writes_only_the_partitions_of_its_rows(spark, table):
     february = files_of_month(table, "2021-02")
     table.upsert(frame(spark, [(JANUARY, 9)], SCHEMA))
     assert rows_of(table.read()) == [(JANUARY, 9), (LATE_JANUARY, 2), (FEBRUARY, 3)]
+    assert_same(spark.read.parquet(table.path).drop("month"), table.read())
     assert files_of_month(table, "2021-02") == february != []
-    assert rows_written(table.path) == 4
 
 
 def test_a_delete_may_empty_a_partition(spark, table):
@@ -62,53 +66,68 @@ def test_a_delete_may_empty_a_partition(spark, table):
     assert rows_of(table.read()) == [(LATE_JANUARY, 2)]
 
 
-def test_a_lookup_opens_only_the_partitions_it_names(spark, table):
-    found = table.read(frame(spark, [(LATE_JANUARY,)], "dt date"), on=["dt"])
-    assert rows_of(found) == [(LATE_JANUARY, 2)]
-    assert {Path(name).parent.name for name in found.inputFiles()} == {"part=2021-01"}
+def test_a_lookup_opens_only_the_partitions_it_names(spark, tmp_path):
+    store = CloseStore(spark, str(tmp_path))
+    store.absorb(frame(spark, daily("A", [1.0, 2.0], "2021-01-31") + daily("B", [3.0], "2021-01-31"), "candles"), 0)
+    found = store.table.read(["2021-01"], among=frame(spark, [("A",)], "figi string"))
+    assert rows_of(found, "figi", "closed") == [("A", 1.0)]
+    assert {Path(name).parents[1].name for name in found.inputFiles()} == {"month=2021-01"}
 
 
-def test_a_load_that_was_never_committed_is_ignored_and_reading_writes_nothing(spark, table, monkeypatch):
-    with monkeypatch.context() as patch, pytest.raises(InterruptedError):
-        patch.setattr(files, "move", stop)
-        table.upsert(frame(spark, [(JANUARY, 9)], SCHEMA))
-    everything = sorted(Path(table.path).rglob("*"))
+def test_a_write_that_fails_changes_nothing_and_reading_writes_nothing(spark, table):
+    failing = frame(spark, [(JANUARY, 0)], SCHEMA).repartition(2).withColumn("value", 9 % F.col("value"))
+    with pytest.raises(PySparkException, match="BY_ZERO"):
+        table.overwrite(failing)
+    everything = data_files(table.path)
     assert rows_of(table.read()) == ROWS
-    assert sorted(Path(table.path).rglob("*")) == everything
+    assert data_files(table.path) == everything
 
     table.upsert(frame(spark, [(LATE_JANUARY, 8)], SCHEMA))
     assert rows_of(table.read()) == [(JANUARY, 1), (LATE_JANUARY, 8), (FEBRUARY, 3)]
 
 
-def test_compaction_keeps_deletes_and_later_changes_win(spark, table, monkeypatch):
-    monkeypatch.setattr(merging, "MAX_LOADS", 2)
-    table.upsert(frame(spark, [(JANUARY, 7)], SCHEMA), delete=frame(spark, [(LATE_JANUARY,)], "dt date"))
-    for value in (6, 5):
-        table.upsert(frame(spark, [(JANUARY, value)], SCHEMA))
-        assert rows_of(table.read()) == [(JANUARY, value), (FEBRUARY, 3)]
-
-
-def test_late_candles_never_rewrite_a_large_month(spark, tmp_path, monkeypatch):
-    monkeypatch.setattr(merging, "MAX_LOADS", 3)
+def test_late_candles_never_rewrite_a_large_month(spark, tmp_path):
     store = CloseStore(spark, str(tmp_path))
     month = [row for n in range(2000) for row in daily(f"F{n}", [n + day / 7 for day in range(20)], "2021-06-01")]
     store.absorb(frame(spark, month, "candles"), load=0)
     for load in range(1, 6):
         store.absorb(frame(spark, [candle(f"F{load}", "2021-06-02", -1.0, "2021-11-01")], "candles"), load)
-    assert rows_written(tmp_path) - len(month) <= 15
+    assert rows_written(tmp_path) - len(month) == 5
     closes = store.table.read()
-    assert len(closes.inputFiles()) <= 3
     assert (closes.count(), closes.where("closed = -1").count()) == (len(month), 5)
 
 
-def test_a_ledger_finds_its_latest_version_and_refuses_a_second_writer(spark, tmp_path):
-    ledger = Ledger(spark, str(tmp_path / "ledger"))
-    assert ledger.read() == (0, {})
-    for version in range(9):
-        ledger.write(version, {"after": version})
-        assert ledger.read() == (version + 1, {"after": version})
-    with pytest.raises(FileExistsError):
-        ledger.write(8, {})
+def test_compaction_leaves_one_load_per_crowded_month_even_after_a_stop(spark, tmp_path, monkeypatch, plan_of):
+    store = CloseStore(spark, str(tmp_path))
+    store.absorb(frame(spark, daily("A", [1.0, 2.0, 3.0], "2021-05-31"), "candles"), load=0)
+    for load in (1, 2):
+        store.absorb(frame(spark, [candle("A", "2021-06-01", 5.0 * load, "2021-11-01")], "candles"), load)
+    before, may = store.effect_of(2).toArrow(), data_files(tmp_path / "closes" / "month=2021-05")
+    with monkeypatch.context() as patch, pytest.raises(InterruptedError):
+        patch.setattr(files, "move", stop)
+        compact_tables(spark, str(tmp_path), min_loads=3)
+    assert_same(store.effect_of(2), before)
+
+    assert compact_tables(spark, str(tmp_path), min_loads=3) == {store.table.path: ["2021-06"]}
+    assert_same(store.effect_of(2), before)
+    assert len(data_files(store.table.path)) == 2 and may[0].exists()
+    assert rows_of(spark.read.parquet(store.table.path), "closed") == [(1.0,), (3.0,), (10.0,)]
+    assert "Exchange" not in plan_of(store.table.read())
+
+
+@pytest.mark.parametrize(
+    ("name", "folder"),
+    [
+        ("catalog_upsert", "catalog"),
+        ("forecast_refresh", "current_models"),
+        ("stream_running_stats", "running_stats"),
+        ("stream_ingest_responses", "answered_closes"),
+    ],
+)
+def test_a_kept_table_is_plain_parquet(spark, awkward_dir, tmp_path, name, folder):
+    figis = set(rows_of(JOBS[name](spark, awkward_dir, output=str(tmp_path)), "figi"))
+    assert set(rows_of(spark.read.parquet(str(tmp_path / folder)), "figi")) == figis
+    assert set(rows_of(pq.read_table(tmp_path / folder), "figi")) == figis
 
 
 def test_an_insert_that_stopped_is_completed_and_leftovers_never_enter_the_table(spark, tmp_path, monkeypatch):
@@ -132,6 +151,50 @@ def test_a_failed_rerun_leaves_the_last_good_table(spark, tmp_path):
     assert_same(read_history_csv(spark, str(tmp_path / "csv")), good)
 
 
+def test_a_table_that_a_stop_left_moved_away_is_put_back(spark, tmp_path, monkeypatch):
+    path, move = str(tmp_path / "table"), files.move
+    replace_table(spark.range(1), path)
+    with monkeypatch.context() as patch, pytest.raises(InterruptedError):
+        patch.setattr(files, "move", lambda spark, old, new: (stop if new == path else move)(spark, old, new))
+        replace_table(spark.range(2), path)
+    with pytest.raises(PySparkException, match="DIVIDE_BY_ZERO"):
+        replace_table(spark.range(1).select((1 / F.col("id")).alias("id")), path)
+    assert rows_of(spark.read.parquet(path)) == [(0,)]
+
+
+@pytest.mark.parametrize("job", [ingestion.close_store_upsert, statistics.monthly_stats_refresh])
+def test_a_row_from_the_far_future_hides_no_file_that_lands_later(spark, tmp_path, job):
+    landing = Landing(tmp_path / "a folder", "candles", listing(*"ABC"))
+    for figi, loaded_at in {"A": "2099-01-01", "B": "2021-09-03", "C": "2021-10-20"}.items():
+        landing.land([candle(figi, f"2021-09-0{day}", 1.0, loaded_at) for day in (1, 2)])
+        if figi != "B":
+            stored = job(spark, landing.data_dir, new_since=at("2021-10-15"), output=landing.output)
+    assert {figi for (figi,) in rows_of(stored, "figi")} == set("ABC")
+    written = data_files(landing.output)
+    job(spark, landing.data_dir, new_since=at("2021-10-15"), output=landing.output)
+    assert data_files(landing.output) == written
+
+
+def test_finished_responses_are_neither_shuffled_nor_parsed_again(spark, tmp_path, many_partitions, fixed_plans):
+    text, store = body("candles", [{"time": "2021-10-25T07:00:00Z", "c": 1}]), str(tmp_path / "store")
+    first, second = (frame(spark, [response(n, text) for n in range(count)], "responses") for count in (500, 503))
+    with pytest.raises(InterruptedError), unfinished_responses(first, store):
+        stop()
+    with unfinished_responses(first, store) as responses:
+        assert responses.count() == 500
+    with unfinished_responses(second, store) as responses:
+        assert max(measured(unpack_responses(responses), "Exchange", "shuffleRecordsWritten")) == 3
+        assert rows_of(responses, "response_id") == [(500,), (501,), (502,)]
+
+
+def test_a_body_is_parsed_once_whatever_it_holds(spark, awkward_dir, plan_of):
+    assert plan_of(unpack_responses(Inputs(spark, awkward_dir).read("responses"))).count("parseJson") == 1
+    # A made-up body, with a number that no double can hold.
+    text = body("candles", [5, {"time": "2021-10-25T07:00:00Z", "c": 1e300}]).replace("300", "999")
+    unpacked = unpack_responses(frame(spark, [response(1, text)], "responses"))
+    assert rows_of(answered_candles(unpacked), "pos", "c") == [(1, INF)]
+
+
 @pytest.mark.parametrize(
     "job", [ingestion.close_store_upsert, ingestion.catalog_upsert, statistics.monthly_stats_refresh]
 )
@@ -191,7 +254,12 @@ def test_a_refresh_recomputes_only_the_touched_instrument_months(spark, tmp_path
     # B's extra candle is no part of the load, so B's row shows whether it was recomputed.
     everything = frame(spark, old + new + daily("B", [7.0], "2021-09-09"), "candles")
     for _ in range(2):
-        assert rows_of(store.refresh(catalog, everything, frame(spark, new, "candles"))) == [("A", "2021-09")]
+        store.refresh(catalog, everything, frame(spark, new, "candles"))
         growth = rows_of(store.table.read(), "figi", "month", "total_incr")
         assert growth == [("A", "2021-08", 2.0), ("A", "2021-09", 5.0), ("B", "2021-09", 3.0)]
     assert files_of_month(store.table, "2021-08") == august != []
+
+    # A stop while Spark swaps a partition leaves it missing. It is then computed whole.
+    set_aside(spark, store.table.path, ["month=2021-09"])
+    store.refresh(catalog, everything, frame(spark, new, "candles"))
+    assert rows_of(store.table.read(["2021-09"]), "figi", "total_incr") == [("A", 5.0), ("B", 7.0)]

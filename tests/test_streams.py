@@ -1,55 +1,16 @@
 """However a stream is cut into batches, and wherever it stops, its table ends up the same."""
 
-import os
 import random
 from datetime import date
-from pathlib import Path
 
-import pyarrow.parquet as pq
 import pytest
-from pyspark.errors import StreamingQueryException
-from pyspark.sql.streaming import DataStreamWriter
 
 from pricesieve.plans import forecasts, ingestion_sql, streams, streams_sql
 from pricesieve.sources.tables import Inputs
-from pricesieve.streaming.batches import FeedProgress, drain, for_each_batch
+from pricesieve.streaming.batches import drain, for_each_batch
 from tests.comparing import assert_rows, assert_same, data_files, rows_of, run_sql
-from tests.made_up import HOUR, TICK, arrow_table, at, awkward_tables, candle, daily, listing, response
-
-
-class Landing:
-    """A data folder in which one table arrives file by file."""
-
-    def __init__(self, folder, table, instruments=()):
-        self.data_dir, self.output = str(folder / "data"), str(folder / "out")
-        self._table = table
-        self._folder = Path(self.data_dir) / f"{table}.parquet"
-        self._folder.mkdir(parents=True)
-        pq.write_table(arrow_table(instruments, "instruments"), f"{self.data_dir}/instruments.parquet")
-
-    def land(self, rows):
-        number = len(list(self._folder.iterdir()))
-        path = self._folder / f"{number}.parquet"
-        pq.write_table(arrow_table(rows, self._table), path)
-        os.utime(path, (path.stat().st_mtime + number,) * 2)
-
-    def run(self, spark, job):
-        return job(spark, self.data_dir, files_per_batch=1, output=self.output)
-
-    def crash(self, spark, job):
-        """Stop the job after it has written its next batch, but before Spark has noted that."""
-        for_each_batch = DataStreamWriter.foreachBatch
-
-        def crashing(writer, take):
-            def take_and_stop(batch, batch_id):
-                take(batch, batch_id)
-                raise InterruptedError("stopped on purpose")
-
-            return for_each_batch(writer, take_and_stop)
-
-        with pytest.MonkeyPatch.context() as patch, pytest.raises(StreamingQueryException, match="on purpose"):
-            patch.setattr(DataStreamWriter, "foreachBatch", crashing)
-            self.run(spark, job)
+from tests.landing import Landing
+from tests.made_up import HOUR, TICK, at, awkward_tables, candle, daily, listing, response
 
 
 @pytest.mark.parametrize(
@@ -97,16 +58,6 @@ def test_a_backlog_is_cut_by_size_and_still_drained(spark, tmp_path):
     assert sizes == [2, 2, 2]
 
 
-def test_deliveries_that_no_edition_can_reach_are_let_go(spark, tmp_path):
-    landing = Landing(tmp_path, "candles", listing("A"))
-    for start in ("2021-01-04", "2021-10-04"):
-        landing.land(daily("A", [1.0, 2.0], start))
-    landing.run(spark, streams.streaming_reports)
-    state = Path(landing.output, "reports_state")
-    (kept,) = FeedProgress(spark, str(state / "progress")).folders()
-    assert list((state / "deliveries").iterdir()) == [state / kept]
-
-
 def test_request_rates_read_only_the_days_of_a_batch(spark, tmp_path):
     def requested(response_id, day):
         return *response(response_id, None)[:5], at(f"2021-10-{day}T05:00:30"), "ok", None
