@@ -8,20 +8,26 @@ from __future__ import annotations
 import math
 from collections.abc import Callable
 from dataclasses import dataclass
+from functools import partial
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType
 
+from pricesieve.functions.literals import constant
 from pricesieve.llm.rows import BLANKS, attach, spare_name, text_of, words_of
 from pricesieve.scratch import checkpoint
 
 _SYMBOLS = "#*$%&|<>"
-# After the space come small and caseless letters, the marks of prose, capitals, digits, and a class for all others.
-_CHARACTER_CLASSES = (r"a-z\p{Ll}\p{Lo}\p{Lm}\p{M}", r"""\s\p{Z}.,;:?'"()\-""", r"\p{Lu}\p{Lt}", r"\p{N}")
+# The marks of prose, in Latin, Chinese and Japanese, Arabic and Indic writing.
+_MARKS = r"""\s\p{Z}.,;:?'"()\-、。，：；？「」（）،؛؟।"""
+# After the space come small and caseless letters, those marks, capitals, digits, and a class for all others.
+_CHARACTER_CLASSES = (r"a-z\p{Ll}\p{Lo}\p{Lm}\p{M}", _MARKS, r"\p{Lu}\p{Lt}", r"\p{N}")
 _REPEAT_WINDOW = 5
 # A language with this share of the corpus's words is tried on every document, so there are at most a hundred.
 _MAJOR_SHARE = 0.01
+# A label whose share of spaces and small letters is this far below the corpus's names junk, and no language.
+_MAX_LETTER_DEFICIT = 0.2
 
 
 @dataclass(frozen=True)
@@ -41,13 +47,17 @@ class QualityLimits:
     noise_allowance: float = 2.5
 
 
-def language_references(docs: DataFrame, *, common_words: int = 8, min_words: int = 1000) -> DataFrame:
-    """For each ``lang`` with ``min_words`` in all of ``docs``: its class shares, commonest words and their shares.
+def language_references(
+    docs: DataFrame, *, common_words: int = 8, min_words: int = 1000, min_texts: int = 10
+) -> DataFrame:
+    """For each sound ``lang`` in all of ``docs``: its class shares, commonest words and their shares.
 
-    A class's share is the median over documents, which junk cannot pull. Common words are made of letters, and
-    ties go to the lower word. The last word share is that of all others.
+    A language is sound if it has ``min_words`` in ``min_texts`` different texts, so that no document vouches for
+    itself, and if it is not much poorer in letters than the corpus is. A class's share is the median over documents,
+    which junk cannot pull. Common words are made of letters, and ties go to the lower word. The last word share is
+    that of all others.
     """
-    texts = docs.where(F.col("lang").isNotNull() & (F.octet_length("text") > 0)).select("lang", text_of().alias("text"))
+    texts = _texts(docs.where(F.col("lang").isNotNull()), F.col("lang"))
     words = texts.select("lang", F.explode(words_of(F.col("text"))).alias("word")).groupBy("lang", "word").count()
     # Other words are ranked last and not filtered out first, so that the totals can share this one pass.
     of_letters = F.col("word").rlike(r"^\p{L}+\z")
@@ -55,11 +65,16 @@ def language_references(docs: DataFrame, *, common_words: int = 8, min_words: in
     ranked = words.withColumn("of_letters", of_letters).withColumn("rank", F.row_number().over(by_count))
     top = ranked.where((F.col("rank") <= common_words) & F.col("of_letters")).groupBy("lang")
     top = top.agg(F.sort_array(F.collect_list(F.struct("rank", "word", "count"))).alias("top"))
-    totals = words.groupBy("lang").agg(F.sum("count").alias("n_words")).where(F.col("n_words") >= min_words)
-    return totals.join(top, "lang").join(_median_classes(texts), "lang").select(
+    totals = words.groupBy("lang").agg(F.sum("count").alias("n_words"))
+    variety = texts.groupBy("lang").agg(F.count_distinct(F.xxhash64("text")).alias("n_texts"))
+    languages = checkpoint(totals.join(variety, "lang").join(_median_classes(texts), "lang").join(top, "lang", "left"))
+    letters = _in_any_script(F.col("class_shares"))[0]
+    usual_letters = languages.agg(F.sum(letters * F.col("n_texts")) / F.sum("n_texts")).first()[0] or 0
+    is_large = (F.col("n_words") >= min_words) & (F.col("n_texts") >= min_texts) & F.col("top").isNotNull()
+    return languages.where(is_large & (letters >= usual_letters - _MAX_LETTER_DEFICIT)).select(
         "lang",
         "n_words",
-        _shares(F.col("classes")).alias("class_shares"),
+        "class_shares",
         F.col("top.word").alias("common_words"),
         _shares(_with_rest(F.col("top.count"), F.col("n_words"))).alias("word_shares"),
     )
@@ -76,17 +91,22 @@ def judge_quality(
     and ``word_distance`` are within limits for its own ``lang`` or, as labels can be wrong, for a major language.
     ``reference_lang`` is the first that fits, or else the nearest. ``references`` default to those of ``docs``.
 
-    A null or blank text has no words and fails. A text of any length is measured whole. A null or unknown ``lang``
-    is held against the major languages alone; with no reference at all, the distances are null and only the counts
-    decide. A distance equal to its limit passes. Each row is judged alone, whatever its id. No rows give no rows.
+    A ``lang`` that is null or has no reference has no words to be held against, so its text is also kept if just its
+    character classes are within the limit of the corpus's, with spaces counted as letters.
+
+    A null or blank text has no words and fails. A text of any length is measured whole. With no reference at all, the
+    distances are null. A distance equal to its limit passes. Each row is judged alone, whatever its id. No rows give
+    no rows.
     """
     references = checkpoint(language_references(docs) if references is None else references)
+    usual_classes = _usual_classes(docs, references)
     docs, own = attach(docs, references.withColumn("key", F.col("lang")), {"key": F.col("lang")}, few=True)
     candidates = F.array_compact(F.array_prepend(_major_references(references), F.col(own)))
+    fallback = F.when(F.col(own).isNull(), usual_classes)
 
     measured = spare_name()
     measures = _let(
-        text_of(), lambda text: _let(words_of(text), lambda words: _measures(text, words, candidates, limits))
+        text_of(), lambda text: _let(words_of(text), lambda words: _measures(text, words, candidates, fallback, limits))
     )
     # A filter cannot be pushed through a generator, so the measures are worked out only once.
     docs = docs.withColumn(measured, F.explode(F.array(measures)))
@@ -96,7 +116,7 @@ def judge_quality(
     results = {
         **{name: counts[name] for name in ("n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words")},
         "base_failed": base_failed,
-        "kept": ~base_failed & (fit["reference_lang"].isNull() | (fit["excess"] <= 1)),
+        "kept": ~base_failed & ((fit["excess"] <= 1) | F.col(measured)["fits_fallback"]),
         **{name: fit[name] for name in ("reference_lang", "class_distance", "word_distance")},
     }
     return docs.withColumns(results).drop(own, measured)
@@ -107,8 +127,23 @@ def _let(value: Column, use: Callable[[Column], Column]) -> Column:
     return F.transform(F.array(value), lambda bound: use(bound))[0]
 
 
+def _texts(docs: DataFrame, lang: Column) -> DataFrame:
+    return docs.where(F.octet_length("text") > 0).select(lang.alias("lang"), text_of().alias("text"))
+
+
+def _usual_classes(docs: DataFrame, references: DataFrame) -> Column:
+    """The class shares of the largest language or, failing any, the medians of all texts."""
+    usual = references.orderBy(F.desc("n_words"), "lang").first() or _median_classes(_texts(docs, F.lit(""))).first()
+    return constant(usual and usual["class_shares"], "array<double>")
+
+
+def _in_any_script(shares: Column) -> Column:
+    """Class shares with the spaces added to the letters, as some scripts do without them."""
+    return F.array(shares[0] + shares[1], *(shares[place] for place in range(2, len(_CHARACTER_CLASSES) + 2)))
+
+
 def _median_classes(texts: DataFrame) -> DataFrame:
-    """Per language, each class's median share of a text in thousandths, read off a histogram of bounded size."""
+    """Per language, each class's median share of a text, read off a histogram of bounded size."""
     shares = texts.select("lang", F.posexplode(_let(_class_counts(F.col("text")), _shares)).alias("class", "share"))
     histogram = shares.groupBy("lang", "class", F.rint(F.col("share") * 1000).alias("share")).count()
     of_class = Window.partitionBy("lang", "class")
@@ -116,7 +151,9 @@ def _median_classes(texts: DataFrame) -> DataFrame:
     upper_half = histogram.withColumn("past_half", past_half).where("past_half")
     medians = upper_half.groupBy("lang", "class").agg(F.min("share").alias("share"))
     in_order = F.sort_array(F.collect_list(F.struct("class", "share")))
-    return medians.groupBy("lang").agg(in_order["share"].alias("classes"))
+    return medians.groupBy("lang").agg(in_order["share"].alias("medians")).select(
+        "lang", _shares(F.col("medians")).alias("class_shares")
+    )
 
 
 def _major_references(references: DataFrame) -> Column:
@@ -127,7 +164,7 @@ def _major_references(references: DataFrame) -> Column:
     return F.from_json(F.lit(majors.agg(F.to_json(ordered["reference"])).first()[0]), ArrayType(references.schema))
 
 
-def _measures(text: Column, words: Column, references: Column, limits: QualityLimits) -> Column:
+def _measures(text: Column, words: Column, references: Column, fallback: Column, limits: QualityLimits) -> Column:
     lines = F.filter(F.split(text, "\n"), lambda line: line.rlike(f"[^{BLANKS}]"))
     counts = {
         "n_words": F.size(words),
@@ -136,8 +173,14 @@ def _measures(text: Column, words: Column, references: Column, limits: QualityLi
         "n_dup_lines": _let(lines, lambda lines: F.size(lines) - F.size(F.array_distinct(lines))),
         "n_repeat_words": _repeated_words(words),
     }
-    fit = _let(_class_counts(text), lambda classes: _best_fit(classes, words, references, limits))
-    return _struct({"counts": _struct({name: count.cast("long") for name, count in counts.items()}), "fit": fit})
+
+    def with_fits(classes: Column) -> Column:
+        own, usual = _let(_shares(classes), _in_any_script), _in_any_script(fallback)
+        is_near = _distance(own, usual) <= _allowed(limits.class_distance, usual, words, limits)
+        fits = {"fit": _best_fit(classes, words, references, limits), "fits_fallback": fallback.isNotNull() & is_near}
+        return _struct({"counts": _struct({name: count.cast("long") for name, count in counts.items()}), **fits})
+
+    return _let(_class_counts(text), with_fits)
 
 
 def _repeated_words(words: Column) -> Column:
@@ -203,13 +246,15 @@ def _common_word_counts(words: Column, common: Column) -> Column:
     return _with_rest(_let(F.filter(words, lambda word: F.array_contains(common, word)), counts), F.size(words))
 
 
+def _allowed(limit: float, shares: Column, words: Column, limits: QualityLimits) -> Column:
+    by_chance = (F.size(shares) - 1) / (8 * math.log(2) * F.greatest(F.size(words), F.lit(1)))
+    widened = F.sqrt(limit**2 + limits.noise_allowance * by_chance)
+    return F.when(F.size(words) >= limits.guard_words, widened).otherwise(math.inf)
+
+
 def _best_fit(classes: Column, words: Column, references: Column, limits: QualityLimits) -> Column:
     """The first reference that fits, or else the nearest. ``excess`` is the larger distance over its limit."""
-
-    def allowed(limit: float, shares: Column) -> Column:
-        by_chance = (F.size(shares) - 1) / (8 * math.log(2) * F.greatest(F.size(words), F.lit(1)))
-        widened = F.sqrt(limit**2 + limits.noise_allowance * by_chance)
-        return F.when(F.size(words) >= limits.guard_words, widened).otherwise(math.inf)
+    allowed = partial(_allowed, words=words, limits=limits)
 
     def outcome(excess: Column, lang: Column, distances: Column) -> Column:
         named = {"reference_lang": lang, "class_distance": distances[0], "word_distance": distances[1]}

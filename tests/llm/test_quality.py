@@ -1,4 +1,6 @@
 import math
+import re
+from collections import Counter
 
 import pytest
 
@@ -53,6 +55,34 @@ def test_distances_are_jensen_shannon_and_short_texts_are_spared(spark, referenc
     assert found[1] == (pytest.approx(half_letters), pytest.approx(1.0), True)
 
 
+def test_distances_equal_a_plain_computation(spark, references):
+    def distance(counts, shares):
+        pairs = [(count / sum(counts), share) for count, share in zip(counts, shares, strict=True)]
+        return math.sqrt(sum(side * math.log2(2 * side / sum(pair)) for pair in pairs for side in pair if side) / 2)
+
+    reference, texts = references.where("lang = 'en'").first(), [f"{prose(n, 300)} In 1984 (§)" for n in range(60, 66)]
+    judged = judge_quality(documents(spark, [(n, text, "en") for n, text in enumerate(texts)]), references)
+    for n, found in by_id(judged, "class_distance", "word_distance").items():
+        classes = [len(re.findall(pattern, texts[n])) for pattern in (" ", "[a-z]", "[.()]", "[A-Z]", "[0-9]", "§")]
+        words = Counter(word if word in reference.common_words else None for word in texts[n].split())
+        by_word = distance([words[word] for word in [*reference.common_words, None]], reference.word_shares)
+        assert found == pytest.approx((distance(classes, reference.class_shares), by_word))
+
+
+def test_however_much_text_a_label_has_its_prose_stays_and_its_junk_goes(spark):
+    def junk(seed, words):
+        """Corrupted on purpose."""
+        return " ".join(f"ab {seed}{n}#{7 * n}$" for n in range(words // 2))
+
+    good = [(prose(n, 300), "en") for n in range(40)]
+    good += [(prose(n, words, "de"), f"de{words}") for words in (200, 600) for n in range(3)]
+    good += [("\n".join(f"{''.join(chr(0x4E00 + 9 * n + k) for k in range(20))}。" for n in range(60)), "zh")]
+    bad = [(junk(0, 900), "small"), (junk(0, 1200), "large"), *[(junk(1, 200), "copied")] * 12]
+    bad += [(junk(n, 200), "varied") for n in range(12)]
+    judged = judge_quality(documents(spark, [(n, *row) for n, row in enumerate(good + bad)]))
+    assert by_id(judged, "kept", "base_failed") == {n: (n < len(good), False) for n in range(len(good + bad))}
+
+
 def test_without_any_reference_the_counts_decide(spark):
     found = by_id(judge_quality(documents(spark, [(1, prose(1, 50)), (2, "too short")])), "kept", "class_distance")
     assert found == {1: (True, None), 2: (False, None)}
