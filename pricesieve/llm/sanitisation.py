@@ -35,7 +35,9 @@ from pricesieve.operators.joins import join_lookup
 from pricesieve.scratch import checkpoint
 
 _TERM = re.compile(r"\w+")
-_EXPOSED = "doc_id long, variant long, entities array<string>, terms array<string>, masked array<string>"
+_EXPOSED = "entities array<string>, terms array<string>, masked array<string>"
+# A document with more pairs of an entity and a term than this is cut into pieces, which go to different tasks.
+_PAIRS_PER_PIECE = 100_000
 
 
 @dataclass(frozen=True)
@@ -74,8 +76,8 @@ def sanitise(docs: DataFrame, policy: Policy = Policy()) -> DataFrame:
     """Add the ``spans`` to hide, in code points, and the ``sanitised_text``.
 
     Spans come by kind, then by start. The kinds are email, ip, card, phone and protected, which become tags like
-    ``[EMAIL]``, and then the generalised and the removed terms. A revealing term is hidden throughout every document
-    that mentions a protected entity; a document that mentions none stays as it is.
+    ``[EMAIL]``, and then the generalised and the removed terms. A revealing term is hidden in every document,
+    above all in one that would give its entity away without naming it.
 
     A null text has no spans and stays null. A text of any length is searched whole. Spans of different kinds may
     overlap, and then share one tag. A disclosure equal to a threshold reaches it. Every row counts as a document,
@@ -86,7 +88,8 @@ def sanitise(docs: DataFrame, policy: Policy = Policy()) -> DataFrame:
         exposed = work.keep("exposed", _exposed_documents(texts, policy))
         revealing = _disclosures(texts, exposed, policy, least=policy.generalise_at)
         revealing = work.keep("revealing", revealing.groupBy("term").agg(F.max("disclosure").alias("disclosure")))
-        held = join_lookup(exposed.select(*DOCUMENT, F.explode("terms").alias("term")), revealing, ["term"])
+        searched = texts.limit(0) if revealing.isEmpty() else texts
+        held = join_lookup(_document_terms(searched), revealing, ["term"])
         to_hide = checkpoint(held.groupBy(*DOCUMENT).agg(F.collect_set(F.struct("term", "disclosure")).alias("terms")))
 
     docs, found = attach_to_documents(docs, to_hide, few=True)
@@ -107,17 +110,13 @@ def _disclosures(texts: DataFrame, exposed: DataFrame, policy: Policy, least: fl
     n_documents = float(texts.count())
     settings = F.count_distinct("setting").alias("settings")
     varied = F.col("settings") >= policy.min_settings
-    mentions = exposed.withColumn("setting", F.xxhash64("terms"))
-    mentions = mentions.select(F.explode("entities").alias("entity"), "setting", "terms", "masked")
+    mentions = exposed.select(F.explode("entities").alias("entity"), _content(), F.xxhash64("terms").alias("setting"))
     entities = mentions.groupBy("entity").agg(F.count("*").alias("n_entity"), settings).where(varied).drop("settings")
-
-    # A term within a mention counts for ``n_both`` as it does for ``n_term``, but gives it no setting.
-    pairs = join_lookup(mentions, entities, ["entity"]).withColumn("n_free", F.size("terms"))
-    pairs = pairs.select("*", F.posexplode(F.concat("terms", "masked")).alias("place", "term"))
-    setting = F.when(F.col("place") < F.col("n_free"), F.col("setting"))
-    pairs = pairs.select("entity", "n_entity", "term", setting.alias("setting"))
-    recurring = pairs.groupBy("term").agg(F.count("setting").alias("settings")).where(varied)
-    pairs = join_lookup(pairs, _term_counts(texts).join(recurring, "term", "left_semi"), ["term"])
+    recurring = join_lookup(mentions, entities, ["entity"]).groupBy("content", "setting", "entity", "n_entity").count()
+    named = recurring.groupBy("content", "setting").agg(
+        F.max("count").alias("copies"), F.collect_list(F.struct("entity", "n_entity")).alias("entities")
+    )
+    named = checkpoint(named.withColumn("n_entity", F.array_max("entities.n_entity")))
 
     def disclosure(n_both: str) -> Column:
         information = F.log(n_documents / F.col("n_entity"))
@@ -127,12 +126,51 @@ def _disclosures(texts: DataFrame, exposed: DataFrame, policy: Policy, least: fl
     def reaches(n_both: str) -> Column:
         return F.lit(True) if least is None else disclosure(n_both) >= least
 
-    # A pair need not be counted if it would fall short even with the term in all of the entity's documents.
+    # A term within a mention counts for ``n_both`` as it does for ``n_term``, but gives it no setting.
+    held = exposed.select(_content(), "terms", "masked").dropDuplicates(["content"])
+    held = held.join(named.select("content", "n_entity"), "content")
+    each_term = F.posexplode(F.concat("terms", "masked")).alias("place", "term")
+    held = held.withColumn("n_free", F.size("terms")).select("content", "n_entity", "n_free", each_term)
+    held = held.select("content", "n_entity", "term", (F.col("place") < F.col("n_free")).alias("free"))
+    often = held.groupBy("term").agg(F.count_if("free").alias("settings")).where(varied)
+    held = join_lookup(held, _term_counts(texts).join(often, "term", "left_semi"), ["term"])
+
+    # A pair need not be counted if it would fall short even with the term in all of the entity's documents. A term
+    # that falls short with a document's commonest entity does so with all of them, and goes before any pair is formed.
+    if least is not None and least > 0:
+        held = held.where(F.col("n_term") <= F.col("n_entity") ** least * n_documents ** (1 - least) + 1)
+    pairs = _in_pieces(held, named.drop("n_entity")).select("copies", "setting", "terms", F.inline("entities"))
+    pairs = pairs.select("*", F.inline("terms")).withColumn("setting", F.when(F.col("free"), F.col("setting")))
     counts = pairs.where(reaches("n_entity")).groupBy("entity", "term", "n_entity", "n_term")
-    counts = counts.agg(F.count("*").alias("n_both"), settings).where(varied & reaches("n_both"))
+    counts = counts.agg(F.sum("copies").alias("n_both"), settings).where(varied & reaches("n_both"))
     return counts.select("entity", "term", disclosure("n_both").alias("disclosure"))
 
 
+def _content() -> Column:
+    """Exposed documents that agree in this are counted together."""
+    return F.xxhash64("entities", "terms", F.size("terms"), "masked").alias("content")
+
+
+def _in_pieces(held: DataFrame, named: DataFrame) -> DataFrame:
+    """Each document's ``entities`` beside a part of its ``terms``, so small that their pairs are bounded."""
+    held = checkpoint(held)
+    sizes = held.groupBy("content").count().join(named, "content")
+    sizes = sizes.select("content", F.ceil(F.col("count") * F.size("entities") / _PAIRS_PER_PIECE).alias("pieces"))
+    pieces = held.join(sizes, "content").groupBy("content", F.pmod(F.xxhash64("term"), "pieces").alias("piece"))
+    pieces = pieces.agg(F.collect_list(F.struct("term", "n_term", "free")).alias("terms")).join(named, "content")
+    return pieces.repartition(int(held.sparkSession.conf.get("spark.sql.shuffle.partitions")), "content", "piece")
+
+
+def _document_terms(texts: DataFrame) -> DataFrame:
+    """A row per document and distinct term."""
+
+    def terms(batch: pa.RecordBatch) -> tuple:
+        return batch["doc_id"], batch["variant"], [list(_terms_of(text)) for text in batch["text"].to_pylist()]
+
+    listed = derive_rows(texts, "doc_id long, variant long, terms array<string>", terms)
+    return listed.select(*DOCUMENT, F.explode("terms").alias("term"))
+
+
 def _term_counts(texts: DataFrame) -> DataFrame:
     """The number of documents that hold each term."""
 
@@ -164,15 +202,16 @@ def _exposed_documents(texts: DataFrame, policy: Policy) -> DataFrame:
         return sorted(entities), sorted(terms), sorted(_terms_of(text) - terms)
 
     def exposed(batch: pa.RecordBatch) -> list:
-        rows = zip(*(column.to_pylist() for column in batch.columns))
-        return list(zip(*((*key, *describe(text, found)) for *key, text in rows if (found := policy.mentions(text)))))
+        each = batch["text"].to_pylist()
+        return list(zip(*(describe(text, found) for text in each if (found := policy.mentions(text)))))
 
-    return derive_rows(texts, _EXPOSED, exposed)
+    return derive_rows(texts.select("text"), _EXPOSED, exposed)
 
 
 def _sanitised(text: str | None, revealing: Sequence[dict], policy: Policy) -> tuple[list[KindedSpan], str | None]:
-    if not text or not (spans := policy.mentions(text)):
+    if not text:
         return [], text
+    spans = policy.mentions(text)
     edits = [(start, end, f"[{kind.upper()}]") for kind, start, end in spans]
     disclosure = {entry["term"]: entry["disclosure"] for entry in revealing}
     hidden = []

@@ -7,6 +7,7 @@ import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
+from pricesieve.llm import sanitisation
 from pricesieve.llm.identifiers import find_identifiers
 from pricesieve.llm.sanitisation import Policy, disclosures, sanitise
 from tests.comparing import rows_of
@@ -43,14 +44,15 @@ def test_disclosure_is_mutual_information_over_information_content(spark):
     assert {entity for entity, _ in found} == {ada}
 
 
-def test_revealing_terms_go_and_other_documents_stay(spark):
+def test_revealing_terms_go_everywhere_and_other_documents_stay(spark):
     rows = telling_corpus()
     found = by_id(sanitise(documents(spark, rows), Policy(broader={"harbourne": "a town"})), "sanitised_text", "spans")
     assert found[0][0] == rows[0][1].replace("Quillon of Harbourne, ada@mail.example", "[REMOVED] of a town, [EMAIL]")
     hidden = [(kind, rows[0][1][start:end]) for kind, start, end in spans_of(found[0][1])]
     assert hidden == [("email", "ada@mail.example"), ("generalised", "Harbourne"), ("removed", "Quillon")]
     assert found[8][0] == rows[8][1].replace("bo@mail.example", "[EMAIL]")
-    assert all(found[doc_id] == (text, []) for doc_id, text in rows if "@" not in text)
+    assert found[6][0] == "We sailed to a town."
+    assert all(found[doc_id] == (text, []) for doc_id, text in rows[13:])
 
 
 @pytest.mark.parametrize(("address", "headed"), [("ada@mail.example", 8), ("quillon@mail.example", 3)])
@@ -62,7 +64,8 @@ def test_a_revealing_term_goes_however_far_it_is_from_the_mention(spark, address
     assert [found[n] for n in range(8)] == expected
 
 
-def test_disclosures_and_hidden_terms_equal_brute_force(spark):
+def test_disclosures_and_hidden_terms_equal_brute_force(spark, monkeypatch):
+    monkeypatch.setattr(sanitisation, "_PAIRS_PER_PIECE", 7)
     draw, addresses = random.Random(1), [f"user{n}@mail.example" for n in range(12)]
     docs = []
     for _ in range(300):
@@ -84,9 +87,20 @@ def test_disclosures_and_hidden_terms_equal_brute_force(spark):
     revealing = {term for (_, term), value in expected.items() if value >= 0.85}
     assert any(0.85 <= value < 0.95 for value in expected.values())
     found = by_id(sanitise(given), "spans")
-    for n, (terms, named) in enumerate(docs):
+    for n, (terms, _) in enumerate(docs):
         hidden = {texts[n][start:end] for kind, start, end in spans_of(found[n]) if kind != "email"}
-        assert hidden == revealing.intersection(terms if named else ())
+        assert hidden == revealing.intersection(terms)
+
+
+def test_a_directory_is_pruned_before_its_pairs_are_formed_and_then_cut_into_pieces(spark, monkeypatch):
+    in_pieces, pieces = sanitisation._in_pieces, []
+    monkeypatch.setattr(sanitisation, "_PAIRS_PER_PIECE", 2000)
+    monkeypatch.setattr(sanitisation, "_in_pieces", lambda *given: pieces.append(in_pieces(*given)) or pieces[0])
+    common, entries = prose(1, 500), " ".join(f"name{n} user{n}@mail.example" for n in range(100))
+    texts = [f"issue{n} {common} {entries}" for n in range(3)] + [f"{common} mail example"] * 60
+    assert "name" not in by_id(sanitise(documents(spark, enumerate(texts))), "sanitised_text")[0].replace(common, "")
+    pairs = [len(terms) * len(entities) for terms, entities in rows_of(pieces[0], "terms", "entities")]
+    assert sum(pairs) == 3 * 100 * 100 and max(pairs) < 2 * 2000
 
 
 def test_listed_phrases_are_protected_like_identifiers(spark):
