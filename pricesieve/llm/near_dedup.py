@@ -4,8 +4,10 @@ Equal sets are reduced to one before anything is compared. The others fall into
 bands, and each bucket gives a star: an edge from its lowest document, the hub, to each other one. So a document
 has at most one candidate edge per band, however large its buckets are. Edges are confirmed on the full sets.
 
-Two leaves may be alike although the hub is like neither. So where the leaves of a star end up in different
-groups, those outside its largest group become hubs in turn, inside tasks of bounded size.
+Two leaves may be alike although the hub is like neither. So where the leaves of a star end up in different groups,
+exact tests on shared shingles and on length clear those that no other leaf can reach. The rest form a second star
+around the most central of them. Only if that leaves them divided too, those outside the largest group become hubs
+in turn, inside tasks of bounded size.
 """
 
 from __future__ import annotations
@@ -28,6 +30,8 @@ from pricesieve.scratch import checkpoint
 
 # What a set weighs in a tile beyond its shingles, so that a tile of tiny sets is bounded too.
 _SET_OVERHEAD = 64
+# A bound in floating point must never rule out a pair right at the similarity.
+_ROUNDED_UP = 1 + 1e-6
 
 
 @dataclass(frozen=True)
@@ -70,16 +74,17 @@ def group_near_duplicates(docs: DataFrame, likeness: Likeness = Likeness()) -> D
 
 def drop_near_duplicates(docs: DataFrame, likeness: Likeness = Likeness()) -> DataFrame:
     """The rows that ``group_near_duplicates`` keeps, unchanged. Of rows equal in id and text, one stays."""
-    own_variant = spare_name()
-    copies = _components(docs, likeness).where(F.col("component_id") != F.col("doc_id"))
-    once = docs.withColumn(own_variant, variant()).dropDuplicates(["doc_id", own_variant])
-    copies = copies.select(*DOCUMENT).toDF(copy_id := spare_name(), copy_variant := spare_name())
-    is_copy = (F.col("doc_id") == F.col(copy_id)) & (F.col(own_variant) == F.col(copy_variant))
-    return once.join(copies, is_copy, "left_anti").drop(own_variant)
+    is_copy = F.col("component_id") != F.col("doc_id")
+    unusual = _components(docs, likeness).where(is_copy | (F.col("n_rows") > 1))
+    verdicts = unusual.select(*DOCUMENT, F.coalesce(~is_copy, F.lit(True)).alias("keep_one"))
+    (docs, found), own_variant = attach_to_documents(docs, verdicts, few=True), spare_name()
+    repeated = docs.where(F.col(found)["keep_one"]).withColumn(own_variant, variant())
+    once = repeated.dropDuplicates(["doc_id", own_variant]).drop(own_variant)
+    return docs.where(F.col(found).isNull()).union(once).drop(found)
 
 
 def _components(docs: DataFrame, likeness: Likeness) -> DataFrame:
-    """``n_shingles`` and ``component_id`` per document."""
+    """``n_shingles``, ``component_id`` and the number ``n_rows`` of its equal rows, per document."""
     texts = keyed_texts(docs, bytes_of())
     with Workspace(docs.sparkSession) as work:
         sketches = work.keep("sketches", _sketches(texts, likeness))
@@ -91,15 +96,27 @@ def _components(docs: DataFrame, likeness: Likeness) -> DataFrame:
 
         links = _stars(linkable, "digest").union(_confirmed(stars, sets, likeness))
         groups = connected_components(links.toDF("low", "high"))
-        strays = work.keep("strays", _divided_stars(stars, groups))
-        if not strays.isEmpty():
-            leaves = work.keep("leaves", _within_reach(strays, sets, likeness))
-            groups = connected_components(groups.unionByName(_links_between_leaves(leaves, sets, likeness)))
+        groups = _with_links_between_leaves(groups, stars, sets, likeness, work)
 
-        members = sketches.select(*DOCUMENT, "n_shingles").distinct()
+        members = sketches.groupBy(*DOCUMENT, "n_shingles").agg(F.count("*").alias("n_rows"))
         return checkpoint(_with_group(members, groups).withColumnRenamed("group", "component_id"))
 
 
+def _with_links_between_leaves(
+    groups: DataFrame, stars: DataFrame, sets: DataFrame, likeness: Likeness, work: Workspace
+) -> DataFrame:
+    if (strays := work.keep("strays", _divided_stars(stars, groups))).isEmpty():
+        return groups
+    if (leaves := work.keep("leaves", _within_reach(strays, sets, likeness))).isEmpty():
+        return groups
+    central = _confirmed(_central_stars(leaves), sets, likeness)
+    links = central.select(F.least("hub", "doc_id").alias("low"), F.greatest("hub", "doc_id").alias("high"))
+    groups = connected_components(groups.unionByName(links))
+    if (leaves := work.keep("still_apart", _divided_stars(leaves.drop("group"), groups))).isEmpty():
+        return groups
+    return connected_components(groups.unionByName(_links_in_tiles(leaves, sets, likeness)))
+
+
 def _sketches(texts: DataFrame, likeness: Likeness) -> DataFrame:
     words, bands = likeness.shingle_words, bands_needed(likeness.similarity, likeness.miss_rate)
 
@@ -160,17 +177,34 @@ def _divided_stars(stars: DataFrame, groups: DataFrame) -> DataFrame:
 def _within_reach(leaves: DataFrame, sets: DataFrame, likeness: Likeness) -> DataFrame:
     """The leaves that share enough shingles with other groups to be linked to one, with their ``weight``.
 
-    This exact test clears, in linear time, the documents that merely have some boilerplate in common.
+    At best a leaf has all those shingles in common with the smallest leaf of its star. This exact test clears, in
+    linear time, the documents that merely have some boilerplate in common, and the copies that are edited too much.
     """
     members = leaves.select("doc_id", "group").distinct().join(sets, "doc_id")
     size = F.size("shingles").cast("long").alias("size")
     held = members.select("doc_id", "group", size, "shingles").withColumn("shingles", F.explode("shingles"))
     shared = _in_several_groups(held, "shingles").groupBy("doc_id", "size").count()
     hopeful = shared.where(likeness.reached(F.col("count"), F.col("size")))
-    return leaves.join(hopeful.groupBy("doc_id").agg(F.sum(F.col("size") + _SET_OVERHEAD).alias("weight")), "doc_id")
+    least = likeness.similarity
+    hopeful = hopeful.groupBy("doc_id").agg(
+        F.sum(F.col("size") + _SET_OVERHEAD).alias("weight"),
+        F.min("size").alias("least_size"),
+        F.max(F.col("count") / F.col("size")).alias("centrality"),
+        F.max(F.col("count") * (1 + least) / least * _ROUNDED_UP - F.col("size")).alias("largest_partner"),
+    )
+    leaves = checkpoint(leaves.join(hopeful, "doc_id"))
+    leaves = _with_summary(leaves, leaves.groupBy("hub").agg(F.min("least_size").alias("smallest")), "hub")
+    return _in_several_groups(leaves.where("smallest <= largest_partner"), "hub")
+
+
+def _central_stars(leaves: DataFrame) -> DataFrame:
+    """Per star, an edge from the leaf that shares most of its shingles to each leaf of another group."""
+    centres = leaves.groupBy("hub").agg(F.max(F.struct("centrality", "weight", "doc_id", "group")).alias("centre"))
+    apart = _with_summary(leaves, centres, "hub").where("group != centre.group")
+    return apart.select(F.col("centre.doc_id").alias("hub"), "doc_id").distinct()
 
 
-def _links_between_leaves(leaves: DataFrame, sets: DataFrame, likeness: Likeness) -> DataFrame:
+def _links_in_tiles(leaves: DataFrame, sets: DataFrame, likeness: Likeness) -> DataFrame:
     """Hold the leaves outside each star's largest group against its other leaves, a block of each at a time."""
     parts = leaves.groupBy("hub", "group").agg(F.sum("weight").alias("weight"))
     layouts = parts.groupBy("hub").agg(

@@ -72,3 +72,20 @@ def test_repeated_rows_and_rows_without_an_id(spark):
     expected = [(None, None, True), (1, 1, True), (1, 1, True), (2, 1, False), (2, 1, False)]
     assert rows_of(group_near_duplicates(docs), "doc_id", "component_id", "kept") == expected
     assert rows_of(drop_near_duplicates(docs), "doc_id") == [(None,), (1,)]
+
+
+def test_a_large_group_around_the_similarity_costs_a_few_comparisons_a_document(spark, monkeypatch):
+    confirmed, compared = near_dedup._confirmed, []
+
+    def counted(stars, *others):
+        compared.append(stars.count())
+        return confirmed(stars, *others)
+
+    monkeypatch.setattr(near_dedup, "_confirmed", counted)
+    monkeypatch.delattr(near_dedup, "_links_in_tiles")
+    original = prose(1, 200)
+    rows = list(enumerate([*(edited(original, seed, 9 - seed % 7) for seed in range(700)), original]))
+    found = groups(spark, rows, Likeness(3, 0.85))
+    assert found == near_groups(rows, 3, 85)
+    assert 200 < sum(kept for *_, kept in found.values()) < 500
+    assert sum(compared) < 20 * len(rows)
