@@ -6,7 +6,7 @@ token that URLs share. It leaves a branch as soon as no shortest rule can lie in
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from functools import reduce
 from itertools import product
 from operator import and_
@@ -25,18 +25,21 @@ class _Item(NamedTuple):
     wanted: int
 
 
-def grow_rules(base: pa.Table, least: float, min_confidence: float) -> Iterator[tuple[tuple[str, ...], int, float]]:
+def grow_rules(
+    base: pa.Table, least_support: Callable[[int], float], min_confidence: float
+) -> Iterator[tuple[tuple[str, ...], int, float]]:
     """The tokens that make a rule of one that is none alone, with that rule's support and confidence.
 
     A row of ``base`` is a ``path`` of further tokens, the number of ``urls`` that have it, and their ``support``, the
     number of unwanted ones. Every rule of which no part is a rule is given, and some of the others.
+    ``least_support`` says what a rule of so many tokens needs, and never falls with their number.
     """
     support, urls = (base[name].to_numpy() for name in ("support", "urls"))
     all_unwanted, all_wanted = ((1 << int(counts.sum())) - 1 for counts in (support, urls - support))
-    branches = [((), all_unwanted, all_wanted, [], _items(base["path"], support, urls - support, least))]
+    branches = [((), all_unwanted, all_wanted, [], _items(base["path"], support, urls - support, least_support(2)))]
     while branches:
         chosen, unwanted, wanted, excluded, items = branches.pop()
-        unsure = []
+        unsure, least, to_go_on = [], least_support(len(chosen) + 2), least_support(len(chosen) + 3)
         for item in items:
             hits, misses = unwanted & item.unwanted, wanted & item.wanted
             if (n_hits := hits.bit_count()) < least:
@@ -47,7 +50,7 @@ def grow_rules(base: pa.Table, least: float, min_confidence: float) -> Iterator[
                 continue
             if (confidence := n_hits / (n_hits + misses.bit_count())) >= min_confidence:
                 yield from ((tokens, n_hits, confidence) for tokens in product(*chosen, item.tokens))
-            else:
+            elif n_hits >= to_go_on:
                 unsure.append((item, hits, misses, only_excluded))
 
         for place, (item, hits, misses, only_excluded) in enumerate(unsure):

@@ -2,8 +2,9 @@
 
 from __future__ import annotations
 
+import math
 import string
-from collections.abc import Mapping
+from collections.abc import Callable, Mapping
 from dataclasses import dataclass
 
 import pyarrow as pa
@@ -13,7 +14,7 @@ from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 from pricesieve.llm.pattern_growth import grow_rules
-from pricesieve.llm.rows import attach
+from pricesieve.llm.rows import attach, spare_name
 from pricesieve.operators.joins import join_lookup
 from pricesieve.scratch import checkpoint
 
@@ -27,11 +28,16 @@ class Mining:
 
     A rule must fit ``min_support`` of the distinct unwanted URLs, and at least ``min_urls`` of them. Of all labelled
     URLs it fits, ``min_confidence`` must be unwanted.
+
+    Among many combinations, some do that by chance. With a ``significance``, labels that have nothing to do with the
+    URLs give any rule at all with at most that probability. Each further token then asks for more support, which
+    also ends the search early.
     """
 
     min_support: float = 0.002
     min_urls: int = 8
     min_confidence: float = 0.9
+    significance: float | None = None
 
 
 def url_tokens(url: Column) -> Column:
@@ -55,9 +61,9 @@ def mine_rules(labelled: DataFrame, mining: Mining = Mining()) -> DataFrame:
     votes = labelled.select("url", F.col("unwanted").cast("int")).dropna().groupBy("url")
     urls = votes.agg((F.avg("unwanted") > 0.5).alias("unwanted"))
     urls = checkpoint(urls.withColumn("held", url_tokens(F.col("url"))))
-    n_unwanted = urls.where("unwanted").count()
+    n_unwanted, n_urls = urls.agg(F.count_if("unwanted"), F.count("*")).first()
     least = max(mining.min_urls, mining.min_support * n_unwanted, 1)
-    if n_unwanted < least:
+    if n_unwanted < least or (mining.significance and n_unwanted == n_urls):
         return labelled.sparkSession.createDataFrame([], _RULES)
 
     postings = urls.select("url", "unwanted", F.explode("held").alias("key"))
@@ -71,17 +77,46 @@ def mine_rules(labelled: DataFrame, mining: Mining = Mining()) -> DataFrame:
     rarest_first = F.sort_array(F.collect_list(F.struct("urls", "key")))["key"]
     baskets = join_lookup(postings, tokens.where(~is_rule), ["key"]).groupBy("url", "unwanted")
     alike = baskets.agg(rarest_first.alias("held")).groupBy("held").agg(*tallies)
-    rules = checkpoint(alone.unionByName(_combined_rules(alike, least, mining.min_confidence)))
+    chance = _Chance(n_unwanted / n_urls, postings, mining.significance)
+    combined = _combined_rules(alike, lambda size: max(least, chance.least_support(size)), mining.min_confidence)
+    rules = checkpoint(alone.unionByName(combined))
     implied = _matches(rules.select(F.col("tokens").alias("held")), rules).where(F.size("tokens") < F.size("held"))
-    return rules.join(implied.select(F.col("held").alias("tokens")).distinct(), "tokens", "left_anti")
+    shortest = rules.join(implied.select(F.col("held").alias("tokens")).distinct(), "tokens", "left_anti")
+    return shortest.where(chance.is_ruled_out())
+
+
+class _Chance:
+    """Chernoff's bound on how often URLs are unwanted by chance, held against the number of possible rules.
+
+    There are fewer than ``m ** k / k!`` combinations of k out of m tokens, and the ``1 / k!`` add up to less than 2.
+    """
+
+    def __init__(self, base_rate: float, postings: DataFrame, significance: float | None) -> None:
+        self._base_rate = base_rate
+        self._per_rule = math.log(2 / significance) if significance else 0
+        self._per_token = math.log(max(postings.select("key").distinct().count(), 1)) if significance else 0
 
+    def least_support(self, size: int) -> float:
+        """What a rule of so many tokens needs even if all its URLs are unwanted."""
+        return self._per_rule and (self._per_rule + size * self._per_token) / -math.log(self._base_rate)
 
-def judge_urls(pages: DataFrame, listed: Mapping[str, str], mined: DataFrame) -> DataFrame:
+    def is_ruled_out(self) -> Column:
+        """Whether a rule is too sure and too well supported to be chance."""
+        if not self._per_rule:
+            return F.lit(True)
+        sure, rate = F.col("confidence"), self._base_rate
+        divergence = sure * F.log(sure / rate) + F.zeroifnull((1 - sure) * F.log((1 - sure) / (1 - rate)))
+        needed = self._per_rule + F.size("tokens") * self._per_token
+        return (sure > rate) & (F.col("support") / sure * divergence >= needed)
+
+
+def judge_urls(pages: DataFrame, listed: Mapping[str, str] | DataFrame, mined: DataFrame) -> DataFrame:
     """Add each ``url``'s ``host``, ``path``, listed ``rule``, ``verdict``, ``mined_rule`` and its ``confidence``.
 
     ``listed`` maps rules such as ``example.org/news/`` to allow or block. One fits its host and all subdomains if the
     path starts with its own; the longest wins, and of two as long the one with the longer host. Where none fits, a URL
     is blocked if it has all tokens of a ``mined`` rule. The surest of those is named, then the best supported.
+    A mapping becomes one expression. Give a long list as a table of ``rule`` and ``verdict``, which is joined.
 
     The host runs from the first ``://`` to the next ``/``, ``?`` or ``#``, with A-Z lower-cased. A URL that is null or
     has no ``://`` has an empty host and path, and is allowed. A URL of any length is taken whole, and repeated rows
@@ -94,14 +129,19 @@ def judge_urls(pages: DataFrame, listed: Mapping[str, str], mined: DataFrame) ->
     pages, found = attach(pages, checkpoint(best.select("url", "best.*")), {"url": url}, few=True)
 
     pages = pages.withColumns({"host": host, "path": _url_part(url, 2)})
-    rule = _longest_rule(F.col("host"), F.col("path"), listed)
+    if isinstance(listed, DataFrame):
+        place = {"host": F.col("host"), "path": F.col("path")}
+        pages, winner = attach(pages, _longest_rules(pages.select(*place).distinct(), listed), place, few=True)
+    else:
+        pages = pages.withColumn(winner := spare_name(), _longest_rule(F.col("host"), F.col("path"), listed))
+    rule = F.col(winner)
     results = {
         "rule": rule["rule"],
         "verdict": F.coalesce(rule["verdict"], F.when(F.col(found).isNull(), "allow").otherwise("block")),
         "mined_rule": F.array_join(F.col(found)["tokens"], " "),
         "confidence": F.col(found)["confidence"],
     }
-    return pages.withColumns(results).drop(found)
+    return pages.withColumns(results).drop(found, winner)
 
 
 def _lowered(text: Column) -> Column:
@@ -116,7 +156,7 @@ def _shuffle_partitions(frame: DataFrame) -> int:
     return int(frame.sparkSession.conf.get("spark.sql.shuffle.partitions"))
 
 
-def _combined_rules(baskets: DataFrame, least: float, min_confidence: float) -> DataFrame:
+def _combined_rules(baskets: DataFrame, least: Callable[[int], float], min_confidence: float) -> DataFrame:
     """Rules of several tokens, among them all the shortest. Each is grown from its rarest token, its ``key``."""
     schema = to_arrow_schema(StructType.fromDDL(_RULES))
 
@@ -152,3 +192,21 @@ def _longest_rule(host: Column, path: Column, listed: Mapping[str, str]) -> Colu
         fits = F.concat(F.lit("."), host).endswith(f".{rule_host}") & path.startswith(slash + rule_path)
         choices.append(F.when(fits, F.struct(F.lit(rule).alias("rule"), F.lit(listed[rule]).alias("verdict"))))
     return F.coalesce(*choices, F.lit(None).cast("struct<rule: string, verdict: string>"))
+
+
+def _longest_rules(places: DataFrame, listed: DataFrame) -> DataFrame:
+    """The ``rule`` that wins and its ``verdict``, per ``host`` and ``path`` that any fits. Of twins, block wins.
+
+    A host looks up each of its suffixes, and its path only at the lengths that are listed for that suffix.
+    """
+    rule_host = F.substring_index("rule", "/", 1)
+    rule_path = F.substr("rule", F.length(rule_host) + 1)
+    rules = listed.select("rule", "verdict", rule_host.alias("suffix"), rule_path.alias("prefix"))
+    rules = checkpoint(rules.where(F.col("rule").isNotNull() & F.col("verdict").isin("allow", "block")))
+    depth = rules.agg(F.max(F.size(F.split("suffix", r"\.")))).first()[0] or 1
+    suffixes = F.array_distinct(F.array(*(F.substring_index("host", ".", -labels) for labels in range(1, depth + 1))))
+    lengths = rules.select("suffix", F.length("prefix").alias("length")).distinct()
+    tried = join_lookup(places.withColumn("suffix", F.explode(suffixes)), lengths, ["suffix"])
+    fitting = join_lookup(tried.withColumn("prefix", F.left("path", "length")), rules, ["suffix", "prefix"])
+    best = F.max(F.struct(F.length("rule"), F.length("suffix"), "verdict", "rule")).alias("best")
+    return fitting.groupBy("host", "path").agg(best).select("host", "path", "best.rule", "best.verdict")
