@@ -42,7 +42,11 @@ def decode_tokens(docs: DataFrame, ranks: Mapping[bytes, int]) -> DataFrame:
 
 
 def encode_and_decode(docs: DataFrame, ranks: Mapping[bytes, int], *, pattern: str = SPLIT_PATTERN) -> DataFrame:
-    """``encode_texts`` and then ``decode_tokens``, in one Python worker per task instead of two."""
+    """``encode_texts`` and then ``decode_tokens``, in one Python worker per task instead of two.
+
+    A null or empty text has no ids and decodes to no bytes. A text of any length is encoded whole, and of equal merges
+    the leftmost comes first. Repeated rows each get their result. No rows give no rows.
+    """
     codec = Codec(serialise_model(ranks), pattern)
 
     def both(texts: pa.Array) -> pa.StructArray:

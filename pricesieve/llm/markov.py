@@ -1,4 +1,4 @@
-"""Tell random strings from ordinary identifiers with two character Markov models of order two."""
+"""Tell random strings from ordinary identifiers with character Markov models of order two."""
 
 from __future__ import annotations
 
@@ -22,20 +22,31 @@ _BACKOFF_WEIGHT = 32
 
 
 class RandomnessModel(NamedTuple):
-    """For each trigram, the bits by which its last character favours a random string over an identifier."""
+    """Per sort of identifier and trigram, the bits by which its last character favours a random string."""
 
     log_ratios: np.ndarray
 
     def score(self, text: str) -> float:
-        """The log-likelihood ratio of a string in bits per character; 0 for the empty one."""
-        return float(self.log_ratios[_trigrams(text)].sum()) / max(len(text), 1)
+        """The log-likelihood ratio in bits per character, against the likeliest sort; 0 for the empty string."""
+        return float(self.log_ratios[:, _trigrams(text)].sum(axis=1).min()) / max(len(text), 1)
 
 
-def train_randomness_model(samples: DataFrame) -> RandomnessModel:
-    """Fit both models to all rows of ``text`` and ``is_random``. Only the table of trigram counts is collected.
+def train_randomness_model(*samples: DataFrame) -> RandomnessModel:
+    """Fit models to all rows of ``text`` and ``is_random``. Only the tables of trigram counts are collected.
 
-    Rows with a null are ignored. If either label has no sample, every string scores 0.
+    All random strings share a model. The identifiers of each table get their own, so that a few thousand real names
+    are not drowned by a large corpus. Rows with a null are ignored. If either label has no sample, every score is 0.
     """
+    ordinary, random = zip(*map(_trigram_counts, samples))
+    sorts = [counts for counts in ordinary if counts.any()]
+    if not (sorts and np.any(random)):
+        return RandomnessModel(np.zeros((1, _SYMBOLS**3), np.float32))
+    log_ratios = [np.log2(_transitions(sum(random)) / _transitions(counts)).ravel() for counts in sorts]
+    return RandomnessModel(np.array(log_ratios, np.float32))
+
+
+def _trigram_counts(samples: DataFrame) -> np.ndarray:
+    """The counts of the identifiers, and then those of the random strings."""
 
     def count(batch: pa.RecordBatch) -> tuple[np.ndarray, np.ndarray]:
         rows = zip(batch["text"].to_pylist(), batch["is_random"].to_pylist())
@@ -46,10 +57,7 @@ def train_randomness_model(samples: DataFrame) -> RandomnessModel:
     totals = derive_rows(labelled, "cell long, n long", count).groupBy("cell").agg(F.sum("n").alias("n")).toArrow()
     counts = np.zeros((2, _SYMBOLS, _SYMBOLS, _SYMBOLS))
     counts.flat[totals["cell"].to_numpy()] = totals["n"].to_numpy()
-    ordinary, random = counts
-    if not (ordinary.any() and random.any()):
-        return RandomnessModel(np.zeros(ordinary.size, np.float32))
-    return RandomnessModel(np.log2(_transitions(random) / _transitions(ordinary)).astype(np.float32).ravel())
+    return counts
 
 
 def _trigrams(text: str) -> np.ndarray:

@@ -23,13 +23,13 @@ from pricesieve.llm.near_dedup import Likeness, group_near_duplicates
 from pricesieve.llm.quality import judge_quality
 from pricesieve.llm.rows import add_columns, attach, words_of
 from pricesieve.llm.sanitisation import sanitise
-from pricesieve.llm.secret_scan import find_secrets, labelled_samples
+from pricesieve.llm.secret_scan import code_samples, find_secrets, labelled_samples
 from pricesieve.llm.substring_dedup import remove_repeated_words
 from pricesieve.llm.suffix_dedup import remove_repeated_bytes
 from pricesieve.llm.token_counts import count_tokens
 from pricesieve.llm.token_encoding import TextEncoder
 from pricesieve.llm.token_files import write_token_files
-from pricesieve.llm.url_filter import judge_urls, mine_rules
+from pricesieve.llm.url_filter import Mining, judge_urls, mine_rules
 from pricesieve.llm.vector_codes import encode_vectors, train_codebooks
 from pricesieve.llm.vectors import fixed_point
 from pricesieve.llm.vocabularies import read_ranks, read_word_pieces, vocabulary_file
@@ -67,7 +67,8 @@ def url_filter(spark: SparkSession, data_dir: str, *, rules: Mapping[str, str] =
     pages = read_table(spark, data_dir, "pages").select("page_id", "url")
     unwanted = (F.col("toxic") == 1) | (F.col("quality") == 0)
     labels = read_table(spark, data_dir, "labels").select(F.col("doc_id").alias("page_id"), unwanted.alias("unwanted"))
-    return judge_urls(pages, rules, mine_rules(pages.join(labels, "page_id"))).drop("url")
+    mined = mine_rules(pages.join(labels, "page_id"), Mining(significance=0.01))
+    return judge_urls(pages, rules, mined).drop("url")
 
 
 def personal_data(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -129,10 +130,14 @@ def byte_bpe(spark: SparkSession, data_dir: str, *, tokenizer_dir: str | None =
     )
 
 
-def secret_scan(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Where each document holds credentials, by known forms and by a model trained on the corpus."""
-    docs = _texts(spark, data_dir)
-    return _span_report(find_secrets(docs, train_randomness_model(labelled_samples(docs))), ("assign", "access", "hex"))
+def secret_scan(spark: SparkSession, data_dir: str, *, labelled: str | None = None) -> DataFrame:
+    """Where each document holds credentials, by known forms and by a model trained on the corpus and on real names.
+
+    ``labelled`` may name a further table in ``data_dir`` to learn from, with the columns ``text`` and ``is_random``.
+    """
+    docs, own_samples = _texts(spark, data_dir), [read_table(spark, data_dir, labelled)] if labelled else []
+    model = train_randomness_model(labelled_samples(docs), code_samples(spark), *own_samples)
+    return _span_report(find_secrets(docs, model), ("assign", "access", "hex"))
 
 
 def token_counts(spark: SparkSession, data_dir: str, *, tokenizer_dir: str | None = None) -> DataFrame:

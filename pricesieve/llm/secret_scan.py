@@ -5,12 +5,13 @@ from __future__ import annotations
 import base64
 import binascii
 import hashlib
+import importlib
 import re
 from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 
 from pricesieve.llm.markov import KEY_ALPHABET, RandomnessModel
 from pricesieve.llm.rows import KINDED_SPANS, add_columns, derive_rows, row_by_row, text_of
@@ -39,14 +40,22 @@ _STYLES = (
     (str, "/"),
 )
 _PLAIN_WORD = re.compile(r"\b(?:[A-Za-z]+|[0-9]{1,4})\b", re.ASCII)
+# Modules of Python's standard library whose names serve as real identifiers.
+_CODE_MODULES = """
+    argparse ast builtins codecs collections.abc concurrent.futures configparser contextlib csv dataclasses datetime
+    decimal email.message functools gettext http.client http.cookiejar importlib.machinery inspect io ipaddress json
+    logging logging.handlers mailbox multiprocessing os pathlib pickle queue shutil smtplib socket statistics subprocess
+    tarfile tempfile threading traceback types typing urllib.parse urllib.request weakref xml.dom.minidom zipfile
+""".split()
+_NAME_PART = re.compile(r"[A-Z]?[a-z]+|[A-Z]+(?![a-z])|[0-9]+")
 
 
-def find_secrets(docs: DataFrame, model: RandomnessModel, *, min_bits: float = 1.0) -> DataFrame:
+def find_secrets(docs: DataFrame, model: RandomnessModel | None, *, min_bits: float = 1.0) -> DataFrame:
     """Add the ``spans`` of secrets, in code points, and the ``redacted_text``.
 
     The known forms are the kinds assign (the whole assignment), access and hex. A run of 16 or more key characters
     that they do not cover is of kind random if ``model`` gives it over ``min_bits`` per character. Spans come by
-    start, and then by kind in that order.
+    start, and then by kind in that order. Without a model, only the known forms are found.
 
     A null text is empty. A text of any length is searched whole. Spans of different kinds may overlap, and are then
     redacted as one. A score equal to ``min_bits`` passes. Each row is searched alone, whatever its id. No rows give
@@ -81,13 +90,25 @@ def labelled_samples(docs: DataFrame, *, words: int = 4) -> DataFrame:
     return derive_rows(docs.select(text_of().alias("text")), "text string, is_random boolean", of_slice)
 
 
-def _secrets(text: str, model: RandomnessModel, min_bits: float) -> list[KindedSpan]:
+def code_samples(spark: SparkSession) -> DataFrame:
+    """Training rows of real identifiers: the names in a fixed list of standard modules, in each common style."""
+    modules = list(map(importlib.import_module, _CODE_MODULES))
+    classes = [member for module in modules for member in vars(module).values() if isinstance(member, type)]
+    names = {name for owner in (*modules, *classes) for name in vars(owner) if not name.startswith("_")}
+    styled = {joint.join(map(cased, _NAME_PART.findall(name))) for name in names for cased, joint in _STYLES}
+    texts = sorted(names | styled)
+    return spark.createDataFrame(pa.table({"text": texts, "is_random": [False] * len(texts)}))
+
+
+def _secrets(text: str, model: RandomnessModel | None, min_bits: float) -> list[KindedSpan]:
     """By kind, then by start."""
     assignments = _ASSIGNMENT.finditer(text) if "=" in text or ":" in text else ()
     spans = [("assign", *match.span()) for match in assignments if len(match[2]) >= _ASSIGNED_LENGTH]
     runs = [match.span() for match in _KEY_LIKE.finditer(text)]
     for kind, pattern in (("access", _ACCESS_KEY), ("hex", _HEX)):
         spans += [(kind, *match.span()) for run in runs for match in pattern.finditer(text, *run)]
+    if model is None:
+        return spans
     known = np.zeros(len(text), bool)
     for _, start, end in spans:
         known[start:end] = True

@@ -3,7 +3,7 @@
 import pytest
 from pyspark.sql import functions as F
 
-from pricesieve.llm.byte_bpe import decode_tokens, encode_texts
+from pricesieve.llm.byte_bpe import decode_tokens, encode_and_decode, encode_texts
 from pricesieve.llm.decontamination import find_contamination
 from pricesieve.llm.markov import train_randomness_model
 from pricesieve.llm.near_dedup import drop_near_duplicates, group_near_duplicates
@@ -26,6 +26,7 @@ OPERATORS = {
     "kept_text": remove_repeated_words,
     "component_id": group_near_duplicates,
     "decoded": lambda docs: decode_tokens(encode_texts(docs, SINGLE_BYTES), SINGLE_BYTES),
+    "token_ids": lambda docs: encode_and_decode(docs, SINGLE_BYTES),
     "redacted_text": lambda docs: find_secrets(docs, train_randomness_model(labelled_samples(docs))),
     "n_tokens": lambda docs: count_tokens(docs, WordPieces([], [])),
 }

@@ -53,6 +53,20 @@ def test_url_filter_on_empty_tables(spark, tmp_path):
     assert queries.url_filter(spark, write_corpus(tmp_path)).isEmpty()
 
 
+def test_what_each_method_learns_from_a_corpus_shows_in_its_report(spark, tmp_path):
+    # The URLs, the address and the key are made up for the test.
+    paths = ["free-pills", "free-maps", "tea-pills", "art-maps"]
+    pages = [(n, f"https://shop.example/{paths[n % 4]}/{n}") for n in range(204)]
+    labels = [(n, 1, int(n % 4 == 0)) for n in range(200)]
+    texts = [f"{prose(n, 30)} Quillon ada@mail.example" for n in range(30)] + [prose(n, 80) for n in range(30, 398)]
+    texts += ["Ask Quillon about it.", "Use Zq8XvT2mW9rLk4JhY7cB."]
+    folder = write_corpus(tmp_path, pages=pages, labels=labels, documents=list(enumerate(texts)))
+    verdicts = by_id(queries.url_filter(spark, folder), "verdict")
+    assert [verdicts[n] for n in range(200, 204)] == ["block", "allow", "allow", "allow"]
+    assert by_id(queries.personal_data(spark, folder), "spans")[398] == "removed:4:11"
+    assert by_id(queries.secret_scan(spark, folder), "spans")[399] == "random:4:24"
+
+
 def test_personal_data(report, rows):
     expected = {n: span_summary(brute_force.identifiers(text), ("email", "ip", "card", "phone")) for n, text in rows}
     assert report(queries.personal_data, "n_email n_ip n_card n_phone base_sha256") == expected

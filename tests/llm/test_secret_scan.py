@@ -2,14 +2,18 @@
 
 import argparse
 import asyncio
+import math
 import random
 import string
 import unittest
+from collections import Counter
 
+import pandas as pd
+import pyspark.sql
 import pytest
 
 from pricesieve.llm.markov import KEY_ALPHABET, train_randomness_model
-from pricesieve.llm.secret_scan import find_secrets, labelled_samples
+from pricesieve.llm.secret_scan import code_samples, find_secrets, labelled_samples
 from tests.llm.brute_force import known_secrets
 from tests.llm.corpora import ODD_TEXTS, by_id, documents, prose, spans_of
 
@@ -28,7 +32,7 @@ def share_flagged(model, texts):
 @pytest.fixture(scope="module")
 def model(spark):
     texts = [*ODD_TEXTS, *(prose(n, 80) for n in range(500))]
-    return train_randomness_model(labelled_samples(documents(spark, enumerate(texts))))
+    return train_randomness_model(labelled_samples(documents(spark, enumerate(texts))), code_samples(spark))
 
 
 def test_known_forms_equal_the_plain_patterns(spark, model):
@@ -57,6 +61,36 @@ def test_a_model_from_the_corpus_tells_held_out_strings_apart(model):
     assert share_flagged(model, identifiers) < 0.02
 
 
+def test_real_names_that_the_model_never_saw_are_left_alone(model):
+    owners = [asyncio, unittest, unittest.TestCase, pytest, pd, pd.DataFrame, pd.errors]
+    owners += [pyspark.sql, pyspark.sql.DataFrame, pyspark.sql.functions, pyspark.sql.types, pyspark.SparkContext]
+    names = {name for owner in owners for name in dir(owner) if len(name) >= 16}
+    assert len(names) > 300 and share_flagged(model, names) < 0.01
+
+
+def test_a_score_equals_a_plain_computation(spark):
+    def bits(text, samples):
+        def endings(each):
+            return [f"^^{each}"[place : place + 3] for place in range(len(each))]
+
+        seen = Counter(ending[skip:] for sample in samples for ending in endings(sample) for skip in range(3))
+        total = 0
+        for ending in endings(text):
+            chance = 1 / (len(KEY_ALPHABET) + 2)
+            for part in (ending[2:], ending[1:], ending):
+                alike = sum(n for other, n in seen.items() if other[:-1] == part[:-1])
+                chance = (seen[part] + 32 * chance) / (alike + 32)
+            total += math.log2(chance)
+        return total / len(text)
+
+    keys, sorts = random_keys(5, 40), [dir(asyncio), prose(1, 200).replace(".", "").split()]
+    tables = [[(text, texts is keys) for text in texts] for texts in (*sorts, keys)]
+    trained = train_randomness_model(*(spark.createDataFrame(rows, SAMPLES) for rows in tables))
+    for text in ("get_running_loop_policy", "balanokesitomu", *random_keys(6, 3)):
+        expected = bits(text, keys) - max(bits(text, names) for names in sorts)
+        assert trained.score(text) == pytest.approx(expected, abs=1e-5)
+
+
 def test_a_model_from_hand_labelled_samples_tells_held_out_strings_apart(spark):
     owners = [asyncio, pytest]
     owners += [argparse.HelpFormatter, argparse.ArgumentParser, asyncio.BaseEventLoop, unittest.TestCase]
