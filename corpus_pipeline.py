@@ -21,6 +21,7 @@ from pricesieve.llm.quality import judge_quality
 from pricesieve.llm.queries import BYTE_VOCABULARY, read_documents, read_table
 from pricesieve.llm.rows import bytes_of, spare_name
 from pricesieve.llm.sanitisation import sanitise
+from pricesieve.llm.secret_scan import find_secrets
 from pricesieve.llm.vocabularies import read_ranks, vocabulary_file
 from pricesieve.scratch import output_folder
 from pricesieve.session import build_session, size_shuffles
@@ -29,29 +30,52 @@ _DOCUMENT_COLUMNS = ("doc_id", "text", "lang", "source", "n_chars")
 
 
 def keep_good_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop the documents that are too short, too repetitive or unlike any language of the corpus."""
+    """Drop the documents that are too short, too repetitive or unlike any language of the corpus.
+
+    Null and empty texts go, and a text of any length is measured whole. One right at a limit stays, as do its copies.
+    """
     return _same_columns(docs, lambda rows: judge_quality(rows).where("kept"))
 
 
 def keep_one_of_each_group(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Of each group of near copies, keep the one with the lowest id."""
+    """Of each group of near copies, keep the one with the lowest id.
+
+    Texts of any length are compared whole, and a pair right at the similarity is linked. Null and empty texts and rows
+    without an id are linked with nothing. Of repeated rows one stays.
+    """
     return drop_near_duplicates(docs, Likeness(shingle_words=5, similarity=0.8))
 
 
 def keep_uncontaminated(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop the documents that hold a passage of the benchmark."""
+    """Drop the documents that hold a passage of the benchmark, anywhere in a text of any length.
+
+    Null and empty texts stay. Each row is judged alone, so repeated rows stay or go together.
+    """
     benchmark = read_table(spark, sf_dir, "benchmark")
     return _same_columns(docs, lambda rows: find_contamination(rows, benchmark).where(~F.col("contaminated")))
 
 
 def hide_personal_data(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Mask identifiers and the terms that reveal them, and bring ``n_chars`` up to date."""
-    rewritten = {"text": F.col("sanitised_text"), "n_chars": F.length("sanitised_text").cast("long")}
-    return _same_columns(docs, lambda rows: sanitise(rows).withColumns(rewritten))
+    """Mask identifiers, the terms that reveal them and credentials of known forms, and bring ``n_chars`` up to date.
+
+    No row goes. A null text stays null, one of any length is searched whole, and repeated rows come out alike.
+    Spans that overlap share one tag.
+    """
+
+    def masked(rows: DataFrame) -> DataFrame:
+        redacted = find_secrets(sanitise(rows).withColumn("text", F.col("sanitised_text")), model=None)
+        text = F.when(F.col("text").isNotNull(), F.col("redacted_text"))
+        return redacted.withColumns({"text": text, "n_chars": F.length(text).cast("long")})
+
+    return _same_columns(docs, masked)
 
 
 def tokenise(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Give each ``doc_id`` its ``token_ids`` and ``n_tokens``; ``round_trip`` says that they decode to its text."""
+    """Give each ``doc_id`` its ``token_ids`` and ``n_tokens``; ``round_trip`` says that they decode to its text.
+
+    A null or empty text has no ids, one of any length is encoded whole, and repeated rows are each encoded.
+    Of equal merges the leftmost comes first.
+    """
     ranks = read_ranks(vocabulary_file(BYTE_VOCABULARY))
     return encode_and_decode(docs.select("doc_id", "text"), ranks).select(
         "doc_id",
