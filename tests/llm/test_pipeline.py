@@ -10,9 +10,9 @@ STAGES = dict(corpus_pipeline.STAGES)
 
 def test_each_stage_acts_on_what_the_one_before_kept(spark, tmp_path, expected_ids):
     item, long_text = prose(99, 25), prose(8, 40_000)
-    # The address is made up, and the second text is corrupted on purpose.
+    # The address and the token are made up, and the second text is corrupted on purpose.
     texts = [prose(1, 400), prose(2, 400).replace(" ", "$$$ "), prose(1, 400), edited(prose(1, 400), 0, 2)]
-    texts += [f"{prose(3, 200)} {item}", f"{prose(4, 200)} ada@mail.example", long_text, None, ""]
+    texts += [f"{prose(3, 200)} {item}", f"{prose(4, 200)} ada@mail.example token=madeup-madeup", long_text, None, ""]
     rows = [(n, text, "en", "web", len(text or "")) for n, text in enumerate(texts)]
     folder = write_corpus(tmp_path, documents=[*rows, rows[0]], benchmark=[(1, item)])
 
@@ -22,7 +22,7 @@ def test_each_stage_acts_on_what_the_one_before_kept(spark, tmp_path, expected_i
     kept = [[doc_id for (doc_id,) in rows_of(stage, "doc_id")] for stage in written]
     assert kept == [[0, 0, 2, 3, 4, 5, 6], [0, 4, 5, 6], [0, 5, 6], [0, 5, 6], [0, 5, 6]]
     assert all(stage.toArrow().schema == DOCUMENTS for stage in written[:-1])
-    final = {0: texts[0], 5: f"{prose(4, 200)} [EMAIL]", 6: long_text}
+    final = {0: texts[0], 5: f"{prose(4, 200)} [EMAIL] [SECRET]", 6: long_text}
     assert by_id(written[3], "text", "n_chars") == {n: (text, len(text)) for n, text in final.items()}
     assert by_id(result, "token_ids", "round_trip") == {n: (expected_ids(text), True) for n, text in final.items()}
 
