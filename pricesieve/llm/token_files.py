@@ -18,12 +18,15 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from pricesieve.llm.rows import in_slices, text_of, variant
+from pricesieve.llm.rows import bytes_of, text_of, variant
 from pricesieve.llm.token_encoding import TextEncoder
 from pricesieve.operators.joins import join_lookup
 from pricesieve.operators.ordering import accumulate_before
+from pricesieve.session import session_setting
 
 _ENCODED = "begins long, ends long, token_ids array<int>"
+# A worker holds some twenty times its batch. In a smaller one, more of the words are distinct and must be looked up.
+_BATCH_BYTES = 6 * 1024 * 1024
 _RESULTS = ("doc_id", "start", "n_tokens", "token_ids")
 
 
@@ -79,17 +82,17 @@ def write_token_files(
     texts = docs.select(
         F.col("doc_id").cast("long").alias("doc_id"),
         *([F.struct(*others).alias("metadata")] if others else []),
-        text_of().alias("text"),
+        "text",
     )
     order = (F.asc_nulls_last("doc_id"), variant())
     # The input partition tells copies of one row apart and, unlike a random number, is the same on a retry.
     marked = texts.withColumn("origin", F.spark_partition_id())
     ranged = marked.repartitionByRange(_shards(texts, layout), *order, "origin").drop("origin")
     ordered = ranged.sortWithinPartitions(*order).withColumn("shard", F.spark_partition_id())
-    encoded = _encode_in_order(ordered, encoder, end_id)
-    encoded.write.options(**layout.writer_options()).parquet(f"{path}/documents")
+    encoded = _encode_in_order(ordered.withColumn("text", text_of()), encoder, end_id)
+    with session_setting(spark := docs.sparkSession, "spark.sql.execution.arrow.maxBytesPerBatch", _BATCH_BYTES):
+        encoded.write.options(**layout.writer_options()).parquet(f"{path}/documents")
 
-    spark = docs.sparkSession
     sizes = spark.read.parquet(f"{path}/documents").groupBy("shard").agg(F.max("ends").alias("n_tokens"))
     shards = accumulate_before(sizes, [], ["shard"], F.sum, {"shard_start": F.col("n_tokens")})
     shards.fillna(0, ["shard_start"]).hint("rebalance").write.parquet(f"{path}/shards")
@@ -139,7 +142,7 @@ def _named(name: str) -> Column:
 
 def _shards(texts: DataFrame, layout: Layout) -> int:
     """Enough shards for the text, and a multiple of the cores, so that none idles in the last wave."""
-    text_bytes = texts.agg(F.sum(F.octet_length("text") + 1)).first()[0] or 1
+    text_bytes = texts.agg(F.sum(F.octet_length(bytes_of()) + 1)).first()[0] or 1
     cores = texts.sparkSession.sparkContext.defaultParallelism
     return cores * math.ceil(text_bytes / layout.shard_text_bytes / cores)
 
@@ -151,9 +154,9 @@ def _encode_in_order(texts: DataFrame, encoder: TextEncoder, end_id: int) -> Dat
 
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         ids_of, written = None, 0
-        for batch in in_slices(batches):
+        for batch in batches:
             ids_of = ids_of or encoder.start()
-            packed = [ids_of(text) + closing for text in batch["text"].cast(pa.large_binary()).to_pylist()]
+            packed = [ids + closing for ids in ids_of(batch["text"]).to_pylist()]
             bounds = np.cumsum([0, *map(len, packed)]) // len(closing)
             token_ids = pa.ListArray.from_arrays(bounds, np.frombuffer(b"".join(packed), np.int32))
             columns = [*batch.drop_columns("text").columns, written + bounds[:-1], written + bounds[1:], token_ids]

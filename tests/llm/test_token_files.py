@@ -4,6 +4,7 @@ import struct
 import zlib
 from itertools import accumulate, chain
 
+import pyarrow as pa
 import pyarrow.parquet as pq
 import pytest
 from hypothesis import given, settings
@@ -22,6 +23,7 @@ from tests.llm.corpora import ODD_TEXTS, documents, prose, stored, write_corpus
 
 END = 2
 TEXTS = [prose(seed, 20 + seed % 90) for seed in range(4000)]
+PIECES = [*"aZ.,!?'1 \t\n\x0b\x1c\x85\xa0\u0301\u212aΣİÉßµªЙё文😀", "word", "The", "'s", "'LL", "<|endoftext|>", "x" * 70]
 SMALL_PARTS = {"row_group_bytes": 40_000, "page_bytes": 4_000, "page_rows": 10}
 
 
@@ -56,21 +58,21 @@ def scan_of(spark, result):
     return result._jdf.queryExecution().executedPlan().collectLeaves().head()
 
 
-PIECES = [*"aZ.,!?'1 \t\n\x0b\x1c\x85\xa0́ΣİК文😀", "word", "The", "'s", "'LL", "<|endoftext|>", "x" * 70]
+def encoded_by(encode, text):
+    return list(memoryview(encode(pa.array([text]))[0].as_py()).cast("i"))
 
 
 @settings(max_examples=1000, deadline=None)
 @given(st.lists(st.sampled_from(PIECES) | st.characters(codec="utf-8"), max_size=30).map("".join))
 def test_encoding_word_by_word_gives_the_librarys_ids(word_by_word, ids_of, text):
-    assert list(memoryview(word_by_word(text.encode())).cast("i")) == ids_of(text)[:-1]
+    assert encoded_by(word_by_word, text) == ids_of(text)[:-1]
 
 
 def test_a_tokenizer_that_keeps_white_space_encodes_whole_texts():
     path = vocabulary_file("byte_bpe_50k.json")
     with pytest.raises(ValueError, match="word by word"):
         TextEncoder(path, by_word=True)
-    packed = TextEncoder(path).start()(TEXTS[0].encode())
-    assert list(memoryview(packed).cast("i")) == Tokenizer.from_file(str(path)).encode(TEXTS[0]).ids
+    assert encoded_by(TextEncoder(path).start(), TEXTS[0]) == Tokenizer.from_file(str(path)).encode(TEXTS[0]).ids
 
 
 def test_any_parquet_reader_finds_the_ids_in_order_and_as_laid_out(written, ids_of):
