@@ -7,10 +7,8 @@ no personal data or secret is copied. The tables are ``<name>.parquet`` in ``dat
 from __future__ import annotations
 
 import hashlib
-import zlib
 from collections.abc import Mapping, Sequence
 
-import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -21,7 +19,7 @@ from pricesieve.llm.decontamination import find_contamination
 from pricesieve.llm.markov import train_randomness_model
 from pricesieve.llm.near_dedup import Likeness, group_near_duplicates
 from pricesieve.llm.quality import judge_quality
-from pricesieve.llm.rows import add_columns, attach, words_of
+from pricesieve.llm.rows import attach, words_of
 from pricesieve.llm.sanitisation import sanitise
 from pricesieve.llm.secret_scan import code_samples, find_secrets, labelled_samples
 from pricesieve.llm.substring_dedup import remove_repeated_words
@@ -175,15 +173,9 @@ def token_output(
     spark: SparkSession, data_dir: str, *, tokenizer_dir: str | None = None, output: str | None = None
 ) -> DataFrame:
     """Write all documents' ids to ``<output>/tokens``, and report from those files where each lies, with a CRC-32."""
-
-    def checksums(token_ids: pa.Array) -> list[tuple]:
-        return [(zlib.crc32(ids.astype("<u4")),) for ids in token_ids.to_numpy(zero_copy_only=False)]
-
     encoder = TextEncoder(vocabulary_file(WORD_VOCABULARY, tokenizer_dir), by_word=True)
     docs, path = read_table(spark, data_dir, "documents"), f"{output_folder(spark, output)}/tokens"
-    stored = write_token_files(docs, encoder, path, end_id=2).documents()
-    stored = stored.select("doc_id", "start", "n_tokens", "token_ids")
-    return add_columns(stored, "ids_crc32 long", checksums, F.col("token_ids")).drop("token_ids")
+    return write_token_files(docs, encoder, path, end_id=2).checksums()
 
 
 def vector_codes(spark: SparkSession, data_dir: str) -> DataFrame:

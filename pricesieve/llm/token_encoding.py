@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from array import array
 from collections.abc import Callable
-from functools import cached_property, lru_cache
+from functools import cached_property, lru_cache, partial
 from pathlib import Path
 
 import numpy as np
@@ -55,6 +55,7 @@ class _Words:
     def __init__(self, tokenizer: Tokenizer) -> None:
         self.tokenizer = tokenizer
         self._merge = tokenizer.model.tokenize
+        self._encode = partial(_packed_ids, tokenizer)
         self._encode_marks = lru_cache(self._encode)
         self._known, self._known_ids = pa.array([], pa.string()), pa.array([], pa.binary())
 
@@ -86,9 +87,6 @@ class _Words:
         ids = array("i", [token.id for token in self._merge(letters.translate(self._spellings))])
         return ids.tobytes() + self._encode_marks(word[len(letters) :])
 
-    def _encode(self, text: str) -> bytes:
-        return array("i", self.tokenizer.encode(text, add_special_tokens=False).ids).tobytes()
-
     @cached_property
     def _spellings(self) -> dict[int, str]:
         """What the tokenizer makes of each plain letter before its model sees it."""
@@ -99,3 +97,7 @@ class _Words:
             return "".join(piece for piece, _ in splitter.pre_tokenize_str(normal)) if splitter else normal
 
         return {ord(letter): spelled(letter) for letter in _PLAIN_LETTERS}
+
+
+def _packed_ids(tokenizer: Tokenizer, text: str) -> bytes:
+    return array("i", tokenizer.encode(text, add_special_tokens=False).ids).tobytes()

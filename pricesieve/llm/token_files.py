@@ -8,7 +8,9 @@ pages that it needs. ``<path>/shards`` says where each shard starts in the strea
 from __future__ import annotations
 
 import math
+import zlib
 from collections.abc import Iterator
+from contextlib import AbstractContextManager
 from dataclasses import dataclass
 from typing import Literal
 
@@ -18,10 +20,11 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from pricesieve.llm.rows import bytes_of, text_of, variant
+from pricesieve.llm.rows import bytes_of, derive_rows, text_of, variant
 from pricesieve.llm.token_encoding import TextEncoder
 from pricesieve.operators.joins import join_lookup
 from pricesieve.operators.ordering import accumulate_before
+from pricesieve.scratch import checkpoint
 from pricesieve.session import session_setting
 
 _ENCODED = "begins long, ends long, token_ids array<int>"
@@ -90,7 +93,7 @@ def write_token_files(
     ranged = marked.repartitionByRange(_shards(texts, layout), *order, "origin").drop("origin")
     ordered = ranged.sortWithinPartitions(*order).withColumn("shard", F.spark_partition_id())
     encoded = _encode_in_order(ordered.withColumn("text", text_of()), encoder, end_id)
-    with session_setting(spark := docs.sparkSession, "spark.sql.execution.arrow.maxBytesPerBatch", _BATCH_BYTES):
+    with _small_batches(spark := docs.sparkSession):
         encoded.write.options(**layout.writer_options()).parquet(f"{path}/documents")
 
     sizes = spark.read.parquet(f"{path}/documents").groupBy("shard").agg(F.max("ends").alias("n_tokens"))
@@ -126,6 +129,17 @@ class TokenFiles:
         token_ids = F.slice("token_ids", (kept_from - F.col("start") + 1).cast("int"), kept.cast("int"))
         return found.withColumns({"start": kept_from, "n_tokens": kept, "token_ids": token_ids})
 
+    def checksums(self) -> DataFrame:
+        """``doc_id, start, n_tokens`` and ``ids_crc32``, the CRC-32 of the ids as little-endian 32-bit integers."""
+
+        def summed(batch: pa.RecordBatch) -> tuple:
+            each = batch["token_ids"].to_numpy(zero_copy_only=False)
+            return *batch.columns[:-1], [zlib.crc32(ids.astype("<u4")) for ids in each]
+
+        stored = self.documents().select(*_RESULTS)
+        with _small_batches(stored.sparkSession):
+            return checkpoint(derive_rows(stored, "doc_id long, start long, n_tokens long, ids_crc32 long", summed))
+
     def _placed(self, stored: DataFrame) -> DataFrame:
         return join_lookup(stored, self._shards.select("shard", "shard_start"), ["shard"]).select(
             "doc_id",
@@ -136,6 +150,10 @@ class TokenFiles:
         )
 
 
+def _small_batches(spark: SparkSession) -> AbstractContextManager:
+    return session_setting(spark, "spark.sql.execution.arrow.maxBytesPerBatch", _BATCH_BYTES)
+
+
 def _named(name: str) -> Column:
     return F.col(f"`{name.replace('`', '``')}`")
 
@@ -162,5 +180,7 @@ def _encode_in_order(texts: DataFrame, encoder: TextEncoder, end_id: int) -> Dat
             columns = [*batch.drop_columns("text").columns, written + bounds[:-1], written + bounds[1:], token_ids]
             yield pa.record_batch(columns, names=schema.names)
             written += bounds[-1]
+            # The pool would otherwise keep each batch's large buffers, also while the worker idles after its task.
+            pa.default_memory_pool().release_unused()
 
     return texts.mapInArrow(encode, schema)
