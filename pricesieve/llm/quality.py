@@ -19,10 +19,10 @@ from pricesieve.llm.rows import BLANKS, attach, spare_name, text_of, words_of
 from pricesieve.scratch import checkpoint
 
 _SYMBOLS = "#*$%&|<>"
-# The marks of prose, in Latin, Chinese and Japanese, Arabic and Indic writing.
-_MARKS = r"""\s\p{Z}.,;:?'"()\-、。，：；？「」（）،؛؟।"""
-# After the space come small and caseless letters, those marks, capitals, digits, and a class for all others.
-_CHARACTER_CLASSES = (r"a-z\p{Ll}\p{Lo}\p{Lm}\p{M}", _MARKS, r"\p{Lu}\p{Lt}", r"\p{N}")
+# The marks of Chinese, Japanese, Arabic and Indic prose.
+_OTHER_SCRIPTS_MARKS = "、。，：；？「」（）،؛؟।"
+# After the space come small and caseless letters, the marks of prose, capitals, digits, and a class for all others.
+_CHARACTER_CLASSES = (r"a-z\p{Ll}\p{Lo}\p{Lm}\p{M}", r"""\s\p{Z}.,;:?'"()\-""", r"\p{Lu}\p{Lt}", r"\p{N}")
 _REPEAT_WINDOW = 5
 # A language with this share of the corpus's words is tried on every document, so there are at most a hundred.
 _MAJOR_SHARE = 0.01
@@ -144,7 +144,8 @@ def _in_any_script(shares: Column) -> Column:
 
 def _median_classes(texts: DataFrame) -> DataFrame:
     """Per language, each class's median share of a text, read off a histogram of bounded size."""
-    shares = texts.select("lang", F.posexplode(_let(_class_counts(F.col("text")), _shares)).alias("class", "share"))
+    of_text = _let(_struck_out(F.col("text")), lambda struck: _shares(_class_counts(struck)))
+    shares = texts.select("lang", F.posexplode(of_text).alias("class", "share"))
     histogram = shares.groupBy("lang", "class", F.rint(F.col("share") * 1000).alias("share")).count()
     of_class = Window.partitionBy("lang", "class")
     past_half = 2 * F.sum("count").over(of_class.orderBy("share")) >= F.sum("count").over(of_class)
@@ -166,21 +167,22 @@ def _major_references(references: DataFrame) -> Column:
 
 def _measures(text: Column, words: Column, references: Column, fallback: Column, limits: QualityLimits) -> Column:
     lines = F.filter(F.split(text, "\n"), lambda line: line.rlike(f"[^{BLANKS}]"))
-    counts = {
-        "n_words": F.size(words),
-        "word_chars": F.length(F.concat_ws("", words)),
-        "n_symbols": F.length(F.regexp_replace(text, f"[^{_SYMBOLS}]+", "")),
-        "n_dup_lines": _let(lines, lambda lines: F.size(lines) - F.size(F.array_distinct(lines))),
-        "n_repeat_words": _repeated_words(words),
-    }
 
-    def with_fits(classes: Column) -> Column:
-        own, usual = _let(_shares(classes), _in_any_script), _in_any_script(fallback)
-        is_near = _distance(own, usual) <= _allowed(limits.class_distance, usual, words, limits)
+    def measures(struck: Column) -> Column:
+        counts = {
+            "n_words": F.size(words),
+            "word_chars": F.length(F.concat_ws("", words)),
+            "n_symbols": F.element_at(struck, -2),
+            "n_dup_lines": _let(lines, lambda lines: F.size(lines) - F.size(F.array_distinct(lines))),
+            "n_repeat_words": _repeated_words(words),
+        }
+        classes, usual = _class_counts(struck), _in_any_script(fallback)
+        distance = _distance(_let(_shares(classes), _in_any_script), usual)
+        is_near = distance <= _allowed(limits.class_distance, usual, words, limits)
         fits = {"fit": _best_fit(classes, words, references, limits), "fits_fallback": fallback.isNotNull() & is_near}
         return _struct({"counts": _struct({name: count.cast("long") for name, count in counts.items()}), **fits})
 
-    return _let(_class_counts(text), with_fits)
+    return _let(_struck_out(text), measures)
 
 
 def _repeated_words(words: Column) -> Column:
@@ -223,8 +225,16 @@ def _with_twin(entries: Column, key: Callable[[Column], Column]) -> Column:
     return _let(F.sort_array(entries), next_to_twin)
 
 
-def _class_counts(text: Column) -> Column:
-    """Characters per class. Each class is struck out in turn, so that later ones scan what little is left."""
+def _class_counts(struck: Column) -> Column:
+    space, letters, marks, capitals, digits, other_marks, symbols, rest = (struck[place] for place in range(8))
+    return F.array(space, letters, marks + other_marks, capitals, digits, symbols + rest)
+
+
+def _struck_out(text: Column) -> Column:
+    """The characters of each class, then the marks of other scripts, the symbols and the rest.
+
+    Each is struck out in turn, so that later ones scan what little is left.
+    """
 
     def count_from(before: Column, after: Column, classes: tuple[str, ...]) -> Column:
         def counts(left: Column) -> Column:
@@ -236,7 +246,7 @@ def _class_counts(text: Column) -> Column:
 
         return _let(after, counts)
 
-    return count_from(text, F.replace(text, F.lit(" ")), _CHARACTER_CLASSES)
+    return count_from(text, F.replace(text, F.lit(" ")), (*_CHARACTER_CLASSES, _OTHER_SCRIPTS_MARKS, _SYMBOLS))
 
 
 def _common_word_counts(words: Column, common: Column) -> Column:
