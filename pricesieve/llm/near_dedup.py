@@ -194,7 +194,7 @@ def _within_reach(leaves: DataFrame, sets: DataFrame, likeness: Likeness) -> Dat
     )
     leaves = checkpoint(leaves.join(hopeful, "doc_id"))
     leaves = _with_summary(leaves, leaves.groupBy("hub").agg(F.min("least_size").alias("smallest")), "hub")
-    return _in_several_groups(leaves.where("smallest <= largest_partner"), "hub")
+    return _in_several_groups(checkpoint(leaves.where("smallest <= largest_partner")), "hub")
 
 
 def _central_stars(leaves: DataFrame) -> DataFrame:
