@@ -38,6 +38,7 @@ _TERM = re.compile(r"\w+")
 _EXPOSED = "entities array<string>, terms array<string>, masked array<string>"
 # A document with more pairs of an entity and a term than this is cut into pieces, which go to different tasks.
 _PAIRS_PER_PIECE = 100_000
+_SKETCH_BITS = 64
 
 
 @dataclass(frozen=True)
@@ -46,13 +47,15 @@ class Policy:
 
     Besides identifiers, the ``protected`` words and phrases are entities. A term occurs with an entity when one
     document holds both, however far apart. It must do so in ``min_settings`` documents that differ in their terms,
-    so that neither chance nor copies of one text convict it. From a disclosure of ``generalise_at`` it gives way
-    to its ``broader`` term, or else to its class, and from ``remove_at`` it is removed.
+    so that neither chance nor copies of one text convict it. Nor do near copies: on average, two of those documents
+    may have at most ``max_overlap`` of their information in common. From a disclosure of ``generalise_at`` a term
+    gives way to its ``broader`` term, or else to its class, and from ``remove_at`` it is removed.
     """
 
     generalise_at: float = 0.85
     remove_at: float = 0.95
     min_settings: int = 3
+    max_overlap: float = 0.7
     protected: Sequence[str] = ()
     broader: Mapping[str, str] = field(default_factory=dict)
 
@@ -87,6 +90,7 @@ def sanitise(docs: DataFrame, policy: Policy = Policy()) -> DataFrame:
     with Workspace(docs.sparkSession) as work:
         exposed = work.keep("exposed", _exposed_documents(texts, policy))
         revealing = _disclosures(texts, exposed, policy, least=policy.generalise_at)
+        revealing = revealing.where(F.col("overlap") <= policy.max_overlap)
         revealing = work.keep("revealing", revealing.groupBy("term").agg(F.max("disclosure").alias("disclosure")))
         searched = texts.limit(0) if revealing.isEmpty() else texts
         held = join_lookup(_document_terms(searched), revealing, ["term"])
@@ -102,7 +106,7 @@ def sanitise(docs: DataFrame, policy: Policy = Policy()) -> DataFrame:
 def disclosures(docs: DataFrame, policy: Policy = Policy()) -> DataFrame:
     """The ``disclosure`` of each ``entity`` by each ``term`` seen with it often enough, for choosing thresholds."""
     texts = keyed_texts(docs, text_of())
-    return _disclosures(texts, checkpoint(_exposed_documents(texts, policy)), policy)
+    return _disclosures(texts, checkpoint(_exposed_documents(texts, policy)), policy).drop("overlap")
 
 
 def _disclosures(texts: DataFrame, exposed: DataFrame, policy: Policy, least: float | None = None) -> DataFrame:
@@ -132,18 +136,43 @@ def _disclosures(texts: DataFrame, exposed: DataFrame, policy: Policy, least: fl
     each_term = F.posexplode(F.concat("terms", "masked")).alias("place", "term")
     held = held.withColumn("n_free", F.size("terms")).select("content", "n_entity", "n_free", each_term)
     held = held.select("content", "n_entity", "term", (F.col("place") < F.col("n_free")).alias("free"))
-    often = held.groupBy("term").agg(F.count_if("free").alias("settings")).where(varied)
-    held = join_lookup(held, _term_counts(texts).join(often, "term", "left_semi"), ["term"])
+    often = held.groupBy("term").agg(F.count_if("free").alias("settings"))
+    held = checkpoint(join_lookup(held, _term_counts(texts).join(often, "term"), ["term"]))
+    named = checkpoint(named.join(_sketches(held.where("free"), n_documents), "content", "left"))
+    held = held.where(varied)
 
     # A pair need not be counted if it would fall short even with the term in all of the entity's documents. A term
     # that falls short with a document's commonest entity does so with all of them, and goes before any pair is formed.
     if least is not None and least > 0:
         held = held.where(F.col("n_term") <= F.col("n_entity") ** least * n_documents ** (1 - least) + 1)
-    pairs = _in_pieces(held, named.drop("n_entity")).select("copies", "setting", "terms", F.inline("entities"))
+    pairs = _in_pieces(held, named).select("copies", "setting", "sketch", "terms", F.inline("entities"))
     pairs = pairs.select("*", F.inline("terms")).withColumn("setting", F.when(F.col("free"), F.col("setting")))
     counts = pairs.where(reaches("n_entity")).groupBy("entity", "term", "n_entity", "n_term")
-    counts = counts.agg(F.sum("copies").alias("n_both"), settings).where(varied & reaches("n_both"))
-    return counts.select("entity", "term", disclosure("n_both").alias("disclosure"))
+    counts = counts.agg(F.sum("copies").alias("n_both"), settings, _overlap()).where(varied & reaches("n_both"))
+    return counts.select("entity", "term", disclosure("n_both").alias("disclosure"), "overlap")
+
+
+def _sketches(held: DataFrame, n_documents: float) -> DataFrame:
+    """A one-bit MinHash ``sketch`` per document, in which a term weighs as much as it has information.
+
+    Two documents' bits agree by chance, and beyond that as often as they have that information in common.
+    """
+    weighed = held.withColumns({"hashed": F.xxhash64("term"), "information": F.log(n_documents / F.col("n_term"))})
+
+    def bit(place: int) -> str:
+        race = f"-ln((shiftrightunsigned(xxhash64(hashed, {place}), 11) + 1) / {2.0**53}D) / information"
+        return f"shiftleft(xxhash64(min({race})) & 1, {place})"
+
+    sketch = F.expr(" | ".join(map(bit, range(_SKETCH_BITS))))
+    return weighed.where("information > 0").groupBy("content").agg(sketch.alias("sketch"))
+
+
+def _overlap() -> Column:
+    """The weighted Jaccard similarity of two of a group's documents on average, from how often their bits differ."""
+    ones = F.expr(f"array({', '.join(f'double(sum(getbit(sketch, {place})))' for place in range(_SKETCH_BITS))})")
+    n = F.count("sketch").cast("double")
+    differing = F.aggregate(ones, F.lit(0.0), lambda total, each: total + each * (n - each)) / _SKETCH_BITS
+    return F.zeroifnull(1 - F.try_divide(4 * differing, n * (n - 1))).alias("overlap")
 
 
 def _content() -> Column:
@@ -153,7 +182,6 @@ def _content() -> Column:
 
 def _in_pieces(held: DataFrame, named: DataFrame) -> DataFrame:
     """Each document's ``entities`` beside a part of its ``terms``, so small that their pairs are bounded."""
-    held = checkpoint(held)
     sizes = held.groupBy("content").count().join(named, "content")
     sizes = sizes.select("content", F.ceil(F.col("count") * F.size("entities") / _PAIRS_PER_PIECE).alias("pieces"))
     pieces = held.join(sizes, "content").groupBy("content", F.pmod(F.xxhash64("term"), "pieces").alias("piece"))

@@ -12,7 +12,7 @@ from pricesieve.llm.identifiers import find_identifiers
 from pricesieve.llm.sanitisation import Policy, disclosures, sanitise
 from tests.comparing import rows_of
 from tests.llm import brute_force
-from tests.llm.corpora import ODD_TEXTS, by_id, documents, prose, spans_of
+from tests.llm.corpora import ODD_TEXTS, by_id, documents, edited, prose, spans_of
 
 FRAGMENTS = [*"a_@.-+ (0é", "@b.c", "1.2.", "255", "256", "0007", "4111 1111 ", "1111-1111", "+1 (555) ", "0100"]
 
@@ -97,12 +97,21 @@ def test_a_directory_is_pruned_before_its_pairs_are_formed_and_then_cut_into_pie
     monkeypatch.setattr(sanitisation, "_PAIRS_PER_PIECE", 2000)
     monkeypatch.setattr(sanitisation, "_in_pieces", lambda *given: pieces.append(in_pieces(*given)) or pieces[0])
     common, entries = prose(1, 500), " ".join(f"name{n} user{n}@mail.example" for n in range(100))
-    texts = [f"issue{n} {common} {entries}" for n in range(3)] + [f"{common} mail example"] * 60
-    assert "name" not in by_id(sanitise(documents(spark, enumerate(texts))), "sanitised_text")[0].replace(common, "")
+    texts = [f"{prose(-2 - n, 200)} {common} {entries}" for n in range(3)] + [f"{common} mail example"] * 60
+    found = by_id(sanitise(documents(spark, enumerate(texts))), "sanitised_text")
+    assert found[0].endswith(" [REMOVED] [EMAIL]" * 100)
     pairs = [len(terms) * len(entities) for terms, entities in rows_of(pieces[0], "terms", "entities")]
     assert sum(pairs) == 3 * 100 * 100 and max(pairs) < 2 * 2000
 
 
+def test_near_copies_of_one_text_convict_none_of_its_words(spark):
+    original = prose(1, 200)
+    texts = [f"{edited(original, seed, 5)} ada@mail.example" for seed in range(40)] + [original[:200]]
+    texts += [prose(seed, 30) for seed in range(100, 400)]
+    found = by_id(sanitise(documents(spark, enumerate(texts))), "sanitised_text")
+    assert found == {n: text.replace("ada@mail.example", "[EMAIL]") for n, text in enumerate(texts)}
+
+
 def test_listed_phrases_are_protected_like_identifiers(spark):
     rows = [(n, text.replace("ada@mail.example", "Marsh Fever")) for n, text in telling_corpus()]
     found = by_id(sanitise(documents(spark, rows), Policy(protected=["marsh fever"])), "sanitised_text")
