@@ -114,8 +114,8 @@ def jump_adjusted_stats(
     The figures are those of the rates in ``adjusted_history``, so the real move across a bad print still counts.
     ``raw_incr`` is the growth that the screens rank by, and ``n_jumps`` the number of splits and bad prints.
     """
-    catalog, candles = load_market(spark, data_dir)
-    stats = stats_without_jumps(daily_closes(catalog, candles, period), rise, fall)
+    catalog, closes = load_closes(spark, data_dir, period)
+    stats = stats_without_jumps(closes, rise, fall)
     return stats.join(catalog.select("figi", "kind", "currency"), "figi")
 
 

@@ -29,7 +29,7 @@ from pricesieve.operators.reports import (
     editions_of_runs,
     single_edition,
 )
-from pricesieve.periods import Period, as_utc, from_micros, midnight
+from pricesieve.periods import as_utc, from_micros, midnight
 from pricesieve.plans.defaults import ETF_DUE, STOCK_DUE
 from pricesieve.plans.loaders import load_market
 from pricesieve.scratch import checkpoint, output_folder

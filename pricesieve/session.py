@@ -19,6 +19,8 @@ SETTINGS = {
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
     ),
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+    # Counting the rows in the state costs a read for every write.
+    "spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows": "false",
     # Checkpoint files go as soon as the frame that reads them is out of use.
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
     # Listing the months of a table costs less than starting a job to do it.

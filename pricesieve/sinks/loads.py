@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from pricesieve import files
-from pricesieve.sinks.parquet import PartitionedTable, read_folders, replace_partitions, set_aside
+from pricesieve.sinks.parquet import PartitionedTable, read_folders, set_aside
 from pricesieve.sinks.partitioning import Partitioning
 
 # Reduces rival rows to one per key. It must give the same result however the rivals are grouped or repeated.
@@ -31,7 +31,7 @@ class LoadTable(PartitionedTable):
         """Write rows that are settled among themselves as a new load."""
         load = F.lit(f"{datetime.now(UTC):%Y%m%dT%H%M%S}-{uuid.uuid4().hex}")
         placed = self.partitioning.spread(rows.select(*self.schema.names)).withColumn("load", load)
-        replace_partitions(placed, self.path, [self.partitioning.name, "load"])
+        placed.write.mode("append").partitionBy(self.partitioning.name, "load").parquet(self.path)
 
     def read(self, partitions: Sequence[str] | None = None, among: DataFrame | None = None) -> DataFrame:
         """The settled rows of some partitions, or of all. ``among`` keeps only those with its values of some keys.

@@ -2,8 +2,6 @@
 
 from datetime import date
 
-import pytest
-
 from pricesieve import Period
 from pricesieve.operators.reports import ETF_REPORT, STOCK_REPORT
 from pricesieve.periods import as_utc, joined

@@ -13,7 +13,6 @@ from pricesieve.operators.many_periods import requested_stats
 from pricesieve.operators.reports import REPORTS
 from pricesieve.plans import history, screens, statistics
 from pricesieve.plans.loaders import load_market
-from pricesieve.session import session_setting
 from pricesieve.sources.tables import Inputs
 from pricesieve.stores.closes import closes_of_months
 from tests.comparing import rows_of
