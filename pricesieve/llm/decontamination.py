@@ -1,25 +1,28 @@
-"""Find benchmark passages in a corpus with one Aho-Corasick automaton over all their word windows."""
+"""Find benchmark passages in a corpus with one Aho-Corasick automaton over the words of all their items."""
 
 from __future__ import annotations
 
 import math
 import re
 from collections.abc import Sequence
-from functools import partial, reduce
+from functools import reduce
 
-import ahocorasick
+import numpy as np
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from pricesieve.llm.arrays import word_hashes
 from pricesieve.llm.rows import SPANS, add_columns, attach, row_by_row, text_of
 from pricesieve.llm.spans import merged
+from pricesieve.llm.window_automaton import PATTERNS, WindowAutomaton, patterns_of
 from pricesieve.scratch import checkpoint
 
 # A word is a run of ASCII letters and digits and of any characters beyond ASCII.
-_WORD = re.compile(r"[0-9A-Za-z\x80-\U0010FFFF]+")
+_WORD = re.compile(r"[^\x00-\x2F\x3A-\x40\x5B-\x60\x7B-\x7F]+")
 _NORMAL_BYTES = bytes(byte if _WORD.match(chr(byte)) else ord(" ") for byte in range(256)).lower()
 
-AUTOMATON_BYTES = 4 * 1024 * 1024
+# About 40 MB of benchmark text.
+AUTOMATON_WORDS = 7_000_000
 
 _FINDINGS = f"n_words long, n_hit long, item_ids array<string>, word_spans {SPANS}, spans {SPANS}"
 _HITS = f"struct<item_ids: array<string>, word_spans: {SPANS}>"
@@ -31,7 +34,7 @@ def find_contamination(
     *,
     fields: Sequence[str] = ("text",),
     window: int = 10,
-    automaton_bytes: int = AUTOMATON_BYTES,
+    automaton_words: int = AUTOMATON_WORDS,
 ) -> DataFrame:
     """Mark the words of each document that lie in ``window`` consecutive words of a benchmark item.
 
@@ -40,9 +43,9 @@ def find_contamination(
     ``item_ids`` (sorted as strings), the hits as ``word_spans`` and as ``spans`` of the original text in code
     points, and ``contaminated``.
 
-    Each text is scanned once, without a shuffle. Only if the windows measure over ``automaton_bytes`` (a byte takes
-    about fifty in memory) is the benchmark dealt over several automata and scans, with the same result. Only the hits
-    are stored between scans, never the texts.
+    Each text is scanned once, without a shuffle. Only if the benchmark has over ``automaton_words`` (a word takes
+    about 60 bytes of a worker's memory) is it dealt over several automata and scans, with the same result. Only the
+    hits are stored between scans, never the texts.
 
     A null or wordless text has no hits, and such a field has no window. A text of any length is scanned whole.
     Overlapping hits count each word once, and a window that items share counts for each. A repeated item counts once;
@@ -50,11 +53,14 @@ def find_contamination(
     contaminates nothing, and no documents give no rows.
     """
     texts = F.explode(F.array(*map(text_of, fields))).alias("text")
-    items = checkpoint(benchmark.select(F.col("item_id").cast("string"), texts).distinct())
-    window_bytes = window * (items.agg(F.sum(F.octet_length("text"))).first()[0] or 0)
-    shards = max(1, math.ceil(window_bytes / automaton_bytes))
-
-    shard = F.when(F.col("text") != "", F.pmod(F.xxhash64("item_id", "text"), F.lit(shards)))
+    items = benchmark.select(F.col("item_id").cast("string"), texts).distinct()
+    items = items.withColumn("n_words", F.regexp_count("text", F.lit(_WORD.pattern))).where("n_words > 0")
+    cut = row_by_row(lambda text: patterns_of(_hashed_words(text), window))
+    items = add_columns(items, PATTERNS, cut, F.col("text").cast("binary"))
+    items = checkpoint(items.withColumn("lot", F.xxhash64("item_id", "text")).drop("text"))
+    shards = max(1, math.ceil((items.agg(F.sum("n_words")).first()[0] or 0) / automaton_words))
+
+    shard = F.pmod("lot", F.lit(shards))
     *others, last = (items.where(shard == number) for number in range(shards))
     if not others:
         return _scanned(docs, last, window)
@@ -64,7 +70,8 @@ def find_contamination(
 
 def _scanned(docs: DataFrame, items: DataFrame, window: int, earlier_hits: str | None = None) -> DataFrame:
     """Add the findings of one automaton over ``items``, merged with those in the column ``earlier_hits``."""
-    scan = row_by_row(partial(_scan, _automaton(items.collect(), window)))
+    automaton = docs.sparkSession.sparkContext.broadcast(WindowAutomaton(items.toArrow(), window))
+    scan = row_by_row(lambda text, before: _scan(automaton.value, text, before))
     before = F.col(earlier_hits) if earlier_hits else F.lit(None).cast(_HITS)
     found = add_columns(docs, _FINDINGS, scan, text_of().cast("binary"), before)
     return found.withColumn("contaminated", F.col("n_hit") > 0)
@@ -86,43 +93,17 @@ def _hits_by_text(docs: DataFrame, shards: Sequence[DataFrame], window: int) ->
     return by_text.agg(*(F.flatten(F.collect_list(name)).alias(name) for name in columns))
 
 
-def _words(text: bytes) -> list[bytes]:
-    return text.translate(_NORMAL_BYTES).split()
-
-
-def _spaced(words: Sequence[bytes]) -> str:
-    """Words with a space on either side of each, so that only whole words match. A character stands for a byte."""
-    return f" {b' '.join(words).decode('latin-1')} "
-
-
-def _automaton(items: Sequence[tuple[str | None, str]], window: int) -> ahocorasick.Automaton | None:
-    """Gives a window's length in words and its items. None if there is no window."""
-    owners: dict[str, set[str | None]] = {}
-    for item_id, text in items:
-        words = _words(text.encode())
-        for start in range(max(len(words) - window + 1, bool(words))):
-            owners.setdefault(_spaced(words[start : start + window]), set()).add(item_id)
-    if not owners:
-        return None
-    automaton = ahocorasick.Automaton()
-    for pattern, item_ids in owners.items():
-        automaton.add_word(pattern, (pattern.count(" ") - 1, frozenset(item_ids - {None})))
-    automaton.make_automaton()
-    return automaton
-
-
-def _scan(automaton: ahocorasick.Automaton | None, text: bytes, before: dict | None) -> tuple:
-    words = _words(text)
-    hits = [(span["start"], span["end"]) for span in before["word_spans"]] if before else []
-    owners = {frozenset(before["item_ids"])} if before else set()
-    if automaton:
-        spaced, words_passed, reached = _spaced(words), 0, 0
-        for last_space, (length, item_ids) in automaton.iter(spaced):
-            words_passed += spaced.count(" ", reached, last_space)
-            reached = last_space
-            hits.append((words_passed - length, words_passed))
-            owners.add(item_ids)
+def _hashed_words(text: bytes) -> np.ndarray:
+    return word_hashes(text.translate(_NORMAL_BYTES).split())
+
+
+def _scan(automaton: WindowAutomaton, text: bytes, before: dict | None) -> tuple:
+    words = _hashed_words(text)
+    hits, item_ids = automaton.find(words)
+    if before:
+        hits += [(span["start"], span["end"]) for span in before["word_spans"]]
+        item_ids.update(before["item_ids"])
     hits = merged(hits)
     places = [word.span() for word in _WORD.finditer(text.decode())] if hits else []
     spans = [(places[start][0], places[end - 1][1]) for start, end in hits]
-    return len(words), sum(end - start for start, end in hits), sorted(set().union(*owners)), hits, spans
+    return len(words), sum(end - start for start, end in hits), sorted(item_ids), hits, spans

@@ -1,8 +1,15 @@
+import pickle
 from pathlib import Path
 
+import numpy as np
+import pyarrow as pa
 import pytest
+from hypothesis import given, settings
+from hypothesis import strategies as st
 
-from pricesieve.llm.decontamination import AUTOMATON_BYTES, find_contamination
+from pricesieve.llm.arrays import scramble
+from pricesieve.llm.decontamination import AUTOMATON_WORDS, find_contamination
+from pricesieve.llm.window_automaton import WindowAutomaton, patterns_of
 from tests.llm.brute_force import benchmark_hits
 from tests.llm.corpora import ODD_TEXTS, TABLES, by_id, documents, prose, spans_of, table
 
@@ -11,14 +18,51 @@ def benchmark(spark, items):
     return spark.createDataFrame(table(TABLES["benchmark"], items))
 
 
-@pytest.mark.parametrize("automaton_bytes", [AUTOMATON_BYTES, 2000])
-def test_hits_equal_brute_force_with_one_automaton_or_several(spark, automaton_bytes):
+def automaton_of(items, window):
+    blocks, windows = zip(*(patterns_of(words, window) for words in items))
+    patterns = pa.table({"item_id": range(len(items)), "blocks": blocks, "windows": windows})
+    return pickle.loads(pickle.dumps(WindowAutomaton(pa.concat_tables([patterns[:1], patterns[1:]]), window)))
+
+
+@settings(max_examples=300, deadline=None)
+@given(
+    st.lists(st.lists(st.integers(0, 3), min_size=1, max_size=12), min_size=1, max_size=5),
+    st.lists(st.integers(0, 3), max_size=60),
+    st.integers(1, 6),
+)
+def test_the_automaton_finds_every_window_and_no_other_even_where_words_share_a_symbol(items, text, window):
+    def hashed(words):
+        numbers = np.array(words, np.uint64)
+        return scramble(numbers) << 8 | numbers % 2
+
+    expected = {
+        (start, start + length, owner)
+        for owner, item in enumerate(items)
+        for length in [min(window, len(item))]
+        for place in range(len(item) - length + 1)
+        for start in range(len(text))
+        if text[start : start + length] == item[place : place + length]
+    }
+    spans, owners = automaton_of(list(map(hashed, items)), window).find(hashed(text))
+    assert set(spans) == {hit[:2] for hit in expected} and owners == {hit[2] for hit in expected}
+
+
+def test_the_automaton_has_fewer_states_than_the_benchmark_has_words():
+    items = scramble(np.arange(200_000)).reshape(-1, 100)
+    automaton = automaton_of(items, 10)
+    assert automaton.n_states < items.size
+    assert all(automaton.find(items[7, start : start + 10]) == ([(0, 10)], {7}) for start in range(91))
+    assert all(automaton.find(items[7, start : start + 9]) == ([], set()) for start in range(92))
+
+
+@pytest.mark.parametrize("automaton_words", [AUTOMATON_WORDS, 25])
+def test_hits_equal_brute_force_with_one_automaton_or_several(spark, automaton_words):
     items = [(2, prose(1, 30)), (10, prose(1, 14)), (3, "Two, WORDS"), (3, "two words"), (4, None), (5, "?!")]
     items += [(6, "文字 😀"), (7, "ha " * 12)]
     texts = [*ODD_TEXTS, "network words", "two wordsmiths", prose(1, 9), prose(1, 10).upper(), "ha " * 500]
     texts += [f"{prose(2, 60_000)} {prose(1, 30)}", prose(1, 30).replace(" ", " -\n")]
     rows = list(enumerate(texts))
-    found = find_contamination(documents(spark, rows), benchmark(spark, items), automaton_bytes=automaton_bytes)
+    found = find_contamination(documents(spark, rows), benchmark(spark, items), automaton_words=automaton_words)
     assert by_id(found, "n_words", "n_hit", "item_ids") == benchmark_hits(rows, items, 10)
 
 
@@ -28,7 +72,7 @@ def test_several_automata_store_their_hits_but_no_copy_of_the_corpus(spark):
     rows += [(100 + n, " ".join(text for _, text in items)) for n in range(3)]
     shared = Path(spark.conf.get("spark.checkpoint.dir"))
     before = set(shared.rglob("part-*"))
-    found = find_contamination(documents(spark, rows), benchmark(spark, items), automaton_bytes=2500)
+    found = find_contamination(documents(spark, rows), benchmark(spark, items), automaton_words=40)
     stored_bytes = sum(path.stat().st_size for path in set(shared.rglob("part-*")) - before)
     assert 0 < stored_bytes < sum(len(text) for _, text in rows) / 20
     assert by_id(found, "n_words", "n_hit", "item_ids") == benchmark_hits(rows, items, 10)
