@@ -1,7 +1,8 @@
-"""Grow one token into association rules, within its conditional pattern base.
+"""Grow a stem of tokens into association rules, within its conditional pattern base.
 
 The search is divided as in FP-growth, but does not list all frequent combinations, whose number doubles with each
-token that URLs share. It leaves a branch as soon as no shortest rule can lie in it. Sets of URLs are bits of integers.
+token that URLs share. It leaves a branch as soon as no shortest rule can lie in it. A set of URLs is an integer with a
+bit per distinct path, however many URLs have that path.
 """
 
 from __future__ import annotations
@@ -28,27 +29,28 @@ class _Item(NamedTuple):
 def grow_rules(
     base: pa.Table, least_support: Callable[[int], float], min_confidence: float
 ) -> Iterator[tuple[tuple[str, ...], int, float]]:
-    """The tokens that make a rule of one that is none alone, with that rule's support and confidence.
+    """The tokens that make a rule of a stem that is none alone, with that rule's support and confidence.
 
     A row of ``base`` is a ``path`` of further tokens, the number of ``urls`` that have it, and their ``support``, the
     number of unwanted ones. Every rule of which no part is a rule is given, and some of the others.
-    ``least_support`` says what a rule of so many tokens needs, and never falls with their number.
+    ``least_support`` says what a rule with so many further tokens needs, and never falls with their number.
     """
     support, urls = (base[name].to_numpy() for name in ("support", "urls"))
-    all_unwanted, all_wanted = ((1 << int(counts.sum())) - 1 for counts in (support, urls - support))
-    branches = [((), all_unwanted, all_wanted, [], _items(base["path"], support, urls - support, least_support(2)))]
+    count_hits, count_misses = _counter(support), _counter(urls - support)
+    items = _items(base["path"], support, urls - support, least_support(1))
+    branches = [((), _bits(support > 0), _bits(urls > support), [], items)]
     while branches:
         chosen, unwanted, wanted, excluded, items = branches.pop()
-        unsure, least, to_go_on = [], least_support(len(chosen) + 2), least_support(len(chosen) + 3)
+        unsure, least, to_go_on = [], least_support(len(chosen) + 1), least_support(len(chosen) + 2)
         for item in items:
             hits, misses = unwanted & item.unwanted, wanted & item.wanted
-            if (n_hits := hits.bit_count()) < least:
+            if (n_hits := count_hits(hits)) < least:
                 continue
             # Each item must be the only one to exclude some wanted URL, or any rule is at least as sure without it.
             only_excluded = [*(others & item.wanted for others in excluded), wanted ^ misses]
             if not all(only_excluded):
                 continue
-            if (confidence := n_hits / (n_hits + misses.bit_count())) >= min_confidence:
+            if (confidence := n_hits / (n_hits + count_misses(misses))) >= min_confidence:
                 yield from ((tokens, n_hits, confidence) for tokens in product(*chosen, item.tokens))
             elif n_hits >= to_go_on:
                 unsure.append((item, hits, misses, only_excluded))
@@ -57,7 +59,7 @@ def grow_rules(
             later = [entry[0] for entry in unsure[place + 1 :]]
             # At best, the branch keeps all its unwanted URLs and only those wanted ones that have every later item.
             unavoidable = reduce(and_, (other.wanted for other in later), misses)
-            if hits.bit_count() / (hits.bit_count() + unavoidable.bit_count()) >= min_confidence:
+            if (n_hits := count_hits(hits)) / (n_hits + count_misses(unavoidable)) >= min_confidence:
                 branches.append(((*chosen, item.tokens), hits, misses, only_excluded, later))
 
 
@@ -71,9 +73,17 @@ def _items(paths: pa.ChunkedArray, unwanted: np.ndarray, wanted: np.ndarray, lea
         if unwanted[rows].sum() >= least:
             held = np.zeros(len(paths), bool)
             held[rows] = True
-            alike.setdefault((_bits(held.repeat(unwanted)), _bits(held.repeat(wanted))), []).append(token)
+            alike.setdefault((_bits(held & (unwanted > 0)), _bits(held & (wanted > 0))), []).append(token)
     return sorted((_Item(tokens, *urls) for urls, tokens in alike.items()), key=lambda item: item.unwanted.bit_count())
 
 
+def _counter(urls: np.ndarray) -> Callable[[int], int]:
+    """Counts the ``urls`` of a set of paths, one binary digit of their numbers at a time."""
+    digits = [_bits(urls >> power & 1) for power in range(int(urls.max()).bit_length())]
+    if len(digits) <= 1:
+        return int.bit_count
+    return lambda paths: sum((paths & digit).bit_count() << power for power, digit in enumerate(digits))
+
+
 def _bits(flags: np.ndarray) -> int:
     return int.from_bytes(np.packbits(flags, bitorder="little").tobytes(), "little")

@@ -4,8 +4,10 @@ from __future__ import annotations
 
 import math
 import string
-from collections.abc import Callable, Mapping
+from collections.abc import Callable, Iterator, Mapping
 from dataclasses import dataclass
+from functools import reduce
+from itertools import count
 
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
@@ -32,12 +34,15 @@ class Mining:
     Among many combinations, some do that by chance. With a ``significance``, labels that have nothing to do with the
     URLs give any rule at all with at most that probability. Each further token then asks for more support, which
     also ends the search early.
+
+    One task searches paths of at most ``task_tokens`` in all. This changes how the work is shared, and never the rules.
     """
 
     min_support: float = 0.002
     min_urls: int = 8
     min_confidence: float = 0.9
     significance: float | None = None
+    task_tokens: int = 100_000
 
 
 def url_tokens(url: Column) -> Column:
@@ -69,17 +74,16 @@ def mine_rules(labelled: DataFrame, mining: Mining = Mining()) -> DataFrame:
     postings = urls.select("url", "unwanted", F.explode("held").alias("key"))
     tallies = F.count_if("unwanted").alias("support"), F.count("*").alias("urls")
     tokens = checkpoint(postings.groupBy("key").agg(*tallies).where(F.col("support") >= least))
-    confidence = (F.col("support") / F.col("urls")).alias("confidence")
-    is_rule = confidence >= mining.min_confidence
-    alone = tokens.where(is_rule).select(F.array("key").alias("tokens"), "support", confidence, "key")
+    is_rule = _confidence() >= mining.min_confidence
+    alone = tokens.where(is_rule).select(F.array("key").alias("tokens"), "support", _confidence(), "key")
 
     # A token that is a rule on its own is part of no other.
     rarest_first = F.sort_array(F.collect_list(F.struct("urls", "key")))["key"]
     baskets = join_lookup(postings, tokens.where(~is_rule), ["key"]).groupBy("url", "unwanted")
-    alike = baskets.agg(rarest_first.alias("held")).groupBy("held").agg(*tallies)
+    alike = baskets.agg(rarest_first.alias("path")).groupBy("path").agg(*tallies)
     chance = _Chance(n_unwanted / n_urls, postings, mining.significance)
-    combined = _combined_rules(alike, lambda size: max(least, chance.least_support(size)), mining.min_confidence)
-    rules = checkpoint(alone.unionByName(combined))
+    combined = _combined_rules(alike, lambda size: max(least, chance.least_support(size)), mining)
+    rules = checkpoint(reduce(DataFrame.unionByName, combined, alone))
     implied = _matches(rules.select(F.col("tokens").alias("held")), rules).where(F.size("tokens") < F.size("held"))
     shortest = rules.join(implied.select(F.col("held").alias("tokens")).distinct(), "tokens", "left_anti")
     return shortest.where(chance.is_ruled_out())
@@ -156,24 +160,79 @@ def _shuffle_partitions(frame: DataFrame) -> int:
     return int(frame.sparkSession.conf.get("spark.sql.shuffle.partitions"))
 
 
-def _combined_rules(baskets: DataFrame, least: Callable[[int], float], min_confidence: float) -> DataFrame:
-    """Rules of several tokens, among them all the shortest. Each is grown from its rarest token, its ``key``."""
+def _confidence() -> Column:
+    return (F.col("support") / F.col("urls")).alias("confidence")
+
+
+def _totals() -> list[Column]:
+    return [F.sum(name).alias(name) for name in ("support", "urls")]
+
+
+def _combined_rules(paths: DataFrame, least: Callable[[int], float], mining: Mining) -> Iterator[DataFrame]:
+    """Rules of several tokens, among them all the shortest. Each is grown from its rarest token, its ``key``.
+
+    The paths that go on from a ``stem`` of tokens are its pattern base. One task searches a base that is small enough.
+    Spark takes a larger one a token further, which splits it into a smaller base per token that may follow.
+    """
+    wanted, is_rule = F.col("urls") - F.col("support"), _confidence() >= mining.min_confidence
+    paths = paths.withColumn("stem", F.array().cast("array<string>"))
+    for size in count(2):
+        bases = checkpoint(_by_next_token(paths))
+        loads = bases.groupBy("stem").agg(F.sum(F.size("path")).alias("load"), F.sum(wanted).alias("stem_wanted"))
+        heavy = checkpoint(loads.where(F.col("load") > mining.task_tokens))
+        if heavy.isEmpty():
+            yield _grown(bases, least, mining.min_confidence)
+            return
+        bases = join_lookup(bases, heavy, ["stem"], "left")
+        yield _grown(bases.where(F.col("load").isNull()), least, mining.min_confidence)
+
+        # A token that excludes none of the stem's wanted URLs is in no shortest rule with it.
+        postings = bases.where(F.col("load").isNotNull()).select("*", F.posexplode("path").alias("place", "token"))
+        steps = postings.groupBy("stem", "stem_wanted", "token").agg(*_totals())
+        steps = checkpoint(steps.where((F.col("support") >= least(size)) & (wanted < F.col("stem_wanted"))))
+        tokens = F.sort_array(F.array_append("stem", F.col("token"))).alias("tokens")
+        yield steps.where(is_rule).select(tokens, "support", _confidence(), F.col("stem")[0].alias("key"))
+        unsure = steps.where(~is_rule & (F.col("support") >= least(size + 1)))
+        paths = _promising_paths(postings, unsure, mining.min_confidence)
+
+
+def _by_next_token(paths: DataFrame) -> DataFrame:
+    """Lengthen each ``stem`` by each token of its ``path``. Only commoner tokens follow, and equal paths are merged."""
+    stem = F.array_append("stem", F.col("token")).alias("stem")
+    path = F.slice("path", F.col("place") + 2, F.size("path")).alias("path")
+    return paths.select("*", F.posexplode("path").alias("place", "token")).groupBy(stem, path).agg(*_totals())
+
+
+def _promising_paths(postings: DataFrame, unsure: DataFrame, min_confidence: float) -> DataFrame:
+    """The paths reduced to their ``unsure`` tokens, of the stems that those might still make a rule of.
+
+    At best a rule keeps the support of its best token, and only the wanted URLs that have all of them.
+    """
+    kept = join_lookup(postings, unsure.select("stem", "token"), ["stem", "token"], "left_semi")
+    in_order = F.sort_array(F.collect_list(F.struct("place", "token")))["token"].alias("path")
+    paths = kept.groupBy("stem", F.col("path").alias("whole"), "support", "urls").agg(in_order)
+    prospects = unsure.groupBy("stem").agg(F.count("*").alias("n_unsure"), F.max("support").alias("best"))
+    paths = checkpoint(join_lookup(paths.drop("whole"), prospects, ["stem"]))
+    unavoidable = F.when(F.size("path") == F.col("n_unsure"), F.col("urls") - F.col("support")).otherwise(0)
+    ceilings = paths.groupBy("stem", "best").agg((F.col("best") / (F.col("best") + F.sum(unavoidable))).alias("ceiling"))
+    return join_lookup(paths, ceilings.where(F.col("ceiling") >= min_confidence).select("stem"), ["stem"], "left_semi")
+
+
+def _grown(bases: DataFrame, least: Callable[[int], float], min_confidence: float) -> DataFrame:
+    """The rules that lie in each stem's base, searched by one task."""
     schema = to_arrow_schema(StructType.fromDDL(_RULES))
 
     def grow(base: pa.Table) -> pa.Table:
-        key = base["key"][0].as_py()
+        stem = base["stem"][0].as_py()
         rules = [
-            {"tokens": sorted([key, *tokens]), "support": support, "confidence": confidence, "key": key}
-            for tokens, support, confidence in grow_rules(base, least, min_confidence)
+            {"tokens": sorted([*stem, *tokens]), "support": support, "confidence": confidence, "key": stem[0]}
+            for tokens, support, confidence in grow_rules(base, lambda more: least(len(stem) + more), min_confidence)
         ]
         return pa.Table.from_pylist(rules, schema)
 
-    # A key's paths hold only commoner tokens and equal ones are merged, so the commonest keys have few.
-    path = F.slice("held", F.col("place") + 2, F.size("held")).alias("path")
-    paths = baskets.select("*", F.posexplode("held").alias("place", "key")).groupBy("key", path)
-    bases = paths.agg(*(F.sum(n).alias(n) for n in ("support", "urls")))
     # The few rows left are much work, so they stay spread out.
-    return bases.repartition(_shuffle_partitions(baskets), "key").groupBy("key").applyInArrow(grow, _RULES)
+    spread = bases.select("stem", "path", "support", "urls").repartition(_shuffle_partitions(bases), "stem")
+    return spread.groupBy("stem").applyInArrow(grow, _RULES)
 
 
 def _matches(rows: DataFrame, index: DataFrame) -> DataFrame:
