@@ -214,7 +214,8 @@ def _promising_paths(postings: DataFrame, unsure: DataFrame, min_confidence: flo
     prospects = unsure.groupBy("stem").agg(F.count("*").alias("n_unsure"), F.max("support").alias("best"))
     paths = checkpoint(join_lookup(paths.drop("whole"), prospects, ["stem"]))
     unavoidable = F.when(F.size("path") == F.col("n_unsure"), F.col("urls") - F.col("support")).otherwise(0)
-    ceilings = paths.groupBy("stem", "best").agg((F.col("best") / (F.col("best") + F.sum(unavoidable))).alias("ceiling"))
+    ceiling = F.col("best") / (F.col("best") + F.sum(unavoidable))
+    ceilings = paths.groupBy("stem", "best").agg(ceiling.alias("ceiling"))
     return join_lookup(paths, ceilings.where(F.col("ceiling") >= min_confidence).select("stem"), ["stem"], "left_semi")
 
 
