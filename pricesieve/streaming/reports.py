@@ -1,7 +1,7 @@
 """Editions from a candle stream that comes in the order of ``loaded_at``.
 
-Spark's state store holds the best delivery so far per open edition, instrument and day. The watermark follows
-``loaded_at``; once it reaches an edition's end, Spark hands over that edition's closes, once, and forgets them.
+Spark's state store holds a row per open edition, instrument and week, with each day's best delivery so far. The
+watermark follows ``loaded_at``; once it reaches an edition's end, Spark hands over its closes, once, and forgets them.
 """
 
 from __future__ import annotations
@@ -13,9 +13,9 @@ from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
-from pricesieve.functions.times import date_of_micros
+from pricesieve.functions.times import date_of_micros, floor_div, utc_date
 from pricesieve.operators.bloom import probably_among
-from pricesieve.operators.closes import winners
+from pricesieve.operators.closes import PRECEDENCE, winners
 from pricesieve.operators.editions import candidates, edition_deliveries, edition_rows
 from pricesieve.operators.growth import series_stats
 from pricesieve.operators.reports import EDITION, Report
@@ -26,6 +26,10 @@ from pricesieve.sinks.partitioning import by_month
 from pricesieve.stores.reports import ReportTable
 from pricesieve.streaming.batches import BatchClock, for_each_batch
 
+# The state store's cost lies in its rows. With a week in each, an edition of a few days takes one per instrument.
+_DAYS_PER_ROW = 7
+_SERIES = ("figi", "report", "days", "end")
+
 
 class OutOfOrderError(RuntimeError):
     """Candles came after an edition that should have seen them had gone out."""
@@ -39,7 +43,7 @@ def missed_table(spark: SparkSession, output: str) -> GrowingTable:
 
 
 def due_closes(candles: DataFrame, listed: DataFrame, reports: Sequence[Report], grace: timedelta) -> DataFrame:
-    """A stream with each edition's closes, all in the batch in which ``loaded_at`` is ``grace`` past the edition's end.
+    """A stream with each edition's ``closes`` by week, all in the batch in which ``loaded_at`` is ``grace`` past it.
 
     A Bloom filter of the ``listed`` instruments stands in for a join, which would shuffle a flood of deliveries before
     the aggregate could shrink it. So a few closes of other instruments come along.
@@ -48,8 +52,17 @@ def due_closes(candles: DataFrame, listed: DataFrame, reports: Sequence[Report],
     delivered = probably_among(edition_deliveries(watched, reports), listed.select("figi", "report"))
     # Like the end of a time window, the due time takes over the event-time mark of the column that is watched.
     due = F.timestamp_micros("end").alias("due", metadata=watched.schema["loaded_at"].metadata)
-    closes = winners(delivered.select("*", due), within=["report", "days", "due"])
-    return closes.select("report", "days", F.unix_micros("due").alias("end"), "figi", "dt", "closed")
+    age = F.datediff(date_of_micros(F.col("end")), "dt")
+    dated = delivered.select("*", due, floor_div(age, _DAYS_PER_ROW).alias("week"), (age % _DAYS_PER_ROW).alias("day"))
+    best = (F.max(F.when(F.col("day") == day, F.struct(*PRECEDENCE))) for day in range(_DAYS_PER_ROW))
+    weeks = dated.groupBy("figi", "due", "week", "report", "days").agg(F.array(*best).alias("closes"))
+    return weeks.withColumn("end", F.unix_micros("due")).select(*_SERIES, "closes")
+
+
+def _edition_stats(weeks: DataFrame) -> DataFrame:
+    """Statistics per edition and instrument. The weeks are shuffled as they are, and only then spread into days."""
+    closes = weeks.repartition(*_SERIES).select(*_SERIES, F.inline("closes")).where(F.col("time").isNotNull())
+    return series_stats(closes.withColumn("dt", utc_date("time")), *_SERIES[1:])
 
 
 def publish_editions(
@@ -81,7 +94,7 @@ def publish_editions(
         if tally.get["behind"]:
             note_missed(rows.where(is_behind).select(*candles.columns), closed_until)
         if tally.get["closes"]:
-            stats = series_stats(rows.where(is_close), "report", "days", "end").join(listed, ["figi", "report"])
+            stats = _edition_stats(rows.where(is_close)).join(listed, ["figi", "report"])
             table.publish(edition_rows(catalog, stats, reports))
         watermarks.record(batch_id, max(watermarks.after(batch_id - 1), from_micros(tally.get["arrival"]) - grace))
 

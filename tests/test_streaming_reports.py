@@ -1,6 +1,5 @@
 """The report stream keeps its open editions in Spark's state store, and loses no candle without saying so."""
 
-from datetime import date
 from functools import partial
 
 import pytest
@@ -16,7 +15,11 @@ from tests.made_up import at, candle, daily, listing
 
 def in_state(spark, landing):
     state = spark.read.format("statestore").load(f"{landing.output}/checkpoints/editions")
-    return rows_of(state.select("key.figi", "key.dt", "key.due"))
+    # The state gives all seven aggregates one name, so they are told apart by position.
+    days = {f"day{n}": f"day{n} struct<time: timestamp, loaded_at: timestamp, closed: double>" for n in range(7)}
+    weeks = state.withColumn("value", F.col("value").cast(", ".join(days.values()))).select("key.*", "value.*")
+    closes = F.sort_array(F.array_compact(F.array(*days)))["closed"].cast("array<string>")
+    return rows_of(weeks.select("figi", "due", F.array_join(closes, " ")))
 
 
 @pytest.fixture
@@ -28,12 +31,20 @@ def by_instrument(spark, tmp_path):
     return landing
 
 
-def test_the_state_holds_one_row_per_day_of_an_open_edition_and_forgets_the_closed_ones(spark, tmp_path):
+def test_the_state_holds_one_close_per_day_of_an_open_edition_and_forgets_the_closed_ones(spark, tmp_path):
     landing = Landing(tmp_path, "candles", listing("A"))
     landing.land(daily("A", [1.0, 2.0], "2021-01-04T07:00"))
     landing.land([candle(figi, "2021-10-04T07:00", float(close)) for close in range(900) for figi in ("A", "unlisted")])
     assert landing.run(spark, streams.streaming_reports).count() == 4
-    assert in_state(spark, landing) == [("A", date(2021, 10, 4), at(f"2021-10-0{day}T05:30")) for day in range(5, 10)]
+    assert in_state(spark, landing) == [("A", at(f"2021-10-0{day}T05:30"), "899.0") for day in range(5, 10)]
+
+
+def test_the_days_of_a_short_edition_share_one_row_of_the_state(spark, tmp_path):
+    landing = Landing(tmp_path, "candles", listing("A"))
+    landing.land(daily("A", [1.0, 2.0, 3.0], "2021-10-18T07:00"))
+    landing.run(spark, streams.streaming_reports)
+    held = {21: "1.0 2.0 3.0", 22: "1.0 2.0 3.0", 23: "1.0 2.0 3.0", 24: "2.0 3.0", 25: "3.0"}
+    assert in_state(spark, landing) == [("A", at(f"2021-10-{day}T05:30"), closes) for day, closes in held.items()]
 
 
 def test_a_candle_dated_ahead_waits_for_its_editions_and_closes_none(spark, tmp_path):
