@@ -60,6 +60,15 @@ def read_documents(spark: SparkSession, data_dir: str) -> DataFrame:
     return docs.repartition(cores) if is_small else docs
 
 
+def stored_references(spark: SparkSession, data_dir: str) -> DataFrame | None:
+    """The table ``language_references``, if the folder has one, as the function of that name gives it.
+
+    With it the quality rules scan the texts once, and judge each new load by the same standard.
+    """
+    is_stored = files.exists(spark, f"{data_dir}/language_references.parquet")
+    return read_table(spark, data_dir, "language_references") if is_stored else None
+
+
 def url_filter(spark: SparkSession, data_dir: str, *, rules: Mapping[str, str] = URL_RULES) -> DataFrame:
     """Allow or block every page. Rules are mined from the pages whose id is labelled toxic or of low quality."""
     pages = read_table(spark, data_dir, "pages").select("page_id", "url")
@@ -99,7 +108,8 @@ def decontamination(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def quality_rules(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's counts, its distances from its language and whether it is kept."""
-    return judge_quality(read_documents(spark, data_dir).select("doc_id", "text", "lang")).drop("text", "lang")
+    docs = read_documents(spark, data_dir).select("doc_id", "text", "lang")
+    return judge_quality(docs, stored_references(spark, data_dir)).drop("text", "lang")
 
 
 def substring_dedup(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -5,6 +5,7 @@ from collections import Counter
 import pytest
 
 from pricesieve.llm.quality import judge_quality, language_references
+from pricesieve.llm.queries import quality_rules
 from tests.llm.brute_force import quality_counts
 from tests.llm.corpora import COMMON_WORDS, ODD_TEXTS, by_id, documents, prose
 
@@ -88,6 +89,14 @@ def test_without_any_reference_the_counts_decide(spark):
     assert found == {1: (True, None), 2: (False, None)}
 
 
+def test_a_load_too_small_for_references_of_its_own_is_judged_by_the_stored_ones(spark, references, tmp_path):
+    # The second text is corrupted on purpose.
+    rows = [(1, prose(50, 300), "en"), (2, " ".join(word for word in prose(51, 300).split() if len(word) > 4), "en")]
+    documents(spark, rows).write.parquet(f"{tmp_path}/documents.parquet")
+    references.write.parquet(f"{tmp_path}/language_references.parquet")
+    assert by_id(quality_rules(spark, str(tmp_path)), "kept", "base_failed") == {1: (True, False), 2: (False, False)}
+
+
 def test_filtering_runs_no_python_and_splits_each_text_once(spark, references, sample_dir, capsys):
     judge_quality(spark.read.parquet(f"{sample_dir}/documents.parquet"), references).where("kept").explain()
     plan = capsys.readouterr().out
