@@ -18,7 +18,7 @@ from pricesieve.llm.byte_bpe import encode_and_decode
 from pricesieve.llm.decontamination import find_contamination
 from pricesieve.llm.near_dedup import Likeness, drop_near_duplicates
 from pricesieve.llm.quality import judge_quality
-from pricesieve.llm.queries import BYTE_VOCABULARY, read_documents, read_table
+from pricesieve.llm.queries import BYTE_VOCABULARY, read_documents, read_table, stored_references
 from pricesieve.llm.rows import bytes_of, spare_name
 from pricesieve.llm.sanitisation import sanitise
 from pricesieve.llm.secret_scan import find_secrets
@@ -32,9 +32,11 @@ _DOCUMENT_COLUMNS = ("doc_id", "text", "lang", "source", "n_chars")
 def keep_good_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop the documents that are too short, too repetitive or unlike any language of the corpus.
 
+    The languages are those of the folder's ``language_references`` table, if it has one.
     Null and empty texts go, and a text of any length is measured whole. One right at a limit stays, as do its copies.
     """
-    return _same_columns(docs, lambda rows: judge_quality(rows).where("kept"))
+    references = stored_references(spark, sf_dir)
+    return _same_columns(docs, lambda rows: judge_quality(rows, references).where("kept"))
 
 
 def keep_one_of_each_group(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
