@@ -6,6 +6,7 @@ Everything is a built-in expression over one row, so no text is shuffled and no
 from __future__ import annotations
 
 import math
+import string
 from collections.abc import Callable
 from dataclasses import dataclass
 from functools import partial
@@ -18,11 +19,19 @@ from pricesieve.functions.literals import constant
 from pricesieve.llm.rows import BLANKS, attach, spare_name, text_of, words_of
 from pricesieve.scratch import checkpoint
 
-_SYMBOLS = "#*$%&|<>"
-# The marks of Chinese, Japanese, Arabic and Indic prose.
-_OTHER_SCRIPTS_MARKS = "、。，：；？「」（）،؛؟।"
-# After the space come small and caseless letters, the marks of prose, capitals, digits, and a class for all others.
-_CHARACTER_CLASSES = (r"a-z\p{Ll}\p{Lo}\p{Lm}\p{M}", r"""\s\p{Z}.,;:?'"()\-""", r"\p{Lu}\p{Lt}", r"\p{N}")
+# Groups of characters in the order in which they are struck out. The first is the commonest and the cheapest to match.
+_CHARACTER_GROUPS = {
+    "plain": f" {string.ascii_lowercase}",
+    "blanks": BLANKS,
+    "letters": r"\p{Ll}\p{Lo}\p{Lm}\p{M}",
+    "marks": r"""\p{Z}.,;:?'"()\-""",
+    "capitals": r"\p{Lu}\p{Lt}",
+    "digits": r"\p{N}",
+    # The marks of Chinese, Japanese, Arabic and Indic prose.
+    "other_marks": "、。，：；？「」（）،؛؟।",
+    "symbols": "#*$%&|<>",
+}
+_N_CLASSES = 6
 _REPEAT_WINDOW = 5
 # A language with this share of the corpus's words is tried on every document, so there are at most a hundred.
 _MAJOR_SHARE = 0.01
@@ -101,7 +110,8 @@ def judge_quality(
     references = checkpoint(language_references(docs) if references is None else references)
     usual_classes = _usual_classes(docs, references)
     docs, own = attach(docs, references.withColumn("key", F.col("lang")), {"key": F.col("lang")}, few=True)
-    candidates = F.array_compact(F.array_prepend(_major_references(references), F.col(own)))
+    others = F.filter(_major_references(references), lambda major: ~major["lang"].eqNullSafe(F.col("lang")))
+    candidates = F.array_compact(F.array_prepend(others, F.col(own)))
     fallback = F.when(F.col(own).isNull(), usual_classes)
 
     measured = spare_name()
@@ -139,7 +149,7 @@ def _usual_classes(docs: DataFrame, references: DataFrame) -> Column:
 
 def _in_any_script(shares: Column) -> Column:
     """Class shares with the spaces added to the letters, as some scripts do without them."""
-    return F.array(shares[0] + shares[1], *(shares[place] for place in range(2, len(_CHARACTER_CLASSES) + 2)))
+    return F.array(shares[0] + shares[1], *(shares[place] for place in range(2, _N_CLASSES)))
 
 
 def _median_classes(texts: DataFrame) -> DataFrame:
@@ -171,8 +181,8 @@ def _measures(text: Column, words: Column, references: Column, fallback: Column,
     def measures(struck: Column) -> Column:
         counts = {
             "n_words": F.size(words),
-            "word_chars": F.length(F.concat_ws("", words)),
-            "n_symbols": F.element_at(struck, -2),
+            "word_chars": struck["all"] - struck["spaces"] - struck["blanks"],
+            "n_symbols": struck["symbols"],
             "n_dup_lines": _let(lines, lambda lines: F.size(lines) - F.size(F.array_distinct(lines))),
             "n_repeat_words": _repeated_words(words),
         }
@@ -226,34 +236,43 @@ def _with_twin(entries: Column, key: Callable[[Column], Column]) -> Column:
 
 
 def _class_counts(struck: Column) -> Column:
-    space, letters, marks, capitals, digits, other_marks, symbols, rest = (struck[place] for place in range(8))
-    return F.array(space, letters, marks + other_marks, capitals, digits, symbols + rest)
+    """Spaces, small and caseless letters, the marks of prose, capitals, digits, and all other characters."""
+    letters = struck["plain"] - struck["spaces"] + struck["letters"]
+    marks = struck["blanks"] + struck["marks"] + struck["other_marks"]
+    others = struck["symbols"] + struck["rest"]
+    return F.array(struck["spaces"], letters, marks, struck["capitals"], struck["digits"], others)
 
 
 def _struck_out(text: Column) -> Column:
-    """The characters of each class, then the marks of other scripts, the symbols and the rest.
+    """The number of characters of each group and of the ``rest``, that of ``all``, and that of the ``spaces``.
 
-    Each is struck out in turn, so that later ones scan what little is left.
+    Each group is struck out in turn, so that later ones scan what little is left.
     """
 
-    def count_from(before: Column, after: Column, classes: tuple[str, ...]) -> Column:
-        def counts(left: Column) -> Column:
-            if classes:
-                later = count_from(left, F.regexp_replace(left, f"[{classes[0]}]+", ""), classes[1:])
-            else:
-                later = F.array(F.length(left))
-            return F.array_prepend(later, F.length(before) - F.length(left))
+    def lengths_from(left: Column, groups: list[str]) -> Column:
+        def lengths(left: Column) -> Column:
+            later = lengths_from(F.regexp_replace(left, f"[{groups[0]}]+", ""), groups[1:])
+            return F.array_prepend(later, F.length(left))
 
-        return _let(after, counts)
+        return _let(left, lengths) if groups else F.array(F.length(left))
 
-    return count_from(text, F.replace(text, F.lit(" ")), (*_CHARACTER_CLASSES, _OTHER_SCRIPTS_MARKS, _SYMBOLS))
+    def counts(lengths: Column) -> Column:
+        struck = {group: lengths[place] - lengths[place + 1] for place, group in enumerate(_CHARACTER_GROUPS)}
+        spaces = F.octet_length(text) - F.octet_length(F.replace(text, F.lit(" ")))
+        return _struct({**struck, "rest": lengths[len(struck)], "all": lengths[0], "spaces": spaces})
+
+    return _let(lengths_from(text, list(_CHARACTER_GROUPS.values())), counts)
 
 
 def _common_word_counts(words: Column, common: Column) -> Column:
+    def among_common(longest: Column) -> Column:
+        return F.filter(words, lambda word: (F.octet_length(word) <= longest) & F.array_contains(common, word))
+
     def counts(found: Column) -> Column:
         return F.transform(common, lambda word: F.size(found) - F.size(F.array_remove(found, word)))
 
-    return _with_rest(_let(F.filter(words, lambda word: F.array_contains(common, word)), counts), F.size(words))
+    found = _let(F.array_max(F.transform(common, F.octet_length)), among_common)
+    return _with_rest(_let(found, counts), F.size(words))
 
 
 def _allowed(limit: float, shares: Column, words: Column, limits: QualityLimits) -> Column:
