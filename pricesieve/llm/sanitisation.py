@@ -10,7 +10,7 @@ from __future__ import annotations
 
 import re
 from collections import Counter
-from collections.abc import Mapping, Sequence
+from collections.abc import Callable, Mapping, Sequence
 from dataclasses import dataclass, field
 from functools import cached_property
 
@@ -75,13 +75,16 @@ class Policy:
         return self.broader.get(term.lower(), word_class)
 
 
-def sanitise(docs: DataFrame, policy: Policy = Policy()) -> DataFrame:
+def sanitise(docs: DataFrame, policy: Policy = Policy(), *, finish: Callable[[str], str] = str) -> DataFrame:
     """Add the ``spans`` to hide, in code points, and the ``sanitised_text``.
 
     Spans come by kind, then by start. The kinds are email, ip, card, phone and protected, which become tags like
     ``[EMAIL]``, and then the generalised and the removed terms. A revealing term is hidden in every document,
     above all in one that would give its entity away without naming it.
 
+    ``finish`` rewrites each sanitised text further. As a step of its own that would take a second Python worker per
+    task, whose memory the executor keeps.
+
     A null text has no spans and stays null. A text of any length is searched whole. Spans of different kinds may
     overlap, and then share one tag. A disclosure equal to a threshold reaches it. Every row counts as a document,
     with or without an id, and repeated rows get the same result. No rows give no rows.
@@ -97,7 +100,7 @@ def sanitise(docs: DataFrame, policy: Policy = Policy()) -> DataFrame:
         to_hide = checkpoint(held.groupBy(*DOCUMENT).agg(F.collect_set(F.struct("term", "disclosure")).alias("terms")))
 
     docs, found = attach_to_documents(docs, to_hide, few=True)
-    rewrite = row_by_row(lambda text, terms: _sanitised(text, terms or [], policy))
+    rewrite = row_by_row(lambda text, terms: _sanitised(text, terms or [], policy, finish))
     text = F.when(F.col("text").isNotNull(), text_of())
     schema = f"spans {KINDED_SPANS}, sanitised_text string"
     return add_columns(docs, schema, rewrite, text, F.col(found)["terms"]).drop(found)
@@ -236,7 +239,9 @@ def _exposed_documents(texts: DataFrame, policy: Policy) -> DataFrame:
     return derive_rows(texts.select("text"), _EXPOSED, exposed)
 
 
-def _sanitised(text: str | None, revealing: Sequence[dict], policy: Policy) -> tuple[list[KindedSpan], str | None]:
+def _sanitised(
+    text: str | None, revealing: Sequence[dict], policy: Policy, finish: Callable[[str], str]
+) -> tuple[list[KindedSpan], str | None]:
     if not text:
         return [], text
     spans = policy.mentions(text)
@@ -248,4 +253,4 @@ def _sanitised(text: str | None, revealing: Sequence[dict], policy: Policy) -> t
             removed = revealed >= policy.remove_at
             hidden.append(("removed" if removed else "generalised", *term.span()))
             edits.append((*term.span(), "[REMOVED]" if removed else policy.generalisation(term[0])))
-    return spans + sorted(hidden), rewritten(text, edits)
+    return spans + sorted(hidden), finish(rewritten(text, edits))

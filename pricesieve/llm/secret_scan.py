@@ -64,11 +64,16 @@ def find_secrets(docs: DataFrame, model: RandomnessModel | None, *, min_bits: fl
 
     def scan(text: str) -> tuple[list[KindedSpan], str]:
         spans = sorted(_secrets(text, model, min_bits), key=lambda span: span[1])
-        return spans, rewritten(text, ((start, end, "[SECRET]") for _, start, end in spans))
+        return spans, _redacted(text, spans)
 
     return add_columns(docs, f"spans {KINDED_SPANS}, redacted_text string", row_by_row(scan), text_of())
 
 
+def without_known_secrets(text: str) -> str:
+    """One text as ``find_secrets`` redacts it without a model, for a step that has the text in Python already."""
+    return _redacted(text, _secrets(text, model=None, min_bits=0))
+
+
 def labelled_samples(docs: DataFrame, *, words: int = 4) -> DataFrame:
     """Training rows of ``text`` and ``is_random`` for a corpus that has no hand-labelled ones.
 
@@ -100,6 +105,10 @@ def code_samples(spark: SparkSession) -> DataFrame:
     return spark.createDataFrame(pa.table({"text": texts, "is_random": [False] * len(texts)}))
 
 
+def _redacted(text: str, spans: list[KindedSpan]) -> str:
+    return rewritten(text, ((start, end, "[SECRET]") for _, start, end in spans))
+
+
 def _secrets(text: str, model: RandomnessModel | None, min_bits: float) -> list[KindedSpan]:
     """By kind, then by start."""
     assignments = _ASSIGNMENT.finditer(text) if "=" in text or ":" in text else ()
