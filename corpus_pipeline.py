@@ -21,7 +21,7 @@ from pricesieve.llm.quality import judge_quality
 from pricesieve.llm.queries import BYTE_VOCABULARY, read_documents, read_table, stored_references
 from pricesieve.llm.rows import bytes_of, spare_name
 from pricesieve.llm.sanitisation import sanitise
-from pricesieve.llm.secret_scan import find_secrets
+from pricesieve.llm.secret_scan import without_known_secrets
 from pricesieve.llm.vocabularies import read_ranks, vocabulary_file
 from pricesieve.scratch import output_folder
 from pricesieve.session import build_session, size_shuffles
@@ -65,8 +65,7 @@ def hide_personal_data(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Dat
     """
 
     def masked(rows: DataFrame) -> DataFrame:
-        redacted = find_secrets(sanitise(rows).withColumn("text", F.col("sanitised_text")), model=None)
-        text = F.when(F.col("text").isNotNull(), F.col("redacted_text"))
+        redacted, text = sanitise(rows, finish=without_known_secrets), F.col("sanitised_text")
         return redacted.withColumns({"text": text, "n_chars": F.length(text).cast("long")})
 
     return _same_columns(docs, masked)
