@@ -43,6 +43,12 @@ def test_a_stage_takes_odd_rows_and_keeps_clashing_columns(spark, tmp_path, name
         assert set(rows_of(result, *clashing)) == {("mine",) * len(clashing)}
 
 
+@pytest.mark.parametrize("name", ["decontamination", "personal_data", "byte_bpe"])
+def test_a_stage_takes_one_python_worker_per_task(spark, tmp_path, plan_of, name):
+    result = STAGES[name](spark, documents(spark, [(1, prose(1, 50))]), write_corpus(tmp_path))
+    assert plan_of(result).count("EvalPython") == 1
+
+
 def test_most_good_sample_documents_reach_the_end(spark, sample_dir):
     kept = by_id(corpus_pipeline.run(spark, sample_dir), "round_trip")
     good = [doc_id for doc_id, quality in stored(sample_dir, "labels", "doc_id", "quality") if quality]
