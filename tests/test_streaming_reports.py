@@ -16,8 +16,9 @@ from tests.made_up import at, candle, daily, listing
 def in_state(spark, landing):
     state = spark.read.format("statestore").load(f"{landing.output}/checkpoints/editions")
     # The state gives all seven aggregates one name, so they are told apart by position.
-    days = {f"day{n}": f"day{n} struct<time: timestamp, loaded_at: timestamp, closed: double>" for n in range(7)}
-    weeks = state.withColumn("value", F.col("value").cast(", ".join(days.values()))).select("key.*", "value.*")
+    days = [f"day{number}" for number in range(7)]
+    fields = ", ".join(f"{day}: struct<time: timestamp, loaded_at: timestamp, closed: double>" for day in days)
+    weeks = state.withColumn("value", F.col("value").cast(f"struct<{fields}>")).select("key.*", "value.*")
     closes = F.sort_array(F.array_compact(F.array(*days)))["closed"].cast("array<string>")
     return rows_of(weeks.select("figi", "due", F.array_join(closes, " ")))
 
