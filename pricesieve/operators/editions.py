@@ -66,6 +66,10 @@ def _dues_between(after: Column, until: Column) -> Column:
     return F.when(first <= last, F.sequence(first, last, F.col("step")))
 
 
+def _not_before(instant: Column, earliest: datetime | None) -> Column:
+    return F.greatest(instant, F.lit(to_micros(earliest))) if earliest else instant
+
+
 def _slot(instant: Column, reports: Sequence[Report]) -> Column:
     """A number that changes whenever any report falls due: no edition tells a slot's instants apart."""
     cadences = sorted({(to_micros(report.first_due), report.every_days * MICROS_PER_DAY) for report in reports})
@@ -114,11 +118,15 @@ def timely_deliveries(delivered: DataFrame, reports: Sequence[Report]) -> DataFr
     return winners(slotted, within=["slot"]).drop("slot")
 
 
-def first_known_stats(catalog: DataFrame, timely: DataFrame, reports: Sequence[Report], until: datetime) -> DataFrame:
+def first_known_stats(
+    catalog: DataFrame, timely: DataFrame, reports: Sequence[Report], until: datetime, after: datetime | None = None
+) -> DataFrame:
     """Statistics per edition and instrument from what had been loaded before the edition's end.
 
     A delivery is its date's close from the moment it is visible until a stronger rival is. The rows
-    are shuffled once, by instrument, before they are repeated for the editions in that span.
+    stay on their instrument's partition when they are repeated for the editions in that span.
+
+    It covers the editions that end after ``after`` and by ``until``.
     """
     visible = F.unix_micros(F.greatest("time", "loaded_at"))
     rivals = Window.partitionBy("figi", "dt").orderBy(*map(F.desc_nulls_last, PRECEDENCE))
@@ -127,18 +135,19 @@ def first_known_stats(catalog: DataFrame, timely: DataFrame, reports: Sequence[R
 
     expiry = F.least(F.unix_micros("time") + F.col("days") * MICROS_PER_DAY, F.col("beaten"), F.lit(to_micros(until)))
     subscribed = spans.join(_subscriptions(catalog, reports), "figi")
-    paired = subscribed.withColumn("end", F.explode(_dues_between(visible, expiry)))
+    paired = subscribed.withColumn("end", F.explode(_dues_between(_not_before(visible, after), expiry)))
     return _with_market(series_stats(paired, "days", "end"), catalog)
 
 
-def edition_deliveries(candles: DataFrame, reports: Sequence[Report]) -> DataFrame:
+def edition_deliveries(candles: DataFrame, reports: Sequence[Report], after: datetime | None = None) -> DataFrame:
     """Each day candle as a delivery, once per ``report, days, end`` that holds its time and ends after it was loaded.
 
     Other candles get no schedule. A filter would be pushed below a stream's watermark, and stop them from moving it.
+    The editions that end by ``after`` are left out.
     """
     scheduled = candles.select("*", F.inline(F.when(F.col("resolution") == "day", _schedules(reports))))
     visible = F.unix_micros(F.greatest("time", "loaded_at"))
-    ends = _dues_between(visible, F.unix_micros("time") + F.col("days") * MICROS_PER_DAY)
+    ends = _dues_between(_not_before(visible, after), F.unix_micros("time") + F.col("days") * MICROS_PER_DAY)
     delivery = ("figi", utc_date("time").alias("dt"), "time", "loaded_at", finite("c").alias("closed"))
     return scheduled.select("report", "days", F.explode(ends).alias("end"), *delivery)
 

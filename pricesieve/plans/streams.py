@@ -12,19 +12,23 @@ from pyspark.sql import DataFrame, SparkSession
 
 from pricesieve.functions.fitting import FLEXIBILITY, ModelSettings
 from pricesieve.operators.catalog import clean_catalog
-from pricesieve.operators.closes import PRECEDENCE
+from pricesieve.operators.closes import PRECEDENCE, latest_load
 from pricesieve.operators.reports import REPORT_COLUMNS, REPORTS
 from pricesieve.operators.splits import model_columns
 from pricesieve.periods import Period
 from pricesieve.plans.defaults import FOUR_YEARS, TEST_SHARE
 from pricesieve.plans.loaders import load_split, trained_models
 from pricesieve.scratch import output_folder
+from pricesieve.session import stateful_session
 from pricesieve.sources.tables import Inputs
 from pricesieve.stores.closes import CloseStore
 from pricesieve.stores.reports import ReportTable
 from pricesieve.streaming import closes, reports, responses, silences
 from pricesieve.streaming.batches import drain
 
+# The open editions hold about 40 weeks of a fund and five of a stock.
+_STATE_ROWS_PER_INSTRUMENT = 25
+
 
 def streaming_reports(
     spark: SparkSession,
@@ -42,9 +46,17 @@ def streaming_reports(
     listed in ``<output>/missed_deliveries``, and fail the job unless it is told to ``accept_missed``.
     """
     inputs, output = Inputs(spark, data_dir), output_folder(spark, output)
-    candles, catalog = inputs.stream("candles", files_per_batch), clean_catalog(inputs.instruments)
-    grace = timedelta(minutes=grace_minutes)
-    drain(reports.publish_editions(candles, catalog, REPORTS, output, grace=grace, accept_missed=accept_missed))
+    session = stateful_session(spark, inputs.instruments.count() * _STATE_ROWS_PER_INSTRUMENT)
+    writer = reports.publish_editions(
+        Inputs(session, data_dir).stream("candles", files_per_batch),
+        clean_catalog(inputs.instruments),
+        REPORTS,
+        output,
+        grace=timedelta(minutes=grace_minutes),
+        accept_missed=accept_missed,
+        landed_until=latest_load(inputs.candles),
+    )
+    drain(writer)
     return ReportTable(spark, output).read().select(*REPORT_COLUMNS)
 
 

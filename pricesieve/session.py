@@ -5,8 +5,9 @@ from __future__ import annotations
 import math
 import threading
 from collections.abc import Iterator, Mapping
-from contextlib import contextmanager
+from contextlib import contextmanager, suppress
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import SparkSession
 
 SETTINGS = {
@@ -34,6 +35,16 @@ SETTINGS = {
 # Candles grow about eightfold from Parquet to rows in memory, so a task sorts about a gigabyte.
 _STORED_BYTES_PER_PARTITION = 128 * 1024 * 1024
 
+_STATE_STORE = "spark.sql.streaming.stateStore"
+_OFF_HEAP_STATE = {
+    f"{_STATE_STORE}.providerClass": SETTINGS[f"{_STATE_STORE}.providerClass"],
+    f"{_STATE_STORE}.rocksdb.trackTotalNumberOfRows": "false",
+    f"{_STATE_STORE}.rocksdb.boundedMemoryUsage": "true",
+}
+_STATE_ROWS_PER_PARTITION = 250_000
+# About half a million candles, which a task sorts after it has repeated them for each open edition.
+_STREAM_SPLIT = "4m"
+
 # Streams run on threads of their own, which must not restore each other's changes.
 _SETTING_LOCK = threading.RLock()
 
@@ -61,3 +72,22 @@ def session_setting(spark: SparkSession, key: str, value: object) -> Iterator[No
             yield
         finally:
             spark.conf.set(key, before)
+
+
+def stateful_session(spark: SparkSession, state_rows: int) -> SparkSession:
+    """A session like ``spark``, for a stream that repeats its rows into a state of about ``state_rows``.
+
+    The state lies off the heap unless ``spark`` names a store. A stream keeps the store and the number of partitions
+    of its first start.
+    """
+    session = spark.newSession()
+    for key, value in spark.conf.getAll.items() - session.conf.getAll.items():
+        # What is fixed for the whole application cannot be set, and holds for the new session anyway.
+        with suppress(AnalysisException):
+            session.conf.set(key, value)
+    unset = {key: value for key, value in _OFF_HEAP_STATE.items() if spark.conf.get(key, None) is None}
+    partitions = max(int(spark.conf.get("spark.sql.shuffle.partitions")), state_rows // _STATE_ROWS_PER_PARTITION)
+    sized = {"spark.sql.shuffle.partitions": str(partitions), "spark.sql.files.maxPartitionBytes": _STREAM_SPLIT}
+    for key, value in (unset | sized).items():
+        session.conf.set(key, value)
+    return session

@@ -44,6 +44,12 @@ class BatchClock:
         noted = self._spark.read.schema("reached timestamp").parquet(folder)
         return from_micros(noted.select(F.unix_micros("reached")).first()[0])
 
+    def latest(self) -> datetime:
+        """A time that the stream has reached in its last batches, or the epoch."""
+        batches = [name.removeprefix("batch=") for name in files.children(self._spark, self._path)]
+        # The very last may have been cut short, so it is the one before that counts.
+        return self.after(max(map(int, filter(str.isdigit, batches)), default=0) - 1)
+
     def record(self, batch_id: int, reached: datetime) -> None:
         """Note the time for a batch. One that is handed over again notes the same time once more."""
         row = self._spark.range(1, numPartitions=1).select(F.lit(reached).alias("reached"))

@@ -2,6 +2,9 @@
 
 Spark's state store holds a row per open edition, instrument and week, with each day's best delivery so far. The
 watermark follows ``loaded_at``; once it reaches an edition's end, Spark hands over its closes, once, and forgets them.
+
+A long backlog would open all its editions at once. So those that it also closes stay out of the state: their candles
+wait in files, once each, until the watermark has passed.
 """
 
 from __future__ import annotations
@@ -15,15 +18,23 @@ from pyspark.sql.streaming import DataStreamWriter
 
 from pricesieve.functions.times import date_of_micros, floor_div, utc_date
 from pricesieve.operators.bloom import probably_among
-from pricesieve.operators.closes import PRECEDENCE, winners
-from pricesieve.operators.editions import candidates, edition_deliveries, edition_rows
+from pricesieve.operators.closes import PRECEDENCE, deliveries, winners
+from pricesieve.operators.editions import (
+    candidates,
+    edition_deliveries,
+    edition_rows,
+    first_known_stats,
+    reach,
+    timely_deliveries,
+)
 from pricesieve.operators.growth import series_stats
 from pricesieve.operators.reports import EDITION, Report
-from pricesieve.periods import Period, from_micros, to_micros
+from pricesieve.periods import EPOCH, Period, from_micros, to_micros
 from pricesieve.scratch import checkpoint
 from pricesieve.sinks.appending import GrowingTable
 from pricesieve.sinks.partitioning import by_month
 from pricesieve.stores.reports import ReportTable
+from pricesieve.streaming.backlog import Backlog
 from pricesieve.streaming.batches import BatchClock, for_each_batch
 
 # The state store's cost lies in its rows. With a week in each, an edition of a few days takes one per instrument.
@@ -42,14 +53,16 @@ def missed_table(spark: SparkSession, output: str) -> GrowingTable:
     return GrowingTable(spark, f"{output}/missed_deliveries", schema, keys, by_month("period_to"))
 
 
-def due_closes(candles: DataFrame, listed: DataFrame, reports: Sequence[Report], grace: timedelta) -> DataFrame:
+def due_closes(
+    candles: DataFrame, listed: DataFrame, reports: Sequence[Report], grace: timedelta, after: datetime | None = None
+) -> DataFrame:
     """A stream with each edition's ``closes`` by week, all in the batch in which ``loaded_at`` is ``grace`` past it.
 
     A Bloom filter of the ``listed`` instruments stands in for a join, which would shuffle a flood of deliveries before
-    the aggregate could shrink it. So a few closes of other instruments come along.
+    the aggregate could shrink it. So a few closes of other instruments come along. Editions due by ``after`` get none.
     """
     watched = candles.withWatermark("loaded_at", f"{grace // timedelta(milliseconds=1)} milliseconds")
-    delivered = probably_among(edition_deliveries(watched, reports), listed.select("figi", "report"))
+    delivered = probably_among(edition_deliveries(watched, reports, after), listed.select("figi", "report"))
     # Like the end of a time window, the due time takes over the event-time mark of the column that is watched.
     due = F.timestamp_micros("end").alias("due", metadata=watched.schema["loaded_at"].metadata)
     age = F.datediff(date_of_micros(F.col("end")), "dt")
@@ -59,10 +72,19 @@ def due_closes(candles: DataFrame, listed: DataFrame, reports: Sequence[Report],
     return weeks.withColumn("end", F.unix_micros("due")).select(*_SERIES, "closes")
 
 
-def _edition_stats(weeks: DataFrame) -> DataFrame:
-    """Statistics per edition and instrument. The weeks are shuffled as they are, and only then spread into days."""
-    closes = weeks.repartition(*_SERIES).select(*_SERIES, F.inline("closes")).where(F.col("time").isNotNull())
-    return series_stats(closes.withColumn("dt", utc_date("time")), *_SERIES[1:])
+def _closes_by_day(weeks: DataFrame, *kept: str) -> DataFrame:
+    closes = weeks.select(*kept, F.inline("closes")).where(F.col("time").isNotNull())
+    return closes.withColumn("dt", utc_date("time"))
+
+
+def _edition_stats(weeks: DataFrame, listed: DataFrame) -> DataFrame:
+    """Statistics per edition and instrument. The weeks are shuffled as they are, and only then spread into days.
+
+    Spark judges a batch's size by its new files, however much the state hands over. Without the hint it would
+    collect the rows of a batch that has no files on the driver, to broadcast them.
+    """
+    wanted = weeks.select(*_SERIES, "closes").hint("merge").join(listed, ["figi", "report"])
+    return series_stats(_closes_by_day(wanted, *_SERIES, "currency"), *_SERIES[1:], "currency")
 
 
 def publish_editions(
@@ -73,30 +95,47 @@ def publish_editions(
     *,
     grace: timedelta = timedelta(0),
     accept_missed: bool = False,
+    landed_until: datetime = EPOCH,
 ) -> DataStreamWriter:
     """Publish each edition once, as soon as a candle shows that its due time and the ``grace`` have passed.
 
     Spark drops a row whose edition it has closed, without a word. So the raw rows reach the sink too, beside the
     closes. Any that an edition missed go to ``missed_table``, and stop the stream unless ``accept_missed`` is set.
+
+    ``landed_until`` is the latest ``loaded_at`` that waits to be read. It changes no edition, but tells the stream
+    whether it is further behind than the longest period, and has a backlog to keep out of the state.
     """
-    spark = candles.sparkSession
+    spark = catalog.sparkSession
     listed, table = candidates(catalog, reports), ReportTable(spark, output)
     watermarks = BatchClock(spark, f"{output}/checkpoints/report_watermarks")
+    is_far_behind = landed_until - grace - watermarks.latest() > timedelta(days=max(each.days for each in reports))
+    backlog = Backlog(spark, f"{output}/checkpoints/report_backlog", landed_until - grace if is_far_behind else EPOCH)
 
     def take(batch: DataFrame, batch_id: int) -> None:
         # A batch's own arrivals close editions in the next one, and from the one after that they refuse rows.
-        closed_until = watermarks.after(batch_id - 2)
+        closed_until, due_until = watermarks.after(batch_id - 2), watermarks.after(batch_id - 1)
         is_close, is_behind = F.col("end").isNotNull(), Period(end=closed_until).holds("loaded_at")
         tally = Observation()
         arrival = F.zeroifnull(F.unix_micros(F.max("loaded_at"))).alias("arrival")
         counts = (F.count_if(is_close).alias("closes"), F.count_if(is_behind).alias("behind"))
-        rows = checkpoint(batch.observe(tally, arrival, *counts).where(is_close | is_behind))
+        counted, catching_up = batch.observe(tally, arrival, *counts), closed_until < backlog.until
+        if catching_up:
+            rows = backlog.keep(counted.where(is_close | (F.col("resolution") == "day")), batch_id)
+        else:
+            rows = checkpoint(counted.where(is_close | is_behind))
         if tally.get["behind"]:
             note_missed(rows.where(is_behind).select(*candles.columns), closed_until)
-        if tally.get["closes"]:
-            stats = _edition_stats(rows.where(is_close)).join(listed, ["figi", "report"])
-            table.publish(edition_rows(catalog, stats, reports))
-        watermarks.record(batch_id, max(watermarks.after(batch_id - 1), from_micros(tally.get["arrival"]) - grace))
+        if catching_up and any(report.last_due(due_until) > closed_until for report in reports):
+            table.publish(edition_rows(catalog, backlog_stats(rows.where(is_close), closed_until, due_until), reports))
+        elif tally.get["closes"]:
+            table.publish(edition_rows(catalog, _edition_stats(rows.where(is_close), listed), reports))
+        watermarks.record(batch_id, max(due_until, from_micros(tally.get["arrival"]) - grace))
+
+    def backlog_stats(weeks: DataFrame, after: datetime, until: datetime) -> DataFrame:
+        # An edition that was open before the catch-up has some of its closes in the state.
+        waiting = deliveries(backlog.read(after, weeks.schema), reach(reports, until, after))
+        timely = timely_deliveries(waiting.unionByName(_closes_by_day(weeks, "figi")), reports)
+        return first_known_stats(catalog, timely, reports, until, after)
 
     def note_missed(behind: DataFrame, closed_until: datetime) -> None:
         unseen = edition_deliveries(behind, reports).where(F.col("end") <= to_micros(closed_until))
@@ -111,5 +150,5 @@ def publish_editions(
                 "Go on with accept_missed, and correct those editions with report_republish."
             )
 
-    closes = due_closes(candles, listed, reports, grace)
+    closes = due_closes(candles, listed, reports, grace, backlog.until)
     return for_each_batch(closes.unionByName(candles, allowMissingColumns=True), take, output, "editions")

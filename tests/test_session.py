@@ -5,7 +5,7 @@ import pytest
 
 from pricesieve.plans.statistics import monthly_stats_refresh
 from pricesieve.scratch import checkpoint, output_folder, shared_folder
-from pricesieve.session import session_setting, size_shuffles
+from pricesieve.session import session_setting, size_shuffles, stateful_session
 
 
 def session_without_a_folder(master):
@@ -49,3 +49,14 @@ def test_a_local_session_gets_a_folder_of_its_own(tmp_path, monkeypatch):
     folder = shared_folder(spark)
     assert Path(folder).parent == tmp_path
     spark.sparkContext.setCheckpointDir.assert_called_once_with(folder)
+
+
+def test_a_large_state_lies_off_the_heap_in_more_partitions_and_the_callers_session_stays_as_it_is(spark):
+    store, partitions = "spark.sql.streaming.stateStore.providerClass", "spark.sql.shuffle.partitions"
+    plain = spark.newSession()
+    plain.conf.unset(store)
+    plain.conf.set("spark.sql.session.timeZone", "Asia/Tokyo")
+    session = stateful_session(plain, 50_000_000)
+    assert session.conf.get(store).endswith("RocksDBStateStoreProvider")
+    assert (session.conf.get(partitions), session.conf.get("spark.sql.session.timeZone")) == ("200", "Asia/Tokyo")
+    assert (plain.conf.get(store, None), plain.conf.get(partitions)) == (None, "8")

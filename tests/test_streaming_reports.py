@@ -1,5 +1,6 @@
 """The report stream keeps its open editions in Spark's state store, and loses no candle without saying so."""
 
+import re
 from functools import partial
 
 import pytest
@@ -7,6 +8,7 @@ from pyspark.errors import StreamingQueryException
 from pyspark.sql import functions as F
 
 from pricesieve.plans import streams, streams_sql
+from pricesieve.streaming import reports
 from pricesieve.streaming.reports import missed_table
 from tests.comparing import assert_same, rows_of, run_sql
 from tests.landing import Landing
@@ -77,3 +79,36 @@ def test_within_the_grace_files_may_come_in_any_order(spark, by_instrument):
     assert by_instrument.run(spark, patient).isEmpty()
     by_instrument.land(daily("clock", [1.0], "2021-10-30"))
     assert_same(by_instrument.run(spark, patient), run_sql(by_instrument.data_dir, streams_sql.STREAMING_REPORTS))
+
+
+def test_a_backlog_puts_only_the_editions_that_stay_open_into_the_state(spark, tmp_path):
+    landing = Landing(tmp_path, "candles", listing("A"))
+    landing.land(daily("A", map(float, range(1, 31)), "2021-09-01T07:00"))
+    assert_same(landing.run(spark, streams.streaming_reports), run_sql(landing.data_dir, streams_sql.STREAMING_REPORTS))
+    assert spark.read.load(f"{landing.output}/checkpoints/editions", "statestore", batchId=0).count() == 5
+
+
+def test_a_stopped_catch_up_goes_on_and_joins_its_backlog_with_the_closes_in_the_state(spark, tmp_path):
+    landing = Landing(tmp_path, "candles", listing("A") + listing("E", kind="etf", first_pos=1))
+    landing.land([row for figi in "AE" for row in daily(figi, [1.0, 2.0, 3.0], "2021-03-01T07:00")])
+    landing.run(spark, streams.streaming_reports)
+    landing.land([row for figi in "AE" for row in daily(figi, [5.0, 7.0], "2021-03-03T08:00")])
+    landing.land(daily("clock", [1.0], "2021-10-30"))
+    landing.crash(spark, streams.streaming_reports)
+    assert_same(landing.run(spark, streams.streaming_reports), run_sql(landing.data_dir, streams_sql.STREAMING_REPORTS))
+
+
+def test_the_closes_that_the_state_hands_over_are_never_broadcast(spark, tmp_path, plan_of, monkeypatch):
+    plans, edition_rows = [], reports.edition_rows
+
+    def explained(catalog, stats, published):
+        plans.append(plan_of(stats))
+        return edition_rows(catalog, stats, published)
+
+    landing = Landing(tmp_path, "candles", listing("A"))
+    landing.land(daily("A", [1.0], "2021-10-18T07:00"))
+    landing.run(spark, streams.streaming_reports)
+    landing.land(daily("A", [2.0, 3.0], "2021-10-19T07:00"))
+    monkeypatch.setattr(reports, "edition_rows", explained)
+    assert rows_of(landing.run(spark, streams.streaming_reports), "total_incr") == [(2.0,)]
+    assert [re.findall(r"\w+Join", plan) for plan in plans] == [["SortMergeJoin"]]
