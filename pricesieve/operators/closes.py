@@ -7,6 +7,7 @@ any shuffle. What remains of an instrument is bounded by the calendar and is saf
 
 from __future__ import annotations
 
+import math
 from collections.abc import Sequence
 from datetime import datetime
 
@@ -25,6 +26,9 @@ PRECEDENCE = ("time", "loaded_at", "closed")
 
 _MAX_LISTED_FLOODS = 1000
 _UNCOUNTED_FEED_BYTES = 16 * 1024 * 1024
+# One task holds a partition's rows in several sorts and aggregates at once, at up to a kilobyte a row in all.
+_ROWS_PER_PARTITION = 500_000
+_CALM_ROWS = "calm_rows"
 
 
 def day_candles(candles: DataFrame, period: Period = ALL_TIME) -> DataFrame:
@@ -69,23 +73,39 @@ def series_winners(
     marked, flooding = with_floods(delivered, flood_rows), F.col(FLOODING)
     reduced = winners(marked.where(flooding), within)
     calm = marked.where(~flooding).select(*reduced.columns)
-    return winners(calm.unionByName(reduced).repartition("figi"), within, catalog=catalog)
+    n_rows = marked.schema[FLOODING].metadata.get(_CALM_ROWS, 0)
+    return winners(_by_instrument(calm.unionByName(reduced), n_rows), within, catalog=catalog)
+
+
+def _by_instrument(rows: DataFrame, n_rows: int) -> DataFrame:
+    """Shuffle about ``n_rows`` by instrument, so that a larger feed makes more partitions and not larger ones.
+
+    Spark would stop at the session's number, and merge partitions by their compressed size. They are never fewer
+    than that number, or the next join would shuffle them again.
+    """
+    spark, needed = rows.sparkSession, math.ceil(n_rows / _ROWS_PER_PARTITION)
+    usual = int(spark.conf.get("spark.sql.shuffle.partitions"))
+    if needed <= min(usual, spark.sparkContext.defaultParallelism):
+        return rows.repartition("figi")
+    return rows.repartition(max(needed, usual), "figi")
 
 
 def with_floods(delivered: DataFrame, flood_rows: int = ROWS_PER_TASK) -> DataFrame:
     """Mark the deliveries of the instruments that have over ``flood_rows``, or all if those are too many to list.
 
     A stored feed is marked by its folders already, so that each file is read once. Any other takes a scan to count,
-    unless one task could take it whole.
+    unless one task could take it whole. The number of unmarked rows then goes into the mark's metadata.
     """
     if FLOODING in delivered.columns:
         return delivered
-    floods = []
+    sizes = {}
     if estimated_bytes(delivered) >= _UNCOUNTED_FEED_BYTES:
-        counts = delivered.groupBy("figi").count().where(F.col("count") > flood_rows)
-        floods = [row.figi for row in counts.orderBy("figi").limit(_MAX_LISTED_FLOODS + 1).collect()]
-    is_listed = 0 < len(floods) <= _MAX_LISTED_FLOODS
-    return delivered.withColumn(FLOODING, F.col("figi").isin(floods) if is_listed else F.lit(bool(floods)))
+        flood = F.when(F.col("count") > flood_rows, F.col("figi")).alias("flood")
+        counts = delivered.groupBy("figi").count().groupBy(flood).sum("count")
+        sizes = dict(counts.orderBy(F.asc_nulls_first("flood")).limit(_MAX_LISTED_FLOODS + 2).collect())
+    calm_rows, floods = sizes.pop(None, 0), list(sizes)
+    mark = F.col("figi").isin(floods) if 0 < len(floods) <= _MAX_LISTED_FLOODS else F.lit(bool(floods))
+    return delivered.select("*", mark.alias(FLOODING, metadata={_CALM_ROWS: calm_rows}))
 
 
 def daily_closes(catalog: DataFrame, candles: DataFrame, period: Period = ALL_TIME) -> DataFrame:
