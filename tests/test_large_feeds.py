@@ -57,3 +57,9 @@ def test_partitions_follow_the_rows_that_are_shuffled(spark, tmp_path, plan_of,
 
 def test_rows_are_numbered_in_as_many_partitions_as_the_feed_needs(spark, feed_dir, plan_of):
     assert_spread_and_right(spark, feed_dir, plan_of, "row_position")
+
+
+def test_predictions_are_made_in_as_many_partitions_as_the_feed_needs(spark, feed_dir, plan_of):
+    predicted = JOBS["forecast_predict"](spark, feed_dir)
+    assert feed_partitions(plan_of(predicted)) == {12}
+    assert predicted.where(F.col("yhat").between(F.col("yhat_lower"), F.col("yhat_upper"))).count() == 120
