@@ -20,6 +20,10 @@ from pricesieve.scratch import checkpoint
 
 Order = Sequence[Column | str]
 
+# To find a median, a group is cut into so many ranges of values, whose bounds come from one row in so many.
+_MEDIAN_RANGES = 16
+_ROWS_PER_PIVOT = 32
+
 
 def _sliced(rows: DataFrame, by: Sequence[str], order: Order) -> DataFrame:
     """Rows with their ``_slice`` and a ``_serial`` that counts up within it.
@@ -101,7 +105,22 @@ def accumulate_before(
 
 
 def exact_median(rows: DataFrame, by: Sequence[str], value: str, tie_break: str, name: str) -> DataFrame:
-    """One row per group with the median of a non-null ``value``: the mean of its middle one or two."""
-    numbered = number_rows(rows.select(*by, value, tie_break), by, [value, tie_break], "_place", size="_size")
-    middle = (2 * F.col("_place") - F.col("_size")).between(0, 2)
+    """One row per group with the median of a non-null ``value``: the mean of its middle one or two.
+
+    All rows are counted into ranges of values, and only the ranges that hold the middle are shuffled and sorted.
+    The bounds of the ranges decide how many rows that is, and never the result. ``rows`` are read several times.
+    """
+    rows = rows.select(*by, value, tie_break)
+    pivots = rows.where(F.xxhash64(*by, tie_break) % _ROWS_PER_PIVOT == 0)
+    shares = [step / _MEDIAN_RANGES for step in range(1, _MEDIAN_RANGES)]
+    bounds = pivots.groupBy(*by).agg(F.percentile_approx(value, shares, 100).alias("_bounds"))
+    passed = sum(F.when(F.col("_bounds")[index] < F.col(value), 1).otherwise(0) for index in range(len(shares)))
+    ranged, keys = join_lookup(rows, bounds, by, "left").withColumn("_range", passed).drop("_bounds"), [*by, "_range"]
+
+    group, count = Window.partitionBy(*by), F.col("_count")
+    totals = {"_before": F.sum(count).over(group.orderBy("_range")) - count, "_size": F.sum(count).over(group)}
+    ranges = ranged.groupBy(*keys).agg(F.count("*").alias("_count")).withColumns(totals)
+    central = ranges.where(F.col("_size").between(2 * F.col("_before"), 2 * (F.col("_before") + count)))
+    numbered = number_rows(join_lookup(ranged, central.drop("_count"), keys), keys, [value, tie_break], "_place")
+    middle = (2 * (F.col("_before") + F.col("_place")) - F.col("_size")).between(0, 2)
     return numbered.where(middle).groupBy(*by).agg(F.avg(value).alias(name))

@@ -75,7 +75,10 @@ def _past_and_ahead(
     variants = {
         (report.kind, days): replace(report, days=days) for report in reports for days in (report.days, horizon_days)
     }
-    stats = checkpoint(final_stats(catalog, candles, list(variants.values()), Period(end=clock)))
+    stats = final_stats(catalog, candles, list(variants.values()), Period(end=clock))
+    # There are more of these rows than candles, so only the figures that get ranked are kept.
+    volatility = F.when(F.col("days").isin(*(report.days for report in reports)), F.col("std_incr_rate"))
+    stats = checkpoint(stats.withColumn("std_incr_rate", volatility).drop("count"))
     horizon = horizon_days * MICROS_PER_DAY
     ahead = stats.where(F.col("days") == horizon_days).select(
         "report", (F.col("end") - horizon).alias("end"), "currency", "figi", finite("total_incr").alias("forward")
