@@ -63,3 +63,7 @@ def test_predictions_are_made_in_as_many_partitions_as_the_feed_needs(spark, fee
     predicted = JOBS["forecast_predict"](spark, feed_dir)
     assert feed_partitions(plan_of(predicted)) == {12}
     assert predicted.where(F.col("yhat").between(F.col("yhat_lower"), F.col("yhat_upper"))).count() == 120
+
+
+def test_future_dates_are_listed_in_as_many_partitions_as_the_feed_needs(spark, feed_dir, plan_of):
+    assert_spread_and_right(spark, feed_dir, plan_of, "future_frame")
