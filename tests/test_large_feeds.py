@@ -67,3 +67,7 @@ def test_predictions_are_made_in_as_many_partitions_as_the_feed_needs(spark, fee
 
 def test_future_dates_are_listed_in_as_many_partitions_as_the_feed_needs(spark, feed_dir, plan_of):
     assert_spread_and_right(spark, feed_dir, plan_of, "future_frame")
+
+
+def test_months_are_labelled_in_as_many_partitions_as_the_feed_needs(spark, feed_dir, plan_of):
+    assert_spread_and_right(spark, feed_dir, plan_of, "month_label")
