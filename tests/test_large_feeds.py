@@ -71,3 +71,7 @@ def test_future_dates_are_listed_in_as_many_partitions_as_the_feed_needs(spark,
 
 def test_months_are_labelled_in_as_many_partitions_as_the_feed_needs(spark, feed_dir, plan_of):
     assert_spread_and_right(spark, feed_dir, plan_of, "month_label")
+
+
+def test_rows_are_counted_in_as_many_partitions_as_the_feed_needs(spark, feed_dir, plan_of):
+    assert_spread_and_right(spark, feed_dir, plan_of, "row_count")
