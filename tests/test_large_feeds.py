@@ -75,3 +75,7 @@ def test_months_are_labelled_in_as_many_partitions_as_the_feed_needs(spark, feed
 
 def test_rows_are_counted_in_as_many_partitions_as_the_feed_needs(spark, feed_dir, plan_of):
     assert_spread_and_right(spark, feed_dir, plan_of, "row_count")
+
+
+def test_instruments_are_found_in_as_many_partitions_as_the_feed_needs(spark, feed_dir, plan_of):
+    assert_spread_and_right(spark, feed_dir, plan_of, "distinct_instruments")
