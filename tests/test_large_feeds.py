@@ -79,3 +79,7 @@ def test_rows_are_counted_in_as_many_partitions_as_the_feed_needs(spark, feed_di
 
 def test_instruments_are_found_in_as_many_partitions_as_the_feed_needs(spark, feed_dir, plan_of):
     assert_spread_and_right(spark, feed_dir, plan_of, "distinct_instruments")
+
+
+def test_lists_are_sized_up_in_as_many_partitions_as_the_feed_needs(spark, feed_dir, plan_of):
+    assert_spread_and_right(spark, feed_dir, plan_of, "catalog_counts")
