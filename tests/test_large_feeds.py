@@ -83,3 +83,7 @@ def test_instruments_are_found_in_as_many_partitions_as_the_feed_needs(spark, fe
 
 def test_lists_are_sized_up_in_as_many_partitions_as_the_feed_needs(spark, feed_dir, plan_of):
     assert_spread_and_right(spark, feed_dir, plan_of, "catalog_counts")
+
+
+def test_streaks_are_found_in_as_many_partitions_as_the_feed_needs(spark, feed_dir, plan_of):
+    assert_spread_and_right(spark, feed_dir, plan_of, "screen_streaks")
