@@ -87,3 +87,7 @@ def test_lists_are_sized_up_in_as_many_partitions_as_the_feed_needs(spark, feed_
 
 def test_streaks_are_found_in_as_many_partitions_as_the_feed_needs(spark, feed_dir, plan_of):
     assert_spread_and_right(spark, feed_dir, plan_of, "screen_streaks")
+
+
+def test_turnover_is_found_in_as_many_partitions_as_the_feed_needs(spark, feed_dir, plan_of):
+    assert_spread_and_right(spark, feed_dir, plan_of, "screen_turnover")
