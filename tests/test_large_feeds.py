@@ -91,3 +91,7 @@ def test_streaks_are_found_in_as_many_partitions_as_the_feed_needs(spark, feed_d
 
 def test_turnover_is_found_in_as_many_partitions_as_the_feed_needs(spark, feed_dir, plan_of):
     assert_spread_and_right(spark, feed_dir, plan_of, "screen_turnover")
+
+
+def test_captions_are_listed_in_as_many_partitions_as_the_feed_needs(spark, feed_dir, plan_of):
+    assert_spread_and_right(spark, feed_dir, plan_of, "report_captions")
