@@ -95,3 +95,21 @@ def test_turnover_is_found_in_as_many_partitions_as_the_feed_needs(spark, feed_d
 
 def test_captions_are_listed_in_as_many_partitions_as_the_feed_needs(spark, feed_dir, plan_of):
     assert_spread_and_right(spark, feed_dir, plan_of, "report_captions")
+
+
+@pytest.fixture
+def shuffles(plan_of, monkeypatch):
+    """The number of partitions of each shuffle of the feed by instrument, for jobs that store what comes of it."""
+    counts, by_instrument = [], closes._by_instrument
+
+    def noted(*arguments):
+        counts.extend(feed_partitions(plan_of(shuffled := by_instrument(*arguments))))
+        return shuffled
+
+    monkeypatch.setattr(closes, "_by_instrument", noted)
+    return counts
+
+
+def test_a_backfill_runs_in_as_many_partitions_as_the_feed_needs(spark, feed_dir, shuffles):
+    assert_same(JOBS["recurring_reports"](spark, feed_dir), run_sql(feed_dir, STATEMENTS["recurring_reports"]))
+    assert shuffles == [12]
