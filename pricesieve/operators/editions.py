@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from pricesieve.functions.literals import records
 from pricesieve.functions.prices import finite
 from pricesieve.functions.times import MICROS_PER_DAY, date_of_micros, floor_div, micros_between, utc_date
-from pricesieve.operators.closes import PRECEDENCE, deliveries, series_winners, winners
+from pricesieve.operators.closes import PRECEDENCE, deliveries, series_winners
 from pricesieve.operators.growth import series_stats
 from pricesieve.operators.joins import join_lookup
 from pricesieve.operators.many_periods import price_steps, stats_of_steps
@@ -106,8 +106,8 @@ def final_stats(
     return _with_market(stats_of_steps(paired, ["days", "end"]), catalog)
 
 
-def timely_deliveries(delivered: DataFrame, reports: Sequence[Report]) -> DataFrame:
-    """The deliveries that can be a close in some edition as it is first published.
+def timely_deliveries(catalog: DataFrame, delivered: DataFrame, reports: Sequence[Report]) -> DataFrame:
+    """The deliveries that can be a close in some edition as it is first published, partitioned by instrument.
 
     Those that become visible between the same two due times are rivals in every edition, so one of
     them stays. A delivery that comes after the longest period has passed is seen by none.
@@ -115,7 +115,7 @@ def timely_deliveries(delivered: DataFrame, reports: Sequence[Report]) -> DataFr
     longest = max(report.days for report in reports) * MICROS_PER_DAY
     in_time = delivered.where(micros_between("time", "loaded_at") < longest)
     slotted = in_time.withColumn("slot", _slot(F.greatest("time", "loaded_at"), reports))
-    return winners(slotted, within=["slot"]).drop("slot")
+    return series_winners(slotted, catalog.where(covered_by(reports)), within=["slot"]).drop("slot")
 
 
 def first_known_stats(
@@ -131,7 +131,7 @@ def first_known_stats(
     visible = F.unix_micros(F.greatest("time", "loaded_at"))
     rivals = Window.partitionBy("figi", "dt").orderBy(*map(F.desc_nulls_last, PRECEDENCE))
     beaten = F.min(visible).over(rivals.rowsBetween(Window.unboundedPreceding, -1))
-    spans = timely.repartition("figi").withColumn("beaten", beaten)
+    spans = timely.withColumn("beaten", beaten)
 
     expiry = F.least(F.unix_micros("time") + F.col("days") * MICROS_PER_DAY, F.col("beaten"), F.lit(to_micros(until)))
     subscribed = spans.join(_subscriptions(catalog, reports), "figi")

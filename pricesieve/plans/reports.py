@@ -135,8 +135,8 @@ def report_republish(
     table = ReportTable(spark, output_folder(spark, output))
     clock = latest_load(candles)
     if not table.is_backfilled():
-        first_known = first_known_stats(catalog, timely_deliveries(deliveries(candles), REPORTS), REPORTS, clock)
-        table.backfill(edition_rows(catalog, first_known, REPORTS))
+        timely = timely_deliveries(catalog, deliveries(candles), REPORTS)
+        table.backfill(edition_rows(catalog, first_known_stats(catalog, timely, REPORTS, clock), REPORTS))
 
     corrected = final_stats(catalog, candles, REPORTS, reach(REPORTS, clock, midnight(since)))
     table.republish(edition_rows(catalog, corrected, REPORTS), F.col("period_to") >= F.lit(since), revision)

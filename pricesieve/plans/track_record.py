@@ -21,7 +21,7 @@ def report_revisions(spark: SparkSession, data_dir: str) -> DataFrame:
     """Show what late and corrected candles cost: the ranks that differ between then and now."""
     catalog, candles = load_market(spark, data_dir)
     clock = latest_load(candles)
-    first_known = first_known_stats(catalog, timely_deliveries(deliveries(candles), REPORTS), REPORTS, clock)
+    first_known = first_known_stats(catalog, timely_deliveries(catalog, deliveries(candles), REPORTS), REPORTS, clock)
     return rank_changes(with_period_dates(places(first_known, REPORTS)), final_picks(catalog, candles, clock))
 
 

@@ -134,7 +134,7 @@ def publish_editions(
     def backlog_stats(weeks: DataFrame, after: datetime, until: datetime) -> DataFrame:
         # An edition that was open before the catch-up has some of its closes in the state.
         waiting = deliveries(backlog.read(after, weeks.schema), reach(reports, until, after))
-        timely = timely_deliveries(waiting.unionByName(_closes_by_day(weeks, "figi")), reports)
+        timely = timely_deliveries(catalog, waiting.unionByName(_closes_by_day(weeks, "figi")), reports)
         return first_known_stats(catalog, timely, reports, until, after)
 
     def note_missed(behind: DataFrame, closed_until: datetime) -> None:

@@ -113,3 +113,8 @@ def shuffles(plan_of, monkeypatch):
 def test_a_backfill_runs_in_as_many_partitions_as_the_feed_needs(spark, feed_dir, shuffles):
     assert_same(JOBS["recurring_reports"](spark, feed_dir), run_sql(feed_dir, STATEMENTS["recurring_reports"]))
     assert shuffles == [12]
+
+
+def test_each_version_of_the_editions_shuffles_the_feed_once(spark, feed_dir, plan_of):
+    assert not re.search(r"hashpartitioning\(figi#\d+, dt#", plan_of(JOBS["report_revisions"](spark, feed_dir)))
+    assert_spread_and_right(spark, feed_dir, plan_of, "report_revisions")
