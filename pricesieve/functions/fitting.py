@@ -3,12 +3,14 @@
 from __future__ import annotations
 
 import math
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
+from functools import cache
+from itertools import batched, groupby
 from typing import NamedTuple
 
 import numpy as np
 
-from pricesieve.functions.jumps import Splits, find_splits, sound_closes
+from pricesieve.functions.jumps import Splits, sound_closes, sound_first, splits_by_row
 
 # The model of Taylor and Letham, "Forecasting at Scale" (2018), at its usual settings.
 BENDS = 25
@@ -24,6 +26,12 @@ _MIN_VARIANCE = 1e-10
 _MIN_RIDGE = 1e-6
 _ROUNDING = 1e-13
 
+# A stack of so many points stays in the processor's cache, and a search for bends holds about 50 MB of them.
+_POINTS_PER_STACK = 8192
+_POINTS_PER_SEARCH = 250_000
+# The systems of that search are padded to a multiple of this size, so that many can be solved in one call.
+_SYSTEM_STEP = 5
+
 
 class Season(NamedTuple):
     """A Fourier series with a period of ``days``, which is fitted only to closes that span ``min_span`` days."""
@@ -34,8 +42,16 @@ class Season(NamedTuple):
 
     def waves(self, days: np.ndarray, wanted: bool) -> np.ndarray:
         """A column per sine and then per cosine on each of some epoch days; none if the season is not ``wanted``."""
-        angles = np.outer(days % self.days, np.arange(1, wanted * self.harmonics + 1)) * (2 * np.pi / self.days)
-        return np.hstack([np.sin(angles), np.cos(angles)])
+        cycle = _wave_cycle(self)
+        return cycle[days % len(cycle)] if wanted else np.empty((*days.shape, 0))
+
+
+@cache
+def _wave_cycle(season: Season) -> np.ndarray:
+    """A season's waves on each day from the epoch until they repeat."""
+    days = np.arange(season.days.as_integer_ratio()[0])
+    angles = np.outer(days % season.days, np.arange(1, season.harmonics + 1)) * (2 * np.pi / season.days)
+    return np.hstack([np.sin(angles), np.cos(angles)])
 
 
 YEARLY = Season(days=365.25, harmonics=10, min_span=730)
@@ -74,70 +90,98 @@ class Model(NamedTuple):
 
     def values(self, days: np.ndarray, first_day: int) -> np.ndarray:
         """Trend and seasons together, on some epoch days."""
-        yearly = YEARLY.waves(days, len(self.season) > 0) @ self.season
-        return self.trend(days - first_day) + yearly + WEEKLY.waves(days, len(self.week_season) > 0) @ self.week_season
+        values = self.trend(days - first_day)
+        for season, weights in ((YEARLY, self.season), (WEEKLY, self.week_season)):
+            if len(weights):
+                values += season.waves(days, True) @ weights
+        return values
+
+
+def stacks(shapes: Sequence[tuple]) -> Iterator[tuple[int, ...]]:
+    """The indexes of series of equal shape, a bounded number of points at a time. A shape starts with a length."""
+    for shape, rows in groupby(sorted(range(len(shapes)), key=shapes.__getitem__), shapes.__getitem__):
+        yield from batched(rows, math.ceil(_POINTS_PER_STACK / shape[0]))
+
 
+def stacked(series: Sequence[np.ndarray], rows: Sequence[int]) -> np.ndarray:
+    """Some series of one length as the rows of a matrix."""
+    return np.array([series[row] for row in rows])
 
-class _Series:
-    """One series, with time and price scaled to 1 and reduced to what the search for its bends needs.
+
+class _Stack:
+    """Series of one length, with time and price scaled to 1 and reduced to what the search for their bends needs.
 
     Closes before a split are brought to the scale of those after it. The line and the seasons are linear in their
     weights, so they are solved for once, against the sound closes and against every possible bend. The bends can then
-    be chosen from the small matrix ``moments`` alone.
+    be chosen from the small matrices ``moments`` alone. Every array has a row per series, and no step mixes rows.
     """
 
-    def __init__(self, days: np.ndarray, closes: np.ndarray, settings: ModelSettings) -> None:
-        self.days, self.elapsed, self.closes = days, days - days[0], closes
-        self.sound = sound = sound_closes(closes)
-        self.splits = find_splits(self.elapsed[sound], closes[sound])
-        adjusted = closes * self.splits.to_latest_scale(self.elapsed)
-        self.span = float(self.elapsed[-1])
-        self.scale = float(np.abs(adjusted[sound]).max() or np.abs(adjusted).max() or 1)
+    def __init__(self, days: np.ndarray, closes: np.ndarray, has_yearly: bool, has_weekly: bool) -> None:
+        self.days, self.elapsed, self.closes = days, days - days[:, :1], closes
+        sound = sound_closes(closes)
+        self.n_sound, self.splits = sound.sum(axis=1), splits_by_row(self.elapsed, closes, sound)
+        adjusted = closes.astype(float)
+        for row, splits in self.splits.items():
+            adjusted[row] *= splits.to_latest_scale(self.elapsed[row])
+        self.span = self.elapsed[:, -1:].astype(float)
+        highest, highest_sound = (np.abs(each).max(axis=1, keepdims=True) for each in (adjusted, adjusted * sound))
+        self.scale = np.where(highest_sound > 0, highest_sound, np.where(highest > 0, highest, 1))
         time, values = self.elapsed / self.span, adjusted / self.scale
-        last_row = max(int(sound.sum() * BEND_RANGE) - 1, 0)
-        bend_rows = np.flatnonzero(sound)[np.linspace(0, last_row, min(BENDS, last_row) + 1).round().astype(int)[1:]]
-        self.bend_days = self.elapsed[bend_rows]
-
-        # One column per bend, left at zero where a short series has fewer, and the closes last.
-        targets = np.zeros((len(days), BENDS + 1))
-        targets[:, : len(bend_rows)] = np.maximum(time[:, None] - time[bend_rows], 0)
-        targets[:, -1] = values
-
-        yearly = YEARLY.waves(days, settings.yearly and self.span >= YEARLY.min_span)
-        weekly = WEEKLY.waves(days, settings.weekly and self.span >= WEEKLY.min_span)
-        self.n_yearly = yearly.shape[1]
-        smooth = np.column_stack([np.ones(len(days)), time, yearly, weekly])
-        season_penalty = max(values[sound].var() / SEASON_SCALE**2, _MIN_RIDGE)
-        ridge = np.diag([0, 0, *[season_penalty] * (smooth.shape[1] - 2)])
-
-        self.explained = np.linalg.solve(smooth[sound].T @ smooth[sound] + ridge, smooth[sound].T @ targets[sound])
-        self.left_over = targets - smooth @ self.explained
-        self.moments = self.left_over[sound].T @ self.left_over[sound] + self.explained.T @ ridge @ self.explained
-
-    def model(self, bends: np.ndarray) -> Model:
-        """The model that goes with the chosen bends, in units of price and days."""
-        mix, used = np.append(-bends, 1.0), np.flatnonzero(bends)
-        weights, errors = self.explained @ mix * self.scale, self.left_over @ mix
-        bent = self.bend_days[used], bends[used] * self.scale / self.span
-        seasons = np.split(weights[2:], [self.n_yearly])
-        model = Model(weights[0], weights[1] / self.span, *bent, self.splits.days, *seasons)
-        if len(self.splits.days):
-            model = _with_ramps(model, self.splits)
-            errors = (self.closes - model.values(self.days, self.days[0])) / self.scale
-        if len(self.splits.days) or not self.sound.all():
-            model, errors = self._no_worse_than_the_line(model, errors)
-        return model._replace(train_rmse=np.sqrt(np.mean(errors**2)) * self.scale)
-
-    def _no_worse_than_the_line(self, model: Model, errors: np.ndarray) -> tuple[Model, np.ndarray]:
-        intercept, slope = np.polynomial.polynomial.polyfit(self.elapsed, self.closes / self.scale, 1)
-        line_errors = self.closes / self.scale - intercept - slope * self.elapsed
+        self.bend_days = np.take_along_axis(self.elapsed, _bend_places(sound), axis=1)
+
+        # One column per bend, and the closes last.
+        targets = np.empty((*days.shape, BENDS + 1))
+        np.maximum(time[..., None] - (self.bend_days / self.span)[:, None], 0, out=targets[..., :-1])
+        targets[..., -1] = values
+
+        yearly, weekly = YEARLY.waves(days, has_yearly), WEEKLY.waves(days, has_weekly)
+        self.n_yearly = yearly.shape[-1]
+        smooth = np.dstack([np.ones(days.shape), time, yearly, weekly])
+        season_penalty = np.maximum(values.var(axis=1, where=sound) / SEASON_SCALE**2, _MIN_RIDGE)
+        ridge = np.diag(np.arange(smooth.shape[-1]) >= 2) * season_penalty[:, None, None]
+
+        seen = smooth * sound[..., None]
+        self.explained = np.linalg.solve(seen.mT @ smooth + ridge, seen.mT @ targets)
+        self.left_over = np.subtract(targets, smooth @ self.explained, out=targets)
+        seen = self.left_over if sound.all() else self.left_over * sound[..., None]
+        self.moments = seen.mT @ seen + self.explained.mT @ ridge @ self.explained
+
+    def models(self, bends: np.ndarray) -> Iterator[Model]:
+        """The models that go with the chosen bends, in units of price and days."""
+        mix = np.column_stack([-bends, np.ones(len(bends))])[..., None]
+        weights, errors = (self.explained @ mix)[..., 0] * self.scale, (self.left_over @ mix)[..., 0]
+        slopes, sizes = weights[:, 1] / self.span[:, 0], bends * self.scale / self.span
+        yearly, weekly = np.split(weights[:, 2:], [self.n_yearly], axis=1)
+        rmse, no_days = np.sqrt(np.mean(errors**2, axis=1)) * self.scale[:, 0], np.empty(0, self.elapsed.dtype)
+        for row, used in enumerate(bends != 0):
+            bent = self.bend_days[row][used], sizes[row][used]
+            model = Model(weights[row, 0], slopes[row], *bent, no_days, yearly[row], weekly[row], rmse[row])
+            is_plain = row not in self.splits and self.n_sound[row] == errors.shape[1]
+            yield model if is_plain else self._with_jumps(row, model, errors[row])
+
+    def _with_jumps(self, row: int, model: Model, errors: np.ndarray) -> Model:
+        """The model of a series with splits or bad prints: with its ramps, and not much worse than the line."""
+        days, elapsed, closes, scale = self.days[row], self.elapsed[row], self.closes[row], self.scale[row, 0]
+        if splits := self.splits.get(row):
+            model = _with_ramps(model._replace(split_days=splits.days), splits)
+            errors = (closes - model.values(days, days[0])) / scale
+        intercept, slope = np.polynomial.polynomial.polyfit(elapsed, closes / scale, 1)
+        line_errors = closes / scale - intercept - slope * elapsed
         own = _share_within_bound(errors, line_errors)
-        blend = model._replace(
-            intercept=own * model.intercept + (1 - own) * intercept * self.scale,
-            slope=own * model.slope + (1 - own) * slope * self.scale,
+        return model._replace(
+            intercept=own * model.intercept + (1 - own) * intercept * scale,
+            slope=own * model.slope + (1 - own) * slope * scale,
             **{part: own * getattr(model, part) for part in ("bend_sizes", "season", "week_season")},
+            train_rmse=np.sqrt(np.mean((own * errors + (1 - own) * line_errors) ** 2)) * scale,
         )
-        return blend, own * errors + (1 - own) * line_errors
+
+
+def _bend_places(sound: np.ndarray) -> np.ndarray:
+    """Evenly spaced sound closes of each series. A short one's spare bends lie on its last day, where they are void."""
+    last = np.maximum((sound.sum(axis=1, keepdims=True) * BEND_RANGE).astype(int) - 1, 0)
+    numbers = np.arange(1, BENDS + 1)
+    spaced = np.minimum((numbers * (last / np.clip(last, 1, BENDS))).round().astype(int), last)
+    return np.where(numbers <= last, np.take_along_axis(sound_first(sound), spaced, axis=1), -1)
 
 
 def _with_ramps(model: Model, splits: Splits) -> Model:
@@ -167,11 +211,59 @@ def fit_trend_and_season(
     a Laplace prior, and the noise level is estimated with them. The solution is exact, so a series gets the same
     model in whatever batch it arrives.
     """
-    if not (series := list(map(_Series, days, closes, settings))):
-        return []
-    sizes, flexibility = [each.sound.sum() for each in series], [each.flexibility for each in settings]
-    bends = most_probable_bends(np.stack([each.moments for each in series]), np.array(sizes), np.array(flexibility))
-    return [each.model(found) for each, found in zip(series, bends)]
+    days, closes, models = list(days), list(closes), {}
+    flexibility = np.array([each.flexibility for each in settings])
+    for search in _searches(days, closes, settings):
+        moments = np.concatenate([stack.moments for _, stack in search])
+        sizes = np.concatenate([stack.n_sound for _, stack in search])
+        bends = most_probable_bends(moments, sizes, flexibility[[row for rows, _ in search for row in rows]])
+        for rows, stack in search:
+            models.update(zip(rows, stack.models(bends[: len(rows)])))
+            bends = bends[len(rows) :]
+    return [models[row] for row in range(len(models))]
+
+
+def _searches(
+    days: Sequence[np.ndarray], closes: Sequence[np.ndarray], settings: Sequence[ModelSettings]
+) -> Iterator[list[tuple[Sequence[int], _Stack]]]:
+    """The series in stacks, with their indexes, as many at a time as one search for bends takes."""
+    shapes = []
+    for known, chosen in zip(days, settings):
+        span = int(known[-1] - known[0])
+        seasons = chosen.yearly and span >= YEARLY.min_span, chosen.weekly and span >= WEEKLY.min_span
+        shapes.append((len(known), *seasons))
+    search, points = [], 0
+    for rows in stacks(shapes):
+        length, *seasons = shapes[rows[0]]
+        search.append((rows, _Stack(stacked(days, rows), stacked(closes, rows), *seasons)))
+        # However short a series is, its moments and their copy take the room of twice as many points as bends.
+        points += len(rows) * (length + 2 * BENDS)
+        if points >= _POINTS_PER_SEARCH:
+            yield search
+            search, points = [], 0
+    if search:
+        yield search
+
+
+def _solve_active(moments: np.ndarray, rows: np.ndarray, sign: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Solve for the bends in use, against the closes and against their signs; and the moments of both solutions.
+
+    Few bends are in use at a time, so only they enter a system, whose size depends on its own series alone.
+    """
+    active = sign != 0
+    solved, fitted = np.zeros((2, 2, len(rows), BENDS))
+    widths = -(-active.sum(axis=1) // _SYSTEM_STEP) * _SYSTEM_STEP
+    for width in np.unique(widths[widths > 0]):
+        some = np.flatnonzero(widths == width)
+        chosen = some[:, None], np.argsort(~active[some], kind="stable")[:, :width]
+        used, (series, bend) = active[chosen], (rows[some, None], chosen[1])
+        lines = moments[series, bend]
+        system = moments[series[..., None], bend[..., None], bend[:, None]] * (used[:, None] & used[..., None])
+        np.einsum("sii->si", system)[:] += ~used + _ROUNDING
+        found = np.linalg.solve(system, np.stack([lines[..., -1] * used, sign[chosen]], axis=-1))
+        solved[:, *chosen] = np.moveaxis(found, -1, 0)
+        fitted[:, some] = np.moveaxis(found.mT @ lines, 1, 0)[..., :-1]
+    return solved, fitted
 
 
 def most_probable_bends(moments: np.ndarray, sizes: np.ndarray, flexibility: np.ndarray) -> np.ndarray:
@@ -184,12 +276,10 @@ def most_probable_bends(moments: np.ndarray, sizes: np.ndarray, flexibility: np.
     reached, slack = np.full(len(moments), np.finfo(float).max), np.full(len(moments), _ROUNDING)
     rows = np.arange(len(moments))
     while len(rows):
-        gram, cross, total, sign = moments[rows, :-1, :-1], moments[rows, :-1, -1], moments[rows, -1, -1], signs[rows]
+        cross, total, sign = moments[rows, -1, :-1], moments[rows, -1, -1], signs[rows]
         active = sign != 0
-        system = gram * (active[:, None] & active[:, :, None]) + np.eye(BENDS) * (~active + _ROUNDING)[:, None]
-        solved = np.linalg.solve(system, np.stack([cross * active, sign], axis=-1))
         # At penalty p the bends are free - p * shrink, and the errors pull on each with pull + p * drag.
-        (free, shrink), (fitted, drag) = np.moveaxis(solved, -1, 0), np.moveaxis(gram @ solved, -1, 0)
+        (free, shrink), (fitted, drag) = _solve_active(moments, rows, sign)
         pull = cross - fitted
         with np.errstate(divide="ignore", invalid="ignore"):
             leaves = np.where(free * sign < 0, free / shrink, 0)

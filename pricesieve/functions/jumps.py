@@ -32,16 +32,31 @@ def sound_closes(closes: np.ndarray) -> np.ndarray:
     """Which closes are no bad prints. In a series too short or too wild to tell, all count as sound.
 
     Two last closes that agree with each other are sound however far off they are: a split may be that recent.
+    ``closes`` is one series, or has a row per series.
     """
-    if len(closes) >= BAD_PRINT_WINDOW:
-        reach = BAD_PRINT_WINDOW // 2
-        mirrored = np.concatenate([closes[reach:0:-1], closes, closes[-2 : -reach - 2 : -1]])
-        typical = np.sort(sliding_window_view(mirrored, BAD_PRINT_WINDOW))[:, reach]
-        sound = np.abs(closes - typical) <= BAD_PRINT_SHARE * np.abs(typical)
-        sound[-2:] |= JUMP_DOWN * closes[-2] < closes[-1] < JUMP_UP * closes[-2]
-        if 2 * sound.sum() > len(closes):
-            return sound
-    return np.ones(len(closes), bool)
+    if (length := closes.shape[-1]) < BAD_PRINT_WINDOW:
+        return np.ones(closes.shape, bool)
+    reach = BAD_PRINT_WINDOW // 2
+    mirrored = np.concatenate([closes[..., reach:0:-1], closes, closes[..., -2 : -reach - 2 : -1]], axis=-1)
+    typical = np.sort(sliding_window_view(mirrored, BAD_PRINT_WINDOW, axis=-1))[..., reach]
+    sound = np.abs(closes - typical) <= BAD_PRINT_SHARE * np.abs(typical)
+    before, last = closes[..., -2:-1], closes[..., -1:]
+    sound[..., -2:] |= (JUMP_DOWN * before < last) & (last < JUMP_UP * before)
+    return sound | (2 * sound.sum(axis=-1, keepdims=True) <= length)
+
+
+def sound_first(sound: np.ndarray) -> np.ndarray:
+    """Per series, the places of its sound closes in their order, and then those of the others."""
+    return np.argsort(~sound, kind="stable")
+
+
+def splits_by_row(days: np.ndarray, closes: np.ndarray, sound: np.ndarray) -> dict[int, Splits]:
+    """The splits of those series, one per row, that have any. Only the few with a jump are searched."""
+    packed = np.take_along_axis(np.where(sound & (closes > 0), closes, np.nan), sound_first(sound), axis=1)
+    ratios = packed[:, 1:] / packed[:, :-1]
+    jumping = np.flatnonzero(((ratios >= JUMP_UP) | (ratios <= JUMP_DOWN)).any(axis=1)).tolist()
+    found = {row: find_splits(days[row, sound[row]], closes[row, sound[row]]) for row in jumping}
+    return {row: splits for row, splits in found.items() if len(splits.days)}
 
 
 def find_splits(days: np.ndarray, closes: np.ndarray) -> Splits:

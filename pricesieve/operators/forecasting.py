@@ -33,7 +33,8 @@ MODEL_SCHEMA = (
 
 # In logarithms. It keeps the band finite on any date.
 _WIDEST_BAND = 50.0
-_SERIES_PER_SOLVE = 128
+# Enough that many are of one length, and can be fitted together.
+_SERIES_PER_SOLVE = 4096
 
 
 def gather_points(rows: DataFrame, use: Column | None = None, **more: Column) -> DataFrame:
