@@ -118,3 +118,8 @@ def test_a_backfill_runs_in_as_many_partitions_as_the_feed_needs(spark, feed_dir
 def test_each_version_of_the_editions_shuffles_the_feed_once(spark, feed_dir, plan_of):
     assert not re.search(r"hashpartitioning\(figi#\d+, dt#", plan_of(JOBS["report_revisions"](spark, feed_dir)))
     assert_spread_and_right(spark, feed_dir, plan_of, "report_revisions")
+
+
+def test_first_and_corrected_editions_take_one_shuffle_of_the_feed_each(spark, feed_dir, shuffles):
+    assert_same(JOBS["report_republish"](spark, feed_dir), run_sql(feed_dir, STATEMENTS["report_republish"]))
+    assert shuffles == [12, 12]
