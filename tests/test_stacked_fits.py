@@ -51,3 +51,9 @@ def test_only_a_series_with_a_jump_is_searched_for_splits(monkeypatch):
     found = jumps.splits_by_row(np.tile(np.arange(40), (20, 1)), series, jumps.sound_closes(series))
     assert {row: splits.days.tolist() for row, splits in found.items()} == {7: [30]}
     assert find_splits.call_count == 1
+
+
+def test_the_bands_of_earlier_origins_are_found_together(monkeypatch):
+    sound_closes = spy_on(monkeypatch, bands, "sound_closes")
+    fitted(walks(100, 40))
+    assert sound_closes.call_count < 200
