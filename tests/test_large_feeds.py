@@ -123,3 +123,9 @@ def test_each_version_of_the_editions_shuffles_the_feed_once(spark, feed_dir, pl
 def test_first_and_corrected_editions_take_one_shuffle_of_the_feed_each(spark, feed_dir, shuffles):
     assert_same(JOBS["report_republish"](spark, feed_dir), run_sql(feed_dir, STATEMENTS["report_republish"]))
     assert shuffles == [12, 12]
+
+
+def test_settings_are_swept_in_as_many_partitions_as_the_feed_needs(spark, feed_dir, shuffles):
+    swept = JOBS["screen_parameter_sweep"](spark, feed_dir)
+    assert_same(swept, run_sql(feed_dir, STATEMENTS["screen_parameter_sweep"]))
+    assert shuffles == [12]
