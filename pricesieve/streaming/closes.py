@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
 from pricesieve.functions.times import month_label
-from pricesieve.operators.closes import deliveries, winners
+from pricesieve.operators.closes import deliveries, series_winners, winners
 from pricesieve.operators.forecasting import predict
 from pricesieve.operators.segments import month_segments, stats_from_months
 from pricesieve.sinks.derived import DerivedTable
@@ -84,7 +84,7 @@ def keep_scores(candles: DataFrame, models: DataFrame, output: str) -> DataStrea
     scores = score_table(candles.sparkSession, output)
 
     def take(batch: DataFrame, _: int) -> None:
-        closes = winners(deliveries(batch), catalog=models)
+        closes = series_winners(deliveries(batch), models)
         scored = predict(closes, models, "dt").where(F.col("dt") > F.col("last_ds"))
         outside = ~F.col("closed").between(F.col("yhat_lower"), F.col("yhat_upper"))
         scores.add(scored.withColumn("outside", outside))

@@ -129,3 +129,8 @@ def test_settings_are_swept_in_as_many_partitions_as_the_feed_needs(spark, feed_
     swept = JOBS["screen_parameter_sweep"](spark, feed_dir)
     assert_same(swept, run_sql(feed_dir, STATEMENTS["screen_parameter_sweep"]))
     assert shuffles == [12]
+
+
+def test_a_batch_of_closes_is_shuffled_to_its_models_like_the_feed_that_they_were_fitted_to(spark, feed_dir, shuffles):
+    assert JOBS["stream_forecast_alerts"](spark, feed_dir).count() == 24
+    assert shuffles == [12, 12]
