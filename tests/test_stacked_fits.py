@@ -57,3 +57,11 @@ def test_the_bands_of_earlier_origins_are_found_together(monkeypatch):
     sound_closes = spy_on(monkeypatch, bands, "sound_closes")
     fitted(walks(100, 40))
     assert sound_closes.call_count < 200
+
+
+def test_only_the_bends_in_use_are_solved_for(monkeypatch):
+    solve = spy_on(monkeypatch, np.linalg, "solve")
+    days = np.arange(100)
+    (model,) = fit_trend_and_season([days], [(100 + np.abs(days - 40)) * walks(1, 100)[0]], [ModelSettings()])
+    assert len(model.bend_days) > 0
+    assert max(call.args[0].shape[-1] for call in solve.call_args_list) < fitting.BENDS
