@@ -65,3 +65,13 @@ def test_only_the_bends_in_use_are_solved_for(monkeypatch):
     (model,) = fit_trend_and_season([days], [(100 + np.abs(days - 40)) * walks(1, 100)[0]], [ModelSettings()])
     assert len(model.bend_days) > 0
     assert max(call.args[0].shape[-1] for call in solve.call_args_list) < fitting.BENDS
+
+
+def test_a_seasons_waves_are_computed_once_for_all_days(monkeypatch):
+    days = np.arange(-2000, 20_000, 7)
+    angles = np.outer(days % 365.25, np.arange(1, 11)) * (2 * np.pi / 365.25)
+    expected = np.hstack([np.sin(angles), np.cos(angles)])
+    fitting.YEARLY.waves(days[:1], True)
+    sine = spy_on(monkeypatch, np, "sin")
+    assert np.array_equal(fitting.YEARLY.waves(days, True), expected)
+    assert not sine.called
