@@ -94,7 +94,7 @@ def final_stats(
     length = F.col("days") * MICROS_PER_DAY
     last_end = F.least(F.col("at") + length, F.lit(to_micros(period.end)))
     paired = (
-        price_steps(finalists)
+        price_steps(finalists, within=["slot"])
         .join(_subscriptions(catalog, reports), "figi")
         .withColumn("end", F.explode(_dues_between(F.col("at"), last_end)))
         .withColumn("start", F.col("end") - length)

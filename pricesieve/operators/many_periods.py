@@ -29,17 +29,22 @@ from pricesieve.periods import Period, from_micros, to_micros
 _STRETCH_MICROS = 32 * MICROS_PER_DAY
 
 
-def price_steps(finalists: DataFrame) -> DataFrame:
+def price_steps(finalists: DataFrame, within: Sequence[str] = ()) -> DataFrame:
     """``figi, at, superseded_at, previous_at, ratio`` for deliveries with distinct times.
 
     A date may have several finalists: if a period ends between two candles of one date, the earlier
     is that period's close. ``superseded_at`` is the time of the date's next candle. ``ratio`` is
     against the last candle of an earlier date, whose time is ``previous_at``.
+
+    The columns ``within`` tell a date's finalists apart, and rise with their time. The finalists were picked in that
+    order, so they need not be sorted again.
     """
-    in_time = Window.partitionBy("figi").orderBy("at")
+    in_time = Window.partitionBy("figi").orderBy("dt", *within)
     so_far = in_time.rowsBetween(Window.unboundedPreceding, Window.currentRow)
     neighbours = finalists.withColumn("at", F.unix_micros("time")).select(
         "figi",
+        "dt",
+        *within,
         "at",
         "closed",
         F.when(F.lead("dt").over(in_time) == F.col("dt"), F.lead("at").over(in_time)).alias("superseded_at"),
@@ -99,7 +104,7 @@ def requested_stats(catalog: DataFrame, candles: DataFrame, requests: DataFrame)
     slot = F.array_size(F.filter("cuts", lambda cut: cut <= F.col("time")))
     slotted = look_up(delivered, cuts, ["dt"], "left").withColumn("slot", slot)
     wanted = look_up(catalog.select("figi", *MARKET), requests.select(*MARKET).distinct(), MARKET, "left_semi")
-    steps = price_steps(series_winners(slotted, wanted, within=["slot"])).join(wanted, "figi")
+    steps = price_steps(series_winners(slotted, wanted, within=["slot"]), within=["slot"]).join(wanted, "figi")
 
     labels = [name for name in requests.columns if name not in ("date_from", "date_to", *MARKET)]
     stretches = F.explode(F.sequence(stretch("start"), stretch("end"))).alias("stretch")

@@ -127,3 +127,8 @@ def test_models_are_fitted_once(spark, awkward_dir, plan_of, name):
 )
 def test_no_nested_loop_no_single_task_and_no_python(spark, awkward_dir, plan_of, many_partitions, name):
     assert not re.search("Cartesian|NestedLoop|SinglePartition|Python", plan_of(JOBS[name](spark, awkward_dir)))
+
+
+def test_the_steps_of_all_editions_reuse_the_sort_that_picks_the_closes(spark, awkward_dir, plan_of):
+    stats = final_stats(*load_market(spark, awkward_dir), REPORTS, Period(end=at("2021-11-15")))
+    assert [step.split()[0] for step in steps_above_the_feed(plan_of(stats))].count("Sort") == 1
