@@ -40,16 +40,28 @@ def _schedules(reports: Sequence[Report]) -> Column:
     )
 
 
+def _markets(reports: Sequence[Report]) -> Column:
+    """Each ``report, currency`` that is ranked on its own. A ``market`` is a place in this list."""
+    markets = sorted({(report.kind, currency) for report in reports for currency in report.currencies})
+    named = ({"report": kind, "currency": currency} for kind, currency in markets)
+    return records(named, "report string, currency string")
+
+
 def _subscriptions(catalog: DataFrame, reports: Sequence[Report]) -> DataFrame:
-    """A row per instrument and report that covers it, with the report's schedule."""
+    """A row per instrument and report that covers it, with its ``market`` and the report's schedule."""
     paired = catalog.select("figi", "kind", "currency", F.inline(_schedules(reports)))
     covered = (F.col("kind") == F.col("report")) & F.array_contains("currencies", F.col("currency"))
-    return paired.where(covered).select("figi", "report", "days", "anchor", "step")
+    market = F.array_position(_markets(reports), F.struct("report", "currency")).cast("int")
+    return paired.where(covered).select("figi", "report", market.alias("market"), "days", "anchor", "step")
 
 
-def _with_market(stats: DataFrame, catalog: DataFrame) -> DataFrame:
-    """Add ``report`` and ``currency`` last, so that the rows repeated per edition carry no text but the figi."""
-    return stats.join(catalog.select("figi", F.col("kind").alias("report"), "currency"), "figi")
+def _with_market(stats: DataFrame, reports: Sequence[Report]) -> DataFrame:
+    """Spell out ``market`` last, so that the rows repeated per edition carry no text but the figi.
+
+    A join with the catalog would sort the statistics, which outnumber the closes.
+    """
+    market = F.element_at(_markets(reports), F.col("market"))
+    return stats.withColumns({name: market[name] for name in ("report", "currency")}).drop("market")
 
 
 def _last_due(instant: Column) -> Column:
@@ -103,7 +115,7 @@ def final_stats(
         paired = paired.where(F.col("start") >= to_micros(period.start))
     if only is not None:
         paired = join_lookup(paired, only.select("report", "end"), ["report", "end"])
-    return _with_market(stats_of_steps(paired, ["days", "end"]), catalog)
+    return _with_market(stats_of_steps(paired, ["market", "days", "end"]), reports)
 
 
 def timely_deliveries(catalog: DataFrame, delivered: DataFrame, reports: Sequence[Report]) -> DataFrame:
@@ -136,7 +148,7 @@ def first_known_stats(
     expiry = F.least(F.unix_micros("time") + F.col("days") * MICROS_PER_DAY, F.col("beaten"), F.lit(to_micros(until)))
     subscribed = spans.join(_subscriptions(catalog, reports), "figi")
     paired = subscribed.withColumn("end", F.explode(_dues_between(_not_before(visible, after), expiry)))
-    return _with_market(series_stats(paired, "days", "end"), catalog)
+    return _with_market(series_stats(paired, "market", "days", "end"), reports)
 
 
 def edition_deliveries(candles: DataFrame, reports: Sequence[Report], after: datetime | None = None) -> DataFrame:

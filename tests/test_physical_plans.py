@@ -8,7 +8,7 @@ import pytest
 from pricesieve import Period
 from pricesieve.cli import JOBS
 from pricesieve.operators import closes, joins
-from pricesieve.operators.editions import final_stats
+from pricesieve.operators.editions import final_stats, first_known_stats, timely_deliveries
 from pricesieve.operators.many_periods import requested_stats
 from pricesieve.operators.reports import REPORTS
 from pricesieve.plans import history, screens, statistics
@@ -132,3 +132,14 @@ def test_no_nested_loop_no_single_task_and_no_python(spark, awkward_dir, plan_of
 def test_the_steps_of_all_editions_reuse_the_sort_that_picks_the_closes(spark, awkward_dir, plan_of):
     stats = final_stats(*load_market(spark, awkward_dir), REPORTS, Period(end=at("2021-11-15")))
     assert [step.split()[0] for step in steps_above_the_feed(plan_of(stats))].count("Sort") == 1
+
+
+def test_statistics_get_their_market_without_a_sort_or_a_join(spark, awkward_dir, plan_of, many_partitions):
+    (catalog, candles), until = load_market(spark, awkward_dir), at("2021-11-15")
+    timely = timely_deliveries(catalog, closes.deliveries(candles), REPORTS)
+    first_known = first_known_stats(catalog, timely, REPORTS, until)
+    for stats in (first_known, final_stats(catalog, candles, REPORTS, Period(end=until))):
+        above_the_aggregate, found, _ = plan_of(stats).partition("stddev_samp")
+        assert found and not re.search("Sort|Join|Exchange", above_the_aggregate)
+        markets = rows_of(stats.select("figi", "report", "currency").distinct())
+        assert markets and set(markets) <= set(rows_of(catalog, "figi", "kind", "currency"))
