@@ -97,6 +97,35 @@ class Model(NamedTuple):
         return values
 
 
+class Fits(NamedTuple):
+    """Series of one length, a row each: their indexes, their models, which closes were sound and the values fitted."""
+
+    rows: Sequence[int]
+    models: list[Model]
+    days: np.ndarray
+    closes: np.ndarray
+    sound: np.ndarray
+    fitted: np.ndarray
+
+
+def stacked_values(models: Sequence[Model], days: np.ndarray, first_days: np.ndarray) -> np.ndarray:
+    """``Model.values`` of each model, on its own row of ``days``."""
+    counts = np.array([len(model.bend_days) for model in models])
+    used = np.arange(counts.max()) < counts[:, None]
+    bend_days, bend_sizes = np.zeros((2, *used.shape))
+    bend_days[used] = np.concatenate([model.bend_days for model in models])
+    bend_sizes[used] = np.concatenate([model.bend_sizes for model in models])
+    lines, elapsed = np.array([(model.intercept, model.slope) for model in models]), days - first_days[:, None]
+    values = lines[:, :1] + lines[:, 1:] * elapsed
+    for day, size in zip(bend_days.T, bend_sizes.T):
+        values += np.maximum(elapsed - day[:, None], 0) * size[:, None]
+    for row, model in enumerate(models):
+        for season, weights in ((YEARLY, model.season), (WEEKLY, model.week_season)):
+            if len(weights):
+                values[row] += season.waves(days[row], True) @ weights
+    return values
+
+
 def stacks(shapes: Sequence[tuple]) -> Iterator[tuple[int, ...]]:
     """The indexes of series of equal shape, a bounded number of points at a time. A shape starts with a length."""
     for shape, rows in groupby(sorted(range(len(shapes)), key=shapes.__getitem__), shapes.__getitem__):
@@ -118,7 +147,7 @@ class _Stack:
 
     def __init__(self, days: np.ndarray, closes: np.ndarray, has_yearly: bool, has_weekly: bool) -> None:
         self.days, self.elapsed, self.closes = days, days - days[:, :1], closes
-        sound = sound_closes(closes)
+        self.sound = sound = sound_closes(closes)
         self.n_sound, self.splits = sound.sum(axis=1), splits_by_row(self.elapsed, closes, sound)
         adjusted = closes.astype(float)
         for row, splits in self.splits.items():
@@ -146,21 +175,23 @@ class _Stack:
         seen = self.left_over if sound.all() else self.left_over * sound[..., None]
         self.moments = seen.mT @ seen + self.explained.mT @ ridge @ self.explained
 
-    def models(self, bends: np.ndarray) -> Iterator[Model]:
+    def fits(self, rows: Sequence[int], bends: np.ndarray) -> Fits:
         """The models that go with the chosen bends, in units of price and days."""
         mix = np.column_stack([-bends, np.ones(len(bends))])[..., None]
         weights, errors = (self.explained @ mix)[..., 0] * self.scale, (self.left_over @ mix)[..., 0]
         slopes, sizes = weights[:, 1] / self.span[:, 0], bends * self.scale / self.span
         yearly, weekly = np.split(weights[:, 2:], [self.n_yearly], axis=1)
         rmse, no_days = np.sqrt(np.mean(errors**2, axis=1)) * self.scale[:, 0], np.empty(0, self.elapsed.dtype)
+        models = []
         for row, used in enumerate(bends != 0):
             bent = self.bend_days[row][used], sizes[row][used]
-            model = Model(weights[row, 0], slopes[row], *bent, no_days, yearly[row], weekly[row], rmse[row])
-            is_plain = row not in self.splits and self.n_sound[row] == errors.shape[1]
-            yield model if is_plain else self._with_jumps(row, model, errors[row])
+            models.append(Model(weights[row, 0], slopes[row], *bent, no_days, yearly[row], weekly[row], rmse[row]))
+        for row in {*self.splits, *np.flatnonzero(self.n_sound < errors.shape[1]).tolist()}:
+            models[row], errors[row] = self._with_jumps(row, models[row], errors[row])
+        return Fits(rows, models, self.days, self.closes, self.sound, self.closes - errors * self.scale)
 
-    def _with_jumps(self, row: int, model: Model, errors: np.ndarray) -> Model:
-        """The model of a series with splits or bad prints: with its ramps, and not much worse than the line."""
+    def _with_jumps(self, row: int, model: Model, errors: np.ndarray) -> tuple[Model, np.ndarray]:
+        """Model and errors of a series with splits or bad prints: with its ramps, and not much worse than the line."""
         days, elapsed, closes, scale = self.days[row], self.elapsed[row], self.closes[row], self.scale[row, 0]
         if splits := self.splits.get(row):
             model = _with_ramps(model._replace(split_days=splits.days), splits)
@@ -168,12 +199,14 @@ class _Stack:
         intercept, slope = np.polynomial.polynomial.polyfit(elapsed, closes / scale, 1)
         line_errors = closes / scale - intercept - slope * elapsed
         own = _share_within_bound(errors, line_errors)
-        return model._replace(
+        errors = own * errors + (1 - own) * line_errors
+        blend = model._replace(
             intercept=own * model.intercept + (1 - own) * intercept * scale,
             slope=own * model.slope + (1 - own) * slope * scale,
             **{part: own * getattr(model, part) for part in ("bend_sizes", "season", "week_season")},
-            train_rmse=np.sqrt(np.mean((own * errors + (1 - own) * line_errors) ** 2)) * scale,
+            train_rmse=np.sqrt(np.mean(errors**2)) * scale,
         )
+        return blend, errors
 
 
 def _bend_places(sound: np.ndarray) -> np.ndarray:
@@ -211,16 +244,24 @@ def fit_trend_and_season(
     a Laplace prior, and the noise level is estimated with them. The solution is exact, so a series gets the same
     model in whatever batch it arrives.
     """
-    days, closes, models = list(days), list(closes), {}
+    models = {}
+    for fits in fit_in_stacks(list(days), list(closes), settings):
+        models.update(zip(fits.rows, fits.models))
+    return [models[row] for row in range(len(models))]
+
+
+def fit_in_stacks(
+    days: Sequence[np.ndarray], closes: Sequence[np.ndarray], settings: Sequence[ModelSettings]
+) -> Iterator[Fits]:
+    """The fits of ``fit_trend_and_season``, a stack of series at a time."""
     flexibility = np.array([each.flexibility for each in settings])
     for search in _searches(days, closes, settings):
         moments = np.concatenate([stack.moments for _, stack in search])
         sizes = np.concatenate([stack.n_sound for _, stack in search])
         bends = most_probable_bends(moments, sizes, flexibility[[row for rows, _ in search for row in rows]])
         for rows, stack in search:
-            models.update(zip(rows, stack.models(bends[: len(rows)])))
+            yield stack.fits(rows, bends[: len(rows)])
             bends = bends[len(rows) :]
-    return [models[row] for row in range(len(models))]
 
 
 def _searches(

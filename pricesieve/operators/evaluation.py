@@ -22,11 +22,18 @@ def _on_held_out(models: DataFrame) -> DataFrame:
     return evaluate(models.select("*", F.inline("held_out")).drop("held_out"), F.date_from_unix_date("day"))
 
 
-def backtest(split: DataFrame, settings: ModelSettings, *, with_band: bool = False) -> DataFrame:
-    """Every row of a split, with the values of a model fitted to the instrument's train rows alone."""
-    series = gather_points(split, F.col("split") == "train").where(F.size("points") >= MIN_POINTS)
-    series = series.withColumn("last_y", F.element_at("points.y", -1))
-    return predict(split, fit_models(series, settings, with_band=with_band))
+def backtest(
+    split: DataFrame, settings: ModelSettings, *, with_band: bool = False, test_only: bool = False
+) -> DataFrame:
+    """Every row of a split, with the values of a model fitted to the instrument's train rows alone.
+
+    With ``test_only``, just the test rows. They travel with their series, so the split is computed only once.
+    """
+    is_train, row = F.col("split") == "train", F.struct(*split.drop("figi").columns)
+    carried = {"tested": F.collect_list(F.when(~is_train, row))} if test_only else {}
+    series = gather_points(split, is_train, **carried).where(F.size("points") >= MIN_POINTS)
+    models = fit_models(series.withColumn("last_y", F.element_at("points.y", -1)), settings, with_band=with_band)
+    return evaluate(models.select("*", F.inline("tested")).drop("tested")) if test_only else predict(split, models)
 
 
 def held_out_errors(backtested: DataFrame) -> DataFrame:

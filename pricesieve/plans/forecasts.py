@@ -293,7 +293,8 @@ def forecast_horizon_errors(
 ) -> DataFrame:
     """Show how far ahead the forecasts can be trusted: week by week, their error and how often the band holds."""
     split = load_split(spark, data_dir, period, test_share, figi, entries)
-    return errors_by_horizon(backtest(split, ModelSettings(flexibility, yearly, weekly), with_band=True))
+    settings = ModelSettings(flexibility, yearly, weekly)
+    return errors_by_horizon(backtest(split, settings, with_band=True, test_only=True))
 
 
 def forecast_cross_validation(

@@ -75,3 +75,22 @@ def test_a_seasons_waves_are_computed_once_for_all_days(monkeypatch):
     sine = spy_on(monkeypatch, np, "sin")
     assert np.array_equal(fitting.YEARLY.waves(days, True), expected)
     assert not sine.called
+
+
+def test_the_models_of_earlier_origins_are_evaluated_together(monkeypatch):
+    calls, values = [], fitting.Model.values
+    monkeypatch.setattr(fitting.Model, "values", lambda *arguments: calls.append(1) or values(*arguments))
+    fitted(walks(100, 40))
+    assert len(calls) == 100
+
+
+def test_the_values_of_a_stack_are_those_of_its_models():
+    days, series = 3 * np.arange(300), walks(4, 300)
+    # Corrupted on purpose.
+    series[1, 200:] /= 10
+    series[2, 50] *= 100
+    series[3] = 7.0
+    (fits,) = fitting.fit_in_stacks([days] * 4, series, [ModelSettings(weekly=True)] * 4)
+    expected = [model.values(days, 0) for model in fits.models]
+    np.testing.assert_allclose(fits.fitted, expected, rtol=1e-10)
+    np.testing.assert_allclose(fitting.stacked_values(fits.models, fits.days, fits.days[:, 0]), expected, rtol=1e-10)
