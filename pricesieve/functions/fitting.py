@@ -43,7 +43,7 @@ class Season(NamedTuple):
     def waves(self, days: np.ndarray, wanted: bool) -> np.ndarray:
         """A column per sine and then per cosine on each of some epoch days; none if the season is not ``wanted``."""
         cycle = _wave_cycle(self)
-        return cycle[days % len(cycle)] if wanted else np.empty((*days.shape, 0))
+        return cycle.take(days % len(cycle), axis=0) if wanted else np.empty((*days.shape, 0))
 
 
 @cache
@@ -158,10 +158,11 @@ class _Stack:
         time, values = self.elapsed / self.span, adjusted / self.scale
         self.bend_days = np.take_along_axis(self.elapsed, _bend_places(sound), axis=1)
 
-        # One column per bend, and the closes last.
-        targets = np.empty((*days.shape, BENDS + 1))
-        np.maximum(time[..., None] - (self.bend_days / self.span)[:, None], 0, out=targets[..., :-1])
-        targets[..., -1] = values
+        # One curve per bend, and the closes last. The days come last, since NumPy is fastest along a long last axis.
+        targets = np.empty((len(days), BENDS + 1, days.shape[1]))
+        hinges = np.subtract(time[:, None], (self.bend_days / self.span)[..., None], out=targets[:, :-1])
+        hinges.clip(0, 1, out=hinges)
+        targets[:, -1] = values
 
         yearly, weekly = YEARLY.waves(days, has_yearly), WEEKLY.waves(days, has_weekly)
         self.n_yearly = yearly.shape[-1]
@@ -169,16 +170,16 @@ class _Stack:
         season_penalty = np.maximum(values.var(axis=1, where=sound) / SEASON_SCALE**2, _MIN_RIDGE)
         ridge = np.diag(np.arange(smooth.shape[-1]) >= 2) * season_penalty[:, None, None]
 
-        seen = smooth * sound[..., None]
-        self.explained = np.linalg.solve(seen.mT @ smooth + ridge, seen.mT @ targets)
-        self.left_over = np.subtract(targets, smooth @ self.explained, out=targets)
-        seen = self.left_over if sound.all() else self.left_over * sound[..., None]
-        self.moments = seen.mT @ seen + self.explained.mT @ ridge @ self.explained
+        seen = smooth if sound.all() else smooth * sound[..., None]
+        self.explained = np.linalg.solve(seen.mT @ seen + ridge, (targets @ seen).mT)
+        self.left_over = np.subtract(targets, self.explained.mT @ smooth.mT, out=targets)
+        seen = self.left_over if sound.all() else self.left_over * sound[:, None]
+        self.moments = seen @ seen.mT + self.explained.mT @ ridge @ self.explained
 
     def fits(self, rows: Sequence[int], bends: np.ndarray) -> Fits:
         """The models that go with the chosen bends, in units of price and days."""
         mix = np.column_stack([-bends, np.ones(len(bends))])[..., None]
-        weights, errors = (self.explained @ mix)[..., 0] * self.scale, (self.left_over @ mix)[..., 0]
+        weights, errors = (self.explained @ mix)[..., 0] * self.scale, (mix.mT @ self.left_over)[:, 0]
         slopes, sizes = weights[:, 1] / self.span[:, 0], bends * self.scale / self.span
         yearly, weekly = np.split(weights[:, 2:], [self.n_yearly], axis=1)
         rmse, no_days = np.sqrt(np.mean(errors**2, axis=1)) * self.scale[:, 0], np.empty(0, self.elapsed.dtype)
@@ -297,9 +298,9 @@ def _solve_active(moments: np.ndarray, rows: np.ndarray, sign: np.ndarray) -> tu
     for width in np.unique(widths[widths > 0]):
         some = np.flatnonzero(widths == width)
         chosen = some[:, None], np.argsort(~active[some], kind="stable")[:, :width]
-        used, (series, bend) = active[chosen], (rows[some, None], chosen[1])
-        lines = moments[series, bend]
-        system = moments[series[..., None], bend[..., None], bend[:, None]] * (used[:, None] & used[..., None])
+        used, line = active[chosen], rows[some, None] * (BENDS + 1) + chosen[1]
+        lines = moments.reshape(-1, BENDS + 1).take(line, axis=0)
+        system = moments.take(line[..., None] * (BENDS + 1) + chosen[1][:, None]) * (used[:, None] & used[..., None])
         np.einsum("sii->si", system)[:] += ~used + _ROUNDING
         found = np.linalg.solve(system, np.stack([lines[..., -1] * used, sign[chosen]], axis=-1))
         solved[:, *chosen] = np.moveaxis(found, -1, 0)

@@ -94,3 +94,9 @@ def test_the_values_of_a_stack_are_those_of_its_models():
     expected = [model.values(days, 0) for model in fits.models]
     np.testing.assert_allclose(fits.fitted, expected, rtol=1e-10)
     np.testing.assert_allclose(fitting.stacked_values(fits.models, fits.days, fits.days[:, 0]), expected, rtol=1e-10)
+
+
+def test_a_stack_keeps_the_days_of_each_curve_together_in_memory():
+    stack = fitting._Stack(np.tile(np.arange(800), (3, 1)), walks(3, 800), True, False)
+    assert stack.left_over.shape == (3, fitting.BENDS + 1, 800) and stack.left_over.flags.c_contiguous
+    assert np.abs(stack.left_over @ np.vander(np.arange(800) / 800, 2)).max() < 1e-9
