@@ -2,10 +2,10 @@
 
 from __future__ import annotations
 
+from functools import reduce
 from typing import NamedTuple
 
 import numpy as np
-from numpy.lib.stride_tricks import sliding_window_view
 
 # Ratios between successive closes beyond which a split or a bad print is likelier than a real move.
 JUMP_UP = 1.5
@@ -38,13 +38,22 @@ def sound_closes(closes: np.ndarray) -> np.ndarray:
         return np.ones(closes.shape, bool)
     reach = BAD_PRINT_WINDOW // 2
     mirrored = np.concatenate([closes[..., reach:0:-1], closes, closes[..., -2 : -reach - 2 : -1]], axis=-1)
-    typical = np.sort(sliding_window_view(mirrored, BAD_PRINT_WINDOW, axis=-1))[..., reach]
-    sound = np.abs(closes - typical) <= BAD_PRINT_SHARE * np.abs(typical)
+    around = [mirrored[..., shift : shift + length] for shift in range(BAD_PRINT_WINDOW)]
+    # A close near both the lowest and the highest around it is near their median, so few windows need sorting.
+    sound = _is_near(closes, reduce(np.minimum, around)) & _is_near(closes, reduce(np.maximum, around))
+    if sound.all():
+        return sound
+    doubtful = np.nonzero(~sound)
+    sound[doubtful] = _is_near(closes[doubtful], np.sort([each[doubtful] for each in around], axis=0)[reach])
     before, last = closes[..., -2:-1], closes[..., -1:]
     sound[..., -2:] |= (JUMP_DOWN * before < last) & (last < JUMP_UP * before)
     return sound | (2 * sound.sum(axis=-1, keepdims=True) <= length)
 
 
+def _is_near(closes: np.ndarray, typical: np.ndarray) -> np.ndarray:
+    return np.abs(closes - typical) <= BAD_PRINT_SHARE * np.abs(typical)
+
+
 def sound_first(sound: np.ndarray) -> np.ndarray:
     """Per series, the places of its sound closes in their order, and then those of the others."""
     return np.argsort(~sound, kind="stable")

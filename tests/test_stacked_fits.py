@@ -100,3 +100,18 @@ def test_a_stack_keeps_the_days_of_each_curve_together_in_memory():
     stack = fitting._Stack(np.tile(np.arange(800), (3, 1)), walks(3, 800), True, False)
     assert stack.left_over.shape == (3, fitting.BENDS + 1, 800) and stack.left_over.flags.c_contiguous
     assert np.abs(stack.left_over @ np.vander(np.arange(800) / 800, 2)).max() < 1e-9
+
+
+def test_only_the_windows_around_a_doubtful_close_are_sorted(monkeypatch):
+    series, sort = walks(50, 200), spy_on(monkeypatch, np, "sort")
+    # Corrupted on purpose.
+    series[3, 100] *= 100
+    assert np.argwhere(~jumps.sound_closes(series)).tolist() == [[3, 100]]
+    assert sum(np.size(call.args[0]) for call in sort.call_args_list) == jumps.BAD_PRINT_WINDOW**2
+
+
+def test_a_close_is_sound_exactly_if_it_is_near_the_median_around_it():
+    closes = np.random.default_rng(0).choice([6.0, 4.0, 9.0, 3.0, 12.0, 0.0, -6.0], 5000, p=[0.7, *[0.05] * 6])
+    for signed in (closes, -closes):
+        typical = np.median(np.lib.stride_tricks.sliding_window_view(signed, 7), axis=1)
+        assert np.array_equal(jumps.sound_closes(signed)[3:-3], np.abs(signed[3:-3] - typical) <= np.abs(typical) / 2)
