@@ -73,17 +73,21 @@ def series_winners(
     marked, flooding = with_floods(delivered, flood_rows), F.col(FLOODING)
     reduced = winners(marked.where(flooding), within)
     calm = marked.where(~flooding).select(*reduced.columns)
-    n_rows = marked.schema[FLOODING].metadata.get(_CALM_ROWS, 0)
-    return winners(_by_instrument(calm.unionByName(reduced), n_rows), within, catalog=catalog)
+    return winners(_by_instrument(calm.unionByName(reduced), needed_partitions(marked)), within, catalog=catalog)
 
 
-def _by_instrument(rows: DataFrame, n_rows: int) -> DataFrame:
-    """Shuffle about ``n_rows`` by instrument, so that a larger feed makes more partitions and not larger ones.
+def needed_partitions(marked: DataFrame) -> int:
+    """How many partitions the deliveries of ``with_floods`` need, or 0 if they were not counted."""
+    return math.ceil(marked.schema[FLOODING].metadata.get(_CALM_ROWS, 0) / _ROWS_PER_PARTITION)
+
+
+def _by_instrument(rows: DataFrame, needed: int) -> DataFrame:
+    """Shuffle by instrument into the ``needed`` partitions, so that a larger feed makes more and not larger ones.
 
     Spark would stop at the session's number, and merge partitions by their compressed size. They are never fewer
     than that number, or the next join would shuffle them again.
     """
-    spark, needed = rows.sparkSession, math.ceil(n_rows / _ROWS_PER_PARTITION)
+    spark = rows.sparkSession
     usual = int(spark.conf.get("spark.sql.shuffle.partitions"))
     if needed <= min(usual, spark.sparkContext.defaultParallelism):
         return rows.repartition("figi")

@@ -15,10 +15,11 @@ from pyspark.sql import functions as F
 from pricesieve.functions.literals import records
 from pricesieve.functions.prices import finite
 from pricesieve.functions.times import MICROS_PER_DAY, date_of_micros, floor_div, micros_between, utc_date
-from pricesieve.operators.closes import PRECEDENCE, deliveries, series_winners
+from pricesieve.operators.closes import PRECEDENCE, deliveries, needed_partitions, series_winners, with_floods
 from pricesieve.operators.growth import series_stats
 from pricesieve.operators.joins import join_lookup
 from pricesieve.operators.many_periods import price_steps, stats_of_steps
+from pricesieve.operators.ordering import source_tasks, with_source_tasks
 from pricesieve.operators.reports import EDITION, Report, covered_by, places, report_rows
 from pricesieve.periods import Period, to_micros
 
@@ -101,7 +102,7 @@ def final_stats(
     It covers the editions that end by the end of ``period`` and do not start before it. ``only``
     narrows them to its rows of ``report, end``.
     """
-    delivered = deliveries(candles, period).withColumn("slot", _slot(F.col("time"), reports))
+    delivered = with_floods(deliveries(candles, period).withColumn("slot", _slot(F.col("time"), reports)))
     finalists = series_winners(delivered, catalog.where(covered_by(reports)), within=["slot"])
     length = F.col("days") * MICROS_PER_DAY
     last_end = F.least(F.col("at") + length, F.lit(to_micros(period.end)))
@@ -115,7 +116,8 @@ def final_stats(
         paired = paired.where(F.col("start") >= to_micros(period.start))
     if only is not None:
         paired = join_lookup(paired, only.select("report", "end"), ["report", "end"])
-    return _with_market(stats_of_steps(paired, ["market", "days", "end"]), reports)
+    stats = _with_market(stats_of_steps(paired, ["market", "days", "end"]), reports)
+    return with_source_tasks(stats, "end", needed_partitions(delivered))
 
 
 def timely_deliveries(catalog: DataFrame, delivered: DataFrame, reports: Sequence[Report]) -> DataFrame:
@@ -126,8 +128,9 @@ def timely_deliveries(catalog: DataFrame, delivered: DataFrame, reports: Sequenc
     """
     longest = max(report.days for report in reports) * MICROS_PER_DAY
     in_time = delivered.where(micros_between("time", "loaded_at") < longest)
-    slotted = in_time.withColumn("slot", _slot(F.greatest("time", "loaded_at"), reports))
-    return series_winners(slotted, catalog.where(covered_by(reports)), within=["slot"]).drop("slot")
+    slotted = with_floods(in_time.withColumn("slot", _slot(F.greatest("time", "loaded_at"), reports)))
+    timely = series_winners(slotted, catalog.where(covered_by(reports)), within=["slot"]).drop("slot")
+    return with_source_tasks(timely, "time", needed_partitions(slotted))
 
 
 def first_known_stats(
@@ -148,7 +151,8 @@ def first_known_stats(
     expiry = F.least(F.unix_micros("time") + F.col("days") * MICROS_PER_DAY, F.col("beaten"), F.lit(to_micros(until)))
     subscribed = spans.join(_subscriptions(catalog, reports), "figi")
     paired = subscribed.withColumn("end", F.explode(_dues_between(_not_before(visible, after), expiry)))
-    return _with_market(series_stats(paired, "market", "days", "end"), reports)
+    stats = _with_market(series_stats(paired, "market", "days", "end"), reports)
+    return with_source_tasks(stats, "end", source_tasks(timely))
 
 
 def edition_deliveries(candles: DataFrame, reports: Sequence[Report], after: datetime | None = None) -> DataFrame:

@@ -9,6 +9,7 @@ The ``by`` columns must not be null, and ``order`` must leave no ties within a g
 
 from __future__ import annotations
 
+import math
 from collections.abc import Callable, Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
@@ -17,6 +18,7 @@ from pyspark.sql import functions as F
 from pricesieve.functions.literals import constant
 from pricesieve.operators.joins import join_lookup
 from pricesieve.scratch import checkpoint
+from pricesieve.session import session_setting
 
 Order = Sequence[Column | str]
 
@@ -24,6 +26,10 @@ Order = Sequence[Column | str]
 _MEDIAN_RANGES = 16
 _ROWS_PER_PIVOT = 32
 
+# One task ranks as many rows as so many tasks before it have kept of all groups.
+_SOURCES_PER_TASK = 4
+_SOURCE_TASKS = "source_tasks"
+
 
 def _sliced(rows: DataFrame, by: Sequence[str], order: Order) -> DataFrame:
     """Rows with their ``_slice`` and a ``_serial`` that counts up within it.
@@ -69,17 +75,47 @@ def early_rank_limit(spark: SparkSession) -> int:
     return int(spark.conf.get("spark.sql.optimizer.windowGroupLimitThreshold"))
 
 
+def with_source_tasks(rows: DataFrame, column: str, tasks: int) -> DataFrame:
+    """Note in a column's metadata how many tasks compute ``rows``, for ``top_rows`` to size its shuffle by."""
+    return rows.withMetadata(column, {_SOURCE_TASKS: tasks})
+
+
+def source_tasks(rows: DataFrame) -> int:
+    """The number that ``with_source_tasks`` noted, or 0."""
+    return max(field.metadata.get(_SOURCE_TASKS, 0) for field in rows.schema)
+
+
 def top_rows(rows: DataFrame, by: Sequence[str], order: Order, limit: int, name: str) -> DataFrame:
     """The first ``limit`` rows of each group, numbered from 1.
 
     Up to a threshold Spark applies a rank limit before the shuffle, so that a group receives only
-    ``limit`` rows from each task. Beyond it the groups are numbered in slices.
+    ``limit`` rows from each task. Beyond it the groups are numbered in slices. Rows that come from
+    many ``source_tasks`` are ranked at once, and the result is a checkpoint.
     """
     if limit <= early_rank_limit(rows.sparkSession):
         numbered = rows.withColumn(name, F.row_number().over(Window.partitionBy(*by).orderBy(*order)))
     else:
         numbered = number_rows(rows, by, order, name)
-    return numbered.where(F.col(name) <= limit).withColumn(name, F.col(name).cast("bigint"))
+    return _in_enough_tasks(numbered.where(F.col(name) <= limit).withColumn(name, F.col(name).cast("bigint")))
+
+
+def _in_enough_tasks(ranked: DataFrame) -> DataFrame:
+    """Run a ranking so that more source tasks make more partitions and not larger ones.
+
+    Each of those tasks sends its best rows of every group. Only the session's setting sizes that shuffle: a
+    ``repartition`` would come before the rank limit, and move all rows.
+    """
+    spark, needed = ranked.sparkSession, math.ceil(source_tasks(ranked) / _SOURCES_PER_TASK)
+    if needed <= int(spark.conf.get("spark.sql.shuffle.partitions")):
+        return ranked
+    for field in ranked.schema:
+        if _SOURCE_TASKS in field.metadata:
+            ranked = ranked.withMetadata(field.name, {})
+    with (
+        session_setting(spark, "spark.sql.shuffle.partitions", needed),
+        session_setting(spark, "spark.sql.adaptive.coalescePartitions.enabled", False),
+    ):
+        return checkpoint(ranked)
 
 
 def accumulate_before(

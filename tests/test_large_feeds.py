@@ -6,8 +6,9 @@ import pytest
 from pyspark.sql import functions as F
 
 from pricesieve.cli import JOBS
-from pricesieve.operators import closes
+from pricesieve.operators import closes, screens
 from pricesieve.plans.loaders import load_market
+from pricesieve.session import session_setting
 from tests.comparing import assert_same, run_sql
 from tests.made_up import daily, listing, write_tables
 from tests.test_against_sql import STATEMENTS
@@ -134,3 +135,34 @@ def test_settings_are_swept_in_as_many_partitions_as_the_feed_needs(spark, feed_
 def test_a_batch_of_closes_is_shuffled_to_its_models_like_the_feed_that_they_were_fitted_to(spark, feed_dir, shuffles):
     assert JOBS["stream_forecast_alerts"](spark, feed_dir).count() == 24
     assert shuffles == [12, 12]
+
+
+@pytest.fixture
+def ranking_tasks(spark, monkeypatch):
+    """Check a job's rows in a session of two partitions, and list the number of tasks of each of its rankings."""
+    counts, top_rows = [], screens.top_rows
+
+    def noted(*arguments):
+        counts.append((ranked := top_rows(*arguments)).rdd.getNumPartitions())
+        return ranked
+
+    def run(name, data_dir):
+        with session_setting(spark, "spark.sql.shuffle.partitions", 2):
+            result = JOBS[name](spark, data_dir)
+            assert spark.conf.get("spark.sql.shuffle.partitions") == "2"
+            assert spark.conf.get("spark.sql.adaptive.coalescePartitions.enabled") == "true"
+            assert_same(result, run_sql(data_dir, STATEMENTS[name]))
+        return counts
+
+    monkeypatch.setattr(screens, "top_rows", noted)
+    return run
+
+
+@pytest.mark.parametrize(("pairs", "tasks"), [(6, 3), (24, 12)])
+def test_a_larger_feed_is_ranked_in_more_tasks(spark, tmp_path, ranking_tasks, pairs, tasks):
+    of_all, of_the_shortlists = ranking_tasks("screen_turnover", write_feed(tmp_path, pairs))
+    assert of_all == tasks and of_the_shortlists <= 2
+
+
+def test_both_versions_of_the_editions_are_ranked_in_as_many_tasks_as_the_feed_needs(feed_dir, ranking_tasks):
+    assert ranking_tasks("report_revisions", feed_dir)[::2] == [3, 3]
