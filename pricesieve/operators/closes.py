@@ -95,7 +95,9 @@ def _by_instrument(rows: DataFrame, needed: int) -> DataFrame:
 
 
 def with_floods(delivered: DataFrame, flood_rows: int = ROWS_PER_TASK) -> DataFrame:
-    """Mark the deliveries of the instruments that have over ``flood_rows``, or all if those are too many to list.
+    """Mark the deliveries of the instruments that flood the feed, or all if those are too many to list.
+
+    An instrument floods it with over ``flood_rows``, or with more than a whole partition is meant to hold.
 
     A stored feed is marked by its folders already, so that each file is read once. Any other takes a scan to count,
     unless one task could take it whole. The number of unmarked rows then goes into the mark's metadata.
@@ -104,7 +106,7 @@ def with_floods(delivered: DataFrame, flood_rows: int = ROWS_PER_TASK) -> DataFr
         return delivered
     sizes = {}
     if estimated_bytes(delivered) >= _UNCOUNTED_FEED_BYTES:
-        flood = F.when(F.col("count") > flood_rows, F.col("figi")).alias("flood")
+        flood = F.when(F.col("count") > min(flood_rows, _ROWS_PER_PARTITION), F.col("figi")).alias("flood")
         counts = delivered.groupBy("figi").count().groupBy(flood).sum("count")
         sizes = dict(counts.orderBy(F.asc_nulls_first("flood")).limit(_MAX_LISTED_FLOODS + 2).collect())
     calm_rows, floods = sizes.pop(None, 0), list(sizes)

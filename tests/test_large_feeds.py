@@ -166,3 +166,16 @@ def test_a_larger_feed_is_ranked_in_more_tasks(spark, tmp_path, ranking_tasks, p
 
 def test_both_versions_of_the_editions_are_ranked_in_as_many_tasks_as_the_feed_needs(feed_dir, ranking_tasks):
     assert ranking_tasks("report_revisions", feed_dir)[::2] == [3, 3]
+
+
+def test_an_instrument_that_would_overfill_a_partition_is_reduced_before_the_shuffle(spark, tmp_path, monkeypatch):
+    shuffled, by_instrument = [], closes._by_instrument
+
+    def noted(rows, needed):
+        shuffled.extend(size for _, size in rows.groupBy("figi").count().collect())
+        return by_instrument(rows, needed)
+
+    monkeypatch.setattr(closes, "_by_instrument", noted)
+    data_dir = write_feed(tmp_path, 6, flood=3)
+    assert_same(JOBS["report_captions"](spark, data_dir), run_sql(data_dir, STATEMENTS["report_captions"]))
+    assert shuffled == [20] * 12
