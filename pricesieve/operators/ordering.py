@@ -26,8 +26,9 @@ Order = Sequence[Column | str]
 _MEDIAN_RANGES = 16
 _ROWS_PER_PIVOT = 32
 
-# One task ranks as many rows as so many tasks before it have kept of all groups.
+# One task scans the input of so many source tasks, or ranks what they keep. A few such tasks fit any session.
 _SOURCES_PER_TASK = 4
+_FEW_TASKS = 16
 _SOURCE_TASKS = "source_tasks"
 
 
@@ -76,7 +77,7 @@ def early_rank_limit(spark: SparkSession) -> int:
 
 
 def with_source_tasks(rows: DataFrame, column: str, tasks: int) -> DataFrame:
-    """Note in a column's metadata how many tasks compute ``rows``, for ``top_rows`` to size its shuffle by."""
+    """Note in a column's metadata how many tasks compute ``rows``, to size the work around them by."""
     return rows.withMetadata(column, {_SOURCE_TASKS: tasks})
 
 
@@ -85,37 +86,50 @@ def source_tasks(rows: DataFrame) -> int:
     return max(field.metadata.get(_SOURCE_TASKS, 0) for field in rows.schema)
 
 
+def _needed_tasks(rows: DataFrame) -> int:
+    """The tasks that a stage before or after the ``source_tasks`` needs, or 0 if the session's settings will do."""
+    needed = math.ceil(source_tasks(rows) / _SOURCES_PER_TASK)
+    usual = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    return 0 if needed <= min(usual, _FEW_TASKS) else max(needed, usual)
+
+
+def sized_checkpoint(rows: DataFrame) -> DataFrame:
+    """A checkpoint whose scans and shuffles get more tasks, and not larger ones, as the ``source_tasks`` grow.
+
+    A scan that feeds a wide shuffle holds its whole split in memory, at over ten times the size of the files.
+    """
+    spark, tasks = rows.sparkSession, _needed_tasks(rows)
+    if not tasks:
+        return checkpoint(rows)
+    with (
+        session_setting(spark, "spark.sql.files.minPartitionNum", max(tasks, spark.sparkContext.defaultParallelism)),
+        session_setting(spark, "spark.sql.shuffle.partitions", tasks),
+        session_setting(spark, "spark.sql.adaptive.coalescePartitions.enabled", False),
+    ):
+        return checkpoint(rows)
+
+
 def top_rows(rows: DataFrame, by: Sequence[str], order: Order, limit: int, name: str) -> DataFrame:
     """The first ``limit`` rows of each group, numbered from 1.
 
     Up to a threshold Spark applies a rank limit before the shuffle, so that a group receives only
-    ``limit`` rows from each task. Beyond it the groups are numbered in slices. Rows that come from
-    many ``source_tasks`` are ranked at once, and the result is a checkpoint.
+    ``limit`` rows from each task. Beyond it the groups are numbered in slices.
+
+    Rows from many ``source_tasks`` are ranked at once, into a ``sized_checkpoint``. Only the session's setting can
+    size that shuffle: a ``repartition`` would come before the rank limit, and move all rows.
     """
     if limit <= early_rank_limit(rows.sparkSession):
         numbered = rows.withColumn(name, F.row_number().over(Window.partitionBy(*by).orderBy(*order)))
     else:
         numbered = number_rows(rows, by, order, name)
-    return _in_enough_tasks(numbered.where(F.col(name) <= limit).withColumn(name, F.col(name).cast("bigint")))
-
-
-def _in_enough_tasks(ranked: DataFrame) -> DataFrame:
-    """Run a ranking so that more source tasks make more partitions and not larger ones.
-
-    Each of those tasks sends its best rows of every group. Only the session's setting sizes that shuffle: a
-    ``repartition`` would come before the rank limit, and move all rows.
-    """
-    spark, needed = ranked.sparkSession, math.ceil(source_tasks(ranked) / _SOURCES_PER_TASK)
-    if needed <= int(spark.conf.get("spark.sql.shuffle.partitions")):
-        return ranked
-    for field in ranked.schema:
+    top = numbered.where(F.col(name) <= limit).withColumn(name, F.col(name).cast("bigint"))
+    if not _needed_tasks(top):
+        return top
+    top = sized_checkpoint(top)
+    for field in top.schema:
         if _SOURCE_TASKS in field.metadata:
-            ranked = ranked.withMetadata(field.name, {})
-    with (
-        session_setting(spark, "spark.sql.shuffle.partitions", needed),
-        session_setting(spark, "spark.sql.adaptive.coalescePartitions.enabled", False),
-    ):
-        return checkpoint(ranked)
+            top = top.withMetadata(field.name, {})
+    return top
 
 
 def accumulate_before(

@@ -71,7 +71,10 @@ def session_setting(spark: SparkSession, key: str, value: object) -> Iterator[No
         try:
             yield
         finally:
-            spark.conf.set(key, before)
+            if before is None:
+                spark.conf.unset(key)
+            else:
+                spark.conf.set(key, before)
 
 
 def stateful_session(spark: SparkSession, state_rows: int) -> SparkSession:

@@ -6,7 +6,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from pricesieve.cli import JOBS
-from pricesieve.operators import closes, screens
+from pricesieve.operators import closes, ordering, screens
 from pricesieve.plans.loaders import load_market
 from pricesieve.session import session_setting
 from tests.comparing import assert_same, run_sql
@@ -179,3 +179,31 @@ def test_an_instrument_that_would_overfill_a_partition_is_reduced_before_the_shu
     data_dir = write_feed(tmp_path, 6, flood=3)
     assert_same(JOBS["report_captions"](spark, data_dir), run_sql(data_dir, STATEMENTS["report_captions"]))
     assert shuffled == [20] * 12
+
+
+@pytest.fixture
+def scan_tasks(spark, tmp_path, monkeypatch):
+    """For each checkpoint of a ranking or its input, in how many tasks Spark would then scan 100 small files."""
+    counts, checkpoint, folder = [], ordering.checkpoint, str(tmp_path / "files")
+    spark.range(100).write.option("maxRecordsPerFile", 1).parquet(folder)
+
+    def noted(rows):
+        counts.append(spark.read.parquet(folder).rdd.getNumPartitions())
+        return checkpoint(rows)
+
+    monkeypatch.setattr(ordering, "checkpoint", noted)
+    return counts
+
+
+def test_a_large_backfill_is_scanned_and_ranked_in_more_tasks(spark, tmp_path, ranking_tasks, scan_tasks):
+    assert ranking_tasks("recurring_reports", write_feed(tmp_path, 40))[0] == 20
+    assert len(scan_tasks) == 1 and scan_tasks[0] >= 20
+    assert spark.conf.get("spark.sql.files.minPartitionNum") is None
+
+
+def test_a_session_with_enough_partitions_does_not_merge_those_of_a_large_ranking(spark):
+    rows = ordering.with_source_tasks(spark.range(100).withColumn("key", F.col("id") % 10), "key", 80)
+    with session_setting(spark, "spark.sql.shuffle.partitions", 24):
+        top = ordering.top_rows(rows, ["key"], ["id"], 2, "place")
+    assert top.rdd.getNumPartitions() == 24
+    assert sorted((row.id, row.place) for row in top.collect()) == [(n, n // 10 + 1) for n in range(20)]
