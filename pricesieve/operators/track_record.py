@@ -14,7 +14,7 @@ from pricesieve.functions.times import MICROS_PER_DAY, date_of_micros
 from pricesieve.operators.closes import latest_load
 from pricesieve.operators.editions import final_stats
 from pricesieve.operators.joins import join_lookup
-from pricesieve.operators.ordering import exact_median
+from pricesieve.operators.ordering import exact_median, sized_checkpoint
 from pricesieve.operators.reports import EDITION, Report, places, setting
 from pricesieve.operators.screens import extremes, volatility_shortlists
 from pricesieve.periods import Period, to_micros
@@ -78,7 +78,7 @@ def _past_and_ahead(
     stats = final_stats(catalog, candles, list(variants.values()), Period(end=clock))
     # There are more of these rows than candles, so only the figures that get ranked are kept.
     volatility = F.when(F.col("days").isin(*(report.days for report in reports)), F.col("std_incr_rate"))
-    stats = checkpoint(stats.withColumn("std_incr_rate", volatility).drop("count"))
+    stats = sized_checkpoint(stats.withColumn("std_incr_rate", volatility).drop("count"))
     horizon = horizon_days * MICROS_PER_DAY
     ahead = stats.where(F.col("days") == horizon_days).select(
         "report", (F.col("end") - horizon).alias("end"), "currency", "figi", finite("total_incr").alias("forward")

@@ -207,3 +207,10 @@ def test_a_session_with_enough_partitions_does_not_merge_those_of_a_large_rankin
         top = ordering.top_rows(rows, ["key"], ["id"], 2, "place")
     assert top.rdd.getNumPartitions() == 24
     assert sorted((row.id, row.place) for row in top.collect()) == [(n, n // 10 + 1) for n in range(20)]
+
+
+@pytest.mark.parametrize("name", ["screen_parameter_sweep", "screen_forward_growth"])
+def test_the_picks_of_a_large_feed_are_judged_in_more_tasks(spark, tmp_path, ranking_tasks, scan_tasks, name):
+    assert ranking_tasks(name, write_feed(tmp_path, 40))[0] == 20
+    of_the_statistics, of_the_ranking = scan_tasks[:2]
+    assert of_the_statistics >= 20 and of_the_ranking >= 20
