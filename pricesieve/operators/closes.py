report_revisions: count the feed and reduce its floods once

Symptom: The first and the final editions each counted the feed, reduced its flooding instruments and cleaned the catalog, and one more scan found the latest arrival.
Evidence: On 12.5 million candles the job scanned the feed 7 times and read 87,800,171 rows, with 29 exchanges in its plans.
Fix: One scan now gives both the counts and the latest arrival, and the reduced floods and the clean catalog are computed once for both versions.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 3242 -> 3296 s, shuffle 5.79 -> 5.63 GB, spill 0.00 -> 0.00 GB, read 5.09 -> 3.39 GB, longest task 15 -> 14 s, peak JVM execution memory of a task 839 -> 839 MB; at 6 GB of input CPU 16146 -> 15417 s, shuffle 37.11 -> 35.80 GB, spill 0.00 -> 0.00 GB, read 30.49 -> 20.36 GB, longest task 9 -> 13 s, peak JVM execution memory of a task 824 -> 824 MB; with hot keys, at 1 GB of input CPU 2972 -> 2858 s, shuffle 5.11 -> 4.95 GB, spill 0.00 -> 0.00 GB, read 5.07 -> 3.37 GB, longest task 12 -> 12 s, peak JVM execution memory of a task 722 -> 755 MB.

@@ -11,7 +11,7 @@ import math
 from collections.abc import Sequence
 from datetime import datetime
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from pricesieve.functions.prices import finite
@@ -19,6 +19,7 @@ from pricesieve.functions.times import utc_date
 from pricesieve.operators.bloom import thinned
 from pricesieve.operators.joins import ROWS_PER_TASK, estimated_bytes
 from pricesieve.periods import ALL_TIME, Period, from_micros
+from pricesieve.scratch import checkpoint
 from pricesieve.sources.layout import FLOODING, in_period
 
 # Of rival deliveries the greatest wins: the later candle, the later arrival, then the higher close.
@@ -114,6 +115,24 @@ def with_floods(delivered: DataFrame, flood_rows: int = ROWS_PER_TASK) -> DataFr
     return delivered.select("*", mark.alias(FLOODING, metadata={_CALM_ROWS: calm_rows}))
 
 
+def size_up(candles: DataFrame) -> tuple[Column, datetime]:
+    """The mark that ``with_floods`` would give a whole feed, and the feed's ``latest_load``, from a single scan.
+
+    The mark is a column, so that it can also be put on the same candles as a stream hands them over.
+    """
+    if FLOODING in candles.columns:
+        return F.col(FLOODING), latest_load(candles)
+    if estimated_bytes(candles) < _UNCOUNTED_FEED_BYTES:
+        return F.lit(False).alias(FLOODING), latest_load(candles)
+    count, latest = F.count_if(F.col("resolution") == "day").alias("count"), F.max("loaded_at").alias("loaded_at")
+    totals = checkpoint(candles.groupBy("figi").agg(count, latest))
+    is_flood = F.col("figi").isNotNull() & (F.col("count") > _ROWS_PER_PARTITION)
+    floods = [row.figi for row in totals.where(is_flood).limit(_MAX_LISTED_FLOODS + 1).collect()]
+    calm_rows = totals.where(~is_flood).agg(F.sum("count")).first()[0] or 0
+    mark = F.col("figi").isin(floods) if 0 < len(floods) <= _MAX_LISTED_FLOODS else F.lit(bool(floods))
+    return mark.alias(FLOODING, metadata={_CALM_ROWS: calm_rows}), latest_load(totals)
+
+
 def daily_closes(catalog: DataFrame, candles: DataFrame, period: Period = ALL_TIME) -> DataFrame:
     """``figi, dt, closed`` for the catalog's instruments in a period."""
     return series_winners(deliveries(candles, period), catalog).select("figi", "dt", "closed")

@@ -15,13 +15,15 @@ from pyspark.sql import functions as F
 from pricesieve.functions.literals import records
 from pricesieve.functions.prices import finite
 from pricesieve.functions.times import MICROS_PER_DAY, date_of_micros, floor_div, micros_between, utc_date
-from pricesieve.operators.closes import PRECEDENCE, deliveries, needed_partitions, series_winners, with_floods
+from pricesieve.operators.closes import PRECEDENCE, deliveries, needed_partitions, series_winners, winners, with_floods
 from pricesieve.operators.growth import series_stats
 from pricesieve.operators.joins import join_lookup
 from pricesieve.operators.many_periods import price_steps, stats_of_steps
 from pricesieve.operators.ordering import source_tasks, with_source_tasks
 from pricesieve.operators.reports import EDITION, Report, covered_by, places, report_rows
 from pricesieve.periods import Period, to_micros
+from pricesieve.scratch import checkpoint
+from pricesieve.sources.layout import FLOODING
 
 
 def _schedules(reports: Sequence[Report]) -> Column:
@@ -94,6 +96,20 @@ def reach(reports: Sequence[Report], until: datetime, after: datetime | None = N
     return Period(after and after - timedelta(days=max(report.days for report in reports)), until)
 
 
+def without_floods(candles: DataFrame, mark: Column, reports: Sequence[Report]) -> DataFrame:
+    """The feed with its floods reduced once, for a job that takes both the first and the final editions from it.
+
+    ``mark`` is that of ``size_up``. Deliveries that share the slot of their time and the slot in which they become
+    visible are rivals in both versions, so one of them stays. No row is marked afterwards, or counted again.
+    """
+    marked, flooding = candles.withColumn(FLOODING, mark), F.col(FLOODING)
+    slots = {"slot": _slot(F.col("time"), reports), "visible_slot": _slot(F.greatest("time", "loaded_at"), reports)}
+    reduced = winners(deliveries(marked.where(flooding)).withColumns(slots), within=list(slots))
+    kept = reduced.select("figi", "time", F.col("closed").alias("c"), F.lit("day").alias("resolution"), "loaded_at")
+    feed = marked.where(~flooding).unionByName(checkpoint(kept), allowMissingColumns=True)
+    return feed.drop(FLOODING).select("*", F.lit(False).alias(FLOODING, metadata=marked.schema[FLOODING].metadata))
+
+
 def final_stats(
     catalog: DataFrame, candles: DataFrame, reports: Sequence[Report], period: Period, only: DataFrame | None = None
 ) -> DataFrame:

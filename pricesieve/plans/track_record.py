@@ -10,17 +10,20 @@ from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 
-from pricesieve.operators.closes import deliveries, latest_load
-from pricesieve.operators.editions import first_known_stats, timely_deliveries
+from pricesieve.operators.closes import deliveries, size_up
+from pricesieve.operators.editions import first_known_stats, timely_deliveries, without_floods
 from pricesieve.operators.reports import ETF_REPORT, REPORTS, places, with_period_dates
 from pricesieve.operators.track_record import forward_growth, rank_changes, streaks, sweep_settings, turnover
 from pricesieve.plans.loaders import final_picks, load_market, load_picks
+from pricesieve.scratch import checkpoint
 
 
 def report_revisions(spark: SparkSession, data_dir: str) -> DataFrame:
     """Show what late and corrected candles cost: the ranks that differ between then and now."""
     catalog, candles = load_market(spark, data_dir)
-    clock = latest_load(candles)
+    mark, clock = size_up(candles)
+    # Both versions start from these, and would otherwise each clean the catalog and count and reduce the floods.
+    catalog, candles = checkpoint(catalog.drop("name")), without_floods(candles, mark, REPORTS)
     first_known = first_known_stats(catalog, timely_deliveries(catalog, deliveries(candles), REPORTS), REPORTS, clock)
     return rank_changes(with_period_dates(places(first_known, REPORTS)), final_picks(catalog, candles, clock))
 

@@ -4,13 +4,16 @@ import re
 
 import pytest
 from pyspark.sql import functions as F
+from pyspark.sql.classic.dataframe import DataFrame
 
 from pricesieve.cli import JOBS
 from pricesieve.operators import closes, ordering, screens
 from pricesieve.plans.loaders import load_market
 from pricesieve.session import session_setting
+from pricesieve.sources.tables import Inputs
+from pricesieve.stores.feed import FeedStore
 from tests.comparing import assert_same, run_sql
-from tests.made_up import daily, listing, write_tables
+from tests.made_up import awkward_tables, candle, daily, listing, write_tables
 from tests.test_against_sql import STATEMENTS
 
 
@@ -121,6 +124,74 @@ def test_each_version_of_the_editions_shuffles_the_feed_once(spark, feed_dir, pl
     assert_spread_and_right(spark, feed_dir, plan_of, "report_revisions")
 
 
+@pytest.fixture
+def scans(plan_of, monkeypatch):
+    """Run a job, and count how often its steps and its result scan the candles and the catalog."""
+    plans = []
+
+    def noting(action):
+        def run(rows, *arguments):
+            plans.append(plan_of(rows))
+            return action(rows, *arguments)
+
+        return run
+
+    def run(name, spark, data_dir):
+        with monkeypatch.context() as patch:
+            for action in ("collect", "checkpoint"):
+                patch.setattr(DataFrame, action, noting(getattr(DataFrame, action)))
+            plans.append(plan_of(result := JOBS[name](spark, data_dir)))
+        assert_same(result, run_sql(data_dir, STATEMENTS[name]))
+        return ["".join(plans).count(f"/{table}.parquet") for table in ("candles", "instruments")]
+
+    return run
+
+
+@pytest.mark.parametrize("partitions", [8, 2], ids=["ranked in one query", "ranked apart"])
+def test_both_versions_share_the_count_the_reduced_floods_and_the_catalog(spark, tmp_path, scans, partitions):
+    with session_setting(spark, "spark.sql.shuffle.partitions", partitions):
+        assert scans("report_revisions", spark, write_feed(tmp_path, 6, flood=3)) == [4, 1]
+
+
+@pytest.fixture(scope="module")
+def flooded_dir(tmp_path_factory):
+    """Awkward tables with rows that come twice or lack a figi, and a last arrival that is no day candle."""
+    tables = awkward_tables(seed=3)
+    odd = [candle(None, "2021-10-05", 1.0), candle("unlisted", "2021-10-05", 1.0, "2022-06-01", "hour")]
+    candles = tables["candles"] + tables["candles"][::3] + odd * 200
+    return write_tables(tmp_path_factory.mktemp("flooded"), instruments=tables["instruments"], candles=candles)
+
+
+@pytest.mark.parametrize("listed", [1000, 0], ids=["listed", "too many to list"])
+def test_reduced_floods_give_the_same_revisions(spark, flooded_dir, monkeypatch, listed):
+    monkeypatch.setattr(closes, "_ROWS_PER_PARTITION", 100)
+    monkeypatch.setattr(closes, "_MAX_LISTED_FLOODS", listed)
+    expected = run_sql(flooded_dir, STATEMENTS["report_revisions"])
+    assert len(expected)
+    assert_same(JOBS["report_revisions"](spark, flooded_dir), expected)
+
+
+def test_one_scan_gives_the_marks_and_the_clock_of_two(spark, flooded_dir, monkeypatch):
+    monkeypatch.setattr(closes, "_ROWS_PER_PARTITION", 100)
+    candles = Inputs(spark, flooded_dir).candles
+    (mark, clock), days = closes.size_up(candles), closes.day_candles(candles)
+    marked, expected = days.select("*", mark), closes.with_floods(days)
+    assert clock == closes.latest_load(candles)
+    assert closes.needed_partitions(marked) == closes.needed_partitions(expected) > 0
+    assert_same(marked.select("figi", "flooding").distinct(), expected.select("figi", "flooding").distinct())
+
+
+def test_the_floods_of_a_stored_feed_give_the_same_revisions(spark, flooded_dir, tmp_path):
+    inputs, store = Inputs(spark, flooded_dir), FeedStore(spark, str(tmp_path), flood_rows=100)
+    store.absorb(inputs.candles, 0)
+    store.complete(inputs.instruments)
+    assert_same(JOBS["report_revisions"](spark, str(tmp_path)), run_sql(flooded_dir, STATEMENTS["report_revisions"]))
+
+
+def test_an_empty_feed_that_is_counted_has_no_revisions(spark, tmp_path):
+    assert JOBS["report_revisions"](spark, write_tables(tmp_path, instruments=listing("A"))).isEmpty()
+
+
 def test_first_and_corrected_editions_take_one_shuffle_of_the_feed_each(spark, feed_dir, shuffles):
     assert_same(JOBS["report_republish"](spark, feed_dir), run_sql(feed_dir, STATEMENTS["report_republish"]))
     assert shuffles == [12, 12]
