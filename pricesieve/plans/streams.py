@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from pricesieve.functions.fitting import FLEXIBILITY, ModelSettings
 from pricesieve.operators.catalog import clean_catalog
-from pricesieve.operators.closes import PRECEDENCE, latest_load
+from pricesieve.operators.closes import PRECEDENCE, latest_load, size_up
 from pricesieve.operators.reports import REPORT_COLUMNS, REPORTS
 from pricesieve.operators.splits import model_columns
 from pricesieve.periods import Period
@@ -20,6 +20,7 @@ from pricesieve.plans.defaults import FOUR_YEARS, TEST_SHARE
 from pricesieve.plans.loaders import load_split, trained_models
 from pricesieve.scratch import output_folder
 from pricesieve.session import stateful_session
+from pricesieve.sources.layout import FLOODING
 from pricesieve.sources.tables import Inputs
 from pricesieve.stores.closes import CloseStore
 from pricesieve.stores.reports import ReportTable
@@ -47,6 +48,11 @@ def streaming_reports(
     """
     inputs, output = Inputs(spark, data_dir), output_folder(spark, output)
     session = stateful_session(spark, inputs.instruments.count() * _STATE_ROWS_PER_INSTRUMENT)
+    if reports.has_started(spark, output):
+        flood_mark, landed_until = None, latest_load(inputs.candles)
+    else:
+        # The whole feed is this stream's backlog. A stored feed is counted too, as a stream does not see its marks.
+        flood_mark, landed_until = size_up(inputs.candles.drop(FLOODING))
     writer = reports.publish_editions(
         Inputs(session, data_dir).stream("candles", files_per_batch),
         clean_catalog(inputs.instruments),
@@ -54,7 +60,8 @@ def streaming_reports(
         output,
         grace=timedelta(minutes=grace_minutes),
         accept_missed=accept_missed,
-        landed_until=latest_load(inputs.candles),
+        landed_until=landed_until,
+        flood_mark=flood_mark,
     )
     drain(writer)
     return ReportTable(spark, output).read().select(*REPORT_COLUMNS)

@@ -5,11 +5,14 @@ from __future__ import annotations
 from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from pricesieve import files
 from pricesieve.periods import EPOCH, from_micros, to_micros
+from pricesieve.session import session_setting
 from pricesieve.sinks.parquet import read_folders
+from pricesieve.sources.layout import FLOODING
 
 
 class Backlog:
@@ -24,10 +27,18 @@ class Backlog:
         self.until = max([until, *self._catch_ups()])
 
     def keep(self, rows: DataFrame, batch_id: int) -> DataFrame:
-        """Write a batch's rows and read them back. Those of a batch that is handed over again come twice."""
+        """Write a batch's rows and read them back. Those of a batch that is handed over again come twice.
+
+        Rows that are marked as flooding get files of their own, so that a scan for either sort skips the other.
+        """
         folder = f"{self._folder(self.until)}/{batch_id}"
-        rows.write.mode("append").parquet(folder)
-        return read_folders(self._spark, [folder], rows.schema)
+        if FLOODING in rows.columns:
+            # With room to keep both files open, a task need not sort its rows by folder.
+            with session_setting(rows.sparkSession, "spark.sql.maxConcurrentOutputFileWriters", 3):
+                rows.withColumn("flood", F.col(FLOODING)).write.mode("append").partitionBy("flood").parquet(folder)
+        else:
+            rows.write.mode("append").parquet(folder)
+        return read_folders(self._spark, [folder], rows.schema, recursiveFileLookup="true")
 
     def read(self, after: datetime, schema: StructType) -> DataFrame:
         """All rows of the catch-ups that go beyond a time."""

@@ -12,10 +12,11 @@ from __future__ import annotations
 from collections.abc import Sequence
 from datetime import datetime, timedelta
 
-from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
+from pricesieve import files
 from pricesieve.functions.times import date_of_micros, floor_div, utc_date
 from pricesieve.operators.bloom import probably_among
 from pricesieve.operators.closes import PRECEDENCE, deliveries, winners
@@ -33,6 +34,7 @@ from pricesieve.periods import EPOCH, Period, from_micros, to_micros
 from pricesieve.scratch import checkpoint
 from pricesieve.sinks.appending import GrowingTable
 from pricesieve.sinks.partitioning import by_month
+from pricesieve.sources.layout import FLOODING
 from pricesieve.stores.reports import ReportTable
 from pricesieve.streaming.backlog import Backlog
 from pricesieve.streaming.batches import BatchClock, for_each_batch
@@ -53,6 +55,11 @@ def missed_table(spark: SparkSession, output: str) -> GrowingTable:
     return GrowingTable(spark, f"{output}/missed_deliveries", schema, keys, by_month("period_to"))
 
 
+def has_started(spark: SparkSession, output: str) -> bool:
+    """Whether the stream under ``output`` has taken in any candles, even in a batch that was cut short."""
+    return any(files.exists(spark, f"{output}/checkpoints/{name}") for name in ("report_watermarks", "report_backlog"))
+
+
 def due_closes(
     candles: DataFrame, listed: DataFrame, reports: Sequence[Report], grace: timedelta, after: datetime | None = None
 ) -> DataFrame:
@@ -96,6 +103,7 @@ def publish_editions(
     grace: timedelta = timedelta(0),
     accept_missed: bool = False,
     landed_until: datetime = EPOCH,
+    flood_mark: Column | None = None,
 ) -> DataStreamWriter:
     """Publish each edition once, as soon as a candle shows that its due time and the ``grace`` have passed.
 
@@ -104,8 +112,12 @@ def publish_editions(
 
     ``landed_until`` is the latest ``loaded_at`` that waits to be read. It changes no edition, but tells the stream
     whether it is further behind than the longest period, and has a backlog to keep out of the state.
+
+    A stream that has not started yet may be given the ``flood_mark`` of those candles, from ``size_up``. It changes no
+    edition either, but the backlog is then read once, and not three times to count it and to tell its floods apart.
     """
-    spark = catalog.sparkSession
+    spark, catalog = catalog.sparkSession, checkpoint(catalog)
+    marks = [] if flood_mark is None or has_started(spark, output) else [flood_mark]
     listed, table = candidates(catalog, reports), ReportTable(spark, output)
     watermarks = BatchClock(spark, f"{output}/checkpoints/report_watermarks")
     is_far_behind = landed_until - grace - watermarks.latest() > timedelta(days=max(each.days for each in reports))
@@ -120,7 +132,7 @@ def publish_editions(
         counts = (F.count_if(is_close).alias("closes"), F.count_if(is_behind).alias("behind"))
         counted, catching_up = batch.observe(tally, arrival, *counts), closed_until < backlog.until
         if catching_up:
-            rows = backlog.keep(counted.where(is_close | (F.col("resolution") == "day")), batch_id)
+            rows = backlog.keep(counted.where(is_close | (F.col("resolution") == "day")).select("*", *marks), batch_id)
         else:
             rows = checkpoint(counted.where(is_close | is_behind))
         if tally.get["behind"]:
@@ -134,7 +146,8 @@ def publish_editions(
     def backlog_stats(weeks: DataFrame, after: datetime, until: datetime) -> DataFrame:
         # An edition that was open before the catch-up has some of its closes in the state.
         waiting = deliveries(backlog.read(after, weeks.schema), reach(reports, until, after))
-        timely = timely_deliveries(catalog, waiting.unionByName(_closes_by_day(weeks, "figi")), reports)
+        held = _closes_by_day(weeks, "figi", *([FLOODING] if marks else []))
+        timely = timely_deliveries(catalog, waiting.unionByName(held), reports)
         return first_known_stats(catalog, timely, reports, until, after)
 
     def note_missed(behind: DataFrame, closed_until: datetime) -> None:

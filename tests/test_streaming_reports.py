@@ -3,14 +3,16 @@
 import re
 from functools import partial
 
+import pyarrow.parquet as pq
 import pytest
 from pyspark.errors import StreamingQueryException
 from pyspark.sql import functions as F
 
+from pricesieve.operators import editions
 from pricesieve.plans import streams, streams_sql
 from pricesieve.streaming import reports
 from pricesieve.streaming.reports import missed_table
-from tests.comparing import assert_same, rows_of, run_sql
+from tests.comparing import assert_same, data_files, rows_of, run_sql
 from tests.landing import Landing
 from tests.made_up import at, candle, daily, listing
 
@@ -98,6 +100,38 @@ def test_a_stopped_catch_up_goes_on_and_joins_its_backlog_with_the_closes_in_the
     assert_same(landing.run(spark, streams.streaming_reports), run_sql(landing.data_dir, streams_sql.STREAMING_REPORTS))
 
 
+@pytest.fixture
+def flooded(tmp_path, monkeypatch):
+    """A backlog in which one stock floods the feed, with repeats, null closes and candles without a figi."""
+    monkeypatch.setattr("pricesieve.operators.closes._UNCOUNTED_FEED_BYTES", 0)
+    monkeypatch.setattr("pricesieve.operators.closes._ROWS_PER_PARTITION", 20)
+    landing = Landing(tmp_path, "candles", listing("calm", "flood"))
+    series = {"calm": [1.0, 2.0, None, 3.0] * 2, "flood": [1.0, 3.0, 9.0, 4.0], None: [1.0, 2.0]}
+    copies = {"calm": 2, "flood": 30, None: 30}
+    landing.land([row for figi in series for row in daily(figi, series[figi], "2021-10-18T07:00") * copies[figi]])
+    return landing
+
+
+def test_a_new_stream_does_not_count_its_backlog_and_keeps_the_floods_apart(spark, flooded, plan_of, monkeypatch):
+    plans, with_floods = [], editions.with_floods
+
+    def noted(delivered):
+        plans.append(plan_of(delivered.where("flooding")))
+        return with_floods(delivered)
+
+    monkeypatch.setattr(editions, "with_floods", noted)
+    assert_same(flooded.run(spark, streams.streaming_reports), run_sql(flooded.data_dir, streams_sql.STREAMING_REPORTS))
+    assert len(plans) == 1 and "EqualTo(flooding,true)" in plans[0]
+    kept = [pq.ParquetFile(path).read() for path in data_files(f"{flooded.output}/checkpoints/report_backlog")]
+    assert [set(rows["figi"].to_pylist()) for rows in kept] == [{None}, {"calm"}, {"flood"}]
+
+
+def test_a_stopped_stream_goes_on_from_a_backlog_with_its_floods_apart(spark, flooded):
+    flooded.crash(spark, streams.streaming_reports)
+    flooded.land(daily("flood", [5.0], "2021-10-26T07:00") + daily("clock", [1.0], "2021-10-30"))
+    assert_same(flooded.run(spark, streams.streaming_reports), run_sql(flooded.data_dir, streams_sql.STREAMING_REPORTS))
+
+
 def test_the_closes_that_the_state_hands_over_are_never_broadcast(spark, tmp_path, plan_of, monkeypatch):
     plans, edition_rows = [], reports.edition_rows
 
