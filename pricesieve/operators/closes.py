@@ -10,12 +10,13 @@ from __future__ import annotations
 import math
 from collections.abc import Sequence
 from datetime import datetime
+from itertools import accumulate
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from pricesieve.functions.prices import finite
-from pricesieve.functions.times import utc_date
+from pricesieve.functions.times import month_start, utc_date
 from pricesieve.operators.bloom import thinned
 from pricesieve.operators.joins import ROWS_PER_TASK, estimated_bytes
 from pricesieve.periods import ALL_TIME, Period, from_micros
@@ -30,6 +31,9 @@ _UNCOUNTED_FEED_BYTES = 16 * 1024 * 1024
 # One task holds a partition's rows in several sorts and aggregates at once, at up to a kilobyte a row in all.
 _ROWS_PER_PARTITION = 500_000
 _CALM_ROWS = "calm_rows"
+# The part of a month that one task stores. It is sorted twice and becomes a file, so it is neither large nor tiny.
+_MIN_PART_ROWS = 50_000
+_MAX_PART_ROWS = _ROWS_PER_PARTITION // 2
 
 
 def day_candles(candles: DataFrame, period: Period = ALL_TIME) -> DataFrame:
@@ -77,6 +81,36 @@ def series_winners(
     return winners(_by_instrument(calm.unionByName(reduced), needed_partitions(marked)), within, catalog=catalog)
 
 
+def month_winners(delivered: DataFrame, counts: DataFrame) -> DataFrame:
+    """The same rows as ``winners``, with a single month in each partition, so that they can be stored as they lie.
+
+    ``counts`` has the ``count`` of the deliveries per ``figi`` and ``first_day`` of a month. A month gets its share of
+    the session's partitions, or more if its rows need them. An instrument that would overfill one is reduced first.
+    """
+    is_flood = F.col("count") > _MAX_PART_ROWS
+    rows = F.sum(F.when(is_flood, 1).otherwise(F.col("count")))
+    totals = counts.groupBy(F.unix_date("first_day")).agg(rows, F.count_if(is_flood)).collect()
+    if not totals:
+        return winners(delivered)
+    months, sizes, floods = map(list, zip(*sorted(totals), strict=True))
+    if sum(floods) > _MAX_LISTED_FLOODS:
+        delivered = winners(delivered)
+    elif any(floods):
+        calm = F.col("figi").isin([row.figi for row in counts.where(is_flood).collect()]).eqNullSafe(False)
+        delivered = delivered.where(calm).unionByName(winners(delivered.where(~calm)), allowMissingColumns=True)
+
+    def of_month(values: list[int]) -> Column:
+        return F.map_from_arrays(F.lit(months), F.lit(values))[F.unix_date(month_start("dt"))]
+
+    usual = int(delivered.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    part_rows = min(max(sum(sizes) / usual, _MIN_PART_ROWS), _MAX_PART_ROWS)
+    widths = [math.ceil(size / part_rows) for size in sizes]
+    *starts, total = accumulate(widths, initial=0)
+    part = of_month(starts) + F.pmod(F.xxhash64("figi"), of_month(widths))
+    dealt = delivered.withColumn("part", part.cast("int")).repartitionById(total, "part")
+    return winners(dealt, within=["part"]).drop("part")
+
+
 def needed_partitions(marked: DataFrame) -> int:
     """How many partitions the deliveries of ``with_floods`` need, or 0 if they were not counted."""
     return math.ceil(marked.schema[FLOODING].metadata.get(_CALM_ROWS, 0) / _ROWS_PER_PARTITION)

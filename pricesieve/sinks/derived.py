@@ -37,8 +37,12 @@ class DerivedTable(PartitionedTable):
         if not (missing := sorted(set(self.partitioning.of_rows(keys)) - set(self.partitions()))):
             return keys
         name, value = self.partitioning
-        members = instruments.select("figi", F.explode(F.lit(missing)).alias(name)).where(value == F.col(name))
-        return checkpoint(keys.union(members.select(*keys.columns)).distinct())
+        listed = instruments.select("figi").distinct()
+        members = listed.select("figi", F.explode(F.lit(missing)).alias(name)).where(value == F.col(name))
+        # The members may far outnumber the keys, so the overlap is taken out of the keys and they are not shuffled.
+        is_member = F.col("figi").eqNullSafe(F.col("listed")) & value.isin(missing)
+        others = keys.join(listed.toDF("listed"), is_member, "left_anti")
+        return checkpoint(others.union(members.select(*keys.columns)))
 
     def upsert(self, rows: DataFrame, delete: DataFrame | None = None) -> None:
         """Put ``rows`` in place of the stored rows with their keys, and drop the keys in ``delete``.

@@ -27,10 +27,15 @@ class LoadTable(PartitionedTable):
         super().__init__(spark, path, schema, partitioning)
         self._settle = settle
 
-    def add(self, rows: DataFrame) -> None:
-        """Write rows that are settled among themselves as a new load."""
+    def add(self, rows: DataFrame, is_spread: bool = False) -> None:
+        """Write rows that are settled among themselves as a new load.
+
+        ``is_spread`` says that they are dealt to tasks by the table's partitions already, and need no shuffle.
+        """
         load = F.lit(f"{datetime.now(UTC):%Y%m%dT%H%M%S}-{uuid.uuid4().hex}")
-        placed = self.partitioning.spread(rows.select(*self.schema.names)).withColumn("load", load)
+        rows = rows.select(*self.schema.names)
+        spread = rows.withColumn(*self.partitioning) if is_spread else self.partitioning.spread(rows)
+        placed = spread.withColumn("load", load)
         placed.write.mode("append").partitionBy(self.partitioning.name, "load").parquet(self.path)
 
     def read(self, partitions: Sequence[str] | None = None, among: DataFrame | None = None) -> DataFrame:

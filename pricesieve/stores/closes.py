@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from pricesieve.functions.times import month_label, month_start
-from pricesieve.operators.closes import PRECEDENCE, deliveries, winners
+from pricesieve.operators.closes import PRECEDENCE, deliveries, month_winners, winners
 from pricesieve.operators.growth import stats_by_month
 from pricesieve.periods import Period, midnight
 from pricesieve.sinks.derived import DerivedTable
@@ -32,10 +32,14 @@ class CloseStore:
         )
         self.table = LoadTable(spark, f"{output}/closes", schema, by_month("dt"), _settle)
 
-    def absorb(self, candles: DataFrame, load: int) -> None:
-        """Merge raw candles in. A stored row gives way only to a candle that beats it."""
-        number = F.lit(load).cast("bigint")
-        self.table.add(winners(deliveries(candles)).withColumns({"first_load": number, "last_load": number}))
+    def absorb(self, candles: DataFrame, load: int, counts: DataFrame | None = None) -> None:
+        """Merge raw candles in. A stored row gives way only to a candle that beats it.
+
+        Given the ``counts`` that ``month_winners`` takes, the candles are shuffled once and not twice.
+        """
+        number, delivered = F.lit(load).cast("bigint"), deliveries(candles)
+        closes = winners(delivered) if counts is None else month_winners(delivered, counts)
+        self.table.add(closes.withColumns({"first_load": number, "last_load": number}), is_spread=counts is not None)
 
     def effect_of(self, load: int) -> DataFrame:
         """The closes, with the ``action`` of one load on each: ``inserted``, ``updated`` or ``kept``."""
@@ -70,10 +74,10 @@ class MonthlyStatsStore:
         self.table.upsert(stats_by_month(catalog, closes_of_months(candles, wanted)))
 
 
-def instrument_months(candles: DataFrame) -> DataFrame:
-    """Each ``figi, month`` that has a day candle."""
-    touched = deliveries(candles).select("figi", month_start("dt").alias("first_day")).distinct()
-    return touched.select("figi", month_label("first_day").alias("month"))
+def instrument_months(candles: DataFrame, *details: str) -> DataFrame:
+    """Each ``figi, month`` that has day candles. ``details`` may ask for its ``first_day`` and their ``count``."""
+    touched = deliveries(candles).groupBy("figi", month_start("dt").alias("first_day")).count()
+    return touched.select("figi", month_label("first_day").alias("month"), *details)
 
 
 def closes_of_months(candles: DataFrame, wanted: DataFrame) -> DataFrame:

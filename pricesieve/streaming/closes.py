@@ -12,6 +12,7 @@ from pricesieve.functions.times import month_label
 from pricesieve.operators.closes import deliveries, series_winners, winners
 from pricesieve.operators.forecasting import predict
 from pricesieve.operators.segments import month_segments, stats_from_months
+from pricesieve.scratch import checkpoint
 from pricesieve.sinks.derived import DerivedTable
 from pricesieve.sinks.loads import LoadTable
 from pricesieve.sinks.partitioning import by_column, by_hash, by_month
@@ -45,7 +46,8 @@ def keep_running_stats(candles: DataFrame, catalog: DataFrame, output: str) -> D
 
     A late candle changes the ratios on both its sides, so totals cannot just be added to. Instead the
     months it touches are summarized anew, and an instrument's months are joined up again: a batch
-    reads only its own instruments, and of their history a row per month.
+    reads only its own instruments, and of their history a row per month. A month that has no summaries
+    yet is needed for every instrument, so its closes are summarized whole and meet no join.
     """
     spark = candles.sparkSession
     closes = running_closes(spark, output)
@@ -58,14 +60,22 @@ def keep_running_stats(candles: DataFrame, catalog: DataFrame, output: str) -> D
     stats = running_stats_table(spark, output)
 
     def take(batch: DataFrame, batch_id: int) -> None:
-        closes.absorb(batch, batch_id)
-        touched = months.outdated(instrument_months(batch), catalog)
-        stored = closes.table.read(months.partitioning.of_rows(touched), among=touched.select("figi"))
-        stored = stored.withColumn("month", month_label("dt")).join(touched, month_keys, "left_semi")
-        months.upsert(month_segments(stored))
+        counts = checkpoint(instrument_months(batch, "first_day", "count"))
+        closes.absorb(batch, batch_id, counts)
+        touched = months.outdated(counts.select(*month_keys), catalog)
+        months.upsert(summaries(touched))
         segments = months.read().join(stats.outdated(touched.select("figi"), catalog), "figi", "left_semi")
         stats.upsert(stats_from_months(segments).join(catalog, "figi"))
 
+    def summaries(touched: DataFrame) -> DataFrame:
+        reached = months.partitioning.of_rows(touched)
+        known = months.partitions(among=reached)
+        new = month_segments(closes.table.read([month for month in reached if month not in known]))
+        wanted = touched.where(F.col("month").isin(known))
+        stored = closes.table.read(known, among=wanted.select("figi"))
+        stored = stored.withColumn("month", month_label("dt")).join(wanted, month_keys, "left_semi")
+        return new.unionByName(month_segments(stored))
+
     return for_each_batch(candles, take, output, "running_stats")
 
 
