streaming_reports: fill a new stream's state from the recent files only

Symptom: A new stream read its whole backlog a second time to fill its state, although only the last 60 days can belong to an edition that stays open.
Evidence: On 12.5 million candles (0.09 GB) the job read 49,552,269 rows, 12,534,131 of them in the scan for the state.
Fix: That scan now asks only for candles that can enter or close an open edition, so Parquet skips the older row groups. A resumed stream is left as it was, because its state may hold earlier editions.
Effect, together with 3 more commits on this code: at 1 GB of input CPU 3231 -> 3286 s, shuffle 4.08 -> 4.00 GB, spill 0.00 -> 0.00 GB, read 4.93 -> 2.69 GB, longest task 12 -> 14 s, peak JVM execution memory of a task 839 -> 839 MB; at 6 GB of input CPU 16554 -> 15416 s, shuffle 25.68 -> 25.26 GB, spill 0.00 -> 0.00 GB, read 29.65 -> 16.18 GB, longest task 11 -> 12 s, peak JVM execution memory of a task 824 -> 824 MB; with hot keys, at 1 GB of input CPU 3304 -> 2913 s, shuffle 3.66 -> 3.58 GB, spill 0.00 -> 0.00 GB, read 4.75 -> 2.67 GB, longest task 11 -> 11 s, peak JVM execution memory of a task 722 -> 755 MB.

@@ -79,6 +79,12 @@ def due_closes(
     return weeks.withColumn("end", F.unix_micros("due")).select(*_SERIES, "closes")
 
 
+def _matters_after(instant: datetime, reports: Sequence[Report]) -> Column:
+    """Whether a candle can enter or close an edition that ends after ``instant``. The scan skips files of others."""
+    longest = timedelta(days=max(report.days for report in reports))
+    return Period(start=instant - longest).holds("time") | Period(start=instant).holds("loaded_at")
+
+
 def _closes_by_day(weeks: DataFrame, *kept: str) -> DataFrame:
     closes = weeks.select(*kept, F.inline("closes")).where(F.col("time").isNotNull())
     return closes.withColumn("dt", utc_date("time"))
@@ -117,7 +123,8 @@ def publish_editions(
     edition either, but the backlog is then read once, and not three times to count it and to tell its floods apart.
     """
     spark, catalog = catalog.sparkSession, checkpoint(catalog)
-    marks = [] if flood_mark is None or has_started(spark, output) else [flood_mark]
+    is_new = not has_started(spark, output)
+    marks = [flood_mark] if is_new and flood_mark is not None else []
     listed, table = candidates(catalog, reports), ReportTable(spark, output)
     watermarks = BatchClock(spark, f"{output}/checkpoints/report_watermarks")
     is_far_behind = landed_until - grace - watermarks.latest() > timedelta(days=max(each.days for each in reports))
@@ -163,5 +170,7 @@ def publish_editions(
                 "Go on with accept_missed, and correct those editions with report_republish."
             )
 
-    closes = due_closes(candles, listed, reports, grace, backlog.until)
+    # An older state may hold editions that fall due during the catch-up, so there every candle must move the watermark.
+    watched = candles.where(_matters_after(backlog.until, reports)) if is_new else candles
+    closes = due_closes(watched, listed, reports, grace, backlog.until)
     return for_each_batch(closes.unionByName(candles, allowMissingColumns=True), take, output, "editions")

@@ -100,6 +100,30 @@ def test_a_stopped_catch_up_goes_on_and_joins_its_backlog_with_the_closes_in_the
     assert_same(landing.run(spark, streams.streaming_reports), run_sql(landing.data_dir, streams_sql.STREAMING_REPORTS))
 
 
+def test_a_new_stream_reads_its_old_candles_for_the_backlog_and_not_for_the_state(spark, tmp_path, monkeypatch):
+    watched = []
+
+    def drain_and_note(writer):
+        (query := writer.trigger(availableNow=True).start()).awaitTermination()
+        watched.append(query.recentProgress[0].eventTime["min"])
+
+    monkeypatch.setattr(streams, "drain", drain_and_note)
+    landing = Landing(tmp_path, "candles", listing("A") + listing("E", kind="etf", first_pos=1))
+    for first_day in ("2021-03-01T07:00", "2021-09-02T05:00"):
+        landing.land([row for figi in ("A", "E", None) for row in daily(figi, [1.0, 2.0, None, 3.0], first_day) * 2])
+    # The latest arrival is far older than any open edition, and must close the others all the same.
+    landing.land([candle("A", "2021-03-02T07:00", 9.0, "2021-10-30")])
+    published = streams.streaming_reports(spark, landing.data_dir, output=landing.output)
+    assert_same(published, run_sql(landing.data_dir, streams_sql.STREAMING_REPORTS))
+    assert watched[0].startswith("2021-09-0")
+
+    # The funds' next edition starts exactly with their first candle of September.
+    landing.land(daily("clock", [1.0], "2021-11-02"))
+    published = landing.run(spark, streams.streaming_reports)
+    assert_same(published, run_sql(landing.data_dir, streams_sql.STREAMING_REPORTS))
+    assert set(rows_of(published.where("period_to = '2021-11-01'"), "figi", "count")) == {("E", 4)}
+
+
 @pytest.fixture
 def flooded(tmp_path, monkeypatch):
     """A backlog in which one stock floods the feed, with repeats, null closes and candles without a figi."""
